@@ -1,0 +1,205 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnscreen import settings
+from txnscreen.operators.encoders import WORD_COUNTS, Encoder
+from txnscreen.operators.models import REQUESTS_PER_MINUTE, LiveModel, Model, RecordedModel
+from txnscreen.operators.sentence_encoder import SentenceEncoder
+from txnscreen.plans import ingest, knowledge, maintenance
+from txnscreen.plans.screening import ScreeningRun, next_batch_number
+from txnscreen.queries.index import all_queries
+from txnscreen.reports import explorer, performance, publish
+from txnscreen.session import build_session
+from txnscreen.sources import tables
+from txnscreen.sources.catalogue import standard_catalogue
+from txnscreen.sources.chat_client import ChatClient
+from txnscreen.sources.feed import Feed, FeedFormat, read_lines
+from txnscreen.sources.store import Store
+from txnscreen.streaming import intake
+from txnscreen.streaming.runtime import watch
+
+Options = argparse.Namespace
+Parser = argparse.ArgumentParser
+
+
+def _store_options(parser: Parser) -> None:
+    parser.add_argument("--store", required=True, help="root folder of the screening store")
+
+
+def _input_options(parser: Parser) -> None:
+    parser.add_argument("--input", required=True, help="folder with the transfer files")
+    parser.add_argument("--format", choices=[kind.value for kind in FeedFormat], default=FeedFormat.CSV.value)
+
+
+def _knowledge_options(parser: Parser) -> None:
+    parser.add_argument("--typologies", help="Parquet table of typologies; by default the built-in catalogue")
+    parser.add_argument("--sentence-model", help="folder of an ONNX sentence encoder; by default words are counted")
+
+
+def _run_options(parser: Parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--replay", metavar="CALL_LOG", help="answer from this Parquet log of model calls")
+    source.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="call a chat completions endpoint")
+    parser.add_argument("--requests-per-minute", type=int, default=REQUESTS_PER_MINUTE)
+    parser.add_argument("--threshold", type=float, default=settings.MATCH_THRESHOLD)
+    parser.add_argument("--call-limit", type=int, default=settings.CALL_LIMIT)
+    parser.add_argument("--batch-size", type=int, default=settings.BATCH_SIZE)
+    modes = [mode.value for mode in settings.Learning]
+    parser.add_argument("--learning", choices=modes, default=settings.Learning.PER_TRANSFER.value)
+
+
+def _extent_options(parser: Parser) -> None:
+    extent = parser.add_mutually_exclusive_group()
+    extent.add_argument("--batch-limit", type=int, help="stop after this batch")
+    extent.add_argument("--batch", type=int, help="screen only this batch")
+    extent.add_argument("--next-batch", action="store_true", help="screen only the batch after those logged")
+    parser.add_argument("--resume", action="store_true", help="continue the latest run instead of starting one")
+
+
+def _stream_options(parser: Parser) -> None:
+    parser.add_argument("--input", required=True, help="folder in which Parquet files of transfers land")
+    parser.add_argument("--run-id", type=int, required=True, help="the run to feed; keep it across restarts")
+    parser.add_argument("--interval", help="keep running with this trigger interval, such as '1 minute'")
+
+
+def _report_options(parser: Parser) -> None:
+    parser.add_argument("--report-dir", required=True, help="folder for the report's tables")
+
+
+def _price_options(parser: Parser) -> None:
+    parser.add_argument("--price", type=float, default=settings.PRICE_PER_CALL_USD, help="USD per model call")
+    parser.add_argument("--model-only", action="store_true", help="display the cost of sending every transfer")
+
+
+def _selection_options(parser: Parser) -> None:
+    for name in ("--risk-levels", "--statuses", "--typology-names"):
+        parser.add_argument(name, nargs="*", default=[])
+    parser.add_argument("--llm-only", action="store_true", help="only escalated decisions")
+    parser.add_argument("--reasoning", type=int, metavar="RESULT_ID", help="show one decision's reasoning instead")
+
+
+def _query_options(parser: Parser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
+    parser.add_argument("--data", required=True, help="folder with the input tables")
+
+
+def _typologies(spark: SparkSession, options: Options) -> DataFrame:
+    if options.typologies is None:
+        return standard_catalogue(spark)
+    return spark.read.schema(tables.TYPOLOGIES).parquet(options.typologies)
+
+
+def _encoder(options: Options) -> Encoder:
+    return SentenceEncoder(options.sentence_model) if options.sentence_model else WORD_COUNTS
+
+
+def _model(spark: SparkSession, options: Options) -> Model:
+    if options.replay:
+        return RecordedModel(spark.read.schema(tables.MODEL_CALLS).parquet(options.replay))
+    return LiveModel(ChatClient(*options.model), _typologies(spark, options), options.requests_per_minute)
+
+
+def _run_arguments(spark: SparkSession, options: Options) -> tuple[Store, Model, Encoder, settings.ScreeningSettings]:
+    chosen = settings.ScreeningSettings(options.threshold, options.call_limit, options.batch_size, settings.Learning(options.learning))
+    return Store(spark, options.store), _model(spark, options), _encoder(options), chosen
+
+
+def _load_catalogue(spark: SparkSession, options: Options) -> DataFrame:
+    """Replace the knowledge base with the typology catalogue."""
+    store = Store(spark, options.store)
+    knowledge.load_catalogue(store, _typologies(spark, options), _encoder(options))
+    return store.knowledge_base.read().select("entry_id", "typology", "risk_level")
+
+
+def _preview(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the column names and first transfers of each input file."""
+    return Feed(read_lines(spark, options.input, FeedFormat(options.format))).preview()
+
+
+def _ingest(spark: SparkSession, options: Options) -> DataFrame:
+    """Read the input files into a typed table, and quarantine bad lines."""
+    return ingest.ingest_folder(Store(spark, options.store), options.input, FeedFormat(options.format))
+
+
+def _screen(spark: SparkSession, options: Options) -> DataFrame:
+    """Screen the input files, learn from the model's answers, and store the decisions."""
+    run = (ScreeningRun.resume if options.resume else ScreeningRun)(*_run_arguments(spark, options))
+    only = next_batch_number(run.store) if options.next_batch else options.batch
+    first_batch, last_batch = (1, options.batch_limit) if only is None else (only, only)
+    return ingest.screen_folder(run, options.input, FeedFormat(options.format), first_batch, last_batch)
+
+
+def _stream(spark: SparkSession, options: Options) -> DataFrame:
+    """Screen and learn while files of transfers land in a folder."""
+    run = ScreeningRun(*_run_arguments(spark, options), options.run_id)
+    intake.start_learning(watch(spark, options.input, "transfers"), run, options.interval).awaitTermination()
+    return run.write_summary()
+
+
+def _overview(spark: SparkSession, options: Options) -> DataFrame:
+    """Report totals, risk levels and typologies of the stored decisions."""
+    return publish.publish_overview(Store(spark, options.store).results.read(), options.report_dir)
+
+
+def _performance(spark: SparkSession, options: Options) -> DataFrame:
+    """Report knowledge base growth, model share and savings from the batch log."""
+    pricing = performance.Pricing(options.price, options.model_only)
+    return publish.publish_performance(Store(spark, options.store).batch_log.read(), options.report_dir, pricing)
+
+
+def _explore(spark: SparkSession, options: Options) -> DataFrame:
+    """List the stored decisions that fit a selection."""
+    results = Store(spark, options.store).results.read()
+    if options.reasoning is not None:
+        return explorer.escalated_reasoning(results, options.reasoning)
+    return explorer.explore(results, explorer.Selection(options.risk_levels, options.statuses, options.typology_names, options.llm_only))
+
+
+def _reset(spark: SparkSession, options: Options) -> DataFrame:
+    """Forget all runs and put the knowledge base back to the catalogue."""
+    return maintenance.reset(Store(spark, options.store), _typologies(spark, options), _encoder(options))
+
+
+def _query(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a ready-made query over a data folder."""
+    return all_queries()[options.name](spark, options.data)
+
+
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame], list[Callable[[Parser], None]]]] = {
+    "load-catalogue": (_load_catalogue, [_store_options, _knowledge_options]),
+    "preview": (_preview, [_input_options]),
+    "ingest": (_ingest, [_input_options, _store_options]),
+    "screen": (_screen, [_input_options, _store_options, _knowledge_options, _run_options, _extent_options]),
+    "stream": (_stream, [_stream_options, _store_options, _knowledge_options, _run_options]),
+    "overview": (_overview, [_store_options, _report_options]),
+    "performance": (_performance, [_store_options, _report_options, _price_options]),
+    "explore": (_explore, [_store_options, _selection_options]),
+    "reset": (_reset, [_store_options, _knowledge_options]),
+    "query": (_query, [_query_options]),
+}
+
+
+def _parser() -> Parser:
+    parser = Parser(prog="txnscreen", description="Screen bank transfers for money laundering.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (job, option_groups) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for add_options in option_groups:
+            add_options(command)
+        command.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, by default that of the process's arguments in a session of its own."""
+    options = _parser().parse_args(arguments)
+    result = options.job(spark or build_session(), options)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)

@@ -23,17 +23,17 @@ class Folder:
         found = self._fs.globStatus(self._to_path(self._root, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._to_path(self._root, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._to_path(self._root, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnscreen.functions.decisions import ANALYZED, FAILED, UNKNOWN, is_unknown_typology
-from txnscreen.functions.strings import strip
+from txnscreen.functions.strings import strip, strip_start
 
 # The fields of a reply: the tag that starts its line, and its value when there is no such line.
 REPLY_FIELDS = {
@@ -29,7 +29,7 @@ def _tagged_value(lines: Column, tag: str, default: str) -> Column:
 def answer_columns() -> dict[str, Column]:
     """`ANSWER_COLUMNS` as read from the columns `reply` and `error_text`. A null reply is a failed call."""
     failed = F.col("reply").isNull()
-    lines = F.concat(F.lit("\n"), strip(F.col("reply")))
+    lines = F.concat(F.lit("\n"), strip_start(F.col("reply")))
     fields = {name: _tagged_value(lines, tag, default) for name, (tag, default) in REPLY_FIELDS.items()}
     failure = F.concat_ws("", F.lit(FAILURE_PREFIX), "error_text")
     fields["llm_reasoning"] = F.when(failed, failure).otherwise(fields["llm_reasoning"])

@@ -95,7 +95,7 @@ def holding_rules() -> Column:
 
 def rule_value(rule_no: Column, name: str) -> Column:
     """What rule `rule_no` stores in `name`, one of `RULE_COLUMNS`; null without a rule."""
-    return F.element_at(F.lit([getattr(rule, name) for rule in RULES]), rule_no)
+    return F.try_element_at(F.lit([getattr(rule, name) for rule in RULES]), rule_no)
 
 
 def raises_alert(rule_no: Column) -> Column:

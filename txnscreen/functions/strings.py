@@ -26,6 +26,10 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_start(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE))
+
+
 def fill(template: str, **values: Column) -> Column:
     """`template` with each {name} replaced by that column; null if one of them is."""
     parts = []

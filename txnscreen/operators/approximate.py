@@ -98,11 +98,10 @@ class CellIndex:
                 _parts_per_cell(self._entries, self._max_entries, "shards"), "cell"
             )
         )
-        # One row per cell, so at most MAX_CELLS.
-        parts = F.broadcast(parts)
-        blocks, shards, part = F.col("blocks"), F.col("shards"), ["cell", "block", "shard"]
-        left = visitors.join(parts, "cell").select("*", one_of(blocks, "txn_id").alias("block"), each_of(shards).alias("shard"))
-        right = self._entries.join(parts, "cell").select("*", each_of(blocks).alias("block"), one_of(shards, "id").alias("shard"))
+        left = _with_parts(visitors, parts).withColumn("block", one_of(F.col("blocks"), "txn_id"))
+        right = _with_parts(self._entries, parts).withColumn("shard", one_of(F.col("shards"), "id"))
+        left, right = left.withColumn("shard", each_of(F.col("shards"))), right.withColumn("block", each_of(F.col("blocks")))
+        part = ["cell", "block", "shard"]
         schema = StructType().add("txn_id", "long").add("neighbours", self._neighbours_type)
         found = left.groupBy(*part).cogroup(right.groupBy(*part)).applyInArrow(search_part, schema)
         return found.groupBy("txn_id").agg(F.flatten(F.collect_list("neighbours")).alias("neighbours"))
@@ -124,6 +123,11 @@ def _parts_per_cell(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame
     return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
 
 
+def _with_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add the numbers of blocks and shards of each row's cell. `parts` has at most MAX_CELLS rows."""
+    return rows.join(F.broadcast(parts.toDF(*parts.columns)), "cell")
+
+
 def _by_cell(cells: np.ndarray, cell_count: int) -> list[np.ndarray]:
     """For each cell the positions at which it occurs, ascending."""
     return np.split(np.argsort(cells, kind="stable"), np.bincount(cells, minlength=cell_count).cumsum())
@@ -160,8 +164,9 @@ def similar_cases(
     unmatched = materialize(VectorMatcher(kb_entries, threshold).unmatched(encoded))
     # Cases with one vector tie, so only the lowest ids can be chosen: k of them, and the transfer itself.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding")).orderBy("txn_id"))
+    explained = usable_answers(model_calls).select("txn_id").distinct()
     cases = (
-        encoded.join(usable_answers(model_calls).select("txn_id").distinct(), "txn_id", "left_semi")
+        encoded.join(explained, "txn_id", "left_semi")
         .withColumn("copy_no", copy_no)
         .filter(F.col("copy_no") <= k + 1)
         .select(F.col("txn_id").alias("id"), "embedding")

@@ -23,7 +23,7 @@ class Screening:
         decisions: The input rows with the decision columns and entry_id; `entries_seen`, the size of the
             knowledge base at their turn; `weak_at_start`, whether the starting entries left them
             undecided; and `learned`, whether their answer became an entry.
-        learned: The new entries, or None if learning is off.
+        learned: The new entries, or None if there are none.
     """
 
     decisions: DataFrame
@@ -58,9 +58,9 @@ class Cascade:
         # Only weak matches can reach the model, so only they are shuffled from here on.
         weak, settled = matched.filter("weak_at_start"), matched.filter("NOT weak_at_start")
 
-        learned = None
-        if self.settings.learning is not Learning.OFF:
-            learned = Learner(self.model, self.encoder, self.settings).learn(weak, learned_before)
+        learns = self.settings.learning is not Learning.OFF
+        learned = Learner(self.model, self.encoder, self.settings).learn(weak, learned_before) if learns else None
+        if learned is not None:
             clock = CLOCKS[self.settings.learning]
             matcher = Matcher(learned.withColumnRenamed("learned_from", "txn_id"), self.encoder, clock)
             weak, settled = matcher.improve(weak, clock), matcher.improve(settled, clock)
@@ -68,7 +68,7 @@ class Cascade:
         chosen = materialize(choose_calls(weak, threshold, F.col("calls_left")))
         decision = decision_before_model(threshold)
         answered = with_answers(chosen.withColumns(decision), self.model.ask(to_requests(chosen)))
-        teaches = F.col("llm_called") & is_usable() & F.lit(learned is not None)
+        teaches = F.col("llm_called") & is_usable() & F.lit(learns)
         decisions = answered.withColumn("learned", teaches).unionByName(
             settled.withColumns({**decision, "learned": F.lit(False)}), allowMissingColumns=True
         )

@@ -13,7 +13,7 @@ MAX_EDGES_IN_TASK = 100_000
 
 
 def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """`node` and `component`, which is one of its nodes, for undirected edges between the structs `a` and `b`.
+    """`node` and `component`, which is one of its nodes, for undirected edges between `a` and `b`.
 
     In each pass every node merges into the node of lowest hash among itself and its neighbours. With a
     new hash per pass, any graph loses a fixed share of its nodes on average, so the number of passes is
@@ -47,12 +47,8 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not (parts := list(batches)):
         return
     edges = pa.Table.from_batches(parts)
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
-    fields = pa.Table.from_struct_array(ends).to_pandas()
-    codes = fields.groupby(list(fields.columns), sort=False, dropna=False).ngroup().to_numpy()
-    nodes = ends.take(np.unique(codes, return_index=True)[1])
-
-    a, b = np.split(codes, 2)
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -45,24 +45,27 @@ class Learner:
         self._encoder = encoder
         self._settings = settings
 
-    def learn(self, weak: DataFrame, learned_before: int) -> DataFrame:
-        """The entries learned from `weak`, the weak matches of some batches, numbered after `learned_before`."""
+    def learn(self, weak: DataFrame, learned_before: int) -> DataFrame | None:
+        """The entries, if any, that the weak matches of some batches teach, numbered after `learned_before`."""
         pending = self._with_known_answers(weak.select(*(name for name in _CASE_COLUMNS if name in weak.columns)))
         learned = []
         while True:
             pending = materialize(_that_affect_learning(pending))
             earliest = pending.select("batch_number").orderBy("batch_number").limit(self._settings.learning_window)
             size, last_batch = earliest.agg(F.count("*"), F.max("batch_number")).first()
+            if not size:
+                break
             in_window = F.col("batch_number") <= last_batch
-
             lessons, count = self._settle(pending.filter(in_window), learned_before)
-            learned.append(learned_entries(lessons, self._encoder))
-            learned_before += count
+            if count:
+                learned.append(learned_entries(lessons, self._encoder))
+                learned_before += count
             if size < self._settings.learning_window:
-                return reduce(DataFrame.union, learned)
-
-            later = Matcher(learned[-1], self._encoder).improve(pending.filter(~in_window))
-            pending = later.filter(~reaches(self._settings.threshold))
+                break
+            pending = pending.filter(~in_window)
+            if count:
+                pending = Matcher(learned[-1], self._encoder).improve(pending).filter(~reaches(self._settings.threshold))
+        return reduce(DataFrame.union, learned) if learned else None
 
     def _with_known_answers(self, cases: DataFrame) -> DataFrame:
         """Add `answered`, and the typology, risk_level and `document` that a usable answer would teach."""

@@ -5,7 +5,7 @@ error_text, where a null reply means that the call failed.
 """
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import pandas as pd
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.functions.prompts import prompt
+from txnscreen.operators.batching import Batches
 from txnscreen.operators.call_log import first_calls
+from txnscreen.scratch import materialize
 from txnscreen.sources.parquet_table import ParquetTable
 
 REQUESTS_PER_MINUTE = 30
@@ -21,7 +23,13 @@ _REPLY = "txn_id bigint, reply string, error_text string"
 
 
 class Model(Protocol):
-    """Whatever can answer the requests of a screening."""
+    """Whatever can answer the requests of a screening.
+
+    Attributes:
+        requests_per_commit: After how many requests replies must be stored; None if asking again is free.
+    """
+
+    requests_per_commit: int | None
 
     def ask(self, requests: DataFrame) -> DataFrame:
         """One reply per request. Evaluating the result may cost money, so it is to be stored once."""
@@ -33,6 +41,8 @@ class Model(Protocol):
 class RecordedModel:
     """Replays the gateway's log: a transfer's reply is its first logged call, and having none is a failure."""
 
+    requests_per_commit = None
+
     def __init__(self, model_calls: DataFrame) -> None:
         self._calls = model_calls
 
@@ -52,7 +62,8 @@ class LiveModel:
         complete: Gives the reply to a prompt, or raises; `ChatClient` is one. It is sent to the tasks.
         typologies: The catalogue, offered to the model as its menu.
         requests_per_minute: The provider's limit, of which each task keeps to an equal share.
-        connections: How many tasks call at the same time.
+        connections: The most tasks that call at the same time.
+        requests_per_commit: Bounds the calls that a lost executor or a stopped job can cause to be repeated.
     """
 
     def __init__(
@@ -60,10 +71,12 @@ class LiveModel:
         complete: Callable[[str], str],
         typologies: DataFrame,
         requests_per_minute: int = REQUESTS_PER_MINUTE,
-        connections: int = 5,
+        connections: int = 1,
+        requests_per_commit: int = 100,
     ) -> None:
         if not 1 <= connections <= requests_per_minute:
             raise ValueError("connections must lie between 1 and requests_per_minute")
+        self.requests_per_commit = requests_per_commit
         self._complete = complete
         self._typologies = typologies
         self._connections = connections
@@ -109,14 +122,16 @@ class PacedCaller:
 class StoredReplies:
     """Puts a table in front of a model: each reply is stored before it is used, and never asked for again."""
 
+    requests_per_commit = None
+
     def __init__(self, model: Model, table: ParquetTable, run_id: int) -> None:
         self._model = model
         self._table = table
         self._run_id = run_id
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        replies = self._model.ask(requests.join(self._stored(), "txn_id", "left_anti"))
-        self._table.append(replies.withColumn("run_id", F.lit(self._run_id).cast("bigint")))
+        for part in self._parts(requests.join(self._stored(), "txn_id", "left_anti")):
+            self._table.append(self._model.ask(part).withColumn("run_id", F.lit(self._run_id).cast("bigint")))
         return self._stored().join(requests, "txn_id", "left_semi")
 
     def known_replies(self, requests: DataFrame) -> DataFrame:
@@ -126,3 +141,9 @@ class StoredReplies:
 
     def _stored(self) -> DataFrame:
         return self._table.read().filter(F.col("run_id") == self._run_id).drop("run_id")
+
+    def _parts(self, requests: DataFrame) -> Iterable[DataFrame]:
+        if self._model.requests_per_commit is None:
+            return [requests]
+        parts = Batches(materialize(requests), self._model.requests_per_commit)
+        return (parts.numbered(range(number, number + 1)) for number in parts.numbers)

@@ -18,7 +18,8 @@ Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
 
 # Similarities this close count as equal, so that rounding noise decides no tie and no threshold.
 TOLERANCE = 1e-12
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_ENTRIES_IN_TASK = 50_000
+MAX_BYTES_IN_TASK = 64 * 2**20
 ROWS_PER_BLOCK = 100_000
 
 _TILE = 1024
@@ -28,27 +29,28 @@ _NEVER = np.iinfo(np.int64).min
 class EntryIndex:
     """Entries prepared for searching.
 
-    Their size is measured first. Up to `max_bytes` they are broadcast and a search needs no shuffle.
-    Beyond, they are cut into shards of that size, each of which meets every block of the searching rows.
+    Up to `max_entries` and `MAX_BYTES_IN_TASK` they are broadcast, and a search needs no shuffle. Beyond,
+    they are cut into shards of that size, each of which meets every block of the searching rows.
 
     Args:
         entries: `embedding`; optionally `visible_after`, a number or time; and the columns to report of a
             neighbour. These must not be null, and in their order they break ties, lowest first.
         similarity: Compares embeddings inside a task.
-        max_bytes: The most that one task has to hold of the entries.
+        max_entries: The most entries that one task has to hold.
     """
 
-    def __init__(self, entries: DataFrame, similarity: Similarity, max_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def __init__(self, entries: DataFrame, similarity: Similarity, max_entries: int = MAX_ENTRIES_IN_TASK) -> None:
         if "visible_after" not in entries.columns:
             entries = entries.withColumn("visible_after", F.lit(None).cast("bigint"))
         self._entries = entries
         self._similarity = similarity
         self._reported = [field for field in entries.schema if field.name not in ("embedding", "visible_after")]
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        self.size, size_in_bytes = entries.agg(F.count("*"), F.sum(row_bytes)).first()
-        self._shards = math.ceil((size_in_bytes or 1) / max_bytes)
+        head = entries.limit(max_entries + 1).toArrow()
+        self.size = len(head) if len(head) <= max_entries else entries.count()
+        size_in_bytes = head.nbytes * self.size / max(len(head), 1)
+        self._shards = math.ceil(max(1, self.size / max_entries, size_in_bytes / MAX_BYTES_IN_TASK))
         if self._shards == 1:
-            self._broadcast = entries.sparkSession.sparkContext.broadcast(_in_tie_order(entries.toArrow()))
+            self._broadcast = entries.sparkSession.sparkContext.broadcast(_in_tie_order(head))
 
     def search(self, rows: DataFrame, embedding: Column, k: int = 1, as_of: Column | None = None) -> DataFrame:
         """Add `neighbours`, the `k` most similar visible entries from best to worst, and `visible_entries`.
@@ -140,6 +142,8 @@ class TopK:
     def offer(self, queries: np.ndarray, entries: np.ndarray, scores: np.ndarray) -> None:
         """Take in the matrix `scores`, whose rows and columns belong to the given positions."""
         k = self.scores.shape[1]
+        gaining = scores.max(axis=1) > self.scores[queries, -1] + TOLERANCE
+        queries, scores = queries[gaining], scores[gaining]
         pool, held, rows = np.hstack([self.scores[queries], scores]), self.entries[queries], np.arange(len(queries))
         for rank in range(k):
             best = (pool >= pool.max(axis=1, keepdims=True) - TOLERANCE).argmax(axis=1)

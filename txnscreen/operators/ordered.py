@@ -30,27 +30,27 @@ def accumulate(
         partition_by: The columns that form a group; without any, all rows are one.
     """
     ranged = rows.repartitionByRange(*partition_by, *order_by)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_carried": F.lit(False)}))
+    if len(sliced.inputFiles()) > 1:
+        sliced = sliced.unionByName(_carried_rows(sliced, aggregates, partition_by), allowMissingColumns=True)
 
-    # This window sees one row per slice of a group, never the group's rows.
+    so_far = Window.partitionBy(*partition_by, "_slice").orderBy(F.desc("_carried"), *order_by)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = sliced.withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
+    return running.filter("NOT _carried").drop("_slice", "_carried")
+
+
+def _carried_rows(sliced: DataFrame, aggregates: Mapping[str, Aggregate], partition_by: Sequence[str]) -> DataFrame:
+    """For each slice that continues a group, the aggregate before it. The window sees one row per slice."""
     earlier = Window.partitionBy(*partition_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice", *partition_by)
+    carried = {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
+    return (
+        sliced.groupBy(*partition_by, "_slice")
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .withColumns({name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()})
-        .withColumn("_carried", F.count("*").over(earlier) > 0)
+        .withColumns({**carried, "_carried": F.count("*").over(earlier) > 0})
         .filter("_carried")
     )
 
-    so_far = Window.partitionBy("_slice", *partition_by).orderBy(F.desc_nulls_last("_carried"), *order_by)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
-        .filter(F.col("_carried").isNull())
-        .drop("_slice", "_carried")
-    )
-
 
 def with_position(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], partition_by: Sequence[str] = ()
@@ -76,7 +76,7 @@ def as_of_join(
 
     Args:
         probes: Rows with the columns `on` and `at`. Those without a fitting event get null.
-        events: Rows with the columns `on`, `at` and `value`.
+        events: Distinct rows with the columns `on`, `at` and `value`.
         on: The keys.
         at: What "later" refers to.
         value: The column to add.
@@ -84,7 +84,7 @@ def as_of_join(
         inclusive: Whether events at the probe's own moment count.
     """
     both = probes.withColumn("_probe", F.lit(True)).unionByName(
-        events.select(*on, at, value, F.lit(False).alias("_probe")).distinct(), allowMissingColumns=True
+        events.select(*on, at, value, F.lit(False).alias("_probe")), allowMissingColumns=True
     )
     # The hash lets the many rows of one moment fall into several slices.
     spread = both.withColumn("_spread", F.xxhash64(*both.columns))

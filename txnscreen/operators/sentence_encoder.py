@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +18,9 @@ class SentenceEncoder:
     A text longer than the model's window is read window by window, never cut off.
 
     Args:
-        model_dir: A folder with `model.onnx` and `tokenizer.json` on every executor, such as an archive
-            shipped with `spark-submit --archives`. The model's first output must be the token vectors.
+        model_dir: A folder with `model.onnx` and `tokenizer.json` that every executor has: an absolute
+            path, or the name of a folder or archive shipped by Spark. The model's first output must be
+            the token vectors.
         window_tokens: The longest input that the model takes.
         windows_per_call: How many windows go through the model at once.
     """
@@ -49,6 +51,7 @@ class _LoadedModel:
         import onnxruntime
         from tokenizers import Tokenizer
 
+        model_dir = SparkFiles.get(model_dir)
         self._tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()

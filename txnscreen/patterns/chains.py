@@ -20,7 +20,7 @@ def money_cycles(transfers: DataFrame, search: OnwardSearch = DEFAULT_SEARCH) ->
     """Every transfer whose money is passed on until it reaches its sender again, with the closing transfer."""
     return _returns(_traced_links(transfers, search)).select(
         F.col("txn_id").alias("first_txn_id"),
-        *account_columns("payment.sender", "from"),
+        *account_columns("payment.sender", "from_"),
         F.col("closing.txn_id").alias("closing_txn_id"),
         (F.col("distance") - F.col("closing.distance") + 2).alias("hops"),
         seconds_between(F.col("payment.ts"), F.col("closing.ts")).alias("elapsed_seconds"),
@@ -56,7 +56,7 @@ def _traced_links(transfers: DataFrame, search: OnwardSearch) -> DataFrame:
     good as random, any chain runs through only logarithmically many strands. Hashes of different 64-bit
     ids never collide, as xxhash64 permutes them.
     """
-    links = materialize(search.links(transfers).select("*", "payment.txn_id", F.col("onward.txn_id").alias("target")))
+    links = materialize(search.links(transfers).withColumn("target", F.col("onward.txn_id")))
     continued = links.select(F.col("target").alias("txn_id"), F.lit(False).alias("is_head")).distinct()
     links = links.join(continued, "txn_id", "left").fillna({"is_head": True})
     reach = links.withColumns({"distance": F.lit(1), "strand": F.when(F.col("is_head"), F.xxhash64("txn_id")), "at_end": F.lit(False)})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions.rules import REPORTING_THRESHOLD
 from txnscreen.functions.times import hours, period_number
 from txnscreen.operators.ordered import accumulate
-from txnscreen.patterns.payments import account_columns, payments
+from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
 
@@ -14,10 +14,10 @@ def fan_out_days(transfers: DataFrame, min_receivers: int = 5, min_banks: int =
     """Fan-Out: the days on which an account paid many accounts at several banks."""
     per_bank = (
         payments(transfers)
-        .groupBy("sender", F.col("ts").cast("date").alias("pay_date"), "receiver.bank")
-        .agg(F.count_distinct("receiver.account").alias("receivers"), F.count("*").alias("transfer_count"))
+        .groupBy("from_bank", "from_account", F.col("ts").cast("date").alias("pay_date"), "to_bank")
+        .agg(F.count_distinct("to_account").alias("receivers"), F.count("*").alias("transfer_count"))
     )
-    days = per_bank.groupBy(*account_columns("sender", "from"), "pay_date").agg(
+    days = per_bank.groupBy("from_bank", "from_account", "pay_date").agg(
         F.sum("receivers").alias("receivers"),
         F.count("*").alias("receiver_banks"),
         F.sum("transfer_count").alias("transfer_count"),
@@ -27,7 +27,12 @@ def fan_out_days(transfers: DataFrame, min_receivers: int = 5, min_banks: int =
 
 def fan_in_peaks(transfers: DataFrame, min_senders: int = 5, within_hours: int = 24) -> DataFrame:
     """Fan-In: for each account the earliest stretch of `within_hours` with the most distinct senders."""
-    incoming = payments(transfers)
+    incoming = payments(transfers).withColumn("period", period_number(F.col("ts"), within_hours))
+    # A stretch touches two periods, one of which holds half of its payments. That rules most accounts out.
+    per_period = incoming.groupBy("receiver", "period").count()
+    candidates = per_period.filter(2 * F.col("count") >= min_senders).select("receiver").distinct()
+    incoming = incoming.join(materialize(candidates), "receiver", "left_semi")
+
     crowded = _senders_over_time(incoming, within_hours).filter(F.col("senders") >= min_senders)
     peaks = crowded.groupBy("receiver").agg(F.min(F.struct(-F.col("senders"), "moment"))["moment"].alias("peak_end"))
 
@@ -35,10 +40,10 @@ def fan_in_peaks(transfers: DataFrame, min_senders: int = 5, within_hours: int =
     per_bank = (
         incoming.join(materialize(peaks), "receiver")
         .filter((ts > peak_end - hours(within_hours)) & (ts <= peak_end))
-        .groupBy("receiver", "peak_end", "sender.bank")
-        .agg(F.count_distinct("sender.account").alias("senders"), F.count("*").alias("transfer_count"))
+        .groupBy("to_bank", "to_account", "peak_end", "from_bank")
+        .agg(F.count_distinct("from_account").alias("senders"), F.count("*").alias("transfer_count"))
     )
-    return per_bank.groupBy(*account_columns("receiver", "to"), "peak_end").agg(
+    return per_bank.groupBy("to_bank", "to_account", "peak_end").agg(
         F.sum("senders").alias("senders"), F.count("*").alias("sender_banks"), F.sum("transfer_count").alias("transfer_count")
     )
 
@@ -50,7 +55,7 @@ def _senders_over_time(incoming: DataFrame, within_hours: int) -> DataFrame:
     such span, and a span that overlaps the one before starts where that ends. With no sender counted
     twice, the distinct count is a running sum of spans that begin and end.
     """
-    spans = incoming.groupBy("receiver", "sender", period_number(F.col("ts"), within_hours).alias("period")).agg(
+    spans = incoming.groupBy("receiver", "sender", "period").agg(
         F.min("ts").alias("begin"), (F.max("ts") + hours(within_hours)).alias("end")
     )
     previous_end = F.lag("end").over(Window.partitionBy("receiver", "sender").orderBy("period"))
@@ -74,7 +79,7 @@ def slow_aggregation(
     collected = (
         payments(transfers)
         .filter(F.col("amount") < small_below)
-        .groupBy(*account_columns("receiver", "to"), F.col("currency").alias("payment_currency"))
+        .groupBy("to_bank", "to_account", F.col("currency").alias("payment_currency"))
         .agg(
             F.count_distinct("sender").alias("senders"),
             F.count("*").alias("transfer_count"),

@@ -25,8 +25,9 @@ def rapid_cycles(transfers: DataFrame, within_hours: int = 24) -> DataFrame:
     """Each transfer that starts a loop, with the loop that closes first: by time, txn_id, then hops."""
     moves = materialize(_moves(transfers, within_hours))
     start = F.struct("src", "dst", "ts").alias("start")
-    one_hop = moves.groupBy(start).agg(F.min(F.struct("ts", "txn_id")).alias("arrival"))
-    one_hop = one_hop.select("start", F.col("start.dst").alias("reached"), F.lit(1).alias("hops"), "arrival")
+    one_hop = moves.groupBy(start).agg(F.min("txn_id").alias("txn_id"))
+    arrival = F.struct("start.ts", "txn_id").alias("arrival")
+    one_hop = one_hop.select("start", F.col("start.dst").alias("reached"), F.lit(1).alias("hops"), arrival)
     detours = materialize(_detours(moves.select("src", "dst").distinct()))
 
     def ride(trips: DataFrame, to: str, leg_hops: Column, timetable: DataFrame) -> DataFrame:
@@ -62,22 +63,18 @@ def _moves(transfers: DataFrame, within_hours: int) -> DataFrame:
     compared by hash for this; a collision merely keeps an edge too many.
     """
     period = period_number(F.col("ts"), within_hours)
-    moves = (
-        payments(transfers)
-        .withColumn("window", F.explode(F.array(period, period - 1)))
-        .select(
-            "txn_id",
-            "ts",
-            (F.col("window") == period).alias("opens_window"),
-            F.struct("sender.*", "amount", "currency", "window").alias("src"),
-            F.struct("receiver.*", "amount", "currency", "window").alias("dst"),
-        )
-    )
-    roles = moves.select(F.posexplode(F.array(F.xxhash64("src"), F.xxhash64("dst"))).alias("role", "node"))
+    moves = payments(transfers).withColumn("window", F.explode(F.array(period, period - 1)))
+    hashes = [F.xxhash64(account, "currency", "amount", "window") for account in ("sender", "receiver")]
+    roles = moves.select(F.posexplode(F.array(*hashes)).alias("role", "node"))
     relaying = materialize(roles.groupBy("node").agg((F.min("role") < F.max("role")).alias("both")).filter("both"))
-    for end in ("src", "dst"):
-        moves = moves.join(relaying, F.xxhash64(end) == F.col("node"), "left_semi")
-    return moves
+    for node_hash in hashes:
+        moves = moves.join(relaying, node_hash == F.col("node"), "left_semi")
+    opens_window = (F.col("window") == period).alias("opens_window")
+    return moves.select("txn_id", "ts", opens_window, _node("sender").alias("src"), _node("receiver").alias("dst"))
+
+
+def _node(account: str) -> Column:
+    return F.concat_ws("|", account, "currency", "amount", "window", F.length(account))
 
 
 def _detours(edges: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from txnscreen.operators.components import MAX_EDGES_IN_TASK, connected_components
 from txnscreen.operators.matching import rule_alerts
-from txnscreen.patterns.payments import ACCOUNT_COLUMNS, account, account_columns
+from txnscreen.patterns.payments import ACCOUNT_COLUMNS, account_columns, account_key
 from txnscreen.scratch import materialize
 
 
 def flagged_networks(transfers: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
     """Each account that a rule-flagged transfer links to another, with its network's least account and size."""
-    links = rule_alerts(transfers.dropna(subset=ACCOUNT_COLUMNS)).select(account("from").alias("a"), account("to").alias("b"))
-    members = materialize(connected_components(links, max_edges_in_task))
-    networks = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("network_size"))
-    return members.join(materialize(networks), "component").select("node.*", *account_columns("least", "network"), "network_size")
+    alerts = rule_alerts(transfers.dropna(subset=ACCOUNT_COLUMNS))
+    links = alerts.select(account_key("from").alias("a"), account_key("to").alias("b"))
+    members = materialize(connected_components(links, max_edges_in_task).select(*account_columns("node"), "component"))
+    least = F.min(F.struct(F.col("bank").alias("network_bank"), F.col("account").alias("network_account")))
+    networks = materialize(members.groupBy("component").agg(least.alias("least"), F.count("*").alias("network_size")))
+    return members.join(networks, "component").select("bank", "account", "least.*", "network_size")

@@ -1,8 +1,9 @@
 """Pass-through: for each incoming payment, the next one that sends nearly the same amount on.
 
-Outgoing payments are grouped into cells by account, currency and period, and an incoming payment looks
-into the two cells that its time limit touches. A small cell is simply joined. A busy one is searched
-through a tree of summaries, so that the work per payment stays logarithmic even at a hub.
+Payments are grouped into cells by account, currency and period, and an incoming one looks into the two
+cells that its time limit touches. While every cell of an account has few payments on one of its sides, a
+plain join takes linear work. An account that is busy on both sides is searched through a tree of
+summaries instead, which takes logarithmic work per payment.
 """
 
 import math
@@ -16,6 +17,10 @@ from txnscreen.operators.ordered import with_position
 from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
+_LEDGER = ["holder", "currency"]
+_CELL = [*_LEDGER, "period"]
+_TREE = [*_LEDGER, "band"]
+
 
 @dataclass(frozen=True)
 class OnwardSearch:
@@ -24,7 +29,7 @@ class OnwardSearch:
     Attributes:
         within_hours: How much later an onward payment may be. It must be strictly later.
         min_share: The least part of the amount that it must pass on. It may not exceed the amount.
-        max_joined: The most payments in a cell that is joined rather than searched.
+        max_joined: The most payments on the smaller side of a cell that is joined rather than searched.
         fan_out: Children per node of the search tree.
 
     The last two change no result.
@@ -32,36 +37,44 @@ class OnwardSearch:
 
     within_hours: int = 72
     min_share: float = 0.9
-    max_joined: int = 1000
-    fan_out: int = 64
+    max_joined: int = 256
+    fan_out: int = 32
 
     def __post_init__(self) -> None:
         if not 0 < self.min_share < 1 or self.fan_out < 2:
             raise ValueError("min_share must lie strictly between 0 and 1, and fan_out be at least 2")
 
     def links(self, transfers: DataFrame) -> DataFrame:
-        """Each `payment` that has an onward payment, with the earliest, then lowest, as `onward`."""
-        rows = payments(transfers).withColumn("period", period_number(F.col("ts"), self.within_hours))
-        outgoing = rows.select(_cell("sender"), F.struct("ts", "txn_id", "amount", "receiver").alias("onward"))
-        incoming = rows.withColumn("period", F.explode(F.array("period", F.col("period") + 1))).select(
-            _cell("receiver"), F.struct("ts", "txn_id", "amount", "sender").alias("payment")
+        """Each `payment` that is passed on, with its txn_id and the earliest, then lowest, `onward` one."""
+        ts, amount = F.col("ts"), F.col("amount")
+        rows = payments(transfers).withColumn("period", period_number(ts, self.within_hours))
+        outgoing = rows.select(
+            F.col("sender").alias("holder"),
+            "currency",
+            "period",
+            F.struct("ts", "txn_id", "amount", "receiver").alias("onward"),
         )
+        incoming = rows.select(
+            F.col("receiver").alias("holder"),
+            "currency",
+            "period",
+            F.struct("ts", "txn_id", "amount", "sender").alias("payment"),
+            (ts + hours(self.within_hours)).alias("deadline"),
+            (amount * self.min_share).alias("least"),
+        )
+        looking = incoming.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
 
-        busy = materialize(outgoing.groupBy("cell").count().filter(F.col("count") > self.max_joined))
-        ts, amount = F.col("onward.ts"), F.col("onward.amount")
-        found = incoming.join(outgoing.join(busy, "cell", "left_anti"), "cell")
-        found = found.filter(self._in_time(ts, ts) & self._in_range(amount)).select("payment", "onward")
-        if largest := busy.agg(F.max("count")).first()[0]:
-            sides = (side.join(busy, "cell", "left_semi") for side in (incoming, outgoing))
-            found = found.union(self._search_busy(*sides, largest))
-        return found.groupBy("payment").agg(F.min("onward").alias("onward"))
-
-    def _in_time(self, first: Column, last: Column) -> Column:
-        received = F.col("payment.ts")
-        return (last > received) & (first <= received + hours(self.within_hours))
+        busy = self._crowded(looking.join(self._crowded(outgoing), _CELL, "left_semi"))
+        pairs = looking.join(outgoing.join(busy, _LEDGER, "left_anti"), _CELL)
+        fits = _in_time(F.col("onward.ts"), F.col("onward.ts")) & _in_range(F.col("onward.amount"))
+        found = pairs.filter(fits).select("payment", "onward")
+        if not busy.isEmpty():
+            busy_sides = (side.join(busy, _LEDGER, "left_semi") for side in (incoming, outgoing))
+            found = found.union(self._search_trees(*busy_sides))
+        return found.groupBy("payment.txn_id", "payment").agg(F.min("onward").alias("onward"))
 
-    def _in_range(self, amount: Column) -> Column:
-        return amount.between(F.col("payment.amount") * self.min_share, F.col("payment.amount"))
+    def _crowded(self, side: DataFrame) -> DataFrame:
+        return materialize(side.groupBy(*_CELL).count().filter(F.col("count") > self.max_joined))
 
     def _band(self, amount: Column) -> Column:
         """Bands are a little narrower than the range of amounts that pass a payment on.
@@ -71,55 +84,59 @@ class OnwardSearch:
         """
         return F.floor(F.log(amount) / (-0.99 * math.log(self.min_share)))
 
-    def _search_busy(self, incoming: DataFrame, outgoing: DataFrame, largest: int) -> DataFrame:
+    def _search_trees(self, incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
         """Descend from the root of each band's tree to the first fitting payment."""
-        amount = F.col("payment.amount")
-        bands = F.explode(F.sequence(self._band(amount * self.min_share), self._band(amount)))
-        probes = incoming.select("cell", bands.alias("band"), F.lit(0).alias("node"), "payment")
-
-        def may_hold_it(child: Column) -> Column:
-            return self._in_time(child["first"], child["last"]) & (self._in_range(child["low"]) | self._in_range(child["high"]))
+        bands = F.sequence(self._band(F.col("least")), self._band(F.col("payment.amount")))
+        probes = incoming.withColumns({"band": F.explode(bands), "node": F.lit(0)})
+        probe = [*_TREE, "payment", "deadline", "least"]
 
         # A child that began before the payment may hold only earlier hits, so the next is tried as well.
         doubtful = F.get("children", 0)["first"] <= F.col("payment.ts")
         tried = F.inline(F.slice("children", 1, F.when(doubtful, 2).otherwise(1)))
-        for level in reversed(self._tree_levels(outgoing, largest)):
-            visited = probes.select("cell", "band", "node", "payment").join(level, ["cell", "band", "node"])
-            probes = visited.withColumn("children", F.filter("children", may_hold_it)).select("cell", "band", "payment", tried)
+        for level in reversed(self._tree_levels(outgoing)):
+            visited = probes.select(*probe, "node").join(level, [*_TREE, "node"])
+            probes = visited.withColumn("children", F.filter("children", _may_hold_a_hit)).select(*probe, tried)
         return probes.select("payment", "onward")
 
-    def _tree_levels(self, outgoing: DataFrame, largest: int) -> list[DataFrame]:
+    def _tree_levels(self, outgoing: DataFrame) -> list[DataFrame]:
         """From the leaves up: nodes whose `children`, in time order, tell the times and amounts below them."""
         banded = outgoing.withColumn("band", self._band(F.col("onward.amount")))
-        spans = {"first": "onward.ts", "last": "onward.ts", "low": "onward.amount", "high": "onward.amount"}
-        nodes = with_position(banded, "node", ["onward.ts", "onward.txn_id"], ["cell", "band"]).withColumns(
-            {"node": F.col("node") - 1, **{name: F.col(source) for name, source in spans.items()}}
-        )
+        ts, amount = F.col("onward.ts"), F.col("onward.amount")
+        spans = {"first": ts, "last": ts, "low": amount, "high": amount}
+        numbered = with_position(banded, "position", ["onward.ts", "onward.txn_id"], _TREE)
+        nodes = numbered.withColumns({"node": F.col("position") - 1, **spans})
+
         child, levels = F.struct("node", *spans, "onward"), []
-        while not levels or self.fan_out ** len(levels) < largest:
-            nodes = materialize(
-                nodes.groupBy("cell", "band", F.expr(f"node div {self.fan_out:d}").alias("node")).agg(
-                    F.sort_array(F.collect_list(child)).alias("children"),
-                    *(F.min(name).alias(name) for name in ("first", "low")),
-                    *(F.max(name).alias(name) for name in ("last", "high")),
-                )
+        while not levels or not nodes.filter(F.col("node") > 0).isEmpty():
+            parents = nodes.groupBy(*_TREE, F.expr(f"node div {self.fan_out:d}").alias("node")).agg(
+                F.sort_array(F.collect_list(child)).alias("children"),
+                *(F.min(name).alias(name) for name in ("first", "low")),
+                *(F.max(name).alias(name) for name in ("last", "high")),
             )
+            nodes, child = materialize(parents), F.struct("node", *spans)
             levels.append(nodes)
-            child = F.struct("node", *spans)
         return levels
 
 
 DEFAULT_SEARCH = OnwardSearch()
 
 
-def _cell(side: str) -> Column:
-    return F.struct(F.col(side).alias("holder"), "currency", "period").alias("cell")
+def _in_time(first: Column, last: Column) -> Column:
+    return (last > F.col("payment.ts")) & (first <= F.col("deadline"))
+
+
+def _in_range(amount: Column) -> Column:
+    return amount.between(F.col("least"), F.col("payment.amount"))
+
+
+def _may_hold_a_hit(child: Column) -> Column:
+    return _in_time(child["first"], child["last"]) & (_in_range(child["low"]) | _in_range(child["high"]))
 
 
 def onward_transfers(transfers: DataFrame, search: OnwardSearch = DEFAULT_SEARCH) -> DataFrame:
     """Each transfer that is passed on, with the onward transfer, the wait and the share passed."""
     return search.links(transfers).select(
-        "payment.txn_id",
+        "txn_id",
         F.col("onward.txn_id").alias("onward_txn_id"),
         seconds_between(F.col("payment.ts"), F.col("onward.ts")).alias("wait_seconds"),
         (F.col("onward.amount") / F.col("payment.amount")).alias("passed_share"),

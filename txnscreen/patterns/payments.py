@@ -1,4 +1,4 @@
-"""The transfers that can be part of a pattern."""
+"""The transfers that can be part of a pattern, and one key for each account."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,30 +8,34 @@ from txnscreen.functions.numbers import INFINITY
 ACCOUNT_COLUMNS = ["from_bank", "from_account", "to_bank", "to_account"]
 
 
-def account(side: str) -> Column:
-    """The account on the side 'from' or 'to'. The bank is part of it, as numbers repeat between banks."""
-    return F.struct(F.col(f"{side}_bank").alias("bank"), F.col(f"{side}_account").alias("account"))
+def account_key(side: str) -> Column:
+    """One text for the account on the side 'from' or 'to', which joins and sorts faster than a pair.
 
+    The bank is part of it, as numbers repeat between banks. The closing length keeps it reversible.
+    """
+    number = F.col(f"{side}_account")
+    return F.concat(number, f"{side}_bank", F.lit(":"), F.length(number))
 
-def account_columns(name: str, prefix: str) -> list[Column]:
-    """The account in column `name` as `<prefix>_bank` and `<prefix>_account`."""
-    return [F.col(name)[field].alias(f"{prefix}_{field}") for field in ("bank", "account")]
+
+def account_columns(key: str, prefix: str = "") -> list[Column]:
+    """The account in the column `key` as `<prefix>bank` and `<prefix>account`."""
+    suffix = F.substring_index(key, ":", -1)
+    number_length = suffix.cast("int")
+    bank = F.substring(key, number_length + 1, F.length(key) - number_length - F.length(suffix) - 1)
+    return [bank.alias(f"{prefix}bank"), F.left(key, number_length).alias(f"{prefix}account")]
 
 
 def payments(transfers: DataFrame) -> DataFrame:
-    """Complete transfers of a positive, finite amount between two different accounts."""
+    """Complete transfers of a positive, finite amount between two different accounts.
+
+    They gain the keys `sender` and `receiver`; what was paid is renamed to `amount` and `currency`.
+    """
     amount = F.col("amount_paid")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in ("ts", "payment_currency", *ACCOUNT_COLUMNS))
     return (
         transfers.filter(complete)
+        .filter("from_account != to_account OR from_bank != to_bank")
         .filter((amount > 0) & (amount < INFINITY))
-        .select(
-            "txn_id",
-            "ts",
-            account("from").alias("sender"),
-            account("to").alias("receiver"),
-            amount.alias("amount"),
-            F.col("payment_currency").alias("currency"),
-        )
-        .filter(F.col("sender") != F.col("receiver"))
+        .withColumnsRenamed({"amount_paid": "amount", "payment_currency": "currency"})
+        .withColumns({"sender": account_key("from"), "receiver": account_key("to")})
     )

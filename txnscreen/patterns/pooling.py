@@ -38,7 +38,7 @@ def scatter_gather(
     gathered = _payment_times(relays, moves, ["helper", "collector"], "not_after", "last_ts", forward=False)
     return (
         scattered.unionByName(gathered, allowMissingColumns=True)
-        .groupBy(*account_columns("origin", "origin"), *account_columns("collector", "collector"))
+        .groupBy(*account_columns("origin", "origin_"), *account_columns("collector", "collector_"))
         .agg(F.count("first_ts").alias("helpers"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
     )
 
@@ -104,5 +104,5 @@ def _in_time(leg_pairs: DataFrame, within_hours: int) -> DataFrame:
 
 def _payment_times(relays: DataFrame, moves: DataFrame, edge: list[str], bound: str, name: str, forward: bool) -> DataFrame:
     """Add `name`, the time of the payment along `edge` that is nearest to `bound` and within it."""
-    times = moves.toDF(*edge, bound).join(relays, edge, "left_semi").withColumn(name, F.col(bound))
+    times = moves.toDF(*edge, bound).join(relays, edge, "left_semi").distinct().withColumn(name, F.col(bound))
     return as_of_join(relays, times, edge, bound, name, forward=forward)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions import rules
 from txnscreen.functions.times import hours, period_number
-from txnscreen.patterns.payments import account_columns, payments
+from txnscreen.patterns.payments import payments
 
 MAX_GAP_HOURS = 24
 MIN_RECEIVERS = 3
@@ -25,7 +25,7 @@ def structured_activity(transfers: DataFrame, max_gap_hours: int = MAX_GAP_HOURS
     period = period_number(F.col("ts"), max_gap_hours).alias("period")
     return (
         payments(transfers.filter(rules.just_below_threshold() & ~rules.same_bank()))
-        .groupBy(*account_columns("sender", "from"), period, "receiver")
+        .groupBy(*SENDER, period, "receiver")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("transfer_count"))
     )
 

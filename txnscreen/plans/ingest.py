@@ -25,11 +25,11 @@ def ingest_folder(
 
 
 def screen_folder(
-    run: ScreeningRun, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, batch_limit: int | None = None
+    run: ScreeningRun, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, first_batch: int = 1, last_batch: int | None = None
 ) -> DataFrame:
     """The main job: read the files, quarantine bad lines, screen the others, and return the run's summary."""
     with scratch_scope(run.store.spark):
         feed = Feed(read_lines(run.store.spark, input_dir, feed_format))
         run.store.quarantine.append(feed.rejects(), tag=f"run-{run.run_id}")
-        run.screen(materialize(feed.transfers()), last_batch=batch_limit)
+        run.screen(materialize(feed.transfers()), first_batch, last_batch)
     return run.write_summary()

@@ -65,7 +65,6 @@ class ScreeningRun:
         cls, store: Store, model: Model, encoder: Encoder = WORD_COUNTS, settings: ScreeningSettings = DEFAULT_SETTINGS
     ) -> Self:
         """The store's latest run, to be given the same input and settings again."""
-        store.prepare()
         return cls(store, model, encoder, settings, latest_run_id(store) or 1)
 
     def screen(self, transfers: DataFrame, first_batch: int = 1, last_batch: int | None = None) -> None:
@@ -165,8 +164,6 @@ def latest_run_id(store: Store) -> int:
     return replies.union(results).union(log).agg(F.max("run_id")).first()[0] or 0
 
 
-def screen_one_batch(run: ScreeningRun, transfers: DataFrame, batch_number: int | None = None) -> None:
-    """Screen only the given batch of `transfers`, by default the one after the highest in the store's log."""
-    if batch_number is None:
-        batch_number = (run.store.batch_log.read().agg(F.max("batch_number")).first()[0] or 0) + 1
-    run.screen(transfers, first_batch=batch_number, last_batch=batch_number)
+def next_batch_number(store: Store) -> int:
+    """The batch after the highest that any run has logged, or 1."""
+    return (store.batch_log.read().agg(F.max("batch_number")).first()[0] or 0) + 1

@@ -26,7 +26,6 @@ def screen_vectors(
     No rules apply, and a learned entry keeps the vector of its transfer. A `transaction_text` column,
     if there is one, goes into prompts and learned documents.
     """
-    store.prepare()
     run_id = latest_run_id(store) + 1
     stored = store.knowledge_base.read()
     learned_before, encoders = stored.agg(F.count_if(is_learned()), F.collect_set("encoder")).first()

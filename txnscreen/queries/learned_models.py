@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.ml import laundering_score, novel_clusters, typology_classifier
-from txnscreen.queries.vectors import stored_matcher
+from txnscreen.queries.workspace import stored_matcher
 from txnscreen.scratch import fresh_path
 from txnscreen.sources.tables import read_table
 

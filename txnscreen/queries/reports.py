@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscreen.reports import accounts, explorer, gateway, overview, performance, publish
+from txnscreen.reports import accounts, audits, explorer, gateway, overview, performance, publish
 from txnscreen.scratch import fresh_path
-from txnscreen.settings import PRICE_PER_CALL_USD
 from txnscreen.sources.tables import read_table
 
 SERIOUS_FINDINGS = explorer.Selection(risk_levels=("High", "Critical"), statuses=("RAG_MATCH", "LLM_ANALYZED"))
@@ -102,7 +101,7 @@ def reply_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and their cost per model and day, beside the flat price."""
-    return gateway.token_cost(read_table(spark, data_dir, "model_calls"), PRICE_PER_CALL_USD)
+    return gateway.token_cost(read_table(spark, data_dir, "model_calls"))
 
 
 def rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +114,11 @@ def quota_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateway.quota_tiers(read_table(spark, data_dir, "model_calls"))
 
 
+def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which five or more calls to a model failed in a row."""
+    return gateway.outages(read_table(spark, data_dir, "model_calls"))
+
+
 def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current decisions rolled up to the sending accounts that have a flagged one."""
     return accounts.risk_profiles(_results(spark, data_dir))
@@ -128,3 +132,18 @@ def bank_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many accounts each rule typology flags, per day and overall."""
     return accounts.flagged_senders(read_table(spark, data_dir, "transfers"))
+
+
+def resent_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that repeat an earlier one under a new id."""
+    return audits.resent_transfers(read_table(spark, data_dir, "transfers"))
+
+
+def changed_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that a rerun or restart decided differently than at first."""
+    return audits.changed_decisions(_results(spark, data_dir))
+
+
+def redundant_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The knowledge base entries that nearly repeat an older one, and whether they contradict it."""
+    return audits.redundant_entries(read_table(spark, data_dir, "kb_entries"))

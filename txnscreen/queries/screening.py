@@ -7,7 +7,7 @@ from txnscreen.functions.decisions import DECISION_COLUMNS
 from txnscreen.operators.counters import BATCH_COUNTERS
 from txnscreen.operators.vectors import DELIVERED_VECTORS
 from txnscreen.plans.knowledge import import_entries
-from txnscreen.plans.screening import ScreeningRun, screen_one_batch
+from txnscreen.plans.screening import ScreeningRun, next_batch_number
 from txnscreen.plans.vector_screening import screen_vectors
 from txnscreen.queries.workspace import catalogue_store, empty_store, recorded_model
 from txnscreen.settings import Learning, ScreeningSettings
@@ -58,7 +58,8 @@ def screen_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     store.batch_log.replace(read_table(spark, data_dir, "batch_runs"))
     import_entries(store, read_table(spark, data_dir, "kb_entries"))
     run = ScreeningRun(store, recorded_model(spark, data_dir))
-    screen_one_batch(run, read_table(spark, data_dir, "transfers"))
+    number = next_batch_number(store)
+    run.screen(read_table(spark, data_dir, "transfers"), first_batch=number, last_batch=number)
     return run.decisions().select(*DECISION_VIEW)
 
 

@@ -10,13 +10,14 @@ from txnscreen.functions.replies import ANSWER_COLUMNS, USABLE
 from txnscreen.operators import batching
 from txnscreen.operators.call_log import each_call_once, parsed_calls
 from txnscreen.operators.encoders import WORD_COUNTS
-from txnscreen.operators.entries import catalogue_entries
 from txnscreen.operators.escalation import choose_calls, to_requests
 from txnscreen.operators.matching import Matcher, apply_rules, describe_undecided, is_weak, match_decision
+from txnscreen.plans.embedding import embed_transfers
+from txnscreen.queries.workspace import catalogue_matcher, empty_store
 from txnscreen.reports.publish import publish
 from txnscreen.scratch import fresh_path
 from txnscreen.settings import CALL_LIMIT, MATCH_THRESHOLD
-from txnscreen.sources.tables import read_table
+from txnscreen.sources.tables import read_table, spread
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,45 +44,34 @@ def transfer_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the word counts of every transfer's description, and return them."""
-    embedding = WORD_COUNTS.encode(F.col("transaction_text")).alias("embedding")
-    embedded = transfer_text(spark, data_dir).select("txn_id", embedding)
-    return publish(embedded.select("txn_id", "embedding.*"), fresh_path(spark, "embeddings"))
-
-
-def catalogue_matcher(spark: SparkSession, data_dir: str) -> Matcher:
-    """A matcher for the folder's typology catalogue, with nothing learned."""
-    return Matcher(catalogue_entries(read_table(spark, data_dir, "typologies"), WORD_COUNTS), WORD_COUNTS)
-
-
-def matched_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transfers with their batch and their rule or nearest catalogue entry."""
-    numbered = batching.assign_batches(read_table(spark, data_dir, "transfers"))
-    return catalogue_matcher(spark, data_dir).match(describe_undecided(numbered))
+    embedded = embed_transfers(empty_store(spark), read_table(spark, data_dir, "transfers"), WORD_COUNTS)
+    return embedded.select("txn_id", "embedding.*")
 
 
 def match_typologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest catalogue entry of each transfer that no rule decides; weak matches are escalated."""
-    undecided = read_table(spark, data_dir, "transfers").filter(rules.first_rule().isNull())
+    undecided = spread(read_table(spark, data_dir, "transfers").filter(rules.first_rule().isNull()))
     decision = match_decision(MATCH_THRESHOLD) | {"escalated_to_llm": is_weak(MATCH_THRESHOLD).cast("int")}
     matched = catalogue_matcher(spark, data_dir).match(describe_undecided(undecided))
     return matched.withColumns(decision).select("txn_id", *decision)
 
 
-def chosen_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def _chosen_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weak matches against the catalogue, with their place in the batch's queue for the model."""
-    weak = matched_batches(spark, data_dir).filter(is_weak(MATCH_THRESHOLD))
+    described = describe_undecided(batching.assign_batches(read_table(spark, data_dir, "transfers")))
+    weak = catalogue_matcher(spark, data_dir).match(described).filter(is_weak(MATCH_THRESHOLD))
     return choose_calls(weak, MATCH_THRESHOLD, CALL_LIMIT)
 
 
 def escalation_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weak matches fit into their batch's call limit, and which are left over."""
-    return chosen_calls(spark, data_dir).select("txn_id", "batch_number", "escalation_no", "llm_called")
+    return _chosen_calls(spark, data_dir).select("txn_id", "batch_number", "escalation_no", "llm_called")
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the request for each transfer chosen for a call to an outbox, and return the requests."""
     text = prompt(read_table(spark, data_dir, "typologies"))
-    return publish(to_requests(chosen_calls(spark, data_dir)).withColumn("prompt", text), fresh_path(spark, "outbox"))
+    return publish(to_requests(_chosen_calls(spark, data_dir)).withColumn("prompt", text), fresh_path(spark, "outbox"))
 
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,21 @@ from txnscreen.operators.cascade import Cascade
 from txnscreen.operators.encoders import WORD_COUNTS
 from txnscreen.operators.entries import catalogue_entries
 from txnscreen.operators.matching import describe_undecided
-from txnscreen.queries.stages import matched_batches
-from txnscreen.queries.workspace import recorded_model
+from txnscreen.queries.workspace import catalogue_matcher, recorded_model
 from txnscreen.reports import studies
 from txnscreen.settings import Learning, ScreeningSettings
 from txnscreen.sources.tables import read_table
 
 
-def _decisions(spark: SparkSession, data_dir: str, learning: Learning) -> DataFrame:
+def _described(spark: SparkSession, data_dir: str) -> DataFrame:
     described = describe_undecided(assign_batches(read_table(spark, data_dir, "transfers")))
-    rows = described.select("txn_id", "batch_number", "rule_no", "transaction_text", "is_laundering")
+    return described.select("txn_id", "batch_number", "rule_no", "transaction_text", "is_laundering")
+
+
+def _decisions(spark: SparkSession, data_dir: str, learning: Learning) -> DataFrame:
+    entries = catalogue_entries(read_table(spark, data_dir, "typologies"), WORD_COUNTS)
     cascade = Cascade(recorded_model(spark, data_dir), WORD_COUNTS, ScreeningSettings(learning=learning))
-    return cascade.decide(rows, catalogue_entries(read_table(spark, data_dir, "typologies"), WORD_COUNTS)).decisions
+    return cascade.decide(_described(spark, data_dir), entries).decisions
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, calls, backlog and cost under seven thresholds and three call limits."""
-    return studies.threshold_sweep(matched_batches(spark, data_dir))
+    return studies.threshold_sweep(catalogue_matcher(spark, data_dir).match(_described(spark, data_dir)))
 
 
 def learning_gain(spark: SparkSession, data_dir: str) -> DataFrame:

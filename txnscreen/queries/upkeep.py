@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions.decisions import DECISION_COLUMNS
 from txnscreen.plans import knowledge, maintenance
 from txnscreen.queries.screening import screen_frozen
-from txnscreen.queries.vectors import stored_matcher
-from txnscreen.queries.workspace import empty_store, results_store
+from txnscreen.queries.workspace import empty_store, results_store, stored_matcher
 from txnscreen.reports.accounts import current_decisions
 from txnscreen.sources.tables import read_table
 
@@ -41,7 +40,7 @@ def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current decisions after a new screening of the transfers is merged into it."""
-    current = empty_store(spark).table("current_decisions", key=("txn_id",))
+    current = empty_store(spark).table("current_decisions", key=["txn_id"])
     current.replace(current_decisions(read_table(spark, data_dir, "transaction_results")).select("txn_id", *DECISION_COLUMNS))
     return maintenance.merge_decisions(current, screen_frozen(spark, data_dir))
 

@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.operators import approximate
-from txnscreen.operators.vector_matching import VectorMatcher
+from txnscreen.queries.workspace import stored_matcher
 from txnscreen.sources.tables import read_table
 
 
-def stored_matcher(spark: SparkSession, data_dir: str) -> VectorMatcher:
-    """A matcher for the folder's knowledge base."""
-    return VectorMatcher(read_table(spark, data_dir, "kb_entries"))
-
-
 def nearest_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded transfer's nearest entry, and whether it is near enough to decide."""
     return stored_matcher(spark, data_dir).decisions(read_table(spark, data_dir, "transfer_vectors"))

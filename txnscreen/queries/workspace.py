@@ -1,8 +1,12 @@
-"""New stores in the shared folder, for queries that must leave their data folder untouched."""
+"""What queries build from a data folder: new stores in the shared folder, matchers and the recorded model."""
 
 from pyspark.sql import SparkSession
 
+from txnscreen.operators.encoders import WORD_COUNTS
+from txnscreen.operators.entries import catalogue_entries
+from txnscreen.operators.matching import Matcher
 from txnscreen.operators.models import RecordedModel
+from txnscreen.operators.vector_matching import VectorMatcher
 from txnscreen.plans.knowledge import load_catalogue
 from txnscreen.scratch import fresh_path
 from txnscreen.sources.store import Store
@@ -29,3 +33,13 @@ def results_store(spark: SparkSession, data_dir: str) -> Store:
 
 def recorded_model(spark: SparkSession, data_dir: str) -> RecordedModel:
     return RecordedModel(read_table(spark, data_dir, "model_calls"))
+
+
+def catalogue_matcher(spark: SparkSession, data_dir: str) -> Matcher:
+    """A matcher for the folder's typology catalogue, with nothing learned."""
+    return Matcher(catalogue_entries(read_table(spark, data_dir, "typologies"), WORD_COUNTS), WORD_COUNTS)
+
+
+def stored_matcher(spark: SparkSession, data_dir: str) -> VectorMatcher:
+    """A matcher for the vectors of the folder's knowledge base."""
+    return VectorMatcher(read_table(spark, data_dir, "kb_entries"))

@@ -1,5 +1,6 @@
 """Browsing the stored decisions by an analyst's selection."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,9 @@ FACETS = {"risk_level": "risk_levels", "detection_status": "statuses", "typology
 class Selection:
     """The values an analyst chose. An empty list does not filter; all other conditions must hold."""
 
-    risk_levels: tuple[str, ...] = ()
-    statuses: tuple[str, ...] = ()
-    typology_names: tuple[str, ...] = ()
+    risk_levels: Sequence[str] = ()
+    statuses: Sequence[str] = ()
+    typology_names: Sequence[str] = ()
     llm_only: bool = False
 
     def condition(self) -> Column:

@@ -9,6 +9,7 @@ from txnscreen.functions.times import seconds
 from txnscreen.operators.call_log import each_call_once, parsed_calls
 from txnscreen.operators.models import REQUESTS_PER_MINUTE
 from txnscreen.operators.ordered import accumulate
+from txnscreen.settings import PRICE_PER_CALL_USD
 
 # USD per million tokens.
 PROMPT_PRICE_USD = 1.0
@@ -50,7 +51,7 @@ def reply_quality(model_calls: DataFrame, typologies: DataFrame) -> DataFrame:
 
 def token_cost(
     model_calls: DataFrame,
-    flat_price_usd: float,
+    flat_price_usd: float = PRICE_PER_CALL_USD,
     prompt_price_usd: float = PROMPT_PRICE_USD,
     completion_price_usd: float = COMPLETION_PRICE_USD,
 ) -> DataFrame:
@@ -100,3 +101,24 @@ def quota_tiers(
     return running.groupBy("call_date", tier.otherwise("deferred").alias("tier")).agg(
         F.count("*").alias("call_count"), F.sum("tokens").alias("tokens"), F.min("called_at").alias("first_called_at")
     )
+
+
+def outages(model_calls: DataFrame, min_failures: int = 5) -> DataFrame:
+    """Unbroken runs of failed calls to one model, as when its quota is used up, with the transfers affected."""
+    failed = F.col("reply").isNull()
+    calls = each_call_once(model_calls, "model_name", "called_at", "txn_id", "error_text", failed.alias("failed"))
+    counted = calls.withColumn("answers_before", (~F.col("failed")).cast("int"))
+    running = accumulate(counted, {"answers_before": F.sum}, ["called_at", "call_id"], partition_by=["model_name"])
+    runs = (
+        running.filter("failed")
+        .groupBy("model_name", "answers_before")
+        .agg(
+            F.min_by("call_id", F.struct("called_at", "call_id")).alias("first_call_id"),
+            F.min("called_at").alias("started_at"),
+            F.max("called_at").alias("ended_at"),
+            F.count("*").alias("failed_calls"),
+            F.count_distinct("txn_id").alias("transfers"),
+            F.min_by("error_text", F.struct("called_at", "call_id")).alias("first_error"),
+        )
+    )
+    return runs.filter(F.col("failed_calls") >= min_failures).drop("answers_before")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.filesystem import Folder
 
+# Scratch tables are read only a few times, so writing them fast matters more than writing them small.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -66,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     scope = _scope.get()
     folder = scope or _ScratchFolder(spark)
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     if scope is None:
         folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ table as it was. A table has one writer at a time.
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,20 @@ def _kind(change: str) -> str:
 
 
 class ParquetTable:
-    """The table in the folder `path`. Only a table with a `key` can take upserts."""
+    """The table in the folder `path`.
 
-    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = ()) -> None:
+    Args:
+        spark: The session.
+        path: The table's folder.
+        key: The columns that identify a row. Only a table with a key can take upserts.
+        columns: The declared columns as a DDL string. With them, a missing table reads as empty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), columns: str | None = None) -> None:
         self.path = path
         self._spark = spark
         self._key = list(key)
+        self._columns = columns
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -40,10 +49,12 @@ class ParquetTable:
     def schema(self) -> StructType:
         return self._schema_after(self._changes())
 
-    def create(self, schema: str) -> None:
-        """Make an empty table with the columns of a DDL string, unless the table exists."""
+    def prepare(self) -> None:
+        """Create the table with its declared columns, or add those that it lacks if it exists."""
         if not self.exists():
-            self._commit(_CLEAR, StructType.fromDDL(schema))
+            self.clear()
+        elif self._columns:
+            self.add_columns(self._columns)
 
     def add_columns(self, schema: str) -> None:
         """Add those columns of a DDL string that the table lacks. Older rows read null in them."""
@@ -113,13 +124,15 @@ class ParquetTable:
         return [marker.split("/")[-2] for marker in self._folder.glob(f"*/{_MARKER}")]
 
     def _schema_after(self, changes: list[str]) -> StructType:
-        if not changes:
-            raise FileNotFoundError(f"There is no table in {self.path}")
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{changes[-1]}/{_SCHEMA_FILE}")))
+        if changes:
+            return StructType.fromJson(json.loads(self._folder.read(f"{changes[-1]}/{_SCHEMA_FILE}")))
+        if self._columns:
+            return StructType.fromDDL(self._columns)
+        raise FileNotFoundError(f"There is no table in {self.path}")
 
     def _schema_for(self, rows: DataFrame, changes: list[str]) -> StructType:
         """The table's schema, after checking that `rows` fit it. They may leave columns out."""
-        if not changes:
+        if not changes and not self._columns:
             return rows.schema
         schema = self._schema_after(changes)
         known = {field.simpleString() for field in schema}
@@ -139,5 +152,5 @@ class ParquetTable:
         change = ".".join(part for part in (f"{self._next_number():09d}", kind, tag) if part)
         if rows is not None:
             rows.write.parquet(f"{self.path}/{change}")
-        self._folder.write_text(f"{change}/{_SCHEMA_FILE}", schema.json())
-        self._folder.write_text(f"{change}/{_MARKER}", "")
+        self._folder.write(f"{change}/{_SCHEMA_FILE}", schema.json().encode())
+        self._folder.write(f"{change}/{_MARKER}", b"")

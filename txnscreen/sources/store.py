@@ -1,5 +1,7 @@
 """The screening store: the tables in which runs keep their decisions, their log and what they learn."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from txnscreen.sources import tables
@@ -24,28 +26,27 @@ class Store:
         summaries: The closing totals of each run.
         transfers: The typed rows read from raw transfer files.
         quarantine: The lines of those files that were rejected, with the reason.
+        embeddings: The transfers as an encoder embedded them in bulk.
         backlog: Transfers that still wait for the model.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.results = self.table("transaction_results", key=("result_id",))
-        self.batch_log = self.table("batch_runs", key=("log_id",))
+        self.results = self.table("transaction_results", key=["result_id"], columns=RESULTS)
+        self.batch_log = self.table("batch_runs", key=["log_id"], columns=BATCH_LOG)
         self.knowledge_base = self.table("knowledge_base")
-        self.replies = self.table("model_replies")
-        self.summaries = self.table("run_summaries", key=("run_id",))
+        self.replies = self.table("model_replies", columns=REPLIES)
+        self.summaries = self.table("run_summaries", key=["run_id"])
         self.transfers = self.table("transfers")
         self.quarantine = self.table("quarantine")
+        self.embeddings = self.table("transfer_embeddings")
         self.backlog = self.table("backlog")
 
-    def table(self, name: str, key: tuple[str, ...] = ()) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/{name}", key)
+    def table(self, name: str, key: Sequence[str] = (), columns: str | None = None) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.root}/{name}", key, columns)
 
     def prepare(self) -> None:
         """Create the tables that a run appends to, and add the columns that older ones lack."""
-        for table, schema in ((self.results, RESULTS), (self.batch_log, BATCH_LOG), (self.replies, REPLIES)):
-            if table.exists():
-                table.add_columns(schema)
-            else:
-                table.create(schema)
+        for table in (self.results, self.batch_log, self.replies):
+            table.prepare()

@@ -14,6 +14,7 @@ from txnscreen.settings import MATCH_THRESHOLD
 from txnscreen.sources.feed import Feed, FeedFormat, load_files, number_lines
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
+from txnscreen.sources.tables import spread
 from txnscreen.streaming.runtime import start
 
 # Lines without ids of their own get them from a range per arrival, so a replay gives the same ones.
@@ -51,7 +52,7 @@ def start_screening(
     decision = decision_before_model(threshold)
 
     def screen(arrival: DataFrame, arrival_no: int) -> None:
-        matched = matcher.match(describe_undecided(arrival))
+        matched = matcher.match(describe_undecided(spread(arrival)))
         decided = materialize(matched.withColumns(decision).select(*arrival.columns, *decision))
         requests = decided.filter(is_escalated()).select("txn_id", transaction_text().alias("transaction_text"), "similarity")
         first_decisions(store).append(decided, tag=f"arrival-{arrival_no}")

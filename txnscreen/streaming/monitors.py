@@ -16,19 +16,29 @@ from txnscreen.streaming.runtime import start
 
 
 def risk_counts(store: Store) -> ParquetTable:
-    return store.table("risk_counts", key=("risk_level",))
+    columns = "risk_level string, total bigint, clean bigint, flagged bigint, escalated bigint"
+    return store.table("risk_counts", ["risk_level"], columns)
 
 
 def hourly_alerts(store: Store) -> ParquetTable:
-    return store.table("hourly_alerts", key=("hour_start", "typology"))
+    columns = "hour_start timestamp_ntz, typology string, alert_count bigint, first_txn_id bigint"
+    return store.table("hourly_alerts", ["hour_start", "typology"], columns)
 
 
 def verdicts(store: Store) -> ParquetTable:
-    return store.table("verdicts", key=("txn_id",))
+    columns = """
+        txn_id bigint, from_bank string, from_account string, ts timestamp_ntz, call_count bigint,
+        call_id bigint, detection_status string, typology string, risk_level string
+    """
+    return store.table("verdicts", ["txn_id"], columns)
 
 
 def structuring_alerts(store: Store) -> ParquetTable:
-    return store.table("structuring_alerts", key=(*SENDER, "first_ts"))
+    columns = """
+        from_bank string, from_account string, first_ts timestamp_ntz, last_ts timestamp_ntz,
+        transfer_count bigint, receivers bigint
+    """
+    return store.table("structuring_alerts", [*SENDER, "first_ts"], columns)
 
 
 def start_overview(results: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -81,7 +91,6 @@ def start_structuring(transfers: DataFrame, store: Store, interval: str | None =
     the bursts of the senders it touches are found anew, and their superseded alerts are withdrawn.
     """
     activity, alerts = store.table("structuring_activity"), structuring_alerts(store)
-    alerts.create(bursts_in(structured_activity(store.spark.createDataFrame([], transfers.schema))).schema.toNullable().toDDL())
 
     def revise(arrival: DataFrame, arrival_no: int) -> None:
         news = materialize(structured_activity(arrival))

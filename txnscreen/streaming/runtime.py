@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txnscreen.filesystem import Folder
 from txnscreen.scratch import scratch_scope
 from txnscreen.sources.store import Store
 from txnscreen.sources.tables import SCHEMAS
@@ -12,6 +13,7 @@ from txnscreen.sources.tables import SCHEMAS
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_arrival: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared schema of `table`."""
+    Folder(spark, folder).create()
     reader = spark.readStream.schema(SCHEMAS[table])
     return (reader.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else reader).parquet(folder)
 
