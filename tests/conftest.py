@@ -14,7 +14,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--folders",
         default="sf0.001,awkward,empty",
-        help="data folders for whole queries: names below TEST_DATA_DIR, or awkward and empty, which are built",
+        help="data folders for whole queries: names below TEST_DATA_DIR, or the built awkward and empty",
     )
 
 

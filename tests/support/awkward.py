@@ -14,11 +14,21 @@ COMMON_AMOUNTS = [900.0, 900.0, 999.99, 1000.0, 950.0, 810.0, 9000.0, 9999.0]
 FORMATS = ["Wire", "Cheque", "ACH", "", None, "振込", "Złoty-Zahlung"]
 TYPOLOGY_NAMES = ["Stack", "Cycle", "cycle", "UNKNOWN", "unknown", "", "Ünder", "\U0001f4b8", "ﬁn"]
 RISKS = ["Low", "Medium", "High", "Critical", "HIGH", " High", ""]
-STATUSES = ["CLEAN", "clean", " CLEAN", "RAG_MATCH", "rag_match", "LLM_ANALYZED", "LLM_ERROR", "llm_error", "LLM_ESCALATION"]
+STATUSES = [
+    "CLEAN",
+    "clean",
+    " CLEAN",
+    "RAG_MATCH",
+    "rag_match",
+    "LLM_ANALYZED",
+    "LLM_ERROR",
+    "llm_error",
+    "LLM_ESCALATION",
+]
 ODD_REPLIES = [
     None,
     "",
-    "\xa0\tTYPOLOGY: Stack\r\nREASONING:　padded\xa0\r\n",
+    "\xa0\tTYPOLOGY: Stack\r\nREASONING:\u3000padded\xa0\r\n",
     "TYPOLOGY: Cycle\nTYPOLOGY: TYPOLOGY: Stack\n RISK_LEVEL: Low\nreasoning: no\nREASONING: a\rREASONING: b",
     "**TYPOLOGY:** Stack\nRISK_LEVEL:\nREASONING:",
     "TYPOLOGY:TYPOTYPOLOGY:LOGY:\nREASONING: \x1f",
@@ -28,10 +38,25 @@ HEADERS = [
     "Payment Currency,Payment Format,Is Laundering",
     '\xa0TIMESTAMP\t,"From Bank", ACCOUNT ,To Bank,Account.1,Amount Received,"A, ""b""",Amount Paid,'
     "Payment Currency,Account,Account",
-    'Memo,To Bank,,,x  y,Amount Paid,Payment Currency,Amount Paid,Receiving Currency,Payment Format,"Open, end',
+    'Memo,To Bank,,,x  y,Amount Paid,Payment Currency,Amount Paid,Receiving Currency,'
+    'Payment Format,"Open, end',
 ]
 ODD_FIELDS = [
-    *["", " ", '""', '"a,b"', '"say ""hi"""', 'mid"dle', '"open', '"shut"x', ' "late"', "NaN", "Infinity", "1d", "0x10"],
+    *[
+        "",
+        " ",
+        '""',
+        '"a,b"',
+        '"say ""hi"""',
+        'mid"dle',
+        '"open',
+        '"shut"x',
+        ' "late"',
+        "NaN",
+        "Infinity",
+        "1d",
+        "0x10",
+    ],
     *[" 12.5 ", "+.5", "5.", ".", "1.5e4", "1e", "1e999", "١٢", "000", "0A", "1\t", "01", "2", '"1"', "9500"],
     *["2026/02/30 10:00", "2026/03/01 24:00", "2026/3/1 10:00", "2026/03/01 10:00 ", "0000/01/01 00:00"],
 ]
@@ -46,7 +71,12 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "transfers": transfers,
         "feed_lines": lines,
         "typologies": [
-            typology("b", "Stack", "A large amount passes bank after bank.", "transaction above reporting threshold"),
+            typology(
+                "b",
+                "Stack",
+                "A large amount passes bank after bank.",
+                "transaction above reporting threshold",
+            ),
             typology("a", "Fan-In", "Paid within the same bank.", "transaction, payment format cheque"),
             typology("C", "In-Fan", "Paid within the same bank.", "transaction, payment format cheque"),
             typology("d", "Cycle"),
@@ -61,18 +91,31 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _transfers(draw) -> list[dict]:
-    accounts = ["1/HUB"] * 12 + [f"{bank}/{number}" for bank in ("1", "2", "12") for number in "3 23 A B C D E F".split()]
+    accounts = ["1/HUB"] * 12 + [
+        f"{bank}/{number}" for bank in ("1", "2", "12") for number in "3 23 A B C D E F".split()
+    ]
     rows = []
     for txn_id in [-(2**62), 2**62, *draw.sample(range(-300, 3000), 700)]:
         amount = draw.choice(ODD_AMOUNTS if draw.random() < 0.15 else COMMON_AMOUNTS)
-        row = transfer(txn_id, draw.choice(accounts), draw.choice(accounts), amount, hours=2 + 6 * draw.randrange(70))
+        row = transfer(
+            txn_id, draw.choice(accounts), draw.choice(accounts), amount, hours=2 + 6 * draw.randrange(70)
+        )
         row["ts"] += timedelta(microseconds=draw.choice([0, 0, 0, 1, -1, 500_000]))
         novel = " ".join(f"kind{draw.randrange(12)}".split() * 9)
-        row |= {"payment_format": draw.choice([*FORMATS, novel, novel, novel]), "is_laundering": draw.choice([0, 0, 1, 2, None])}
+        row |= {
+            "payment_format": draw.choice([*FORMATS, novel, novel, novel]),
+            "is_laundering": draw.choice([0, 0, 1, 2, None]),
+        }
         if draw.random() < 0.08:
             row["receiving_currency"] = draw.choice(["euro", "Yen"])
         if draw.random() < 0.1:
-            lost = ["ts", "from_bank", "from_bank to_bank", "from_account to_account", "payment_currency receiving_currency"]
+            lost = [
+                "ts",
+                "from_bank",
+                "from_bank to_bank",
+                "from_account to_account",
+                "payment_currency receiving_currency",
+            ]
             row |= dict.fromkeys(draw.choice(lost).split())
         rows.append({**rows[-1], "txn_id": txn_id} if rows and draw.random() < 0.05 else row)
     return rows
@@ -82,20 +125,37 @@ def _feed_lines(draw) -> list[dict]:
     files = {f"desk {number}/ü.csv": ["", "  ", header] for number, header in enumerate(HEADERS)}
     for texts in files.values():
         for _ in range(130):
-            fields = f"2026/03/08 02:30,001,00A,0{draw.randrange(3)},00B,5,Euro,{draw.randrange(12000)},Euro,Wire,1".split(",")
+            bank, amount = draw.randrange(3), draw.randrange(12000)
+            fields = f"2026/03/08 02:30,001,00A,0{bank},00B,5,Euro,{amount},Euro,Wire,1".split(",")
             fields[draw.randrange(len(fields))] = draw.choice(ODD_FIELDS)
             texts.append(",".join(fields))
-        texts += [texts[2], " ", "\t", "a,b", texts[-1] + ",", "," * 10, ',,"' + 'long ""text"", ' * 3000 + '"' + "," * 8]
+        texts += [
+            texts[2],
+            " ",
+            "\t",
+            "a,b",
+            texts[-1] + ",",
+            "," * 10,
+            ',,"' + 'long ""text"", ' * 3000 + '"' + "," * 8,
+        ]
     files |= {"only header": HEADERS[:1], "only blank": [" "]}
     turns = [name for name, texts in files.items() for _ in texts]
     draw.shuffle(turns)
-    return [{"line_id": 10_000 + 3 * place, "file_name": name, "line_text": files[name].pop(0)} for place, name in enumerate(turns)]
+    return [
+        {"line_id": 10_000 + 3 * place, "file_name": name, "line_text": files[name].pop(0)}
+        for place, name in enumerate(turns)
+    ]
 
 
 def _vector(draw, groups) -> list[float] | None:
     point = [value + draw.gauss(0, 0.8) for value in draw.choice(groups)]
     vector = [round(256 * value / math.hypot(*point)) / 256 for value in point]
-    broken = [[], vector[:10], vector + [0.0], *([odd, *vector[1:]] for odd in (None, math.nan, math.inf, -math.inf))]
+    broken = [
+        [],
+        vector[:10],
+        vector + [0.0],
+        *([odd, *vector[1:]] for odd in (None, math.nan, math.inf, -math.inf)),
+    ]
     return draw.choice(broken) if draw.random() < 0.1 else vector
 
 
@@ -104,7 +164,9 @@ def _kb_entries(draw, groups) -> list[dict]:
     return [
         {
             "entry_id": f"{draw.choice('aZé')}{number}",
-            "document": draw.choice(["", "…", "Large amount, bank to bank", "Transaction within the same bank", "Cheque"]),
+            "document": draw.choice(
+                ["", "…", "Large amount, bank to bank", "Transaction within the same bank", "Cheque"]
+            ),
             "typology": draw.choice(TYPOLOGY_NAMES),
             "risk_level": draw.choice(RISKS),
             "entry_source": draw.choice([None, "llm_discovered", "LLM_DISCOVERED"]),
@@ -131,9 +193,18 @@ def _vectors(draw, groups, ids) -> list[dict]:
 def _model_calls(draw, ids) -> list[dict]:
     rows = []
     for call_id in draw.sample(range(5000), 900):
-        text = reply(draw.choice(TYPOLOGY_NAMES), draw.choice(RISKS), draw.choice(["", "Odd.", "Seen before, and often."]))
-        tokens = {"prompt_tokens": draw.choice([None, 0, 5000]), "completion_tokens": draw.choice([None, 1000])}
-        moment = START + timedelta(days=draw.randrange(3), seconds=20 * draw.randrange(-12, 12), microseconds=draw.randrange(2))
+        text = reply(
+            draw.choice(TYPOLOGY_NAMES),
+            draw.choice(RISKS),
+            draw.choice(["", "Odd.", "Seen before, and often."]),
+        )
+        tokens = {
+            "prompt_tokens": draw.choice([None, 0, 5000]),
+            "completion_tokens": draw.choice([None, 1000]),
+        }
+        moment = START + timedelta(
+            days=draw.randrange(3), seconds=20 * draw.randrange(-12, 12), microseconds=draw.randrange(2)
+        )
         details = {
             "called_at": moment,
             "model_name": draw.choice("mmmn"),
@@ -183,7 +254,9 @@ def _batch_runs(draw) -> list[dict]:
 
 def _filters(draw) -> list[dict]:
     def chosen(options):
-        return draw.choice([None, [], [None], draw.choices([*options, None], k=5), draw.choices(options, k=5)])
+        return draw.choice(
+            [None, [], [None], draw.choices([*options, None], k=5), draw.choices(options, k=5)]
+        )
 
     return [
         {

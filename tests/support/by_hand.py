@@ -64,7 +64,10 @@ def answer(logged: dict) -> dict:
     lines = (text or "").strip(WHITE_SPACE).split("\n")
 
     def tagged(tag, default):
-        return [default, *(line.replace(tag, "").strip(WHITE_SPACE) for line in lines if line.startswith(tag))][-1]
+        return [
+            default,
+            *(line.replace(tag, "").strip(WHITE_SPACE) for line in lines if line.startswith(tag)),
+        ][-1]
 
     failure = f"LLM call failed: {logged.get('error_text') or ''}"
     return {
@@ -88,7 +91,9 @@ def usable_vectors(rows, key="txn_id") -> list[dict]:
     def complete(vector):
         return len(vector or ()) == 64 and all(value is not None and math.isfinite(value) for value in vector)
 
-    return sorted({row[key]: row for row in rows if complete(row["embedding"])}.values(), key=lambda row: row[key])
+    return sorted(
+        {row[key]: row for row in rows if complete(row["embedding"])}.values(), key=lambda row: row[key]
+    )
 
 
 def closeness(left, right):
@@ -107,7 +112,10 @@ class WordScreening:
 
     def __init__(self, entries, calls, settings: ScreeningSettings = DEFAULT_SETTINGS):
         ordered = sorted(entries, key=lambda entry: entry["entry_id"])
-        self.entries = [{**entry, "learned_from": None, "point": self.embed(entry["document"], entry)} for entry in ordered]
+        self.entries = [
+            {**entry, "learned_from": None, "point": self.embed(entry["document"], entry)}
+            for entry in ordered
+        ]
         self.first_calls = {row["txn_id"]: row for row in sorted(calls, key=lambda row: -row["call_id"])}
         self.settings = settings
 
@@ -131,7 +139,13 @@ class WordScreening:
         visible = self.entries if self.settings.learning is Learning.PER_TRANSFER else list(self.entries)
         answers = []
         for row in rows:
-            decision = {**row, "batch_number": number, "llm_reasoning": None, "learned": False, **self._match(row, visible)}
+            decision = {
+                **row,
+                "batch_number": number,
+                "llm_reasoning": None,
+                "learned": False,
+                **self._match(row, visible),
+            }
             if decision["escalated_to_llm"] and len(answers) < self.settings.call_limit:
                 answers.append(answer(self.first_calls.get(row["txn_id"], {})))
                 decision |= answers[-1]
@@ -158,7 +172,9 @@ class WordScreening:
         scores = [self.similarity(point, entry["point"]) for entry in entries]
         best = max(scores, default=-math.inf)
         accepted = best >= self.settings.threshold - 1e-12
-        nearest = next((entry for entry, score in zip(entries, scores) if accepted and score >= best - 1e-12), {})
+        nearest = next(
+            (entry for entry, score in zip(entries, scores) if accepted and score >= best - 1e-12), {}
+        )
         return {
             "detection_status": "RAG_MATCH" if accepted else "LLM_ESCALATION",
             "typology": nearest.get("typology"),
@@ -170,8 +186,14 @@ class WordScreening:
 
     def _learn(self, row, said):
         number = 1 + sum(entry["entry_source"] == "llm_discovered" for entry in self.entries)
-        document = DOCUMENT.format(typology=said["typology"], description=said["llm_reasoning"], indicators=self.describe(row))
-        origin = {"entry_id": f"llm_discovered_{number:03d}", "entry_source": "llm_discovered", "learned_from": row["txn_id"]}
+        document = DOCUMENT.format(
+            typology=said["typology"], description=said["llm_reasoning"], indicators=self.describe(row)
+        )
+        origin = {
+            "entry_id": f"llm_discovered_{number:03d}",
+            "entry_source": "llm_discovered",
+            "learned_from": row["txn_id"],
+        }
         self.entries.append({**said, **origin, "document": document, "point": self.embed(document, row)})
 
 
@@ -232,14 +254,21 @@ def read_feed(lines) -> FeedContent:
         elif not all(_is_number(named[name]) for name in AMOUNTS if named.get(name)):
             content.rejects.append({**line, "reason": "bad_amount"})
         else:
-            place = {"txn_id": line["line_id"], "file_name": file_name, "batch_number": len(content.transfers) // 200 + 1}
+            place = {
+                "txn_id": line["line_id"],
+                "file_name": file_name,
+                "batch_number": len(content.transfers) // 200 + 1,
+            }
             content.transfers.append(place | _typed(named))
     return content
 
 
 def _column_names(raw_names) -> list[str]:
     plain = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in raw_names]
-    names = [f"{name}.{plain[:place].count(name)}" if name in plain[:place] else name for place, name in enumerate(plain)]
+    names = [
+        f"{name}.{plain[:place].count(name)}" if name in plain[:place] else name
+        for place, name in enumerate(plain)
+    ]
     return [{"account": "from_account", "account.1": "to_account"}.get(name, name) for name in names]
 
 
@@ -253,7 +282,9 @@ def _typed(named: dict) -> dict:
     for name in ("from_bank", "to_bank"):
         code = named.get(name)
         row[name] = str(int(code)) if code and code.isascii() and code.isdigit() else code
-    parts = re.fullmatch("([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})", named.get("timestamp") or "")
+    parts = re.fullmatch(
+        "([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})", named.get("timestamp") or ""
+    )
     try:
         row["ts"] = datetime(*map(int, parts.groups())) if parts else None
     except ValueError:

@@ -47,7 +47,14 @@ def reply(typology="Stack", risk_level="High", reasoning="Looks relayed.") -> st
 
 
 def call(call_id, txn_id, text, **others) -> dict:
-    return {"call_id": call_id, "txn_id": txn_id, "called_at": START, "model_name": "m", "reply": text, **others}
+    return {
+        "call_id": call_id,
+        "txn_id": txn_id,
+        "called_at": START,
+        "model_name": "m",
+        "reply": text,
+        **others,
+    }
 
 
 def typology(entry_id="loop_1", name="Cycle", description="Circles.", indicators="ring") -> dict:
@@ -105,7 +112,7 @@ def _equal(left, right, tolerance: float) -> bool:
 
 
 def assert_same_rows(actual, expected, rounded: tuple[str, ...] = ()) -> None:
-    """Compare in any order, on the columns of `actual`. Columns in `rounded` may differ in the 4th decimal."""
+    """Compare in any order, on the columns of `actual`. Those in `rounded` may differ by 0.0001."""
     actual, expected = as_dicts(actual), as_dicts(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     columns = list(actual[0]) if actual else []

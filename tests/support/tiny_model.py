@@ -14,7 +14,9 @@ _FLOAT, _INT64 = 1, 7
 
 
 def tokenizer() -> Tokenizer:
-    built = Tokenizer(models.WordPiece({token: number for number, token in enumerate(TOKENS)}, unk_token="[UNK]"))
+    built = Tokenizer(
+        models.WordPiece({token: number for number, token in enumerate(TOKENS)}, unk_token="[UNK]")
+    )
     built.normalizer = normalizers.Lowercase()
     built.pre_tokenizer = pre_tokenizers.Whitespace()
     built.post_processor = processors.BertProcessing(("[SEP]", 2), ("[CLS]", 1))
@@ -51,5 +53,11 @@ def _lookup_network() -> bytes:
     rows, width = TOKEN_VECTORS.shape
     table = _message((1, rows), (1, width), (2, _FLOAT), (8, "table"), (9, TOKEN_VECTORS.tobytes()))
     gather = _message((1, "table"), (1, "input_ids"), (2, "token_vectors"), (4, "Gather"))
-    graph = _message((1, gather), (2, "lookup"), (5, table), (11, port("input_ids", _INT64)), (12, port("token_vectors", _FLOAT)))
+    graph = _message(
+        (1, gather),
+        (2, "lookup"),
+        (5, table),
+        (11, port("input_ids", _INT64)),
+        (12, port("token_vectors", _FLOAT)),
+    )
     return _message((1, 8), (7, graph), (8, _message((2, 13))))

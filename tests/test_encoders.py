@@ -23,14 +23,20 @@ def test_words_are_runs_of_ascii_letters_and_digits(texts):
         if text is None:
             assert embedding is None
         else:
-            assert list(zip(embedding["words"], embedding["word_counts"])) == sorted(by_hand.word_counts(text).items())
+            assert (
+                list(zip(embedding["words"], embedding["word_counts"]))
+                == sorted(by_hand.word_counts(text).items())
+            )
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=5), st.lists(TEXTS, min_size=1, max_size=5))
 def test_similarity_is_the_cosine_of_word_counts(queries, entries):
     scores = WORD_COUNTS.similarities(count_words(pa.array(queries)), count_words(pa.array(entries)))
-    expected = [[by_hand.cosine(by_hand.word_counts(query), by_hand.word_counts(entry)) for entry in entries] for query in queries]
+    expected = [
+        [by_hand.cosine(by_hand.word_counts(query), by_hand.word_counts(entry)) for entry in entries]
+        for query in queries
+    ]
     np.testing.assert_allclose(scores, expected)
 
 

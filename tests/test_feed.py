@@ -30,7 +30,10 @@ def test_preview(spark, data_dir):
     content, expected = content_of(data_dir), []
     for file_name, names in content.names.items():
         first = [row for row in content.transfers if row["file_name"] == file_name][:5]
-        expected += [{**row, "row_no": number, "column_names": names, "column_count": len(names)} for number, row in enumerate(first, 1)]
+        expected += [
+            {**row, "row_no": number, "column_names": names, "column_count": len(names)}
+            for number, row in enumerate(first, 1)
+        ]
     assert_same_rows(feed.preview_feed(spark, data_dir), expected)
 
 
@@ -61,10 +64,11 @@ def test_plain_files_keep_their_order_when_split_over_tasks(store, tmp_path, tin
 
     transfers = ingest_folder(store, str(folder)).orderBy("txn_id").collect()
 
-    assert [(row.amount_paid, row.batch_number) for row in transfers] == [(amount, amount // 200 + 1) for amount in range(500)]
-    assert {(str(row.ts), row.from_bank, row.from_account, row.to_bank, row.is_laundering) for row in transfers} == {
-        ("2026-03-01 17:05:00", "10", "0A", "0", 0)
-    }
+    assert [(row.amount_paid, row.batch_number) for row in transfers] == [
+        (amount, amount // 200 + 1) for amount in range(500)
+    ]
+    typed = {(str(row.ts), row.from_bank, row.from_account, row.to_bank) for row in transfers}
+    assert typed == {("2026-03-01 17:05:00", "10", "0A", "0")}
     assert values(store.quarantine.read(), "line_id", "line_text") == [(23, "broken")]
 
 

@@ -41,7 +41,11 @@ def test_calls_keep_their_distance_and_a_failure_stays_with_its_row():
 
     call = PacedCaller(provider, pause_seconds=0.05)
 
-    assert [call(prompt) for prompt in ("good", "bad", "good")] == [("fine", None), (None, "'bad'"), ("fine", None)]
+    assert [call(prompt) for prompt in ("good", "bad", "good")] == [
+        ("fine", None),
+        (None, "'bad'"),
+        ("fine", None),
+    ]
     assert all(later - earlier > 0.045 for earlier, later in itertools.pairwise(moments))
 
 
@@ -55,7 +59,9 @@ def test_stop_repeats_at_most_one_commit_of_calls(spark, store, tmp_path):
 
     rows = [{"txn_id": number, "transaction_text": text} for number, text in enumerate("abcde")]
     requests = frame(spark, "txn_id bigint, transaction_text string, similarity double", rows)
-    live = LiveModel(provider, frame(spark, "typologies", [typology()]), 60_000, connections=2, requests_per_commit=2)
+    live = LiveModel(
+        provider, frame(spark, "typologies", [typology()]), 60_000, connections=2, requests_per_commit=2
+    )
     model = StoredReplies(live, store.replies, run_id=1)
     with killed_at("model_replies", writes_before=1):
         model.ask(requests)

@@ -30,7 +30,11 @@ def test_reset_keeps_the_tables_readable_and_can_be_repeated(spark, awkward_dir)
 
     first, second = (maintenance.reset(store, standard_catalogue(spark)) for _ in range(2))
 
-    assert values(first, *first.columns) == [("batch_runs", 0, 0), ("knowledge_base", 0, 8), ("transaction_results", 400, 0)]
+    assert values(first, *first.columns) == [
+        ("batch_runs", 0, 0),
+        ("knowledge_base", 0, 8),
+        ("transaction_results", 400, 0),
+    ]
     assert values(second, "rows_before", "rows_after") == [(0, 0), (0, 0), (8, 8)]
     assert "llm_reasoning" in store.results.read().columns
     assert store.replies.read().isEmpty()
@@ -47,7 +51,10 @@ def test_merge_is_all_or_nothing_and_can_be_repeated(spark, store):
         maintenance.merge_decisions(current, new)
     assert values(current.read(), "detection_status") == ["CLEAN", "llm_error"]
 
-    first, second = (values(maintenance.merge_decisions(current, new), "txn_id", "detection_status", "merge_action") for _ in range(2))
+    first, second = (
+        values(maintenance.merge_decisions(current, new), "txn_id", "detection_status", "merge_action")
+        for _ in range(2)
+    )
 
     assert first == [(0, "CLEAN", "kept"), (1, "RAG_MATCH", "updated"), (2, "RAG_MATCH", "inserted")]
     assert second == [(txn_id, status, "kept") for txn_id, status, _ in first]
@@ -69,7 +76,10 @@ def test_rematch_updates_the_matched_and_queues_the_rest(spark, awkward_dir):
 
     outcome = maintenance.rematch_backlog(store, vectors, stored_matcher(spark, awkward_dir))
 
-    matched, resolved = F.col("outcome") == "matched", {"detection_status": "RAG_MATCH", "escalated_to_llm": 0}
+    matched, resolved = (
+        F.col("outcome") == "matched",
+        {"detection_status": "RAG_MATCH", "escalated_to_llm": 0},
+    )
     updates = {row["result_id"]: row | resolved for row in as_dicts(outcome.filter(matched))}
     assert updates
     before = stored_rows(awkward_dir, "transaction_results")

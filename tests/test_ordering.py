@@ -15,12 +15,15 @@ IDS = [-(2**63), -5, *range(0, 300, 3), 2**40, 2**63 - 1]
 
 
 @pytest.fixture
-def shuffled_ids(spark):
-    return frame(spark, "txn_id bigint", [{"txn_id": txn_id} for txn_id in random.Random(1).sample(IDS, len(IDS))])
+def shuffled_ids(spark, monkeypatch):
+    monkeypatch.setattr(batching, "ROWS_PER_RANGE", 5)
+    monkeypatch.setattr(batching, "MIN_ROWS_PER_RANGE", 7)
+    return frame(
+        spark, "txn_id bigint", [{"txn_id": txn_id} for txn_id in random.Random(1).sample(IDS, len(IDS))]
+    )
 
 
-def test_numbering_continues_after_earlier_rows(shuffled_ids, monkeypatch):
-    monkeypatch.setattr(batching, "ROWS_PER_RANGE", 9)
+def test_numbering_continues_after_earlier_rows(shuffled_ids):
     batches = Batches(shuffled_ids, batch_size=10, rows_before=25)
 
     assert batches.numbers == range(3, 14)
@@ -44,15 +47,30 @@ def test_reading_one_batch_prunes_the_scan_and_gathers_nothing_in_one_task(spark
 def test_running_aggregates_carry_over_the_slices_of_a_hot_group(spark, partition_by):
     draw = random.Random(2)
     keys = [None] * 8 + ["a", "b"]
-    rows = [{"key": draw.choice(keys), "at": at, "total": draw.randrange(-3, 9), "peak": draw.choice([None, at % 97])} for at in range(300)]
-
-    running = accumulate(frame(spark, "key string, at int, total int, peak int", rows), {"total": F.sum, "peak": F.max}, ["at"], partition_by)
+    rows = [
+        {
+            "key": draw.choice(keys),
+            "at": at,
+            "total": draw.randrange(-3, 9),
+            "peak": draw.choice([None, at % 97]),
+        }
+        for at in range(300)
+    ]
+
+    running = accumulate(
+        frame(spark, "key string, at int, total int, peak int", rows),
+        {"total": F.sum, "peak": F.max},
+        ["at"],
+        partition_by,
+    )
 
     expected = []
     for row in rows:
         so_far = [other for other in rows[: row["at"] + 1] if not partition_by or other["key"] == row["key"]]
         peaks = [other["peak"] for other in so_far if other["peak"] is not None]
-        expected.append({**row, "total": sum(other["total"] for other in so_far), "peak": max(peaks, default=None)})
+        expected.append(
+            {**row, "total": sum(other["total"] for other in so_far), "peak": max(peaks, default=None)}
+        )
     assert_same_rows(running, expected)
 
 
@@ -70,6 +88,14 @@ def test_as_of_join_finds_the_nearest_event(spark, forward, inclusive, found):
     probes = frame(spark, "key string, at int", [{"key": "a", "at": at} for at in moments])
     events = [{"key": key, "at": at, "value": at} for key, at in (("a", 10), ("a", 20), ("b", 15))]
 
-    joined = as_of_join(probes, frame(spark, "key string, at int, value int", events), ["key"], "at", "value", forward=forward, inclusive=inclusive)
+    joined = as_of_join(
+        probes,
+        frame(spark, "key string, at int, value int", events),
+        ["key"],
+        "at",
+        "value",
+        forward=forward,
+        inclusive=inclusive,
+    )
 
     assert values(joined, "at", "value") == list(zip(moments, found))

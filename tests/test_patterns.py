@@ -18,9 +18,14 @@ from txnscreen.sources.tables import read_table
 def random_transfers(seed, count, accounts, hours, amounts):
     """Transfers among accounts of which the first few are hubs."""
     draw = random.Random(seed)
-    names, weights = [f"{number % 3}/N{number}" for number in range(accounts)], [1 / (1 + rank) for rank in range(accounts)]
+    names, weights = (
+        [f"{number % 3}/N{number}" for number in range(accounts)],
+        [1 / (1 + rank) for rank in range(accounts)],
+    )
     return [
-        transfer(txn_id, *draw.choices(names, weights, k=2), draw.choice(amounts), hours=draw.randrange(hours))
+        transfer(
+            txn_id, *draw.choices(names, weights, k=2), draw.choice(amounts), hours=draw.randrange(hours)
+        )
         for txn_id in draw.sample(range(10 * count), count)
     ]
 
@@ -35,15 +40,24 @@ def assert_equals_statement(spark, folder, rows, detector, **options):
 
 def test_account_keys_tell_apart_and_restore_any_text(spark):
     accounts = [("", ""), ("1", "23"), ("12", "3"), ("3", "12"), (":1", "a:"), ("振", "\U0001f4b8 ")]
-    rows = [transfer(number, from_bank=bank, from_account=account) for number, (bank, account) in enumerate(accounts)]
+    rows = [
+        transfer(number, from_bank=bank, from_account=account)
+        for number, (bank, account) in enumerate(accounts)
+    ]
     senders = payments(frame(spark, "transfers", rows)).select("sender").distinct()
     assert values(senders.select(*account_columns("sender")), "bank", "account") == sorted(accounts)
 
 
 def test_tree_search_for_onward_payments_equals_the_plain_join(spark, tmp_path):
-    amounts = [100 * 0.9**step for step in range(4)] + [float(amount) for amount in range(60, 140)] + [5e-324, 1.7e308]
+    amounts = (
+        [100 * 0.9**step for step in range(4)]
+        + [float(amount) for amount in range(60, 140)]
+        + [5e-324, 1.7e308]
+    )
     rows = random_transfers(1, count=3000, accounts=12, hours=900, amounts=amounts)
-    assert_equals_statement(spark, tmp_path, rows, onward.onward_transfers, search=onward.OnwardSearch(max_joined=15, fan_out=4))
+    assert_equals_statement(
+        spark, tmp_path, rows, onward.onward_transfers, search=onward.OnwardSearch(max_joined=15, fan_out=4)
+    )
 
 
 @pytest.mark.parametrize("busy_from_legs", [1, 25])
@@ -91,7 +105,9 @@ def networks_by_flooding(transfers):
 
 
 def test_flagged_networks(spark, data_dir):
-    assert_same_rows(patterns.flagged_networks(spark, data_dir), networks_by_flooding(stored_rows(data_dir, "transfers")))
+    assert_same_rows(
+        patterns.flagged_networks(spark, data_dir), networks_by_flooding(stored_rows(data_dir, "transfers"))
+    )
 
 
 def test_networks_found_by_contraction_alone(spark, sample_dir):
@@ -101,4 +117,7 @@ def test_networks_found_by_contraction_alone(spark, sample_dir):
 
 def test_long_path_is_one_component(spark):
     path = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
-    assert values(connected_components(path, max_edges_in_task=500).groupBy("component").count(), "count") == [3001]
+    assert (
+        values(connected_components(path, max_edges_in_task=500).groupBy("component").count(), "count")
+        == [3001]
+    )

@@ -8,7 +8,13 @@ from txnscreen.queries import sql
 from txnscreen.queries.index import all_queries
 
 QUERIES = {name: query for name, query in all_queries().items() if name in sql.names()}
-WITH_ROUNDED_SIMILARITY = {"match_typologies", "screen_frozen", "merge_decisions", "nearest_entry", "rematch_backlog"}
+WITH_ROUNDED_SIMILARITY = {
+    "match_typologies",
+    "screen_frozen",
+    "merge_decisions",
+    "nearest_entry",
+    "rematch_backlog",
+}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -21,4 +27,6 @@ def test_query_equals_its_statement(spark, data_dir, name):
     assert result.columns == expected.column_names
     plan = plan_of(result)
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
-    assert_same_rows(result, expected.to_pylist(), rounded=("similarity",) if name in WITH_ROUNDED_SIMILARITY else ())
+    assert_same_rows(
+        result, expected.to_pylist(), rounded=("similarity",) if name in WITH_ROUNDED_SIMILARITY else ()
+    )

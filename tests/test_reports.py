@@ -47,7 +47,10 @@ def test_log_from_before_the_unknown_counter_totals_none(spark, awkward_dir):
 
 
 def test_unknowns_per_run_tell_old_rows_apart(spark):
-    rows = [{"run_id": run_id, "total_transactions": 5, "llm_unknown": unknown} for run_id, unknown in ((1, None), (2, None), (2, 3))]
+    rows = [
+        {"run_id": run_id, "total_transactions": 5, "llm_unknown": unknown}
+        for run_id, unknown in ((1, None), (2, None), (2, 3))
+    ]
     totals = performance.unknowns_per_run(frame(spark, "batch_runs", rows))
     assert values(totals, *totals.columns) == [(1, 1, 1, 5, 0), (2, 2, 1, 10, 3)]
 
@@ -58,14 +61,21 @@ def test_explorer_combines_its_conditions_and_omits_missing_columns(spark, awkwa
     shown = explorer.explore(older, explorer.Selection(typology_names=["Cycle", ""], llm_only=True))
 
     stored = stored_rows(awkward_dir, "transaction_results")
-    assert_same_rows(shown, [row for row in stored if row["typology"] in ("Cycle", "") and row["escalated_to_llm"] == 1])
+    assert_same_rows(
+        shown, [row for row in stored if row["typology"] in ("Cycle", "") and row["escalated_to_llm"] == 1]
+    )
     assert len(shown.columns) == 14
     assert "In(typology" in plan_of(shown)
 
 
 def test_reasoning_can_be_looked_up_by_id(spark):
-    results = frame(spark, "transaction_results", [{"result_id": number, "escalated_to_llm": 1} for number in (0, 1)])
-    assert values(explorer.escalated_reasoning(results, result_id=0), "result_id", "reasoning") == [(0, "No reasoning recorded.")]
+    results = frame(
+        spark, "transaction_results", [{"result_id": number, "escalated_to_llm": 1} for number in (0, 1)]
+    )
+    assert (
+        values(explorer.escalated_reasoning(results, result_id=0), "result_id", "reasoning")
+        == [(0, "No reasoning recorded.")]
+    )
 
 
 @pytest.mark.parametrize("query", [reports.recent_alerts_by_badge, reports.account_risk_profile])
@@ -84,10 +94,16 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, data_dir):
 
     quantiles = as_dicts(reports.similarity_quantiles_approx(spark, data_dir))
 
-    expected = [(status, pct, len(scores[status])) for status in sorted(scores) for pct in (5, 25, 50, 75, 95)]
+    expected = [
+        (status, pct, len(scores[status])) for status in sorted(scores) for pct in (5, 25, 50, 75, 95)
+    ]
     assert values(quantiles, "detection_status", "quantile_pct", "result_count") == expected
     for row in quantiles:
-        ranks = [rank for rank, score in enumerate(scores[row["detection_status"]], 1) if score == row["similarity"]]
+        ranks = [
+            rank
+            for rank, score in enumerate(scores[row["detection_status"]], 1)
+            if score == row["similarity"]
+        ]
         wanted = row["result_count"] * row["quantile_pct"] / 100
         assert min(abs(rank - wanted) for rank in ranks) <= 0.01 * row["result_count"] + 1
 
@@ -100,7 +116,9 @@ def test_sender_estimates_lie_within_five_percent(spark, data_dir):
             for label in (str(row["ts"].date()), "all"):
                 senders[ruled["typology"], label].append(sender)
 
-    estimates = values(reports.flagged_accounts_approx(spark, data_dir), "typology", "period_label", "alert_count", "senders")
+    estimates = values(
+        reports.flagged_accounts_approx(spark, data_dir), "typology", "period_label", "alert_count", "senders"
+    )
 
     assert [row[:3] for row in estimates] == sorted((*key, len(alerts)) for key, alerts in senders.items())
     for name, label, _, estimate in estimates:

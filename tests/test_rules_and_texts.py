@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import as_dicts, frame, plan_of, stored_rows, transfer, values
 from tests.support.duck import sql_rows
+from tests.support.rows import as_dicts, frame, plan_of, stored_rows, transfer, values
 from txnscreen.functions.descriptions import transaction_text
 from txnscreen.functions.numbers import shortest_decimal
 from txnscreen.operators.matching import apply_rules
@@ -85,5 +85,10 @@ def test_prompts_hold_the_transfer_the_menu_and_the_answer_format(spark, data_di
     menu = values(stored_rows(data_dir, "typologies"), "typology")
     fixed = [*menu, "UNKNOWN", "\nTYPOLOGY:", "\nRISK_LEVEL:", "\nREASONING:", "Low, Medium, High, Critical"]
     for request in requests:
-        assert all(part in request["prompt"] for part in (*fixed, request["transaction_text"], str(request["similarity"])))
-    assert len(set(values(requests, "prompt"))) == len(set(values(requests, "transaction_text", "similarity")))
+        assert all(
+            part in request["prompt"]
+            for part in (*fixed, request["transaction_text"], str(request["similarity"]))
+        )
+    assert len(set(values(requests, "prompt"))) == len(
+        set(values(requests, "transaction_text", "similarity"))
+    )

@@ -27,21 +27,31 @@ def screened(store, transfers, replies, **settings) -> ScreeningRun:
     spark = store.spark
     if not store.knowledge_base.exists():
         load_catalogue(store, frame(spark, "typologies", [typology()]))
-    model = RecordedModel(frame(spark, "model_calls", [call(txn_id, txn_id, text) for txn_id, text in replies.items()]))
+    model = RecordedModel(
+        frame(spark, "model_calls", [call(txn_id, txn_id, text) for txn_id, text in replies.items()])
+    )
     run = ScreeningRun(store, model, settings=ScreeningSettings(**settings))
     run.screen(frame(spark, "transfers", transfers))
     return run
 
 
 def assert_equals_plain_loop(run, data_dir, settings):
-    loop = by_hand.WordScreening(by_hand.catalogue(stored_rows(data_dir, "typologies")), stored_rows(data_dir, "model_calls"), settings)
+    loop = by_hand.WordScreening(
+        by_hand.catalogue(stored_rows(data_dir, "typologies")), stored_rows(data_dir, "model_calls"), settings
+    )
     expected = loop.run(stored_rows(data_dir, "transfers"))
-    assert_same_rows(run.decisions().select(*DECISION_VIEW, "learned"), expected.decisions, rounded=("similarity",))
+    assert_same_rows(
+        run.decisions().select(*DECISION_VIEW, "learned"), expected.decisions, rounded=("similarity",)
+    )
     assert_same_rows(run.log().select(*expected.log[0]), expected.log)
-    assert_same_rows(run.store.knowledge_base.read().select("entry_id", "document", "learned_from"), expected.entries)
+    assert_same_rows(
+        run.store.knowledge_base.read().select("entry_id", "document", "learned_from"), expected.entries
+    )
 
 
-@pytest.mark.parametrize(("text", "size", "unknown"), [(reply(), 9, 0), (reply("UNKNOWN"), 8, 1), (None, 8, 0)])
+@pytest.mark.parametrize(
+    ("text", "size", "unknown"), [(reply(), 9, 0), (reply("UNKNOWN"), 8, 1), (None, 8, 0)]
+)
 def test_only_a_usable_answer_is_learned_and_a_failure_is_not_unknown(spark, store, text, size, unknown):
     load_catalogue(store, standard_catalogue(spark))
     run = screened(store, [transfer(1)], {1: text}, threshold=0.9)
@@ -59,13 +69,17 @@ def test_only_a_usable_answer_is_learned_and_a_failure_is_not_unknown(spark, sto
 )
 def test_when_a_lesson_takes_effect(store, learning, statuses):
     ids = range(1, 5)
-    run = screened(store, map(transfer, ids), dict.fromkeys(ids, reply()), learning=learning, batch_size=3, call_limit=2)
+    run = screened(
+        store, map(transfer, ids), dict.fromkeys(ids, reply()), learning=learning, batch_size=3, call_limit=2
+    )
     assert values(run.decisions(), "txn_id", "detection_status") == list(zip(ids, statuses))
 
 
 def test_run_can_start_from_an_empty_knowledge_base(spark, store):
     load_catalogue(store, frame(spark, "typologies", []))
-    first, second = screened(store, [transfer(1), transfer(2)], {1: reply()}).decisions().orderBy("txn_id").collect()
+    first, second = screened(
+        store, [transfer(1), transfer(2)], {1: reply()}
+    ).decisions().orderBy("txn_id").collect()
     assert (first.similarity, first.detection_status) == (None, "LLM_ANALYZED")
     assert (second.entry_id, second.typology) == ("llm_discovered_001", "Stack")
 
@@ -80,7 +94,9 @@ def test_run_can_start_from_an_empty_knowledge_base(spark, store):
     ids=["short-windows", "short-windows-per-batch", "several-commits"],
 )
 def test_how_the_work_is_cut_up_changes_nothing(spark, awkward_dir, settings):
-    run = ScreeningRun(catalogue_store(spark, awkward_dir), recorded_model(spark, awkward_dir), settings=settings)
+    run = ScreeningRun(
+        catalogue_store(spark, awkward_dir), recorded_model(spark, awkward_dir), settings=settings
+    )
     run.screen(frame(spark, "transfers", stored_rows(awkward_dir, "transfers")))
     assert_equals_plain_loop(run, awkward_dir, settings)
 
@@ -111,7 +127,12 @@ def test_later_run_appends_and_agrees_with_its_log(store):
         screened(store, transfers, {1: reply()}, batch_size=2)
 
     log = store.batch_log.read()
-    assert values(log, "log_id", "run_id", "batch_number", "llm_escalated") == [(1, 1, 1, 1), (2, 1, 2, 0), (3, 2, 1, 0), (4, 2, 2, 0)]
+    assert values(log, "log_id", "run_id", "batch_number", "llm_escalated") == [
+        (1, 1, 1, 1),
+        (2, 1, 2, 0),
+        (3, 2, 1, 0),
+        (4, 2, 2, 0),
+    ]
     assert values(store.results.read(), "result_id") == [1, 2, 3, 4, 5, 6]
     assert reconcile(log, store.results.read()).isEmpty()
     assert next_batch_number(store) == 3
@@ -124,13 +145,20 @@ class EncoderThatRefusesSelfTransfers(WordCountEncoder):
 
 def test_transfers_that_a_rule_decides_are_not_embedded(spark, store):
     load_catalogue(store, standard_catalogue(spark))
-    run = ScreeningRun(store, RecordedModel(frame(spark, "model_calls", [])), EncoderThatRefusesSelfTransfers())
+    run = ScreeningRun(
+        store, RecordedModel(frame(spark, "model_calls", [])), EncoderThatRefusesSelfTransfers()
+    )
     run.screen(frame(spark, "transfers", [transfer(1, receiver="1/A"), transfer(2)]))
     assert values(run.decisions().filter("entry_id IS NULL"), "txn_id", "detection_status") == [(1, "CLEAN")]
 
 
-def test_sentence_encoder_can_replace_word_counts_but_not_be_mixed_with_them(spark, store, sentence_model_dir):
-    encoder, model = SentenceEncoder(sentence_model_dir), RecordedModel(frame(spark, "model_calls", [call(1, 1, reply())]))
+def test_sentence_encoder_can_replace_word_counts_but_not_be_mixed_with_them(
+    spark, store, sentence_model_dir
+):
+    encoder, model = (
+        SentenceEncoder(sentence_model_dir),
+        RecordedModel(frame(spark, "model_calls", [call(1, 1, reply())])),
+    )
     transfers = frame(spark, "transfers", [transfer(number, payment_format="7 " * 50) for number in (1, 2)])
     load_catalogue(store, frame(spark, "typologies", [typology()]), encoder)
     with pytest.raises(ValueError, match="embedded by"):
@@ -138,11 +166,17 @@ def test_sentence_encoder_can_replace_word_counts_but_not_be_mixed_with_them(spa
 
     ScreeningRun(store, model, encoder).screen(transfers)
 
-    assert values(store.results.read(), "txn_id", "detection_status") == [(1, "LLM_ANALYZED"), (2, "RAG_MATCH")]
+    assert (
+        values(store.results.read(), "txn_id", "detection_status") == [(1, "LLM_ANALYZED"), (2, "RAG_MATCH")]
+    )
 
 
-@pytest.mark.parametrize(("learning", "asked"), [(Learning.PER_TRANSFER, "abd"), (Learning.PER_BATCH, "aabd")])
-def test_live_model_is_asked_only_what_learning_leaves_open_and_only_once(spark, store, tmp_path, learning, asked):
+@pytest.mark.parametrize(
+    ("learning", "asked"), [(Learning.PER_TRANSFER, "abd"), (Learning.PER_BATCH, "aabd")]
+)
+def test_live_model_is_asked_only_what_learning_leaves_open_and_only_once(
+    spark, store, tmp_path, learning, asked
+):
     journal = tmp_path / "asked"
 
     def provider(prompt):
@@ -154,15 +188,26 @@ def test_live_model_is_asked_only_what_learning_leaves_open_and_only_once(spark,
         return "TYPOLOGY: Stack\nREASONING: So."
 
     typologies = frame(spark, "typologies", [typology()])
-    transfers = frame(spark, "transfers", [transfer(number, payment_format=f"{kind} " * 30) for number, kind in enumerate("aabad")])
+    transfers = frame(
+        spark,
+        "transfers",
+        [transfer(number, payment_format=f"{kind} " * 30) for number, kind in enumerate("aabad")],
+    )
     load_catalogue(store, typologies)
-    model, settings = LiveModel(provider, typologies, requests_per_minute=60_000), ScreeningSettings(batch_size=3, learning=learning)
+    model, settings = (
+        LiveModel(provider, typologies, requests_per_minute=60_000),
+        ScreeningSettings(batch_size=3, learning=learning),
+    )
     with killed_at("transaction_results"):
         ScreeningRun(store, model, settings=settings).screen(transfers)
     ScreeningRun.resume(store, model, settings=settings).screen(transfers)
 
     assert "".join(sorted(journal.read_text())) == asked
-    assert values(store.results.read(), "txn_id", "llm_reasoning")[2:] == [(2, "LLM call failed: no answer"), (3, None), (4, "So.")]
+    assert values(store.results.read(), "txn_id", "llm_reasoning")[2:] == [
+        (2, "LLM call failed: no answer"),
+        (3, None),
+        (4, "So."),
+    ]
 
 
 @pytest.mark.parametrize("settings", [{"batch_size": 0}, {"call_limit": -1}, {"learning_window": 0}])

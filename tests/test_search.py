@@ -15,7 +15,9 @@ from txnscreen.queries import stages, vectors
 from txnscreen.sources.tables import read_table
 
 
-@pytest.mark.parametrize("query", [vectors.nearest_entries_top5, vectors.nearest_entry_as_of, stages.match_typologies])
+@pytest.mark.parametrize(
+    "query", [vectors.nearest_entries_top5, vectors.nearest_entry_as_of, stages.match_typologies]
+)
 def test_entries_too_many_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(nearest, "ROWS_PER_BLOCK", 200)
     monkeypatch.setattr(vector_matching, "EntryIndex", partial(nearest.EntryIndex, max_entries=4))
@@ -50,23 +52,37 @@ def vectors_by(key, data_dir, table) -> dict:
 def check_approximate_entries(spark, data_dir):
     found = {row["txn_id"]: row for row in as_dicts(vectors.nearest_entry_approx(spark, data_dir))}
 
-    transfers, entries = vectors_by("txn_id", data_dir, "transfer_vectors"), vectors_by("entry_id", data_dir, "kb_entries")
+    transfers, entries = (
+        vectors_by("txn_id", data_dir, "transfer_vectors"),
+        vectors_by("entry_id", data_dir, "kb_entries"),
+    )
     assert found.keys() == transfers.keys()
     for txn_id, row in found.items():
-        assert row["similarity"] == pytest.approx(by_hand.closeness(transfers[txn_id], entries[row["entry_id"]]))
+        assert row["similarity"] == pytest.approx(
+            by_hand.closeness(transfers[txn_id], entries[row["entry_id"]])
+        )
         assert row["is_match"] == (row["similarity"] >= 0.45)
     matched = [row for row in sql_rows("nearest_entry", data_dir) if row["detection_status"] == "RAG_MATCH"]
     assert sum(found[row["txn_id"]]["is_match"] for row in matched) >= 0.95 * len(matched)
-    assert sum(found[row["txn_id"]]["similarity"] >= row["similarity"] - 0.01 for row in matched) >= 0.9 * len(matched)
+    assert (
+        sum(found[row["txn_id"]]["similarity"] >= row["similarity"] - 0.01 for row in matched)
+        >= 0.9 * len(matched)
+    )
 
 
 def check_similar_cases(spark, data_dir):
-    found = values(vectors.similar_cases_approx(spark, data_dir), "txn_id", "match_rank", "case_txn_id", "similarity")
+    found = values(
+        vectors.similar_cases_approx(spark, data_dir), "txn_id", "match_rank", "case_txn_id", "similarity"
+    )
 
     transfers = vectors_by("txn_id", data_dir, "transfer_vectors")
-    cases = sorted(transfers.keys() & {row["txn_id"] for row in sql_rows("learning_gate", data_dir) if row["passes"]})
+    cases = sorted(
+        transfers.keys() & {row["txn_id"] for row in sql_rows("learning_gate", data_dir) if row["passes"]}
+    )
     case_vectors = np.array([transfers[case] for case in cases]).reshape(-1, 64)
-    unmatched = [row["txn_id"] for row in sql_rows("nearest_entry", data_dir) if row["detection_status"] != "RAG_MATCH"]
+    unmatched = [
+        row["txn_id"] for row in sql_rows("nearest_entry", data_dir) if row["detection_status"] != "RAG_MATCH"
+    ]
     assert {row[0] for row in found} <= set(unmatched)
     wanted = hits = 0
     for txn_id in unmatched:

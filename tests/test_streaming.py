@@ -1,6 +1,5 @@
 """Every stream ends with the result of its batch counterpart, although it is killed in its second arrival."""
 
-from collections import defaultdict
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -30,7 +29,9 @@ class Inbox:
         self.stream = watch(spark, str(self._folder), table)
 
     def land(self):
-        pq.write_table(arrow_table(self._table, self._waiting.pop(0)), self._folder / f"{len(self._waiting)}.parquet")
+        pq.write_table(
+            arrow_table(self._table, self._waiting.pop(0)), self._folder / f"{len(self._waiting)}.parquet"
+        )
 
 
 def deliver(start, dies_at, *inboxes):
@@ -52,7 +53,11 @@ def test_ingest_reads_each_file_once_by_its_own_header(store, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
     # The broken lines are made up for the test.
-    files = [f"{HEADERS[0]}\n,1,A,2,B,,Euro,1,Euro,Wire,0\nbroken", "Amount Paid,Memo\n2,x\n2,x\nmuch,x", "Memo,Amount Paid\nx,3"]
+    files = [
+        f"{HEADERS[0]}\n,1,A,2,B,,Euro,1,Euro,Wire,0\nbroken",
+        "Amount Paid,Memo\n2,x\n2,x\nmuch,x",
+        "Memo,Amount Paid\nx,3",
+    ]
 
     class Files:
         def land(self):
@@ -60,7 +65,10 @@ def test_ingest_reads_each_file_once_by_its_own_header(store, tmp_path):
 
     deliver(lambda: intake.start_ingest(store, str(folder)), "transfers", Files())
 
-    assert [amount for _, amount in values(store.transfers.read(), "txn_id", "amount_paid")] == [1.0, 2.0, 2.0, 3.0]
+    assert (
+        [amount for _, amount in values(store.transfers.read(), "txn_id", "amount_paid")]
+        == [1.0, 2.0, 2.0, 3.0]
+    )
     assert store.transfers.read().select("txn_id").distinct().count() == 4
     assert values(store.quarantine.read(), "reason") == ["bad_amount", "bad_fields"]
 
@@ -71,7 +79,9 @@ def test_screening_decides_each_transfer_once_and_queues_the_weak(spark, store,
     deliver(lambda: intake.start_screening(transfers.stream, store, matcher), "model_queue", transfers)
 
     expected = sql_rows("first_decisions", awkward_dir)
-    assert_same_rows(intake.first_decisions(store).read().select(*expected[0]), expected, rounded=("similarity",))
+    assert_same_rows(
+        intake.first_decisions(store).read().select(*expected[0]), expected, rounded=("similarity",)
+    )
     weak = {row["txn_id"] for row in expected if row["escalated_to_llm"]}
     texts = [row for row in sql_rows("transfer_text", awkward_dir) if row["txn_id"] in weak]
     assert_same_rows(intake.model_queue(store).read().drop("similarity"), texts)
@@ -79,10 +89,20 @@ def test_screening_decides_each_transfer_once_and_queues_the_weak(spark, store,
 
 def test_learning_carries_entries_and_open_batches_between_arrivals(spark, inbox, awkward_dir):
     rows = sorted(stored_rows(awkward_dir, "transfers"), key=lambda row: row["txn_id"])
-    store, model, transfers = catalogue_store(spark, awkward_dir), recorded_model(spark, awkward_dir), inbox("transfers", rows)
+    store, model, transfers = (
+        catalogue_store(spark, awkward_dir),
+        recorded_model(spark, awkward_dir),
+        inbox("transfers", rows),
+    )
     settings = ScreeningSettings(threshold=0.9, call_limit=15, batch_size=110)
 
-    deliver(lambda: intake.start_learning(transfers.stream, ScreeningRun(store, model, settings=settings, run_id=1)), "batch_runs", transfers)
+    deliver(
+        lambda: intake.start_learning(
+            transfers.stream, ScreeningRun(store, model, settings=settings, run_id=1)
+        ),
+        "batch_runs",
+        transfers,
+    )
 
     entries = by_hand.catalogue(stored_rows(awkward_dir, "typologies"))
     expected = by_hand.WordScreening(entries, stored_rows(awkward_dir, "model_calls"), settings).run(rows)
@@ -93,7 +113,9 @@ def test_learning_carries_entries_and_open_batches_between_arrivals(spark, inbox
 
 def test_learning_skips_a_repeated_transfer_but_refuses_one_out_of_order(spark, inbox, awkward_dir):
     settings = replace(DEFAULT_SETTINGS, learning=Learning.OFF)
-    run = ScreeningRun(catalogue_store(spark, awkward_dir), recorded_model(spark, awkward_dir), settings=settings)
+    run = ScreeningRun(
+        catalogue_store(spark, awkward_dir), recorded_model(spark, awkward_dir), settings=settings
+    )
     transfers = inbox("transfers", [transfer(5), transfer(5), transfer(4)])
     for _ in range(2):
         transfers.land()
@@ -119,7 +141,9 @@ def test_hourly_alerts_count_late_rows_in_their_own_hour(store, inbox, awkward_d
 
 def test_verdicts_do_not_depend_on_which_side_comes_first(store, inbox, awkward_dir):
     transfers, calls = inbox("transfers"), inbox("model_calls")
-    deliver(lambda: monitors.start_verdicts(transfers.stream, calls.stream, store), "verdicts", transfers, calls)
+    deliver(
+        lambda: monitors.start_verdicts(transfers.stream, calls.stream, store), "verdicts", transfers, calls
+    )
     assert_same_rows(monitors.verdicts(store).read(), sql_rows("latest_verdicts", awkward_dir))
 
 
@@ -131,7 +155,13 @@ def test_structuring_alerts_equal_the_batch_result(store, inbox, awkward_dir):
 
 def test_late_payment_unites_two_bursts_and_withdraws_their_alerts(store, inbox):
     moments = [0, 1, 2, 50, 51, 52, 26, -24, 200]
-    transfers = inbox("transfers", [transfer(number, receiver=f"2/R{number}", amount=9500.0, hours=hours) for number, hours in enumerate(moments)])
+    transfers = inbox(
+        "transfers",
+        [
+            transfer(number, receiver=f"2/R{number}", amount=9500.0, hours=hours)
+            for number, hours in enumerate(moments)
+        ],
+    )
     alerts = []
     for _ in range(3):
         transfers.land()

@@ -10,7 +10,7 @@ from txnscreen.operators.encoders import WORD_COUNTS, Encoder
 from txnscreen.operators.models import REQUESTS_PER_MINUTE, LiveModel, Model, RecordedModel
 from txnscreen.operators.sentence_encoder import SentenceEncoder
 from txnscreen.plans import ingest, knowledge, maintenance
-from txnscreen.plans.screening import ScreeningRun, next_batch_number
+from txnscreen.plans.screening import ScreeningRun, latest_run_id, next_batch_number
 from txnscreen.queries.index import all_queries
 from txnscreen.reports import explorer, performance, publish
 from txnscreen.session import build_session
@@ -37,7 +37,9 @@ def _input_options(parser: Parser) -> None:
 
 def _knowledge_options(parser: Parser) -> None:
     parser.add_argument("--typologies", help="Parquet table of typologies; by default the built-in catalogue")
-    parser.add_argument("--sentence-model", help="folder of an ONNX sentence encoder; by default words are counted")
+    parser.add_argument(
+        "--sentence-model", help="folder of an ONNX sentence encoder; by default words are counted"
+    )
 
 
 def _run_options(parser: Parser) -> None:
@@ -57,7 +59,9 @@ def _extent_options(parser: Parser) -> None:
     extent.add_argument("--batch-limit", type=int, help="stop after this batch")
     extent.add_argument("--batch", type=int, help="screen only this batch")
     extent.add_argument("--next-batch", action="store_true", help="screen only the batch after those logged")
-    parser.add_argument("--resume", action="store_true", help="continue the latest run instead of starting one")
+    parser.add_argument(
+        "--resume", action="store_true", help="continue the latest run instead of starting one"
+    )
 
 
 def _stream_options(parser: Parser) -> None:
@@ -72,14 +76,18 @@ def _report_options(parser: Parser) -> None:
 
 def _price_options(parser: Parser) -> None:
     parser.add_argument("--price", type=float, default=settings.PRICE_PER_CALL_USD, help="USD per model call")
-    parser.add_argument("--model-only", action="store_true", help="display the cost of sending every transfer")
+    parser.add_argument(
+        "--model-only", action="store_true", help="display the cost of sending every transfer"
+    )
 
 
 def _selection_options(parser: Parser) -> None:
     for name in ("--risk-levels", "--statuses", "--typology-names"):
         parser.add_argument(name, nargs="*", default=[])
     parser.add_argument("--llm-only", action="store_true", help="only escalated decisions")
-    parser.add_argument("--reasoning", type=int, metavar="RESULT_ID", help="show one decision's reasoning instead")
+    parser.add_argument(
+        "--reasoning", type=int, metavar="RESULT_ID", help="show one decision's reasoning instead"
+    )
 
 
 def _query_options(parser: Parser) -> None:
@@ -103,9 +111,13 @@ def _model(spark: SparkSession, options: Options) -> Model:
     return LiveModel(ChatClient(*options.model), _typologies(spark, options), options.requests_per_minute)
 
 
-def _run_arguments(spark: SparkSession, options: Options) -> tuple[Store, Model, Encoder, settings.ScreeningSettings]:
-    chosen = settings.ScreeningSettings(options.threshold, options.call_limit, options.batch_size, settings.Learning(options.learning))
-    return Store(spark, options.store), _model(spark, options), _encoder(options), chosen
+def _open_run(spark: SparkSession, options: Options, run_id: int | None) -> ScreeningRun:
+    """A run on the store, whose knowledge base is loaded from the catalogue if it has none yet."""
+    store, learning = Store(spark, options.store), settings.Learning(options.learning)
+    chosen = settings.ScreeningSettings(options.threshold, options.call_limit, options.batch_size, learning)
+    if not store.knowledge_base.exists():
+        _load_catalogue(spark, options)
+    return ScreeningRun(store, _model(spark, options), _encoder(options), chosen, run_id)
 
 
 def _load_catalogue(spark: SparkSession, options: Options) -> DataFrame:
@@ -127,7 +139,7 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
 
 def _screen(spark: SparkSession, options: Options) -> DataFrame:
     """Screen the input files, learn from the model's answers, and store the decisions."""
-    run = (ScreeningRun.resume if options.resume else ScreeningRun)(*_run_arguments(spark, options))
+    run = _open_run(spark, options, latest_run_id(Store(spark, options.store)) if options.resume else None)
     only = next_batch_number(run.store) if options.next_batch else options.batch
     first_batch, last_batch = (1, options.batch_limit) if only is None else (only, only)
     return ingest.screen_folder(run, options.input, FeedFormat(options.format), first_batch, last_batch)
@@ -135,7 +147,7 @@ def _screen(spark: SparkSession, options: Options) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Screen and learn while files of transfers land in a folder."""
-    run = ScreeningRun(*_run_arguments(spark, options), options.run_id)
+    run = _open_run(spark, options, options.run_id)
     intake.start_learning(watch(spark, options.input, "transfers"), run, options.interval).awaitTermination()
     return run.write_summary()
 
@@ -148,7 +160,9 @@ def _overview(spark: SparkSession, options: Options) -> DataFrame:
 def _performance(spark: SparkSession, options: Options) -> DataFrame:
     """Report knowledge base growth, model share and savings from the batch log."""
     pricing = performance.Pricing(options.price, options.model_only)
-    return publish.publish_performance(Store(spark, options.store).batch_log.read(), options.report_dir, pricing)
+    return publish.publish_performance(
+        Store(spark, options.store).batch_log.read(), options.report_dir, pricing
+    )
 
 
 def _explore(spark: SparkSession, options: Options) -> DataFrame:
@@ -156,7 +170,10 @@ def _explore(spark: SparkSession, options: Options) -> DataFrame:
     results = Store(spark, options.store).results.read()
     if options.reasoning is not None:
         return explorer.escalated_reasoning(results, options.reasoning)
-    return explorer.explore(results, explorer.Selection(options.risk_levels, options.statuses, options.typology_names, options.llm_only))
+    return explorer.explore(
+        results,
+        explorer.Selection(options.risk_levels, options.statuses, options.typology_names, options.llm_only),
+    )
 
 
 def _reset(spark: SparkSession, options: Options) -> DataFrame:
@@ -191,7 +208,9 @@ def _parser() -> Parser:
         command.set_defaults(job=job)
         for add_options in option_groups:
             add_options(command)
-        command.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
+        command.add_argument(
+            "--output", help="write the whole result to this new folder instead of showing its start"
+        )
     return parser
 
 

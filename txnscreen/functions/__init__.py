@@ -1 +1,4 @@
-"""Column expressions: everything that can be said about one row, kept inside the JVM."""
+"""Column expressions: everything that can be said about one row, kept inside the JVM.
+
+Building a large expression takes hundreds of calls to the JVM, so the largest are built once and shared.
+"""

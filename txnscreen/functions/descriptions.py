@@ -1,5 +1,7 @@
 """The texts that stand for transfers and knowledge base entries in matching."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ def _known_equal(left: str, right: str) -> Column:
     return (F.col(left) == F.col(right)).eqNullSafe(True)
 
 
+@cache
 def transaction_text() -> Column:
     """The description of a transfer; never null."""
     values = {name: F.coalesce(name, F.lit(MISSING)) for name in _PRINTED_TEXT_COLUMNS}

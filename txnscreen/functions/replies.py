@@ -1,5 +1,7 @@
 """Reading the model's replies, and judging which are fit to learn from."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def _tagged_value(lines: Column, tag: str, default: str) -> Column:
     return F.when(lines.contains(marker), strip(F.replace(rest_of_line, F.lit(tag)))).otherwise(default)
 
 
+@cache
 def answer_columns() -> dict[str, Column]:
     """`ANSWER_COLUMNS` as read from the columns `reply` and `error_text`. A null reply is a failed call."""
     failed = F.col("reply").isNull()
@@ -36,6 +39,7 @@ def answer_columns() -> dict[str, Column]:
     return {"detection_status": F.when(failed, FAILED).otherwise(ANALYZED), **fields}
 
 
+@cache
 def gate_outcome() -> Column:
     """'usable' if an answer may enter the knowledge base, else the first reason why not.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -83,6 +84,7 @@ def _numbers_if_holding() -> list[Column]:
     return [F.when(rule.condition(), number) for number, rule in enumerate(RULES, start=1)]
 
 
+@cache
 def first_rule() -> Column:
     """The number of the first rule that holds, or null for an undecided transfer."""
     return F.coalesce(*_numbers_if_holding())
@@ -100,4 +102,6 @@ def rule_value(rule_no: Column, name: str) -> Column:
 
 def raises_alert(rule_no: Column) -> Column:
     """Whether rule `rule_no` flags a transfer rather than clearing it."""
-    return rule_no.isin([number for number, rule in enumerate(RULES, start=1) if rule.detection_status != CLEAN])
+    return rule_no.isin(
+        [number for number, rule in enumerate(RULES, start=1) if rule.detection_status != CLEAN]
+    )

@@ -10,8 +10,8 @@ from txnscreen.functions import rules
 from txnscreen.functions.numbers import is_finite
 from txnscreen.ml.holdout import is_held_out
 from txnscreen.operators.ordered import accumulate
-from txnscreen.reports.publish import publish
 from txnscreen.scratch import materialize
+from txnscreen.sources.parquet_table import publish
 
 _HASH_BUCKETS = 4096
 # Partial gradients are added in no fixed order; rounding keeps that noise out of the scores.
@@ -47,10 +47,14 @@ def train(transfers: DataFrame) -> LogisticRegressionModel | None:
     whose number hardly grows with the input.
     """
     traits, label = _traits(), F.col("is_laundering")
-    combinations = materialize(transfers.filter(label.isin(0, 1)).withColumns(traits).groupBy(*traits, label).count())
+    combinations = materialize(
+        transfers.filter(label.isin(0, 1)).withColumns(traits).groupBy(*traits, label).count()
+    )
     if combinations.select(label).distinct().count() < 2:
         return None
-    regression = LogisticRegression(labelCol="is_laundering", weightCol="count", regParam=0.005, maxIter=30, tol=1e-5)
+    regression = LogisticRegression(
+        labelCol="is_laundering", weightCol="count", regParam=0.005, maxIter=30, tol=1e-5
+    )
     return regression.fit(_with_features(combinations, list(traits)))
 
 
@@ -67,8 +71,12 @@ def with_score(transfers: DataFrame, model: LogisticRegressionModel | None) -> D
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row with the labels' counts and the area under the ROC curve, in which ties count half."""
     label = F.col("is_laundering")
-    per_score = scored.groupBy("score").agg(F.count_if(label == 1).alias("laundering"), F.count_if(label == 0).alias("honest"))
-    running = accumulate(per_score.withColumn("honest_so_far", F.col("honest")), {"honest_so_far": F.sum}, ["score"])
+    per_score = scored.groupBy("score").agg(
+        F.count_if(label == 1).alias("laundering"), F.count_if(label == 0).alias("honest")
+    )
+    running = accumulate(
+        per_score.withColumn("honest_so_far", F.col("honest")), {"honest_so_far": F.sum}, ["score"]
+    )
     wins = F.sum(F.col("laundering") * (F.col("honest_so_far") - F.col("honest") / 2))
     laundering, honest = F.sum("laundering"), F.sum("honest")
     roc_auc = F.try_divide(wins, laundering.cast("double") * honest)
@@ -85,6 +93,8 @@ def learn_and_score(transfers: DataFrame, cutoff: str, output_dir: str) -> DataF
     if model is not None:
         model.save(f"{output_dir}/model")
         model = LogisticRegressionModel.load(f"{output_dir}/model")
-    scored = publish(with_score(rows, model).select("txn_id", "held_out", "score", "is_laundering"), f"{output_dir}/scores")
+    scored = publish(
+        with_score(rows, model).select("txn_id", "held_out", "score", "is_laundering"), f"{output_dir}/scores"
+    )
     publish(ranking_quality(scored.filter("held_out")), f"{output_dir}/quality")
     return scored.drop("is_laundering")

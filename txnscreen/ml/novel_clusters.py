@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.operators import clustering
+from txnscreen.operators.nearest import TOLERANCE
 from txnscreen.operators.vectors import matrix_similarities, to_matrix
-from txnscreen.reports.publish import publish
 from txnscreen.scratch import materialize
+from txnscreen.sources.parquet_table import publish
 
 _SAMPLE_SIZE = 8192
 _MAX_PASSES = 100
@@ -35,7 +36,9 @@ def cluster_transfers(vectors: DataFrame, centres_dir: str, clusters: int = 8) -
     position = F.arrow_udf(place, "struct<cluster: int, distance_sq: double>")("embedding")
     placed = materialize(vectors.select("txn_id", position.alias("position")).select("txn_id", "position.*"))
     summaries = placed.groupBy("cluster").agg(
-        F.min("txn_id").alias("lowest"), F.count("*").alias("size"), F.min(F.struct("distance_sq", "txn_id"))["txn_id"].alias("example")
+        F.min("txn_id").alias("lowest"), F.count("*").alias("size"), F.min(
+            F.struct("distance_sq", "txn_id")
+        )["txn_id"].alias("example")
     )
     numbered = [
         (row.cluster, number, row.size, row.example, centres[row.cluster].tolist())
@@ -51,22 +54,25 @@ def _fit(vectors: DataFrame, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     sample = clustering.distinct_sample(vectors, max(_SAMPLE_SIZE, clusters))
     if not len(sample):
         return sample, sample
-    dividers, previous, fitted = clustering.fit_sample(sample, clusters), None, None
+    dividers, previous = clustering.fit_sample(sample, clusters), None
     for _ in range(_MAX_PASSES):
         assignment = clustering.assign(vectors, dividers, previous)
         if previous is not None and assignment.moved <= _SETTLED_SHARE * assignment.sizes.sum():
             break
-        if assignment.sizes.all():
-            fitted = dividers, assignment.means
-            previous, dividers = fitted
-        else:
-            previous, dividers = None, _refill(assignment, sample)
+        fitted = dividers, assignment.means
+        refilled = _refill(assignment, sample)
+        previous, dividers = fitted if refilled is None else (None, refilled)
     return fitted
 
 
-def _refill(assignment: clustering.Assignment, sample: np.ndarray) -> np.ndarray:
-    """Move the centre of an empty cluster to the sampled vector that is farthest from all others."""
+def _refill(assignment: clustering.Assignment, sample: np.ndarray) -> np.ndarray | None:
+    """The means, with that of an empty cluster moved to the sampled vector farthest from all others.
+
+    None if no cluster is empty or no vector stands apart.
+    """
+    closeness = matrix_similarities(sample, assignment.means[assignment.sizes > 0]).max(axis=1)
+    if assignment.sizes.all() or closeness.min() >= 1 - TOLERANCE:
+        return None
     centres = assignment.means.copy()
-    loneliest = matrix_similarities(sample, centres[assignment.sizes > 0]).max(axis=1).argmin()
-    centres[assignment.sizes.argmin()] = sample[loneliest]
+    centres[assignment.sizes.argmin()] = sample[closeness.argmin()]
     return centres

@@ -11,8 +11,8 @@ from txnscreen.functions.replies import answer_columns
 from txnscreen.ml.holdout import is_held_out
 from txnscreen.operators.call_log import first_calls
 from txnscreen.operators.vectors import encoded_transfers
-from txnscreen.reports.publish import publish
 from txnscreen.scratch import materialize
+from txnscreen.sources.parquet_table import publish
 
 
 def labelled_vectors(transfer_vectors: DataFrame, model_calls: DataFrame, typologies: DataFrame) -> DataFrame:
@@ -60,6 +60,8 @@ def learn_and_predict(labelled: DataFrame, cutoff: str, output_dir: str) -> Data
     predictions = with_prediction(rows, model).select("txn_id", "label", "held_out", "predicted")
     predictions = publish(predictions, f"{output_dir}/predictions")
     accuracy = F.avg((F.col("predicted") == F.col("label")).cast("int"))
-    quality = predictions.filter("held_out").agg(F.count("label").alias("labelled"), accuracy.alias("accuracy"))
+    quality = predictions.filter("held_out").agg(
+        F.count("label").alias("labelled"), accuracy.alias("accuracy")
+    )
     publish(quality, f"{output_dir}/quality")
     return predictions

@@ -10,9 +10,16 @@ from pyspark.sql.types import ArrayType, StructType
 
 from txnscreen.operators import clustering
 from txnscreen.operators.call_log import usable_answers
-from txnscreen.operators.nearest import ROWS_PER_BLOCK, EntryIndex, TopK, best_of, each_of, one_of, tiles
+from txnscreen.operators.nearest import ROWS_PER_BLOCK, EntryIndex, TopK, best_of, tiles
+from txnscreen.operators.partitioning import each_of, one_of
 from txnscreen.operators.vector_matching import VectorMatcher
-from txnscreen.operators.vectors import encoded_transfers, matrix_similarities, to_matrix, usable, vector_similarities
+from txnscreen.operators.vectors import (
+    encoded_transfers,
+    matrix_similarities,
+    to_matrix,
+    usable,
+    vector_similarities,
+)
 from txnscreen.scratch import materialize
 from txnscreen.settings import MATCH_THRESHOLD
 
@@ -32,7 +39,9 @@ class CellIndex:
     def __init__(self, entries: DataFrame, max_entries: int = MAX_ENTRIES_IN_TASK) -> None:
         self._spark = entries.sparkSession
         self._max_entries = max_entries
-        self._neighbours_type = ArrayType(StructType().add("id", entries.schema["id"].dataType).add("similarity", "double"))
+        self._neighbours_type = ArrayType(
+            StructType().add("id", entries.schema["id"].dataType).add("similarity", "double")
+        )
         self._size = entries.count()
         if self._size:
             self._centres = _fit_cells(entries, self._size)
@@ -66,14 +75,19 @@ class CellIndex:
         return int(np.quantile(ranks, recall, method="higher"))
 
     def _search_broadcast(self, rows: DataFrame, k: int, visits: int) -> DataFrame:
-        by_cell = self._entries.toArrow().sort_by([("cell", "ascending"), ("id", "ascending")]).combine_chunks()
+        by_cell = self._entries.toArrow().sort_by(
+            [("cell", "ascending"), ("id", "ascending")]
+        ).combine_chunks()
         shared = self._spark.sparkContext.broadcast((by_cell, self._centres))
 
         def visit_cells(vectors: pa.Array) -> pa.Array:
             entries, centres = shared.value
             points, best = to_matrix(vectors), TopK(len(vectors), k)
             visited = clustering.nearest_centres(points, centres, visits).ravel()
-            visitors, members = _by_cell(visited, len(centres)), _by_cell(entries["cell"].to_numpy(), len(centres))
+            visitors, members = (
+                _by_cell(visited, len(centres)),
+                _by_cell(entries["cell"].to_numpy(), len(centres)),
+            )
             for cell in np.unique(visited):
                 _compare(best, points, visitors[cell] // visits, entries, members[cell])
             return best.neighbours(entries.select(["id"]))
@@ -93,14 +107,16 @@ class CellIndex:
         cells = clustering.nearest_clusters(self._spark, self._centres, visits)
         routed = materialize(rows.select("txn_id", "embedding", cells.alias("cells")))
         visitors = routed.select("txn_id", "embedding", F.explode("cells").alias("cell"))
+        shards = _parts_per_cell(self._entries, self._max_entries, "shards")
         parts = materialize(
-            _parts_per_cell(visitors, ROWS_PER_BLOCK, "blocks").join(
-                _parts_per_cell(self._entries, self._max_entries, "shards"), "cell"
-            )
+            _parts_per_cell(visitors, ROWS_PER_BLOCK, "blocks").join(shards, "cell", "left").fillna(1)
         )
         left = _with_parts(visitors, parts).withColumn("block", one_of(F.col("blocks"), "txn_id"))
         right = _with_parts(self._entries, parts).withColumn("shard", one_of(F.col("shards"), "id"))
-        left, right = left.withColumn("shard", each_of(F.col("shards"))), right.withColumn("block", each_of(F.col("blocks")))
+        left, right = (
+            left.withColumn("shard", each_of(F.col("shards"))),
+            right.withColumn("block", each_of(F.col("blocks"))),
+        )
         part = ["cell", "block", "shard"]
         schema = StructType().add("txn_id", "long").add("neighbours", self._neighbours_type)
         found = left.groupBy(*part).cogroup(right.groupBy(*part)).applyInArrow(search_part, schema)
@@ -110,7 +126,9 @@ class CellIndex:
 def _fit_cells(entries: DataFrame, size: int) -> np.ndarray:
     """Centres fitted on a sample and, where that is too small for so many cells, refined on the cluster."""
     cells = min(math.isqrt(size), MAX_CELLS)
-    centres = clustering.fit_sample(clustering.distinct_sample(entries, max(cells, _SAMPLE_SIZE)), cells, passes=8)
+    centres = clustering.fit_sample(
+        clustering.distinct_sample(entries, max(cells, _SAMPLE_SIZE)), cells, passes=8
+    )
     wanted = 32 * cells
     if wanted > _SAMPLE_SIZE:
         training = materialize(entries.sample(min(1.0, 2 * wanted / size), seed=0))
@@ -133,20 +151,29 @@ def _by_cell(cells: np.ndarray, cell_count: int) -> list[np.ndarray]:
     return np.split(np.argsort(cells, kind="stable"), np.bincount(cells, minlength=cell_count).cumsum())
 
 
-def _compare(best: TopK, points: np.ndarray, visitors: np.ndarray, entries: pa.Table, members: np.ndarray) -> None:
+def _compare(
+    best: TopK, points: np.ndarray, visitors: np.ndarray, entries: pa.Table, members: np.ndarray
+) -> None:
     for columns in tiles(members):
         vectors = to_matrix(entries["embedding"].take(columns).combine_chunks())
         for rows in tiles(visitors):
             best.offer(rows, columns, matrix_similarities(points[rows], vectors))
 
 
-def nearest_entry(transfer_vectors: DataFrame, kb_entries: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """An entry near each encoded transfer. Of those that an exact search matches, about 98% get their best."""
+def nearest_entry(
+    transfer_vectors: DataFrame, kb_entries: DataFrame, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """An entry near each encoded transfer; the best one for about 98% of those that can be matched."""
     index = CellIndex(usable(kb_entries).select(F.col("entry_id").alias("id"), "embedding"))
     found = index.search(encoded_transfers(transfer_vectors), k=1, threshold=threshold, recall=0.98)
     best = F.get("neighbours", 0)
     is_match = (best["similarity"] >= threshold).eqNullSafe(True)
-    return found.select("txn_id", best["id"].alias("entry_id"), best["similarity"].alias("similarity"), is_match.alias("is_match"))
+    return found.select(
+        "txn_id",
+        best["id"].alias("entry_id"),
+        best["similarity"].alias("similarity"),
+        is_match.alias("is_match"),
+    )
 
 
 def similar_cases(
@@ -172,7 +199,11 @@ def similar_cases(
         .select(F.col("txn_id").alias("id"), "embedding")
     )
     found = CellIndex(materialize(cases)).search(unmatched, k + 1, threshold, recall=0.92)
-    others = F.filter("neighbours", lambda case: (case["id"] != F.col("txn_id")) & (case["similarity"] >= threshold))
+    others = F.filter(
+        "neighbours", lambda case: (case["id"] != F.col("txn_id")) & (case["similarity"] >= threshold)
+    )
     return found.select("txn_id", F.posexplode(F.slice(others, 1, k))).select(
-        "txn_id", (F.col("pos") + 1).alias("match_rank"), F.col("col.id").alias("case_txn_id"), "col.similarity"
+        "txn_id", (
+            F.col("pos") + 1
+        ).alias("match_rank"), F.col("col.id").alias("case_txn_id"), "col.similarity"
     )

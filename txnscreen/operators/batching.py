@@ -1,7 +1,7 @@
 """Numbering transfers in input order and cutting them into batches."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txnscreen.settings import BATCH_SIZE
 
 ROWS_PER_RANGE = 2_000_000
+MIN_ROWS_PER_RANGE = 5_000
 MAX_RANGES = 100_000
 
 
@@ -71,7 +72,7 @@ def assign_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 
 def _measure(rows: DataFrame, count: int, rows_before: int) -> list[_IdRange]:
-    """Cut the ids into at most `count` ranges; only their bounds and sizes are collected."""
+    """Cut the ids into at most `count` ranges worth a task each, and collect their bounds and sizes."""
     sizes = (
         rows.select("txn_id")
         .repartitionByRange(count, "txn_id")
@@ -80,7 +81,10 @@ def _measure(rows: DataFrame, count: int, rows_before: int) -> list[_IdRange]:
     )
     ranges = []
     for _, first_id, last_id, size in sorted(sizes.collect()):
-        ranges.append(_IdRange(first_id, last_id, rows_before, size))
+        if ranges and ranges[-1].rows < MIN_ROWS_PER_RANGE:
+            ranges[-1] = replace(ranges[-1], last_id=last_id, rows=ranges[-1].rows + size)
+        else:
+            ranges.append(_IdRange(first_id, last_id, rows_before, size))
         rows_before += size
     return ranges
 
@@ -91,7 +95,9 @@ def _with_range(rows: DataFrame, first_ids: list[int]) -> DataFrame:
     rows = rows.withColumn("_range", F.lit(0))
     for bit in reversed(range(len(first_ids).bit_length())):
         further = found + 2**bit
-        rows = rows.withColumn("_range", F.when(F.get(starts, further) <= F.col("txn_id"), further).otherwise(found))
+        rows = rows.withColumn(
+            "_range", F.when(F.get(starts, further) <= F.col("txn_id"), further).otherwise(found)
+        )
     return rows
 
 

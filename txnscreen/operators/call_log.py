@@ -29,6 +29,8 @@ def first_calls(model_calls: DataFrame, *columns: str) -> DataFrame:
 
 def latest_answers(model_calls: DataFrame) -> DataFrame:
     """call_id and answer of each transfer's latest successful call, ties going to the highest call_id."""
-    latest = F.max_by(F.struct("call_id", "reply", "error_text"), F.struct("called_at", "call_id")).alias("call")
+    latest = F.max_by(
+        F.struct("call_id", "reply", "error_text"), F.struct("called_at", "call_id")
+    ).alias("call")
     successful = model_calls.filter(F.col("reply").isNotNull())
     return successful.groupBy("txn_id").agg(latest).select("txn_id", "call.*").withColumns(answer_columns())

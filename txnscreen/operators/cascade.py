@@ -54,12 +54,16 @@ class Cascade:
         """
         threshold = self.settings.threshold
         rows = described.withColumn("calls_left", F.lit(self.settings.call_limit) - calls_used)
-        matched = materialize(Matcher(entries, self.encoder).match(rows).withColumn("weak_at_start", is_weak(threshold)))
+        matched = materialize(
+            Matcher(entries, self.encoder).match(rows).withColumn("weak_at_start", is_weak(threshold))
+        )
         # Only weak matches can reach the model, so only they are shuffled from here on.
         weak, settled = matched.filter("weak_at_start"), matched.filter("NOT weak_at_start")
 
         learns = self.settings.learning is not Learning.OFF
-        learned = Learner(self.model, self.encoder, self.settings).learn(weak, learned_before) if learns else None
+        learned = (
+            Learner(self.model, self.encoder, self.settings).learn(weak, learned_before) if learns else None
+        )
         if learned is not None:
             clock = CLOCKS[self.settings.learning]
             matcher = Matcher(learned.withColumnRenamed("learned_from", "txn_id"), self.encoder, clock)

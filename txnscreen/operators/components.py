@@ -28,7 +28,11 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
             break
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, "target"), end).withColumn(end, F.col("target")).drop("target")
+            edges = (
+                edges.join(merges[-1].toDF(end, "target"), end)
+                .withColumn(end, F.col("target"))
+                .drop("target")
+            )
 
     labels = edges.repartition(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
     for merge in reversed(merges):
@@ -38,7 +42,9 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
+    lower = F.when(
+        F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")
+    ).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("target"))
     return offers.groupBy("node").agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target"))
 

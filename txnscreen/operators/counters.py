@@ -13,7 +13,7 @@ def was_called() -> Column:
 
 
 def batch_counters(decisions: DataFrame) -> DataFrame:
-    """`BATCH_COUNTERS` and the last txn_id of each batch.
+    """`BATCH_COUNTERS` and the last ids of each batch of stored decisions.
 
     Whatever was not sent to the model counts as resolved, even if only the call limit held it back.
     A failed call counts as sent but not as unknown, so that outages do not look like novel cases.
@@ -26,6 +26,7 @@ def batch_counters(decisions: DataFrame) -> DataFrame:
         F.count_if(answered_unknown).alias("llm_unknown"),
         (F.min("entries_seen") + F.count_if("learned")).alias("knowledge_base_size"),
         F.max("txn_id").alias("last_txn_id"),
+        F.max("result_id").alias("last_result_id"),
     )
 
 

@@ -13,7 +13,10 @@ _WORD_COUNTS = "struct<words: array<string>, word_counts: array<int>, vector_nor
 _WORDS_PER_TILE = 2048
 # Maps each UTF-8 byte to its lower case if it is an ASCII letter or digit, and to a space otherwise.
 _WORD_BYTES = np.array(
-    [ord(chr(byte).lower() if chr(byte) in string.ascii_letters + string.digits else " ") for byte in range(256)],
+    [
+        ord(chr(byte).lower() if chr(byte) in string.ascii_letters + string.digits else " ")
+        for byte in range(256)
+    ],
     dtype=np.uint8,
 )
 

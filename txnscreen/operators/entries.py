@@ -38,7 +38,9 @@ def embed_entries(documents: DataFrame, encoder: Encoder) -> DataFrame:
 
 def catalogue_entries(typologies: DataFrame, encoder: Encoder) -> DataFrame:
     """One entry per typology of the hand-written catalogue."""
-    return embed_entries(typologies.withColumn("document", entry_document("description", "indicators")), encoder)
+    return embed_entries(
+        typologies.withColumn("document", entry_document("description", "indicators")), encoder
+    )
 
 
 def learned_entries(lessons: DataFrame, encoder: Encoder) -> DataFrame:
@@ -54,7 +56,12 @@ def learned_entries(lessons: DataFrame, encoder: Encoder) -> DataFrame:
 
 def _as_entries(rows: DataFrame, encoder: Encoder) -> DataFrame:
     present = rows.columns
-    origin = [name if name in present else F.lit(None).cast(kind).alias(name) for name, kind in _ORIGIN_TYPES.items()]
+    origin = [
+        name if name in present else F.lit(None).cast(kind).alias(name)
+        for name, kind in _ORIGIN_TYPES.items()
+    ]
     return rows.select(
-        "entry_id", "document", "typology", "risk_level", *origin, F.lit(encoder.name).alias("encoder"), "embedding"
+        "entry_id", "document", "typology", "risk_level", *origin, F.lit(
+            encoder.name
+        ).alias("encoder"), "embedding"
     )

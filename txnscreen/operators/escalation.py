@@ -8,7 +8,7 @@ from txnscreen.operators.matching import SIMILARITY_DECIMALS, is_weak
 
 
 def choose_calls(matched: DataFrame, threshold: float, call_limit: Column | int) -> DataFrame:
-    """Add `escalation_no`, which counts the weak matches of a batch, and `llm_called` for the first of them."""
+    """Add `escalation_no`, which counts a batch's weak matches, and `llm_called` for the first of them."""
     in_batch = Window.partitionBy("batch_number").orderBy("txn_id")
     weak = is_weak(threshold)
     counted = matched.withColumn("escalation_no", F.count_if(weak).over(in_batch).cast("int"))
@@ -23,11 +23,15 @@ def to_requests(chosen: DataFrame) -> DataFrame:
 
 def with_answers(decisions: DataFrame, replies: DataFrame) -> DataFrame:
     """Let each reply replace the decision on its transfer, even with empty text, and set `llm_reasoning`."""
-    answers = replies.withColumns(answer_columns()).select("txn_id", F.struct(*ANSWER_COLUMNS).alias("answer"))
+    answers = replies.withColumns(answer_columns()).select(
+        "txn_id", F.struct(*ANSWER_COLUMNS).alias("answer")
+    )
     answer = F.col("answer")
     return (
         decisions.withColumn("llm_reasoning", F.lit(None).cast("string"))
         .join(answers, "txn_id", "left")
-        .withColumns({name: F.when(answer.isNull(), F.col(name)).otherwise(answer[name]) for name in ANSWER_COLUMNS})
+        .withColumns(
+            {name: F.when(answer.isNull(), F.col(name)).otherwise(answer[name]) for name in ANSWER_COLUMNS}
+        )
         .drop("answer")
     )

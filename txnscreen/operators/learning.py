@@ -33,7 +33,15 @@ from txnscreen.settings import Learning, ScreeningSettings
 # A learned entry is visible to the transfers that are further on than its own in this column.
 CLOCKS = {Learning.PER_TRANSFER: "txn_id", Learning.PER_BATCH: "batch_number"}
 
-_CASE_COLUMNS = ("txn_id", "batch_number", "calls_left", "transaction_text", "match", "entries_seen", "embedding")
+_CASE_COLUMNS = (
+    "txn_id",
+    "batch_number",
+    "calls_left",
+    "transaction_text",
+    "match",
+    "entries_seen",
+    "embedding",
+)
 _ANSWER_COLUMNS = ("answered", "typology", "risk_level", "document")
 
 
@@ -46,12 +54,18 @@ class Learner:
         self._settings = settings
 
     def learn(self, weak: DataFrame, learned_before: int) -> DataFrame | None:
-        """The entries, if any, that the weak matches of some batches teach, numbered after `learned_before`."""
-        pending = self._with_known_answers(weak.select(*(name for name in _CASE_COLUMNS if name in weak.columns)))
+        """The entries, if any, that some weak matches teach, numbered after `learned_before`."""
+        pending = self._with_known_answers(
+            weak.select(*(name for name in _CASE_COLUMNS if name in weak.columns))
+        )
         learned = []
         while True:
             pending = materialize(_that_affect_learning(pending))
-            earliest = pending.select("batch_number").orderBy("batch_number").limit(self._settings.learning_window)
+            earliest = (
+                pending.select("batch_number")
+                .orderBy("batch_number")
+                .limit(self._settings.learning_window)
+            )
             size, last_batch = earliest.agg(F.count("*"), F.max("batch_number")).first()
             if not size:
                 break
@@ -64,28 +78,40 @@ class Learner:
                 break
             pending = pending.filter(~in_window)
             if count:
-                pending = Matcher(learned[-1], self._encoder).improve(pending).filter(~reaches(self._settings.threshold))
+                pending = (
+                    Matcher(learned[-1], self._encoder)
+                    .improve(pending)
+                    .filter(~reaches(self._settings.threshold))
+                )
         return reduce(DataFrame.union, learned) if learned else None
 
     def _with_known_answers(self, cases: DataFrame) -> DataFrame:
         """Add `answered`, and the typology, risk_level and `document` that a usable answer would teach."""
         answers = self._model.known_replies(cases).withColumns(answer_columns())
         usable_reasoning = F.when(is_usable(), F.col("llm_reasoning")).alias("llm_reasoning")
-        lessons = answers.select("txn_id", F.lit(True).alias("answered"), "typology", "risk_level", usable_reasoning)
+        lessons = answers.select(
+            "txn_id", F.lit(True).alias("answered"), "typology", "risk_level", usable_reasoning
+        )
         joined = cases.join(lessons, "txn_id", "left").fillna({"answered": False})
         return joined.withColumn("document", learned_document()).drop("llm_reasoning")
 
     def _settle(self, window: DataFrame, learned_before: int) -> tuple[DataFrame, int]:
         """The lessons of one window and their number, asking the model wherever the way on depends on it."""
+        asked_until = None
         while True:
             outcome = materialize(self._follow(window, learned_before))
-            rows, answered = outcome.agg(F.count("*"), F.count_if("answered")).first()
-            if answered == rows:
+            rows, to_ask_until = outcome.agg(
+                F.count("*"), F.max(F.when(~F.col("answered"), F.col("txn_id")))
+            ).first()
+            if to_ask_until is None:
                 return outcome, rows
+            if to_ask_until == asked_until:
+                raise ValueError("The model forgets its replies; wrap it in StoredReplies to learn from it")
             self._model.ask(outcome.select("txn_id", "transaction_text", "similarity"))
-            if self._model.known_replies(outcome).count() < rows:
-                raise ValueError("To learn from a live model, wrap it in StoredReplies")
-            window = materialize(self._with_known_answers(window.drop(*_ANSWER_COLUMNS)))
+            window, asked_until = (
+                materialize(self._with_known_answers(window.drop(*_ANSWER_COLUMNS))),
+                to_ask_until,
+            )
 
     def _follow(self, window: DataFrame, learned_before: int) -> DataFrame:
         """The rows that must be asked about next or, if there are none, the rows that teach."""
@@ -106,7 +132,9 @@ class Learner:
             if rows := list(batches):
                 walk = _Walk(pa.Table.from_batches(rows).sort_by("txn_id"), similarity, threshold)
                 found = walk.run()
-                yield from found.append_column("learned_no", [np.arange(len(found)) + learned_before + 1]).to_batches()
+                yield from found.append_column(
+                    "learned_no", [np.arange(len(found)) + learned_before + 1]
+                ).to_batches()
 
         schema = cases.withColumn("learned_no", F.lit(None).cast("bigint")).schema.toNullable()
         # One task takes the window, which holds less than learning_window plus one batch of rows.
@@ -167,4 +195,8 @@ class _Walk:
 
     def _rows(self, positions: list[int]) -> pa.Table:
         chosen = np.array(positions, dtype=np.int64)
-        return self._window.drop_columns("similarity").take(chosen).append_column("similarity", [self._best[chosen]])
+        return (
+            self._window.drop_columns("similarity")
+            .take(chosen)
+            .append_column("similarity", [self._best[chosen]])
+        )

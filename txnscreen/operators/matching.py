@@ -1,5 +1,7 @@
 """The first two stages of screening: the rules, then the nearest knowledge base entry."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +94,14 @@ def match_decision(threshold: float) -> dict[str, Column]:
     }
 
 
+@cache
 def decision_before_model(threshold: float) -> dict[str, Column]:
     """The decision of `rule_no` if there is one, else that of `match`."""
     rule_no, matched = F.col("rule_no"), match_decision(threshold)
-    ruled = {name: rules.rule_value(rule_no, name) for name in rules.RULE_COLUMNS} | {"similarity": F.lit(1.0)}
-    decided = {name: F.when(rule_no.isNotNull(), value).otherwise(matched.get(name)) for name, value in ruled.items()}
+    ruled = (
+        {name: rules.rule_value(rule_no, name) for name in rules.RULE_COLUMNS} | {"similarity": F.lit(1.0)}
+    )
+    decided = {
+        name: F.when(rule_no.isNotNull(), value).otherwise(matched.get(name)) for name, value in ruled.items()
+    }
     return matched | decided | {"escalated_to_llm": is_weak(threshold).cast("int")}

@@ -39,7 +39,7 @@ class Model(Protocol):
 
 
 class RecordedModel:
-    """Replays the gateway's log: a transfer's reply is its first logged call, and having none is a failure."""
+    """Replays the gateway's log: a transfer's reply is its first logged call, or a failure without one."""
 
     requests_per_commit = None
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from txnscreen.operators.partitioning import each_of, one_of
 from txnscreen.scratch import materialize
 
 Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
@@ -39,12 +40,16 @@ class EntryIndex:
         max_entries: The most entries that one task has to hold.
     """
 
-    def __init__(self, entries: DataFrame, similarity: Similarity, max_entries: int = MAX_ENTRIES_IN_TASK) -> None:
+    def __init__(
+        self, entries: DataFrame, similarity: Similarity, max_entries: int = MAX_ENTRIES_IN_TASK
+    ) -> None:
         if "visible_after" not in entries.columns:
             entries = entries.withColumn("visible_after", F.lit(None).cast("bigint"))
         self._entries = entries
         self._similarity = similarity
-        self._reported = [field for field in entries.schema if field.name not in ("embedding", "visible_after")]
+        self._reported = [
+            field for field in entries.schema if field.name not in ("embedding", "visible_after")
+        ]
         head = entries.limit(max_entries + 1).toArrow()
         self.size = len(head) if len(head) <= max_entries else entries.count()
         size_in_bytes = head.nbytes * self.size / max(len(head), 1)
@@ -52,7 +57,9 @@ class EntryIndex:
         if self._shards == 1:
             self._broadcast = entries.sparkSession.sparkContext.broadcast(_in_tie_order(head))
 
-    def search(self, rows: DataFrame, embedding: Column, k: int = 1, as_of: Column | None = None) -> DataFrame:
+    def search(
+        self, rows: DataFrame, embedding: Column, k: int = 1, as_of: Column | None = None
+    ) -> DataFrame:
         """Add `neighbours`, the `k` most similar visible entries from best to worst, and `visible_entries`.
 
         An entry is visible if its `visible_after` is null or below `as_of`. A row with a null
@@ -64,7 +71,9 @@ class EntryIndex:
 
     def _found_type(self) -> StructType:
         neighbour = StructType(list(self._reported)).add("similarity", "double")
-        return StructType().add("neighbours", ArrayType(neighbour.toNullable())).add("visible_entries", "long")
+        return StructType().add(
+            "neighbours", ArrayType(neighbour.toNullable())
+        ).add("visible_entries", "long")
 
     def _search_broadcast(self, rows: DataFrame, embedding: Column, k: int, as_of: Column) -> DataFrame:
         entries, similarity = self._broadcast, self._similarity
@@ -82,14 +91,18 @@ class EntryIndex:
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             queries, moments = block["_query"].combine_chunks(), block["_as_of"].combine_chunks()
             entries = _in_tie_order(shard.drop_columns(["_block", "_shard"]))
-            return pa.table({"_row": block["_row"], "_found": find_neighbours(queries, moments, entries, similarity, k)})
+            return pa.table(
+                {"_row": block["_row"], "_found": find_neighbours(queries, moments, entries, similarity, k)}
+            )
 
         keyed = materialize(
             rows.withColumns({"_row": F.monotonically_increasing_id(), "_query": embedding, "_as_of": as_of})
         )
         block_count = keyed.count() // ROWS_PER_BLOCK + 1
         blocks = keyed.select(
-            "_row", "_query", "_as_of", one_of(block_count, "_row").alias("_block"), each_of(self._shards).alias("_shard")
+            "_row", "_query", "_as_of", one_of(
+                block_count, "_row"
+            ).alias("_block"), each_of(self._shards).alias("_shard")
         )
         names = [field.name for field in self._reported]
         shards = self._entries.select(
@@ -107,16 +120,6 @@ class EntryIndex:
         return keyed.join(partial.groupBy("_row").agg(found.alias("_found")), "_row")
 
 
-def one_of(parts: Column | int, *keys: str) -> Column:
-    """The one part, counted from 0, that a row falls into by the hash of `keys`."""
-    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
-
-
-def each_of(parts: Column | int) -> Column:
-    """A copy of the row for every part, counted from 0."""
-    return F.explode(F.sequence(F.lit(0), (F.lit(parts) - 1).cast("int")))
-
-
 def best_of(neighbours: Column, k: int) -> Column:
     """The `k` best of the neighbours that several partial searches found for one row."""
     decimals = round(-math.log10(TOLERANCE))
@@ -144,19 +147,29 @@ class TopK:
         k = self.scores.shape[1]
         gaining = scores.max(axis=1) > self.scores[queries, -1] + TOLERANCE
         queries, scores = queries[gaining], scores[gaining]
-        pool, held, rows = np.hstack([self.scores[queries], scores]), self.entries[queries], np.arange(len(queries))
+        pool, held, rows = (
+            np.hstack([self.scores[queries], scores]),
+            self.entries[queries],
+            np.arange(len(queries)),
+        )
         for rank in range(k):
             best = (pool >= pool.max(axis=1, keepdims=True) - TOLERANCE).argmax(axis=1)
             self.scores[queries, rank] = pool[rows, best]
-            self.entries[queries, rank] = np.where(best < k, held[rows, best % k], entries[(best - k).clip(0)])
+            self.entries[queries, rank] = np.where(
+                best < k, held[rows, best % k], entries[(best - k).clip(0)]
+            )
             pool[rows, best] = -np.inf
 
     def neighbours(self, reported: pa.Table) -> pa.Array:
         """For each query the list of its entries' rows in `reported`, with their similarity."""
         found = self.scores > -np.inf
         rows = reported.take(self.entries[found]).append_column("similarity", pa.array(self.scores[found]))
-        values = pa.StructArray.from_arrays([column.combine_chunks() for column in rows.columns], rows.column_names)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32()), values)
+        values = pa.StructArray.from_arrays(
+            [column.combine_chunks() for column in rows.columns], rows.column_names
+        )
+        return pa.ListArray.from_arrays(
+            pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32()), values
+        )
 
 
 def find_neighbours(

@@ -36,11 +36,15 @@ def accumulate(
 
     so_far = Window.partitionBy(*partition_by, "_slice").orderBy(F.desc("_carried"), *order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = sliced.withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
+    running = sliced.withColumns(
+        {name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()}
+    )
     return running.filter("NOT _carried").drop("_slice", "_carried")
 
 
-def _carried_rows(sliced: DataFrame, aggregates: Mapping[str, Aggregate], partition_by: Sequence[str]) -> DataFrame:
+def _carried_rows(
+    sliced: DataFrame, aggregates: Mapping[str, Aggregate], partition_by: Sequence[str]
+) -> DataFrame:
     """For each slice that continues a group, the aggregate before it. The window sees one row per slice."""
     earlier = Window.partitionBy(*partition_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
@@ -88,6 +92,10 @@ def as_of_join(
     )
     # The hash lets the many rows of one moment fall into several slices.
     spread = both.withColumn("_spread", F.xxhash64(*both.columns))
-    sweep = [F.desc(at) if forward else F.asc(at), F.asc("_probe") if inclusive else F.desc("_probe"), "_spread"]
+    sweep = [
+        F.desc(at) if forward else F.asc(at),
+        F.asc("_probe") if inclusive else F.desc("_probe"),
+        "_spread",
+    ]
     swept = accumulate(spread, {value: F.min if forward else F.max}, sweep, on)
     return swept.filter("_probe").drop("_probe", "_spread")

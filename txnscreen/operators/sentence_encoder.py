@@ -59,7 +59,9 @@ class _LoadedModel:
         self._windows_per_call = windows_per_call
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._network = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options, providers=["CPUExecutionProvider"])
+        self._network = onnxruntime.InferenceSession(
+            f"{model_dir}/model.onnx", options, providers=["CPUExecutionProvider"]
+        )
 
     def embed(self, texts: list[str]) -> pa.Array:
         if not texts:
@@ -68,7 +70,9 @@ class _LoadedModel:
         # Windows of like length go through the model together, which saves padding.
         owners, token_ids = zip(*sorted(windows, key=lambda window: len(window[1])))
         step = self._windows_per_call
-        sums = np.concatenate([self._token_sums(token_ids[start : start + step]) for start in range(0, len(owners), step)])
+        sums = np.concatenate(
+            [self._token_sums(token_ids[start : start + step]) for start in range(0, len(owners), step)]
+        )
         vectors = np.zeros((len(texts), sums.shape[1]))
         np.add.at(vectors, list(owners), sums)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-12)
@@ -85,6 +89,12 @@ class _LoadedModel:
         mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
         ids = np.zeros(mask.shape, dtype=np.int64)
         ids[mask] = np.concatenate(windows)
-        offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        token_vectors = self._network.run(None, {port.name: offered[port.name] for port in self._network.get_inputs()})[0]
+        offered = {
+            "input_ids": ids,
+            "attention_mask": mask.astype(np.int64),
+            "token_type_ids": np.zeros_like(ids),
+        }
+        token_vectors = self._network.run(
+            None, {port.name: offered[port.name] for port in self._network.get_inputs()}
+        )[0]
         return (token_vectors * mask[:, :, None]).sum(axis=1, dtype=np.float64)

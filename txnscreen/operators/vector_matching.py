@@ -12,7 +12,9 @@ from txnscreen.settings import MATCH_THRESHOLD
 class VectorMatcher:
     """Exact searches in `kb_entries`. Unusable vectors are ignored and ties go to the lowest entry_id."""
 
-    def __init__(self, kb_entries: DataFrame, threshold: float = MATCH_THRESHOLD, dimensions: int = DIMENSIONS) -> None:
+    def __init__(
+        self, kb_entries: DataFrame, threshold: float = MATCH_THRESHOLD, dimensions: int = DIMENSIONS
+    ) -> None:
         self._entries = kb_entries
         self._threshold = threshold
         self._dimensions = dimensions
@@ -60,10 +62,14 @@ class VectorMatcher:
         every_entry = self._entries.select("entry_id", "typology", "entry_source")
         return every_entry.join(used, "entry_id", "left").fillna(0, ["nearest_count", "match_count"])
 
-    def _search(self, transfer_vectors: DataFrame, *reported: str, k: int = 1, only_earlier: bool = False) -> DataFrame:
+    def _search(
+        self, transfer_vectors: DataFrame, *reported: str, k: int = 1, only_earlier: bool = False
+    ) -> DataFrame:
         """The usable transfers with `neighbours`, the first of which is `match`."""
         visibility = [F.col("learned_at").alias("visible_after")] if only_earlier else []
-        entries = usable(self._entries, self._dimensions).select("entry_id", *reported, "embedding", *visibility)
+        entries = usable(self._entries, self._dimensions).select(
+            "entry_id", *reported, "embedding", *visibility
+        )
         found = EntryIndex(entries, vector_similarities).search(
             encoded_transfers(transfer_vectors, self._dimensions),
             F.col("embedding"),

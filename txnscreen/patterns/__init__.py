@@ -1 +1 @@
-"""Detectors for the typologies that show only across transfers, which screening them one by one cannot see."""
+"""Detectors for typologies that span several transfers, which screening them one by one cannot see."""

@@ -17,7 +17,7 @@ from txnscreen.scratch import materialize
 
 
 def money_cycles(transfers: DataFrame, search: OnwardSearch = DEFAULT_SEARCH) -> DataFrame:
-    """Every transfer whose money is passed on until it reaches its sender again, with the closing transfer."""
+    """Every transfer whose money is passed on until it is back with its sender, and the closing one."""
     return _returns(_traced_links(transfers, search)).select(
         F.col("txn_id").alias("first_txn_id"),
         *account_columns("payment.sender", "from_"),
@@ -59,7 +59,13 @@ def _traced_links(transfers: DataFrame, search: OnwardSearch) -> DataFrame:
     links = materialize(search.links(transfers).withColumn("target", F.col("onward.txn_id")))
     continued = links.select(F.col("target").alias("txn_id"), F.lit(False).alias("is_head")).distinct()
     links = links.join(continued, "txn_id", "left").fillna({"is_head": True})
-    reach = links.withColumns({"distance": F.lit(1), "strand": F.when(F.col("is_head"), F.xxhash64("txn_id")), "at_end": F.lit(False)})
+    reach = links.withColumns(
+        {
+            "distance": F.lit(1),
+            "strand": F.when(F.col("is_head"), F.xxhash64("txn_id")),
+            "at_end": F.lit(False),
+        }
+    )
     while True:
         ahead = reach.select("txn_id", F.struct("target", "distance", "at_end")).toDF("target", "ahead")
         upstream = reach.groupBy("target").agg(F.min("strand")).toDF("txn_id", "upstream")
@@ -78,8 +84,12 @@ def _traced_links(transfers: DataFrame, search: OnwardSearch) -> DataFrame:
 def _returns(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Those of `starts` whose money comes back, with the first transfer that brings it as `closing`."""
     closing = F.struct("distance", "onward.txn_id", "onward.ts", "onward.amount").alias("closing")
-    arrivals = links.select("strand", F.col("onward.receiver").alias("home"), F.col("distance").alias("place"), closing)
-    probes = _strands_passed(links, links if starts is None else starts).withColumn("home", F.col("payment.sender"))
+    arrivals = links.select(
+        "strand", F.col("onward.receiver").alias("home"), F.col("distance").alias("place"), closing
+    )
+    probes = _strands_passed(links, links if starts is None else starts).withColumn(
+        "home", F.col("payment.sender")
+    )
     return (
         as_of_join(probes, arrivals, ["strand", "home"], "place", "closing", forward=False)
         .dropna(subset="closing")
@@ -90,8 +100,12 @@ def _returns(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
 
 def _strands_passed(links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each start every strand on its way, with the `place`, a distance to the end, where it enters."""
-    entered = links.select(F.col("txn_id").alias("next_id"), F.col("strand").alias("next_strand"), F.col("distance").alias("place"))
-    junctions = (
+    entered = links.select(
+        F.col("txn_id").alias("next_id"),
+        F.col("strand").alias("next_strand"),
+        F.col("distance").alias("place"),
+    )
+    junctions = materialize(
         links.select("strand", F.col("onward.txn_id").alias("next_id"))
         .join(entered, "next_id")
         .filter(F.col("strand") != F.col("next_strand"))

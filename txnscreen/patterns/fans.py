@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions.rules import REPORTING_THRESHOLD
 from txnscreen.functions.times import hours, period_number
 from txnscreen.operators.ordered import accumulate
+from txnscreen.operators.partitioning import restrict
 from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
@@ -30,11 +31,12 @@ def fan_in_peaks(transfers: DataFrame, min_senders: int = 5, within_hours: int =
     incoming = payments(transfers).withColumn("period", period_number(F.col("ts"), within_hours))
     # A stretch touches two periods, one of which holds half of its payments. That rules most accounts out.
     per_period = incoming.groupBy("receiver", "period").count()
-    candidates = per_period.filter(2 * F.col("count") >= min_senders).select("receiver").distinct()
-    incoming = incoming.join(materialize(candidates), "receiver", "left_semi")
+    incoming = restrict(incoming, per_period.filter(2 * F.col("count") >= min_senders), ["receiver"])
 
     crowded = _senders_over_time(incoming, within_hours).filter(F.col("senders") >= min_senders)
-    peaks = crowded.groupBy("receiver").agg(F.min(F.struct(-F.col("senders"), "moment"))["moment"].alias("peak_end"))
+    peaks = crowded.groupBy("receiver").agg(
+        F.min(F.struct(-F.col("senders"), "moment"))["moment"].alias("peak_end")
+    )
 
     ts, peak_end = F.col("ts"), F.col("peak_end")
     per_bank = (
@@ -44,7 +46,9 @@ def fan_in_peaks(transfers: DataFrame, min_senders: int = 5, within_hours: int =
         .agg(F.count_distinct("from_account").alias("senders"), F.count("*").alias("transfer_count"))
     )
     return per_bank.groupBy("to_bank", "to_account", "peak_end").agg(
-        F.sum("senders").alias("senders"), F.count("*").alias("sender_banks"), F.sum("transfer_count").alias("transfer_count")
+        F.sum("senders").alias("senders"), F.count("*").alias("sender_banks"), F.sum(
+            "transfer_count"
+        ).alias("transfer_count")
     )
 
 
@@ -75,7 +79,7 @@ def slow_aggregation(
     min_days: int = 14,
     min_total: float = REPORTING_THRESHOLD,
 ) -> DataFrame:
-    """Fan-In Aggregation: small payments from many senders that add up, over weeks, in one account and currency."""
+    """Fan-In Aggregation: small payments from many senders that add up in one account and currency."""
     collected = (
         payments(transfers)
         .filter(F.col("amount") < small_below)

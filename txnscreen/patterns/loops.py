@@ -66,11 +66,15 @@ def _moves(transfers: DataFrame, within_hours: int) -> DataFrame:
     moves = payments(transfers).withColumn("window", F.explode(F.array(period, period - 1)))
     hashes = [F.xxhash64(account, "currency", "amount", "window") for account in ("sender", "receiver")]
     roles = moves.select(F.posexplode(F.array(*hashes)).alias("role", "node"))
-    relaying = materialize(roles.groupBy("node").agg((F.min("role") < F.max("role")).alias("both")).filter("both"))
+    relaying = materialize(
+        roles.groupBy("node").agg((F.min("role") < F.max("role")).alias("both")).filter("both")
+    )
     for node_hash in hashes:
         moves = moves.join(relaying, node_hash == F.col("node"), "left_semi")
     opens_window = (F.col("window") == period).alias("opens_window")
-    return moves.select("txn_id", "ts", opens_window, _node("sender").alias("src"), _node("receiver").alias("dst"))
+    return moves.select(
+        "txn_id", "ts", opens_window, _node("sender").alias("src"), _node("receiver").alias("dst")
+    )
 
 
 def _node(account: str) -> Column:
@@ -80,7 +84,9 @@ def _node(account: str) -> Column:
 def _detours(edges: DataFrame) -> DataFrame:
     """The paths `first`, `middle`, `last` whose middle is not the best connected of the three."""
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    ranks = materialize(nodes.groupBy("node").agg(F.struct(F.count("*").alias("partners"), "node").alias("rank")))
+    ranks = materialize(
+        nodes.groupBy("node").agg(F.struct(F.count("*").alias("partners"), "node").alias("rank"))
+    )
     sloped = (
         edges.join(ranks.toDF("src", "src_rank"), "src")
         .join(ranks.toDF("dst", "dst_rank"), "dst")
@@ -96,7 +102,13 @@ def _detours(edges: DataFrame) -> DataFrame:
 def _extend(trips: DataFrame, to: str, timetable: DataFrame) -> DataFrame:
     """Continue each trip to the node `to` with that later trip of `leg_hops` hops which arrives first."""
     leg = ["src", "dst", "leg_hops"]
-    waiting = trips.select("reached", to, "leg_hops", "arrival.ts", "start", "hops").toDF(*leg, "ts", "start", "hops")
-    departures = timetable.select("start.src", "reached", "hops", "start.ts", "arrival").toDF(*leg, "ts", "arrival")
+    waiting = trips.select(
+        "reached", to, "leg_hops", "arrival.ts", "start", "hops"
+    ).toDF(*leg, "ts", "start", "hops")
+    departures = timetable.select(
+        "start.src", "reached", "hops", "start.ts", "arrival"
+    ).toDF(*leg, "ts", "arrival")
     ridden = as_of_join(waiting, departures, leg, "ts", "arrival", forward=True, inclusive=False)
-    return ridden.select("start", F.col("dst").alias("reached"), (F.col("hops") + F.col("leg_hops")).alias("hops"), "arrival")
+    return ridden.select(
+        "start", F.col("dst").alias("reached"), (F.col("hops") + F.col("leg_hops")).alias("hops"), "arrival"
+    )

@@ -10,10 +10,17 @@ from txnscreen.scratch import materialize
 
 
 def flagged_networks(transfers: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """Each account that a rule-flagged transfer links to another, with its network's least account and size."""
+    """Each account that a rule-flagged transfer links to another, with its network's name and size.
+
+    A network is named after its least account.
+    """
     alerts = rule_alerts(transfers.dropna(subset=ACCOUNT_COLUMNS))
     links = alerts.select(account_key("from").alias("a"), account_key("to").alias("b"))
-    members = materialize(connected_components(links, max_edges_in_task).select(*account_columns("node"), "component"))
+    members = materialize(
+        connected_components(links, max_edges_in_task).select(*account_columns("node"), "component")
+    )
     least = F.min(F.struct(F.col("bank").alias("network_bank"), F.col("account").alias("network_account")))
-    networks = materialize(members.groupBy("component").agg(least.alias("least"), F.count("*").alias("network_size")))
+    networks = materialize(
+        members.groupBy("component").agg(least.alias("least"), F.count("*").alias("network_size"))
+    )
     return members.join(networks, "component").select("bank", "account", "least.*", "network_size")

@@ -95,11 +95,13 @@ class OnwardSearch:
         tried = F.inline(F.slice("children", 1, F.when(doubtful, 2).otherwise(1)))
         for level in reversed(self._tree_levels(outgoing)):
             visited = probes.select(*probe, "node").join(level, [*_TREE, "node"])
-            probes = visited.withColumn("children", F.filter("children", _may_hold_a_hit)).select(*probe, tried)
+            probes = visited.withColumn(
+                "children", F.filter("children", _may_hold_a_hit)
+            ).select(*probe, tried)
         return probes.select("payment", "onward")
 
     def _tree_levels(self, outgoing: DataFrame) -> list[DataFrame]:
-        """From the leaves up: nodes whose `children`, in time order, tell the times and amounts below them."""
+        """From the leaves up: nodes whose `children`, in time order, span the payments below them."""
         banded = outgoing.withColumn("band", self._band(F.col("onward.amount")))
         ts, amount = F.col("onward.ts"), F.col("onward.amount")
         spans = {"first": ts, "last": ts, "low": amount, "high": amount}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions.times import hours, period_number
 from txnscreen.operators.ordered import as_of_join
+from txnscreen.operators.partitioning import restrict
 from txnscreen.patterns.payments import account_columns, payments
 from txnscreen.scratch import materialize
 
@@ -32,21 +33,27 @@ def scatter_gather(
     moves = payments(transfers).select("sender", "receiver", "ts")
     relays = _relays(_legs(moves, within_hours), min_helpers, within_hours, busy_from_legs)
     pairs = relays.groupBy(*_PAIR).count().filter(F.col("count") >= min_helpers)
-    relays = materialize(relays.join(pairs, _PAIR, "left_semi"))
+    relays = materialize(restrict(relays, pairs, _PAIR))
 
     scattered = _payment_times(relays, moves, ["origin", "helper"], "not_before", "first_ts", forward=True)
     gathered = _payment_times(relays, moves, ["helper", "collector"], "not_after", "last_ts", forward=False)
     return (
         scattered.unionByName(gathered, allowMissingColumns=True)
         .groupBy(*account_columns("origin", "origin_"), *account_columns("collector", "collector_"))
-        .agg(F.count("first_ts").alias("helpers"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        .agg(
+            F.count("first_ts").alias("helpers"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
 
 
 def _legs(moves: DataFrame, within_hours: int) -> DataFrame:
     """A leg stands for all payments from one account to another in one period."""
     period = period_number(F.col("ts"), within_hours).alias("period")
-    return materialize(moves.groupBy("sender", "receiver", period).agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    return materialize(
+        moves.groupBy("sender", "receiver", period).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    )
 
 
 def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs: int) -> DataFrame:
@@ -69,23 +76,32 @@ def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs
         found.groupBy(*_PAIR)
         .count()
         .join(by_origin.groupBy("origin").agg(F.collect_list("helper").alias("of_origin")), "origin", "left")
-        .join(by_collector.groupBy("collector").agg(F.collect_list("helper").alias("of_collector")), "collector", "left")
+        .join(
+            by_collector.groupBy("collector").agg(F.collect_list("helper").alias("of_collector")),
+            "collector",
+            "left",
+        )
         .filter(F.col("count") + F.size(open_helpers) >= min_helpers)
         .select(*_PAIR, F.explode(open_helpers).alias("helper"))
     )
-    looked_up = to_look_up.join(inbound, ["origin", "helper"]).join(outbound, ["helper", "collector", "period"])
+    looked_up = to_look_up.join(inbound, ["origin", "helper"]).join(
+        outbound, ["helper", "collector", "period"]
+    )
     return found.unionByName(materialize(_in_time(looked_up, within_hours)))
 
 
 def _set_aside(legs: DataFrame, count: int, busy_from_legs: int) -> DataFrame:
     """For each account, as origin and as collector, the `count` busiest of its busy helpers."""
-    ends = legs.select(
-        F.stack(F.lit(2), "sender", F.lit(True), "receiver", "receiver", F.lit(False), "sender").alias("partner", "is_origin", "helper")
+    as_origin = legs.select("sender", "receiver", F.lit(True))
+    ends = as_origin.union(legs.select("receiver", "sender", F.lit(False))).toDF(
+        "partner", "helper", "is_origin"
     )
     load = F.least(F.count_if("is_origin"), F.count_if(~F.col("is_origin")))
     busy = materialize(ends.groupBy("helper").agg(load.alias("load")).filter(F.col("load") >= busy_from_legs))
     rank = F.row_number().over(Window.partitionBy("partner", "is_origin").orderBy(F.desc("load"), "helper"))
-    return materialize(ends.join(busy, "helper").distinct().withColumn("rank", rank).filter(F.col("rank") <= count))
+    return materialize(
+        ends.join(busy, "helper").distinct().withColumn("rank", rank).filter(F.col("rank") <= count)
+    )
 
 
 def _in_time(leg_pairs: DataFrame, within_hours: int) -> DataFrame:
@@ -102,7 +118,9 @@ def _in_time(leg_pairs: DataFrame, within_hours: int) -> DataFrame:
     )
 
 
-def _payment_times(relays: DataFrame, moves: DataFrame, edge: list[str], bound: str, name: str, forward: bool) -> DataFrame:
+def _payment_times(
+    relays: DataFrame, moves: DataFrame, edge: list[str], bound: str, name: str, forward: bool
+) -> DataFrame:
     """Add `name`, the time of the payment along `edge` that is nearest to `bound` and within it."""
     times = moves.toDF(*edge, bound).join(relays, edge, "left_semi").distinct().withColumn(name, F.col(bound))
     return as_of_join(relays, times, edge, bound, name, forward=forward)

@@ -13,7 +13,11 @@ SENDER = ["from_bank", "from_account"]
 
 
 def _summed_up() -> list[Column]:
-    return [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("transfer_count").alias("transfer_count")]
+    return [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("transfer_count").alias("transfer_count"),
+    ]
 
 
 def structured_activity(transfers: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
@@ -26,12 +30,16 @@ def structured_activity(transfers: DataFrame, max_gap_hours: int = MAX_GAP_HOURS
     return (
         payments(transfers.filter(rules.just_below_threshold() & ~rules.same_bank()))
         .groupBy(*SENDER, period, "receiver")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("transfer_count"))
+        .agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("transfer_count")
+        )
     )
 
 
-def bursts_in(activity: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, min_receivers: int = MIN_RECEIVERS) -> DataFrame:
-    """Chain each sender's periods into bursts. The window sees one row per period, however busy the sender."""
+def bursts_in(
+    activity: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, min_receivers: int = MIN_RECEIVERS
+) -> DataFrame:
+    """Chain each sender's periods into bursts. However busy it is, the window sees one row per period."""
     in_order = Window.partitionBy(*SENDER).orderBy("period")
     after_gap = F.col("first_ts") > F.lag("last_ts").over(in_order) + hours(max_gap_hours)
     burst_of_period = (
@@ -49,6 +57,8 @@ def bursts_in(activity: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, min_recei
     )
 
 
-def structuring_bursts(transfers: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, min_receivers: int = MIN_RECEIVERS) -> DataFrame:
+def structuring_bursts(
+    transfers: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, min_receivers: int = MIN_RECEIVERS
+) -> DataFrame:
     """One row per burst, in which each payment follows the one before within `max_gap_hours`."""
     return bursts_in(structured_activity(transfers, max_gap_hours), max_gap_hours, min_receivers)

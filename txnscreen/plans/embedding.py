@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions.descriptions import transaction_text
 from txnscreen.operators.encoders import Encoder
+from txnscreen.operators.partitioning import spread
 from txnscreen.sources.store import Store
-from txnscreen.sources.tables import spread
 
 
 def embed_transfers(store: Store, transfers: DataFrame, encoder: Encoder) -> DataFrame:

@@ -25,7 +25,11 @@ def ingest_folder(
 
 
 def screen_folder(
-    run: ScreeningRun, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, first_batch: int = 1, last_batch: int | None = None
+    run: ScreeningRun,
+    input_dir: str,
+    feed_format: FeedFormat = FeedFormat.CSV,
+    first_batch: int = 1,
+    last_batch: int | None = None,
 ) -> DataFrame:
     """The main job: read the files, quarantine bad lines, screen the others, and return the run's summary."""
     with scratch_scope(run.store.spark):

@@ -42,7 +42,7 @@ class ScreeningRun:
         model: Answers the weak matches.
         encoder: The encoder that the knowledge base was embedded with.
         settings: Threshold, call limit, batch size and way of learning.
-        run_id: The run to continue; by default a new one begins.
+        run_id: The run to continue, counted from 1; by default a new one begins.
     """
 
     def __init__(
@@ -55,17 +55,21 @@ class ScreeningRun:
     ) -> None:
         store.prepare()
         self.store = store
-        self.run_id = latest_run_id(store) + 1 if run_id is None else run_id
+        self.run_id = run_id or latest_run_id(store) + 1
         self._encoder = encoder
         self._settings = settings
         self._cascade = Cascade(StoredReplies(model, store.replies, self.run_id), encoder, settings)
 
     @classmethod
     def resume(
-        cls, store: Store, model: Model, encoder: Encoder = WORD_COUNTS, settings: ScreeningSettings = DEFAULT_SETTINGS
+        cls,
+        store: Store,
+        model: Model,
+        encoder: Encoder = WORD_COUNTS,
+        settings: ScreeningSettings = DEFAULT_SETTINGS,
     ) -> Self:
         """The store's latest run, to be given the same input and settings again."""
-        return cls(store, model, encoder, settings, latest_run_id(store) or 1)
+        return cls(store, model, encoder, settings, latest_run_id(store))
 
     def screen(self, transfers: DataFrame, first_batch: int = 1, last_batch: int | None = None) -> None:
         """Screen those `transfers` that come after the ones this run has finished.
@@ -83,8 +87,7 @@ class ScreeningRun:
             numbers = wanted[offset : offset + step]
             last = self._last_batch() if offset else last
             with scratch_scope(self.store.spark):
-                self._store_decisions(self._decide_and_learn(batches.numbered(numbers), last), numbers)
-                self._store_log(numbers, last)
+                self._screen_batches(batches.numbered(numbers), numbers, last)
 
     def last_txn_id(self) -> int | None:
         """The last transfer that this run has finished."""
@@ -105,6 +108,11 @@ class ScreeningRun:
         newest = self.log().orderBy(F.desc("batch_number")).select(*_LastBatch.__annotations__).first()
         return _LastBatch(*newest or ())
 
+    def _screen_batches(self, rows: DataFrame, numbers: range, last: _LastBatch) -> None:
+        logged_id, logged_result_id = _highest(self.store.batch_log.read(), "log_id", "last_result_id")
+        self._store_decisions(self._decide_and_learn(rows, last), numbers, logged_result_id)
+        self._store_log(numbers, last, logged_id)
+
     def _decide_and_learn(self, rows: DataFrame, last: _LastBatch) -> DataFrame:
         """Run the cascade from the knowledge base as it stood after `last`, and store what it learns."""
         stored = self.store.knowledge_base.read()
@@ -117,25 +125,31 @@ class ScreeningRun:
         check_encoder(encoders, self._encoder)
 
         calls_used = F.when(F.col("batch_number") == last.batch_number, last.llm_escalated).otherwise(0)
-        screening = self._cascade.decide(describe_undecided(rows), stored.filter(~ahead_of_log), learned_before, calls_used)
+        screening = self._cascade.decide(
+            describe_undecided(rows), stored.filter(~ahead_of_log), learned_before, calls_used
+        )
         if screening.learned is not None:
             missing = screening.learned.filter(_after("learned_from", stored_until))
             self.store.knowledge_base.append(self._with_run_id(missing))
         return screening.decisions
 
-    def _store_decisions(self, decisions: DataFrame, numbers: range) -> None:
+    def _store_decisions(self, decisions: DataFrame, numbers: range, logged_result_id: int) -> None:
+        """Append the decisions that are not stored yet. Only files ahead of the log are read for that."""
         stored = self.store.results.read()
-        last_id, stored_until = stored.agg(F.max("result_id"), F.max(F.when(self._is_own(), F.col("txn_id")))).first()
-        id_offset = (last_id or 0) - (numbers.start - 1) * self._settings.batch_size
+        begun = self._is_own() & (F.col("batch_number") >= numbers.start)
+        recent = stored.filter(begun | (F.col("result_id") > logged_result_id))
+        last_id, stored_until = recent.agg(F.max("result_id"), F.max(F.when(begun, F.col("txn_id")))).first()
+        id_offset = max(last_id or 0, logged_result_id) - (numbers.start - 1) * self._settings.batch_size
         missing = self._with_run_id(decisions.filter(_after("txn_id", stored_until)))
         missing = missing.withColumn("result_id", F.col("row_no") + id_offset)
-        self.store.results.append(missing.select(*(name for name in stored.columns if name in missing.columns)))
+        self.store.results.append(
+            missing.select(*(name for name in stored.columns if name in missing.columns))
+        )
 
-    def _store_log(self, numbers: range, last: _LastBatch) -> None:
+    def _store_log(self, numbers: range, last: _LastBatch, logged_id: int) -> None:
         """Count the stored decisions. A batch that was logged while still short has its row replaced."""
         batch = F.col("batch_number")
-        (last_id,) = self.store.batch_log.read().agg(F.max("log_id")).first()
-        new_id = batch + ((last_id or 0) + 1 - numbers.start)
+        new_id = batch + (logged_id + 1 - numbers.start)
         rows = batch_counters(self.decisions().filter(batch.between(numbers[0], numbers[-1]))).withColumns(
             {
                 "log_id": F.coalesce(F.when(batch == last.batch_number, last.log_id), new_id),
@@ -158,12 +172,19 @@ def _after(column: str, mark: int | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > mark
 
 
+def _highest(rows: DataFrame, *columns: str) -> list[int]:
+    """The maximum of each column, or 0."""
+    return [value or 0 for value in rows.agg(*map(F.max, columns)).first()]
+
+
 def latest_run_id(store: Store) -> int:
     """The highest run that has stored anything, or 0."""
-    replies, results, log = (table.read().select("run_id") for table in (store.replies, store.results, store.batch_log))
-    return replies.union(results).union(log).agg(F.max("run_id")).first()[0] or 0
+    (logged,) = _highest(store.batch_log.read(), "run_id")
+    begun = store.replies.read().select("run_id").union(store.results.read().select("run_id"))
+    return max(logged, *_highest(begun.filter(F.col("run_id") > logged), "run_id"))
 
 
 def next_batch_number(store: Store) -> int:
     """The batch after the highest that any run has logged, or 1."""
-    return (store.batch_log.read().agg(F.max("batch_number")).first()[0] or 0) + 1
+    (logged,) = _highest(store.batch_log.read(), "batch_number")
+    return logged + 1

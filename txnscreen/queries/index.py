@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnscreen.queries import feed, learned_models, patterns, reports, screening, stages, studies, upkeep, vectors
+from txnscreen.queries import (
+    feed,
+    learned_models,
+    patterns,
+    reports,
+    screening,
+    stages,
+    studies,
+    upkeep,
+    vectors,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -12,11 +12,13 @@ HELD_OUT_FROM = "2026-04-15 00:00:00"
 
 def learn_laundering_score(spark: SparkSession, data_dir: str, cutoff: str = HELD_OUT_FROM) -> DataFrame:
     """A score for every transfer, learned from the labels before `cutoff`, to rank transfers for review."""
-    return laundering_score.learn_and_score(read_table(spark, data_dir, "transfers"), cutoff, fresh_path(spark, "laundering-score"))
+    return laundering_score.learn_and_score(
+        read_table(spark, data_dir, "transfers"), cutoff, fresh_path(spark, "laundering-score")
+    )
 
 
 def learn_typology(spark: SparkSession, data_dir: str, cutoff: str = HELD_OUT_FROM) -> DataFrame:
-    """A typology for every encoded transfer without a call, learned from the model's answers before `cutoff`."""
+    """A typology for every encoded transfer, learned from the model's answers before `cutoff`."""
     labelled = typology_classifier.labelled_vectors(
         read_table(spark, data_dir, "transfer_vectors"),
         read_table(spark, data_dir, "model_calls"),

@@ -6,7 +6,9 @@ from txnscreen.reports import accounts, audits, explorer, gateway, overview, per
 from txnscreen.scratch import fresh_path
 from txnscreen.sources.tables import read_table
 
-SERIOUS_FINDINGS = explorer.Selection(risk_levels=("High", "Critical"), statuses=("RAG_MATCH", "LLM_ANALYZED"))
+SERIOUS_FINDINGS = explorer.Selection(
+    risk_levels=("High", "Critical"), statuses=("RAG_MATCH", "LLM_ANALYZED")
+)
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +21,9 @@ def _batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the overview's tables to a report folder, and return its totals."""
-    return publish.publish_overview(_results(spark, data_dir), fresh_path(spark, "report")).drop("store_is_empty")
+    return publish.publish_overview(
+        _results(spark, data_dir), fresh_path(spark, "report")
+    ).drop("store_is_empty")
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,9 @@ def similarity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return overview.similarity_quantiles(_results(spark, data_dir))
 
 
-def explorer_report(spark: SparkSession, data_dir: str, selection: explorer.Selection = SERIOUS_FINDINGS) -> DataFrame:
+def explorer_report(
+    spark: SparkSession, data_dir: str, selection: explorer.Selection = SERIOUS_FINDINGS
+) -> DataFrame:
     """The decisions that fit a selection, with the explorer's columns."""
     return explorer.explore(_results(spark, data_dir), selection)
 
@@ -64,7 +70,9 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explorer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of all decisions each saved selection shows."""
-    return explorer.selection_counts(_results(spark, data_dir), read_table(spark, data_dir, "explorer_filters"))
+    return explorer.selection_counts(
+        _results(spark, data_dir), read_table(spark, data_dir, "explorer_filters")
+    )
 
 
 def escalated_reasoning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +88,14 @@ def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's share and cost in each logged batch."""
     return performance.batch_trend(_batch_log(spark, data_dir)).select(
-        "log_id", "run_id", "batch_number", "knowledge_base_size", "llm_pct", "rag_pct", "actual_cost", "pure_llm_cost"
+        "log_id",
+        "run_id",
+        "batch_number",
+        "knowledge_base_size",
+        "llm_pct",
+        "rag_pct",
+        "actual_cost",
+        "pure_llm_cost",
     )
 
 
@@ -96,7 +111,9 @@ def reconcile_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, unknowns and usable answers per model and day."""
-    return gateway.reply_quality(read_table(spark, data_dir, "model_calls"), read_table(spark, data_dir, "typologies"))
+    return gateway.reply_quality(
+        read_table(spark, data_dir, "model_calls"), read_table(spark, data_dir, "typologies")
+    )
 
 
 def token_cost(spark: SparkSession, data_dir: str) -> DataFrame:

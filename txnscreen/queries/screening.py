@@ -18,7 +18,10 @@ TRIAL_BATCHES = 3
 
 
 def _finished_run(
-    spark: SparkSession, data_dir: str, learning: Learning = Learning.PER_TRANSFER, batch_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    learning: Learning = Learning.PER_TRANSFER,
+    batch_limit: int | None = None,
 ) -> ScreeningRun:
     settings = ScreeningSettings(learning=learning)
     run = ScreeningRun(catalogue_store(spark, data_dir), recorded_model(spark, data_dir), settings=settings)
@@ -27,7 +30,9 @@ def _finished_run(
 
 
 def _counters(batch_log: DataFrame, *leading: str) -> DataFrame:
-    return batch_log.select(*leading, "batch_number", *(F.col(name).cast("bigint") for name in BATCH_COUNTERS))
+    return batch_log.select(
+        *leading, "batch_number", *(F.col(name).cast("bigint") for name in BATCH_COUNTERS)
+    )
 
 
 def screen_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +95,9 @@ def vector_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The self-learning screening of the encoded transfers, starting from the folder's knowledge base."""
     store = empty_store(spark)
     import_entries(store, read_table(spark, data_dir, "kb_entries"), DELIVERED_VECTORS)
-    decisions = screen_vectors(store, read_table(spark, data_dir, "transfer_vectors"), recorded_model(spark, data_dir))
-    return decisions.select("txn_id", "batch_number", "detection_status", "typology", "match.similarity", "learned")
+    decisions = screen_vectors(
+        store, read_table(spark, data_dir, "transfer_vectors"), recorded_model(spark, data_dir)
+    )
+    return decisions.select(
+        "txn_id", "batch_number", "detection_status", "typology", "match.similarity", "learned"
+    )

@@ -11,7 +11,9 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def names() -> list[str]:
     """All results that have a statement, including those that only other statements use."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(
+        file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")
+    )
 
 
 def statement(name: str) -> str:

@@ -11,13 +11,14 @@ from txnscreen.operators import batching
 from txnscreen.operators.call_log import each_call_once, parsed_calls
 from txnscreen.operators.encoders import WORD_COUNTS
 from txnscreen.operators.escalation import choose_calls, to_requests
-from txnscreen.operators.matching import Matcher, apply_rules, describe_undecided, is_weak, match_decision
+from txnscreen.operators.matching import apply_rules, describe_undecided, is_weak, match_decision
+from txnscreen.operators.partitioning import spread
 from txnscreen.plans.embedding import embed_transfers
 from txnscreen.queries.workspace import catalogue_matcher, empty_store
-from txnscreen.reports.publish import publish
 from txnscreen.scratch import fresh_path
 from txnscreen.settings import CALL_LIMIT, MATCH_THRESHOLD
-from txnscreen.sources.tables import read_table, spread
+from txnscreen.sources.parquet_table import publish
+from txnscreen.sources.tables import read_table
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,9 @@ def rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description of each transfer that matching, prompts and learned entries use."""
-    return read_table(spark, data_dir, "transfers").select("txn_id", transaction_text().alias("transaction_text"))
+    return read_table(spark, data_dir, "transfers").select(
+        "txn_id", transaction_text().alias("transaction_text")
+    )
 
 
 def embed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,9 @@ def escalation_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the request for each transfer chosen for a call to an outbox, and return the requests."""
     text = prompt(read_table(spark, data_dir, "typologies"))
-    return publish(to_requests(_chosen_calls(spark, data_dir)).withColumn("prompt", text), fresh_path(spark, "outbox"))
+    return publish(
+        to_requests(_chosen_calls(spark, data_dir)).withColumn("prompt", text), fresh_path(spark, "outbox")
+    )
 
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:

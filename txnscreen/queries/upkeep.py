@@ -14,7 +14,7 @@ _ENTRY_CONTENT = ("document", "typology", "risk_level", "entry_source")
 
 
 def load_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that remain once a store with the folder's knowledge base is reloaded from the catalogue."""
+    """The entries that remain once the folder's knowledge base is reloaded from the catalogue."""
     store = empty_store(spark)
     store.knowledge_base.replace(read_table(spark, data_dir, "kb_entries"))
     knowledge.load_catalogue(store, read_table(spark, data_dir, "typologies"))
@@ -25,7 +25,9 @@ def append_learned_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that the usable answers in the gateway's log add to the folder's knowledge base."""
     store = empty_store(spark)
     knowledge.import_entries(store, read_table(spark, data_dir, "kb_entries"))
-    knowledge.learn_from_call_log(store, read_table(spark, data_dir, "model_calls"), read_table(spark, data_dir, "transfers"))
+    knowledge.learn_from_call_log(
+        store, read_table(spark, data_dir, "model_calls"), read_table(spark, data_dir, "transfers")
+    )
     added = store.knowledge_base.read().filter(F.col("call_id").isNotNull())
     return added.select("entry_id", "call_id", F.col("learned_from").alias("txn_id"), *_ENTRY_CONTENT)
 
@@ -41,16 +43,24 @@ def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current decisions after a new screening of the transfers is merged into it."""
     current = empty_store(spark).table("current_decisions", key=["txn_id"])
-    current.replace(current_decisions(read_table(spark, data_dir, "transaction_results")).select("txn_id", *DECISION_COLUMNS))
+    current.replace(
+        current_decisions(
+            read_table(spark, data_dir, "transaction_results")
+        ).select("txn_id", *DECISION_COLUMNS)
+    )
     return maintenance.merge_decisions(current, screen_frozen(spark, data_dir))
 
 
 def retry_failed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decisions whose call failed, repaired where the gateway's log has an answer."""
-    return maintenance.repair_failed_calls(results_store(spark, data_dir), read_table(spark, data_dir, "model_calls"))
+    return maintenance.repair_failed_calls(
+        results_store(spark, data_dir), read_table(spark, data_dir, "model_calls")
+    )
 
 
 def rematch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decisions left over the call limit, matched again without any new call."""
     vectors = read_table(spark, data_dir, "transfer_vectors")
-    return maintenance.rematch_backlog(results_store(spark, data_dir), vectors, stored_matcher(spark, data_dir))
+    return maintenance.rematch_backlog(
+        results_store(spark, data_dir), vectors, stored_matcher(spark, data_dir)
+    )

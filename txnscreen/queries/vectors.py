@@ -29,7 +29,9 @@ def entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_entry_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An entry near each encoded transfer, found by searching only part of the knowledge base."""
-    return approximate.nearest_entry(read_table(spark, data_dir, "transfer_vectors"), read_table(spark, data_dir, "kb_entries"))
+    return approximate.nearest_entry(
+        read_table(spark, data_dir, "transfer_vectors"), read_table(spark, data_dir, "kb_entries")
+    )
 
 
 def similar_cases_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def risk_profiles(results: DataFrame) -> DataFrame:
 
 
 def bank_corridors(transfers: DataFrame) -> DataFrame:
-    """For each pair of banks and currency in which a rule flags money: how much, and what share of transfers."""
+    """For each pair of banks and currency with rule-flagged money: its sum and its share of transfers."""
     corridor = ["from_bank", "to_bank", "payment_currency"]
     flagged, amount = rules.raises_alert(rules.first_rule()), F.col("amount_paid")
     counts = (
@@ -54,7 +54,9 @@ def bank_corridors(transfers: DataFrame) -> DataFrame:
             F.count("*").alias("transfer_count"),
             F.count_if(flagged).alias("flagged"),
             percent(F.count_if(flagged), F.count("*")).alias("flagged_pct"),
-            F.sum(F.when(flagged & is_finite(amount) & (amount > 0), amount).otherwise(0.0)).alias("flagged_paid"),
+            F.sum(
+                F.when(flagged & is_finite(amount) & (amount > 0), amount).otherwise(0.0)
+            ).alias("flagged_paid"),
         )
     )
     return counts.filter(F.col("flagged") > 0)
@@ -77,5 +79,8 @@ def flagged_senders(transfers: DataFrame) -> DataFrame:
     return (
         daily.withColumn("period_label", labels)
         .groupBy("typology", "period_label")
-        .agg(F.sum("alert_count").alias("alert_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("senders"))
+        .agg(
+            F.sum("alert_count").alias("alert_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("senders"),
+        )
     )

@@ -23,7 +23,9 @@ def resent_transfers(transfers: DataFrame) -> DataFrame:
     keyed = transfers.filter(" AND ".join(f"{name} IS NOT NULL" for name in _IDENTIFYING)).select(
         "txn_id", F.xxhash64(payment).alias("digest"), payment.alias("payment")
     )
-    groups = keyed.groupBy("digest", "payment").agg(F.min("txn_id").alias("original_txn_id"), F.count("*").alias("copies"))
+    groups = keyed.groupBy("digest", "payment").agg(
+        F.min("txn_id").alias("original_txn_id"), F.count("*").alias("copies")
+    )
     return (
         keyed.join(materialize(groups.filter(F.col("copies") > 1)), ["digest", "payment"])
         .filter(F.col("txn_id") != F.col("original_txn_id"))
@@ -36,19 +38,33 @@ def changed_decisions(results: DataFrame) -> DataFrame:
 
     Statuses compare in any case. `cleared` marks those that were flagged at first and are clean now.
     """
-    verdict = F.struct(F.upper("detection_status").alias("status"), "typology", "risk_level", is_flagged().alias("flagged"))
-    repeated = results.groupBy("txn_id").agg(F.count("*").alias("times_stored")).filter(F.col("times_stored") > 1)
+    verdict = F.struct(
+        F.upper("detection_status").alias("status"), "typology", "risk_level", is_flagged().alias("flagged")
+    )
+    repeated = (
+        results.groupBy("txn_id")
+        .agg(F.count("*").alias("times_stored"))
+        .filter(F.col("times_stored") > 1)
+    )
     ends = (
         results.join(materialize(repeated), "txn_id")
         .groupBy("txn_id", "times_stored")
         .agg(F.min_by(verdict, "result_id").alias("first"), F.max_by(verdict, "result_id").alias("latest"))
     )
-    shown = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "latest") for name in ("status", "typology", "risk_level")]
+    shown = [
+        F.col(end)[name].alias(f"{end}_{name}")
+        for end in ("first", "latest")
+        for name in ("status", "typology", "risk_level")
+    ]
     cleared = F.col("first.flagged") & ~F.col("latest.flagged")
-    return ends.filter(F.col("first") != F.col("latest")).select("txn_id", "times_stored", *shown, cleared.alias("cleared"))
+    return ends.filter(F.col("first") != F.col("latest")).select(
+        "txn_id", "times_stored", *shown, cleared.alias("cleared")
+    )
 
 
-def redundant_entries(kb_entries: DataFrame, min_similarity: float = 0.9, dimensions: int = DIMENSIONS) -> DataFrame:
+def redundant_entries(
+    kb_entries: DataFrame, min_similarity: float = 0.9, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Entries that nearly repeat an older one, with the most similar such entry.
 
     They slow every search and add little. Where the two typologies differ, which `conflicts` marks, the

@@ -60,12 +60,16 @@ def escalated_reasoning(results: DataFrame, result_id: int | None = None) -> Dat
     """The model's reasoning for all escalated decisions, or for the one with `result_id`."""
     wanted = is_escalated() if result_id is None else is_escalated() & (F.col("result_id") == result_id)
     reasoning = F.when(F.col("llm_reasoning") != "", F.col("llm_reasoning")).otherwise(NO_REASONING)
-    return results.filter(wanted).select("result_id", "txn_id", "detection_status", reasoning.alias("reasoning"))
+    return results.filter(wanted).select(
+        "result_id", "txn_id", "detection_status", reasoning.alias("reasoning")
+    )
 
 
 def filter_options(results: DataFrame) -> DataFrame:
     """The values on offer for each facet, in code point order."""
-    values = results.select(*FACETS).unpivot([], list(FACETS), "column_name", "option_value").dropna().distinct()
+    values = results.select(*FACETS).unpivot(
+        [], list(FACETS), "column_name", "option_value"
+    ).dropna().distinct()
     ordered = with_position(values, "list_order", order_by=["option_value"], partition_by=["column_name"])
     return ordered.withColumn("list_order", F.col("list_order").cast("int"))
 
@@ -76,7 +80,9 @@ def selection_counts(results: DataFrame, selections: DataFrame) -> DataFrame:
     No decision is tested against a selection. Decisions are counted once per combination of facet
     values, with null for "any", and each selection looks up the combinations that it names.
     """
-    exact = results.groupBy(*FACETS).agg(F.count("*").alias("shown"), F.count_if(is_escalated()).alias("shown_escalated"))
+    exact = results.groupBy(*FACETS).agg(
+        F.count("*").alias("shown"), F.count_if(is_escalated()).alias("shown_escalated")
+    )
     sums = [F.sum(name).alias(name) for name in ("shown", "shown_escalated")]
     anything = F.array(F.lit(None).cast("string"))
     offered, named = exact, selections
@@ -86,7 +92,9 @@ def selection_counts(results: DataFrame, selections: DataFrame) -> DataFrame:
         named = named.withColumn(column, F.explode(chosen))
 
     combination = F.struct(*FACETS).alias("combination")
-    counts = named.select("filter_id", combination).join(offered.groupBy(combination).agg(*sums), "combination")
+    counts = named.select("filter_id", combination).join(
+        offered.groupBy(combination).agg(*sums), "combination"
+    )
     return (
         selections.join(counts.groupBy("filter_id").agg(*sums), "filter_id", "left")
         .fillna(0, ["shown", "shown_escalated"])

@@ -31,7 +31,9 @@ def reply_quality(model_calls: DataFrame, typologies: DataFrame) -> DataFrame:
     """Per model and day: failures, unknowns, answers fit to learn, and answers that ignore the menu."""
     odd_risk = ~F.col("risk_level").isin(*RISK_LEVELS)
     calls = each_call_once(
-        parsed_calls(model_calls), "model_name", _call_date(), "outcome", "typology", odd_risk.alias("odd_risk")
+        parsed_calls(
+            model_calls
+        ), "model_name", _call_date(), "outcome", "typology", odd_risk.alias("odd_risk")
     )
     menu = typologies.select("typology", F.lit(True).alias("on_menu")).distinct()
     outcome = F.col("outcome")
@@ -68,7 +70,9 @@ def token_cost(
         )
     )
     millionths = F.col("prompt_tokens") * prompt_price_usd + F.col("completion_tokens") * completion_price_usd
-    return daily.withColumns({"token_cost": millionths / 1e6, "flat_cost": F.col("call_count") * flat_price_usd})
+    return daily.withColumns(
+        {"token_cost": millionths / 1e6, "flat_cost": F.col("call_count") * flat_price_usd}
+    )
 
 
 def rate_limit_breaches(model_calls: DataFrame, limit: int = REQUESTS_PER_MINUTE) -> DataFrame:
@@ -80,11 +84,15 @@ def rate_limit_breaches(model_calls: DataFrame, limit: int = REQUESTS_PER_MINUTE
     calls = each_call_once(model_calls, "model_name", "called_at")
     enters, leaves = F.col("called_at"), F.col("called_at") + seconds(60)
     changes = (
-        calls.select("model_name", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("called_at", "change"))
+        calls.select(
+            "model_name", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("called_at", "change")
+        )
         .groupBy("model_name", "called_at")
         .agg(F.sum("change").alias("calls_in_minute"))
     )
-    load = accumulate(changes, {"calls_in_minute": F.sum}, order_by=["called_at"], partition_by=["model_name"])
+    load = accumulate(
+        changes, {"calls_in_minute": F.sum}, order_by=["called_at"], partition_by=["model_name"]
+    )
     breaches = calls.join(load.filter(F.col("calls_in_minute") > limit), ["model_name", "called_at"])
     return breaches.select("call_id", "model_name", "called_at", "calls_in_minute")
 
@@ -94,21 +102,31 @@ def quota_tiers(
 ) -> DataFrame:
     """Per day, the calls that fit the main model's token quota, the fallback model's, or neither."""
     tokens = _tokens("prompt_tokens") + _tokens("completion_tokens")
-    calls = each_call_once(model_calls, "called_at", _call_date(), tokens.alias("tokens"), tokens.alias("used"))
-    running = accumulate(calls, {"used": F.sum}, order_by=["called_at", "call_id"], partition_by=["call_date"])
+    calls = each_call_once(
+        model_calls, "called_at", _call_date(), tokens.alias("tokens"), tokens.alias("used")
+    )
+    running = accumulate(
+        calls, {"used": F.sum}, order_by=["called_at", "call_id"], partition_by=["call_date"]
+    )
     used = F.col("used")
     tier = F.when(used <= primary_quota, "primary").when(used <= primary_quota + fallback_quota, "fallback")
     return running.groupBy("call_date", tier.otherwise("deferred").alias("tier")).agg(
-        F.count("*").alias("call_count"), F.sum("tokens").alias("tokens"), F.min("called_at").alias("first_called_at")
+        F.count("*").alias("call_count"), F.sum("tokens").alias("tokens"), F.min("called_at").alias(
+            "first_called_at"
+        )
     )
 
 
 def outages(model_calls: DataFrame, min_failures: int = 5) -> DataFrame:
-    """Unbroken runs of failed calls to one model, as when its quota is used up, with the transfers affected."""
+    """Unbroken runs of failed calls to one model, as when its quota is used up."""
     failed = F.col("reply").isNull()
-    calls = each_call_once(model_calls, "model_name", "called_at", "txn_id", "error_text", failed.alias("failed"))
+    calls = each_call_once(
+        model_calls, "model_name", "called_at", "txn_id", "error_text", failed.alias("failed")
+    )
     counted = calls.withColumn("answers_before", (~F.col("failed")).cast("int"))
-    running = accumulate(counted, {"answers_before": F.sum}, ["called_at", "call_id"], partition_by=["model_name"])
+    running = accumulate(
+        counted, {"answers_before": F.sum}, ["called_at", "call_id"], partition_by=["model_name"]
+    )
     runs = (
         running.filter("failed")
         .groupBy("model_name", "answers_before")

@@ -49,7 +49,11 @@ def risk_distribution(results: DataFrame) -> DataFrame:
 
 def typology_counts(results: DataFrame) -> DataFrame:
     """The typologies by falling count. The model may invent any number of them."""
-    counts = results.filter(F.col("typology") != "").groupBy("typology").agg(F.count("*").alias("result_count"))
+    counts = (
+        results.filter(F.col("typology") != "")
+        .groupBy("typology")
+        .agg(F.count("*").alias("result_count"))
+    )
     ranked = with_position(counts, "list_order", order_by=[F.desc("result_count"), "typology"])
     return ranked.withColumn("list_order", F.col("list_order").cast("int"))
 
@@ -57,7 +61,10 @@ def typology_counts(results: DataFrame) -> DataFrame:
 def rule_trigger_counts(results: DataFrame, phrases: Sequence[str] = RULE_PHRASES) -> DataFrame:
     """For each phrase, the decisions whose rule text contains it."""
     counts = [
-        F.struct(F.lit(phrase).alias("phrase"), F.count_if(F.col("rule_triggered").contains(phrase)).alias("result_count"))
+        F.struct(
+            F.lit(phrase).alias("phrase"),
+            F.count_if(F.col("rule_triggered").contains(phrase)).alias("result_count"),
+        )
         for phrase in phrases
     ]
     return results.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
@@ -86,12 +93,17 @@ def recent_alerts(results: DataFrame, per_badge: int = 20) -> DataFrame:
 def similarity_quantiles(results: DataFrame, quantile_pcts: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Approximate quantiles of the match scores per status, to judge where the threshold sits."""
     scored = results.filter(
-        F.col("rule_triggered").isNull() & F.col("detection_status").isNotNull() & is_finite(F.col("similarity"))
+        F.col("rule_triggered").isNull()
+        & F.col("detection_status").isNotNull()
+        & is_finite(F.col("similarity"))
     )
     quantiles = F.percentile_approx("similarity", [pct / 100 for pct in quantile_pcts], accuracy=10_000)
     return (
         scored.groupBy(F.upper("detection_status").alias("detection_status"))
-        .agg(F.count("*").alias("result_count"), F.map_from_arrays(F.lit(list(quantile_pcts)), quantiles).alias("by_pct"))
+        .agg(
+            F.count("*").alias("result_count"),
+            F.map_from_arrays(F.lit(list(quantile_pcts)), quantiles).alias("by_pct"),
+        )
         .select("*", F.explode("by_pct").alias("quantile_pct", "similarity"))
         .select("detection_status", "quantile_pct", "result_count", "similarity")
     )

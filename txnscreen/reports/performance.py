@@ -83,7 +83,9 @@ def cumulative_savings(batch_log: DataFrame, pricing: Pricing = DEFAULT_PRICING)
         F.col("total_transactions").alias("transfers_so_far"),
         F.col("llm_escalated").alias("calls_so_far"),
     )
-    running = accumulate(counts, {"transfers_so_far": F.sum, "calls_so_far": F.sum}, ["run_timestamp", "log_id"])
+    running = accumulate(
+        counts, {"transfers_so_far": F.sum, "calls_so_far": F.sum}, ["run_timestamp", "log_id"]
+    )
     transfers, calls = F.col("transfers_so_far"), F.col("calls_so_far")
     return running.select(
         "*",
@@ -122,6 +124,8 @@ def reconcile(batch_log: DataFrame, results: DataFrame) -> DataFrame:
     return (
         logged.join(stored, batch, "full")
         .fillna(0, ["log_rows", "stored_rows", "stored_transfers"])
-        .select(*batch, finding.alias("finding"), "log_rows", "logged_total", "stored_rows", "stored_transfers")
+        .select(
+            *batch, finding.alias("finding"), "log_rows", "logged_total", "stored_rows", "stored_transfers"
+        )
         .filter(F.col("finding").isNotNull())
     )

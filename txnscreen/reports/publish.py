@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame
 
 from txnscreen.reports import overview, performance
-from txnscreen.sources.parquet_table import ParquetTable
-
-
-def publish(rows: DataFrame, folder: str) -> DataFrame:
-    """Make `rows` the current content of the table in `folder`, and return them as read back."""
-    table = ParquetTable(rows.sparkSession, folder)
-    table.replace(rows)
-    return table.read()
+from txnscreen.sources.parquet_table import publish
 
 
 def publish_overview(results: DataFrame, report_dir: str) -> DataFrame:
-    """Write totals, risk distribution and typology counts. Returns the totals, which say if the store is empty."""
+    """Write totals, risk distribution and typology counts, and return the totals with `store_is_empty`."""
     publish(overview.risk_distribution(results), f"{report_dir}/risk_distribution")
     publish(overview.typology_counts(results), f"{report_dir}/typology_counts")
-    return publish(overview.totals(results).selectExpr("*", "total = 0 AS store_is_empty"), f"{report_dir}/overview")
+    return publish(
+        overview.totals(results).selectExpr("*", "total = 0 AS store_is_empty"), f"{report_dir}/overview"
+    )
 
 
 def publish_performance(

@@ -17,7 +17,9 @@ def rule_overlap(transfers: DataFrame) -> DataFrame:
     """How often each rule holds, by the rule that takes the transfer."""
     combinations = transfers.groupBy(rules.holding_rules().alias("holding")).count()
     return (
-        combinations.select(F.explode("holding").alias("rule_no"), F.array_min("holding").alias("winning_rule_no"), "count")
+        combinations.select(
+            F.explode("holding").alias("rule_no"), F.array_min("holding").alias("winning_rule_no"), "count"
+        )
         .dropna()
         .groupBy("rule_no", "winning_rule_no")
         .agg(F.sum("count").alias("transfer_count"))
@@ -30,7 +32,7 @@ def threshold_sweep(
     call_limits: Sequence[int] = (15, CALL_LIMIT, 50),
     price_usd: float = PRICE_PER_CALL_USD,
 ) -> DataFrame:
-    """Matches, calls, backlog and cost for each threshold and call limit, from one pass over matched batches."""
+    """Matches, calls, backlog and cost for each threshold and call limit, from one pass over `matched`."""
     per_batch = matched.groupBy("batch_number").agg(
         F.count_if(F.col("rule_no").isNull()).alias("undecided"),
         *(F.count_if(is_weak(pct / 100)).alias(f"weak_{pct}") for pct in threshold_pcts),
@@ -51,7 +53,9 @@ def threshold_sweep(
     return swept.withColumns({"over_cap": F.col("escalated") - calls, "actual_cost": calls * price_usd})
 
 
-def learning_gain(decisions: DataFrame, call_limit: int = CALL_LIMIT, price_usd: float = PRICE_PER_CALL_USD) -> DataFrame:
+def learning_gain(
+    decisions: DataFrame, call_limit: int = CALL_LIMIT, price_usd: float = PRICE_PER_CALL_USD
+) -> DataFrame:
     """Calls per batch with and without learning, and the money saved so far.
 
     The decisions of a learning cascade are enough: `weak_at_start` tells what a frozen one would have done.
@@ -78,5 +82,8 @@ def detection_quality(decisions: DataFrame) -> DataFrame:
     )
     # There is one route per rule and per status, so they fit in one row beside their total.
     with_total = routes.agg(F.collect_list(F.struct("*")).alias("routes"), F.sum("laundering").alias("total"))
-    rates = {"hit_rate": F.try_divide("laundering", "labelled"), "recall_share": F.try_divide("laundering", "total")}
+    rates = {
+        "hit_rate": F.try_divide("laundering", "labelled"),
+        "recall_share": F.try_divide("laundering", "total"),
+    }
     return with_total.select(F.inline("routes"), "total").withColumns(rates).drop("total")

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscreen.filesystem import Folder
 
 # Scratch tables are read only a few times, so writing them fast matters more than writing them small.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def shared_root(spark: SparkSession) -> str:

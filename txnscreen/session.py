@@ -10,8 +10,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot key of a join even where a following aggregation then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression slows down building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run repeats some hundred generated classes for every commit, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -28,7 +28,9 @@ class ChatClient:
             "max_tokens": self.max_tokens,
             "temperature": self.temperature,
         }
-        request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+        request = urllib.request.Request(
+            self.url, json.dumps(body).encode(), {"Content-Type": "application/json"}
+        )
         if key := os.environ.get(self.key_variable):
             request.add_unredirected_header("Authorization", f"Bearer {key.strip()}")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:

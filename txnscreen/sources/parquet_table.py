@@ -35,7 +35,9 @@ class ParquetTable:
         columns: The declared columns as a DDL string. With them, a missing table reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), columns: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), columns: str | None = None
+    ) -> None:
         self.path = path
         self._spark = spark
         self._key = list(key)
@@ -154,3 +156,10 @@ class ParquetTable:
             rows.write.parquet(f"{self.path}/{change}")
         self._folder.write(f"{change}/{_SCHEMA_FILE}", schema.json().encode())
         self._folder.write(f"{change}/{_MARKER}", b"")
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the content of the table in `path`, and return them as read back."""
+    table = ParquetTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()

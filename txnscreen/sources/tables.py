@@ -57,9 +57,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     if missing_ok and not Folder(spark, path).exists():
         return spark.createDataFrame([], SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits, before costly work per row. Others are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

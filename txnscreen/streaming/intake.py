@@ -8,13 +8,13 @@ from txnscreen.filesystem import Folder
 from txnscreen.functions.decisions import is_escalated
 from txnscreen.functions.descriptions import transaction_text
 from txnscreen.operators.matching import Matcher, decision_before_model, describe_undecided
+from txnscreen.operators.partitioning import spread
 from txnscreen.plans.screening import ScreeningRun
 from txnscreen.scratch import materialize
 from txnscreen.settings import MATCH_THRESHOLD
 from txnscreen.sources.feed import Feed, FeedFormat, load_files, number_lines
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
-from txnscreen.sources.tables import spread
 from txnscreen.streaming.runtime import start
 
 # Lines without ids of their own get them from a range per arrival, so a replay gives the same ones.
@@ -32,7 +32,9 @@ def start_ingest(
         store.transfers.append(feed.transfers(), tag=f"arrival-{arrival_no}")
 
     Folder(store.spark, input_dir).create()
-    return start(load_files(store.spark.readStream, input_dir, feed_format), store, "ingest", ingest, interval)
+    return start(
+        load_files(store.spark.readStream, input_dir, feed_format), store, "ingest", ingest, interval
+    )
 
 
 def first_decisions(store: Store) -> ParquetTable:
@@ -46,7 +48,11 @@ def model_queue(store: Store) -> ParquetTable:
 
 
 def start_screening(
-    transfers: DataFrame, store: Store, matcher: Matcher, threshold: float = MATCH_THRESHOLD, interval: str | None = None
+    transfers: DataFrame,
+    store: Store,
+    matcher: Matcher,
+    threshold: float = MATCH_THRESHOLD,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Decide arriving transfers, in any order, against fixed entries, and queue the weak matches."""
     decision = decision_before_model(threshold)
@@ -54,7 +60,9 @@ def start_screening(
     def screen(arrival: DataFrame, arrival_no: int) -> None:
         matched = matcher.match(describe_undecided(spread(arrival)))
         decided = materialize(matched.withColumns(decision).select(*arrival.columns, *decision))
-        requests = decided.filter(is_escalated()).select("txn_id", transaction_text().alias("transaction_text"), "similarity")
+        requests = decided.filter(is_escalated()).select(
+            "txn_id", transaction_text().alias("transaction_text"), "similarity"
+        )
         first_decisions(store).append(decided, tag=f"arrival-{arrival_no}")
         model_queue(store).append(requests, tag=f"arrival-{arrival_no}")
 

@@ -12,7 +12,7 @@ from txnscreen.reports.overview import total_columns
 from txnscreen.scratch import materialize
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
-from txnscreen.streaming.runtime import start
+from txnscreen.streaming.runtime import compact_when_due, start, upsert_into
 
 
 def risk_counts(store: Store) -> ParquetTable:
@@ -44,7 +44,7 @@ def structuring_alerts(store: Store) -> ParquetTable:
 def start_overview(results: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the overview's counters per risk level in `risk_counts`; a missing level counts as 'Unknown'."""
     counts = results.fillna({"risk_level": "Unknown"}).groupBy("risk_level").agg(*total_columns())
-    return start(counts, store, "overview", lambda changed, _: risk_counts(store).upsert(changed), interval)
+    return start(counts, store, "overview", upsert_into(risk_counts(store)), interval)
 
 
 def start_hourly_alerts(transfers: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -57,10 +57,12 @@ def start_hourly_alerts(transfers: DataFrame, store: Store, interval: str | None
         .groupBy(hour_start(F.col("ts")).alias("hour_start"), "typology")
         .agg(F.count("*").alias("alert_count"), F.min("txn_id").alias("first_txn_id"))
     )
-    return start(counts, store, "hourly_alerts", lambda changed, _: hourly_alerts(store).upsert(changed), interval)
+    return start(counts, store, "hourly_alerts", upsert_into(hourly_alerts(store)), interval)
 
 
-def start_verdicts(transfers: DataFrame, model_calls: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_verdicts(
+    transfers: DataFrame, model_calls: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep each transfer's latest answer, or its latest failure if it has no answer, in `verdicts`.
 
     Either side may come first, by any delay. Instead of joining the streams, both are folded into one
@@ -68,7 +70,9 @@ def start_verdicts(transfers: DataFrame, model_calls: DataFrame, store: Store, i
     expired, so a long-lived job should run with the RocksDB state store.
     """
     ranked_call = F.struct(
-        F.col("reply").isNotNull().alias("answered"), "called_at", "call_id", "detection_status", "typology", "risk_level"
+        F.col("reply").isNotNull().alias(
+            "answered"
+        ), "called_at", "call_id", "detection_status", "typology", "risk_level"
     )
     calls = model_calls.withColumns(answer_columns()).select("txn_id", "call_id", ranked_call.alias("call"))
     payments = transfers.select("txn_id", F.struct("from_bank", "from_account", "ts").alias("transfer"))
@@ -76,12 +80,16 @@ def start_verdicts(transfers: DataFrame, model_calls: DataFrame, store: Store, i
         calls.dropDuplicates(["call_id"])
         .unionByName(payments, allowMissingColumns=True)
         .groupBy("txn_id")
-        .agg(F.max("transfer").alias("transfer"), F.count("call_id").alias("call_count"), F.max("call").alias("call"))
+        .agg(
+            F.max("transfer").alias("transfer"),
+            F.count("call_id").alias("call_count"),
+            F.max("call").alias("call"),
+        )
         .dropna(subset=["transfer", "call"])
         .select("txn_id", "transfer.*", "call_count", "call.*")
         .drop("answered", "called_at")
     )
-    return start(current, store, "verdicts", lambda changed, _: verdicts(store).upsert(changed), interval)
+    return start(current, store, "verdicts", upsert_into(verdicts(store)), interval)
 
 
 def start_structuring(transfers: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -95,9 +103,14 @@ def start_structuring(transfers: DataFrame, store: Store, interval: str | None =
     def revise(arrival: DataFrame, arrival_no: int) -> None:
         news = materialize(structured_activity(arrival))
         activity.append(news, tag=f"arrival-{arrival_no}")
-        senders = news.select(*SENDER).distinct()
+        senders = materialize(news.select(*SENDER).distinct())
         bursts = materialize(bursts_in(activity.read().join(senders, SENDER, "left_semi")))
-        superseded = alerts.read().join(senders, SENDER, "left_semi").join(bursts, [*SENDER, "first_ts"], "left_anti")
+        superseded = (
+            alerts.read()
+            .join(senders, SENDER, "left_semi")
+            .join(bursts, [*SENDER, "first_ts"], "left_anti")
+        )
         alerts.upsert(bursts, removed_keys=superseded)
+        compact_when_due(arrival_no, activity, alerts)
 
     return start(transfers, store, "structuring", revise, interval)

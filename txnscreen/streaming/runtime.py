@@ -7,19 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnscreen.filesystem import Folder
 from txnscreen.scratch import scratch_scope
+from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
 from txnscreen.sources.tables import SCHEMAS
 
+ArrivalHandler = Callable[[DataFrame, int], None]
+
+ARRIVALS_PER_COMPACTION = 100
+
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_arrival: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared schema of `table`."""
     Folder(spark, folder).create()
     reader = spark.readStream.schema(SCHEMAS[table])
-    return (reader.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else reader).parquet(folder)
+    return (
+        reader.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else reader
+    ).parquet(folder)
 
 
 def start(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame, store: Store, name: str, handle: ArrivalHandler, interval: str | None
 ) -> StreamingQuery:
     """Hand the new or changed rows of each arrival, and its number, to `handle`.
 
@@ -30,6 +37,25 @@ def start(
         with scratch_scope(store.spark):
             handle(rows, arrival_no)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/streams/{name}")
+    writer = stream.writeStream.outputMode("update").option(
+        "checkpointLocation", f"{store.root}/streams/{name}"
+    )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(handle_arrival).start()
+
+
+def compact_when_due(arrival_no: int, *tables: ParquetTable) -> None:
+    """Now and then fold the small changes of many arrivals together, so that reading stays cheap."""
+    if (arrival_no + 1) % ARRIVALS_PER_COMPACTION == 0:
+        for table in tables:
+            table.compact()
+
+
+def upsert_into(table: ParquetTable) -> ArrivalHandler:
+    """A handler for aggregations. They emit new totals rather than increments, so a replay is harmless."""
+
+    def upsert(changed: DataFrame, arrival_no: int) -> None:
+        table.upsert(changed)
+        compact_when_due(arrival_no, table)
+
+    return upsert
