@@ -42,21 +42,8 @@ HEADERS = [
     'Payment Format,"Open, end',
 ]
 ODD_FIELDS = [
-    *[
-        "",
-        " ",
-        '""',
-        '"a,b"',
-        '"say ""hi"""',
-        'mid"dle',
-        '"open',
-        '"shut"x',
-        ' "late"',
-        "NaN",
-        "Infinity",
-        "1d",
-        "0x10",
-    ],
+    *["", " ", '""', '"a,b"', '"say ""hi"""', 'mid"dle', '"open', '"shut"x', ' "late"'],
+    *["NaN", "Infinity", "1d", "0x10"],
     *[" 12.5 ", "+.5", "5.", ".", "1.5e4", "1e", "1e999", "١٢", "000", "0A", "1\t", "01", "2", '"1"', "9500"],
     *["2026/02/30 10:00", "2026/03/01 24:00", "2026/3/1 10:00", "2026/03/01 10:00 ", "0000/01/01 00:00"],
 ]

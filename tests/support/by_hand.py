@@ -64,10 +64,8 @@ def answer(logged: dict) -> dict:
     lines = (text or "").strip(WHITE_SPACE).split("\n")
 
     def tagged(tag, default):
-        return [
-            default,
-            *(line.replace(tag, "").strip(WHITE_SPACE) for line in lines if line.startswith(tag)),
-        ][-1]
+        found = [line for line in lines if line.startswith(tag)]
+        return found[-1].replace(tag, "").strip(WHITE_SPACE) if found else default
 
     failure = f"LLM call failed: {logged.get('error_text') or ''}"
     return {

@@ -23,16 +23,14 @@ def test_words_are_runs_of_ascii_letters_and_digits(texts):
         if text is None:
             assert embedding is None
         else:
-            assert (
-                list(zip(embedding["words"], embedding["word_counts"]))
-                == sorted(by_hand.word_counts(text).items())
-            )
+            counted = list(zip(embedding["words"], embedding["word_counts"]))
+            assert counted == sorted(by_hand.word_counts(text).items())
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=5), st.lists(TEXTS, min_size=1, max_size=5))
 def test_similarity_is_the_cosine_of_word_counts(queries, entries):
-    scores = WORD_COUNTS.similarities(count_words(pa.array(queries)), count_words(pa.array(entries)))
+    scores = WORD_COUNTS.similarities(pa.array(queries), count_words(pa.array(entries)))
     expected = [
         [by_hand.cosine(by_hand.word_counts(query), by_hand.word_counts(entry)) for entry in entries]
         for query in queries
@@ -42,7 +40,7 @@ def test_similarity_is_the_cosine_of_word_counts(queries, entries):
 
 def test_texts_with_more_words_than_one_tile_are_compared_whole():
     words = [f"w{number}" for number in range(10_000)]
-    whole, end = count_words(pa.array([" ".join(words)])), count_words(pa.array([" ".join(words[3600:])]))
+    whole, end = pa.array([" ".join(words)]), count_words(pa.array([" ".join(words[3600:])]))
     assert WORD_COUNTS.similarities(whole, end)[0, 0] == pytest.approx(0.8)
 
 

@@ -28,16 +28,12 @@ def test_score_ranks_held_out_laundering_high_without_seeing_its_labels(spark, s
     )
     roc_auc = (np.sign(np.subtract.outer(bad, good)).mean() + 1) / 2
     assert roc_auc >= 0.75
-    assert (
-        values(ParquetTable(spark, f"{tmp_path}/first/quality").read(), "roc_auc") == [pytest.approx(roc_auc)]
-    )
+    quality = ParquetTable(spark, f"{tmp_path}/first/quality").read()
+    assert values(quality, "roc_auc") == [pytest.approx(roc_auc)]
 
-    flipped = transfers.withColumn(
-        "is_laundering", F.when(is_held_out("ts", HELD_OUT_FROM), 1 - label).otherwise(label)
-    )
-    assert_same_rows(
-        laundering_score.learn_and_score(flipped.repartition(5), HELD_OUT_FROM, f"{tmp_path}/second"), scores
-    )
+    misleading = F.when(is_held_out("ts", HELD_OUT_FROM), 1 - label).otherwise(label)
+    flipped = transfers.withColumn("is_laundering", misleading).repartition(5)
+    assert_same_rows(laundering_score.learn_and_score(flipped, HELD_OUT_FROM, f"{tmp_path}/second"), scores)
 
 
 def test_every_transfer_gets_a_score(spark, data_dir):
@@ -47,11 +43,8 @@ def test_every_transfer_gets_a_score(spark, data_dir):
 
 
 def test_typology_is_predicted_for_most_held_out_transfers(spark, sample_dir):
-    judged = [
-        row
-        for row in as_dicts(learned_models.learn_typology(spark, sample_dir))
-        if row["held_out"] and row["label"]
-    ]
+    rows = as_dicts(learned_models.learn_typology(spark, sample_dir))
+    judged = [row for row in rows if row["held_out"] and row["label"]]
     assert np.mean([row["predicted"] == row["label"] for row in judged]) >= 0.55
 
 
@@ -59,12 +52,8 @@ def test_predictions_are_training_labels(spark, data_dir):
     rows = as_dicts(learned_models.learn_typology(spark, data_dir))
 
     menu = values(stored_rows(data_dir, "typologies"), "typology")
-    said = {
-        txn_id: name
-        for _, txn_id, name in reversed(
-            values(sql_rows("parse_replies", data_dir), "call_id", "txn_id", "typology")
-        )
-    }
+    answers = values(sql_rows("parse_replies", data_dir), "call_id", "txn_id", "typology")
+    said = {txn_id: name for _, txn_id, name in reversed(answers)}
     encoded = values(sql_rows("usable_vectors", data_dir), "txn_id")
     assert values(rows, "txn_id", "label") == [
         (txn_id, said[txn_id] if said.get(txn_id) in menu else None) for txn_id in encoded
@@ -82,16 +71,12 @@ def test_classifier_copes_with_one_label_or_none(spark, tmp_path, label):
     labelled = frame(
         spark, "txn_id bigint, encoded_at timestamp_ntz, embedding array<float>, label string", rows
     )
-    assert (
-        values(typology_classifier.learn_and_predict(labelled, HELD_OUT_FROM, str(tmp_path)), "predicted")
-        == [label, label]
-    )
+    predictions = typology_classifier.learn_and_predict(labelled, HELD_OUT_FROM, str(tmp_path))
+    assert values(predictions, "predicted") == [label, label]
 
 
 def test_clusters_are_tight_numbered_in_order_and_have_one_example(spark, data_dir):
-    rows = sorted(
-        as_dicts(learned_models.cluster_novel_transfers(spark, data_dir)), key=lambda row: row["txn_id"]
-    )
+    rows = as_dicts(learned_models.cluster_novel_transfers(spark, data_dir).orderBy("txn_id"))
 
     unmatched = [
         row for row in sql_rows("nearest_entry", data_dir) if row["detection_status"] == "LLM_ESCALATION"
@@ -103,14 +88,11 @@ def test_clusters_are_tight_numbered_in_order_and_have_one_example(spark, data_d
         row["txn_id"]: row["embedding"]
         for row in by_hand.usable_vectors(stored_rows(data_dir, "transfer_vectors"))
     }
-    points, cluster = (
-        np.array([vectors[row["txn_id"]] for row in rows]),
-        np.array([row["cluster_no"] - 1 for row in rows]),
-    )
+    points = np.array([vectors[row["txn_id"]] for row in rows])
+    cluster = np.array([row["cluster_no"] - 1 for row in rows])
     assert list(dict.fromkeys(cluster)) == list(range(8))
-    distances = (
-        (points[:, None] - [points[cluster == number].mean(axis=0) for number in range(8)]) ** 2
-    ).sum(axis=2)
+    centres = [points[cluster == number].mean(axis=0) for number in range(8)]
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(rows)), cluster]
     np.testing.assert_allclose([row["distance_sq"] for row in rows], own, atol=1e-12)
     assert np.mean(own == distances.min(axis=1)) >= 0.95
@@ -135,7 +117,5 @@ def test_few_distinct_vectors_each_get_a_cluster_even_from_a_useless_start(spark
     clusters = novel_clusters.cluster_transfers(frame(spark, "transfer_vectors", rows), str(tmp_path))
 
     assert values(clusters, "txn_id", "cluster_no") == list(enumerate([1, 2, 1, 3, 2]))
-    assert (
-        values(ParquetTable(spark, str(tmp_path)).read(), "cluster_no", "centre")
-        == [(1, [5.0]), (2, [1.0]), (3, [2.0])]
-    )
+    centres = ParquetTable(spark, str(tmp_path)).read()
+    assert values(centres, "cluster_no", "centre") == [(1, [5.0]), (2, [1.0]), (3, [2.0])]

@@ -76,10 +76,8 @@ def test_rematch_updates_the_matched_and_queues_the_rest(spark, awkward_dir):
 
     outcome = maintenance.rematch_backlog(store, vectors, stored_matcher(spark, awkward_dir))
 
-    matched, resolved = (
-        F.col("outcome") == "matched",
-        {"detection_status": "RAG_MATCH", "escalated_to_llm": 0},
-    )
+    matched = F.col("outcome") == "matched"
+    resolved = {"detection_status": "RAG_MATCH", "escalated_to_llm": 0}
     updates = {row["result_id"]: row | resolved for row in as_dicts(outcome.filter(matched))}
     assert updates
     before = stored_rows(awkward_dir, "transaction_results")

@@ -18,10 +18,8 @@ from txnscreen.sources.tables import read_table
 def random_transfers(seed, count, accounts, hours, amounts):
     """Transfers among accounts of which the first few are hubs."""
     draw = random.Random(seed)
-    names, weights = (
-        [f"{number % 3}/N{number}" for number in range(accounts)],
-        [1 / (1 + rank) for rank in range(accounts)],
-    )
+    names = [f"{number % 3}/N{number}" for number in range(accounts)]
+    weights = [1 / (1 + rank) for rank in range(accounts)]
     return [
         transfer(
             txn_id, *draw.choices(names, weights, k=2), draw.choice(amounts), hours=draw.randrange(hours)
@@ -49,15 +47,11 @@ def test_account_keys_tell_apart_and_restore_any_text(spark):
 
 
 def test_tree_search_for_onward_payments_equals_the_plain_join(spark, tmp_path):
-    amounts = (
-        [100 * 0.9**step for step in range(4)]
-        + [float(amount) for amount in range(60, 140)]
-        + [5e-324, 1.7e308]
-    )
+    on_the_edge = [100 * 0.9**step for step in range(4)]
+    amounts = [*on_the_edge, *map(float, range(60, 140)), 5e-324, 1.7e308]
     rows = random_transfers(1, count=3000, accounts=12, hours=900, amounts=amounts)
-    assert_equals_statement(
-        spark, tmp_path, rows, onward.onward_transfers, search=onward.OnwardSearch(max_joined=15, fan_out=4)
-    )
+    search = onward.OnwardSearch(max_joined=15, fan_out=4)
+    assert_equals_statement(spark, tmp_path, rows, onward.onward_transfers, search=search)
 
 
 @pytest.mark.parametrize("busy_from_legs", [1, 25])
@@ -105,9 +99,8 @@ def networks_by_flooding(transfers):
 
 
 def test_flagged_networks(spark, data_dir):
-    assert_same_rows(
-        patterns.flagged_networks(spark, data_dir), networks_by_flooding(stored_rows(data_dir, "transfers"))
-    )
+    found = patterns.flagged_networks(spark, data_dir)
+    assert_same_rows(found, networks_by_flooding(stored_rows(data_dir, "transfers")))
 
 
 def test_networks_found_by_contraction_alone(spark, sample_dir):
@@ -117,7 +110,5 @@ def test_networks_found_by_contraction_alone(spark, sample_dir):
 
 def test_long_path_is_one_component(spark):
     path = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
-    assert (
-        values(connected_components(path, max_edges_in_task=500).groupBy("component").count(), "count")
-        == [3001]
-    )
+    components = connected_components(path, max_edges_in_task=500)
+    assert values(components.groupBy("component").count(), "count") == [3001]

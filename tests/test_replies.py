@@ -28,10 +28,8 @@ def parsed(spark, text, **others):
 )
 def test_fields_come_from_the_last_line_that_starts_with_their_tag(spark, text, fields):
     answer = parsed(spark, text)
-    assert (
-        (answer.detection_status, answer.typology, answer.risk_level, answer.llm_reasoning)
-        == ("LLM_ANALYZED", *fields)
-    )
+    assert answer.detection_status == "LLM_ANALYZED"
+    assert (answer.typology, answer.risk_level, answer.llm_reasoning) == fields
 
 
 def test_failed_call_keeps_its_error(spark):

@@ -69,13 +69,9 @@ def test_explorer_combines_its_conditions_and_omits_missing_columns(spark, awkwa
 
 
 def test_reasoning_can_be_looked_up_by_id(spark):
-    results = frame(
-        spark, "transaction_results", [{"result_id": number, "escalated_to_llm": 1} for number in (0, 1)]
-    )
-    assert (
-        values(explorer.escalated_reasoning(results, result_id=0), "result_id", "reasoning")
-        == [(0, "No reasoning recorded.")]
-    )
+    rows = [{"result_id": number, "escalated_to_llm": 1} for number in (0, 1)]
+    shown = explorer.escalated_reasoning(frame(spark, "transaction_results", rows), result_id=0)
+    assert values(shown, "result_id", "reasoning") == [(0, "No reasoning recorded.")]
 
 
 @pytest.mark.parametrize("query", [reports.recent_alerts_by_badge, reports.account_risk_profile])

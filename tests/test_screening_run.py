@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,9 +28,8 @@ def screened(store, transfers, replies, **settings) -> ScreeningRun:
     spark = store.spark
     if not store.knowledge_base.exists():
         load_catalogue(store, frame(spark, "typologies", [typology()]))
-    model = RecordedModel(
-        frame(spark, "model_calls", [call(txn_id, txn_id, text) for txn_id, text in replies.items()])
-    )
+    calls = [call(txn_id, txn_id, text) for txn_id, text in replies.items()]
+    model = RecordedModel(frame(spark, "model_calls", calls))
     run = ScreeningRun(store, model, settings=ScreeningSettings(**settings))
     run.screen(frame(spark, "transfers", transfers))
     return run
@@ -77,9 +77,8 @@ def test_when_a_lesson_takes_effect(store, learning, statuses):
 
 def test_run_can_start_from_an_empty_knowledge_base(spark, store):
     load_catalogue(store, frame(spark, "typologies", []))
-    first, second = screened(
-        store, [transfer(1), transfer(2)], {1: reply()}
-    ).decisions().orderBy("txn_id").collect()
+    run = screened(store, [transfer(1), transfer(2)], {1: reply()})
+    first, second = run.decisions().orderBy("txn_id").collect()
     assert (first.similarity, first.detection_status) == (None, "LLM_ANALYZED")
     assert (second.entry_id, second.typology) == ("llm_discovered_001", "Stack")
 
@@ -139,6 +138,11 @@ def test_later_run_appends_and_agrees_with_its_log(store):
 
 
 class EncoderThatRefusesSelfTransfers(WordCountEncoder):
+    query_column = "embedding"
+
+    def __init__(self):
+        self.similarities = lambda queries, entries: np.zeros((len(queries), len(entries)))
+
     def encode(self, text):
         return super().encode(F.when(text.contains("identical"), F.raise_error("embedded")).otherwise(text))
 
@@ -155,10 +159,8 @@ def test_transfers_that_a_rule_decides_are_not_embedded(spark, store):
 def test_sentence_encoder_can_replace_word_counts_but_not_be_mixed_with_them(
     spark, store, sentence_model_dir
 ):
-    encoder, model = (
-        SentenceEncoder(sentence_model_dir),
-        RecordedModel(frame(spark, "model_calls", [call(1, 1, reply())])),
-    )
+    encoder = SentenceEncoder(sentence_model_dir)
+    model = RecordedModel(frame(spark, "model_calls", [call(1, 1, reply())]))
     transfers = frame(spark, "transfers", [transfer(number, payment_format="7 " * 50) for number in (1, 2)])
     load_catalogue(store, frame(spark, "typologies", [typology()]), encoder)
     with pytest.raises(ValueError, match="embedded by"):
@@ -166,9 +168,8 @@ def test_sentence_encoder_can_replace_word_counts_but_not_be_mixed_with_them(
 
     ScreeningRun(store, model, encoder).screen(transfers)
 
-    assert (
-        values(store.results.read(), "txn_id", "detection_status") == [(1, "LLM_ANALYZED"), (2, "RAG_MATCH")]
-    )
+    statuses = values(store.results.read(), "txn_id", "detection_status")
+    assert statuses == [(1, "LLM_ANALYZED"), (2, "RAG_MATCH")]
 
 
 @pytest.mark.parametrize(
@@ -194,10 +195,8 @@ def test_live_model_is_asked_only_what_learning_leaves_open_and_only_once(
         [transfer(number, payment_format=f"{kind} " * 30) for number, kind in enumerate("aabad")],
     )
     load_catalogue(store, typologies)
-    model, settings = (
-        LiveModel(provider, typologies, requests_per_minute=60_000),
-        ScreeningSettings(batch_size=3, learning=learning),
-    )
+    model = LiveModel(provider, typologies, requests_per_minute=60_000)
+    settings = ScreeningSettings(batch_size=3, learning=learning)
     with killed_at("transaction_results"):
         ScreeningRun(store, model, settings=settings).screen(transfers)
     ScreeningRun.resume(store, model, settings=settings).screen(transfers)

@@ -52,22 +52,17 @@ def vectors_by(key, data_dir, table) -> dict:
 def check_approximate_entries(spark, data_dir):
     found = {row["txn_id"]: row for row in as_dicts(vectors.nearest_entry_approx(spark, data_dir))}
 
-    transfers, entries = (
-        vectors_by("txn_id", data_dir, "transfer_vectors"),
-        vectors_by("entry_id", data_dir, "kb_entries"),
-    )
+    transfers = vectors_by("txn_id", data_dir, "transfer_vectors")
+    entries = vectors_by("entry_id", data_dir, "kb_entries")
     assert found.keys() == transfers.keys()
     for txn_id, row in found.items():
-        assert row["similarity"] == pytest.approx(
-            by_hand.closeness(transfers[txn_id], entries[row["entry_id"]])
-        )
+        exact = by_hand.closeness(transfers[txn_id], entries[row["entry_id"]])
+        assert row["similarity"] == pytest.approx(exact)
         assert row["is_match"] == (row["similarity"] >= 0.45)
     matched = [row for row in sql_rows("nearest_entry", data_dir) if row["detection_status"] == "RAG_MATCH"]
     assert sum(found[row["txn_id"]]["is_match"] for row in matched) >= 0.95 * len(matched)
-    assert (
-        sum(found[row["txn_id"]]["similarity"] >= row["similarity"] - 0.01 for row in matched)
-        >= 0.9 * len(matched)
-    )
+    nearly_best = [found[row["txn_id"]]["similarity"] >= row["similarity"] - 0.01 for row in matched]
+    assert sum(nearly_best) >= 0.9 * len(matched)
 
 
 def check_similar_cases(spark, data_dir):

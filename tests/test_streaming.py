@@ -65,10 +65,8 @@ def test_ingest_reads_each_file_once_by_its_own_header(store, tmp_path):
 
     deliver(lambda: intake.start_ingest(store, str(folder)), "transfers", Files())
 
-    assert (
-        [amount for _, amount in values(store.transfers.read(), "txn_id", "amount_paid")]
-        == [1.0, 2.0, 2.0, 3.0]
-    )
+    amounts = [amount for _, amount in values(store.transfers.read(), "txn_id", "amount_paid")]
+    assert amounts == [1.0, 2.0, 2.0, 3.0]
     assert store.transfers.read().select("txn_id").distinct().count() == 4
     assert values(store.quarantine.read(), "reason") == ["bad_amount", "bad_fields"]
 
@@ -89,20 +87,15 @@ def test_screening_decides_each_transfer_once_and_queues_the_weak(spark, store,
 
 def test_learning_carries_entries_and_open_batches_between_arrivals(spark, inbox, awkward_dir):
     rows = sorted(stored_rows(awkward_dir, "transfers"), key=lambda row: row["txn_id"])
-    store, model, transfers = (
-        catalogue_store(spark, awkward_dir),
-        recorded_model(spark, awkward_dir),
-        inbox("transfers", rows),
-    )
+    store, model = catalogue_store(spark, awkward_dir), recorded_model(spark, awkward_dir)
+    transfers = inbox("transfers", rows)
     settings = ScreeningSettings(threshold=0.9, call_limit=15, batch_size=110)
 
-    deliver(
-        lambda: intake.start_learning(
-            transfers.stream, ScreeningRun(store, model, settings=settings, run_id=1)
-        ),
-        "batch_runs",
-        transfers,
-    )
+    def start():
+        run = ScreeningRun(store, model, settings=settings, run_id=1)
+        return intake.start_learning(transfers.stream, run)
+
+    deliver(start, "batch_runs", transfers)
 
     entries = by_hand.catalogue(stored_rows(awkward_dir, "typologies"))
     expected = by_hand.WordScreening(entries, stored_rows(awkward_dir, "model_calls"), settings).run(rows)

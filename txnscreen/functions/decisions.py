@@ -49,6 +49,11 @@ def is_escalated() -> Column:
     return F.col("escalated_to_llm").eqNullSafe(1)
 
 
+def was_called() -> Column:
+    """Whether the model was asked, with or without success."""
+    return F.col("detection_status").isin(ANALYZED, FAILED)
+
+
 def is_unknown_typology() -> Column:
     return F.upper("typology") == UNKNOWN
 

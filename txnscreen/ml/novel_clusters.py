@@ -36,9 +36,9 @@ def cluster_transfers(vectors: DataFrame, centres_dir: str, clusters: int = 8) -
     position = F.arrow_udf(place, "struct<cluster: int, distance_sq: double>")("embedding")
     placed = materialize(vectors.select("txn_id", position.alias("position")).select("txn_id", "position.*"))
     summaries = placed.groupBy("cluster").agg(
-        F.min("txn_id").alias("lowest"), F.count("*").alias("size"), F.min(
-            F.struct("distance_sq", "txn_id")
-        )["txn_id"].alias("example")
+        F.min("txn_id").alias("lowest"),
+        F.count("*").alias("size"),
+        F.min_by("txn_id", F.struct("distance_sq", "txn_id")).alias("example"),
     )
     numbered = [
         (row.cluster, number, row.size, row.example, centres[row.cluster].tolist())

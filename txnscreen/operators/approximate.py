@@ -13,13 +13,7 @@ from txnscreen.operators.call_log import usable_answers
 from txnscreen.operators.nearest import ROWS_PER_BLOCK, EntryIndex, TopK, best_of, tiles
 from txnscreen.operators.partitioning import each_of, one_of
 from txnscreen.operators.vector_matching import VectorMatcher
-from txnscreen.operators.vectors import (
-    encoded_transfers,
-    matrix_similarities,
-    to_matrix,
-    usable,
-    vector_similarities,
-)
+from txnscreen.operators.vectors import matrix_similarities, to_matrix, usable, vector_similarities
 from txnscreen.scratch import materialize
 from txnscreen.settings import MATCH_THRESHOLD
 
@@ -39,9 +33,8 @@ class CellIndex:
     def __init__(self, entries: DataFrame, max_entries: int = MAX_ENTRIES_IN_TASK) -> None:
         self._spark = entries.sparkSession
         self._max_entries = max_entries
-        self._neighbours_type = ArrayType(
-            StructType().add("id", entries.schema["id"].dataType).add("similarity", "double")
-        )
+        neighbour = StructType().add("id", entries.schema["id"].dataType).add("similarity", "double")
+        self._neighbours_type = ArrayType(neighbour)
         self._size = entries.count()
         if self._size:
             self._centres = _fit_cells(entries, self._size)
@@ -75,19 +68,15 @@ class CellIndex:
         return int(np.quantile(ranks, recall, method="higher"))
 
     def _search_broadcast(self, rows: DataFrame, k: int, visits: int) -> DataFrame:
-        by_cell = self._entries.toArrow().sort_by(
-            [("cell", "ascending"), ("id", "ascending")]
-        ).combine_chunks()
-        shared = self._spark.sparkContext.broadcast((by_cell, self._centres))
+        by_cell = self._entries.toArrow().sort_by([("cell", "ascending"), ("id", "ascending")])
+        shared = self._spark.sparkContext.broadcast((by_cell.combine_chunks(), self._centres))
 
         def visit_cells(vectors: pa.Array) -> pa.Array:
             entries, centres = shared.value
             points, best = to_matrix(vectors), TopK(len(vectors), k)
             visited = clustering.nearest_centres(points, centres, visits).ravel()
-            visitors, members = (
-                _by_cell(visited, len(centres)),
-                _by_cell(entries["cell"].to_numpy(), len(centres)),
-            )
+            visitors = _by_cell(visited, len(centres))
+            members = _by_cell(entries["cell"].to_numpy(), len(centres))
             for cell in np.unique(visited):
                 _compare(best, points, visitors[cell] // visits, entries, members[cell])
             return best.neighbours(entries.select(["id"]))
@@ -107,15 +96,14 @@ class CellIndex:
         cells = clustering.nearest_clusters(self._spark, self._centres, visits)
         routed = materialize(rows.select("txn_id", "embedding", cells.alias("cells")))
         visitors = routed.select("txn_id", "embedding", F.explode("cells").alias("cell"))
+        blocks = _parts_per_cell(visitors, ROWS_PER_BLOCK, "blocks")
         shards = _parts_per_cell(self._entries, self._max_entries, "shards")
-        parts = materialize(
-            _parts_per_cell(visitors, ROWS_PER_BLOCK, "blocks").join(shards, "cell", "left").fillna(1)
+        parts = materialize(blocks.join(shards, "cell", "left").fillna(1))
+        left = _with_parts(visitors, parts).withColumns(
+            {"block": one_of(F.col("blocks"), "txn_id"), "shard": each_of(F.col("shards"))}
         )
-        left = _with_parts(visitors, parts).withColumn("block", one_of(F.col("blocks"), "txn_id"))
-        right = _with_parts(self._entries, parts).withColumn("shard", one_of(F.col("shards"), "id"))
-        left, right = (
-            left.withColumn("shard", each_of(F.col("shards"))),
-            right.withColumn("block", each_of(F.col("blocks"))),
+        right = _with_parts(self._entries, parts).withColumns(
+            {"block": each_of(F.col("blocks")), "shard": one_of(F.col("shards"), "id")}
         )
         part = ["cell", "block", "shard"]
         schema = StructType().add("txn_id", "long").add("neighbours", self._neighbours_type)
@@ -160,12 +148,10 @@ def _compare(
             best.offer(rows, columns, matrix_similarities(points[rows], vectors))
 
 
-def nearest_entry(
-    transfer_vectors: DataFrame, kb_entries: DataFrame, threshold: float = MATCH_THRESHOLD
-) -> DataFrame:
+def nearest_entry(encoded: DataFrame, kb_entries: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """An entry near each encoded transfer; the best one for about 98% of those that can be matched."""
     index = CellIndex(usable(kb_entries).select(F.col("entry_id").alias("id"), "embedding"))
-    found = index.search(encoded_transfers(transfer_vectors), k=1, threshold=threshold, recall=0.98)
+    found = index.search(encoded, k=1, threshold=threshold, recall=0.98)
     best = F.get("neighbours", 0)
     is_match = (best["similarity"] >= threshold).eqNullSafe(True)
     return found.select(
@@ -177,7 +163,7 @@ def nearest_entry(
 
 
 def similar_cases(
-    transfer_vectors: DataFrame,
+    encoded: DataFrame,
     kb_entries: DataFrame,
     model_calls: DataFrame,
     k: int = 5,
@@ -187,7 +173,7 @@ def similar_cases(
 
     About 90% of the exact pairs are found.
     """
-    encoded = materialize(encoded_transfers(transfer_vectors))
+    encoded = materialize(encoded)
     unmatched = materialize(VectorMatcher(kb_entries, threshold).unmatched(encoded))
     # Cases with one vector tie, so only the lowest ids can be chosen: k of them, and the transfer itself.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding")).orderBy("txn_id"))
@@ -203,7 +189,8 @@ def similar_cases(
         "neighbours", lambda case: (case["id"] != F.col("txn_id")) & (case["similarity"] >= threshold)
     )
     return found.select("txn_id", F.posexplode(F.slice(others, 1, k))).select(
-        "txn_id", (
-            F.col("pos") + 1
-        ).alias("match_rank"), F.col("col.id").alias("case_txn_id"), "col.similarity"
+        "txn_id",
+        (F.col("pos") + 1).alias("match_rank"),
+        F.col("col.id").alias("case_txn_id"),
+        "col.similarity",
     )

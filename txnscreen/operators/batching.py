@@ -73,15 +73,19 @@ def assign_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 def _measure(rows: DataFrame, count: int, rows_before: int) -> list[_IdRange]:
     """Cut the ids into at most `count` ranges worth a task each, and collect their bounds and sizes."""
-    sizes = (
+    parts = (
         rows.select("txn_id")
         .repartitionByRange(count, "txn_id")
         .groupBy(F.spark_partition_id())
-        .agg(F.min("txn_id"), F.max("txn_id"), F.count("*"))
+        .agg(F.min("txn_id"), F.max("txn_id"), F.count("*").alias("size"))
+        .collect()
     )
+    # Short ranges are joined, but not so far that cores are left idle.
+    share_per_core = sum(part.size for part in parts) / rows.sparkSession.sparkContext.defaultParallelism
+    least_rows = min(MIN_ROWS_PER_RANGE, share_per_core / 2)
     ranges = []
-    for _, first_id, last_id, size in sorted(sizes.collect()):
-        if ranges and ranges[-1].rows < MIN_ROWS_PER_RANGE:
+    for _, first_id, last_id, size in sorted(parts):
+        if ranges and ranges[-1].rows < least_rows:
             ranges[-1] = replace(ranges[-1], last_id=last_id, rows=ranges[-1].rows + size)
         else:
             ranges.append(_IdRange(first_id, last_id, rows_before, size))

@@ -18,7 +18,9 @@ def each_call_once(model_calls: DataFrame, *columns: Column | str) -> DataFrame:
 
 def usable_answers(model_calls: DataFrame) -> DataFrame:
     """The log rows that pass the learning gate, with their answers."""
-    return model_calls.withColumns(answer_columns()).filter(is_usable())
+    answer = F.struct(*(value.alias(name) for name, value in answer_columns().items()))
+    # A filter stays behind a generator. Pushed through a projection, it would parse once per condition.
+    return model_calls.select("*", F.inline(F.array(answer))).filter(is_usable())
 
 
 def first_calls(model_calls: DataFrame, *columns: str) -> DataFrame:
@@ -29,8 +31,11 @@ def first_calls(model_calls: DataFrame, *columns: str) -> DataFrame:
 
 def latest_answers(model_calls: DataFrame) -> DataFrame:
     """call_id and answer of each transfer's latest successful call, ties going to the highest call_id."""
-    latest = F.max_by(
-        F.struct("call_id", "reply", "error_text"), F.struct("called_at", "call_id")
-    ).alias("call")
-    successful = model_calls.filter(F.col("reply").isNotNull())
-    return successful.groupBy("txn_id").agg(latest).select("txn_id", "call.*").withColumns(answer_columns())
+    latest = F.max_by(F.struct("call_id", "reply", "error_text"), F.struct("called_at", "call_id"))
+    return (
+        model_calls.filter(F.col("reply").isNotNull())
+        .groupBy("txn_id")
+        .agg(latest.alias("call"))
+        .select("txn_id", "call.*")
+        .withColumns(answer_columns())
+    )

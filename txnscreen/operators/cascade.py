@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnscreen.functions.decisions import was_called
 from txnscreen.functions.replies import is_usable
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
 from txnscreen.operators.escalation import choose_calls, to_requests, with_answers
@@ -61,19 +62,18 @@ class Cascade:
         weak, settled = matched.filter("weak_at_start"), matched.filter("NOT weak_at_start")
 
         learns = self.settings.learning is not Learning.OFF
-        learned = (
-            Learner(self.model, self.encoder, self.settings).learn(weak, learned_before) if learns else None
-        )
+        learner = Learner(self.model, self.encoder, self.settings)
+        learned = learner.learn(weak, learned_before) if learns else None
         if learned is not None:
             clock = CLOCKS[self.settings.learning]
             matcher = Matcher(learned.withColumnRenamed("learned_from", "txn_id"), self.encoder, clock)
             weak, settled = matcher.improve(weak, clock), matcher.improve(settled, clock)
 
-        chosen = materialize(choose_calls(weak, threshold, F.col("calls_left")))
+        requests = materialize(to_requests(choose_calls(weak, threshold, F.col("calls_left"))))
         decision = decision_before_model(threshold)
-        answered = with_answers(chosen.withColumns(decision), self.model.ask(to_requests(chosen)))
-        teaches = F.col("llm_called") & is_usable() & F.lit(learns)
+        answered = with_answers(weak.withColumns(decision), self.model.ask(requests))
+        teaches = was_called() & is_usable() & F.lit(learns)
         decisions = answered.withColumn("learned", teaches).unionByName(
             settled.withColumns({**decision, "learned": F.lit(False)}), allowMissingColumns=True
         )
-        return Screening(decisions.drop("calls_left", "escalation_no", "llm_called"), learned)
+        return Screening(decisions.drop("calls_left"), learned)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.scratch import materialize
@@ -42,14 +42,18 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.when(
-        F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")
-    ).otherwise(F.col("b"))
+    """For each node the `target` that it merges into, which may be itself."""
+
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target"))
+    return offers.groupBy("node").agg(F.min_by("target", draw("target")).alias("target"))
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task: hook the root at one end of each edge under the other, until they all agree."""
     if not (parts := list(batches)):
         return
     edges = pa.Table.from_batches(parts)

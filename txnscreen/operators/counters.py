@@ -1,17 +1,20 @@
 """The counters that a screening keeps of its own decisions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.functions.decisions import ANALYZED, CLEAN, FAILED, MATCHED, is_high_risk, is_unknown_typology
+from txnscreen.functions.decisions import (
+    ANALYZED,
+    CLEAN,
+    MATCHED,
+    is_high_risk,
+    is_unknown_typology,
+    was_called,
+)
 
 BATCH_COUNTERS = ("total_transactions", "rag_resolved", "llm_escalated", "llm_unknown", "knowledge_base_size")
 
 
-def was_called() -> Column:
-    return F.col("detection_status").isin(ANALYZED, FAILED)
-
-
 def batch_counters(decisions: DataFrame) -> DataFrame:
     """`BATCH_COUNTERS` and the last ids of each batch of stored decisions.
 

@@ -1,4 +1,4 @@
-"""Encoders: how a text becomes an embedding, and how close two embeddings are."""
+"""Encoders: how a text becomes an embedding, and how close a transfer is to an entry."""
 
 import string
 from typing import Protocol
@@ -6,50 +6,60 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD_COUNTS = "struct<words: array<string>, word_counts: array<int>, vector_norm: double>"
 _WORDS_PER_TILE = 2048
-# Maps each UTF-8 byte to its lower case if it is an ASCII letter or digit, and to a space otherwise.
-_WORD_BYTES = np.array(
-    [
-        ord(chr(byte).lower() if chr(byte) in string.ascii_letters + string.digits else " ")
-        for byte in range(256)
-    ],
-    dtype=np.uint8,
-)
+_WORD_CHARACTERS = string.ascii_letters + string.digits
+# Maps each UTF-8 byte to its lower case if it is part of a word, and to a space otherwise.
+_WORD_BYTES = bytes(ord(chr(byte).lower() if chr(byte) in _WORD_CHARACTERS else " ") for byte in range(256))
 
 
 class Encoder(Protocol):
-    """Transfers and knowledge base entries can only be compared if the same encoder embedded both."""
+    """Transfers and knowledge base entries can only be compared if the same encoder embedded both.
+
+    Attributes:
+        name: Stored with every entry.
+        query_column: What a search reads of a transfer. This is `embedding` where that is costly to make,
+            so that it is made once, and `transaction_text` where making it costs less than carrying it.
+    """
 
     name: str
+    query_column: str
 
     def encode(self, text: Column) -> Column:
         """The embedding of `text`. A null text gives null and costs nothing."""
 
     def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
-        """Inside a task: the matrix of similarities between two short arrays of non-null embeddings."""
+        """Inside a task: the matrix that compares some non-null values of `query_column` with embeddings."""
+
+
+def with_queries(described: DataFrame, encoder: Encoder) -> DataFrame:
+    """Give rows with a `transaction_text` the encoder's `query_column`, unless they have it."""
+    if encoder.query_column in described.columns:
+        return described
+    return described.withColumn(encoder.query_column, encoder.encode(F.col("transaction_text")))
 
 
 class WordCountEncoder:
     """Embeds a text as the counts of its words and compares by cosine. It needs no model and no hashing."""
 
     name = "word-counts"
+    query_column = "transaction_text"
 
     def encode(self, text: Column) -> Column:
         return F.arrow_udf(count_words, _WORD_COUNTS)(text)
 
     def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
-        entry_words = pc.unique(entries.field("words").flatten())
-        shared = entry_words.filter(pc.is_in(entry_words, queries.field("words").flatten()))
+        left, right = _SparseCounts.of_texts(queries), _SparseCounts.of_embeddings(entries)
+        shared = left.words.filter(pc.is_in(left.words, right.words))
         dots = np.zeros((len(queries), len(entries)))
         for start in range(0, len(shared), _WORDS_PER_TILE):
             words = shared.slice(start, _WORDS_PER_TILE)
-            dots += _count_matrix(queries, words) @ _count_matrix(entries, words).T
-        norms = np.outer(queries.field("vector_norm").to_numpy(), entries.field("vector_norm").to_numpy())
-        return np.divide(dots, norms, out=dots, where=norms > 0)
+            dots += left.matrix(words) @ right.matrix(words).T
+        # A norm is at least 1 unless the text has no words, and then the products are 0 anyway.
+        return dots / np.outer(left.norms(), right.norms()).clip(1)
 
 
 WORD_COUNTS = WordCountEncoder()
@@ -57,35 +67,60 @@ WORD_COUNTS = WordCountEncoder()
 
 def count_words(texts: pa.Array) -> pa.Array:
     """For each text its distinct words in code point order, their counts, and the norm of the counts."""
-    validity, offsets, data = texts.buffers()
-    spaced = pa.py_buffer(_WORD_BYTES[np.frombuffer(data or b"", dtype=np.uint8)])
-    split = pc.ascii_split_whitespace(
-        pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced], offset=texts.offset)
-    )
-    is_word = pc.not_equal(split.flatten(), "")
-    text_of_word = pc.list_parent_indices(split).filter(is_word).to_numpy()
-    coded = split.flatten().filter(is_word).dictionary_encode()
-
-    order = pc.sort_indices(coded.dictionary)
-    width = max(len(order), 1)
-    rank_of_word = np.argsort(order.to_numpy())[coded.indices.to_numpy()]
-    pairs, counts = np.unique(text_of_word * width + rank_of_word, return_counts=True)
-    text_of_pair, rank_of_pair = np.divmod(pairs, width)
-
-    starts = pa.array(np.searchsorted(text_of_pair, np.arange(len(texts) + 1)), pa.int32())
+    counted = _SparseCounts.of_texts(texts)
+    starts = pa.array(np.searchsorted(counted.rows, np.arange(len(texts) + 1)), pa.int32())
     fields = {
-        "words": pa.ListArray.from_arrays(starts, coded.dictionary.take(order).take(rank_of_pair)),
-        "word_counts": pa.ListArray.from_arrays(starts, pa.array(counts, pa.int32())),
-        "vector_norm": pa.array(np.sqrt(np.bincount(text_of_pair, counts**2, minlength=len(texts)))),
+        "words": pa.ListArray.from_arrays(starts, counted.words.take(counted.columns)),
+        "word_counts": pa.ListArray.from_arrays(starts, pa.array(counted.counts, pa.int32())),
+        "vector_norm": pa.array(counted.norms()),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=texts.is_null())
 
 
-def _count_matrix(embeddings: pa.Array, words: pa.Array) -> np.ndarray:
-    """How often each of `words` occurs in each embedding."""
-    column = pc.index_in(embeddings.field("words").flatten(), words).fill_null(-1).to_numpy()
-    row = np.repeat(np.arange(len(embeddings)), embeddings.field("words").value_lengths().to_numpy())
-    found = column >= 0
-    matrix = np.zeros((len(embeddings), len(words)))
-    matrix[row[found], column[found]] = embeddings.field("word_counts").flatten().to_numpy()[found]
-    return matrix
+class _SparseCounts:
+    """The words of `size` texts: text `rows[i]` holds `words[columns[i]]` just `counts[i]` times."""
+
+    def __init__(
+        self, size: int, words: pa.Array, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray
+    ) -> None:
+        self.size = size
+        self.words = words
+        self.rows = rows
+        self.columns = columns
+        self.counts = counts
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> "_SparseCounts":
+        """The counts ordered by text and then by word."""
+        validity, offsets, data = pa.concat_arrays([texts]).buffers()
+        spaced = pa.py_buffer(bytes(data or b"").translate(_WORD_BYTES))
+        split = pc.ascii_split_whitespace(
+            pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced])
+        )
+        tokens = split.flatten()
+        is_word = pc.binary_length(tokens).to_numpy() > 0
+        coded = tokens.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+
+        width = max(len(order), 1)
+        cells = pc.list_parent_indices(split).to_numpy() * width + np.argsort(order)[coded.indices.to_numpy()]
+        filled, counts = np.unique(cells[is_word], return_counts=True)
+        return cls(len(texts), coded.dictionary.take(order), *np.divmod(filled, width), counts)
+
+    @classmethod
+    def of_embeddings(cls, embeddings: pa.Array) -> "_SparseCounts":
+        words = embeddings.field("words")
+        coded = words.flatten().dictionary_encode()
+        rows = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+        counts = embeddings.field("word_counts").flatten().to_numpy()
+        return cls(len(words), coded.dictionary, rows, coded.indices.to_numpy(), counts)
+
+    def norms(self) -> np.ndarray:
+        return np.sqrt(np.bincount(self.rows, np.square(self.counts, dtype=float), minlength=self.size))
+
+    def matrix(self, words: pa.Array) -> np.ndarray:
+        """How often each text holds each of `words`. All other words land in a column that is cut off."""
+        places = pc.index_in(self.words, words).fill_null(len(words)).to_numpy()
+        matrix = np.zeros((self.size, len(words) + 1))
+        matrix[self.rows, places[self.columns]] = self.counts
+        return matrix[:, :-1]

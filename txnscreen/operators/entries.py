@@ -38,9 +38,8 @@ def embed_entries(documents: DataFrame, encoder: Encoder) -> DataFrame:
 
 def catalogue_entries(typologies: DataFrame, encoder: Encoder) -> DataFrame:
     """One entry per typology of the hand-written catalogue."""
-    return embed_entries(
-        typologies.withColumn("document", entry_document("description", "indicators")), encoder
-    )
+    documents = typologies.withColumn("document", entry_document("description", "indicators"))
+    return embed_entries(documents, encoder)
 
 
 def learned_entries(lessons: DataFrame, encoder: Encoder) -> DataFrame:
@@ -60,8 +59,5 @@ def _as_entries(rows: DataFrame, encoder: Encoder) -> DataFrame:
         name if name in present else F.lit(None).cast(kind).alias(name)
         for name, kind in _ORIGIN_TYPES.items()
     ]
-    return rows.select(
-        "entry_id", "document", "typology", "risk_level", *origin, F.lit(
-            encoder.name
-        ).alias("encoder"), "embedding"
-    )
+    embedded_by = F.lit(encoder.name).alias("encoder")
+    return rows.select("entry_id", "document", "typology", "risk_level", *origin, embedded_by, "embedding")

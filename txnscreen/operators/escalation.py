@@ -8,11 +8,10 @@ from txnscreen.operators.matching import SIMILARITY_DECIMALS, is_weak
 
 
 def choose_calls(matched: DataFrame, threshold: float, call_limit: Column | int) -> DataFrame:
-    """Add `escalation_no`, which counts a batch's weak matches, and `llm_called` for the first of them."""
-    in_batch = Window.partitionBy("batch_number").orderBy("txn_id")
-    weak = is_weak(threshold)
-    counted = matched.withColumn("escalation_no", F.count_if(weak).over(in_batch).cast("int"))
-    return counted.withColumn("llm_called", weak & (F.col("escalation_no") <= call_limit))
+    """The weak matches, with their place in the batch as `escalation_no` and `llm_called` for the first."""
+    place = F.row_number().over(Window.partitionBy("batch_number").orderBy("txn_id"))
+    queued = matched.filter(is_weak(threshold)).withColumn("escalation_no", place)
+    return queued.withColumn("llm_called", F.col("escalation_no") <= call_limit)
 
 
 def to_requests(chosen: DataFrame) -> DataFrame:
@@ -23,15 +22,13 @@ def to_requests(chosen: DataFrame) -> DataFrame:
 
 def with_answers(decisions: DataFrame, replies: DataFrame) -> DataFrame:
     """Let each reply replace the decision on its transfer, even with empty text, and set `llm_reasoning`."""
-    answers = replies.withColumns(answer_columns()).select(
-        "txn_id", F.struct(*ANSWER_COLUMNS).alias("answer")
-    )
+    parsed = replies.withColumns(answer_columns())
+    answers = parsed.select("txn_id", F.struct(*ANSWER_COLUMNS).alias("answer"))
     answer = F.col("answer")
+    revised = {name: F.when(answer.isNull(), F.col(name)).otherwise(answer[name]) for name in ANSWER_COLUMNS}
     return (
         decisions.withColumn("llm_reasoning", F.lit(None).cast("string"))
         .join(answers, "txn_id", "left")
-        .withColumns(
-            {name: F.when(answer.isNull(), F.col(name)).otherwise(answer[name]) for name in ANSWER_COLUMNS}
-        )
+        .withColumns(revised)
         .drop("answer")
     )

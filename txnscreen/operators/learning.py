@@ -26,22 +26,14 @@ from txnscreen.operators.encoders import Encoder
 from txnscreen.operators.entries import learned_document, learned_entries
 from txnscreen.operators.matching import Matcher, reaches
 from txnscreen.operators.models import Model
-from txnscreen.operators.nearest import TOLERANCE, Similarity, tiles
+from txnscreen.operators.nearest import TOLERANCE, tiles
 from txnscreen.scratch import materialize
 from txnscreen.settings import Learning, ScreeningSettings
 
 # A learned entry is visible to the transfers that are further on than its own in this column.
 CLOCKS = {Learning.PER_TRANSFER: "txn_id", Learning.PER_BATCH: "batch_number"}
 
-_CASE_COLUMNS = (
-    "txn_id",
-    "batch_number",
-    "calls_left",
-    "transaction_text",
-    "match",
-    "entries_seen",
-    "embedding",
-)
+_CASE_COLUMNS = ("txn_id", "batch_number", "calls_left", "transaction_text", "match", "entries_seen")
 _ANSWER_COLUMNS = ("answered", "typology", "risk_level", "document")
 
 
@@ -55,87 +47,80 @@ class Learner:
 
     def learn(self, weak: DataFrame, learned_before: int) -> DataFrame | None:
         """The entries, if any, that some weak matches teach, numbered after `learned_before`."""
-        pending = self._with_known_answers(
-            weak.select(*(name for name in _CASE_COLUMNS if name in weak.columns))
-        )
+        window_size = self._settings.learning_window
+        pending = weak.select(*dict.fromkeys([*_CASE_COLUMNS, self._encoder.query_column]))
         learned = []
         while True:
-            pending = materialize(_that_affect_learning(pending))
-            earliest = (
-                pending.select("batch_number")
-                .orderBy("batch_number")
-                .limit(self._settings.learning_window)
-            )
+            earliest = pending.select("batch_number").orderBy("batch_number").limit(window_size)
             size, last_batch = earliest.agg(F.count("*"), F.max("batch_number")).first()
             if not size:
                 break
             in_window = F.col("batch_number") <= last_batch
-            lessons, count = self._settle(pending.filter(in_window), learned_before)
+            window = self._with_known_answers(pending.filter(in_window))
+            lessons, count = self._settle(window, learned_before)
             if count:
                 learned.append(learned_entries(lessons, self._encoder))
                 learned_before += count
-            if size < self._settings.learning_window:
+            if size < window_size:
                 break
-            pending = pending.filter(~in_window)
-            if count:
-                pending = (
-                    Matcher(learned[-1], self._encoder)
-                    .improve(pending)
-                    .filter(~reaches(self._settings.threshold))
-                )
+            pending = self._thin_out(pending.filter(~in_window), learned[-1] if count else None)
         return reduce(DataFrame.union, learned) if learned else None
 
+    def _thin_out(self, later: DataFrame, new_entries: DataFrame | None) -> DataFrame:
+        """The `later` weak matches that stay weak and have a bearing on what is learned."""
+        if new_entries is not None:
+            improved = Matcher(new_entries, self._encoder).improve(later)
+            later = improved.filter(~reaches(self._settings.threshold))
+        return materialize(_that_affect_learning(self._with_known_answers(later)))
+
     def _with_known_answers(self, cases: DataFrame) -> DataFrame:
-        """Add `answered`, and the typology, risk_level and `document` that a usable answer would teach."""
+        """Add `answered`, and the typology, risk_level and `document` that a usable answer would teach.
+
+        Cases that have these columns keep them. The first window usually decides most later weak
+        matches, so their answers are looked up only after it.
+        """
+        if "answered" in cases.columns:
+            return cases
+        cases = materialize(cases)
         answers = self._model.known_replies(cases).withColumns(answer_columns())
-        usable_reasoning = F.when(is_usable(), F.col("llm_reasoning")).alias("llm_reasoning")
         lessons = answers.select(
-            "txn_id", F.lit(True).alias("answered"), "typology", "risk_level", usable_reasoning
+            "txn_id",
+            F.lit(True).alias("answered"),
+            "typology",
+            "risk_level",
+            F.when(is_usable(), F.col("llm_reasoning")).alias("llm_reasoning"),
         )
         joined = cases.join(lessons, "txn_id", "left").fillna({"answered": False})
         return joined.withColumn("document", learned_document()).drop("llm_reasoning")
 
     def _settle(self, window: DataFrame, learned_before: int) -> tuple[DataFrame, int]:
         """The lessons of one window and their number, asking the model wherever the way on depends on it."""
+        last_unanswered = F.max(F.when(~F.col("answered"), F.col("txn_id")))
         asked_until = None
         while True:
             outcome = materialize(self._follow(window, learned_before))
-            rows, to_ask_until = outcome.agg(
-                F.count("*"), F.max(F.when(~F.col("answered"), F.col("txn_id")))
-            ).first()
+            count, to_ask_until = outcome.agg(F.count("*"), last_unanswered).first()
             if to_ask_until is None:
-                return outcome, rows
+                return outcome.withColumn("embedding", F.col("lesson")), count
             if to_ask_until == asked_until:
                 raise ValueError("The model forgets its replies; wrap it in StoredReplies to learn from it")
             self._model.ask(outcome.select("txn_id", "transaction_text", "similarity"))
-            window, asked_until = (
-                materialize(self._with_known_answers(window.drop(*_ANSWER_COLUMNS))),
-                to_ask_until,
-            )
+            asked_until = to_ask_until
+            window = self._with_known_answers(window.drop(*_ANSWER_COLUMNS))
 
     def _follow(self, window: DataFrame, learned_before: int) -> DataFrame:
         """The rows that must be asked about next or, if there are none, the rows that teach."""
-        similarity, threshold = self._encoder.similarities, self._settings.threshold
-        cases = window.select(
-            "txn_id",
-            "batch_number",
-            "calls_left",
-            "transaction_text",
-            *_ANSWER_COLUMNS,
-            F.col(CLOCKS[self._settings.learning]).alias("clock"),
-            self._encoder.encode(F.col("transaction_text")).alias("query"),
-            self._encoder.encode(F.col("document")).alias("embedding"),
-            "match.similarity",
-        )
+        encoder, settings = self._encoder, self._settings
 
         def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if rows := list(batches):
-                walk = _Walk(pa.Table.from_batches(rows).sort_by("txn_id"), similarity, threshold)
-                found = walk.run()
-                yield from found.append_column(
-                    "learned_no", [np.arange(len(found)) + learned_before + 1]
-                ).to_batches()
+                found = _Walk(pa.Table.from_batches(rows).sort_by("txn_id"), encoder, settings).run()
+                numbers = np.arange(len(found)) + learned_before + 1
+                yield from found.append_column("learned_no", [numbers]).to_batches()
 
+        cases = window.withColumns(
+            {"lesson": encoder.encode(F.col("document")), "similarity": F.col("match.similarity")}
+        ).drop("match")
         schema = cases.withColumn("learned_no", F.lit(None).cast("bigint")).schema.toNullable()
         # One task takes the window, which holds less than learning_window plus one batch of rows.
         return cases.repartition(1).mapInArrow(follow, schema)
@@ -151,20 +136,20 @@ def _that_affect_learning(pending: DataFrame) -> DataFrame:
 class _Walk:
     """Inside a task: goes through one window of weak matches in input order."""
 
-    def __init__(self, window: pa.Table, similarity: Similarity, threshold: float) -> None:
+    def __init__(self, window: pa.Table, encoder: Encoder, settings: ScreeningSettings) -> None:
         self._window = window
-        self._similarity = similarity
-        self._accepted_from = threshold - TOLERANCE
-        self._queries = window["query"].combine_chunks()
-        self._entries = window["embedding"].combine_chunks()
-        self._clock = window["clock"].to_numpy()
+        self._similarity = encoder.similarities
+        self._accepted_from = settings.threshold - TOLERANCE
+        self._queries = window[encoder.query_column].combine_chunks()
+        self._lessons = window["lesson"].combine_chunks()
+        self._clock = window[CLOCKS[settings.learning]].to_numpy()
         self._best = window["similarity"].fill_null(-np.inf).to_numpy().copy()
 
     def run(self) -> pa.Table:
         """The first calls whose answers are unknown, with their current similarity, or else all teachers."""
-        batch, calls_left, answered = (
-            self._window[name].to_pylist() for name in ("batch_number", "calls_left", "answered")
-        )
+        batch = self._window["batch_number"].to_pylist()
+        calls_left = self._window["calls_left"].to_pylist()
+        answered = self._window["answered"].to_pylist()
         calls, teachers, to_ask = Counter(), [], []
         for tile in tiles(np.arange(len(self._window))):
             self._show(teachers, tile)
@@ -176,7 +161,7 @@ class _Walk:
                 calls[batch[row]] += 1
                 if not answered[row]:
                     to_ask.append(row)
-                elif self._entries[row].is_valid:
+                elif self._lessons[row].is_valid:
                     teachers.append(row)
                     self._show([row], tile[tile > row])
         return self._rows(to_ask or teachers)
@@ -189,14 +174,11 @@ class _Walk:
         for columns in tiles(np.array(teachers)):
             rows = self._still_weak(rows)
             if len(rows):
-                scores = self._similarity(self._queries.take(rows), self._entries.take(columns))
+                scores = self._similarity(self._queries.take(rows), self._lessons.take(columns))
                 scores[self._clock[columns] >= self._clock[rows, None]] = -np.inf
                 self._best[rows] = np.maximum(self._best[rows], scores.max(axis=1))
 
     def _rows(self, positions: list[int]) -> pa.Table:
         chosen = np.array(positions, dtype=np.int64)
-        return (
-            self._window.drop_columns("similarity")
-            .take(chosen)
-            .append_column("similarity", [self._best[chosen]])
-        )
+        rows = self._window.drop_columns("similarity").take(chosen)
+        return rows.append_column("similarity", [self._best[chosen]])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions import rules
 from txnscreen.functions.decisions import ESCALATED, MATCHED
 from txnscreen.functions.descriptions import transaction_text
-from txnscreen.operators.encoders import Encoder
+from txnscreen.operators.encoders import Encoder, with_queries
 from txnscreen.operators.nearest import TOLERANCE, EntryIndex
 
 SIMILARITY_DECIMALS = 4
@@ -51,7 +51,8 @@ class Matcher:
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match`, the nearest entry with its similarity or null, and the count `entries_seen`."""
-        found = self._index.search(rows, self._embedding())
+        rows = with_queries(rows, self._encoder)
+        found = self._index.search(rows, F.col(self._encoder.query_column))
         nearest, seen = F.get("neighbours", 0), F.col("visible_entries")
         return found.select(*rows.columns, nearest.alias("match"), seen.alias("entries_seen"))
 
@@ -59,7 +60,8 @@ class Matcher:
         """Update rows that were matched against earlier entries, without searching those again."""
         if self._index.size == 0:
             return matched
-        found = self._index.search(matched, self._embedding(), as_of=F.col(as_of) if as_of else None)
+        query = F.col(self._encoder.query_column)
+        found = self._index.search(matched, query, as_of=F.col(as_of) if as_of else None)
         held, rival = F.col("match"), F.get("neighbours", 0)
         nearer = held.isNull() | (rival["similarity"] > held["similarity"] + TOLERANCE)
         updates = {
@@ -68,9 +70,6 @@ class Matcher:
         }
         return found.withColumns(updates).select(*matched.columns)
 
-    def _embedding(self) -> Column:
-        return self._encoder.encode(F.col("transaction_text"))
-
 
 def reaches(threshold: float) -> Column:
     """Whether `match` is similar enough, judged before any rounding. Never null."""
@@ -98,9 +97,8 @@ def match_decision(threshold: float) -> dict[str, Column]:
 def decision_before_model(threshold: float) -> dict[str, Column]:
     """The decision of `rule_no` if there is one, else that of `match`."""
     rule_no, matched = F.col("rule_no"), match_decision(threshold)
-    ruled = (
-        {name: rules.rule_value(rule_no, name) for name in rules.RULE_COLUMNS} | {"similarity": F.lit(1.0)}
-    )
+    ruled = {name: rules.rule_value(rule_no, name) for name in rules.RULE_COLUMNS}
+    ruled["similarity"] = F.lit(1.0)
     decided = {
         name: F.when(rule_no.isNotNull(), value).otherwise(matched.get(name)) for name, value in ruled.items()
     }

@@ -48,7 +48,8 @@ class RecordedModel:
 
     def ask(self, requests: DataFrame) -> DataFrame:
         asked = requests.select("txn_id")
-        logged = first_calls(self._calls.join(asked, "txn_id", "left_semi"), "reply", "error_text")
+        # Few requests filter the log before it is grouped. Many do so after, when no txn_id is hot any more.
+        logged = first_calls(self._calls, "reply", "error_text").join(asked, "txn_id", "left_semi")
         return asked.join(logged, "txn_id", "left")
 
     def known_replies(self, requests: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ ROWS_PER_BLOCK = 100_000
 
 _TILE = 1024
 _NEVER = np.iinfo(np.int64).min
+_SEARCH_COLUMNS = ["embedding", "visible_after"]
 
 
 class EntryIndex:
@@ -36,7 +37,7 @@ class EntryIndex:
     Args:
         entries: `embedding`; optionally `visible_after`, a number or time; and the columns to report of a
             neighbour. These must not be null, and in their order they break ties, lowest first.
-        similarity: Compares embeddings inside a task.
+        similarity: Compares queries with embeddings inside a task.
         max_entries: The most entries that one task has to hold.
     """
 
@@ -47,9 +48,7 @@ class EntryIndex:
             entries = entries.withColumn("visible_after", F.lit(None).cast("bigint"))
         self._entries = entries
         self._similarity = similarity
-        self._reported = [
-            field for field in entries.schema if field.name not in ("embedding", "visible_after")
-        ]
+        self._reported = [field for field in entries.schema if field.name not in _SEARCH_COLUMNS]
         head = entries.limit(max_entries + 1).toArrow()
         self.size = len(head) if len(head) <= max_entries else entries.count()
         size_in_bytes = head.nbytes * self.size / max(len(head), 1)
@@ -57,25 +56,21 @@ class EntryIndex:
         if self._shards == 1:
             self._broadcast = entries.sparkSession.sparkContext.broadcast(_in_tie_order(head))
 
-    def search(
-        self, rows: DataFrame, embedding: Column, k: int = 1, as_of: Column | None = None
-    ) -> DataFrame:
+    def search(self, rows: DataFrame, query: Column, k: int = 1, as_of: Column | None = None) -> DataFrame:
         """Add `neighbours`, the `k` most similar visible entries from best to worst, and `visible_entries`.
 
         An entry is visible if its `visible_after` is null or below `as_of`. A row with a null
-        `embedding` has no neighbours.
+        `query` has no neighbours.
         """
         as_of = F.lit(None).cast("bigint") if as_of is None else as_of
         find = self._search_broadcast if self._shards == 1 else self._search_shards
-        return find(rows, embedding, k, as_of).select(*rows.columns, "_found.*")
+        return find(rows, query, k, as_of).select(*rows.columns, "_found.*")
 
     def _found_type(self) -> StructType:
-        neighbour = StructType(list(self._reported)).add("similarity", "double")
-        return StructType().add(
-            "neighbours", ArrayType(neighbour.toNullable())
-        ).add("visible_entries", "long")
+        neighbour = StructType(list(self._reported)).add("similarity", "double").toNullable()
+        return StructType().add("neighbours", ArrayType(neighbour)).add("visible_entries", "long")
 
-    def _search_broadcast(self, rows: DataFrame, embedding: Column, k: int, as_of: Column) -> DataFrame:
+    def _search_broadcast(self, rows: DataFrame, query: Column, k: int, as_of: Column) -> DataFrame:
         entries, similarity = self._broadcast, self._similarity
 
         def nearest_entries(queries: pa.Array, moments: pa.Array) -> pa.Array:
@@ -83,30 +78,29 @@ class EntryIndex:
 
         # Declared non-deterministic only so that a filter on its result is not given a second search.
         search = F.arrow_udf(nearest_entries, self._found_type()).asNondeterministic()
-        return rows.withColumn("_found", search(embedding, as_of))
+        return rows.withColumn("_found", search(query, as_of))
 
-    def _search_shards(self, rows: DataFrame, embedding: Column, k: int, as_of: Column) -> DataFrame:
+    def _search_shards(self, rows: DataFrame, query: Column, k: int, as_of: Column) -> DataFrame:
         similarity = self._similarity
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             queries, moments = block["_query"].combine_chunks(), block["_as_of"].combine_chunks()
             entries = _in_tie_order(shard.drop_columns(["_block", "_shard"]))
-            return pa.table(
-                {"_row": block["_row"], "_found": find_neighbours(queries, moments, entries, similarity, k)}
-            )
+            found = find_neighbours(queries, moments, entries, similarity, k)
+            return pa.table({"_row": block["_row"], "_found": found})
 
-        keyed = materialize(
-            rows.withColumns({"_row": F.monotonically_increasing_id(), "_query": embedding, "_as_of": as_of})
-        )
+        probe = {"_row": F.monotonically_increasing_id(), "_query": query, "_as_of": as_of}
+        keyed = materialize(rows.withColumns(probe))
         block_count = keyed.count() // ROWS_PER_BLOCK + 1
         blocks = keyed.select(
-            "_row", "_query", "_as_of", one_of(
-                block_count, "_row"
-            ).alias("_block"), each_of(self._shards).alias("_shard")
+            *probe,
+            one_of(block_count, "_row").alias("_block"),
+            each_of(self._shards).alias("_shard"),
         )
-        names = [field.name for field in self._reported]
         shards = self._entries.select(
-            "*", each_of(block_count).alias("_block"), one_of(self._shards, *names).alias("_shard")
+            "*",
+            each_of(block_count).alias("_block"),
+            one_of(self._shards, *(field.name for field in self._reported)).alias("_shard"),
         )
         partial = (
             blocks.groupBy("_block", "_shard")
@@ -131,7 +125,7 @@ def best_of(neighbours: Column, k: int) -> Column:
 
 
 def _in_tie_order(entries: pa.Table) -> pa.Table:
-    reported = entries.drop_columns(["embedding", "visible_after"]).column_names
+    reported = entries.drop_columns(_SEARCH_COLUMNS).column_names
     return entries.sort_by([(name, "ascending") for name in reported])
 
 
@@ -143,33 +137,31 @@ class TopK:
         self.entries = np.zeros((queries, k), dtype=np.int64)
 
     def offer(self, queries: np.ndarray, entries: np.ndarray, scores: np.ndarray) -> None:
-        """Take in the matrix `scores`, whose rows and columns belong to the given positions."""
+        """Use up the matrix `scores`, whose rows and columns belong to the given positions."""
         k = self.scores.shape[1]
-        gaining = scores.max(axis=1) > self.scores[queries, -1] + TOLERANCE
-        queries, scores = queries[gaining], scores[gaining]
-        pool, held, rows = (
-            np.hstack([self.scores[queries], scores]),
-            self.entries[queries],
-            np.arange(len(queries)),
-        )
-        for rank in range(k):
-            best = (pool >= pool.max(axis=1, keepdims=True) - TOLERANCE).argmax(axis=1)
-            self.scores[queries, rank] = pool[rows, best]
-            self.entries[queries, rank] = np.where(
-                best < k, held[rows, best % k], entries[(best - k).clip(0)]
-            )
-            pool[rows, best] = -np.inf
+        offered, columns = _take_best(scores, min(k, len(entries)))
+        rivals = np.hstack([self.entries[queries], entries[columns]])
+        self.scores[queries], winners = _take_best(np.hstack([self.scores[queries], offered]), k)
+        self.entries[queries] = np.take_along_axis(rivals, winners, axis=1)
 
     def neighbours(self, reported: pa.Table) -> pa.Array:
         """For each query the list of its entries' rows in `reported`, with their similarity."""
         found = self.scores > -np.inf
         rows = reported.take(self.entries[found]).append_column("similarity", pa.array(self.scores[found]))
-        values = pa.StructArray.from_arrays(
-            [column.combine_chunks() for column in rows.columns], rows.column_names
-        )
-        return pa.ListArray.from_arrays(
-            pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32()), values
-        )
+        fields = [column.combine_chunks() for column in rows.columns]
+        starts = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, rows.column_names))
+
+
+def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strike the `k` best scores out of each row, and return them in order with their columns."""
+    rows = np.arange(len(scores))
+    best, columns = np.empty((len(scores), k)), np.empty((len(scores), k), dtype=np.int64)
+    for rank in range(k):
+        column = (scores >= scores.max(axis=1, keepdims=True) - TOLERANCE).argmax(axis=1)
+        best[:, rank], columns[:, rank] = scores[rows, column], column
+        scores[rows, column] = -np.inf
+    return best, columns
 
 
 def find_neighbours(
@@ -184,13 +176,15 @@ def find_neighbours(
     best = TopK(len(queries), k)
     for columns in tiles(np.arange(len(entries))):
         embeddings = entries["embedding"].take(columns).combine_chunks()
+        dated = np.flatnonzero(~always[columns])
         for rows in tiles(present):
             scores = similarity(queries.take(rows), embeddings)
-            if not always[columns].all():
-                scores[~always[columns] & (after[columns] >= as_of[rows, None])] = -np.inf
+            recent = dated[after[columns[dated]] >= as_of[rows].min()]
+            hidden = after[columns[recent]] >= as_of[rows, None]
+            scores[:, recent] = np.where(hidden, -np.inf, scores[:, recent])
             best.offer(rows, columns, scores)
 
-    neighbours = best.neighbours(entries.drop_columns(["embedding", "visible_after"]))
+    neighbours = best.neighbours(entries.drop_columns(_SEARCH_COLUMNS))
     visible = always.sum() + np.searchsorted(np.sort(after[~always]), as_of)
     return pa.StructArray.from_arrays([neighbours, pa.array(visible)], ["neighbours", "visible_entries"])
 

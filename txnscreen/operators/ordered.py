@@ -31,15 +31,19 @@ def accumulate(
     """
     ranged = rows.repartitionByRange(*partition_by, *order_by)
     sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_carried": F.lit(False)}))
-    if len(sliced.inputFiles()) > 1:
-        sliced = sliced.unionByName(_carried_rows(sliced, aggregates, partition_by), allowMissingColumns=True)
-
-    so_far = Window.partitionBy(*partition_by, "_slice").orderBy(F.desc("_carried"), *order_by)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = sliced.withColumns(
-        {name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()}
+    slice_count = len(sliced.inputFiles())
+    if slice_count > 1:
+        carried = _carried_rows(sliced, aggregates, partition_by)
+        # One slice per task: by hash, some tasks would get several and others none.
+        sliced = sliced.unionByName(carried, allowMissingColumns=True).repartitionById(slice_count, "_slice")
+
+    so_far = (
+        Window.partitionBy(*partition_by, "_slice")
+        .orderBy(F.desc("_carried"), *order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return running.filter("NOT _carried").drop("_slice", "_carried")
+    running = {name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()}
+    return sliced.withColumns(running).filter("NOT _carried").drop("_slice", "_carried")
 
 
 def _carried_rows(

@@ -25,6 +25,8 @@ class SentenceEncoder:
         windows_per_call: How many windows go through the model at once.
     """
 
+    query_column = "embedding"
+
     def __init__(self, model_dir: str, window_tokens: int = 256, windows_per_call: int = 64) -> None:
         self.name = f"sentence:{Path(model_dir).name}"
         self._model_args = (model_dir, window_tokens, windows_per_call)
@@ -94,7 +96,6 @@ class _LoadedModel:
             "attention_mask": mask.astype(np.int64),
             "token_type_ids": np.zeros_like(ids),
         }
-        token_vectors = self._network.run(
-            None, {port.name: offered[port.name] for port in self._network.get_inputs()}
-        )[0]
+        inputs = {port.name: offered[port.name] for port in self._network.get_inputs()}
+        token_vectors = self._network.run(None, inputs)[0]
         return (token_vectors * mask[:, :, None]).sum(axis=1, dtype=np.float64)

@@ -5,23 +5,26 @@ from pyspark.sql import functions as F
 
 from txnscreen.operators.matching import match_decision, reaches
 from txnscreen.operators.nearest import EntryIndex
-from txnscreen.operators.vectors import DIMENSIONS, encoded_transfers, usable, vector_similarities
+from txnscreen.operators.vectors import DIMENSIONS, usable, vector_similarities
 from txnscreen.settings import MATCH_THRESHOLD
 
 
 class VectorMatcher:
-    """Exact searches in `kb_entries`. Unusable vectors are ignored and ties go to the lowest entry_id."""
+    """Exact searches in `kb_entries` for `encoded` transfers, as `encoded_transfers` gives them.
+
+    Entries with unusable vectors are ignored, and ties go to the lowest entry_id.
+    """
 
     def __init__(
         self, kb_entries: DataFrame, threshold: float = MATCH_THRESHOLD, dimensions: int = DIMENSIONS
     ) -> None:
+        self.dimensions = dimensions
         self._entries = kb_entries
         self._threshold = threshold
-        self._dimensions = dimensions
 
-    def decisions(self, transfer_vectors: DataFrame) -> DataFrame:
+    def decisions(self, encoded: DataFrame) -> DataFrame:
         """Each transfer's nearest entry and its document, accepted from the threshold and escalated below."""
-        matched = self._search(transfer_vectors, "document", "typology", "risk_level")
+        matched = self._search(encoded, "document", "typology", "risk_level")
         return matched.withColumns(match_decision(self._threshold)).select(
             "txn_id",
             "entry_id",
@@ -32,26 +35,26 @@ class VectorMatcher:
             "risk_level",
         )
 
-    def top_entries(self, transfer_vectors: DataFrame, k: int) -> DataFrame:
+    def top_entries(self, encoded: DataFrame, k: int) -> DataFrame:
         """Each transfer's `k` nearest entries with their rank and similarity, however low that is."""
-        ranked = self._search(transfer_vectors, "typology", k=k).select("txn_id", F.posexplode("neighbours"))
+        ranked = self._search(encoded, "typology", k=k).select("txn_id", F.posexplode("neighbours"))
         return ranked.select("txn_id", (F.col("pos") + 1).alias("match_rank"), "col.*")
 
-    def as_of_encoding(self, transfer_vectors: DataFrame) -> DataFrame:
+    def as_of_encoding(self, encoded: DataFrame) -> DataFrame:
         """Each transfer's nearest entry among those that were known before it was encoded."""
-        matched = self._search(transfer_vectors, only_earlier=True)
+        matched = self._search(encoded, only_earlier=True)
         is_match = reaches(self._threshold).alias("is_match")
         return matched.select("txn_id", "match.entry_id", "match.similarity", is_match, "visible_entries")
 
-    def unmatched(self, transfer_vectors: DataFrame) -> DataFrame:
+    def unmatched(self, encoded: DataFrame) -> DataFrame:
         """txn_id and embedding of the transfers that no entry is similar enough to."""
-        return self._search(transfer_vectors).filter(~reaches(self._threshold)).select("txn_id", "embedding")
+        return self._search(encoded).filter(~reaches(self._threshold)).select("txn_id", "embedding")
 
-    def usage(self, transfer_vectors: DataFrame) -> DataFrame:
+    def usage(self, encoded: DataFrame) -> DataFrame:
         """For every entry, unused ones too: how often it is nearest, how often accepted, and how closely."""
         accepted = reaches(self._threshold)
         used = (
-            self._search(transfer_vectors)
+            self._search(encoded)
             .groupBy("match.entry_id")
             .agg(
                 F.count("*").alias("nearest_count"),
@@ -63,17 +66,12 @@ class VectorMatcher:
         return every_entry.join(used, "entry_id", "left").fillna(0, ["nearest_count", "match_count"])
 
     def _search(
-        self, transfer_vectors: DataFrame, *reported: str, k: int = 1, only_earlier: bool = False
+        self, encoded: DataFrame, *reported: str, k: int = 1, only_earlier: bool = False
     ) -> DataFrame:
-        """The usable transfers with `neighbours`, the first of which is `match`."""
-        visibility = [F.col("learned_at").alias("visible_after")] if only_earlier else []
-        entries = usable(self._entries, self._dimensions).select(
-            "entry_id", *reported, "embedding", *visibility
-        )
-        found = EntryIndex(entries, vector_similarities).search(
-            encoded_transfers(transfer_vectors, self._dimensions),
-            F.col("embedding"),
-            k,
-            as_of=F.col("encoded_at") if only_earlier else None,
-        )
-        return found.withColumn("match", F.get("neighbours", 0))
+        """The transfers with `neighbours`, the first of which is `match`."""
+        columns = ["entry_id", *reported, "embedding"]
+        if only_earlier:
+            columns.append(F.col("learned_at").alias("visible_after"))
+        index = EntryIndex(usable(self._entries, self.dimensions).select(*columns), vector_similarities)
+        as_of = F.col("encoded_at") if only_earlier else None
+        return index.search(encoded, F.col("embedding"), k, as_of).withColumn("match", F.get("neighbours", 0))

@@ -52,6 +52,7 @@ class DeliveredVectors:
     """
 
     name = "delivered-vectors"
+    query_column = "embedding"
 
     def encode(self, text: Column) -> Column:
         return F.when(text.isNotNull(), F.col("embedding"))

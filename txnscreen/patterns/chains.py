@@ -87,9 +87,8 @@ def _returns(links: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     arrivals = links.select(
         "strand", F.col("onward.receiver").alias("home"), F.col("distance").alias("place"), closing
     )
-    probes = _strands_passed(links, links if starts is None else starts).withColumn(
-        "home", F.col("payment.sender")
-    )
+    passed = _strands_passed(links, links if starts is None else starts)
+    probes = passed.withColumn("home", F.col("payment.sender"))
     return (
         as_of_join(probes, arrivals, ["strand", "home"], "place", "closing", forward=False)
         .dropna(subset="closing")

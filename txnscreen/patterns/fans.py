@@ -34,9 +34,8 @@ def fan_in_peaks(transfers: DataFrame, min_senders: int = 5, within_hours: int =
     incoming = restrict(incoming, per_period.filter(2 * F.col("count") >= min_senders), ["receiver"])
 
     crowded = _senders_over_time(incoming, within_hours).filter(F.col("senders") >= min_senders)
-    peaks = crowded.groupBy("receiver").agg(
-        F.min(F.struct(-F.col("senders"), "moment"))["moment"].alias("peak_end")
-    )
+    busiest = F.min_by("moment", F.struct(-F.col("senders"), "moment"))
+    peaks = crowded.groupBy("receiver").agg(busiest.alias("peak_end"))
 
     ts, peak_end = F.col("ts"), F.col("peak_end")
     per_bank = (
@@ -46,9 +45,9 @@ def fan_in_peaks(transfers: DataFrame, min_senders: int = 5, within_hours: int =
         .agg(F.count_distinct("from_account").alias("senders"), F.count("*").alias("transfer_count"))
     )
     return per_bank.groupBy("to_bank", "to_account", "peak_end").agg(
-        F.sum("senders").alias("senders"), F.count("*").alias("sender_banks"), F.sum(
-            "transfer_count"
-        ).alias("transfer_count")
+        F.sum("senders").alias("senders"),
+        F.count("*").alias("sender_banks"),
+        F.sum("transfer_count").alias("transfer_count"),
     )
 
 

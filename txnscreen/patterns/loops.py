@@ -103,11 +103,11 @@ def _extend(trips: DataFrame, to: str, timetable: DataFrame) -> DataFrame:
     """Continue each trip to the node `to` with that later trip of `leg_hops` hops which arrives first."""
     leg = ["src", "dst", "leg_hops"]
     waiting = trips.select(
-        "reached", to, "leg_hops", "arrival.ts", "start", "hops"
-    ).toDF(*leg, "ts", "start", "hops")
+        F.col("reached").alias("src"), F.col(to).alias("dst"), "leg_hops", "arrival.ts", "start", "hops"
+    )
     departures = timetable.select(
-        "start.src", "reached", "hops", "start.ts", "arrival"
-    ).toDF(*leg, "ts", "arrival")
+        "start.src", F.col("reached").alias("dst"), F.col("hops").alias("leg_hops"), "start.ts", "arrival"
+    )
     ridden = as_of_join(waiting, departures, leg, "ts", "arrival", forward=True, inclusive=False)
     return ridden.select(
         "start", F.col("dst").alias("reached"), (F.col("hops") + F.col("leg_hops")).alias("hops"), "arrival"

@@ -17,8 +17,9 @@ from txnscreen.operators.ordered import with_position
 from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
-_LEDGER = ["holder", "currency"]
-_CELL = [*_LEDGER, "period"]
+# `ledger` is a hash of the other two. It sorts and groups faster, and stands in for them where a collision
+# merely makes an account look busier.
+_LEDGER = ["ledger", "holder", "currency"]
 _TREE = [*_LEDGER, "band"]
 
 
@@ -38,7 +39,7 @@ class OnwardSearch:
     within_hours: int = 72
     min_share: float = 0.9
     max_joined: int = 256
-    fan_out: int = 32
+    fan_out: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.min_share < 1 or self.fan_out < 2:
@@ -46,35 +47,34 @@ class OnwardSearch:
 
     def links(self, transfers: DataFrame) -> DataFrame:
         """Each `payment` that is passed on, with its txn_id and the earliest, then lowest, `onward` one."""
-        ts, amount = F.col("ts"), F.col("amount")
-        rows = payments(transfers).withColumn("period", period_number(ts, self.within_hours))
-        outgoing = rows.select(
-            F.col("sender").alias("holder"),
-            "currency",
-            "period",
-            F.struct("ts", "txn_id", "amount", "receiver").alias("onward"),
-        )
-        incoming = rows.select(
-            F.col("receiver").alias("holder"),
-            "currency",
-            "period",
-            F.struct("ts", "txn_id", "amount", "sender").alias("payment"),
-            (ts + hours(self.within_hours)).alias("deadline"),
-            (amount * self.min_share).alias("least"),
-        )
+        rows = payments(transfers).withColumn("period", period_number(F.col("ts"), self.within_hours))
+        outgoing = _as_seen_by(rows, "sender", other_side="receiver", name="onward")
+        incoming = _as_seen_by(rows, "receiver", other_side="sender", name="payment")
         looking = incoming.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
 
-        busy = self._crowded(looking.join(self._crowded(outgoing), _CELL, "left_semi"))
-        pairs = looking.join(outgoing.join(busy, _LEDGER, "left_anti"), _CELL)
-        fits = _in_time(F.col("onward.ts"), F.col("onward.ts")) & _in_range(F.col("onward.amount"))
-        found = pairs.filter(fits).select("payment", "onward")
+        busy = self._crowded(looking.join(self._crowded(outgoing), ["ledger", "period"], "left_semi"))
+        pairs = looking.join(outgoing.join(busy, "ledger", "left_anti"), [*_LEDGER, "period"])
+        sent_at = F.col("onward.ts")
+        fits = self._in_range(F.col("onward.amount")) & _in_time(sent_at, sent_at)
+        found = self._with_deadline(pairs).filter(fits).select("payment", "onward")
         if not busy.isEmpty():
-            busy_sides = (side.join(busy, _LEDGER, "left_semi") for side in (incoming, outgoing))
+            busy_sides = (side.join(busy, "ledger", "left_semi") for side in (incoming, outgoing))
             found = found.union(self._search_trees(*busy_sides))
         return found.groupBy("payment.txn_id", "payment").agg(F.min("onward").alias("onward"))
 
     def _crowded(self, side: DataFrame) -> DataFrame:
-        return materialize(side.groupBy(*_CELL).count().filter(F.col("count") > self.max_joined))
+        return materialize(side.groupBy("ledger", "period").count().filter(F.col("count") > self.max_joined))
+
+    def _with_deadline(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("deadline", F.col("payment.ts") + hours(self.within_hours))
+
+    def _in_range(self, amount: Column) -> Column:
+        received = F.col("payment.amount")
+        return amount.between(received * self.min_share, received)
+
+    def _may_hold_a_hit(self, child: Column) -> Column:
+        in_range = self._in_range(child["low"]) | self._in_range(child["high"])
+        return _in_time(child["first"], child["last"]) & in_range
 
     def _band(self, amount: Column) -> Column:
         """Bands are a little narrower than the range of amounts that pass a payment on.
@@ -86,18 +86,18 @@ class OnwardSearch:
 
     def _search_trees(self, incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
         """Descend from the root of each band's tree to the first fitting payment."""
-        bands = F.sequence(self._band(F.col("least")), self._band(F.col("payment.amount")))
-        probes = incoming.withColumns({"band": F.explode(bands), "node": F.lit(0)})
-        probe = [*_TREE, "payment", "deadline", "least"]
+        received = F.col("payment.amount")
+        bands = F.sequence(self._band(received * self.min_share), self._band(received))
+        probes = self._with_deadline(incoming).withColumns({"band": F.explode(bands), "node": F.lit(0)})
+        probe = [*_TREE, "payment", "deadline"]
 
         # A child that began before the payment may hold only earlier hits, so the next is tried as well.
         doubtful = F.get("children", 0)["first"] <= F.col("payment.ts")
         tried = F.inline(F.slice("children", 1, F.when(doubtful, 2).otherwise(1)))
         for level in reversed(self._tree_levels(outgoing)):
             visited = probes.select(*probe, "node").join(level, [*_TREE, "node"])
-            probes = visited.withColumn(
-                "children", F.filter("children", _may_hold_a_hit)
-            ).select(*probe, tried)
+            promising = visited.withColumn("children", F.filter("children", self._may_hold_a_hit))
+            probes = promising.select(*probe, tried)
         return probes.select("payment", "onward")
 
     def _tree_levels(self, outgoing: DataFrame) -> list[DataFrame]:
@@ -123,16 +123,20 @@ class OnwardSearch:
 DEFAULT_SEARCH = OnwardSearch()
 
 
-def _in_time(first: Column, last: Column) -> Column:
-    return (last > F.col("payment.ts")) & (first <= F.col("deadline"))
-
-
-def _in_range(amount: Column) -> Column:
-    return amount.between(F.col("least"), F.col("payment.amount"))
+def _as_seen_by(rows: DataFrame, account: str, other_side: str, name: str) -> DataFrame:
+    """Payments as the struct `name`, under the keys of their sender or receiver."""
+    return rows.select(
+        F.xxhash64(account, "currency").alias("ledger"),
+        F.col(account).alias("holder"),
+        "currency",
+        "period",
+        F.struct("ts", "txn_id", "amount", other_side).alias(name),
+    )
 
 
-def _may_hold_a_hit(child: Column) -> Column:
-    return _in_time(child["first"], child["last"]) & (_in_range(child["low"]) | _in_range(child["high"]))
+def _in_time(first: Column, last: Column) -> Column:
+    """Whether the span from `first` to `last` overlaps the time in which `payment` may be passed on."""
+    return (last > F.col("payment.ts")) & (first <= F.col("deadline"))
 
 
 def onward_transfers(transfers: DataFrame, search: OnwardSearch = DEFAULT_SEARCH) -> DataFrame:

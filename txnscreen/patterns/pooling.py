@@ -17,6 +17,7 @@ from txnscreen.scratch import materialize
 
 BUSY_FROM_LEGS = 64
 _PAIR = ["origin", "collector"]
+_EDGE = ["sender", "receiver"]
 
 
 def scatter_gather(
@@ -35,6 +36,8 @@ def scatter_gather(
     pairs = relays.groupBy(*_PAIR).count().filter(F.col("count") >= min_helpers)
     relays = materialize(restrict(relays, pairs, _PAIR))
 
+    edges = relays.select("origin", "helper").union(relays.select("helper", "collector"))
+    moves = materialize(restrict(moves, edges.toDF(*_EDGE), _EDGE).distinct())
     scattered = _payment_times(relays, moves, ["origin", "helper"], "not_before", "first_ts", forward=True)
     gathered = _payment_times(relays, moves, ["helper", "collector"], "not_after", "last_ts", forward=False)
     return (
@@ -70,22 +73,18 @@ def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs
     )
     found = materialize(_in_time(ordinary, within_hours))
 
-    none = F.array()
-    open_helpers = F.array_union(F.coalesce("of_origin", none), F.coalesce("of_collector", none))
-    to_look_up = (
+    of_origin = by_origin.groupBy("origin").agg(F.collect_list("helper").alias("of_origin"))
+    of_collector = by_collector.groupBy("collector").agg(F.collect_list("helper").alias("of_collector"))
+    open_helpers = F.array_union(F.coalesce("of_origin", F.array()), F.coalesce("of_collector", F.array()))
+    looked_up = (
         found.groupBy(*_PAIR)
         .count()
-        .join(by_origin.groupBy("origin").agg(F.collect_list("helper").alias("of_origin")), "origin", "left")
-        .join(
-            by_collector.groupBy("collector").agg(F.collect_list("helper").alias("of_collector")),
-            "collector",
-            "left",
-        )
+        .join(of_origin, "origin", "left")
+        .join(of_collector, "collector", "left")
         .filter(F.col("count") + F.size(open_helpers) >= min_helpers)
         .select(*_PAIR, F.explode(open_helpers).alias("helper"))
-    )
-    looked_up = to_look_up.join(inbound, ["origin", "helper"]).join(
-        outbound, ["helper", "collector", "period"]
+        .join(inbound, ["origin", "helper"])
+        .join(outbound, ["helper", "collector", "period"])
     )
     return found.unionByName(materialize(_in_time(looked_up, within_hours)))
 
@@ -93,9 +92,8 @@ def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs
 def _set_aside(legs: DataFrame, count: int, busy_from_legs: int) -> DataFrame:
     """For each account, as origin and as collector, the `count` busiest of its busy helpers."""
     as_origin = legs.select("sender", "receiver", F.lit(True))
-    ends = as_origin.union(legs.select("receiver", "sender", F.lit(False))).toDF(
-        "partner", "helper", "is_origin"
-    )
+    as_collector = legs.select("receiver", "sender", F.lit(False))
+    ends = as_origin.union(as_collector).toDF("partner", "helper", "is_origin")
     load = F.least(F.count_if("is_origin"), F.count_if(~F.col("is_origin")))
     busy = materialize(ends.groupBy("helper").agg(load.alias("load")).filter(F.col("load") >= busy_from_legs))
     rank = F.row_number().over(Window.partitionBy("partner", "is_origin").orderBy(F.desc("load"), "helper"))
@@ -122,5 +120,5 @@ def _payment_times(
     relays: DataFrame, moves: DataFrame, edge: list[str], bound: str, name: str, forward: bool
 ) -> DataFrame:
     """Add `name`, the time of the payment along `edge` that is nearest to `bound` and within it."""
-    times = moves.toDF(*edge, bound).join(relays, edge, "left_semi").distinct().withColumn(name, F.col(bound))
+    times = moves.toDF(*edge, bound).withColumn(name, F.col(bound))
     return as_of_join(relays, times, edge, bound, name, forward=forward)

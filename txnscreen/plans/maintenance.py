@@ -12,6 +12,7 @@ from txnscreen.operators.call_log import latest_answers
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
 from txnscreen.operators.partitioning import restrict
 from txnscreen.operators.vector_matching import VectorMatcher
+from txnscreen.operators.vectors import encoded_transfers
 from txnscreen.plans.knowledge import load_catalogue
 from txnscreen.scratch import materialize
 from txnscreen.sources.parquet_table import ParquetTable
@@ -29,16 +30,14 @@ def reset(store: Store, typologies: DataFrame, encoder: Encoder = WORD_COUNTS) -
         "batch_runs": store.batch_log,
         "knowledge_base": store.knowledge_base,
     }
-    before = {
-        name: table.read() if table.exists() else store.spark.range(0) for name, table in reported.items()
-    }
+    nothing = store.spark.range(0)
+    before = {name: table.read() if table.exists() else nothing for name, table in reported.items()}
     for table in (store.batch_log, store.results, store.replies, store.summaries, store.backlog):
         if table.exists():
             table.clear()
     load_catalogue(store, typologies, encoder)
-    return reduce(
-        DataFrame.union, [_row_counts(name, before[name], table.read()) for name, table in reported.items()]
-    )
+    counts = [_row_counts(name, before[name], table.read()) for name, table in reported.items()]
+    return reduce(DataFrame.union, counts)
 
 
 def _row_counts(store_name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -54,9 +53,8 @@ def merge_decisions(current: ParquetTable, decisions: DataFrame) -> DataFrame:
     merge_id = uuid.uuid4().hex
     current.add_columns("merge_id string, merge_action string")
     unfinished = F.col("detection_status").isNull() | has_status(ESCALATED, FAILED)
-    stored = current.read().select(
-        "txn_id", F.when(unfinished, "updated").otherwise("kept").alias("merge_action")
-    )
+    on_conflict = F.when(unfinished, "updated").otherwise("kept")
+    stored = current.read().select("txn_id", on_conflict.alias("merge_action"))
     incoming = decisions.select("txn_id", *DECISION_COLUMNS, F.lit(merge_id).alias("merge_id"))
     changes = incoming.join(stored, "txn_id", "left").fillna({"merge_action": "inserted"})
     current.upsert(changes.filter(F.col("merge_action") != "kept"))
@@ -70,7 +68,7 @@ def repair_failed_calls(store: Store, model_calls: DataFrame) -> DataFrame:
     Returns every such decision as it now stands, with `repaired` and the `call_id` used.
     """
     failed = store.results.read().filter(has_status(FAILED))
-    answers = latest_answers(restrict(model_calls, failed, ["txn_id"]))
+    answers = restrict(latest_answers(model_calls), failed, ["txn_id"])
     retries = materialize(answers.select("txn_id", "call_id", F.struct(*ANSWER_COLUMNS).alias("retry")))
     repaired = F.col("call_id").isNotNull()
     revised = failed.join(retries, "txn_id", "left").withColumns(
@@ -87,19 +85,16 @@ def rematch_backlog(store: Store, transfer_vectors: DataFrame, matcher: VectorMa
     each, which is matched, still_waiting or no_vector, with its nearest entry.
     """
     waiting = store.results.read().filter(has_status(ESCALATED))
-    found = matcher.decisions(restrict(transfer_vectors, waiting, ["txn_id"])).drop("matched_doc")
+    encoded = encoded_transfers(transfer_vectors, matcher.dimensions)
+    found = matcher.decisions(restrict(encoded, waiting, ["txn_id"])).drop("matched_doc")
     joined = waiting.join(materialize(found.select("txn_id", F.struct("*").alias("new"))), "txn_id", "left")
     matched = F.col("new.detection_status").eqNullSafe(MATCHED)
 
     updates = {name: F.col("new")[name] for name in found.columns if name in waiting.columns}
-    store.results.upsert(
-        joined.filter(matched).withColumns({**updates, "escalated_to_llm": F.lit(0)}).drop("new")
-    )
+    updates["escalated_to_llm"] = F.lit(0)
+    store.results.upsert(joined.filter(matched).withColumns(updates).drop("new"))
     store.backlog.replace(joined.filter(~matched).select(*waiting.columns))
 
     outcome = F.when(matched, "matched").when(F.col("new").isNull(), "no_vector").otherwise("still_waiting")
-    return joined.select(
-        "result_id", "txn_id", outcome.alias(
-            "outcome"
-        ), "new.entry_id", "new.similarity", "new.typology", "new.risk_level"
-    )
+    nearest = ["new.entry_id", "new.similarity", "new.typology", "new.risk_level"]
+    return joined.select("result_id", "txn_id", outcome.alias("outcome"), *nearest)

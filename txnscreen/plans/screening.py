@@ -1,6 +1,6 @@
 """A screening run: decide transfers batch by batch, and store decisions, log and learned entries."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -105,8 +105,9 @@ class ScreeningRun:
         return self.store.summaries.read().filter(self._is_own()).drop("run_id")
 
     def _last_batch(self) -> _LastBatch:
-        newest = self.log().orderBy(F.desc("batch_number")).select(*_LastBatch.__annotations__).first()
-        return _LastBatch(*newest or ())
+        row = F.struct(*(field.name for field in fields(_LastBatch)))
+        (newest,) = _aggregate(self.log(), F.max_by(row, "batch_number"))
+        return _LastBatch() if newest is None else _LastBatch(*newest)
 
     def _screen_batches(self, rows: DataFrame, numbers: range, last: _LastBatch) -> None:
         logged_id, logged_result_id = _highest(self.store.batch_log.read(), "log_id", "last_result_id")
@@ -138,13 +139,12 @@ class ScreeningRun:
         stored = self.store.results.read()
         begun = self._is_own() & (F.col("batch_number") >= numbers.start)
         recent = stored.filter(begun | (F.col("result_id") > logged_result_id))
-        last_id, stored_until = recent.agg(F.max("result_id"), F.max(F.when(begun, F.col("txn_id")))).first()
+        last_id, stored_until = _aggregate(recent, F.max("result_id"), F.max(F.when(begun, F.col("txn_id"))))
         id_offset = max(last_id or 0, logged_result_id) - (numbers.start - 1) * self._settings.batch_size
         missing = self._with_run_id(decisions.filter(_after("txn_id", stored_until)))
         missing = missing.withColumn("result_id", F.col("row_no") + id_offset)
-        self.store.results.append(
-            missing.select(*(name for name in stored.columns if name in missing.columns))
-        )
+        offered = missing.columns
+        self.store.results.append(missing.select(*(name for name in stored.columns if name in offered)))
 
     def _store_log(self, numbers: range, last: _LastBatch, logged_id: int) -> None:
         """Count the stored decisions. A batch that was logged while still short has its row replaced."""
@@ -172,9 +172,14 @@ def _after(column: str, mark: int | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > mark
 
 
-def _highest(rows: DataFrame, *columns: str) -> list[int]:
+def _aggregate(stored: DataFrame, *maxima: Column) -> tuple:
+    """The values of `maxima`. A table without files, as in a new store, gives nulls without a job."""
+    return stored.agg(*maxima).first() if stored.inputFiles() else (None,) * len(maxima)
+
+
+def _highest(stored: DataFrame, *columns: str) -> list[int]:
     """The maximum of each column, or 0."""
-    return [value or 0 for value in rows.agg(*map(F.max, columns)).first()]
+    return [value or 0 for value in _aggregate(stored, *map(F.max, columns))]
 
 
 def latest_run_id(store: Store) -> int:

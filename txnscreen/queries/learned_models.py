@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.ml import laundering_score, novel_clusters, typology_classifier
-from txnscreen.queries.workspace import stored_matcher
+from txnscreen.queries.workspace import stored_matcher, stored_vectors
 from txnscreen.scratch import fresh_path
 from txnscreen.sources.tables import read_table
 
@@ -12,9 +12,8 @@ HELD_OUT_FROM = "2026-04-15 00:00:00"
 
 def learn_laundering_score(spark: SparkSession, data_dir: str, cutoff: str = HELD_OUT_FROM) -> DataFrame:
     """A score for every transfer, learned from the labels before `cutoff`, to rank transfers for review."""
-    return laundering_score.learn_and_score(
-        read_table(spark, data_dir, "transfers"), cutoff, fresh_path(spark, "laundering-score")
-    )
+    transfers = read_table(spark, data_dir, "transfers")
+    return laundering_score.learn_and_score(transfers, cutoff, fresh_path(spark, "laundering-score"))
 
 
 def learn_typology(spark: SparkSession, data_dir: str, cutoff: str = HELD_OUT_FROM) -> DataFrame:
@@ -29,5 +28,5 @@ def learn_typology(spark: SparkSession, data_dir: str, cutoff: str = HELD_OUT_FR
 
 def cluster_novel_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers that match no entry in eight candidate patterns, each with one example for the model."""
-    unmatched = stored_matcher(spark, data_dir).unmatched(read_table(spark, data_dir, "transfer_vectors"))
+    unmatched = stored_matcher(spark, data_dir).unmatched(stored_vectors(spark, data_dir))
     return novel_clusters.cluster_transfers(unmatched, fresh_path(spark, "cluster-centres"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnscreen.queries.workspace import stored_vectors
 from txnscreen.reports import accounts, audits, explorer, gateway, overview, performance, publish
 from txnscreen.scratch import fresh_path
 from txnscreen.sources.tables import read_table
@@ -21,9 +22,8 @@ def _batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the overview's tables to a report folder, and return its totals."""
-    return publish.publish_overview(
-        _results(spark, data_dir), fresh_path(spark, "report")
-    ).drop("store_is_empty")
+    totals = publish.publish_overview(_results(spark, data_dir), fresh_path(spark, "report"))
+    return totals.drop("store_is_empty")
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,8 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explorer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of all decisions each saved selection shows."""
-    return explorer.selection_counts(
-        _results(spark, data_dir), read_table(spark, data_dir, "explorer_filters")
-    )
+    selections = read_table(spark, data_dir, "explorer_filters")
+    return explorer.selection_counts(_results(spark, data_dir), selections)
 
 
 def escalated_reasoning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +161,6 @@ def changed_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The knowledge base entries that nearly repeat an older one, and whether they contradict it."""
-    return audits.redundant_entries(read_table(spark, data_dir, "kb_entries"))
+    """The entries that nearly repeat an older one, whether they contradict it, and how much they decide."""
+    entries = read_table(spark, data_dir, "kb_entries")
+    return audits.redundant_entries(entries, stored_vectors(spark, data_dir))

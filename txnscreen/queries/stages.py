@@ -40,9 +40,8 @@ def rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description of each transfer that matching, prompts and learned entries use."""
-    return read_table(spark, data_dir, "transfers").select(
-        "txn_id", transaction_text().alias("transaction_text")
-    )
+    transfers = read_table(spark, data_dir, "transfers")
+    return transfers.select("txn_id", transaction_text().alias("transaction_text"))
 
 
 def embed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,7 @@ def match_typologies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _chosen_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weak matches against the catalogue, with their place in the batch's queue for the model."""
     described = describe_undecided(batching.assign_batches(read_table(spark, data_dir, "transfers")))
-    weak = catalogue_matcher(spark, data_dir).match(described).filter(is_weak(MATCH_THRESHOLD))
-    return choose_calls(weak, MATCH_THRESHOLD, CALL_LIMIT)
+    return choose_calls(catalogue_matcher(spark, data_dir).match(described), MATCH_THRESHOLD, CALL_LIMIT)
 
 
 def escalation_cap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,24 +43,19 @@ def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current decisions after a new screening of the transfers is merged into it."""
     current = empty_store(spark).table("current_decisions", key=["txn_id"])
-    current.replace(
-        current_decisions(
-            read_table(spark, data_dir, "transaction_results")
-        ).select("txn_id", *DECISION_COLUMNS)
-    )
+    results = read_table(spark, data_dir, "transaction_results")
+    current.replace(current_decisions(results).select("txn_id", *DECISION_COLUMNS))
     return maintenance.merge_decisions(current, screen_frozen(spark, data_dir))
 
 
 def retry_failed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decisions whose call failed, repaired where the gateway's log has an answer."""
-    return maintenance.repair_failed_calls(
-        results_store(spark, data_dir), read_table(spark, data_dir, "model_calls")
-    )
+    model_calls = read_table(spark, data_dir, "model_calls")
+    return maintenance.repair_failed_calls(results_store(spark, data_dir), model_calls)
 
 
 def rematch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decisions left over the call limit, matched again without any new call."""
     vectors = read_table(spark, data_dir, "transfer_vectors")
-    return maintenance.rematch_backlog(
-        results_store(spark, data_dir), vectors, stored_matcher(spark, data_dir)
-    )
+    matcher = stored_matcher(spark, data_dir)
+    return maintenance.rematch_backlog(results_store(spark, data_dir), vectors, matcher)

@@ -3,41 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.operators import approximate
-from txnscreen.queries.workspace import stored_matcher
+from txnscreen.queries.workspace import stored_matcher, stored_vectors
 from txnscreen.sources.tables import read_table
 
 
 def nearest_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded transfer's nearest entry, and whether it is near enough to decide."""
-    return stored_matcher(spark, data_dir).decisions(read_table(spark, data_dir, "transfer_vectors"))
+    return stored_matcher(spark, data_dir).decisions(stored_vectors(spark, data_dir))
 
 
 def nearest_entries_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded transfer's five nearest entries."""
-    return stored_matcher(spark, data_dir).top_entries(read_table(spark, data_dir, "transfer_vectors"), k=5)
+    return stored_matcher(spark, data_dir).top_entries(stored_vectors(spark, data_dir), k=5)
 
 
 def nearest_entry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded transfer's nearest entry among those learned before it, as an audit would ask."""
-    return stored_matcher(spark, data_dir).as_of_encoding(read_table(spark, data_dir, "transfer_vectors"))
+    return stored_matcher(spark, data_dir).as_of_encoding(stored_vectors(spark, data_dir))
 
 
 def entry_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each entry is used, to find those that save calls and those that never match."""
-    return stored_matcher(spark, data_dir).usage(read_table(spark, data_dir, "transfer_vectors"))
+    return stored_matcher(spark, data_dir).usage(stored_vectors(spark, data_dir))
 
 
 def nearest_entry_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An entry near each encoded transfer, found by searching only part of the knowledge base."""
-    return approximate.nearest_entry(
-        read_table(spark, data_dir, "transfer_vectors"), read_table(spark, data_dir, "kb_entries")
-    )
+    entries = read_table(spark, data_dir, "kb_entries")
+    return approximate.nearest_entry(stored_vectors(spark, data_dir), entries)
 
 
 def similar_cases_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each transfer that no entry matches, similar transfers that the model has already explained."""
     return approximate.similar_cases(
-        read_table(spark, data_dir, "transfer_vectors"),
+        stored_vectors(spark, data_dir),
         read_table(spark, data_dir, "kb_entries"),
         read_table(spark, data_dir, "model_calls"),
     )

@@ -1,12 +1,13 @@
 """What queries build from a data folder: new stores in the shared folder, matchers and the recorded model."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.operators.encoders import WORD_COUNTS
 from txnscreen.operators.entries import catalogue_entries
 from txnscreen.operators.matching import Matcher
 from txnscreen.operators.models import RecordedModel
 from txnscreen.operators.vector_matching import VectorMatcher
+from txnscreen.operators.vectors import encoded_transfers
 from txnscreen.plans.knowledge import load_catalogue
 from txnscreen.scratch import fresh_path
 from txnscreen.sources.store import Store
@@ -40,6 +41,11 @@ def catalogue_matcher(spark: SparkSession, data_dir: str) -> Matcher:
     return Matcher(catalogue_entries(read_table(spark, data_dir, "typologies"), WORD_COUNTS), WORD_COUNTS)
 
 
+def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's encoded transfers, each once."""
+    return encoded_transfers(read_table(spark, data_dir, "transfer_vectors"))
+
+
 def stored_matcher(spark: SparkSession, data_dir: str) -> VectorMatcher:
     """A matcher for the vectors of the folder's knowledge base."""
     return VectorMatcher(read_table(spark, data_dir, "kb_entries"))

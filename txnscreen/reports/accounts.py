@@ -47,6 +47,7 @@ def bank_corridors(transfers: DataFrame) -> DataFrame:
     """For each pair of banks and currency with rule-flagged money: its sum and its share of transfers."""
     corridor = ["from_bank", "to_bank", "payment_currency"]
     flagged, amount = rules.raises_alert(rules.first_rule()), F.col("amount_paid")
+    flagged_amount = F.when(flagged & is_finite(amount) & (amount > 0), amount).otherwise(0.0)
     counts = (
         transfers.dropna(subset=corridor)
         .groupBy(*corridor)
@@ -54,9 +55,7 @@ def bank_corridors(transfers: DataFrame) -> DataFrame:
             F.count("*").alias("transfer_count"),
             F.count_if(flagged).alias("flagged"),
             percent(F.count_if(flagged), F.count("*")).alias("flagged_pct"),
-            F.sum(
-                F.when(flagged & is_finite(amount) & (amount > 0), amount).otherwise(0.0)
-            ).alias("flagged_paid"),
+            F.sum(flagged_amount).alias("flagged_paid"),
         )
     )
     return counts.filter(F.col("flagged") > 0)

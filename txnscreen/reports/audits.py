@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions.decisions import is_flagged
 from txnscreen.operators.nearest import EntryIndex
 from txnscreen.operators.ordered import with_position
+from txnscreen.operators.vector_matching import VectorMatcher
 from txnscreen.operators.vectors import DIMENSIONS, usable, vector_similarities
 from txnscreen.patterns.payments import ACCOUNT_COLUMNS
 from txnscreen.scratch import materialize
@@ -41,13 +42,9 @@ def changed_decisions(results: DataFrame) -> DataFrame:
     verdict = F.struct(
         F.upper("detection_status").alias("status"), "typology", "risk_level", is_flagged().alias("flagged")
     )
-    repeated = (
-        results.groupBy("txn_id")
-        .agg(F.count("*").alias("times_stored"))
-        .filter(F.col("times_stored") > 1)
-    )
+    counts = results.groupBy("txn_id").agg(F.count("*").alias("times_stored"))
     ends = (
-        results.join(materialize(repeated), "txn_id")
+        results.join(materialize(counts.filter(F.col("times_stored") > 1)), "txn_id")
         .groupBy("txn_id", "times_stored")
         .agg(F.min_by(verdict, "result_id").alias("first"), F.max_by(verdict, "result_id").alias("latest"))
     )
@@ -63,16 +60,18 @@ def changed_decisions(results: DataFrame) -> DataFrame:
 
 
 def redundant_entries(
-    kb_entries: DataFrame, min_similarity: float = 0.9, dimensions: int = DIMENSIONS
+    kb_entries: DataFrame, encoded: DataFrame, min_similarity: float = 0.9, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Entries that nearly repeat an older one, with the most similar such entry.
 
     They slow every search and add little. Where the two typologies differ, which `conflicts` marks, the
-    decision on a transfer near both is a matter of chance.
+    decision on a transfer near both is a matter of chance. `match_count` tells how many of the `encoded`
+    transfers the entry decides, and so how much depends on removing it.
     """
     by_age = with_position(usable(kb_entries, dimensions), "position", order_by=["learned_at", "entry_id"])
     entries = materialize(by_age.select("entry_id", "typology", "embedding", "position"))
     index = EntryIndex(entries.withColumnRenamed("position", "visible_after"), vector_similarities)
+    usage = VectorMatcher(kb_entries, dimensions=dimensions).usage(encoded)
     older = F.get("neighbours", 0)
     return (
         index.search(entries, F.col("embedding"), as_of=F.col("position"))
@@ -85,4 +84,5 @@ def redundant_entries(
             older["similarity"].alias("similarity"),
             (older["typology"] != F.col("typology")).alias("conflicts"),
         )
+        .join(usage.select("entry_id", "match_count"), "entry_id")
     )

@@ -67,9 +67,7 @@ def escalated_reasoning(results: DataFrame, result_id: int | None = None) -> Dat
 
 def filter_options(results: DataFrame) -> DataFrame:
     """The values on offer for each facet, in code point order."""
-    values = results.select(*FACETS).unpivot(
-        [], list(FACETS), "column_name", "option_value"
-    ).dropna().distinct()
+    values = results.unpivot([], list(FACETS), "column_name", "option_value").dropna().distinct()
     ordered = with_position(values, "list_order", order_by=["option_value"], partition_by=["column_name"])
     return ordered.withColumn("list_order", F.col("list_order").cast("int"))
 
@@ -92,9 +90,8 @@ def selection_counts(results: DataFrame, selections: DataFrame) -> DataFrame:
         named = named.withColumn(column, F.explode(chosen))
 
     combination = F.struct(*FACETS).alias("combination")
-    counts = named.select("filter_id", combination).join(
-        offered.groupBy(combination).agg(*sums), "combination"
-    )
+    per_combination = offered.groupBy(combination).agg(*sums)
+    counts = named.select("filter_id", combination).join(per_combination, "combination")
     return (
         selections.join(counts.groupBy("filter_id").agg(*sums), "filter_id", "left")
         .fillna(0, ["shown", "shown_escalated"])

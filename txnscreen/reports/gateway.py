@@ -29,12 +29,8 @@ def _tokens(field: str) -> Column:
 
 def reply_quality(model_calls: DataFrame, typologies: DataFrame) -> DataFrame:
     """Per model and day: failures, unknowns, answers fit to learn, and answers that ignore the menu."""
-    odd_risk = ~F.col("risk_level").isin(*RISK_LEVELS)
-    calls = each_call_once(
-        parsed_calls(
-            model_calls
-        ), "model_name", _call_date(), "outcome", "typology", odd_risk.alias("odd_risk")
-    )
+    parsed = parsed_calls(model_calls).withColumn("odd_risk", ~F.col("risk_level").isin(*RISK_LEVELS))
+    calls = each_call_once(parsed, "model_name", _call_date(), "outcome", "typology", "odd_risk")
     menu = typologies.select("typology", F.lit(True).alias("on_menu")).distinct()
     outcome = F.col("outcome")
     return (
@@ -83,10 +79,9 @@ def rate_limit_breaches(model_calls: DataFrame, limit: int = REQUESTS_PER_MINUTE
     """
     calls = each_call_once(model_calls, "model_name", "called_at")
     enters, leaves = F.col("called_at"), F.col("called_at") + seconds(60)
+    moments = F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("called_at", "change")
     changes = (
-        calls.select(
-            "model_name", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("called_at", "change")
-        )
+        calls.select("model_name", moments)
         .groupBy("model_name", "called_at")
         .agg(F.sum("change").alias("calls_in_minute"))
     )
@@ -111,9 +106,9 @@ def quota_tiers(
     used = F.col("used")
     tier = F.when(used <= primary_quota, "primary").when(used <= primary_quota + fallback_quota, "fallback")
     return running.groupBy("call_date", tier.otherwise("deferred").alias("tier")).agg(
-        F.count("*").alias("call_count"), F.sum("tokens").alias("tokens"), F.min("called_at").alias(
-            "first_called_at"
-        )
+        F.count("*").alias("call_count"),
+        F.sum("tokens").alias("tokens"),
+        F.min("called_at").alias("first_called_at"),
     )
 
 

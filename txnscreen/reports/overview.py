@@ -49,11 +49,8 @@ def risk_distribution(results: DataFrame) -> DataFrame:
 
 def typology_counts(results: DataFrame) -> DataFrame:
     """The typologies by falling count. The model may invent any number of them."""
-    counts = (
-        results.filter(F.col("typology") != "")
-        .groupBy("typology")
-        .agg(F.count("*").alias("result_count"))
-    )
+    named = results.filter(F.col("typology") != "")
+    counts = named.groupBy("typology").agg(F.count("*").alias("result_count"))
     ranked = with_position(counts, "list_order", order_by=[F.desc("result_count"), "typology"])
     return ranked.withColumn("list_order", F.col("list_order").cast("int"))
 

@@ -10,9 +10,8 @@ def publish_overview(results: DataFrame, report_dir: str) -> DataFrame:
     """Write totals, risk distribution and typology counts, and return the totals with `store_is_empty`."""
     publish(overview.risk_distribution(results), f"{report_dir}/risk_distribution")
     publish(overview.typology_counts(results), f"{report_dir}/typology_counts")
-    return publish(
-        overview.totals(results).selectExpr("*", "total = 0 AS store_is_empty"), f"{report_dir}/overview"
-    )
+    totals = overview.totals(results).selectExpr("*", "total = 0 AS store_is_empty")
+    return publish(totals, f"{report_dir}/overview")
 
 
 def publish_performance(

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.functions import rules
-from txnscreen.functions.decisions import route_by_status
-from txnscreen.operators.counters import was_called
+from txnscreen.functions.decisions import route_by_status, was_called
 from txnscreen.operators.matching import is_weak
 from txnscreen.operators.ordered import accumulate
 from txnscreen.settings import CALL_LIMIT, PRICE_PER_CALL_USD

@@ -69,11 +69,8 @@ def start_verdicts(
     small row of state per transfer, which a flood of retries does not enlarge. That state is never
     expired, so a long-lived job should run with the RocksDB state store.
     """
-    ranked_call = F.struct(
-        F.col("reply").isNotNull().alias(
-            "answered"
-        ), "called_at", "call_id", "detection_status", "typology", "risk_level"
-    )
+    answered = F.col("reply").isNotNull().alias("answered")
+    ranked_call = F.struct(answered, "called_at", "call_id", "detection_status", "typology", "risk_level")
     calls = model_calls.withColumns(answer_columns()).select("txn_id", "call_id", ranked_call.alias("call"))
     payments = transfers.select("txn_id", F.struct("from_bank", "from_account", "ts").alias("transfer"))
     current = (
@@ -105,12 +102,8 @@ def start_structuring(transfers: DataFrame, store: Store, interval: str | None =
         activity.append(news, tag=f"arrival-{arrival_no}")
         senders = materialize(news.select(*SENDER).distinct())
         bursts = materialize(bursts_in(activity.read().join(senders, SENDER, "left_semi")))
-        superseded = (
-            alerts.read()
-            .join(senders, SENDER, "left_semi")
-            .join(bursts, [*SENDER, "first_ts"], "left_anti")
-        )
-        alerts.upsert(bursts, removed_keys=superseded)
+        standing = alerts.read().join(senders, SENDER, "left_semi")
+        alerts.upsert(bursts, removed_keys=standing.join(bursts, [*SENDER, "first_ts"], "left_anti"))
         compact_when_due(arrival_no, activity, alerts)
 
     return start(transfers, store, "structuring", revise, interval)

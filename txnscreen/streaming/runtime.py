@@ -20,9 +20,9 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_arrival: int |
     """The Parquet files that land in `folder`, as a stream with the declared schema of `table`."""
     Folder(spark, folder).create()
     reader = spark.readStream.schema(SCHEMAS[table])
-    return (
-        reader.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else reader
-    ).parquet(folder)
+    if files_per_arrival:
+        reader = reader.option("maxFilesPerTrigger", files_per_arrival)
+    return reader.parquet(folder)
 
 
 def start(
@@ -37,11 +37,14 @@ def start(
         with scratch_scope(store.spark):
             handle(rows, arrival_no)
 
-    writer = stream.writeStream.outputMode("update").option(
-        "checkpointLocation", f"{store.root}/streams/{name}"
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{store.root}/streams/{name}")
+        .trigger(**trigger)
+        .foreachBatch(handle_arrival)
+        .start()
     )
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(handle_arrival).start()
 
 
 def compact_when_due(arrival_no: int, *tables: ParquetTable) -> None:
