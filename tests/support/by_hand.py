@@ -175,6 +175,7 @@ class WordScreening:
         )
         return {
             "detection_status": "RAG_MATCH" if accepted else "LLM_ESCALATION",
+            "decided_by": nearest.get("entry_id"),
             "typology": nearest.get("typology"),
             "risk_level": nearest.get("risk_level"),
             "similarity": round(float(best), self.decimals) if scores else None,

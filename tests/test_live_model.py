@@ -5,6 +5,9 @@ import itertools
 import json
 import time
 import urllib.request
+from urllib.error import HTTPError
+
+import pytest
 
 from tests.support.faults import killed_at
 from tests.support.rows import frame, typology, values
@@ -32,6 +35,23 @@ def test_client_posts_the_prompt_and_returns_the_reply(monkeypatch):
     }
 
 
+def test_fallback_model_answers_only_when_the_quota_is_used_up(monkeypatch):
+    def answer(request, timeout):
+        body = json.loads(request.data)
+        if body["model"] == "large":
+            raise HTTPError(request.full_url, int(body["messages"][0]["content"]), "refused", {}, None)
+        return io.BytesIO(json.dumps({"choices": [{"message": {"content": body["model"]}}]}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    client = ChatClient("https://models.example/v1/chat/completions", "large", fallback_model_name="small")
+
+    assert client("429") == "small"
+    with pytest.raises(HTTPError, match="401"):
+        client("401")
+    with pytest.raises(HTTPError, match="429"):
+        ChatClient(client.url, "large")("429")
+
+
 def test_calls_keep_their_distance_and_a_failure_stays_with_its_row():
     moments = [time.monotonic()]
 

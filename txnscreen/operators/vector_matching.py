@@ -35,6 +35,10 @@ class VectorMatcher:
             "risk_level",
         )
 
+    def match(self, encoded: DataFrame) -> DataFrame:
+        """txn_id and `match`: the nearest entry with its typology, risk level and unrounded similarity."""
+        return self._search(encoded, "typology", "risk_level").select("txn_id", "match")
+
     def top_entries(self, encoded: DataFrame, k: int) -> DataFrame:
         """Each transfer's `k` nearest entries with their rank and similarity, however low that is."""
         ranked = self._search(encoded, "typology", k=k).select("txn_id", F.posexplode("neighbours"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from txnscreen.operators.batching import assign_batches
 from txnscreen.plans.screening import ScreeningRun
-from txnscreen.scratch import materialize, scratch_scope
+from txnscreen.scratch import scratch_scope
 from txnscreen.settings import BATCH_SIZE
 from txnscreen.sources.feed import Feed, FeedFormat, read_lines
 from txnscreen.sources.store import Store
@@ -19,8 +19,9 @@ def ingest_folder(
     """
     with scratch_scope(store.spark):
         feed = Feed(read_lines(store.spark, input_dir, feed_format))
-        store.quarantine.replace(feed.rejects())
-        store.transfers.replace(assign_batches(materialize(feed.transfers()), batch_size).drop("row_no"))
+        transfers, rejects = feed.transfers_and_rejects()
+        store.quarantine.replace(rejects)
+        store.transfers.replace(assign_batches(transfers, batch_size).drop("row_no"))
     return store.transfers.read()
 
 
@@ -34,6 +35,7 @@ def screen_folder(
     """The main job: read the files, quarantine bad lines, screen the others, and return the run's summary."""
     with scratch_scope(run.store.spark):
         feed = Feed(read_lines(run.store.spark, input_dir, feed_format))
-        run.store.quarantine.append(feed.rejects(), tag=f"run-{run.run_id}")
-        run.screen(materialize(feed.transfers()), first_batch, last_batch)
+        transfers, rejects = feed.transfers_and_rejects()
+        run.store.quarantine.append(rejects, tag=f"run-{run.run_id}")
+        run.screen(transfers, first_batch, last_batch)
     return run.write_summary()

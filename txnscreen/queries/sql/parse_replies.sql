@@ -1,10 +1,5 @@
--- uses: distinct_calls
-WITH white_space AS (
-    SELECT string_agg(chr(point::INTEGER), '') AS characters
-    FROM range(1, 12289) AS code (point)
-    WHERE regexp_matches(chr(point::INTEGER), '[\t-\r\x{85}\pZ]')
-),
-tagged AS (
+-- uses: distinct_calls, white_space
+WITH tagged AS (
     SELECT
         *,
         string_split(trim(reply, blanks), chr(10)) AS lines,

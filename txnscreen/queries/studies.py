@@ -7,7 +7,8 @@ from txnscreen.operators.cascade import Cascade
 from txnscreen.operators.encoders import WORD_COUNTS
 from txnscreen.operators.entries import catalogue_entries
 from txnscreen.operators.matching import describe_undecided
-from txnscreen.queries.workspace import catalogue_matcher, recorded_model
+from txnscreen.operators.partitioning import spread
+from txnscreen.queries.workspace import catalogue_matcher, recorded_model, stored_matcher, stored_vectors
 from txnscreen.reports import studies
 from txnscreen.settings import Learning, ScreeningSettings
 from txnscreen.sources.tables import read_table
@@ -29,6 +30,23 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.rule_overlap(read_table(spark, data_dir, "transfers"))
 
 
+def rule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that fall just beside a rule, by kind, with the laundering found among them."""
+    return studies.rule_blind_spots(read_table(spark, data_dir, "transfers"))
+
+
+def knowledge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment formats and days on which the catalogue leaves transfers to the model."""
+    described = describe_undecided(spread(read_table(spark, data_dir, "transfers")))
+    return studies.knowledge_gaps(catalogue_matcher(spark, data_dir).match(described))
+
+
+def match_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the nearest stored entry agrees with the model's own answer, for each threshold."""
+    matched = stored_matcher(spark, data_dir).match(stored_vectors(spark, data_dir))
+    return studies.match_agreement(matched, read_table(spark, data_dir, "model_calls"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, calls, backlog and cost under seven thresholds and three call limits."""
     return studies.threshold_sweep(catalogue_matcher(spark, data_dir).match(_described(spark, data_dir)))
@@ -39,6 +57,11 @@ def learning_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.learning_gain(_decisions(spark, data_dir, Learning.PER_TRANSFER))
 
 
+def entry_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transfers each entry of a self-learning run decides, and how many it keeps from the model."""
+    return studies.entry_payoff(_decisions(spark, data_dir, Learning.PER_TRANSFER))
+
+
 def detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage of a screening without learning, measured against the investigators' labels."""
     return studies.detection_quality(_decisions(spark, data_dir, Learning.OFF))

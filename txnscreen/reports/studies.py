@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.functions import rules
-from txnscreen.functions.decisions import route_by_status, was_called
-from txnscreen.operators.matching import is_weak
+from txnscreen.functions.decisions import MATCHED, route_by_status, was_called
+from txnscreen.functions.numbers import percent
+from txnscreen.functions.strings import strip
+from txnscreen.operators.call_log import first_calls, usable_answers
+from txnscreen.operators.matching import apply_rules, is_weak, reaches
 from txnscreen.operators.ordered import accumulate
-from txnscreen.settings import CALL_LIMIT, PRICE_PER_CALL_USD
+from txnscreen.settings import CALL_LIMIT, MATCH_THRESHOLD, PRICE_PER_CALL_USD
 
 
 def rule_overlap(transfers: DataFrame) -> DataFrame:
@@ -25,6 +28,66 @@ def rule_overlap(transfers: DataFrame) -> DataFrame:
     )
 
 
+def rule_blind_spots(transfers: DataFrame) -> DataFrame:
+    """How many transfers fall just beside a rule, and what investigators found among them.
+
+    The first two kinds look like structuring, yet no rule decides them. The third is flagged as
+    cross-currency although the two currencies differ only in case or padding.
+    """
+    undecided, amount = F.col("rule_no").isNull(), F.col("amount_paid")
+    above_band = (amount > rules.STRUCTURING_BAND[1]) & (amount < rules.REPORTING_THRESHOLD)
+    paid_in, received_in = (F.lower(strip(F.col(f"{side}_currency"))) for side in ("payment", "receiving"))
+    flagged_for_currency = F.col("rule_triggered").startswith("Cross-currency")
+    blind_spot = (
+        F.when(undecided & rules.just_below_threshold(), "structuring_within_one_bank")
+        .when(undecided & above_band, "between_band_and_threshold")
+        .when(flagged_for_currency & (paid_in == received_in), "one_currency_spelled_twice")
+    )
+    spotted = apply_rules(transfers).withColumn("blind_spot", blind_spot).dropna(subset="blind_spot")
+    counts = spotted.groupBy("blind_spot").agg(*_label_counts())
+    return counts.withColumn("hit_rate", F.try_divide("laundering", "labelled"))
+
+
+def knowledge_gaps(matched: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """The payment formats and days with weak matches, which show when a new kind of payment turned up."""
+    counts = (
+        matched.filter(F.col("rule_no").isNull())
+        .groupBy("payment_format", F.col("ts").cast("date").alias("pay_date"))
+        .agg(
+            F.count("*").alias("undecided"),
+            F.count_if(is_weak(threshold)).alias("weak"),
+            F.avg("match.similarity").alias("mean_similarity"),
+        )
+    )
+    return counts.filter(F.col("weak") > 0).withColumn("weak_pct", percent(F.col("weak"), F.col("undecided")))
+
+
+def match_agreement(
+    matched: DataFrame, model_calls: DataFrame, threshold_pcts: Sequence[int] = tuple(range(5, 100, 5))
+) -> DataFrame:
+    """For each threshold, how often an accepted match says what the model said about the same transfer.
+
+    A match saves a call only if it is a fair stand-in for the answer. The answer is the transfer's first
+    usable one; transfers without one are left out, and so are thresholds that nothing reaches.
+    """
+    answers = first_calls(usable_answers(model_calls), "typology", "risk_level")
+    reached = F.array(*(F.when(reaches(pct / 100), pct) for pct in threshold_pcts))
+    counters = {
+        "match_count": F.count("*"),
+        "same_typology": F.count_if(F.col("match.typology") == F.col("typology")),
+        "same_risk_level": F.count_if(F.col("match.risk_level") == F.col("risk_level")),
+    }
+    return (
+        matched.join(answers, "txn_id")
+        .groupBy(reached.alias("reached"))
+        .agg(*(counter.alias(name) for name, counter in counters.items()))
+        .withColumn("threshold_pct", F.explode(F.array_compact("reached")))
+        .groupBy("threshold_pct")
+        .agg(*(F.sum(name).alias(name) for name in counters))
+        .withColumn("agreement_pct", percent(F.col("same_typology"), F.col("match_count")))
+    )
+
+
 def threshold_sweep(
     matched: DataFrame,
     threshold_pcts: Sequence[int] = (30, 35, 40, 45, 50, 55, 60),
@@ -70,15 +133,28 @@ def learning_gain(
     return running.withColumn("saved_so_far", F.col("calls_spared") * price_usd).drop("calls_spared")
 
 
+def entry_payoff(decisions: DataFrame) -> DataFrame:
+    """For each entry that decided a transfer in a learning cascade: how many, and over which span of ids.
+
+    `rescued` counts those that the starting entries had left to the model, and so is 0 for these entries.
+    """
+    by_entry = F.col("rule_no").isNull() & (F.col("detection_status") == MATCHED)
+    return (
+        decisions.filter(by_entry)
+        .groupBy("entry_id", "typology", "risk_level")
+        .agg(
+            F.count("*").alias("match_count"),
+            F.count_if("weak_at_start").alias("rescued"),
+            F.min("txn_id").alias("first_txn_id"),
+            F.max("txn_id").alias("last_txn_id"),
+        )
+    )
+
+
 def detection_quality(decisions: DataFrame) -> DataFrame:
     """Hit rate and share of all known laundering for each route, by the investigators' labels."""
     route = F.coalesce(F.concat(F.lit("rule_"), "rule_no"), route_by_status())
-    label = F.col("is_laundering")
-    routes = decisions.groupBy(route.alias("route")).agg(
-        F.count("*").alias("transfer_count"),
-        F.count_if(label.isin(0, 1)).alias("labelled"),
-        F.count_if(label == 1).alias("laundering"),
-    )
+    routes = decisions.groupBy(route.alias("route")).agg(*_label_counts())
     # There is one route per rule and per status, so they fit in one row beside their total.
     with_total = routes.agg(F.collect_list(F.struct("*")).alias("routes"), F.sum("laundering").alias("total"))
     rates = {
@@ -86,3 +162,12 @@ def detection_quality(decisions: DataFrame) -> DataFrame:
         "recall_share": F.try_divide("laundering", "total"),
     }
     return with_total.select(F.inline("routes"), "total").withColumns(rates).drop("total")
+
+
+def _label_counts() -> list[Column]:
+    label = F.col("is_laundering")
+    return [
+        F.count("*").alias("transfer_count"),
+        F.count_if(label.isin(0, 1)).alias("labelled"),
+        F.count_if(label == 1).alias("laundering"),
+    ]

@@ -4,33 +4,47 @@ import json
 import os
 import urllib.request
 from dataclasses import dataclass
+from http import HTTPStatus
+from urllib.error import HTTPError
 
 
 @dataclass(frozen=True)
 class ChatClient:
     """Sends one prompt and returns the reply's text; any failure raises.
 
-    The key is read from the environment variable `key_variable` on the executor, so it is never part of
-    a plan or a log.
+    Attributes:
+        url: The endpoint.
+        model_name: The model to ask.
+        fallback_model_name: A model with a quota of its own, asked when the first is refused for its quota.
+        key_variable: The executors' environment variable that holds the key, which so is never part of a
+            plan or a log.
     """
 
     url: str
     model_name: str
+    fallback_model_name: str | None = None
     key_variable: str = "MODEL_API_KEY"
     max_tokens: int = 200
     temperature: float = 0.2
     timeout_seconds: float = 60
 
     def __call__(self, prompt: str) -> str:
+        try:
+            return self._complete(self.model_name, prompt)
+        except HTTPError as refusal:
+            if refusal.code != HTTPStatus.TOO_MANY_REQUESTS or self.fallback_model_name is None:
+                raise
+        return self._complete(self.fallback_model_name, prompt)
+
+    def _complete(self, model_name: str, prompt: str) -> str:
         body = {
-            "model": self.model_name,
+            "model": model_name,
             "messages": [{"role": "user", "content": prompt}],
             "max_tokens": self.max_tokens,
             "temperature": self.temperature,
         }
-        request = urllib.request.Request(
-            self.url, json.dumps(body).encode(), {"Content-Type": "application/json"}
-        )
+        headers = {"Content-Type": "application/json"}
+        request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
         if key := os.environ.get(self.key_variable):
             request.add_unredirected_header("Authorization", f"Bearer {key.strip()}")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:

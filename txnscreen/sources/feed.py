@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from txnscreen.filesystem import Folder
 from txnscreen.functions import csv_fields
-from txnscreen.operators.ordered import with_position
+from txnscreen.operators.ordered import accumulate
 from txnscreen.scratch import materialize
 from txnscreen.sources import tables
 
@@ -55,12 +55,18 @@ def load_files(reader: DataFrameReader | DataStreamReader, folder: str, feed_for
 
 
 def number_lines(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
-    """line_id, file_name and line_text of scanned files. Lines without ids count on from `ids_after`."""
+    """line_id, file_name and line_text of scanned files. Lines without ids count on from `ids_after`.
+
+    The lines of a file block are read in order by one task, so only the blocks have to be sorted.
+    """
     if "line_id" in scanned.columns:
         return scanned
-    in_block = scanned.withColumn("place", F.monotonically_increasing_id())
-    numbered = with_position(in_block, "line_id", order_by=["file_name", "block_start", "place"])
-    return numbered.select((F.col("line_id") + ids_after).alias("line_id"), "file_name", "line_text")
+    block = ["file_name", "block_start"]
+    lines = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("last_id"), F.max("place").alias("last_place"))
+    ends = materialize(accumulate(sizes, {"last_id": F.sum}, order_by=block))
+    line_id = ids_after + F.col("last_id") - (F.col("last_place") - F.col("place"))
+    return lines.join(ends, block).select(line_id.alias("line_id"), "file_name", "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV) -> DataFrame:
@@ -97,17 +103,17 @@ class Feed:
 
     def rejects(self) -> DataFrame:
         """The lines that cannot be screened, unchanged, with the reason."""
-        rejected = self._records().filter(F.col("reason").isNotNull())
-        return rejected.select("line_id", "file_name", "reason", "line_text")
+        return _rejected(self._records())
 
     def transfers(self) -> DataFrame:
         """The accepted lines as typed transfers, with the line's id as txn_id."""
-        typed = [
-            (convert(F.col(field)) if convert else F.col(field)).alias(column)
-            for column, (field, convert) in FIELDS.items()
-        ]
-        accepted = self._records().filter(F.col("reason").isNull())
-        return accepted.select(F.col("line_id").alias("txn_id"), "file_name", *typed)
+        return _accepted(self._records())
+
+    def transfers_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        """Both at the price of parsing the lines once, and cheap to read repeatedly."""
+        kept_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        records = materialize(self._records().withColumn("line_text", kept_text))
+        return _accepted(records), _rejected(records)
 
     def preview(self, rows: int = 5) -> DataFrame:
         """The column names and first transfers of each file. Tasks cut their share before the shuffle."""
@@ -119,7 +125,7 @@ class Feed:
         )
 
     def _records(self) -> DataFrame:
-        """The lines after the headers, with their fields by name and the reason to reject them, if any."""
+        """The lines after the headers, with their typed fields and the reason to reject them, if any."""
         names = [field for field, _ in FIELDS.values()]
         layouts = self._headers.select(
             "file_name",
@@ -136,7 +142,20 @@ class Feed:
         )
         places, empty = F.col("places"), F.lit("")
         named = {name: F.nullif(F.get("fields", places[index]), empty) for index, name in enumerate(names)}
-        return records.withColumns(named).withColumn("reason", _reject_reason())
+        typed = [
+            (convert(F.col(field)) if convert else F.col(field)).alias(column)
+            for column, (field, convert) in FIELDS.items()
+        ]
+        reason = _reject_reason().alias("reason")
+        return records.withColumns(named).select("line_id", "file_name", "line_text", reason, *typed)
+
+
+def _accepted(records: DataFrame) -> DataFrame:
+    return records.filter("reason IS NULL").select(F.col("line_id").alias("txn_id"), "file_name", *FIELDS)
+
+
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.filter("reason IS NOT NULL").select("line_id", "file_name", "reason", "line_text")
 
 
 def _reject_reason() -> Column:

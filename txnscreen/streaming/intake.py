@@ -1,5 +1,7 @@
 """Streams that take transfers in: reading raw files, screening, and screening with learning."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,16 +27,39 @@ def start_ingest(
     store: Store, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, interval: str | None = None
 ) -> StreamingQuery:
     """Append the transfers of each file that lands whole in `input_dir`, and quarantine its bad lines."""
+    return _start_feed(store, "ingest", input_dir, feed_format, store.transfers.append, interval)
+
+
+def start_feed_learning(
+    run: ScreeningRun, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, interval: str | None = None
+) -> StreamingQuery:
+    """The main job as a stream: read each raw file that lands in `input_dir`, screen it and learn from it."""
+
+    def screen(transfers: DataFrame, tag: str) -> None:
+        _screen_in_order(transfers, run)
+
+    return _start_feed(run.store, f"feed-learning-{run.run_id}", input_dir, feed_format, screen, interval)
+
+
+def _start_feed(
+    store: Store,
+    name: str,
+    input_dir: str,
+    feed_format: FeedFormat,
+    accept: Callable[[DataFrame, str], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Quarantine the bad lines of each arrival, and hand `accept` its transfers and a tag that names it."""
 
-    def ingest(scanned: DataFrame, arrival_no: int) -> None:
-        feed = Feed(materialize(number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)))
-        store.quarantine.append(feed.rejects(), tag=f"arrival-{arrival_no}")
-        store.transfers.append(feed.transfers(), tag=f"arrival-{arrival_no}")
+    def read(scanned: DataFrame, arrival_no: int) -> None:
+        lines = number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)
+        transfers, rejects = Feed(lines).transfers_and_rejects()
+        tag = f"{name}-{arrival_no}"
+        store.quarantine.append(rejects, tag)
+        accept(transfers, tag)
 
     Folder(store.spark, input_dir).create()
-    return start(
-        load_files(store.spark.readStream, input_dir, feed_format), store, "ingest", ingest, interval
-    )
+    return start(load_files(store.spark.readStream, input_dir, feed_format), store, name, read, interval)
 
 
 def first_decisions(store: Store) -> ParquetTable:
@@ -76,16 +101,15 @@ def start_learning(transfers: DataFrame, run: ScreeningRun, interval: str | None
     """
 
     def screen(arrival: DataFrame, arrival_no: int) -> None:
-        arrival = materialize(arrival)
-        _refuse_stragglers(arrival, run)
-        run.screen(arrival)
+        _screen_in_order(materialize(arrival), run)
 
     return start(transfers, run.store, f"learning-{run.run_id}", screen, interval)
 
 
-def _refuse_stragglers(arrival: DataFrame, run: ScreeningRun) -> None:
+def _screen_in_order(arrival: DataFrame, run: ScreeningRun) -> None:
     """The run skips ids that it has passed, which is right only for transfers that it has decided."""
     finished = run.last_txn_id()
     passed = arrival.filter(F.col("txn_id") <= finished)
     if not passed.isEmpty() and not passed.join(run.decisions(), "txn_id", "left_anti").isEmpty():
         raise ValueError(f"New transfers arrived with ids below {finished}, which is already decided")
+    run.screen(arrival)
