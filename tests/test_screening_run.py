@@ -2,13 +2,13 @@
 
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by_hand
 from tests.support.faults import killed_at
 from tests.support.rows import assert_same_rows, call, frame, reply, stored_rows, transfer, typology, values
+from txnscreen.operators import partitioning
 from txnscreen.operators.encoders import WordCountEncoder
 from txnscreen.operators.models import LiveModel, RecordedModel
 from txnscreen.operators.sentence_encoder import SentenceEncoder
@@ -137,21 +137,31 @@ def test_later_run_appends_and_agrees_with_its_log(store):
     assert next_batch_number(store) == 3
 
 
-class EncoderThatRefusesSelfTransfers(WordCountEncoder):
-    query_column = "embedding"
+def test_run_cannot_be_continued_with_other_settings(spark, store):
+    screened(store, [transfer(1)], {}, batch_size=2, learning=Learning.OFF)
+    resumed = ScreeningRun.resume(store, RecordedModel(frame(spark, "model_calls", [])))
+    with pytest.raises(ValueError, match="batch_size=2"):
+        resumed.screen(frame(spark, "transfers", [transfer(2)]))
 
-    def __init__(self):
-        self.similarities = lambda queries, entries: np.zeros((len(queries), len(entries)))
 
-    def encode(self, text):
-        return super().encode(F.when(text.contains("identical"), F.raise_error("embedded")).otherwise(text))
+@pytest.mark.parametrize("most_ids", [0, 10])
+def test_recorded_reply_is_the_first_call_however_many_are_asked(spark, monkeypatch, most_ids):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_IDS", most_ids)
+    calls = [call(5, 1, "late"), call(3, 1, "early"), call(3, 1, "early"), call(4, 9, "not asked")]
+    requests = frame(spark, "transfers", [transfer(1), transfer(2)])
+    replies = RecordedModel(frame(spark, "model_calls", calls)).ask(requests)
+    assert values(replies, "txn_id", "reply") == [(1, "early"), (2, None)]
 
 
 def test_transfers_that_a_rule_decides_are_not_embedded(spark, store):
+    class RefusesSelfTransfers(WordCountEncoder):
+        def similarities(self, queries, entries):
+            if any("identical" in text for text in queries.to_pylist()):
+                raise ValueError("a self-transfer was embedded")
+            return super().similarities(queries, entries)
+
     load_catalogue(store, standard_catalogue(spark))
-    run = ScreeningRun(
-        store, RecordedModel(frame(spark, "model_calls", [])), EncoderThatRefusesSelfTransfers()
-    )
+    run = ScreeningRun(store, RecordedModel(frame(spark, "model_calls", [])), RefusesSelfTransfers())
     run.screen(frame(spark, "transfers", [transfer(1, receiver="1/A"), transfer(2)]))
     assert values(run.decisions().filter("entry_id IS NULL"), "txn_id", "detection_status") == [(1, "CLEAN")]
 

@@ -121,6 +121,13 @@ def repair(spark: SparkSession, given: Namespace) -> DataFrame:
     return maintenance.repair_failed_calls(Store(spark, given.store), _calls(spark, given.calls))
 
 
+@_command(options.store, options.encoder, options.threshold)
+def rematch(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Match the decisions left over the call limit against the knowledge base as it is now."""
+    store = Store(spark, given.store)
+    return maintenance.rematch_backlog_by_description(store, _encoder(given), given.threshold)
+
+
 @_command(options.store, options.call_log, options.transfers, options.encoder)
 def learn(spark: SparkSession, given: Namespace) -> DataFrame:
     """Add the usable answers of a call log to the knowledge base, and count its entries by source."""

@@ -49,8 +49,12 @@ def model(parser: ArgumentParser) -> None:
     parser.add_argument("--connections", type=int, default=1, help="tasks that call at the same time")
 
 
+def threshold(parser: ArgumentParser) -> None:
+    parser.add_argument("--threshold", type=float, default=settings.MATCH_THRESHOLD, help="least similarity")
+
+
 def cascade(parser: ArgumentParser) -> None:
-    parser.add_argument("--threshold", type=float, default=settings.MATCH_THRESHOLD)
+    threshold(parser)
     parser.add_argument("--call-limit", type=int, default=settings.CALL_LIMIT)
     parser.add_argument("--batch-size", type=int, default=settings.BATCH_SIZE)
     modes = [mode.value for mode in settings.Learning]

@@ -46,7 +46,9 @@ def cluster_transfers(vectors: DataFrame, centres_dir: str, clusters: int = 8) -
     ]
     stored = publish(vectors.sparkSession.createDataFrame(numbered, _CENTRES), centres_dir)
     is_example = (F.col("txn_id") == F.col("example_txn_id")).alias("is_example")
-    return placed.join(stored, "cluster").select("txn_id", "cluster_no", "distance_sq", is_example)
+    # There are at most `clusters` centres.
+    numbered_rows = placed.join(F.broadcast(stored), "cluster")
+    return numbered_rows.select("txn_id", "cluster_no", "distance_sq", is_example)
 
 
 def _fit(vectors: DataFrame, clusters: int) -> tuple[np.ndarray, np.ndarray]:

@@ -31,6 +31,10 @@ class Batches:
         rows: The table. It is read again by `numbered`, and must not change in between.
         batch_size: Rows in one batch.
         rows_before: Rows that came earlier; numbering continues after them.
+
+    Attributes:
+        numbers: The batches that the rows fall into.
+        per_wave: How many batches give every shuffle partition a full range to work on.
     """
 
     def __init__(self, rows: DataFrame, batch_size: int = BATCH_SIZE, rows_before: int = 0) -> None:
@@ -38,12 +42,13 @@ class Batches:
         self._batch_size = batch_size
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._ranges = _measure(rows, partitions, rows_before)
-        self.row_count = sum(part.rows for part in self._ranges)
-        needed = min(math.ceil(self.row_count / ROWS_PER_RANGE), MAX_RANGES)
-        if needed > partitions:
-            self._ranges = _measure(rows, needed, rows_before)
-        first, last = rows_before // batch_size + 1, (rows_before + self.row_count - 1) // batch_size + 1
-        self.numbers = range(first, last + 1 if self.row_count else first)
+        row_count = sum(part.rows for part in self._ranges)
+        full_range = max(ROWS_PER_RANGE, row_count / MAX_RANGES)
+        if row_count > partitions * full_range:
+            self._ranges = _measure(rows, math.ceil(row_count / full_range), rows_before)
+        first, last = rows_before // batch_size + 1, (rows_before + row_count - 1) // batch_size + 1
+        self.numbers = range(first, last + 1 if row_count else first)
+        self.per_wave = math.ceil(partitions * full_range / batch_size)
 
     def numbered(self, numbers: range | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with `row_no` and `batch_number` counted from 1."""

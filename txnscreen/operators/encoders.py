@@ -1,7 +1,8 @@
 """Encoders: how a text becomes an embedding, and how close a transfer is to an entry."""
 
 import string
-from typing import Protocol
+from dataclasses import dataclass
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -77,21 +78,20 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=texts.is_null())
 
 
+@dataclass(frozen=True)
 class _SparseCounts:
     """The words of `size` texts: text `rows[i]` holds `words[columns[i]]` just `counts[i]` times."""
 
-    def __init__(
-        self, size: int, words: pa.Array, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray
-    ) -> None:
-        self.size = size
-        self.words = words
-        self.rows = rows
-        self.columns = columns
-        self.counts = counts
+    size: int
+    words: pa.Array
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def of_texts(cls, texts: pa.Array) -> "_SparseCounts":
+    def of_texts(cls, texts: pa.Array) -> Self:
         """The counts ordered by text and then by word."""
+        # Concatenating gives a slice buffers of its own.
         validity, offsets, data = pa.concat_arrays([texts]).buffers()
         spaced = pa.py_buffer(bytes(data or b"").translate(_WORD_BYTES))
         split = pc.ascii_split_whitespace(
@@ -108,7 +108,7 @@ class _SparseCounts:
         return cls(len(texts), coded.dictionary.take(order), *np.divmod(filled, width), counts)
 
     @classmethod
-    def of_embeddings(cls, embeddings: pa.Array) -> "_SparseCounts":
+    def of_embeddings(cls, embeddings: pa.Array) -> Self:
         words = embeddings.field("words")
         coded = words.flatten().dictionary_encode()
         rows = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())

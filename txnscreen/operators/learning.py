@@ -15,6 +15,7 @@ The better the knowledge base gets, the more input one window spans.
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,11 @@ _CASE_COLUMNS = ("txn_id", "batch_number", "calls_left", "transaction_text", "ma
 _ANSWER_COLUMNS = ("answered", "typology", "risk_level", "document")
 
 
+class _WindowEnd(NamedTuple):
+    batch_number: int
+    is_last: bool
+
+
 class Learner:
     """Works out which answers become entries, for one model, encoder and set of settings."""
 
@@ -47,25 +53,33 @@ class Learner:
 
     def learn(self, weak: DataFrame, learned_before: int) -> DataFrame | None:
         """The entries, if any, that some weak matches teach, numbered after `learned_before`."""
-        window_size = self._settings.learning_window
         pending = weak.select(*dict.fromkeys([*_CASE_COLUMNS, self._encoder.query_column]))
         learned = []
         while True:
-            earliest = pending.select("batch_number").orderBy("batch_number").limit(window_size)
-            size, last_batch = earliest.agg(F.count("*"), F.max("batch_number")).first()
-            if not size:
+            end = self._window_end(pending)
+            if end is None:
                 break
-            in_window = F.col("batch_number") <= last_batch
+            in_window = F.col("batch_number") <= end.batch_number
             window = self._with_known_answers(pending.filter(in_window))
             lessons, count = self._settle(window, learned_before)
             if count:
                 learned.append(learned_entries(lessons, self._encoder))
                 learned_before += count
-            if size < window_size:
+            if end.is_last:
                 break
             pending = self._thin_out(pending.filter(~in_window), learned[-1] if count else None)
         return reduce(DataFrame.union, learned) if learned else None
 
+    def _window_end(self, pending: DataFrame) -> _WindowEnd | None:
+        """The batch with which the earliest `pending` rows fill a window or run out; None without rows."""
+        wanted = self._settings.learning_window
+        earliest = pending.groupBy("batch_number").count().orderBy("batch_number").limit(wanted + 1).toArrow()
+        if not len(earliest):
+            return None
+        last = len(earliest) - 1
+        end = min(np.searchsorted(earliest["count"].to_numpy().cumsum(), wanted), last)
+        return _WindowEnd(earliest["batch_number"][end].as_py(), is_last=end == last)
+
     def _thin_out(self, later: DataFrame, new_entries: DataFrame | None) -> DataFrame:
         """The `later` weak matches that stay weak and have a bearing on what is learned."""
         if new_entries is not None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions.prompts import prompt
 from txnscreen.operators.batching import Batches
 from txnscreen.operators.call_log import first_calls
+from txnscreen.operators.partitioning import prefilter
 from txnscreen.scratch import materialize
 from txnscreen.sources.parquet_table import ParquetTable
 
@@ -47,10 +48,8 @@ class RecordedModel:
         self._calls = model_calls
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        asked = requests.select("txn_id")
-        # Few requests filter the log before it is grouped. Many do so after, when no txn_id is hot any more.
-        logged = first_calls(self._calls, "reply", "error_text").join(asked, "txn_id", "left_semi")
-        return asked.join(logged, "txn_id", "left")
+        logged = first_calls(prefilter(self._calls, requests), "reply", "error_text")
+        return requests.select("txn_id").join(logged, "txn_id", "left")
 
     def known_replies(self, requests: DataFrame) -> DataFrame:
         return self.ask(requests)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from txnscreen.scratch import materialize
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly work per row, give every core a share of a scan that has only a few splits."""
@@ -23,6 +25,16 @@ def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     return rows.join(materialize(wanted.select(*on).distinct()), list(on), "left_semi")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Before `rows` are grouped by txn_id, drop those that are not `wanted` if that needs no shuffle.
+
+    With too many wanted ids to broadcast, all rows are kept: grouping shrinks a hot id before it
+    shuffles, which a join would not.
+    """
+    ids = wanted.select("txn_id")
+    return rows.join(F.broadcast(ids), "txn_id", "left_semi") if ids.count() <= MAX_BROADCAST_IDS else rows
+
+
 def one_of(parts: Column | int, *keys: str) -> Column:
     """The one part, counted from 0, that a row falls into by the hash of `keys`."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.functions.decisions import DECISION_COLUMNS, ESCALATED, FAILED, MATCHED, has_status
+from txnscreen.functions.descriptions import transaction_text
 from txnscreen.functions.replies import ANSWER_COLUMNS
 from txnscreen.operators.call_log import latest_answers
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
-from txnscreen.operators.partitioning import restrict
+from txnscreen.operators.matching import Matcher, match_decision
+from txnscreen.operators.partitioning import prefilter, restrict
 from txnscreen.operators.vector_matching import VectorMatcher
 from txnscreen.operators.vectors import encoded_transfers
-from txnscreen.plans.knowledge import load_catalogue
+from txnscreen.plans.knowledge import check_encoder, load_catalogue
+from txnscreen.reports.accounts import current_decisions
 from txnscreen.scratch import materialize
+from txnscreen.settings import MATCH_THRESHOLD
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
 
@@ -68,7 +72,7 @@ def repair_failed_calls(store: Store, model_calls: DataFrame) -> DataFrame:
     Returns every such decision as it now stands, with `repaired` and the `call_id` used.
     """
     failed = store.results.read().filter(has_status(FAILED))
-    answers = restrict(latest_answers(model_calls), failed, ["txn_id"])
+    answers = restrict(latest_answers(prefilter(model_calls, failed)), failed, ["txn_id"])
     retries = materialize(answers.select("txn_id", "call_id", F.struct(*ANSWER_COLUMNS).alias("retry")))
     repaired = F.col("call_id").isNotNull()
     revised = failed.join(retries, "txn_id", "left").withColumns(
@@ -85,8 +89,26 @@ def rematch_backlog(store: Store, transfer_vectors: DataFrame, matcher: VectorMa
     each, which is matched, still_waiting or no_vector, with its nearest entry.
     """
     waiting = store.results.read().filter(has_status(ESCALATED))
-    encoded = encoded_transfers(transfer_vectors, matcher.dimensions)
-    found = matcher.decisions(restrict(encoded, waiting, ["txn_id"])).drop("matched_doc")
+    encoded = encoded_transfers(prefilter(transfer_vectors, waiting), matcher.dimensions)
+    found = matcher.decisions(restrict(encoded, waiting, ["txn_id"]))
+    return _revise_backlog(store, waiting, found.drop("matched_doc"))
+
+
+def rematch_backlog_by_description(
+    store: Store, encoder: Encoder = WORD_COUNTS, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """Like `rematch_backlog`, from the stored payment fields and against the store's own entries."""
+    entries = store.knowledge_base.read()
+    check_encoder(entries.agg(F.collect_set("encoder")).first()[0], encoder)
+    waiting = store.results.read().filter(has_status(ESCALATED))
+    described = current_decisions(waiting).select("txn_id", transaction_text().alias("transaction_text"))
+    decision = match_decision(threshold)
+    found = Matcher(entries, encoder).match(described).withColumns(decision)
+    return _revise_backlog(store, waiting, found.select("txn_id", *decision))
+
+
+def _revise_backlog(store: Store, waiting: DataFrame, found: DataFrame) -> DataFrame:
+    """Apply the new decisions `found`, one per txn_id, to the `waiting` rows of the store."""
     joined = waiting.join(materialize(found.select("txn_id", F.struct("*").alias("new"))), "txn_id", "left")
     matched = F.col("new.detection_status").eqNullSafe(MATCHED)
 

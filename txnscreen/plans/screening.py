@@ -18,6 +18,8 @@ from txnscreen.scratch import scratch_scope
 from txnscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 from txnscreen.sources.store import Store
 
+WAVES_PER_COMMIT = 4
+
 
 @dataclass(frozen=True)
 class _LastBatch:
@@ -28,6 +30,7 @@ class _LastBatch:
     total_transactions: int = 0
     llm_escalated: int = 0
     last_txn_id: int | None = None
+    settings: str | None = None
 
 
 class ScreeningRun:
@@ -77,12 +80,15 @@ class ScreeningRun:
         The input may repeat the finished transfers, as after a restart, or hold only further ones, as an
         arrival of a stream does. Batches before `first_batch` and after `last_batch` are left out.
         """
-        size, step = self._settings.batch_size, self._settings.batches_per_commit
+        size = self._settings.batch_size
         last = self._last_batch()
+        if last.settings not in (None, self._settings.describe()):
+            raise ValueError(f"Run {self.run_id} must be continued as it was begun, with {last.settings}")
         rows_before = (last.batch_number - 1) * size + last.total_transactions
         batches = Batches(transfers.filter(_after("txn_id", last.last_txn_id)), size, rows_before)
         stop = batches.numbers.stop if last_batch is None else min(batches.numbers.stop, last_batch + 1)
         wanted = range(max(batches.numbers.start, first_batch), stop)
+        step = self._settings.batches_per_commit or WAVES_PER_COMMIT * batches.per_wave
         for offset in range(0, len(wanted), step):
             numbers = wanted[offset : offset + step]
             last = self._last_batch() if offset else last
@@ -154,6 +160,7 @@ class ScreeningRun:
             {
                 "log_id": F.coalesce(F.when(batch == last.batch_number, last.log_id), new_id),
                 "run_timestamp": F.localtimestamp(),
+                "settings": F.lit(self._settings.describe()),
                 **{name: F.col(name).cast("int") for name in BATCH_COUNTERS},
             }
         )

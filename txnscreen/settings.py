@@ -26,7 +26,8 @@ class ScreeningSettings:
         call_limit: Most model calls in one batch.
         batch_size: Transfers in one batch.
         learning: When learned entries become visible.
-        batches_per_commit: Batches stored together; a stopped run loses at most this much work.
+        batches_per_commit: Batches stored together; a stopped run loses at most this much work. By default
+            it follows the size of the cluster, so that each commit keeps all of it busy.
         learning_window: Weak matches that one learning step follows in order.
 
     The last two change no decision.
@@ -36,15 +37,23 @@ class ScreeningSettings:
     call_limit: int = CALL_LIMIT
     batch_size: int = BATCH_SIZE
     learning: Learning = Learning.PER_TRANSFER
-    batches_per_commit: int = 5_000_000
+    batches_per_commit: int | None = None
     learning_window: int = 10_000
 
     def __post_init__(self) -> None:
         if self.call_limit < 0:
             raise ValueError("call_limit must not be negative")
         for name in ("batch_size", "batches_per_commit", "learning_window"):
-            if getattr(self, name) < 1:
+            value = getattr(self, name)
+            if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1")
 
+    def describe(self) -> str:
+        """The settings that decisions depend on, as the batch log records them."""
+        return (
+            f"threshold={float(self.threshold)}, call_limit={self.call_limit}, "
+            f"batch_size={self.batch_size}, learning={self.learning.value}"
+        )
+
 
 DEFAULT_SETTINGS = ScreeningSettings()

@@ -11,7 +11,7 @@ RESULTS = f"""
     {tables.TRANSACTION_RESULTS}, file_name string, amount_received double, receiving_currency string,
     is_laundering int, entry_id string, entries_seen bigint, learned boolean
 """
-BATCH_LOG = f"{tables.BATCH_RUNS}, last_txn_id bigint, last_result_id bigint"
+BATCH_LOG = f"{tables.BATCH_RUNS}, last_txn_id bigint, last_result_id bigint, settings string"
 REPLIES = "run_id bigint, txn_id bigint, reply string, error_text string"
 
 

@@ -33,7 +33,10 @@ def start_ingest(
 def start_feed_learning(
     run: ScreeningRun, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, interval: str | None = None
 ) -> StreamingQuery:
-    """The main job as a stream: read each raw file that lands in `input_dir`, screen it and learn from it."""
+    """The main job as a stream: read each raw file that lands in `input_dir`, screen it and learn from it.
+
+    Lines that bring ids of their own must arrive in the order of those.
+    """
 
     def screen(transfers: DataFrame, tag: str) -> None:
         _screen_in_order(transfers, run)
