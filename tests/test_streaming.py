@@ -15,7 +15,7 @@ from txnscreen.plans.screening import ScreeningRun
 from txnscreen.queries.screening import DECISION_VIEW
 from txnscreen.queries.workspace import catalogue_matcher, catalogue_store, recorded_model
 from txnscreen.settings import DEFAULT_SETTINGS, Learning, ScreeningSettings
-from txnscreen.streaming import intake, monitors
+from txnscreen.streaming import intake, monitors, runtime
 from txnscreen.streaming.runtime import watch
 
 
@@ -44,6 +44,11 @@ def deliver(start, dies_at, *inboxes):
         start().awaitTermination()
 
 
+@pytest.fixture(autouse=True)
+def compaction_in_the_second_arrival(monkeypatch):
+    monkeypatch.setattr(runtime, "ARRIVALS_PER_COMPACTION", 2)
+
+
 @pytest.fixture
 def inbox(spark, tmp_path, awkward_dir):
     return lambda table, rows=None: Inbox(spark, tmp_path, table, rows or stored_rows(awkward_dir, table))

@@ -66,7 +66,9 @@ def extent(parser: ArgumentParser) -> None:
     batches.add_argument("--batch-limit", type=int, help="stop after this batch")
     batches.add_argument("--batch", type=int, help="screen only this batch")
     batches.add_argument("--next-batch", action="store_true", help="screen only the batch after those logged")
-    parser.add_argument("--resume", action="store_true", help="continue the latest run")
+    run = parser.add_mutually_exclusive_group()
+    run.add_argument("--resume", action="store_true", help="continue the latest run that stored anything")
+    run.add_argument("--run-id", type=int, help="begin or continue this run, which makes retries safe")
 
 
 def call_log(parser: ArgumentParser) -> None:

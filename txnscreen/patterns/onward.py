@@ -95,7 +95,8 @@ class OnwardSearch:
         doubtful = F.get("children", 0)["first"] <= F.col("payment.ts")
         tried = F.inline(F.slice("children", 1, F.when(doubtful, 2).otherwise(1)))
         for level in reversed(self._tree_levels(outgoing)):
-            visited = probes.select(*probe, "node").join(level, [*_TREE, "node"])
+            # Few accounts are busy, so the join sorts faster with the node as its first key.
+            visited = probes.select(*probe, "node").join(level, ["node", "band", *_LEDGER])
             promising = visited.withColumn("children", F.filter("children", self._may_hold_a_hit))
             probes = promising.select(*probe, tried)
         return probes.select("payment", "onward")

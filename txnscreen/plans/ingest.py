@@ -36,6 +36,6 @@ def screen_folder(
     with scratch_scope(run.store.spark):
         feed = Feed(read_lines(run.store.spark, input_dir, feed_format))
         transfers, rejects = feed.transfers_and_rejects()
-        run.store.quarantine.append(rejects, tag=f"run-{run.run_id}")
+        run.quarantine(rejects)
         run.screen(transfers, first_batch, last_batch)
     return run.write_summary()

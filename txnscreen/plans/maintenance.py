@@ -36,9 +36,7 @@ def reset(store: Store, typologies: DataFrame, encoder: Encoder = WORD_COUNTS) -
     }
     nothing = store.spark.range(0)
     before = {name: table.read() if table.exists() else nothing for name, table in reported.items()}
-    for table in (store.batch_log, store.results, store.replies, store.summaries, store.backlog):
-        if table.exists():
-            table.clear()
+    store.forget_runs()
     load_catalogue(store, typologies, encoder)
     counts = [_row_counts(name, before[name], table.read()) for name, table in reported.items()]
     return reduce(DataFrame.union, counts)

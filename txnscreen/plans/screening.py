@@ -95,6 +95,16 @@ class ScreeningRun:
             with scratch_scope(self.store.spark):
                 self._screen_batches(batches.numbered(numbers), numbers, last)
 
+    @property
+    def name(self) -> str:
+        """Tells this run from all others of the store, also from those with its id before a reset."""
+        return f"run-{self.store.reset_count()}-{self.run_id}"
+
+    def quarantine(self, rejects: DataFrame, arrival_no: int = 0) -> None:
+        """Store the lines that were rejected from this run's input, or from one arrival of it, once."""
+        self.store.quarantine.add_columns("run_id bigint")
+        self.store.quarantine.append(self._with_run_id(rejects), tag=f"{self.name}-{arrival_no}")
+
     def last_txn_id(self) -> int | None:
         """The last transfer that this run has finished."""
         return self._last_batch().last_txn_id

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.queries.workspace import stored_vectors
 from txnscreen.reports import accounts, audits, explorer, gateway, overview, performance, publish
+from txnscreen.reports.performance import DEFAULT_PRICING, Pricing
 from txnscreen.scratch import fresh_path
 from txnscreen.sources.tables import read_table
 
@@ -79,14 +80,14 @@ def escalated_reasoning(spark: SparkSession, data_dir: str) -> DataFrame:
     return explorer.escalated_reasoning(_results(spark, data_dir))
 
 
-def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_report(spark: SparkSession, data_dir: str, pricing: Pricing = DEFAULT_PRICING) -> DataFrame:
     """Write the performance tables to a report folder, and return growth, model share and savings."""
-    return publish.publish_performance(_batch_log(spark, data_dir), fresh_path(spark, "report"))
+    return publish.publish_performance(_batch_log(spark, data_dir), fresh_path(spark, "report"), pricing)
 
 
-def batch_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_trend(spark: SparkSession, data_dir: str, pricing: Pricing = DEFAULT_PRICING) -> DataFrame:
     """The model's share and cost in each logged batch."""
-    return performance.batch_trend(_batch_log(spark, data_dir)).select(
+    return performance.batch_trend(_batch_log(spark, data_dir), pricing).select(
         "log_id",
         "run_id",
         "batch_number",

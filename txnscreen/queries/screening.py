@@ -10,7 +10,7 @@ from txnscreen.plans.knowledge import import_entries
 from txnscreen.plans.screening import ScreeningRun, next_batch_number
 from txnscreen.plans.vector_screening import screen_vectors
 from txnscreen.queries.workspace import catalogue_store, empty_store, recorded_model
-from txnscreen.settings import Learning, ScreeningSettings
+from txnscreen.settings import DEFAULT_SETTINGS, Learning, ScreeningSettings
 from txnscreen.sources.tables import read_table
 
 DECISION_VIEW = ("txn_id", "batch_number", *DECISION_COLUMNS)
@@ -20,10 +20,9 @@ TRIAL_BATCHES = 3
 def _finished_run(
     spark: SparkSession,
     data_dir: str,
-    learning: Learning = Learning.PER_TRANSFER,
+    settings: ScreeningSettings = DEFAULT_SETTINGS,
     batch_limit: int | None = None,
 ) -> ScreeningRun:
-    settings = ScreeningSettings(learning=learning)
     run = ScreeningRun(catalogue_store(spark, data_dir), recorded_model(spark, data_dir), settings=settings)
     run.screen(read_table(spark, data_dir, "transfers"), last_batch=batch_limit)
     return run
@@ -35,19 +34,21 @@ def _counters(batch_log: DataFrame, *leading: str) -> DataFrame:
     )
 
 
-def screen_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_transfers(
+    spark: SparkSession, data_dir: str, settings: ScreeningSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The decision on every transfer, each usable answer being learned before the next transfer."""
-    return _finished_run(spark, data_dir).decisions().select(*DECISION_VIEW)
+    return _finished_run(spark, data_dir, settings).decisions().select(*DECISION_VIEW)
 
 
 def screen_batch_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on every transfer when each batch sees the knowledge base as it stood at its start."""
-    return _finished_run(spark, data_dir, Learning.PER_BATCH).decisions().select(*DECISION_VIEW)
+    return screen_transfers(spark, data_dir, ScreeningSettings(learning=Learning.PER_BATCH))
 
 
 def screen_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on every transfer when the model is asked but nothing is learned."""
-    return _finished_run(spark, data_dir, Learning.OFF).decisions().select(*DECISION_VIEW)
+    return screen_transfers(spark, data_dir, ScreeningSettings(learning=Learning.OFF))
 
 
 def screen_first_batches(spark: SparkSession, data_dir: str, batch_limit: int = TRIAL_BATCHES) -> DataFrame:

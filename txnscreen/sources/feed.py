@@ -44,7 +44,8 @@ class FeedFormat(Enum):
 
 
 def load_files(reader: DataFrameReader | DataStreamReader, folder: str, feed_format: FeedFormat) -> DataFrame:
-    """Scan `folder`, once or as a stream, for `number_lines`."""
+    """Scan `folder` and its subfolders, once or as a stream, for `number_lines`."""
+    reader = reader.option("recursiveFileLookup", True)
     if feed_format is FeedFormat.NUMBERED:
         return reader.schema(tables.FEED_LINES).option("mode", "FAILFAST").json(folder)
     return reader.text(folder).select(

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from txnscreen.filesystem import Folder
 from txnscreen.sources import tables
 from txnscreen.sources.parquet_table import ParquetTable
 
@@ -13,6 +14,7 @@ RESULTS = f"""
 """
 BATCH_LOG = f"{tables.BATCH_RUNS}, last_txn_id bigint, last_result_id bigint, settings string"
 REPLIES = "run_id bigint, txn_id bigint, reply string, error_text string"
+QUARANTINE = "line_id bigint, file_name string, reason string, line_text string"
 
 
 class Store:
@@ -25,7 +27,7 @@ class Store:
         replies: The raw outcome of every model call, so that none is paid for twice.
         summaries: The closing totals of each run.
         transfers: The typed rows read from raw transfer files.
-        quarantine: The lines of those files that were rejected, with the reason.
+        quarantine: The lines of those files that were rejected, with the reason and the run, if any.
         embeddings: The transfers as an encoder embedded them in bulk.
         backlog: Transfers that still wait for the model.
     """
@@ -39,9 +41,10 @@ class Store:
         self.replies = self.table("model_replies", columns=REPLIES)
         self.summaries = self.table("run_summaries", key=["run_id"])
         self.transfers = self.table("transfers")
-        self.quarantine = self.table("quarantine")
+        self.quarantine = self.table("quarantine", columns=QUARANTINE)
         self.embeddings = self.table("transfer_embeddings")
         self.backlog = self.table("backlog")
+        self._resets = Folder(spark, f"{root}/resets")
 
     def table(self, name: str, key: Sequence[str] = (), columns: str | None = None) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", key, columns)
@@ -50,3 +53,14 @@ class Store:
         """Create the tables that a run appends to, and add the columns that older ones lack."""
         for table in (self.results, self.batch_log, self.replies):
             table.prepare()
+
+    def forget_runs(self) -> None:
+        """Empty everything that runs have stored, apart from the knowledge base. Run ids start afresh."""
+        self._resets.write(str(self.reset_count() + 1), b"")
+        kept_by_runs = self.batch_log, self.results, self.replies, self.summaries
+        for table in (*kept_by_runs, self.quarantine, self.backlog):
+            if table.exists():
+                table.clear()
+
+    def reset_count(self) -> int:
+        return len(self._resets.glob("*"))

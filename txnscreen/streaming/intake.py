@@ -1,8 +1,6 @@
 """Streams that take transfers in: reading raw files, screening, and screening with learning."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +15,7 @@ from txnscreen.settings import MATCH_THRESHOLD
 from txnscreen.sources.feed import Feed, FeedFormat, load_files, number_lines
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
-from txnscreen.streaming.runtime import start
+from txnscreen.streaming.runtime import compact_when_due, start
 
 # Lines without ids of their own get them from a range per arrival, so a replay gives the same ones.
 _IDS_PER_ARRIVAL = 10**12
@@ -27,42 +25,13 @@ def start_ingest(
     store: Store, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, interval: str | None = None
 ) -> StreamingQuery:
     """Append the transfers of each file that lands whole in `input_dir`, and quarantine its bad lines."""
-    return _start_feed(store, "ingest", input_dir, feed_format, store.transfers.append, interval)
-
-
-def start_feed_learning(
-    run: ScreeningRun, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, interval: str | None = None
-) -> StreamingQuery:
-    """The main job as a stream: read each raw file that lands in `input_dir`, screen it and learn from it.
-
-    Lines that bring ids of their own must arrive in the order of those.
-    """
-
-    def screen(transfers: DataFrame, tag: str) -> None:
-        _screen_in_order(transfers, run)
-
-    return _start_feed(run.store, f"feed-learning-{run.run_id}", input_dir, feed_format, screen, interval)
 
+    def ingest(scanned: DataFrame, arrival_no: int) -> None:
+        transfers, rejects = _parse(scanned, arrival_no)
+        store.quarantine.append(rejects, tag=f"arrival-{arrival_no}")
+        store.transfers.append(transfers, tag=f"arrival-{arrival_no}")
 
-def _start_feed(
-    store: Store,
-    name: str,
-    input_dir: str,
-    feed_format: FeedFormat,
-    accept: Callable[[DataFrame, str], None],
-    interval: str | None,
-) -> StreamingQuery:
-    """Quarantine the bad lines of each arrival, and hand `accept` its transfers and a tag that names it."""
-
-    def read(scanned: DataFrame, arrival_no: int) -> None:
-        lines = number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)
-        transfers, rejects = Feed(lines).transfers_and_rejects()
-        tag = f"{name}-{arrival_no}"
-        store.quarantine.append(rejects, tag)
-        accept(transfers, tag)
-
-    Folder(store.spark, input_dir).create()
-    return start(load_files(store.spark.readStream, input_dir, feed_format), store, name, read, interval)
+    return start(_watch_files(store.spark, input_dir, feed_format), store, "ingest", ingest, interval)
 
 
 def first_decisions(store: Store) -> ParquetTable:
@@ -104,15 +73,46 @@ def start_learning(transfers: DataFrame, run: ScreeningRun, interval: str | None
     """
 
     def screen(arrival: DataFrame, arrival_no: int) -> None:
-        _screen_in_order(materialize(arrival), run)
+        _screen_arrival(run, materialize(arrival), arrival_no)
 
-    return start(transfers, run.store, f"learning-{run.run_id}", screen, interval)
+    return start(transfers, run.store, f"learning-{run.name}", screen, interval)
 
 
-def _screen_in_order(arrival: DataFrame, run: ScreeningRun) -> None:
+def start_feed_learning(
+    run: ScreeningRun, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, interval: str | None = None
+) -> StreamingQuery:
+    """The main job as a stream: read each raw file that lands in `input_dir`, screen it and learn from it.
+
+    Lines that bring ids of their own must arrive in the order of those.
+    """
+
+    def screen(scanned: DataFrame, arrival_no: int) -> None:
+        transfers, rejects = _parse(scanned, arrival_no)
+        run.quarantine(rejects, arrival_no)
+        _screen_arrival(run, transfers, arrival_no)
+
+    files = _watch_files(run.store.spark, input_dir, feed_format)
+    return start(files, run.store, f"feed-learning-{run.name}", screen, interval)
+
+
+def _watch_files(spark: SparkSession, input_dir: str, feed_format: FeedFormat) -> DataFrame:
+    Folder(spark, input_dir).create()
+    return load_files(spark.readStream, input_dir, feed_format)
+
+
+def _parse(scanned: DataFrame, arrival_no: int) -> tuple[DataFrame, DataFrame]:
+    return Feed(number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)).transfers_and_rejects()
+
+
+def _screen_arrival(run: ScreeningRun, arrival: DataFrame, arrival_no: int) -> None:
+    _refuse_stragglers(arrival, run)
+    run.screen(arrival)
+    compact_when_due(arrival_no, run.store.batch_log, run.store.knowledge_base, run.store.replies)
+
+
+def _refuse_stragglers(arrival: DataFrame, run: ScreeningRun) -> None:
     """The run skips ids that it has passed, which is right only for transfers that it has decided."""
     finished = run.last_txn_id()
     passed = arrival.filter(F.col("txn_id") <= finished)
     if not passed.isEmpty() and not passed.join(run.decisions(), "txn_id", "left_anti").isEmpty():
         raise ValueError(f"New transfers arrived with ids below {finished}, which is already decided")
-    run.screen(arrival)
