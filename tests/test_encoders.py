@@ -15,6 +15,11 @@ from txnscreen.operators.sentence_encoder import SentenceEncoder
 TEXTS = st.text("aAbZ019 .,-_\n\x00éİ振", max_size=30)
 
 
+def cosines(queries, entries):
+    counted = [by_hand.word_counts(entry) for entry in entries]
+    return [[by_hand.cosine(by_hand.word_counts(query), entry) for entry in counted] for query in queries]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | TEXTS, min_size=1, max_size=8))
 def test_words_are_runs_of_ascii_letters_and_digits(texts):
@@ -31,11 +36,17 @@ def test_words_are_runs_of_ascii_letters_and_digits(texts):
 @given(st.lists(TEXTS, min_size=1, max_size=5), st.lists(TEXTS, min_size=1, max_size=5))
 def test_similarity_is_the_cosine_of_word_counts(queries, entries):
     scores = WORD_COUNTS.similarities(pa.array(queries), count_words(pa.array(entries)))
-    expected = [
-        [by_hand.cosine(by_hand.word_counts(query), by_hand.word_counts(entry)) for entry in entries]
-        for query in queries
-    ]
-    np.testing.assert_allclose(scores, expected)
+    np.testing.assert_allclose(scores, cosines(queries, entries))
+
+
+def test_rare_and_common_words_count_alike_among_many_entries():
+    draw = np.random.default_rng(5)
+    texts = [" ".join(map(str, draw.zipf(1.3, draw.integers(12)))) for _ in range(300)]
+    queries, entries = texts[:100], texts[50:]
+
+    scores = WORD_COUNTS.similarities(pa.array(queries), count_words(pa.array(entries)))
+
+    np.testing.assert_allclose(scores, cosines(queries, entries), rtol=1e-14)
 
 
 def test_texts_with_more_words_than_one_tile_are_compared_whole():

@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -25,6 +26,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, by default that of the process's arguments in a session of its own."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("txnscreen").setLevel(logging.INFO)
     result = given.job(spark or build_session(), given)
     if given.output:
         result.write.parquet(given.output)

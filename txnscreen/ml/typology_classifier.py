@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions.replies import answer_columns
 from txnscreen.ml.holdout import is_held_out
 from txnscreen.operators.call_log import first_calls
+from txnscreen.operators.partitioning import prefilter
 from txnscreen.operators.vectors import encoded_transfers
 from txnscreen.scratch import materialize
 from txnscreen.sources.parquet_table import publish
@@ -17,7 +18,8 @@ from txnscreen.sources.parquet_table import publish
 
 def labelled_vectors(transfer_vectors: DataFrame, model_calls: DataFrame, typologies: DataFrame) -> DataFrame:
     """The encoded transfers with `label`: the typology of their first call, if that is in the catalogue."""
-    answers = first_calls(model_calls.withColumn("typology", answer_columns()["typology"]), "typology")
+    calls = prefilter(model_calls, transfer_vectors)
+    answers = first_calls(calls.withColumn("typology", answer_columns()["typology"]), "typology")
     labels = answers.join(typologies, "typology", "left_semi").withColumnRenamed("typology", "label")
     return encoded_transfers(transfer_vectors).join(labels, "txn_id", "left")
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from txnscreen.operators import clustering
 from txnscreen.operators.call_log import usable_answers
 from txnscreen.operators.nearest import ROWS_PER_BLOCK, EntryIndex, TopK, best_of, tiles
-from txnscreen.operators.partitioning import each_of, one_of
+from txnscreen.operators.partitioning import each_of, one_of, prefilter
 from txnscreen.operators.vector_matching import VectorMatcher
 from txnscreen.operators.vectors import matrix_similarities, to_matrix, usable, vector_similarities
 from txnscreen.scratch import materialize
@@ -177,7 +177,7 @@ def similar_cases(
     unmatched = materialize(VectorMatcher(kb_entries, threshold).unmatched(encoded))
     # Cases with one vector tie, so only the lowest ids can be chosen: k of them, and the transfer itself.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding")).orderBy("txn_id"))
-    explained = usable_answers(model_calls).select("txn_id").distinct()
+    explained = usable_answers(prefilter(model_calls, encoded)).select("txn_id").distinct()
     cases = (
         encoded.join(explained, "txn_id", "left_semi")
         .withColumn("copy_no", copy_no)

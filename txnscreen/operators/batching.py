@@ -44,8 +44,9 @@ class Batches:
         self._ranges = _measure(rows, partitions, rows_before)
         row_count = sum(part.rows for part in self._ranges)
         full_range = max(ROWS_PER_RANGE, row_count / MAX_RANGES)
-        if row_count > partitions * full_range:
-            self._ranges = _measure(rows, math.ceil(row_count / full_range), rows_before)
+        waves = math.ceil(row_count / (partitions * full_range))
+        if waves > 1:
+            self._ranges = _measure(rows, waves * partitions, rows_before)
         first, last = rows_before // batch_size + 1, (rows_before + row_count - 1) // batch_size + 1
         self.numbers = range(first, last + 1 if row_count else first)
         self.per_wave = math.ceil(partitions * full_range / batch_size)

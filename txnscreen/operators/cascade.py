@@ -67,7 +67,7 @@ class Cascade:
         if learned is not None:
             clock = CLOCKS[self.settings.learning]
             matcher = Matcher(learned.withColumnRenamed("learned_from", "txn_id"), self.encoder, clock)
-            weak, settled = matcher.improve(weak, clock), matcher.improve(settled, clock)
+            weak, settled = materialize(matcher.improve(weak, clock)), matcher.improve(settled, clock)
 
         requests = materialize(to_requests(choose_calls(weak, threshold, F.col("calls_left"))))
         decision = decision_before_model(threshold)

@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol, Self
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 _WORD_COUNTS = "struct<words: array<string>, word_counts: array<int>, vector_norm: double>"
 _WORDS_PER_TILE = 2048
+# Words in at least this share of the entries are multiplied as matrices, and the others pair by pair.
+_COMMON_SHARE = 1 / 32
 _WORD_CHARACTERS = string.ascii_letters + string.digits
 # Maps each UTF-8 byte to its lower case if it is part of a word, and to a space otherwise.
 _WORD_BYTES = bytes(ord(chr(byte).lower() if chr(byte) in _WORD_CHARACTERS else " ") for byte in range(256))
@@ -53,14 +56,7 @@ class WordCountEncoder:
         return F.arrow_udf(count_words, _WORD_COUNTS)(text)
 
     def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
-        left, right = _SparseCounts.of_texts(queries), _SparseCounts.of_embeddings(entries)
-        shared = left.words.filter(pc.is_in(left.words, right.words))
-        dots = np.zeros((len(queries), len(entries)))
-        for start in range(0, len(shared), _WORDS_PER_TILE):
-            words = shared.slice(start, _WORDS_PER_TILE)
-            dots += left.matrix(words) @ right.matrix(words).T
-        # A norm is at least 1 unless the text has no words, and then the products are 0 anyway.
-        return dots / np.outer(left.norms(), right.norms()).clip(1)
+        return _SparseCounts.of_texts(queries).cosines(_SparseCounts.of_embeddings(entries))
 
 
 WORD_COUNTS = WordCountEncoder()
@@ -73,7 +69,7 @@ def count_words(texts: pa.Array) -> pa.Array:
     fields = {
         "words": pa.ListArray.from_arrays(starts, counted.words.take(counted.columns)),
         "word_counts": pa.ListArray.from_arrays(starts, pa.array(counted.counts, pa.int32())),
-        "vector_norm": pa.array(counted.norms()),
+        "vector_norm": pa.array(counted.norms),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=texts.is_null())
 
@@ -115,12 +111,48 @@ class _SparseCounts:
         counts = embeddings.field("word_counts").flatten().to_numpy()
         return cls(len(words), coded.dictionary, rows, coded.indices.to_numpy(), counts)
 
+    @cached_property
     def norms(self) -> np.ndarray:
         return np.sqrt(np.bincount(self.rows, np.square(self.counts, dtype=float), minlength=self.size))
 
-    def matrix(self, words: pa.Array) -> np.ndarray:
-        """How often each text holds each of `words`. All other words land in a column that is cut off."""
-        places = pc.index_in(self.words, words).fill_null(len(words)).to_numpy()
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """The counts, scaled so that each text has unit length."""
+        return self.counts / self.norms[self.rows]
+
+    def cosines(self, other: Self) -> np.ndarray:
+        """The matrix that compares these texts with those of `other`."""
+        holders = np.bincount(other.columns, minlength=len(other.words))
+        shared = pc.is_in(other.words, self.words).to_numpy(zero_copy_only=False)
+        common = holders >= other.size * _COMMON_SHARE
+
+        scores = np.zeros((self.size, other.size))
+        common_words = other.words.filter(shared & common)
+        for start in range(0, len(common_words), _WORDS_PER_TILE):
+            words = common_words.slice(start, _WORDS_PER_TILE)
+            scores += self._matrix(words) @ other._matrix(words).T
+
+        rare_words = other.words.filter(shared & ~common)
+        if len(rare_words):
+            mine, theirs = _equal_pairs(self._places(rare_words), other._places(rare_words))
+            products = self.weights[mine] * other.weights[theirs]
+            np.add.at(scores, (self.rows[mine], other.rows[theirs]), products)
+        return scores
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """For each count the position of its word in `words`, or -1."""
+        return pc.index_in(self.words, words).fill_null(-1).to_numpy()[self.columns]
+
+    def _matrix(self, words: pa.Array) -> np.ndarray:
+        """The weight of each of `words` in each text. All other words land in a column that is cut off."""
         matrix = np.zeros((self.size, len(words) + 1))
-        matrix[self.rows, places[self.columns]] = self.counts
+        matrix[self.rows, self._places(words)] = self.weights
         return matrix[:, :-1]
+
+
+def _equal_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in `left` and in `right` of all pairs with the same value other than -1."""
+    wanted, order = np.flatnonzero(left >= 0), np.argsort(right)
+    starts, ends = (np.searchsorted(right[order], left[wanted], side) for side in ("left", "right"))
+    sizes = ends - starts
+    return wanted.repeat(sizes), order[(ends - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())]

@@ -12,6 +12,7 @@ the sequential part can be kept to a bounded window:
 The better the knowledge base gets, the more input one window spans.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -31,6 +32,8 @@ from txnscreen.operators.nearest import TOLERANCE, tiles
 from txnscreen.scratch import materialize
 from txnscreen.settings import Learning, ScreeningSettings
 
+logger = logging.getLogger(__name__)
+
 # A learned entry is visible to the transfers that are further on than its own in this column.
 CLOCKS = {Learning.PER_TRANSFER: "txn_id", Learning.PER_BATCH: "batch_number"}
 
@@ -62,6 +65,7 @@ class Learner:
             in_window = F.col("batch_number") <= end.batch_number
             window = self._with_known_answers(pending.filter(in_window))
             lessons, count = self._settle(window, learned_before)
+            logger.info("Learned %d entries in the window that ends with batch %d", count, end.batch_number)
             if count:
                 learned.append(learned_entries(lessons, self._encoder))
                 learned_before += count

@@ -1,5 +1,6 @@
 """A screening run: decide transfers batch by batch, and store decisions, log and learned entries."""
 
+import logging
 from dataclasses import dataclass, fields
 from typing import Self
 
@@ -18,6 +19,9 @@ from txnscreen.scratch import scratch_scope
 from txnscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 from txnscreen.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
+# By default a commit holds this many times the batches that keep the whole cluster busy once.
 WAVES_PER_COMMIT = 4
 
 
@@ -94,6 +98,7 @@ class ScreeningRun:
             last = self._last_batch() if offset else last
             with scratch_scope(self.store.spark):
                 self._screen_batches(batches.numbered(numbers), numbers, last)
+            logger.info("Run %d has stored batch %d of %d", self.run_id, numbers[-1], wanted[-1])
 
     @property
     def name(self) -> str:
@@ -110,9 +115,11 @@ class ScreeningRun:
         return self._last_batch().last_txn_id
 
     def decisions(self) -> DataFrame:
+        """This run's rows of the stored results."""
         return self.store.results.read().filter(self._is_own())
 
     def log(self) -> DataFrame:
+        """This run's rows of the batch log."""
         return self.store.batch_log.read().filter(self._is_own())
 
     def write_summary(self) -> DataFrame:

@@ -5,6 +5,7 @@ reader offers neither, so files are read as lines, which splits large ones over
 line is joined to the header of its file.
 """
 
+import logging
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -17,6 +18,8 @@ from txnscreen.operators.ordered import accumulate
 from txnscreen.scratch import materialize
 from txnscreen.sources import tables
 
+logger = logging.getLogger(__name__)
+
 # The columns of a transfer: the header name of the field behind each, and how it is typed.
 FIELDS = {
     "ts": ("timestamp", csv_fields.to_time),
@@ -73,6 +76,7 @@ def number_lines(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV) -> DataFrame:
     """The numbered lines of all files in `folder`; none if it is missing."""
     if not Folder(spark, folder).exists():
+        logger.warning("The input folder %s does not exist", folder)
         return spark.createDataFrame([], tables.FEED_LINES)
     return number_lines(load_files(spark.read, folder, feed_format))
 
