@@ -12,6 +12,11 @@ class Folder:
         self._root = self._to_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same in every process."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

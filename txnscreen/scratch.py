@@ -47,6 +47,14 @@ class _ScratchFolder(Folder):
         self._fs.deleteOnExit(self._root)
 
 
+def session_folder(spark: SparkSession) -> Folder:
+    """A new empty folder in the shared one, which lasts until the application ends."""
+    folder = _ScratchFolder(spark)
+    folder.create()
+    folder.remove_on_exit()
+    return folder
+
+
 _scope: ContextVar[_ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
 
