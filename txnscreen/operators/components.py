@@ -52,16 +52,22 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", draw("target")).alias("target"))
 
 
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task: for each of `count` nodes, the lowest that the edges between `a` and `b` connect it to."""
+    root = np.arange(count)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Inside a task: hook the root at one end of each edge under the other, until they all agree."""
     if not (parts := list(batches)):
         return
     edges = pa.Table.from_batches(parts)
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_connected(len(nodes), a, b))})
