@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,10 +8,16 @@ from pyspark.sql import functions as F
 
 from txnscreen.scratch import materialize
 
+FINGERPRINT_BYTES = 16
 MAX_BROADCAST_KEYS = 500_000
 _HIGHEST_TALLIED_COUNT = 1_000_000
 
 
+def working_name(role: str) -> str:
+    """A name for a temporary column that no column of the caller has."""
+    return f"{role}_{uuid.uuid4().int}"
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """Sixteen bytes that stand for the values of `columns`: too many to collide by chance in any corpus."""
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (1, 2)]

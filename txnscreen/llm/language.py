@@ -6,7 +6,6 @@ n-gram gives it a fixed, very low frequency. A text gets the language with the b
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.llm.frames import most_frequent
 from txnscreen.llm.text.batches import text_slices, whole_text, with_results
-from txnscreen.llm.text.words import hash_windows, hash_words, offsets_of, owners_of, split_words
+from txnscreen.llm.text.words import expand_ranges, hash_windows, hash_words, offsets_of, owners_of, split_words
 from txnscreen.operators.partitioning import spread
 from txnscreen.scratch import materialize, scratch_scope
 
@@ -76,7 +75,7 @@ class LanguageModel:
             found = known.get_indexer(keys)
             owners, found = owners[found >= 0], found[found >= 0]
             listed = offsets[found + 1] - offsets[found]
-            entries = np.repeat(offsets[found] - offsets_of(listed)[:-1], listed) + np.arange(listed.sum())
+            entries = expand_ranges(offsets[found], listed)
             hits = np.bincount(owners, minlength=len(unseen))
             owners = np.repeat(owners, listed)
             mean_shares = (gains[entries] / hits[owners]).astype(np.float32)
@@ -125,7 +124,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, and so does every text if the model knows no
     language. A tie, as for a script that no language has, goes to the first name and scores low.
     """
-    return with_results(spread(docs), "lang_pred string, score double", partial(LanguageModel.predict, model))
+    return with_results(spread(docs), "lang_pred string, score double", model.predict)
 
 
 def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,13 +5,12 @@ read, from the top again for each new epoch, until the budget is used to the wor
 sources are few or of similar size.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscreen.llm.frames import lookup_side
+from txnscreen.llm.frames import lookup_side, working_name
 from txnscreen.operators.ordered import accumulate, with_position
 from txnscreen.scratch import materialize
 
@@ -91,7 +90,7 @@ def plan_mix(sized: DataFrame, targets: DataFrame, keys: DataFrame | None = None
     """
     range_of_key = F.shiftright(F.coalesce("mix_key", F.lit(0)), 64 - RANGE_BITS)
     size = F.coalesce(F.col("size").cast("long"), F.lit(0))
-    slot, plan = (f"{role}_{uuid.uuid4().hex}" for role in ("slot", "plan"))
+    slot, plan = working_name("slot"), working_name("plan")
     # Structs compare equal on null fields, so the null source needs no case of its own.
     slot_of_row = F.struct(F.col("source").alias("source"), range_of_key.alias("range"))
 

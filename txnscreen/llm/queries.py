@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from txnscreen.llm import language, mixing, quality
 from txnscreen.llm.bpe import codec
 from txnscreen.llm.bpe.vocabulary import Vocabulary
+from txnscreen.llm.dedup.texts import find_near_copies
+from txnscreen.llm.dedup.vectors import find_similar_vectors
 from txnscreen.llm.records import files
+from txnscreen.llm.scans import identifiers, licenses, personal_data, secrets
 from txnscreen.llm.text.batches import with_results
+from txnscreen.llm.text.spans import listed
 from txnscreen.scratch import materialize, session_folder
 
 END_OF_DOCUMENT_ID = 2
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +70,53 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document names a family of licences, which notices it holds, and their best coverage."""
+    docs = _texts(spark, data_dir)
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return licenses.scan_licenses(docs, licenses.build_license_index(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        joined(F.col("mentions.label")).alias("base_labels"),
+        joined(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.nvl(F.array_max("notices.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of exact and near copies of every document, and whether it is the one that stays."""
+    return find_near_copies(_texts(spark, data_dir)).select("doc_id", "class_id", "kept")
+
+
+def similar_vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding, its links within its label, its component, and whether it is the one that stays."""
+    found = find_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of every document, by checked forms and by patterns learned from the corpus."""
+    docs = _texts(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.learn_patterns(docs))
+    return _span_report(found, identifiers.KINDS)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document, by fixed forms and by the names that literals are assigned to."""
+    return _span_report(secrets.find_secrets(_texts(spark, data_dir)), secrets.BASE_KINDS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of every document, for a mix of the corpus's own size with source weights 1, 2, 3."""
     sized = mixing.with_size_and_key(read_documents(spark, data_dir))
     sized = materialize(sized.select("doc_id", "source", "size", "mix_key"))
-    targets = mixing.with_targets(mixing.with_cyclic_weights(mixing.source_sizes(sized), (1, 2, 3)))
+    targets = mixing.with_targets(mixing.with_cyclic_weights(mixing.source_sizes(sized), SOURCE_WEIGHTS))
     return mixing.plan_mix(sized, targets).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -84,6 +131,20 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
 
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The counts by kind and a digest of the base spans, and the list of all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("base", F.filter("spans", lambda span: span["base"])).select(
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _as_uint32(sequences: pa.ListArray) -> Iterator[memoryview]:
     """The ids of each sequence as little-endian unsigned 32-bit integers."""
     ids, offsets = sequences.flatten().to_numpy().astype("<u4"), sequences.offsets.to_numpy()

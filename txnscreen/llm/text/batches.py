@@ -1,6 +1,5 @@
 """Running array code over a column, in slices small enough to keep the memory of a task flat."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any, TypeVar
 
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from txnscreen.llm.frames import working_name
+
 SLICE_BYTES = 2 << 20
 MAX_SLICE_ROWS = 1 << 15
 
@@ -23,10 +24,13 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
 
 
-def slices(rows: Sliceable, sized_by: pa.Array | None = None) -> Iterator[Sliceable]:
-    """Consecutive parts of about `SLICE_BYTES`. A longer value is never cut: it forms a part by itself."""
-    values = rows if sized_by is None else sized_by
-    sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+def slices(rows: Sliceable, sizes: pa.Array | None = None) -> Iterator[Sliceable]:
+    """Consecutive parts of about `SLICE_BYTES`. A longer value is never cut: it forms a part by itself.
+
+    Without `sizes`, texts count their bytes and lists their elements.
+    """
+    if sizes is None:
+        sizes = pc.list_value_length(rows) if pa.types.is_nested(rows.type) else pc.binary_length(rows)
     ends = np.cumsum(sizes.fill_null(0).to_numpy() + SLICE_BYTES // MAX_SLICE_ROWS, dtype=np.int64)
     start = 0
     while start < len(ends):
@@ -39,7 +43,7 @@ def slices(rows: Sliceable, sized_by: pa.Array | None = None) -> Iterator[Slicea
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of `batches`, in parts bounded by the size of their `text`."""
     for batch in batches:
-        yield from slices(batch, batch["text"])
+        yield from slices(batch, pc.binary_length(batch["text"]))
 
 
 def with_results(
@@ -64,7 +68,7 @@ def with_results(
 
     # Spark would otherwise copy the call into each later filter on its results, and so run it twice.
     once = results.asNondeterministic()
-    held = f"results_{uuid.uuid4().hex}"
+    held = working_name("results")
     return (
         rows.withColumn(held, once(whole_text() if source is None else source))
         .withColumns({name: F.col(held)[name] for name in struct.names})
