@@ -104,8 +104,9 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
     )
     return (
         entries.join(lookup_side(shared), "bucket")
-        .groupBy("group", "node", "load", "weight")
-        .agg(F.sum("size").alias("centrality"))
+        .groupBy("node", "load", "weight")
+        .agg(F.sum("size").alias("centrality"), F.collect_set("group").alias("group"))
+        .withColumn("group", F.explode("group"))
     )
 
 

@@ -55,7 +55,7 @@ class Verifier:
 
         Args:
             members: A stored table with `group`, `node`, the text's `load` and total `weight`, and
-                `centrality`, which is higher for texts that resemble more of the group.
+                `centrality`, which is higher for texts that resemble more others.
         """
         large = lookup_side(
             members.groupBy("group")
@@ -89,12 +89,12 @@ class Verifier:
 
     def _visits(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """The placements for the tiles of the second step: guests of one block with hosts of another."""
-        labels = lookup_side(components)
-        members = materialize(
-            members.join(labels, "node", "left")
-            .join(labels.toDF("anchor", "core"), "anchor", "left")
-            .withColumn("in_core", F.nvl("component", "node") == F.nvl("core", "anchor"))
-        )
+        members = members.join(lookup_side(components), "node", "left")
+        members = materialize(members.withColumn("component", F.nvl("component", "node")))
+        class_sizes = members.groupBy("group", "component").count()
+        cores = class_sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("core"))
+        members = members.join(lookup_side(cores), "group").withColumn("in_core", F.expr("component = core"))
+
         # Two texts need a common weight of t / (1 + t) of their weights together, and a text can contribute
         # only what is not private. Of two linked texts the lighter one, the host, can thus match its own weight.
         shareable = F.col("weight") - F.nvl("private", F.lit(0.0))
