@@ -32,7 +32,8 @@ _TOKEN = re.compile(
 _TERM = re.compile(
     rf"""[ \t]*+(?:\(\s*+)?
         (?: {_STRING}
-          | (?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;&()\[\]{{}}<>])++)(?![(\[]) )""",
+          | (?!{_NAME}(?:[ \t]++:?=|:[ \t]|:?=[^=\s]))  # that is the name of the next assignment
+            (?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;&()\[\]{{}}<>])++)(?P<computed>[(\[])? )""",
     _FLAGS,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:(?:\+|\.\.?(?=\s)|\|\|)\s*+|(?=["']))""")
@@ -103,6 +104,8 @@ def _read_value(
     """Add the terms from `at` on to the assignment and their strings to `strings`. Returns where they end."""
     position = at
     while term := _TERM.match(text, position, end):
+        if term["computed"]:
+            return term.end()
         if content := _content(term):
             strings.append(content)
         if term["bare"] in constants:
