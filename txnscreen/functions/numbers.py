@@ -1,5 +1,7 @@
 """Predicates on doubles, and their canonical text."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,25 +22,53 @@ def shortest_decimal(value: Column) -> Column:
     """The shortest text that reads back as `value`: 12.5, 10000000.0, 1.2e-05, 1e+16, inf or nan.
 
     The digits become words of an embedding, so they must not depend on the JVM. A plain cast is right
-    from 0.001 up to ten million; beyond, it switches notation and may print surplus digits.
+    from 0.001 up to ten million. Beyond, it switches notation, and far beyond it may print surplus digits.
     """
     size = F.abs(value)
-    digits = _shortest_scientific(value)
-    positional = F.regexp_replace(digits.cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
-    mantissa = F.regexp_replace(digits, r"(\.0)?E.*", "")
-    exponent = F.substring_index(digits, "E", -1).cast("int")
+    positional = F.regexp_replace(value.cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
+    scientific = F.regexp_replace(_shortest_scientific(size), r"\.?0*e", "e")
     return (
         F.when(((size >= 1e-3) & (size < 1e7)) | (size == 0), value.cast("string"))
         .when((size >= 1e-4) & (size < 1e16), positional)
-        .when(size < INFINITY, F.format_string("%se%+03d", mantissa, exponent))
+        .when(size < INFINITY, F.concat(F.when(value < 0, "-").otherwise(""), scientific))
         .when(size == INFINITY, F.when(value > 0, "inf").otherwise("-inf"))
         .otherwise("nan")
     )
 
 
-def _shortest_scientific(value: Column) -> Column:
-    """Shortest digits as in 1.2E-5. Jackson, which ships with Spark, finds them but never prints just one."""
-    one_digit = F.format_string("%.0E", value)
-    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    more_digits = F.java_method(printer, F.lit("toString"), value, F.lit(True))
-    return F.when(one_digit.try_cast("double") == value, one_digit).when(value.isNotNull(), more_digits)
+def _shortest_scientific(size: Column) -> Column:
+    """The first precision that reads back as `size`, as in 1.20e-05. Any up to 15 digits shows within 15."""
+
+    def with_digits(count: int) -> Column:
+        return F.format_string(f"%.{count - 1}e", size)
+
+    def reads_back(text: Column) -> Column:
+        return text.try_cast("double") == size
+
+    # The JVM rounds the last digits of some large whole numbers twice, so those are taken from a decimal.
+    high, low = (size / 2**60).cast("bigint"), (size % 2**60).cast("bigint")
+    whole = (high.cast("decimal(18)") * 2**60 + low).cast("string")
+    mantissa = F.regexp_replace(whole, r"^\d", "$0.").cast("decimal(38,35)")
+    exponent = F.concat(F.lit("e+"), F.length(whole) - 1)
+    rounded = [F.bround(mantissa, count - 1).cast("string") for count in (16, 17)]
+    exact = F.when(reads_back(F.concat(rounded[0], exponent)), rounded[0]).otherwise(rounded[1])
+
+    spelled = F.split(F.lit(" ".join(_irregular_powers_of_two())), " ")
+    return F.coalesce(
+        F.try_element_at(F.map_from_arrays(spelled.cast("array<double>"), spelled), size),
+        F.when(reads_back(with_digits(1)), with_digits(1))
+        .when(reads_back(with_digits(15)), with_digits(15))
+        .when((size >= 1e16) & (size < 1e35), F.concat(exact, exponent))
+        .when(reads_back(with_digits(16)), with_digits(16))
+        .otherwise(with_digits(17)),
+    )
+
+
+def _irregular_powers_of_two() -> list[str]:
+    """Doubles lie closer together below a power of two, so its shortest text need not be the nearest."""
+    powers = (2.0**exponent for exponent in range(-1074, 1024))
+    return [
+        repr(power)
+        for power in powers
+        if power < sys.float_info.min or (float(f"{power:.15e}") != power and repr(power).find("e") == 17)
+    ]
