@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by_hand
 from tests.support.duck import sql_rows
-from tests.support.rows import as_dicts, assert_same_rows, plan_of, stored_rows, values
+from tests.support.rows import as_dicts, assert_same_rows, frame, plan_of, stored_rows, values
 from txnscreen.operators import approximate, matching, nearest, vector_matching
 from txnscreen.operators.vectors import usable, vector_similarities
 from txnscreen.queries import stages, vectors
@@ -45,6 +45,42 @@ def test_top_k_keeps_the_first_of_equal_scores_across_tiles():
     assert (best.entries == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
 
 
+@pytest.mark.parametrize("max_entries", [1, 10])
+def test_a_near_tie_goes_to_the_first_entry_however_entries_are_cut_up(spark, max_entries):
+    listed = [("a", [1.0, 1.1e-6]), ("b", [1.0, 0.9e-6]), ("c", [2.0, 0.0]), ("d", [3.0, 0.0])]
+    entries = spark.createDataFrame(listed, "entry_id string, embedding array<double>")
+    index = nearest.EntryIndex(entries, vector_similarities, max_entries)
+    found = index.search(spark.range(1), F.array(F.lit(0.0), F.lit(0.0)), k=3)
+    assert found.select("neighbours.entry_id").first()[0] == ["a", "b", "c"]
+
+
+def test_few_but_large_entries_are_cut_up_too(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "MAX_BYTES_IN_TASK", 1000)
+    entries = spark.createDataFrame([("a" * 600, [1.0]), ("b" * 600, [2.0])], ["document", "embedding"])
+    found = nearest.EntryIndex(entries, vector_similarities).search(spark.range(1), F.array(F.lit(2.0)))
+    assert "FlatMapCoGroupsInArrow" in plan_of(found)
+    assert found.select("neighbours.document").first()[0] == ["b" * 600]
+
+
+@pytest.mark.parametrize(("matches", "seed"), [(100, 1), (100, 2), (10, 3), (10, 4)])
+def test_approximate_search_keeps_matches_that_are_rare(spark, matches, seed):
+    draw = np.random.default_rng(seed)
+    entries, points = draw.normal(size=(600, 64)), draw.normal(size=(20_000, 64))
+    # The last axes keep all rows away from the entries, except for a few that lie near one.
+    entries[:, 48:], points[:, 48:] = 0, 4 * points[:, 48:]
+    points[:matches] = entries[:matches] + 1.1 * draw.normal(size=(matches, 64))
+    entries, points = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (entries, points))
+
+    found = approximate.nearest_entry(
+        frame(spark, "transfer_vectors", [{"txn_id": n, "embedding": row} for n, row in enumerate(points.tolist())]),
+        frame(spark, "kb_entries", [{"entry_id": str(n), "embedding": row} for n, row in enumerate(entries.tolist())]),
+    )
+
+    exact = ((points @ entries.T).max(axis=1) >= 0.45).sum()
+    assert 0.7 * matches <= exact <= 1.3 * matches
+    assert found.filter("is_match").count() >= 0.95 * exact
+
+
 def vectors_by(key, data_dir, table) -> dict:
     return {row[key]: row["embedding"] for row in by_hand.usable_vectors(stored_rows(data_dir, table), key)}
 

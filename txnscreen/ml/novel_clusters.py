@@ -56,15 +56,15 @@ def _fit(vectors: DataFrame, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     sample = clustering.distinct_sample(vectors, max(_SAMPLE_SIZE, clusters))
     if not len(sample):
         return sample, sample
-    dividers, previous = clustering.fit_sample(sample, clusters), None
+    dividers, previous, fitted = clustering.fit_sample(sample, clusters), None, None
     for _ in range(_MAX_PASSES):
         assignment = clustering.assign(vectors, dividers, previous)
         if previous is not None and assignment.moved <= _SETTLED_SHARE * assignment.sizes.sum():
-            break
+            return fitted
         fitted = dividers, assignment.means
         refilled = _refill(assignment, sample)
         previous, dividers = fitted if refilled is None else (None, refilled)
-    return fitted
+    raise RuntimeError(f"The clusters have not settled after {_MAX_PASSES} passes")
 
 
 def _refill(assignment: clustering.Assignment, sample: np.ndarray) -> np.ndarray | None:

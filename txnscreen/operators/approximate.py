@@ -20,7 +20,9 @@ from txnscreen.settings import MATCH_THRESHOLD
 MAX_ENTRIES_IN_TASK = 100_000
 MAX_CELLS = 65_536
 _SAMPLE_SIZE = 8192
-_TRIAL_ROWS = 500
+# A trial must find so many pairs before it may speak for all rows; it grows by this factor until it does.
+_TRIAL_PAIRS = 1000
+_TRIAL_GROWTH = 8
 
 
 class CellIndex:
@@ -44,8 +46,9 @@ class CellIndex:
     def search(self, rows: DataFrame, k: int, threshold: float, recall: float) -> DataFrame:
         """txn_id and `neighbours`, the best `k` entries found, with their true similarity.
 
-        Rows visit as many cells as it takes, in an exact trial with a few of them, to find the share
-        `recall` of their best `k` entries that reach `threshold`.
+        Rows visit as many cells as it takes, in an exact trial with some of them, to find the share
+        `recall` of their best `k` entries that reach `threshold`. The rarer such entries are, the larger the
+        trial becomes, up to all rows.
         """
         if not self._size:
             return rows.select("txn_id", F.array().cast(self._neighbours_type).alias("neighbours"))
@@ -54,13 +57,19 @@ class CellIndex:
         return search(rows, k, visits).select("txn_id", best_of(F.col("neighbours"), k).alias("neighbours"))
 
     def _visits_needed(self, rows: DataFrame, k: int, threshold: float, recall: float) -> int:
-        trial = rows.select("txn_id", "embedding").orderBy(F.xxhash64("txn_id")).limit(_TRIAL_ROWS)
-        exact = EntryIndex(self._entries, vector_similarities).search(trial, F.col("embedding"), k)
+        exact, row_count = EntryIndex(self._entries, vector_similarities), rows.count()
         # An entry equal to the row lies in its nearest cell, and would only flatter the estimate.
         telling = (F.col("similarity") >= threshold) & (F.col("similarity") < 1 - 1e-9)
-        wanted = exact.select("embedding", F.inline("neighbours")).filter(telling).toArrow()
+        trial_size = 2 * _TRIAL_PAIRS
+        while True:
+            trial = rows.filter(one_of(max(row_count // trial_size, 1), "txn_id") == 0)
+            pairs = exact.search(trial, F.col("embedding"), k).select("txn_id", "embedding", F.inline("neighbours"))
+            wanted = pairs.filter(telling).orderBy(F.xxhash64("id", "txn_id")).limit(_TRIAL_PAIRS).toArrow()
+            if len(wanted) == _TRIAL_PAIRS or row_count < 2 * trial_size:
+                break
+            trial_size *= _TRIAL_GROWTH
         if not len(wanted):
-            return math.isqrt(len(self._centres))
+            return 1
         ranks = []
         for point, cell in zip(to_matrix(wanted["embedding"].combine_chunks()), wanted["cell"].to_pylist()):
             (closeness,) = matrix_similarities(point[None], self._centres)
@@ -176,7 +185,7 @@ def similar_cases(
     encoded = materialize(encoded)
     unmatched = materialize(VectorMatcher(kb_entries, threshold).unmatched(encoded))
     # Cases with one vector tie, so only the lowest ids can be chosen: k of them, and the transfer itself.
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding")).orderBy("txn_id"))
+    copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("txn_id"))
     explained = usable_answers(prefilter(model_calls, encoded)).select("txn_id").distinct()
     cases = (
         encoded.join(explained, "txn_id", "left_semi")

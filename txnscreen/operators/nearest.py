@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -49,12 +49,11 @@ class EntryIndex:
         self._entries = entries
         self._similarity = similarity
         self._reported = [field for field in entries.schema if field.name not in _SEARCH_COLUMNS]
-        head = entries.limit(max_entries + 1).toArrow()
-        self.size = len(head) if len(head) <= max_entries else entries.count()
-        size_in_bytes = head.nbytes * self.size / max(len(head), 1)
+        collected = _collect_if_small(entries, max_entries)
+        self.size, size_in_bytes = (len(collected), 0) if len(collected) else _measure(entries)
         self._shards = math.ceil(max(1, self.size / max_entries, size_in_bytes / MAX_BYTES_IN_TASK))
         if self._shards == 1:
-            self._broadcast = entries.sparkSession.sparkContext.broadcast(_in_tie_order(head))
+            self._broadcast = entries.sparkSession.sparkContext.broadcast(_in_tie_order(collected))
 
     def search(self, rows: DataFrame, query: Column, k: int = 1, as_of: Column | None = None) -> DataFrame:
         """Add `neighbours`, the `k` most similar visible entries from best to worst, and `visible_entries`.
@@ -107,21 +106,40 @@ class EntryIndex:
             .cogroup(shards.groupBy("_block", "_shard"))
             .applyInArrow(search_shard, StructType().add("_row", "long").add("_found", self._found_type()))
         )
-        found = F.struct(
-            best_of(F.flatten(F.collect_list("_found.neighbours")), k).alias("neighbours"),
+        gathered = partial.groupBy("_row").agg(
+            F.flatten(F.collect_list("_found.neighbours")).alias("offered"),
             F.sum("_found.visible_entries").alias("visible_entries"),
         )
-        return keyed.join(partial.groupBy("_row").agg(found.alias("_found")), "_row")
+        found = F.struct(best_of(F.col("offered"), k).alias("neighbours"), "visible_entries")
+        return keyed.join(gathered.select("_row", found.alias("_found")), "_row")
+
+
+def _bytes_of_row() -> Column:
+    """The length of a row as text, which is more than it takes in memory."""
+    return F.octet_length(F.struct("*").cast("string"))
+
+
+def _measure(entries: DataFrame) -> tuple[int, int]:
+    return entries.agg(F.count("*"), F.nvl(F.sum(_bytes_of_row()), F.lit(0))).first()
+
+
+def _collect_if_small(entries: DataFrame, max_entries: int) -> pa.Table:
+    """All entries if one task may hold them, and otherwise none. An executor measures them first."""
+    together = Window.partitionBy(F.spark_partition_id())
+    fits = (F.count("*").over(together) <= max_entries) & (F.sum("_bytes").over(together) <= MAX_BYTES_IN_TASK)
+    head = entries.withColumn("_bytes", _bytes_of_row()).limit(max_entries + 1)
+    return head.withColumn("_fits", fits).filter("_fits").select(entries.columns).toArrow()
 
 
 def best_of(neighbours: Column, k: int) -> Column:
-    """The `k` best of the neighbours that several partial searches found for one row."""
-    decimals = round(-math.log10(TOLERANCE))
-    ranked = F.transform(
-        neighbours,
-        lambda one: F.struct(F.round(-one["similarity"], decimals).alias("rank"), one.alias("neighbour")),
-    )
-    return F.slice(F.sort_array(ranked), 1, k)["neighbour"]
+    """The `k` best of the neighbours that several partial searches found, by the tie rule of `TopK`."""
+
+    def choose_next(chosen: Column, _: Column) -> Column:
+        left = F.array_except(neighbours, chosen)
+        tied = F.filter(left, lambda one: one["similarity"] >= F.array_max(left["similarity"]) - TOLERANCE)
+        return F.concat(chosen, F.slice(F.sort_array(tied), 1, 1))
+
+    return F.aggregate(F.slice(neighbours, 1, k), F.slice(neighbours, 1, 0), choose_next)
 
 
 def _in_tie_order(entries: pa.Table) -> pa.Table:
