@@ -20,7 +20,7 @@ def killed_at(table: str, writes_before: int = 0):
 
     def write_or_die(folder, name, content):
         holds_rows = any(kind in name for kind in ("append", "upsert", "replace"))
-        if folder.path.endswith(f"/{table}") and name.endswith("_COMMITTED") and holds_rows:
+        if folder.path.endswith(f"/{table}") and name.endswith(".draft") and holds_rows:
             commits.append(name)
             if len(commits) > writes_before:
                 raise Killed("killed by the test")

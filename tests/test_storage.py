@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.faults import killed_at
 from tests.support.rows import frame, values
+from txnscreen.filesystem import Folder
 from txnscreen.scratch import materialize, scratch_scope, shared_root
 from txnscreen.sources.parquet_table import ParquetTable
 
@@ -46,6 +47,30 @@ def test_latest_upsert_stands(table, rows):
     assert values(table.read(), "id", "name") == [(2, "g"), (3, "c"), (4, "f")]
 
 
+def test_row_appended_after_its_key_was_removed_is_there(table, rows):
+    table.append(rows(first=1))
+    table.upsert(rows(), removed_keys=rows(first=1))
+    table.append(rows(last=1))
+    assert values(table.read(), "name") == ["last"]
+
+
+def test_a_long_history_is_neither_listed_nor_read_after_compaction(spark, table, rows, monkeypatch):
+    for _ in range(200):
+        table.clear()
+    table.append(rows(a=1))
+    table.upsert(rows(b=2))
+    table.compact()
+    probed, holds = [], Folder.holds
+    monkeypatch.delattr(Folder, "glob")
+    monkeypatch.setattr(Folder, "holds", lambda folder, name: probed.append(name) or holds(folder, name))
+
+    content = ParquetTable(spark, table.path).read()
+
+    assert values(content, "name") == ["a", "b"]
+    assert len({Path(file).parent for file in content.inputFiles()}) == 1
+    assert len(probed) < 20
+
+
 def test_stopped_write_leaves_the_table_as_it_was(table, rows):
     table.append(rows(a=1))
     with killed_at("names"):

@@ -20,6 +20,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._root, name))
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -42,3 +45,9 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file its final name, so that no reader sees a part of it. The name must be free."""
+        target = self._to_path(self._root, name)
+        if self._fs.exists(target) or not self._fs.rename(self._to_path(self._root, draft), target):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else")

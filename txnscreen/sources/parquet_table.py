@@ -1,12 +1,15 @@
 """A Parquet table whose changes appear whole or not at all.
 
-Each change goes to a new numbered folder and counts once its marker file exists. Nothing is renamed,
-overwritten or deleted, so the layout is safe on object stores, and a job that stops midway leaves the
-table as it was. A table has one writer at a time.
+Each change writes its rows to a new folder, and counts once the next numbered manifest exists. A manifest
+holds all that readers and writers need, so neither ever lists the table's history. Nothing is overwritten
+or deleted, and a job that stops midway leaves the table as it was. A table has one writer at a time.
 """
 
 import json
+import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +17,26 @@ from pyspark.sql.types import StructType
 
 from txnscreen.filesystem import Folder
 
-_MARKER = "_COMMITTED"
-_SCHEMA_FILE = "_schema.json"
-# The kinds of change. The last two write no rows.
-_REPLACE, _APPEND, _UPSERT, _CLEAR, _ALTER = "replace", "append", "upsert", "clear", "alter"
 
+@dataclass(frozen=True)
+class _Manifest:
+    """The table after change `number`.
+
+    Attributes:
+        added: The live folders that hold plain rows.
+        upserts: The live folders whose rows replace or remove the earlier ones with their keys.
+        tags: For each series of tagged appends, the highest number that it has reached.
+    """
+
+    number: int = 0
+    schema: dict | None = None
+    added: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
+    tags: dict[str, int] = field(default_factory=dict)
 
-def _kind(change: str) -> str:
-    """The middle part of a folder name, which reads `<number>.<kind>.<tag>`."""
-    return change.split(".")[1]
+
+def _manifest_name(number: int) -> str:
+    return f"{number:09d}.json"
 
 
 class ParquetTable:
@@ -43,13 +57,14 @@ class ParquetTable:
         self._key = list(key)
         self._columns = columns
         self._folder = Folder(spark, path)
+        self._last_seen = _Manifest()
 
     def exists(self) -> bool:
-        return bool(self._changes())
+        return self._folder.holds(_manifest_name(1))
 
     @property
     def schema(self) -> StructType:
-        return self._schema_after(self._changes())
+        return self._schema_of(self._manifest())
 
     def prepare(self) -> None:
         """Create the table with its declared columns, or add those that it lacks if it exists."""
@@ -60,102 +75,123 @@ class ParquetTable:
 
     def add_columns(self, schema: str) -> None:
         """Add those columns of a DDL string that the table lacks. Older rows read null in them."""
-        current = self.schema
-        added = [field for field in StructType.fromDDL(schema) if field.name not in current.names]
+        now = self._manifest()
+        current = self._schema_of(now)
+        added = [column for column in StructType.fromDDL(schema) if column.name not in current.names]
         if added:
-            self._commit(_ALTER, StructType(current.fields + added))
+            self._commit("alter", now, StructType(current.fields + added))
 
     def clear(self) -> None:
         """Empty the table, which keeps its columns."""
-        self._commit(_CLEAR, self.schema)
+        now = self._manifest()
+        self._commit("clear", replace(now, added=[], upserts=[]), self._schema_of(now))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content and schema."""
-        self._commit(_REPLACE, rows.schema, rows)
+        now = self._manifest()
+        self._commit("replace", replace(now, added=[self._write(rows, now)], upserts=[]), rows.schema)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add `rows`, and return them as read back.
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add `rows`. A change is skipped if one with its `tag` was made before, so retries are safe."""
-        changes = self._changes()
-        if tag is None or not any(change.endswith(f".{_APPEND}.{tag}") for change in changes):
-            schema = self._schema_for(rows, changes)
-            self._commit(_APPEND, schema, rows, tag)
+        A `tag` reads `<series>-<number>`. Nothing is added if its series has reached that number before,
+        so retries are safe.
+        """
+        now = self._manifest()
+        schema, tags = self._schema_for(rows, now), now.tags
+        if tag is not None:
+            series, _, number = tag.rpartition("-")
+            if int(number) <= tags.get(series, -1):
+                return self._scan(schema, [])
+            tags = tags | {series: int(number)}
+        written = self._write(rows, now)
+        self._commit("append", replace(now, added=[*now.added, written], tags=tags), schema)
+        return self._scan(schema, [written])
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Add `rows`, replacing those with their keys, and drop the rows with other `removed_keys`.
 
-        Only the change is written; `read` applies it.
+        Only the change is written; `read` applies it, to the rows that were there before it.
         """
         if not self._key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        schema = self._schema_for(rows, self._changes())
+        now = self._manifest()
+        schema = self._schema_for(rows, now)
         change = rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
             removals = removed_keys.select(*self._key, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._commit(_UPSERT, schema, change.withColumn("_change", F.lit(self._next_number())))
+        self._commit("upsert", replace(now, upserts=[*now.upserts, self._write(change, now)]), schema)
 
     def compact(self) -> None:
-        """Rewrite the content as one folder; those numbered below it may then be archived."""
+        """Rewrite the content as one folder; the folders numbered below it may then be archived."""
         self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The content as it is now; later changes do not affect the result."""
-        changes = self._changes()
-        schema = self._schema_after(changes)
-        start = max((change for change in changes if _kind(change) in (_REPLACE, _CLEAR)), default="")
-        live = [change for change in changes if change >= start]
-        upserts = [change for change in live if _kind(change) == _UPSERT]
-        rows = self._scan(schema, [change for change in live if _kind(change) in (_REPLACE, _APPEND)])
-        return self._with_upserts(rows, upserts) if upserts else rows
-
-    def _with_upserts(self, rows: DataFrame, upserts: list[str]) -> DataFrame:
+        now = self._manifest()
+        schema = self._schema_of(now)
+        if not now.upserts:
+            return self._scan(schema, now.added)
         if not self._key:
             raise ValueError(f"{self.path} holds upserts and must be opened with its key")
-        schema = StructType(list(rows.schema)).add("_removed", "boolean").add("_change", "integer")
-        changed = self._scan(schema, upserts)
-        latest = changed.groupBy(*self._key).agg(F.max_by(F.struct(*schema.names), "_change").alias("row"))
-        standing = latest.select("row.*").filter(~F.col("_removed")).select(*rows.columns)
-        return rows.join(changed, self._key, "left_anti").select(*rows.columns).union(standing)
-
-    def _scan(self, schema: StructType, changes: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{change}" for change in changes))
+
+        marked = StructType(list(schema)).add("_removed", "boolean").add("_change", "integer")
+        rows, changed = self._scan(marked, now.added), self._scan(marked, now.upserts)
+        latest = changed.groupBy(*self._key).agg(F.max_by(F.struct(*marked.names), "_change").alias("row"))
+        standing = latest.select("row.*").filter(~F.col("_removed"))
+        overruled = [rows["_change"] < changed["_change"], *(rows[name] == changed[name] for name in self._key)]
+        return rows.join(changed, overruled, "left_anti").union(standing).select(schema.names)
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
         # Told that there are no rows, the optimizer drops the joins that they would take part in.
-        return rows if changes else rows.limit(0)
+        return rows if folders else rows.limit(0)
+
+    def _manifest(self) -> _Manifest:
+        """The newest manifest. Their numbers have no gaps, so a few probes from the last one seen find it."""
 
-    def _changes(self) -> list[str]:
-        return [marker.split("/")[-2] for marker in self._folder.glob(f"*/{_MARKER}")]
+        def is_missing(step: int) -> bool:
+            return not self._folder.holds(_manifest_name(self._last_seen.number + step))
 
-    def _schema_after(self, changes: list[str]) -> StructType:
-        if changes:
-            return StructType.fromJson(json.loads(self._folder.read(f"{changes[-1]}/{_SCHEMA_FILE}")))
+        reach = 1
+        while not is_missing(reach):
+            reach *= 2
+        if reach > 1:
+            newest = self._last_seen.number + bisect_left(range(reach), True, reach // 2, key=is_missing) - 1
+            self._last_seen = _Manifest(**json.loads(self._folder.read(_manifest_name(newest))))
+        return self._last_seen
+
+    def _schema_of(self, manifest: _Manifest) -> StructType:
+        if manifest.schema:
+            return StructType.fromJson(manifest.schema)
         if self._columns:
             return StructType.fromDDL(self._columns)
         raise FileNotFoundError(f"There is no table in {self.path}")
 
-    def _schema_for(self, rows: DataFrame, changes: list[str]) -> StructType:
+    def _schema_for(self, rows: DataFrame, manifest: _Manifest) -> StructType:
         """The table's schema, after checking that `rows` fit it. They may leave columns out."""
-        if not changes and not self._columns:
+        if not manifest.schema and not self._columns:
             return rows.schema
-        schema = self._schema_after(changes)
-        known = {field.simpleString() for field in schema}
-        foreign = [field.simpleString() for field in rows.schema if field.simpleString() not in known]
+        schema = self._schema_of(manifest)
+        known = {column.simpleString() for column in schema}
+        foreign = [column.simpleString() for column in rows.schema if column.simpleString() not in known]
         if foreign:
             raise ValueError(f"{self.path} lacks the columns {foreign}")
         return schema
 
-    def _next_number(self) -> int:
-        """Unfinished folders count too, so that their files never join a later change."""
-        folders = self._folder.glob("[0-9]*")
-        return int(folders[-1].split("/")[-1].split(".")[0]) + 1 if folders else 1
-
-    def _commit(
-        self, kind: str, schema: StructType, rows: DataFrame | None = None, tag: str | None = None
-    ) -> None:
-        change = ".".join(part for part in (f"{self._next_number():09d}", kind, tag) if part)
-        if rows is not None:
-            rows.write.parquet(f"{self.path}/{change}")
-        self._folder.write(f"{change}/{_SCHEMA_FILE}", schema.json().encode())
-        self._folder.write(f"{change}/{_MARKER}", b"")
+    def _write(self, rows: DataFrame, after: _Manifest) -> str:
+        """Write the rows of the next change. The name is random, so an unfinished attempt never joins in."""
+        folder = f"{after.number + 1:09d}.{uuid.uuid4().hex[:12]}"
+        rows.withColumn("_change", F.lit(after.number + 1)).write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _commit(self, kind: str, content: _Manifest, schema: StructType) -> None:
+        manifest = replace(content, number=content.number + 1, schema=schema.jsonValue())
+        draft = f"{manifest.number:09d}.{kind}.{uuid.uuid4().hex[:12]}.draft"
+        self._folder.write(draft, json.dumps(asdict(manifest)).encode())
+        self._folder.publish(draft, _manifest_name(manifest.number))
+        self._last_seen = manifest
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
