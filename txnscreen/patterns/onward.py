@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions.times import hours, period_number, seconds_between
 from txnscreen.operators.ordered import with_position
+from txnscreen.operators.partitioning import each_of, one_of
 from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
@@ -21,6 +22,7 @@ from txnscreen.scratch import materialize
 # merely makes an account look busier.
 _LEDGER = ["ledger", "holder", "currency"]
 _TREE = [*_LEDGER, "band"]
+MAX_NODE_COPIES = 256
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ class OnwardSearch:
 
     def links(self, transfers: DataFrame) -> DataFrame:
         """Each `payment` that is passed on, with its txn_id and the earliest, then lowest, `onward` one."""
-        rows = payments(transfers).withColumn("period", period_number(F.col("ts"), self.within_hours))
+        rows = materialize(payments(transfers).select("txn_id", "ts", "sender", "receiver", "amount", "currency"))
+        rows = rows.withColumn("period", period_number(F.col("ts"), self.within_hours))
         outgoing = _as_seen_by(rows, "sender", other_side="receiver", name="onward")
         incoming = _as_seen_by(rows, "receiver", other_side="sender", name="payment")
         looking = incoming.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
@@ -88,15 +91,21 @@ class OnwardSearch:
         """Descend from the root of each band's tree to the first fitting payment."""
         received = F.col("payment.amount")
         bands = F.sequence(self._band(received * self.min_share), self._band(received))
+        tasks = int(incoming.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        incoming = incoming.repartition(tasks, "payment.txn_id")
         probes = self._with_deadline(incoming).withColumns({"band": F.explode(bands), "node": F.lit(0)})
         probe = [*_TREE, "payment", "deadline"]
 
         # A child that began before the payment may hold only earlier hits, so the next is tried as well.
         doubtful = F.get("children", 0)["first"] <= F.col("payment.ts")
         tried = F.inline(F.slice("children", 1, F.when(doubtful, 2).otherwise(1)))
-        for level in reversed(self._tree_levels(outgoing)):
-            # Few accounts are busy, so the join sorts faster with the node as its first key.
-            visited = probes.select(*probe, "node").join(level, ["node", "band", *_LEDGER])
+        # Few accounts are busy, so the join sorts faster with the node as its first key.
+        keys = ["node", "copy", "band", *_LEDGER]
+        for height, level in reversed(list(enumerate(self._tree_levels(outgoing)))):
+            # A higher node has more visitors, and is copied as many times more so that they spread over tasks.
+            copies = min(self.fan_out**height, tasks, MAX_NODE_COPIES)
+            visitors = probes.select(*probe, "node", one_of(copies, "payment.txn_id").alias("copy"))
+            visited = visitors.join(level.withColumn("copy", each_of(copies)), keys)
             promising = visited.withColumn("children", F.filter("children", self._may_hold_a_hit))
             probes = promising.select(*probe, tried)
         return probes.select("payment", "onward")

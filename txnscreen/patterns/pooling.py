@@ -1,12 +1,18 @@
 """Scatter-Gather: money spread from an origin over helpers and pooled again in a collector.
 
 Pairing everything that enters a helper with everything that leaves it is quadratic for a busy account.
-But an origin and a collector with n helpers have one that is not among the n - 1 busiest of either. So
-each account sets its n - 1 busiest helpers aside, pairs are found through the others, and the helpers
-set aside are then looked up for those pairs alone. No pair and no helper is lost.
+But an origin and a collector with n helpers share either a quiet one, or a busy one and n - 1 that are
+busier still. So a quiet helper pairs all its legs, and a busy one only those whose accounts also have a
+combination of n - 1 busier helpers in common. The busy helpers of the pairs so found are then looked up.
+
+An account with many busy helpers would have too many combinations. It meets all legs at its helpers
+instead, except at its n - 1 busiest. No pair and no helper is lost either way.
 """
 
-from pyspark.sql import DataFrame, Window
+import json
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscreen.functions.times import hours, period_number
@@ -16,6 +22,7 @@ from txnscreen.patterns.payments import account_columns, payments
 from txnscreen.scratch import materialize
 
 BUSY_FROM_LEGS = 64
+MAX_COMBINED_HELPERS = 16
 _PAIR = ["origin", "collector"]
 _EDGE = ["sender", "receiver"]
 
@@ -29,7 +36,7 @@ def scatter_gather(
         transfers: The transfers to search.
         min_helpers: The fewest distinct helpers that make a pattern.
         within_hours: How long after receiving from the origin a helper may pay the collector.
-        busy_from_legs: From how many legs in both directions a helper may be set aside; changes no result.
+        busy_from_legs: From how many legs in both directions a helper is busy; changes no result.
     """
     moves = payments(transfers).select("sender", "receiver", "ts")
     relays = _relays(_legs(moves, within_hours), min_helpers, within_hours, busy_from_legs)
@@ -65,17 +72,18 @@ def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs
     inbound = inbound.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
     outbound = legs.toDF("helper", "collector", "period", "out_first", "out_last")
 
-    aside = _set_aside(legs, min_helpers - 1, busy_from_legs)
-    by_origin = aside.filter("is_origin").select(F.col("partner").alias("origin"), "helper")
-    by_collector = aside.filter("NOT is_origin").select(F.col("partner").alias("collector"), "helper")
-    ordinary = inbound.join(by_origin, ["origin", "helper"], "left_anti").join(
-        outbound.join(by_collector, ["helper", "collector"], "left_anti"), ["helper", "period"]
+    busy = _busy_helpers(legs, max(MAX_COMBINED_HELPERS + 1, min_helpers), busy_from_legs)
+    of_origin = busy.filter("is_origin").selectExpr("partner AS origin", "helpers AS of_origin")
+    of_collector = busy.filter("NOT is_origin").selectExpr("partner AS collector", "helpers AS of_collector")
+    meeting = _in_lanes(inbound, of_origin, min_helpers, plain=[0, 1], combined=[0]).join(
+        _in_lanes(outbound, of_collector, min_helpers, plain=[0], combined=[1]), ["helper", "period", "lane"]
     )
-    found = materialize(_in_time(ordinary, within_hours))
+    found = materialize(_in_time(meeting, within_hours))
 
-    of_origin = by_origin.groupBy("origin").agg(F.collect_list("helper").alias("of_origin"))
-    of_collector = by_collector.groupBy("collector").agg(F.collect_list("helper").alias("of_collector"))
-    open_helpers = F.array_union(F.coalesce("of_origin", F.array()), F.coalesce("of_collector", F.array()))
+    lists = [F.coalesce(name, F.array()) for name in ("of_origin", "of_collector")]
+    busiest = F.array_union(*(F.slice(helpers, 1, min_helpers - 1) for helpers in lists))
+    both_combine = _combines(lists[0]) & _combines(lists[1])
+    open_helpers = F.when(both_combine, F.array_intersect(*lists)).otherwise(busiest)
     looked_up = (
         found.groupBy(*_PAIR)
         .count()
@@ -86,20 +94,49 @@ def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs
         .join(inbound, ["origin", "helper"])
         .join(outbound, ["helper", "collector", "period"])
     )
-    return found.unionByName(materialize(_in_time(looked_up, within_hours)))
+    return materialize(found.unionByName(_in_time(looked_up, within_hours)).distinct())
 
 
-def _set_aside(legs: DataFrame, count: int, busy_from_legs: int) -> DataFrame:
-    """For each account, as origin and as collector, the `count` busiest of its busy helpers."""
+def _busy_helpers(legs: DataFrame, count: int, busy_from_legs: int) -> DataFrame:
+    """For each account, as origin and as collector, up to `count` of its busy `helpers`, busiest first."""
     as_origin = legs.select("sender", "receiver", F.lit(True))
     as_collector = legs.select("receiver", "sender", F.lit(False))
     ends = as_origin.union(as_collector).toDF("partner", "helper", "is_origin")
     load = F.least(F.count_if("is_origin"), F.count_if(~F.col("is_origin")))
     busy = materialize(ends.groupBy("helper").agg(load.alias("load")).filter(F.col("load") >= busy_from_legs))
     rank = F.row_number().over(Window.partitionBy("partner", "is_origin").orderBy(F.desc("load"), "helper"))
-    return materialize(
-        ends.join(busy, "helper").distinct().withColumn("rank", rank).filter(F.col("rank") <= count)
+    ranked = ends.join(busy, "helper").distinct().withColumn("rank", rank).filter(F.col("rank") <= count)
+    helpers = F.sort_array(F.collect_list(F.struct("rank", "helper")))["helper"]
+    return materialize(ranked.groupBy("partner", "is_origin").agg(helpers.alias("helpers")))
+
+
+def _combines(helpers: Column) -> Column:
+    return F.size(helpers) <= MAX_COMBINED_HELPERS
+
+
+def _in_lanes(
+    legs: DataFrame, busy: DataFrame, min_helpers: int, plain: list[int], combined: list[int]
+) -> DataFrame:
+    """A copy of each leg for each `lane` in which it meets the legs of the other side.
+
+    Lanes 0 and 1 are given out so that two legs share one unless both are `combined`. Those share only
+    the lanes that stand for combinations of busier helpers. An account's busiest helpers have no lane.
+    """
+    account, helpers = busy.columns[0], F.col(busy.columns[1])
+    choices = json.dumps(list(combinations(range(MAX_COMBINED_HELPERS), min_helpers - 1)))
+    busier = F.filter(
+        F.from_json(F.lit(choices), "array<array<int>>"),
+        lambda places: F.forall(places, lambda place: place < F.col("pos")),
+    )
+    hashes = F.transform(busier, lambda places: F.xxhash64(F.transform(places, lambda place: helpers[place])))
+    lanes = (
+        F.when(F.col("pos") < min_helpers - 1, F.array())
+        .when(_combines(helpers), F.concat(F.lit(combined), hashes))
+        .alias("lanes")
     )
+    special = busy.select("*", F.posexplode(helpers)).select(account, F.col("col").alias("helper"), lanes)
+    joined = legs.join(special, [account, "helper"], "left")
+    return joined.select(*legs.columns, F.explode(F.coalesce("lanes", F.lit(plain))).alias("lane"))
 
 
 def _in_time(leg_pairs: DataFrame, within_hours: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txnscreen.functions import rules
 from txnscreen.functions.times import hours, period_number
 from txnscreen.patterns.payments import payments
+from txnscreen.scratch import materialize
 
 MAX_GAP_HOURS = 24
 MIN_RECEIVERS = 3
@@ -48,8 +49,9 @@ def bursts_in(
         .withColumn("after_gap", after_gap)
         .select(*SENDER, "period", F.count_if("after_gap").over(in_order).alias("burst"))
     )
+    # Stored, this side lets Spark split a busy sender's periods over several tasks of the join.
     return (
-        activity.join(burst_of_period, [*SENDER, "period"])
+        activity.join(materialize(burst_of_period), [*SENDER, "period"])
         .groupBy(*SENDER, "burst")
         .agg(*_summed_up(), F.count_distinct("receiver").alias("receivers"))
         .filter(F.col("receivers") >= min_receivers)
