@@ -21,9 +21,13 @@ The closest known case has a similarity of only {similarity} to this transfer:
 {transaction_text}"""
 
 
-def prompt(typologies: DataFrame) -> Column:
-    """The request for the columns `transaction_text` and `similarity`, offering the catalogue as a menu."""
+def menu_of(typologies: DataFrame) -> str:
+    """The catalogue as the lines that every request offers."""
     line = fill("- {typology}: {description}", typology=F.col("typology"), description=F.col("description"))
-    menu = typologies.agg(F.array_join(F.sort_array(F.collect_set(line)), "\n")).scalar()
+    return typologies.agg(F.array_join(F.sort_array(F.collect_set(line)), "\n")).first()[0]
+
+
+def prompt(menu: str) -> Column:
+    """The request for the columns `transaction_text` and `similarity`."""
     score = F.coalesce("similarity", F.lit(0.0)).cast("decimal(38,4)").cast("string")
-    return fill(PROMPT, menu=menu, similarity=score, transaction_text=F.col("transaction_text"))
+    return fill(PROMPT, menu=F.lit(menu), similarity=score, transaction_text=F.col("transaction_text"))

@@ -5,29 +5,28 @@ before it taught. But entries are only ever added, so a transfer that matches on
 the sequential part can be kept to a bounded window:
 
 1. Follow the earliest weak matches in order, a fixed number of them, and note what they teach.
-2. Match all later weak matches against those new entries in parallel, and drop the ones now decided,
+2. Match the next span of weak matches against the new entries in parallel, and drop the ones now decided,
    along with those that can no longer change what their batch teaches.
-3. Repeat until none is left.
+3. Treat the survivors in the same way, and widen the next span as they get scarce.
 
-The better the knowledge base gets, the more input one window spans.
+So a weak match is touched only when its span is due, and the better the knowledge base gets, the more
+input one window stands for.
 """
 
 import logging
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from txnscreen.functions.replies import answer_columns, is_usable
 from txnscreen.operators.encoders import Encoder
 from txnscreen.operators.entries import learned_document, learned_entries
 from txnscreen.operators.matching import Matcher, reaches
-from txnscreen.operators.models import Model
+from txnscreen.operators.models import Model, StoredReplies
 from txnscreen.operators.nearest import TOLERANCE, tiles
 from txnscreen.scratch import materialize
 from txnscreen.settings import Learning, ScreeningSettings
@@ -39,11 +38,7 @@ CLOCKS = {Learning.PER_TRANSFER: "txn_id", Learning.PER_BATCH: "batch_number"}
 
 _CASE_COLUMNS = ("txn_id", "batch_number", "calls_left", "transaction_text", "match", "entries_seen")
 _ANSWER_COLUMNS = ("answered", "typology", "risk_level", "document")
-
-
-class _WindowEnd(NamedTuple):
-    batch_number: int
-    is_last: bool
+_MAX_SPAN_GROWTH = 32
 
 
 class Learner:
@@ -53,95 +48,116 @@ class Learner:
         self._model = model
         self._encoder = encoder
         self._settings = settings
+        self._learned: list[DataFrame] = []
+        self._last_number = 0
 
     def learn(self, weak: DataFrame, learned_before: int) -> DataFrame | None:
-        """The entries, if any, that some weak matches teach, numbered after `learned_before`."""
-        pending = weak.select(*dict.fromkeys([*_CASE_COLUMNS, self._encoder.query_column]))
-        learned = []
-        while True:
-            end = self._window_end(pending)
-            if end is None:
-                break
-            in_window = F.col("batch_number") <= end.batch_number
-            window = self._with_known_answers(pending.filter(in_window))
-            lessons, count = self._settle(window, learned_before)
-            logger.info("Learned %d entries in the window that ends with batch %d", count, end.batch_number)
+        """The entries, if any, that some stored weak matches teach, numbered after `learned_before`."""
+        self._learned, self._last_number = [], learned_before
+        self._go_through(weak.select(*dict.fromkeys([*_CASE_COLUMNS, self._encoder.query_column])))
+        return reduce(DataFrame.union, self._learned) if self._learned else None
+
+    def _go_through(self, pending: DataFrame) -> int:
+        """Learn from stored rows that all entries so far leave weak, and return how many there were."""
+        batch, window = F.col("batch_number"), self._settings.learning_window
+        first, last, count = pending.agg(F.min(batch), F.max(batch), F.count("*")).first()
+        if count <= 2 * window or first == last:
             if count:
-                learned.append(learned_entries(lessons, self._encoder))
-                learned_before += count
-            if end.is_last:
-                break
-            pending = self._thin_out(pending.filter(~in_window), learned[-1] if count else None)
-        return reduce(DataFrame.union, learned) if learned else None
-
-    def _window_end(self, pending: DataFrame) -> _WindowEnd | None:
-        """The batch with which the earliest `pending` rows fill a window or run out; None without rows."""
-        wanted = self._settings.learning_window
-        earliest = pending.groupBy("batch_number").count().orderBy("batch_number").limit(wanted + 1).toArrow()
-        if not len(earliest):
-            return None
-        last = len(earliest) - 1
-        end = min(np.searchsorted(earliest["count"].to_numpy().cumsum(), wanted), last)
-        return _WindowEnd(earliest["batch_number"][end].as_py(), is_last=end == last)
-
-    def _thin_out(self, later: DataFrame, new_entries: DataFrame | None) -> DataFrame:
+                self._settle(self._with_known_answers(pending))
+                logger.info("The entries up to number %d are learned by batch %d", self._last_number, last)
+            return count
+
+        already_seen, span = len(self._learned), max(1, (last - first + 1) * window // count)
+        while first <= last:
+            part = pending.filter(batch.between(first, first + span - 1))
+            is_first_lesson = not self._learned
+            survivors = self._go_through(self._thin_out(part, self._learned[already_seen:]))
+            # The very first entries usually decide most of what follows.
+            growth = _MAX_SPAN_GROWTH if is_first_lesson and self._learned else window / max(survivors, 1)
+            first, span = first + span, max(1, round(span * min(growth, _MAX_SPAN_GROWTH)))
+        return count
+
+    def _thin_out(self, later: DataFrame, new_entries: list[DataFrame]) -> DataFrame:
         """The `later` weak matches that stay weak and have a bearing on what is learned."""
-        if new_entries is not None:
-            improved = Matcher(new_entries, self._encoder).improve(later)
+        if new_entries:
+            improved = Matcher(reduce(DataFrame.union, new_entries), self._encoder).improve(later)
             later = improved.filter(~reaches(self._settings.threshold))
+        elif "answered" in later.columns:
+            return later
         return materialize(_that_affect_learning(self._with_known_answers(later)))
 
     def _with_known_answers(self, cases: DataFrame) -> DataFrame:
-        """Add `answered`, and the typology, risk_level and `document` that a usable answer would teach.
-
-        Cases that have these columns keep them. The first window usually decides most later weak
-        matches, so their answers are looked up only after it.
-        """
+        """Add the answers that need no call, unless the cases have them already."""
         if "answered" in cases.columns:
             return cases
         cases = materialize(cases)
-        answers = self._model.known_replies(cases).withColumns(answer_columns())
-        lessons = answers.select(
-            "txn_id",
-            F.lit(True).alias("answered"),
-            "typology",
-            "risk_level",
-            F.when(is_usable(), F.col("llm_reasoning")).alias("llm_reasoning"),
-        )
-        joined = cases.join(lessons, "txn_id", "left").fillna({"answered": False})
-        return joined.withColumn("document", learned_document()).drop("llm_reasoning")
-
-    def _settle(self, window: DataFrame, learned_before: int) -> tuple[DataFrame, int]:
-        """The lessons of one window and their number, asking the model wherever the way on depends on it."""
-        last_unanswered = F.max(F.when(~F.col("answered"), F.col("txn_id")))
-        asked_until = None
+        return _with_answers(cases, self._model.known_replies(cases))
+
+    def _settle(self, window: DataFrame) -> None:
+        """Learn the lessons of one window, asking the model wherever the way on depends on it.
+
+        One task takes the window, which holds a single batch or at most twice `learning_window` rows.
+        """
+        clock, unanswered = F.col(CLOCKS[self._settings.learning]), ~F.col("answered")
+        window = window.withColumns({"similarity": F.col("match.similarity"), "teaches": F.lit(False)})
+        cases, stored = self._with_lessons(window.drop("match")), None
+        walked = cases.repartition(1)
         while True:
-            outcome = materialize(self._follow(window, learned_before))
-            count, to_ask_until = outcome.agg(F.count("*"), last_unanswered).first()
-            if to_ask_until is None:
-                return outcome.withColumn("embedding", F.col("lesson")), count
-            if to_ask_until == asked_until:
-                raise ValueError("The model forgets its replies; wrap it in StoredReplies to learn from it")
-            self._model.ask(outcome.select("txn_id", "transaction_text", "similarity"))
-            asked_until = to_ask_until
-            window = self._with_known_answers(window.drop(*_ANSWER_COLUMNS))
-
-    def _follow(self, window: DataFrame, learned_before: int) -> DataFrame:
-        """The rows that must be asked about next or, if there are none, the rows that teach."""
-        encoder, settings = self._encoder, self._settings
+            stop = Observation()
+            outcome = materialize(
+                self._follow(walked).observe(
+                    stop,
+                    F.count_if("teaches").alias("teachers"),
+                    F.collect_set(F.when(unanswered, F.col("txn_id"))).alias("to_ask"),
+                    F.max(F.when(unanswered, clock)).alias("clock"),
+                )
+            )
+            if not stop.get["to_ask"]:
+                break
+            stored = stored or materialize(cases)
+            answered = self._ask(outcome.filter(unanswered), sorted(stop.get["to_ask"]))
+            passed = outcome.filter("teaches").unionByName(answered).drop("learned_no")
+            walked = passed.unionByName(stored.filter(clock > stop.get["clock"])).coalesce(1)
+
+        if stop.get["teachers"]:
+            self._learned.append(learned_entries(outcome.withColumn("embedding", F.col("lesson")), self._encoder))
+            self._last_number += stop.get["teachers"]
+
+    def _ask(self, cases: DataFrame, txn_ids: list[int]) -> DataFrame:
+        """The cases with their answers. They are calls of one batch, and so few enough to broadcast."""
+        if not isinstance(self._model, StoredReplies):
+            raise ValueError("The model forgets its replies; wrap it in StoredReplies to learn from it")
+        replies = self._model.ask_unknown(cases.select("txn_id", "transaction_text", "similarity"), txn_ids)
+        return self._with_lessons(_with_answers(cases.drop(*_ANSWER_COLUMNS), F.broadcast(replies)))
+
+    def _with_lessons(self, cases: DataFrame) -> DataFrame:
+        return cases.withColumn("lesson", self._encoder.encode(F.col("document")))
+
+    def _follow(self, cases: DataFrame) -> DataFrame:
+        """The rows of one partition that teach, as far as answers are known, and those to ask about next."""
+        encoder, settings, learned_before = self._encoder, self._settings, self._last_number
 
         def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if rows := list(batches):
                 found = _Walk(pa.Table.from_batches(rows).sort_by("txn_id"), encoder, settings).run()
-                numbers = np.arange(len(found)) + learned_before + 1
+                numbers = found["teaches"].to_numpy().cumsum() + learned_before
                 yield from found.append_column("learned_no", [numbers]).to_batches()
 
-        cases = window.withColumns(
-            {"lesson": encoder.encode(F.col("document")), "similarity": F.col("match.similarity")}
-        ).drop("match")
         schema = cases.withColumn("learned_no", F.lit(None).cast("bigint")).schema.toNullable()
-        # One task takes the window, which holds less than learning_window plus one batch of rows.
-        return cases.repartition(1).mapInArrow(follow, schema)
+        return cases.mapInArrow(follow, schema)
+
+
+def _with_answers(cases: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add `answered`, and the typology, risk_level and `document` that a usable answer would teach."""
+    lessons = replies.withColumns(answer_columns()).select(
+        "txn_id",
+        F.lit(True).alias("answered"),
+        "typology",
+        "risk_level",
+        F.when(is_usable(), F.col("llm_reasoning")).alias("llm_reasoning"),
+    )
+    joined = cases.join(lessons, "txn_id", "left").fillna({"answered": False})
+    return joined.withColumn("document", learned_document()).drop("llm_reasoning")
 
 
 def _that_affect_learning(pending: DataFrame) -> DataFrame:
@@ -164,25 +180,42 @@ class _Walk:
         self._best = window["similarity"].fill_null(-np.inf).to_numpy().copy()
 
     def run(self) -> pa.Table:
-        """The first calls whose answers are unknown, with their current similarity, or else all teachers."""
+        """The teachers, and the first calls whose answers are unknown, in a state to go on from.
+
+        Rows marked `teaches` were passed by an earlier walk. The first other row of a batch tells how many
+        calls the batch has left.
+        """
         batch = self._window["batch_number"].to_pylist()
-        calls_left = self._window["calls_left"].to_pylist()
+        calls_left = self._window["calls_left"].to_numpy().copy()
         answered = self._window["answered"].to_pylist()
-        calls, teachers, to_ask = Counter(), [], []
-        for tile in tiles(np.arange(len(self._window))):
+        passed = self._window["teaches"].to_numpy()
+        left, teachers, to_ask = {}, np.flatnonzero(passed).tolist(), []
+        for row, later in self._weak_rows(np.flatnonzero(~passed), teachers):
+            if to_ask and self._clock[row] > self._clock[to_ask[0]]:
+                break
+            if left.setdefault(batch[row], calls_left[row]) <= 0:
+                continue
+            left[batch[row]] -= 1
+            if not answered[row]:
+                to_ask.append(row)
+            elif self._lessons[row].is_valid:
+                teachers.append(row)
+                self._show([row], later)
+        if to_ask:
+            calls_left[to_ask] = left[batch[to_ask[0]]] + len(to_ask)
+
+        teaches = np.isin(np.arange(len(batch)), teachers)
+        state = {"similarity": self._best, "calls_left": calls_left, "teaches": teaches}
+        rows = pa.table({name: state.get(name, self._window[name]) for name in self._window.column_names})
+        return rows.take(np.array(sorted(teachers + to_ask), dtype=np.int64))
+
+    def _weak_rows(self, rows: np.ndarray, teachers: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row that is weak at its turn while `teachers` grows, with the rest of its tile."""
+        for tile in tiles(rows):
             self._show(teachers, tile)
             for row in self._still_weak(tile):
-                if to_ask and self._clock[row] > self._clock[to_ask[0]]:
-                    return self._rows(to_ask)
-                if self._best[row] >= self._accepted_from or calls[batch[row]] >= calls_left[row]:
-                    continue
-                calls[batch[row]] += 1
-                if not answered[row]:
-                    to_ask.append(row)
-                elif self._lessons[row].is_valid:
-                    teachers.append(row)
-                    self._show([row], tile[tile > row])
-        return self._rows(to_ask or teachers)
+                if self._best[row] < self._accepted_from:
+                    yield row, tile[tile > row]
 
     def _still_weak(self, rows: np.ndarray) -> np.ndarray:
         return rows[self._best[rows] < self._accepted_from]
@@ -195,8 +228,3 @@ class _Walk:
                 scores = self._similarity(self._queries.take(rows), self._lessons.take(columns))
                 scores[self._clock[columns] >= self._clock[rows, None]] = -np.inf
                 self._best[rows] = np.maximum(self._best[rows], scores.max(axis=1))
-
-    def _rows(self, positions: list[int]) -> pa.Table:
-        chosen = np.array(positions, dtype=np.int64)
-        rows = self._window.drop_columns("similarity").take(chosen)
-        return rows.append_column("similarity", [self._best[chosen]])

@@ -5,14 +5,16 @@ error_text, where a null reply means that the call failed.
 """
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Protocol
 
 import pandas as pd
+from pyspark import AccumulatorParam, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.functions.prompts import prompt
+from txnscreen.functions.prompts import menu_of, prompt
 from txnscreen.operators.batching import Batches
 from txnscreen.operators.call_log import first_calls
 from txnscreen.operators.partitioning import prefilter
@@ -78,40 +80,61 @@ class LiveModel:
             raise ValueError("connections must lie between 1 and requests_per_minute")
         self.requests_per_commit = requests_per_commit
         self._complete = complete
-        self._typologies = typologies
+        self._prompt = prompt(menu_of(typologies))
         self._connections = connections
         self._pause_seconds = 60 / (requests_per_minute // connections)
+        self._last_call = typologies.sparkSession.sparkContext.accumulator(0.0, _Latest())
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        complete, pause_seconds = self._complete, self._pause_seconds
+        complete, pause_seconds, last_call = self._complete, self._pause_seconds, self._last_call
+        called_before = last_call.value
 
         def call_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            call = PacedCaller(complete, pause_seconds)
+            # The calls of a failed attempt were not reported, so its successor waits the whole pause.
+            is_known = called_before and not TaskContext.get().attemptNumber()
+            call = PacedCaller(complete, pause_seconds, time.time() - called_before if is_known else 0.0)
             for batch in batches:
                 replies = [(txn_id, *call(text)) for txn_id, text in zip(batch["txn_id"], batch["prompt"])]
+                last_call.add(time.time() - call.idle_seconds)
                 yield pd.DataFrame(replies, columns=["txn_id", "reply", "error_text"])
 
-        prompts = requests.select("txn_id", prompt(self._typologies).alias("prompt"))
-        return prompts.repartition(self._connections, "txn_id").mapInPandas(call_each, _REPLY)
+        prompts = requests.select("txn_id", self._prompt.alias("prompt"))
+        dealt = prompts.repartition(self._connections, "txn_id") if self._connections > 1 else prompts.coalesce(1)
+        return dealt.mapInPandas(call_each, _REPLY)
 
     def known_replies(self, requests: DataFrame) -> DataFrame:
         return requests.sparkSession.createDataFrame([], _REPLY).limit(0)
 
 
+class _Latest(AccumulatorParam):
+    """Keeps the latest of the times that tasks report."""
+
+    def zero(self, value: float) -> float:
+        return 0.0
+
+    def addInPlace(self, value1: float, value2: float) -> float:
+        return max(value1, value2)
+
+
 class PacedCaller:
     """Makes calls a fixed time apart, and turns a failure into a value so that it affects one row only.
 
-    The first call waits too, since the task before this one may only just have made its last.
+    The first call waits too, less the `idle_seconds` that have passed since an earlier task made its last.
     """
 
-    def __init__(self, complete: Callable[[str], str], pause_seconds: float) -> None:
+    def __init__(self, complete: Callable[[str], str], pause_seconds: float, idle_seconds: float = 0.0) -> None:
         self._complete = complete
         self._pause_seconds = pause_seconds
-        self._last_call = time.monotonic()
+        self._last_call = time.monotonic() - max(idle_seconds, 0.0)
+
+    @property
+    def idle_seconds(self) -> float:
+        """The time since the last call began."""
+        return time.monotonic() - self._last_call
 
     def __call__(self, text: str) -> tuple[str | None, str | None]:
         """The reply and no error text, or the reverse."""
-        time.sleep(max(0.0, self._last_call + self._pause_seconds - time.monotonic()))
+        time.sleep(max(0.0, self._pause_seconds - self.idle_seconds))
         self._last_call = time.monotonic()
         try:
             return self._complete(text), None
@@ -131,14 +154,25 @@ class StoredReplies:
 
     def ask(self, requests: DataFrame) -> DataFrame:
         for part in self._parts(requests.join(self._stored(), "txn_id", "left_anti")):
-            self._table.append(self._model.ask(part).withColumn("run_id", F.lit(self._run_id).cast("bigint")))
+            self._ask_and_store(part)
         return self._stored().join(requests, "txn_id", "left_semi")
 
+    def ask_unknown(self, requests: DataFrame, txn_ids: Sequence[int]) -> DataFrame:
+        """Like `ask`, for the few requests with `txn_ids`, which are known to have no stored reply."""
+        step = self._model.requests_per_commit or len(txn_ids)
+        parts = (txn_ids[start : start + step] for start in range(0, len(txn_ids), step))
+        replies = [self._ask_and_store(requests.filter(F.col("txn_id").isin(*part))) for part in parts]
+        return reduce(DataFrame.union, replies).drop("run_id")
+
     def known_replies(self, requests: DataFrame) -> DataFrame:
         stored = self._stored()
         others = self._model.known_replies(requests.join(stored, "txn_id", "left_anti"))
         return stored.join(requests, "txn_id", "left_semi").unionByName(others)
 
+    def _ask_and_store(self, requests: DataFrame) -> DataFrame:
+        replies = self._model.ask(requests)
+        return self._table.append(replies.withColumn("run_id", F.lit(self._run_id).cast("bigint")))
+
     def _stored(self) -> DataFrame:
         return self._table.read().filter(F.col("run_id") == self._run_id).drop("run_id")
 

@@ -28,11 +28,13 @@ def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Before `rows` are grouped by txn_id, drop those that are not `wanted` if that needs no shuffle.
 
-    With too many wanted ids to broadcast, all rows are kept: grouping shrinks a hot id before it
-    shuffles, which a join would not.
+    The range of the wanted ids reaches the scan. With too many of them to broadcast, all rows in that
+    range are kept: grouping shrinks a hot id before it shuffles, which a join would not.
     """
     ids = wanted.select("txn_id")
-    return rows.join(F.broadcast(ids), "txn_id", "left_semi") if ids.count() <= MAX_BROADCAST_IDS else rows
+    count, lowest, highest = ids.agg(F.count("*"), F.min("txn_id"), F.max("txn_id")).first()
+    rows = rows.filter(F.col("txn_id").between(lowest, highest))
+    return rows.join(F.broadcast(ids), "txn_id", "left_semi") if count <= MAX_BROADCAST_IDS else rows
 
 
 def one_of(parts: Column | int, *keys: str) -> Column:

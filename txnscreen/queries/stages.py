@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions import rules
 from txnscreen.functions.descriptions import transaction_text
-from txnscreen.functions.prompts import prompt
+from txnscreen.functions.prompts import menu_of, prompt
 from txnscreen.functions.replies import ANSWER_COLUMNS, USABLE
 from txnscreen.operators import batching
 from txnscreen.operators.call_log import each_call_once, parsed_calls
@@ -71,7 +71,7 @@ def escalation_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the request for each transfer chosen for a call to an outbox, and return the requests."""
-    text = prompt(read_table(spark, data_dir, "typologies"))
+    text = prompt(menu_of(read_table(spark, data_dir, "typologies")))
     return publish(
         to_requests(_chosen_calls(spark, data_dir)).withColumn("prompt", text), fresh_path(spark, "outbox")
     )
