@@ -1,6 +1,7 @@
 """Every stream ends with the result of its batch counterpart, although it is killed in its second arrival."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,6 +144,7 @@ def test_verdicts_do_not_depend_on_which_side_comes_first(store, inbox, awkward_
         lambda: monitors.start_verdicts(transfers.stream, calls.stream, store), "verdicts", transfers, calls
     )
     assert_same_rows(monitors.verdicts(store).read(), sql_rows("latest_verdicts", awkward_dir))
+    assert any(Path(store.root, "streams/verdicts/state").rglob("*.changelog"))
 
 
 def test_structuring_alerts_equal_the_batch_result(store, inbox, awkward_dir):
@@ -151,7 +153,8 @@ def test_structuring_alerts_equal_the_batch_result(store, inbox, awkward_dir):
     assert_same_rows(monitors.structuring_alerts(store).read(), sql_rows("structuring_bursts", awkward_dir))
 
 
-def test_late_payment_unites_two_bursts_and_withdraws_their_alerts(store, inbox):
+def test_late_payment_unites_two_bursts_and_withdraws_their_alerts(store, inbox, monkeypatch):
+    monkeypatch.setattr(monitors, "FIRST_MARGIN_PERIODS", 1)
     moments = [0, 1, 2, 50, 51, 52, 26, -24, 200]
     transfers = inbox(
         "transfers",

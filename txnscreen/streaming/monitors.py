@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnscreen.functions.replies import answer_columns
-from txnscreen.functions.times import hour_start
+from txnscreen.functions.times import hour_start, period_number
 from txnscreen.operators.matching import rule_alerts
-from txnscreen.patterns.structuring import SENDER, bursts_in, structured_activity
+from txnscreen.patterns.structuring import MAX_GAP_HOURS, MIN_RECEIVERS, SENDER, bursts_in, structured_activity
 from txnscreen.reports.overview import total_columns
 from txnscreen.scratch import materialize
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
-from txnscreen.streaming.runtime import compact_when_due, start, upsert_into
+from txnscreen.streaming.runtime import compact_when_due, start, state_on_disk, upsert_into
+
+FIRST_MARGIN_PERIODS = 16
 
 
 def risk_counts(store: Store) -> ParquetTable:
@@ -67,7 +69,7 @@ def start_verdicts(
 
     Either side may come first, by any delay. Instead of joining the streams, both are folded into one
     small row of state per transfer, which a flood of retries does not enlarge. That state is never
-    expired, so a long-lived job should run with the RocksDB state store.
+    expired, so it is kept on disk, where an arrival reads and writes only the rows that it touches.
     """
     answered = F.col("reply").isNotNull().alias("answered")
     ranked_call = F.struct(answered, "called_at", "call_id", "detection_status", "typology", "risk_level")
@@ -86,24 +88,55 @@ def start_verdicts(
         .select("txn_id", "transfer.*", "call_count", "call.*")
         .drop("answered", "called_at")
     )
-    return start(current, store, "verdicts", upsert_into(verdicts(store)), interval)
+    with state_on_disk(store.spark):
+        return start(current, store, "verdicts", upsert_into(verdicts(store)), interval)
 
 
 def start_structuring(transfers: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the current structuring bursts in `structuring_alerts`.
 
     A late payment can extend a burst or unite two. So each arrival adds to a table of summed-up activity,
-    the bursts of the senders it touches are found anew, and their superseded alerts are withdrawn.
+    the bursts that it touches are found anew, and their superseded alerts are withdrawn.
     """
     activity, alerts = store.table("structuring_activity"), structuring_alerts(store)
 
     def revise(arrival: DataFrame, arrival_no: int) -> None:
         news = materialize(structured_activity(arrival))
-        activity.append(news, tag=f"arrival-{arrival_no}")
-        senders = materialize(news.select(*SENDER).distinct())
-        bursts = materialize(bursts_in(activity.read().join(senders, SENDER, "left_semi")))
-        standing = alerts.read().join(senders, SENDER, "left_semi")
-        alerts.upsert(bursts, removed_keys=standing.join(bursts, [*SENDER, "first_ts"], "left_anti"))
+        activity.append(news.sortWithinPartitions("period"), tag=f"arrival-{arrival_no}")
+        bursts = _bursts_touched_by(news, activity.read())
+        earliest, latest = bursts.agg(F.min("first_ts").cast("string"), F.max("last_ts").cast("string")).first()
+        recent = alerts.read().filter(F.col("first_ts").between(earliest, latest))
+        same_sender = [recent[name] == bursts[name] for name in SENDER]
+        swallowed = (recent.first_ts > bursts.first_ts) & (recent.first_ts <= bursts.last_ts)
+        alerts.upsert(
+            bursts.filter(F.col("receivers") >= MIN_RECEIVERS),
+            removed_keys=recent.join(bursts, [*same_sender, swallowed], "left_semi"),
+        )
         compact_when_due(arrival_no, activity, alerts)
 
     return start(transfers, store, "structuring", revise, interval)
+
+
+def _bursts_touched_by(news: DataFrame, activity: DataFrame) -> DataFrame:
+    """The bursts, with any number of receivers, that hold some of the `news`.
+
+    Only the periods near the news are read. If a burst is as long as that margin, it may reach further, and
+    the margin grows.
+    """
+    touched = materialize(news.select(*SENDER, "period").distinct())
+    periods = [period for (period,) in touched.select("period").distinct().collect()]
+    first, last = (period_number(F.col(name), MAX_GAP_HOURS) for name in ("first_ts", "last_ts"))
+    margin = FIRST_MARGIN_PERIODS
+    while True:
+        near = {period + step for period in periods for step in range(-margin, margin + 1)}
+        nearby = activity.filter(f"period IN ({', '.join(map(str, near)) or 'NULL'})")
+        bursts = materialize(
+            bursts_in(nearby.join(touched, SENDER, "left_semi"), min_receivers=1)
+            .withColumn("period", F.explode(F.sequence(first, last)))
+            .join(touched, [*SENDER, "period"], "left_semi")
+            .drop("period")
+            .distinct()
+        )
+        if bursts.filter(last - first >= margin).isEmpty():
+            return bursts
+        margin *= 8
