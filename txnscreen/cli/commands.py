@@ -20,7 +20,7 @@ from txnscreen.settings import Learning, ScreeningSettings
 from txnscreen.sources import tables
 from txnscreen.sources.catalogue import standard_catalogue
 from txnscreen.sources.chat_client import ChatClient
-from txnscreen.sources.feed import Feed, FeedFormat, read_lines
+from txnscreen.sources.feed import Feed, FeedFormat, read_first_lines
 from txnscreen.sources.store import Store
 from txnscreen.streaming import intake
 from txnscreen.streaming.runtime import watch
@@ -54,7 +54,7 @@ def load_catalogue(spark: SparkSession, given: Namespace) -> DataFrame:
 @_command(options.files)
 def preview(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show the column names and first transfers of each input file."""
-    return Feed(read_lines(spark, given.input, FeedFormat(given.format))).preview()
+    return Feed(read_first_lines(spark, given.input, FeedFormat(given.format))).preview()
 
 
 @_command(options.files, options.store)
@@ -100,11 +100,16 @@ def performance(spark: SparkSession, given: Namespace) -> DataFrame:
 
 @_command(options.store, options.selection)
 def explore(spark: SparkSession, given: Namespace) -> DataFrame:
-    """List the stored decisions that fit a selection."""
-    results = Store(spark, given.store).results.read()
-    if given.reasoning is not None:
-        return explorer.escalated_reasoning(results, given.reasoning)
+    """List the stored decisions that fit a selection, or their reasoning or evidence."""
+    store = Store(spark, given.store)
     selection = explorer.Selection(given.risk_levels, given.statuses, given.typology_names, given.llm_only)
+    results = store.results.read()
+    if given.result_id is not None:
+        results = results.filter(results.result_id == given.result_id)
+    if given.reasoning:
+        return explorer.escalated_reasoning(results.filter(selection.condition()))
+    if given.evidence:
+        return explorer.evidence(results.filter(selection.condition()), store.knowledge_base.read())
     return explorer.explore(results, selection)
 
 

@@ -92,7 +92,10 @@ def selection(parser: ArgumentParser) -> None:
     for name in ("--risk-levels", "--statuses", "--typology-names"):
         parser.add_argument(name, nargs="*", default=[])
     parser.add_argument("--llm-only", action="store_true", help="only escalated decisions")
-    parser.add_argument("--reasoning", type=int, metavar="RESULT_ID", help="show one decision's reasoning")
+    parser.add_argument("--result-id", type=int, help="only this decision")
+    view = parser.add_mutually_exclusive_group()
+    view.add_argument("--reasoning", action="store_true", help="show the model's reasoning")
+    view.add_argument("--evidence", action="store_true", help="show the texts that were compared")
 
 
 def query(parser: ArgumentParser) -> None:

@@ -11,6 +11,7 @@ from txnscreen.settings import BATCH_SIZE
 ROWS_PER_RANGE = 2_000_000
 MIN_ROWS_PER_RANGE = 5_000
 MAX_RANGES = 100_000
+MAX_ROWS_BY_TOP_N = 100_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,14 @@ def assign_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     return Batches(rows, batch_size).numbered()
 
 
+def at_least_first(rows: DataFrame, count: int) -> DataFrame:
+    """The first `count` rows by txn_id if each task can keep that many ids without a shuffle, else all rows."""
+    if count > MAX_ROWS_BY_TOP_N:
+        return rows
+    (last_id,) = rows.select("txn_id").orderBy("txn_id").limit(max(count, 0)).agg(F.max("txn_id")).first()
+    return rows.filter(F.col("txn_id") <= last_id)
+
+
 def _measure(rows: DataFrame, count: int, rows_before: int) -> list[_IdRange]:
     """Cut the ids into at most `count` ranges worth a task each, and collect their bounds and sizes."""
     parts = (

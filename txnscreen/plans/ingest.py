@@ -6,19 +6,23 @@ from txnscreen.operators.batching import assign_batches
 from txnscreen.plans.screening import ScreeningRun
 from txnscreen.scratch import scratch_scope
 from txnscreen.settings import BATCH_SIZE
-from txnscreen.sources.feed import Feed, FeedFormat, read_lines
+from txnscreen.sources.feed import Feed, FeedFormat, Relabel, read_lines
 from txnscreen.sources.store import Store
 
 
 def ingest_folder(
-    store: Store, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, batch_size: int = BATCH_SIZE
+    store: Store,
+    input_dir: str,
+    feed_format: FeedFormat = FeedFormat.CSV,
+    batch_size: int = BATCH_SIZE,
+    relabel: Relabel | None = None,
 ) -> DataFrame:
     """Make the store's typed transfers and quarantine reflect `input_dir`, and return the transfers.
 
     Batches are numbered across files. A missing folder gives no rows.
     """
     with scratch_scope(store.spark):
-        feed = Feed(read_lines(store.spark, input_dir, feed_format))
+        feed = Feed(read_lines(store.spark, input_dir, feed_format, relabel))
         transfers, rejects = feed.transfers_and_rejects()
         store.quarantine.replace(rejects)
         store.transfers.replace(assign_batches(transfers, batch_size).drop("row_no"))
@@ -31,10 +35,11 @@ def screen_folder(
     feed_format: FeedFormat = FeedFormat.CSV,
     first_batch: int = 1,
     last_batch: int | None = None,
+    relabel: Relabel | None = None,
 ) -> DataFrame:
     """The main job: read the files, quarantine bad lines, screen the others, and return the run's summary."""
     with scratch_scope(run.store.spark):
-        feed = Feed(read_lines(run.store.spark, input_dir, feed_format))
+        feed = Feed(read_lines(run.store.spark, input_dir, feed_format, relabel))
         transfers, rejects = feed.transfers_and_rejects()
         run.quarantine(rejects)
         run.screen(transfers, first_batch, last_batch)

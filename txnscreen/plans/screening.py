@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.operators.batching import Batches
+from txnscreen.operators.batching import Batches, at_least_first
 from txnscreen.operators.cascade import Cascade
 from txnscreen.operators.counters import BATCH_COUNTERS, batch_counters, run_totals
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
@@ -89,7 +89,10 @@ class ScreeningRun:
         if last.settings not in (None, self._settings.describe()):
             raise ValueError(f"Run {self.run_id} must be continued as it was begun, with {last.settings}")
         rows_before = (last.batch_number - 1) * size + last.total_transactions
-        batches = Batches(transfers.filter(_after("txn_id", last.last_txn_id)), size, rows_before)
+        pending = transfers.filter(_after("txn_id", last.last_txn_id))
+        if last_batch is not None:
+            pending = at_least_first(pending, last_batch * size - rows_before)
+        batches = Batches(pending, size, rows_before)
         stop = batches.numbers.stop if last_batch is None else min(batches.numbers.stop, last_batch + 1)
         wanted = range(max(batches.numbers.start, first_batch), stop)
         step = self._settings.batches_per_commit or WAVES_PER_COMMIT * batches.per_wave

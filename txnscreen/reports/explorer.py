@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.functions.decisions import is_escalated
+from txnscreen.functions.descriptions import transaction_text
 from txnscreen.operators.ordered import with_position
 
 # The columns that the explorer shows, in order.
@@ -65,6 +66,23 @@ def escalated_reasoning(results: DataFrame, result_id: int | None = None) -> Dat
     )
 
 
+def evidence(results: DataFrame, knowledge_base: DataFrame) -> DataFrame:
+    """What each decision rests on: the transfer's description and the nearest entry's document.
+
+    The entry is named even where it was too far to decide. A decision by a rule has an empty document.
+    """
+    matched_doc = F.when(F.col("rule_triggered").isNotNull(), "").otherwise(F.col("document"))
+    return results.join(knowledge_base.select("entry_id", "document"), "entry_id", "left").select(
+        "result_id",
+        "detection_status",
+        "rule_triggered",
+        "entry_id",
+        "similarity",
+        transaction_text().alias("transaction_text"),
+        matched_doc.alias("matched_doc"),
+    )
+
+
 def filter_options(results: DataFrame) -> DataFrame:
     """The values on offer for each facet, in code point order."""
     values = results.unpivot([], list(FACETS), "column_name", "option_value").dropna().distinct()

@@ -6,6 +6,7 @@ line is joined to the header of its file.
 """
 
 import logging
+from collections.abc import Callable
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -34,6 +35,10 @@ FIELDS = {
     "payment_format": ("payment_format", None),
     "is_laundering": ("is_laundering", csv_fields.to_label),
 }
+PREVIEW_LINES = 1000
+
+# Replaces the line_id, and perhaps the file_name, of numbered lines by those that another system knows them by.
+Relabel = Callable[[DataFrame], DataFrame]
 
 
 class FeedFormat(Enum):
@@ -73,12 +78,33 @@ def number_lines(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
     return lines.join(ends, block).select(line_id.alias("line_id"), "file_name", "line_text")
 
 
-def read_lines(spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV, relabel: Relabel | None = None
+) -> DataFrame:
     """The numbered lines of all files in `folder`; none if it is missing."""
     if not Folder(spark, folder).exists():
         logger.warning("The input folder %s does not exist", folder)
         return spark.createDataFrame([], tables.FEED_LINES)
-    return number_lines(load_files(spark.read, folder, feed_format))
+    lines = number_lines(load_files(spark.read, folder, feed_format))
+    return relabel(lines) if relabel else lines
+
+
+def read_first_lines(spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV) -> DataFrame:
+    """Lines for a preview, without a copy of the input: of CSV files only the first `PREVIEW_LINES`.
+
+    Their ids count from 1 in each file, since the length of the files before it is not known.
+    """
+    if feed_format is not FeedFormat.CSV or not Folder(spark, folder).exists():
+        return read_lines(spark, folder, feed_format)
+    line_id = F.row_number().over(Window.partitionBy("file_name").orderBy("place"))
+    return (
+        load_files(spark.read, folder, feed_format)
+        .filter("block_start = 0")
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("line_id", line_id)
+        .filter(F.col("line_id") <= PREVIEW_LINES)
+        .select(F.col("line_id").cast("bigint"), "file_name", "line_text")
+    )
 
 
 class Feed:

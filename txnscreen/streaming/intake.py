@@ -12,7 +12,7 @@ from txnscreen.operators.partitioning import spread
 from txnscreen.plans.screening import ScreeningRun
 from txnscreen.scratch import materialize
 from txnscreen.settings import MATCH_THRESHOLD
-from txnscreen.sources.feed import Feed, FeedFormat, load_files, number_lines
+from txnscreen.sources.feed import Feed, FeedFormat, Relabel, load_files, number_lines
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
 from txnscreen.streaming.runtime import compact_when_due, start
@@ -22,12 +22,16 @@ _IDS_PER_ARRIVAL = 10**12
 
 
 def start_ingest(
-    store: Store, input_dir: str, feed_format: FeedFormat = FeedFormat.CSV, interval: str | None = None
+    store: Store,
+    input_dir: str,
+    feed_format: FeedFormat = FeedFormat.CSV,
+    interval: str | None = None,
+    relabel: Relabel | None = None,
 ) -> StreamingQuery:
     """Append the transfers of each file that lands whole in `input_dir`, and quarantine its bad lines."""
 
     def ingest(scanned: DataFrame, arrival_no: int) -> None:
-        transfers, rejects = _parse(scanned, arrival_no)
+        transfers, rejects = _parse(scanned, arrival_no, relabel)
         store.quarantine.append(rejects, tag=f"arrival-{arrival_no}")
         store.transfers.append(transfers, tag=f"arrival-{arrival_no}")
 
@@ -100,8 +104,9 @@ def _watch_files(spark: SparkSession, input_dir: str, feed_format: FeedFormat) -
     return load_files(spark.readStream, input_dir, feed_format)
 
 
-def _parse(scanned: DataFrame, arrival_no: int) -> tuple[DataFrame, DataFrame]:
-    return Feed(number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)).transfers_and_rejects()
+def _parse(scanned: DataFrame, arrival_no: int, relabel: Relabel | None = None) -> tuple[DataFrame, DataFrame]:
+    lines = number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)
+    return Feed(relabel(lines) if relabel else lines).transfers_and_rejects()
 
 
 def _screen_arrival(run: ScreeningRun, arrival: DataFrame, arrival_no: int) -> None:
