@@ -69,6 +69,15 @@ def test_calls_keep_their_distance_and_a_failure_stays_with_its_row():
     assert all(later - earlier > 0.045 for earlier, later in itertools.pairwise(moments))
 
 
+def test_time_between_requests_counts_toward_the_pause(spark):
+    live = LiveModel(lambda prompt: str(time.time()), frame(spark, "typologies", []), requests_per_minute=20)
+    requests = frame(spark, "txn_id bigint, transaction_text string, similarity double", [{"txn_id": 1}])
+    first = float(live.ask(requests).collect()[0].reply)
+    time.sleep(1.5)
+    second = float(live.ask(requests).collect()[0].reply)
+    assert 2.95 < second - first < 4.4
+
+
 def test_stop_repeats_at_most_one_commit_of_calls(spark, store, tmp_path):
     journal = tmp_path / "asked"
 

@@ -1,8 +1,11 @@
-"""Every query that has an SQL statement returns the same rows as DuckDB, by a plan that can scale."""
+"""Every query has its promised columns and plans that can scale, and equals its SQL if it has any."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support.duck import sql_result
+from tests.support.effort import recorded_writes
+from tests.support.query_schemas import QUERY_SCHEMAS
 from tests.support.rows import assert_same_rows, plan_of
 from txnscreen.queries import sql
 from txnscreen.queries.index import all_queries
@@ -18,15 +21,28 @@ WITH_ROUNDED_SIMILARITY = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def checked_result(spark, data_dir, name):
+    """Run a query, and check its schema and the plans of all its steps, stored ones included."""
+    with recorded_writes() as writes:
+        result = all_queries()[name](spark, data_dir)
+    plans = "".join([plan_of(result), *(write.plan for write in writes)])
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
+    assert result.schema.simpleString() == StructType.fromDDL(QUERY_SCHEMAS[name]).simpleString()
+    return result
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - QUERIES.keys()))
+def test_query_without_a_statement_has_its_schema_and_scalable_plans(spark, awkward_dir, name):
+    checked_result(spark, awkward_dir, name)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_equals_its_statement(spark, data_dir, name):
     expected = sql_result(name, data_dir)
 
-    result = QUERIES[name](spark, data_dir)
+    result = checked_result(spark, data_dir, name)
 
     assert result.columns == expected.column_names
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
     assert_same_rows(
         result, expected.to_pylist(), rounded=("similarity",) if name in WITH_ROUNDED_SIMILARITY else ()
     )
