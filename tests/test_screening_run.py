@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,10 +156,10 @@ def test_recorded_reply_is_the_first_call_however_many_are_asked(spark, monkeypa
 
 def test_transfers_that_a_rule_decides_are_not_embedded(spark, store):
     class RefusesSelfTransfers(WordCountEncoder):
-        def similarities(self, queries, entries):
-            if any("identical" in text for text in queries.to_pylist()):
+        def prepare(self, values):
+            if isinstance(values, pa.StringArray) and any("identical" in text for text in values.to_pylist()):
                 raise ValueError("a self-transfer was embedded")
-            return super().similarities(queries, entries)
+            return super().prepare(values)
 
     load_catalogue(store, standard_catalogue(spark))
     run = ScreeningRun(store, RecordedModel(frame(spark, "model_calls", [])), RefusesSelfTransfers())

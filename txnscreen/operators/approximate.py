@@ -63,7 +63,8 @@ class CellIndex:
         trial_size = 2 * _TRIAL_PAIRS
         while True:
             trial = rows.filter(one_of(max(row_count // trial_size, 1), "txn_id") == 0)
-            pairs = exact.search(trial, F.col("embedding"), k).select("txn_id", "embedding", F.inline("neighbours"))
+            found = exact.search(trial, F.col("embedding"), k)
+            pairs = found.select("txn_id", "embedding", F.inline("neighbours"))
             wanted = pairs.filter(telling).orderBy(F.xxhash64("id", "txn_id")).limit(_TRIAL_PAIRS).toArrow()
             if len(wanted) == _TRIAL_PAIRS or row_count < 2 * trial_size:
                 break

@@ -79,7 +79,7 @@ def assign_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 
 def at_least_first(rows: DataFrame, count: int) -> DataFrame:
-    """The first `count` rows by txn_id if each task can keep that many ids without a shuffle, else all rows."""
+    """The first `count` rows by txn_id if a top-N finds them without a shuffle, and otherwise all rows."""
     if count > MAX_ROWS_BY_TOP_N:
         return rows
     (last_id,) = rows.select("txn_id").orderBy("txn_id").limit(max(count, 0)).agg(F.max("txn_id")).first()

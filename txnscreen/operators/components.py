@@ -53,7 +53,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inside a task: for each of `count` nodes, the lowest that the edges between `a` and `b` connect it to."""
+    """Inside a task: for each of `count` nodes, the lowest that the edges from `a` to `b` connect it to."""
     root = np.arange(count)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

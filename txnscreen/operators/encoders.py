@@ -3,7 +3,7 @@
 import string
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol, Self
+from typing import Any, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,10 @@ class Encoder(Protocol):
     def encode(self, text: Column) -> Column:
         """The embedding of `text`. A null text gives null and costs nothing."""
 
-    def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
+    def prepare(self, values: pa.Array) -> Any:
+        """Inside a task: queries or embeddings in the form that `similarities` reads fastest."""
+
+    def similarities(self, queries: Any, entries: Any) -> np.ndarray:
         """Inside a task: the matrix that compares some non-null values of `query_column` with embeddings."""
 
 
@@ -55,8 +58,14 @@ class WordCountEncoder:
     def encode(self, text: Column) -> Column:
         return F.arrow_udf(count_words, _WORD_COUNTS)(text)
 
-    def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
-        return _SparseCounts.of_texts(queries).cosines(_SparseCounts.of_embeddings(entries))
+    def prepare(self, values: Any) -> "_SparseCounts":
+        if isinstance(values, _SparseCounts):
+            return values
+        is_embedded = pa.types.is_struct(values.type)
+        return _SparseCounts.of_embeddings(values) if is_embedded else _SparseCounts.of_texts(values)
+
+    def similarities(self, queries: Any, entries: Any) -> np.ndarray:
+        return self.prepare(queries).cosines(self.prepare(entries))
 
 
 WORD_COUNTS = WordCountEncoder()

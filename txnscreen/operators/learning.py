@@ -120,7 +120,8 @@ class Learner:
             walked = passed.unionByName(stored.filter(clock > stop.get["clock"])).coalesce(1)
 
         if stop.get["teachers"]:
-            self._learned.append(learned_entries(outcome.withColumn("embedding", F.col("lesson")), self._encoder))
+            lessons = outcome.withColumn("embedding", F.col("lesson"))
+            self._learned.append(learned_entries(lessons, self._encoder))
             self._last_number += stop.get["teachers"]
 
     def _ask(self, cases: DataFrame, txn_ids: list[int]) -> DataFrame:

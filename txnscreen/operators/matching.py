@@ -47,7 +47,7 @@ class Matcher:
         learned_no = F.coalesce("learned_no", F.lit(0)).alias("learned_no")
         hidden = [F.col(visible_after).alias("visible_after")] if visible_after else []
         searched = entries.select(learned_no, "entry_id", "typology", "risk_level", "embedding", *hidden)
-        self._index = EntryIndex(searched, encoder.similarities)
+        self._index = EntryIndex(searched, encoder.similarities, prepare=encoder.prepare)
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match`, the nearest entry with its similarity or null, and the count `entries_seen`."""

@@ -99,7 +99,8 @@ class LiveModel:
                 yield pd.DataFrame(replies, columns=["txn_id", "reply", "error_text"])
 
         prompts = requests.select("txn_id", self._prompt.alias("prompt"))
-        dealt = prompts.repartition(self._connections, "txn_id") if self._connections > 1 else prompts.coalesce(1)
+        tasks = self._connections
+        dealt = prompts.repartition(tasks, "txn_id") if tasks > 1 else prompts.coalesce(1)
         return dealt.mapInPandas(call_each, _REPLY)
 
     def known_replies(self, requests: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ class PacedCaller:
     The first call waits too, less the `idle_seconds` that have passed since an earlier task made its last.
     """
 
-    def __init__(self, complete: Callable[[str], str], pause_seconds: float, idle_seconds: float = 0.0) -> None:
+    def __init__(self, complete: Callable[[str], str], pause_seconds: float, idle_seconds: float = 0) -> None:
         self._complete = complete
         self._pause_seconds = pause_seconds
         self._last_call = time.monotonic() - max(idle_seconds, 0.0)

@@ -5,6 +5,8 @@ Tasks compare tiles of rows and entries as matrices and keep only the best, so p
 
 import math
 from collections.abc import Callable
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark.sql.types import ArrayType, StructType
 from txnscreen.operators.partitioning import each_of, one_of
 from txnscreen.scratch import materialize
 
-Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
+Similarity = Callable[[Any, Any], np.ndarray]
+Prepare = Callable[[pa.Array], Any]
 
 # Similarities this close count as equal, so that rounding noise decides no tie and no threshold.
 TOLERANCE = 1e-12
@@ -39,15 +42,20 @@ class EntryIndex:
             neighbour. These must not be null, and in their order they break ties, lowest first.
         similarity: Compares queries with embeddings inside a task.
         max_entries: The most entries that one task has to hold.
+        prepare: Converts a tile of queries or embeddings once, for all its comparisons.
     """
 
     def __init__(
-        self, entries: DataFrame, similarity: Similarity, max_entries: int = MAX_ENTRIES_IN_TASK
+        self,
+        entries: DataFrame,
+        similarity: Similarity,
+        max_entries: int = MAX_ENTRIES_IN_TASK,
+        prepare: Prepare = lambda values: values,
     ) -> None:
         if "visible_after" not in entries.columns:
             entries = entries.withColumn("visible_after", F.lit(None).cast("bigint"))
         self._entries = entries
-        self._similarity = similarity
+        self._find = partial(find_neighbours, similarity=similarity, prepare=prepare)
         self._reported = [field for field in entries.schema if field.name not in _SEARCH_COLUMNS]
         collected = _collect_if_small(entries, max_entries)
         self.size, size_in_bytes = (len(collected), 0) if len(collected) else _measure(entries)
@@ -70,22 +78,22 @@ class EntryIndex:
         return StructType().add("neighbours", ArrayType(neighbour)).add("visible_entries", "long")
 
     def _search_broadcast(self, rows: DataFrame, query: Column, k: int, as_of: Column) -> DataFrame:
-        entries, similarity = self._broadcast, self._similarity
+        entries, find = self._broadcast, self._find
 
         def nearest_entries(queries: pa.Array, moments: pa.Array) -> pa.Array:
-            return find_neighbours(queries, moments, entries.value, similarity, k)
+            return find(queries, moments, entries.value, k)
 
         # Declared non-deterministic only so that a filter on its result is not given a second search.
         search = F.arrow_udf(nearest_entries, self._found_type()).asNondeterministic()
         return rows.withColumn("_found", search(query, as_of))
 
     def _search_shards(self, rows: DataFrame, query: Column, k: int, as_of: Column) -> DataFrame:
-        similarity = self._similarity
+        find = self._find
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             queries, moments = block["_query"].combine_chunks(), block["_as_of"].combine_chunks()
             entries = _in_tie_order(shard.drop_columns(["_block", "_shard"]))
-            found = find_neighbours(queries, moments, entries, similarity, k)
+            found = find(queries, moments, entries, k)
             return pa.table({"_row": block["_row"], "_found": found})
 
         probe = {"_row": F.monotonically_increasing_id(), "_query": query, "_as_of": as_of}
@@ -101,12 +109,12 @@ class EntryIndex:
             each_of(block_count).alias("_block"),
             one_of(self._shards, *(field.name for field in self._reported)).alias("_shard"),
         )
-        partial = (
+        per_shard = (
             blocks.groupBy("_block", "_shard")
             .cogroup(shards.groupBy("_block", "_shard"))
             .applyInArrow(search_shard, StructType().add("_row", "long").add("_found", self._found_type()))
         )
-        gathered = partial.groupBy("_row").agg(
+        gathered = per_shard.groupBy("_row").agg(
             F.flatten(F.collect_list("_found.neighbours")).alias("offered"),
             F.sum("_found.visible_entries").alias("visible_entries"),
         )
@@ -126,7 +134,8 @@ def _measure(entries: DataFrame) -> tuple[int, int]:
 def _collect_if_small(entries: DataFrame, max_entries: int) -> pa.Table:
     """All entries if one task may hold them, and otherwise none. An executor measures them first."""
     together = Window.partitionBy(F.spark_partition_id())
-    fits = (F.count("*").over(together) <= max_entries) & (F.sum("_bytes").over(together) <= MAX_BYTES_IN_TASK)
+    count, size_in_bytes = F.count("*").over(together), F.sum("_bytes").over(together)
+    fits = (count <= max_entries) & (size_in_bytes <= MAX_BYTES_IN_TASK)
     head = entries.withColumn("_bytes", _bytes_of_row()).limit(max_entries + 1)
     return head.withColumn("_fits", fits).filter("_fits").select(entries.columns).toArrow()
 
@@ -183,7 +192,7 @@ def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_neighbours(
-    queries: pa.Array, moments: pa.Array, entries: pa.Table, similarity: Similarity, k: int
+    queries: pa.Array, moments: pa.Array, entries: pa.Table, k: int, similarity: Similarity, prepare: Prepare
 ) -> pa.Array:
     """Inside a task: `neighbours` and `visible_entries` of each query among entries in tie order."""
     as_of = moments.cast(pa.int64()).fill_null(_NEVER).to_numpy()
@@ -192,11 +201,12 @@ def find_neighbours(
     present = np.flatnonzero(queries.is_valid().to_numpy(zero_copy_only=False))
 
     best = TopK(len(queries), k)
+    query_tiles = [(rows, prepare(queries.take(rows))) for rows in tiles(present)]
     for columns in tiles(np.arange(len(entries))):
-        embeddings = entries["embedding"].take(columns).combine_chunks()
+        embeddings = prepare(entries["embedding"].take(columns).combine_chunks())
         dated = np.flatnonzero(~always[columns])
-        for rows in tiles(present):
-            scores = similarity(queries.take(rows), embeddings)
+        for rows, prepared in query_tiles:
+            scores = similarity(prepared, embeddings)
             recent = dated[after[columns[dated]] >= as_of[rows].min()]
             hidden = after[columns[recent]] >= as_of[rows, None]
             scores[:, recent] = np.where(hidden, -np.inf, scores[:, recent])

@@ -42,6 +42,9 @@ class SentenceEncoder:
 
         return F.arrow_udf(embed_texts, "array<float>")(text)
 
+    def prepare(self, values: pa.Array) -> pa.Array:
+        return values
+
     def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
         return vector_similarities(queries, entries)
 

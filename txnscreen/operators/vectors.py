@@ -57,6 +57,9 @@ class DeliveredVectors:
     def encode(self, text: Column) -> Column:
         return F.when(text.isNotNull(), F.col("embedding"))
 
+    def prepare(self, values: pa.Array) -> pa.Array:
+        return values
+
     def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
         return vector_similarities(queries, entries)
 
