@@ -63,13 +63,16 @@ def ingest(spark: SparkSession, given: Namespace) -> DataFrame:
     return ingest_folder(Store(spark, given.store), given.input, FeedFormat(given.format))
 
 
-@_command(options.files, *_RUN_OPTIONS, options.extent)
+@_command(options.files_or_ingested, *_RUN_OPTIONS, options.extent)
 def screen(spark: SparkSession, given: Namespace) -> DataFrame:
     """Screen the input files, learn from the model's answers, and store the decisions."""
     store = Store(spark, given.store)
     run = _open_run(store, given, latest_run_id(store) if given.resume else given.run_id)
     only = next_batch_number(store) if given.next_batch else given.batch
     first_batch, last_batch = (1, given.batch_limit) if only is None else (only, only)
+    if given.input is None:
+        run.screen(store.transfers.read(), first_batch, last_batch)
+        return run.write_summary()
     return screen_folder(run, given.input, FeedFormat(given.format), first_batch, last_batch)
 
 

@@ -25,6 +25,11 @@ def files(parser: ArgumentParser) -> None:
     parser.add_argument("--format", choices=_FEED_FORMATS, default=FeedFormat.CSV.value)
 
 
+def files_or_ingested(parser: ArgumentParser) -> None:
+    parser.add_argument("--input", help="folder with the transfer files; by default what ingest stored")
+    parser.add_argument("--format", choices=_FEED_FORMATS, default=FeedFormat.CSV.value)
+
+
 def arrivals(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder in which files of transfers land")
     parser.add_argument("--format", choices=[TYPED_FORMAT, *_FEED_FORMATS], default=TYPED_FORMAT)
