@@ -44,7 +44,7 @@ def test_a_base_that_keeps_learning_writes_each_weak_match_a_few_times(spark, st
 
 def test_a_live_call_costs_at_most_three_jobs(spark):
     typologies = frame(spark, "typologies", [typology()])
-    model = LiveModel(lambda prompt: "TYPOLOGY: Stack\nREASONING: So.", typologies, requests_per_minute=60_000)
+    model = LiveModel(lambda _: "TYPOLOGY: Stack\nREASONING: So.", typologies, requests_per_minute=60_000)
 
     def jobs_for(calls: int) -> int:
         run = ScreeningRun(empty_store(spark), model)

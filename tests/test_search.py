@@ -72,8 +72,8 @@ def test_approximate_search_keeps_matches_that_are_rare(spark, matches, seed):
     entries, points = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (entries, points))
 
     found = approximate.nearest_entry(
-        frame(spark, "transfer_vectors", [{"txn_id": n, "embedding": row} for n, row in enumerate(points.tolist())]),
-        frame(spark, "kb_entries", [{"entry_id": str(n), "embedding": row} for n, row in enumerate(entries.tolist())]),
+        frame(spark, "transfer_vectors", [{"txn_id": n, "embedding": list(v)} for n, v in enumerate(points)]),
+        frame(spark, "kb_entries", [{"entry_id": f"{v[0]}", "embedding": list(v)} for v in entries]),
     )
 
     exact = ((points @ entries.T).max(axis=1) >= 0.45).sum()

@@ -47,9 +47,14 @@ def test_fan_out_needs_five_receivers_at_two_banks_on_one_date(run):
 
 def test_slow_aggregation_needs_small_payments_the_sum_and_two_weeks(run):
     cases = {"SLOW": (625.0, 336), "FAST": (625.0, 335), "SHORT": (624.0, 336), "LARGE": (1000.0, 336)}
-    paid = [(f"1/S{n}", f"2/{to}", amount, end if n else 0) for to, (amount, end) in cases.items() for n in range(16)]
+    paid = [
+        (f"1/S{n}", f"2/{to}", amount, end if n else 0)
+        for to, (amount, end) in cases.items()
+        for n in range(16)
+    ]
     rows = [transfer(number, *payment) for number, payment in enumerate(paid)]
-    assert run(patterns.slow_aggregation, transfers=rows) == [("2", "SLOW", "Euro", 16, 16, 10_000, at(0), at(336))]
+    found = run(patterns.slow_aggregation, transfers=rows)
+    assert found == [("2", "SLOW", "Euro", 16, 16, 10_000, at(0), at(336))]
 
 
 def test_the_31st_call_within_a_minute_breaches_the_rate_limit(run):
@@ -59,7 +64,8 @@ def test_the_31st_call_within_a_minute_breaches_the_rate_limit(run):
         for place, name in enumerate(seconds)
         for n, second in enumerate(seconds[name])
     ]
-    assert run(reports.rate_limit_breaches, model_calls=calls + calls[-2:]) == [(30, "tight", at(59 / 3600), 31)]
+    breaches = run(reports.rate_limit_breaches, model_calls=calls + calls[-2:])
+    assert breaches == [(30, "tight", at(59 / 3600), 31)]
 
 
 def test_quota_tiers_change_just_beyond_their_limits_and_start_anew_each_day(run):
@@ -98,21 +104,27 @@ def test_a_transfer_is_resent_only_if_every_payment_field_is_equal(run):
 
 
 def test_a_decision_has_changed_if_its_latest_differs_from_its_first(run):
-    stored = [(1, "RAG_MATCH"), (2, "clean"), (3, "CLEAN"), (3, "LLM_ERROR"), (1, "clean"), (2, "CLEAN"), (3, "CLEAN")]
-    rows = [{"result_id": n, "txn_id": txn_id, "detection_status": status} for n, (txn_id, status) in enumerate(stored)]
+    stored = [(1, "RAG_MATCH"), (2, "clean"), (3, "CLEAN"), (3, "LLM_ERROR")]
+    stored += (1, "clean"), (2, "CLEAN"), (3, "CLEAN")
+    rows = [
+        {"result_id": number, "txn_id": txn_id, "detection_status": status}
+        for number, (txn_id, status) in enumerate(stored)
+    ]
     changed = run(reports.changed_decisions, transaction_results=rows)
     assert changed == [(1, 2, "RAG_MATCH", None, None, "CLEAN", None, None, True)]
 
 
 def test_an_entry_is_redundant_beside_an_older_one(run):
-    entries = [entry("z", "Cycle", 1.0), entry("a", "Stack", 0.95, learned_at=at(1)), entry("far", "Cycle", 0.5)]
+    entries = [entry("z", "Cycle", 1.0), entry("a", "Stack", 0.95, learned_at=at(1)), entry("b", "Fan", 0.5)]
     vectors = [{"txn_id": 1, "embedding": direction(0.94)}]
     redundant = run(reports.redundant_entries, kb_entries=entries, transfer_vectors=vectors)
     assert redundant == [("a", "Stack", "z", "Cycle", pytest.approx(0.95), True, 1)]
 
 
 def test_an_outage_is_five_failures_in_a_row(run):
-    calls = [call(n, n // 2, "x" if n in (4, 10) else None, called_at=at(n), error_text=f"e{n}") for n in range(12)]
+    calls = [
+        call(n, n // 2, "x" if n in (4, 10) else None, called_at=at(n), error_text=f"e{n}") for n in range(12)
+    ]
     calls.append(call(99, 0, "x", model_name="other", called_at=at(7.5)))
     assert run(reports.model_outages, model_calls=calls + calls[:1]) == [("m", 5, at(5), at(9), 5, 3, "e5")]
 
@@ -137,7 +149,11 @@ def test_agreement_rises_where_the_threshold_leaves_out_the_wrong_match(run):
     agreement = run(
         studies.match_agreement,
         kb_entries=[entry("a", "Stack", 1.0)],
-        transfer_vectors=[{"txn_id": n, "embedding": direction(cosine)} for n, cosine in enumerate((0.12, 0.07, 0.9))],
-        model_calls=[call(1, 0, reply("Stack", "Low")), call(2, 1, reply("Cycle")), call(3, 2, reply("UNKNOWN"))],
+        transfer_vectors=[{"txn_id": n, "embedding": direction(c)} for n, c in enumerate((0.12, 0.07, 0.9))],
+        model_calls=[
+            call(1, 0, reply("Stack", "Low")),
+            call(2, 1, reply("Cycle")),
+            call(3, 2, reply("UNKNOWN")),
+        ],
     )
     assert agreement == [(5, 2, 1, 1, 50), (10, 1, 1, 0, 100)]

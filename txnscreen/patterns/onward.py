@@ -49,7 +49,8 @@ class OnwardSearch:
 
     def links(self, transfers: DataFrame) -> DataFrame:
         """Each `payment` that is passed on, with its txn_id and the earliest, then lowest, `onward` one."""
-        rows = materialize(payments(transfers).select("txn_id", "ts", "sender", "receiver", "amount", "currency"))
+        needed = "txn_id", "ts", "sender", "receiver", "amount", "currency"
+        rows = materialize(payments(transfers).select(*needed))
         rows = rows.withColumn("period", period_number(F.col("ts"), self.within_hours))
         outgoing = _as_seen_by(rows, "sender", other_side="receiver", name="onward")
         incoming = _as_seen_by(rows, "receiver", other_side="sender", name="payment")
@@ -102,7 +103,7 @@ class OnwardSearch:
         # Few accounts are busy, so the join sorts faster with the node as its first key.
         keys = ["node", "copy", "band", *_LEDGER]
         for height, level in reversed(list(enumerate(self._tree_levels(outgoing)))):
-            # A higher node has more visitors, and is copied as many times more so that they spread over tasks.
+            # A higher node has more visitors, and gets as many more copies for them to spread over.
             copies = min(self.fan_out**height, tasks, MAX_NODE_COPIES)
             visitors = probes.select(*probe, "node", one_of(copies, "payment.txn_id").alias("copy"))
             visited = visitors.join(level.withColumn("copy", each_of(copies)), keys)

@@ -37,7 +37,7 @@ FIELDS = {
 }
 PREVIEW_LINES = 1000
 
-# Replaces the line_id, and perhaps the file_name, of numbered lines by those that another system knows them by.
+# Gives numbered lines the line_id, and perhaps the file_name, that another system knows them by.
 Relabel = Callable[[DataFrame], DataFrame]
 
 

@@ -140,7 +140,8 @@ class ParquetTable:
         rows, changed = self._scan(marked, now.added), self._scan(marked, now.upserts)
         latest = changed.groupBy(*self._key).agg(F.max_by(F.struct(*marked.names), "_change").alias("row"))
         standing = latest.select("row.*").filter(~F.col("_removed"))
-        overruled = [rows["_change"] < changed["_change"], *(rows[name] == changed[name] for name in self._key)]
+        same_key = [rows[name] == changed[name] for name in self._key]
+        overruled = [*same_key, rows["_change"] < changed["_change"]]
         return rows.join(changed, overruled, "left_anti").union(standing).select(schema.names)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:

@@ -104,7 +104,9 @@ def _watch_files(spark: SparkSession, input_dir: str, feed_format: FeedFormat) -
     return load_files(spark.readStream, input_dir, feed_format)
 
 
-def _parse(scanned: DataFrame, arrival_no: int, relabel: Relabel | None = None) -> tuple[DataFrame, DataFrame]:
+def _parse(
+    scanned: DataFrame, arrival_no: int, relabel: Relabel | None = None
+) -> tuple[DataFrame, DataFrame]:
     lines = number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)
     return Feed(relabel(lines) if relabel else lines).transfers_and_rejects()
 

@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from txnscreen.functions.replies import answer_columns
 from txnscreen.functions.times import hour_start, period_number
 from txnscreen.operators.matching import rule_alerts
-from txnscreen.patterns.structuring import MAX_GAP_HOURS, MIN_RECEIVERS, SENDER, bursts_in, structured_activity
+from txnscreen.patterns.structuring import (
+    MAX_GAP_HOURS,
+    MIN_RECEIVERS,
+    SENDER,
+    bursts_in,
+    structured_activity,
+)
 from txnscreen.reports.overview import total_columns
 from txnscreen.scratch import materialize
 from txnscreen.sources.parquet_table import ParquetTable
@@ -104,7 +110,7 @@ def start_structuring(transfers: DataFrame, store: Store, interval: str | None =
         news = materialize(structured_activity(arrival))
         activity.append(news.sortWithinPartitions("period"), tag=f"arrival-{arrival_no}")
         bursts = _bursts_touched_by(news, activity.read())
-        earliest, latest = bursts.agg(F.min("first_ts").cast("string"), F.max("last_ts").cast("string")).first()
+        earliest, latest = bursts.selectExpr("string(min(first_ts))", "string(max(last_ts))").first()
         recent = alerts.read().filter(F.col("first_ts").between(earliest, latest))
         same_sender = [recent[name] == bursts[name] for name in SENDER]
         swallowed = (recent.first_ts > bursts.first_ts) & (recent.first_ts <= bursts.last_ts)
