@@ -60,17 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row its `token_ids`, and whether they decode to its text again. A null text has no ids."""
-    docs, vocabulary = docs.select(*DOCUMENT_COLUMNS), Vocabulary()
-    encoded = codec.encode(docs, codec.build_lexicon(docs, vocabulary))
-    digested = encoded.withColumn("text", F.xxhash64(F.nvl("text", F.lit(""))))
-    return codec.decode(digested, vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.xxhash64("decoded") == F.col("text")).alias("round_trips"),
-    )
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    encoded = codec.encode_verified(docs, codec.build_lexicon(docs, Vocabulary()))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")
 
 
 STAGES = [

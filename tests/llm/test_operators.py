@@ -79,7 +79,8 @@ OPERATORS = {
 def small_corpus(spark):
     # The address and the password are made up for the test.
     docs = docs_frame(spark, [prose(1), edited(prose(1), 1, 1), "MIT License a@b.example password=Abc12345"])
-    return docs.withColumns({"label": F.lit("one"), "embedding": F.array(F.lit(3.0), F.col("doc_id") ** 3)})
+    vec_id = F.col("doc_id")
+    return docs.withColumns({"vec_id": vec_id, "label": F.lit("a"), "embedding": F.array(F.lit(3), vec_id**3)})
 
 
 @pytest.mark.parametrize("query", SCHEMAS)

@@ -21,7 +21,7 @@ from txnscreen.llm.bpe.pieces import split_pieces
 from txnscreen.llm.bpe.transducer import Transducer, compile_transducer
 from txnscreen.llm.bpe.vocabulary import Vocabulary, interleave
 from txnscreen.llm.frames import most_frequent
-from txnscreen.llm.text.batches import text_slices, whole_text, with_results
+from txnscreen.llm.text.batches import map_column, text_slices, whole_text, with_results
 from txnscreen.llm.text.words import Words, as_lists
 from txnscreen.operators.partitioning import spread
 from txnscreen.scratch import scratch_scope, session_folder
@@ -79,7 +79,17 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A null or empty text has no ids. No special token is added, but one that stands in a text gets its id.
     """
-    return with_results(spread(docs), "token_ids array<int>", lambda texts: {"token_ids": lexicon.encode(texts)})
+    return spread(docs).withColumn("token_ids", map_column(whole_text(), "array<int>", lexicon.encode))
+
+
+def encode_verified(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Like `encode`, and add `round_trips`: whether the ids decode to the text again."""
+
+    def there_and_back(texts: pa.Array) -> dict:
+        ids = lexicon.encode(texts)
+        return {"token_ids": ids, "round_trips": pc.equal(lexicon.vocabulary.decode(ids), texts)}
+
+    return with_results(spread(docs), "token_ids array<int>, round_trips boolean", there_and_back)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -87,7 +97,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null sequences, null ids and unknown ids spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
-    return with_results(rows, "decoded string", lambda ids: {"decoded": vocabulary.decode(ids)}, F.col("token_ids"))
+    return rows.withColumn("decoded", map_column(F.col("token_ids"), "string", vocabulary.decode))
 
 
 def _count_pieces(special_tokens: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

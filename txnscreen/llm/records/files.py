@@ -24,7 +24,7 @@ from txnscreen.filesystem import Folder
 from txnscreen.llm.bpe.vocabulary import read_tokenizer_file
 from txnscreen.llm.records.framing import Framer
 from txnscreen.llm.records.tokenizing import RememberingTokenizer
-from txnscreen.llm.text.batches import SLICE_BYTES, text_slices, whole_text
+from txnscreen.llm.text.batches import slices, text_slices, whole_text
 from txnscreen.llm.text.words import as_lists, offsets_of
 from txnscreen.scratch import materialize, scratch_scope
 
@@ -95,8 +95,13 @@ def read_records(index: DataFrame, path: str, shuffle_seed: int | None = None) -
     else:
         order = F.xxhash64(F.lit(shuffle_seed), "start"), "start"
         rows = rows.repartitionByRange(tasks, *order)
-    read = partial(_read_rows, Folder(spark, f"{path}/shards").uri)
-    return rows.sortWithinPartitions(*order).mapInArrow(read, f"{INDEX}, token_ids array<int>")
+    folder_uri = Folder(spark, f"{path}/shards").uri
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _read_sequences(folder_uri, batches)
+
+    place = F.struct("shard", "offset", "length", "id_bytes")
+    return rows.sortWithinPartitions(*order).withColumn("token_ids", F.arrow_udf(read, "array<int>")(place))
 
 
 def _bytes_per_id(settings: str, end_id: int) -> int:
@@ -148,21 +153,18 @@ def _write_shard(
     filesystem.move(draft, f"{folder}/{_shard_name(shard)}")
 
 
-def _read_rows(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Inside a task: the index rows with their ids, a bounded number of bytes at a time."""
+def _read_sequences(folder_uri: str, batches: Iterator[pa.StructArray]) -> Iterator[pa.ListArray]:
+    """Inside a task: the ids of the records at the given places, a bounded number of bytes at a time."""
     (filesystem, folder), framer = FileSystem.from_uri(folder_uri), Framer()
     for batch in batches:
-        slice_numbers = np.cumsum(batch["length"].to_numpy()) // SLICE_BYTES
-        for first, last in pairwise([*np.flatnonzero(np.diff(slice_numbers, prepend=-1)), len(batch)]):
-            part = batch.slice(first, last - first)
-            places, records = part.select(["shard", "offset", "length", "id_bytes"]).to_pylist(), []
+        for part in slices(batch, batch.field("length")):
+            places, records = part.to_pylist(), []
             for shard, in_shard in groupby(places, key=lambda place: place["shard"]):
                 with filesystem.open_input_file(f"{folder}/{_shard_name(shard)}") as file:
                     records += _read_places(file, list(in_shard))
             payloads = framer.unframe(records, places)
             ids = [np.frombuffer(data, f"<u{place['id_bytes']}") for data, place in zip(payloads, places)]
-            sequences = as_lists(offsets_of(list(map(len, ids))), np.concatenate(ids).astype(np.int32))
-            yield part.append_column("token_ids", sequences)
+            yield as_lists(offsets_of(list(map(len, ids))), np.concatenate(ids).astype(np.int32))
 
 
 def _read_places(file: pa.NativeFile, places: list[dict]) -> list[bytes]:

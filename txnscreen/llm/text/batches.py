@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from txnscreen.llm.frames import working_name
 
@@ -46,6 +46,16 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from slices(batch, pc.binary_length(batch["text"]))
 
 
+def map_column(source: Column, result_type: DataType | str, compute: Callable[[pa.Array], pa.Array]) -> Column:
+    """What `compute` makes of slices of `source`. Nested calls run in one worker, past the JVM."""
+
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(compute, slices(batch))
+
+    return F.arrow_udf(results, result_type)(source)
+
+
 def with_results(
     rows: DataFrame,
     schema: str,
@@ -59,7 +69,6 @@ def with_results(
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    @F.arrow_udf(struct)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for columns in map(compute, slices(batch)):
@@ -67,7 +76,7 @@ def with_results(
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Spark would otherwise copy the call into each later filter on its results, and so run it twice.
-    once = results.asNondeterministic()
+    once = F.arrow_udf(results, struct).asNondeterministic()
     held = working_name("results")
     return (
         rows.withColumn(held, once(whole_text() if source is None else source))
