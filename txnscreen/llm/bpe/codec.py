@@ -21,9 +21,8 @@ from txnscreen.llm.bpe.pieces import split_pieces
 from txnscreen.llm.bpe.transducer import Transducer, compile_transducer
 from txnscreen.llm.bpe.vocabulary import Vocabulary, interleave
 from txnscreen.llm.frames import most_frequent
-from txnscreen.llm.text.batches import map_column, text_slices, whole_text, with_results
+from txnscreen.llm.text.batches import for_python, map_column, text_slices, whole_text, with_results
 from txnscreen.llm.text.words import Words, as_lists
-from txnscreen.operators.partitioning import spread
 from txnscreen.scratch import scratch_scope, session_folder
 
 LEXICON_WORDS = 100_000
@@ -63,7 +62,7 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXI
     """Compile the most frequent pieces of all texts: at most `max_words`, and none that occurs only once."""
     spark = docs.sparkSession
     counts = (
-        spread(docs.select(whole_text()))
+        for_python(docs.select(whole_text()))
         .mapInArrow(partial(_count_pieces, list(vocabulary.special_ids)), "piece string, count long")
         .groupBy("piece")
         .agg(F.sum("count").alias("count"))
@@ -79,7 +78,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A null or empty text has no ids. No special token is added, but one that stands in a text gets its id.
     """
-    return spread(docs).withColumn("token_ids", map_column(whole_text(), "array<int>", lexicon.encode))
+    return for_python(docs).withColumn("token_ids", map_column(whole_text(), "array<int>", lexicon.encode))
 
 
 def encode_verified(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -89,7 +88,7 @@ def encode_verified(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         ids = lexicon.encode(texts)
         return {"token_ids": ids, "round_trips": pc.equal(lexicon.vocabulary.decode(ids), texts)}
 
-    return with_results(spread(docs), "token_ids array<int>, round_trips boolean", there_and_back)
+    return with_results(for_python(docs), "token_ids array<int>, round_trips boolean", there_and_back)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

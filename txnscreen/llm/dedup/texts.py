@@ -16,9 +16,8 @@ from txnscreen.llm.dedup.shingles import Weighting, learn_weighting
 from txnscreen.llm.dedup.verification import Verifier, load_of
 from txnscreen.llm.dedup.weighted_minhash import WeightedSampler
 from txnscreen.llm.frames import fingerprint, lookup_side, working_name
-from txnscreen.llm.text.batches import whole_text, with_results
+from txnscreen.llm.text.batches import for_python, whole_text, with_results
 from txnscreen.llm.text.words import as_lists
-from txnscreen.operators.partitioning import spread
 from txnscreen.scratch import materialize
 
 
@@ -56,8 +55,8 @@ def find_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySetti
     texts without any word form one class. A null text is like no other, and is kept.
     """
     texts = docs.filter(F.col("text").isNotNull()).select("doc_id", fingerprint("text").alias("node"), whole_text())
-    weighting = learn_weighting(spread(texts), settings.shingle_words, settings.common_share, settings.least_common)
-    nodes = materialize(_sketched_nodes(spread(texts), weighting, settings))
+    weighting = learn_weighting(for_python(texts), settings.shingle_words, settings.common_share, settings.least_common)
+    nodes = materialize(_sketched_nodes(for_python(texts), weighting, settings))
     members = materialize(_candidate_groups(nodes))
 
     wanted = lookup_side(members.select("node").distinct())

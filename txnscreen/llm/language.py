@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.llm.frames import most_frequent
-from txnscreen.llm.text.batches import text_slices, whole_text, with_results
+from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
 from txnscreen.llm.text.words import expand_ranges, hash_windows, hash_words, offsets_of, owners_of, split_words
-from txnscreen.operators.partitioning import spread
 from txnscreen.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -107,7 +106,7 @@ def train_language_model(
 
     with scratch_scope(spark):
         counts = materialize(
-            spread(sample.select(language.alias("language"), whole_text()))
+            for_python(sample.select(language.alias("language"), whole_text()))
             .mapInArrow(_count_features, _COUNTS)
             .groupBy("language", "level", "key")
             .agg(F.sum("count").alias("count"))
@@ -124,7 +123,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, and so does every text if the model knows no
     language. A tie, as for a script that no language has, goes to the first name and scores low.
     """
-    return with_results(spread(docs), "lang_pred string, score double", model.predict)
+    return with_results(for_python(docs), "lang_pred string, score double", model.predict)
 
 
 def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,9 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.llm.text.batches import with_results
+from txnscreen.llm.text.batches import for_python, with_results
 from txnscreen.llm.text.words import Words, split_on_space
-from txnscreen.operators.partitioning import spread
 
 _SYMBOLS = b"#*$%&|<>"
 
@@ -100,7 +99,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null text is judged as an empty one: all counts are 0, its ratio is 1, and it fails for its length.
     A value exactly at a limit passes.
     """
-    measured = with_results(spread(docs), _MEASURES, partial(_measure, rules))
+    measured = with_results(for_python(docs), _MEASURES, partial(_measure, rules))
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repeats
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("band_verdict") == "ok")})

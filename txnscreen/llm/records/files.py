@@ -24,7 +24,7 @@ from txnscreen.filesystem import Folder
 from txnscreen.llm.bpe.vocabulary import read_tokenizer_file
 from txnscreen.llm.records.framing import Framer
 from txnscreen.llm.records.tokenizing import RememberingTokenizer
-from txnscreen.llm.text.batches import slices, text_slices, whole_text
+from txnscreen.llm.text.batches import for_python, slices, text_slices, whole_text
 from txnscreen.llm.text.words import as_lists, offsets_of
 from txnscreen.scratch import materialize, scratch_scope
 
@@ -58,7 +58,7 @@ def write_records(
 
     order = "doc_id", F.xxhash64("text")
     in_order = (
-        docs.select(F.col("doc_id").cast("long"), whole_text())
+        for_python(docs.select(F.col("doc_id").cast("long"), whole_text()))
         .repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
         .sortWithinPartitions(*order)
     )

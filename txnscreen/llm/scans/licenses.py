@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.llm.scans.license_templates import FAMILY_PHRASES, Template, standard_templates
-from txnscreen.llm.text.batches import text_slices, whole_text, with_results
+from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
 from txnscreen.llm.text.words import Words, expand_ranges, offsets_of, split_words
-from txnscreen.operators.partitioning import spread
 
 MIN_COVERAGE = 0.8
 # How many words a notice may have gained or lost between any two of its words, as by a holder's name.
@@ -188,7 +187,7 @@ def build_license_index(
         totals = sum((words.frequencies(part["text"]) for part in text_slices(batches)), np.zeros(words.count, int))
         yield pa.record_batch({"word": np.arange(words.count), "texts": totals}).filter(totals > 0)
 
-    counted = spread(docs.select(whole_text())).mapInArrow(count, "word long, texts long").groupBy("word").sum("texts")
+    counted = for_python(docs.select(whole_text())).mapInArrow(count, "word long, texts long").groupBy("word").sum("texts")
     frequencies = words.frequencies(pa.array([template.text for template in templates], pa.string()))
     for word, texts in counted.collect():
         frequencies[word] += texts
@@ -202,7 +201,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     count them from 0. Of notices that mostly overlap, the one with the most weight found stays; ties go to
     the higher coverage and then the first label. A null or empty text has no words and no findings.
     """
-    return with_results(spread(docs), _FINDINGS, index.scan)
+    return with_results(for_python(docs), _FINDINGS, index.scan)
 
 
 def _split(texts: pa.Array) -> Words:

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from txnscreen.llm.frames import working_name
 from txnscreen.llm.scans.identifiers import KINDS, TRIGGER, checked_identifiers, look_alikes, patterns_of
-from txnscreen.llm.text.batches import text_slices, whole_text, with_results
+from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
 from txnscreen.llm.text.spans import mask_spans, scan_if
-from txnscreen.operators.partitioning import spread
 from txnscreen.scratch import materialize, scratch_scope
 
 # For each learned pattern, the kind that it finds and its confidence.
@@ -67,7 +66,7 @@ def learn_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -
     """The reliable patterns of all texts. An instance counts once for a pattern, so copies add no evidence."""
     with scratch_scope(docs.sparkSession):
         edges = materialize(
-            spread(docs.select(whole_text()))
+            for_python(docs.select(whole_text()))
             .mapInArrow(_edges, "pattern string, instance string, seed_kind string")
             .groupBy("pattern", F.xxhash64("instance").alias("instance"))
             .agg(F.max("seed_kind").alias("seed_kind"))
@@ -93,7 +92,7 @@ def find_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
     others are look-alikes that fit `patterns`; where several do, the most confident one names the kind.
     """
     scan = partial(_spans, patterns)
-    return with_results(spread(docs), _SPANS, lambda texts: {"spans": scan_if(texts, TRIGGER, scan, [])})
+    return with_results(for_python(docs), _SPANS, lambda texts: {"spans": scan_if(texts, TRIGGER, scan, [])})
 
 
 def redact_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
@@ -104,7 +103,7 @@ def redact_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
         return mask_spans(text, spans) if spans else None
 
     changed = working_name("redacted")
-    rows = with_results(spread(docs), f"{changed} string", lambda texts: {changed: scan_if(texts, TRIGGER, redact, None)})
+    rows = with_results(for_python(docs), f"{changed} string", lambda texts: {changed: scan_if(texts, TRIGGER, redact, None)})
     return rows.withColumn("text", F.nvl(changed, "text")).drop(changed)
 
 

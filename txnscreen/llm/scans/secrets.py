@@ -12,9 +12,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from txnscreen.llm.scans.assignments import Assignment, parse_assignments
-from txnscreen.llm.text.batches import with_results
+from txnscreen.llm.text.batches import for_python, with_results
 from txnscreen.llm.text.spans import scan_if
-from txnscreen.operators.partitioning import spread
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "literal")
@@ -72,7 +71,7 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         spans = _fixed_forms(text) + _suspect_literals(text, min_score)
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
-    return with_results(spread(docs), _SPANS, lambda texts: {"spans": scan_if(texts, _TRIGGER, scan, [])})
+    return with_results(for_python(docs), _SPANS, lambda texts: {"spans": scan_if(texts, _TRIGGER, scan, [])})
 
 
 def _fixed_forms(text: str) -> list[tuple]:

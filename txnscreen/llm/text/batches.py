@@ -12,9 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from txnscreen.llm.frames import working_name
+from txnscreen.operators.partitioning import spread
 
 SLICE_BYTES = 2 << 20
 MAX_SLICE_ROWS = 1 << 15
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
 
@@ -24,6 +26,18 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Spread `rows` over the cores, and have Spark hand them to Python about one slice at a time.
+
+    Spark's default batches hold up to 64 MB, several times over and outside the JVM's heap. Unless the session
+    has a limit of its own, this sets one, which stays in force.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+    return spread(rows)
+
+
 def slices(rows: Sliceable, sizes: pa.Array | None = None) -> Iterator[Sliceable]:
     """Consecutive parts of about `SLICE_BYTES`. A longer value is never cut: it forms a part by itself.
 
