@@ -4,7 +4,16 @@ import zlib
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, doc, docs_frame, in_id_order, odd_documents, prose, write_corpus
+from tests.llm.corpus import (
+    DOCUMENTS,
+    SYLLABLES,
+    doc,
+    docs_frame,
+    in_id_order,
+    odd_documents,
+    prose,
+    write_corpus,
+)
 from tests.support.rows import as_dicts, frame, stored_rows, values
 from txnscreen.llm import queries
 from txnscreen.llm.language import identify_languages, train_language_model
@@ -12,7 +21,8 @@ from txnscreen.llm.language import identify_languages, train_language_model
 
 def predictions(spark, examples, texts, **bounds):
     model = train_language_model(frame(spark, DOCUMENTS, examples), **bounds)
-    return [row[1:] for row in values(identify_languages(docs_frame(spark, texts), model), "doc_id", "lang_pred", "score")]
+    found = identify_languages(docs_frame(spark, texts), model)
+    return [row[1:] for row in values(found, "doc_id", "lang_pred", "score")]
 
 
 def is_held_out(doc_id) -> bool:
@@ -20,7 +30,7 @@ def is_held_out(doc_id) -> bool:
 
 
 def test_known_words_come_first_and_longer_ngrams_before_shorter(spark):
-    examples = [doc(1, "kakaka kakakaka " * 20 + "zzz " * 50, "aa"), doc(2, "kaka mozzo" + " lulu" * 50, "bb")]
+    examples = [doc(1, "kakaka kakakaka " * 20 + "zzz " * 50), doc(2, "kaka mozzo" + " lulu" * 50, "bb")]
     # "kaka" is a word of bb, though its n-grams are typical of aa. " mozz" outweighs the letter z of aa.
     found = predictions(spark, examples, ["KAKA", "kakakakaka", "mozzzzzzzzz", "qzq"])
     assert [lang for lang, _ in found] == ["bb", "aa", "bb", "aa"]

@@ -17,7 +17,8 @@ NOTICES = {template.label: template.text for template in reversed(standard_templ
 
 @pytest.fixture(scope="module")
 def index(spark):
-    return licenses.build_license_index(docs_frame(spark, ["the work is free to use, and so is the rest of it"] * 50))
+    everyday_words = ["the work is free to use, and so is the rest of it"] * 50
+    return licenses.build_license_index(docs_frame(spark, everyday_words))
 
 
 def labels(index, *texts) -> list[list[str]]:
@@ -61,7 +62,8 @@ def test_the_index_misses_nothing_that_comparing_every_place_finds():
 
 
 def test_query_by_hand_and_against_sql(spark, tmp_path):
-    texts = ["x MIT-License; CC BY-NC 4.0, é_cc by", "mit", "license émit license", "under CC BY-NC 4.0", "", None]
+    texts = ["x MIT-License; CC BY-NC 4.0, é_cc by", "mit", "license émit license", "under CC BY-NC 4.0"]
+    texts += "", None
     folder = write_corpus(tmp_path, [doc(*row) for row in enumerate(texts)])
     result = queries.license_scan(spark, folder)
     assert values(result, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")[:3] == [
@@ -69,5 +71,9 @@ def test_query_by_hand_and_against_sql(spark, tmp_path):
         (1, 1, 0, None, None, ""),
         (2, 3, 0, None, None, ""),
     ]
-    assert values(result, "doc_id", "labels", "score")[3:] == [(3, "cc-by,cc-by-nc-4.0", 1), (4, "", 0), (5, "", 0)]
+    assert values(result, "doc_id", "labels", "score")[3:] == [
+        (3, "cc-by,cc-by-nc-4.0", 1),
+        (4, "", 0),
+        (5, "", 0),
+    ]
     assert_same_rows(duck_rows(licenses.FAMILY_MENTIONS_SQL, folder), result)

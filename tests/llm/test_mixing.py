@@ -6,7 +6,7 @@ from itertools import cycle
 
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, doc, odd_documents, prose
+from tests.llm.corpus import DOCUMENTS, doc, odd_documents
 from tests.support.rows import as_dicts, frame, plan_of, stored_rows, values
 from txnscreen.llm import mixing, queries
 
@@ -31,7 +31,7 @@ def assert_follows_the_weights(rows, documents):
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     for source, target in targets_by_resharing(sizes, dict(zip(in_order, cycle((1, 2, 3))))).items():
         own = [row for row in rows if row["source"] == source]
-        assert all(row["target"] == pytest.approx(target) and row["source_size"] == sizes[source] for row in own)
+        assert values(own, "source_size", "target") == [(sizes[source], pytest.approx(target))] * len(own)
         assert abs(sum(row["taken"] for row in own) - target) <= 0.5 + 1e-6
         assert all(0 <= row["taken"] <= 3 * row["size"] for row in own)
         assert sum(row["taken"] % row["size"] > 0 for row in own if row["size"]) <= 1
@@ -66,7 +66,7 @@ def test_targets_by_hand(spark, sources, share, expected):
 
 def test_the_cut_equals_reading_the_shuffled_source_in_a_loop(spark):
     docs = frame(spark, DOCUMENTS, [doc(n, "w " * (n % 7)) for n in range(10_000)])
-    targets = spark.createDataFrame([("web", 29_994, 44_444.4)], "source string, source_size long, target double")
+    targets = spark.createDataFrame([("web", 29_994, 44_444.4)], ["source", "source_size", "target"])
     rows = as_dicts(mixing.plan_mix(mixing.with_size_and_key(docs.repartition(5)), targets))
     rows.sort(key=lambda row: row["mix_key"])
     left, expected = 44_444, Counter()

@@ -65,8 +65,9 @@ def varied_texts() -> list[str]:
 
 
 def test_exact_similarity_equals_the_definition():
-    texts = [prose(1), edited(prose(1), 1, 3), prose(1) + " " + prose(1), "a a a a a a a a", "a a a a a a", "b", ""]
-    expected = [[plain_similarity(one, other) for other in plain_bags(texts, 99)] for one in plain_bags(texts, 99)]
+    texts = [prose(1), edited(prose(1), 1, 3), f"{prose(1)} {prose(1)}", "a " * 8, "a " * 6, "b", ""]
+    bags = plain_bags(texts, floor=99)
+    expected = [[plain_similarity(one, other) for other in bags] for one in bags]
     assert np.allclose(weighted_jaccard(shingle_bags(pa.array(texts), 5), FLAT), expected)
 
 
@@ -97,7 +98,9 @@ def test_classes_equal_those_of_all_pairs_for_any_block_size(spark, floor, texts
 def test_the_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
     placed, link = [], verification.Verifier._links
     monkeypatch.setattr(
-        verification.Verifier, "_links", lambda self, rows, tile: placed.append(rows.count()) or link(self, rows, tile)
+        verification.Verifier,
+        "_links",
+        lambda self, rows, tile: placed.append(rows.count()) or link(self, rows, tile),
     )
     settings = NearCopySettings(common_share=1, block_load=25 * verification.LEAST_LOAD)
     original, placements = prose("original", 150), []
@@ -117,7 +120,8 @@ def test_a_similarity_right_at_the_threshold_links(spark):
 
 def test_nulls_empty_texts_and_repeated_rows(spark):
     text, long = prose(1), prose(2, 400_000)
-    rows = [(5, text), (5, text), (None, text.upper()), (5, "other"), (6, None), (7, None), (8, ""), (9, " \n")]
+    rows = [(5, text), (5, text), (None, text.upper()), (5, "other")]
+    rows += (6, None), (7, None), (8, ""), (9, " \n")
     rows += (10, long), (11, edited(long, 1, 50)), (None, "twice"), (None, "twice")
     docs = frame(spark, DOCUMENTS, [doc(*row) for row in rows])
     assert values(find_near_copies(docs), "doc_id", "class_id", "class_size", "kept") == [

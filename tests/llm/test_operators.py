@@ -27,10 +27,12 @@ SCHEMAS = {
     queries.personal_data_scan: """doc_id long, n_email long, n_ip long, n_card long, n_phone long,
         base_sha256 string, spans string""",
     queries.source_mix: "doc_id long, size long, source_size long, target double, taken long, source string",
-    queries.compression_quality: """doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
+    queries.compression_quality: """
+        doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
         n_repeat_words long, base_failed boolean, kept boolean, band_verdict string, compression_ratio double,
         repetitive_share double, incompressible_share double""",
-    queries.secret_scan: "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string",
+    queries.secret_scan: """doc_id long, n_assign long, n_access long, n_hex long,
+        base_sha256 string, spans string""",
 }
 STATEMENTS = {
     queries.license_scan: licenses.FAMILY_MENTIONS_SQL,
@@ -40,7 +42,8 @@ STATEMENTS = {
     queries.secret_scan: secrets.SECRET_COUNTS_SQL,
 }
 # Names of results, and names that the operators work with.
-CLASHING_NAMES = """KEPT class_id class_size node load group bucket weight count size mix_key source_size target
+CLASHING_NAMES = """
+    KEPT class_id class_size node load group bucket weight count size mix_key source_size target
     taken epoch before spans score lang_pred language level key n_words mentions notices token_ids decoded
     start shard cell n_links component component_id piece pattern base_failed a.b""".split()
 
@@ -80,7 +83,7 @@ def small_corpus(spark):
     # The address and the password are made up for the test.
     docs = docs_frame(spark, [prose(1), edited(prose(1), 1, 1), "MIT License a@b.example password=Abc12345"])
     vec_id = F.col("doc_id")
-    return docs.withColumns({"vec_id": vec_id, "label": F.lit("a"), "embedding": F.array(F.lit(3), vec_id**3)})
+    return docs.withColumns({"vec_id": vec_id, "label": F.lit(1), "embedding": F.array(F.lit(3), vec_id**3)})
 
 
 @pytest.mark.parametrize("query", SCHEMAS)
@@ -96,7 +99,8 @@ def test_queries_equal_their_sql(spark, sample_dir, query, statement):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.license_scan, queries.personal_data_scan, queries.compression_quality, queries.secret_scan]
+    "query",
+    [queries.license_scan, queries.personal_data_scan, queries.compression_quality, queries.secret_scan],
 )
 def test_scans_answer_for_every_odd_document(spark, odd_corpus, query):
     assert values(query(spark, odd_corpus), "doc_id") == values(odd_documents(), "doc_id")
@@ -130,5 +134,6 @@ def test_slices_are_bounded_and_never_cut_a_text():
 
 
 def test_most_frequent_leaves_out_a_tie_at_the_limit(spark):
-    counts = spark.createDataFrame([("a", 9), ("a", 5), ("a", 5), ("b", 1), ("b", 2)], "name string, count long")
-    assert values(frames.most_frequent(counts, 2, ["name"]), "name", "count") == [("a", 9), ("b", 1), ("b", 2)]
+    counts = spark.createDataFrame([("a", 9), ("a", 5), ("a", 5), ("b", 1), ("b", 2)], ["name", "count"])
+    kept = frames.most_frequent(counts, 2, ["name"])
+    assert values(kept, "name", "count") == [("a", 9), ("b", 1), ("b", 2)]

@@ -43,7 +43,8 @@ def test_checked_forms(text, expected):
 @given(st.lists(st.sampled_from([*"a1._-@ +é", "@b.c", "1.2", ".300"]), max_size=14).map("".join))
 def test_the_fast_searches_equal_the_plain_patterns(text):
     emails = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
-    addresses = (m for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if max(map(int, m[0].split("."))) <= 255)
+    dotted = re.finditer(r"[0-9]+(\.[0-9]+){3}", text)
+    addresses = (match for match in dotted if max(map(int, match[0].split("."))) <= 255)
     expected = [("email", *m.span()) for m in emails] + [("ip", *m.span()) for m in addresses]
     assert [mention for mention in checked_identifiers(text) if mention.kind in ("email", "ip")] == expected
 
@@ -59,13 +60,14 @@ def test_very_long_runs_take_linear_time(unit):
 def phone_book(spark):
     """Seeds after "call", national numbers after "call" and then after "ring", and order numbers."""
     texts = [f"please call +49 30 5550{n:03d} {prose(n, 5)}" for n in range(150)]
-    texts += [f"{verb} 030/555{n:03d} {prose(n, 5)}" for n in range(40) for verb in ("please call", "just ring")]
+    texts += [f"{verb} 030/555{n:03d}" for n in range(40) for verb in ("please call", "just ring")]
     texts += [f"order 7700{n:03d} {prose(n, 5)}" for n in range(40)]
     return docs_frame(spark, texts)
 
 
 def test_each_iteration_reaches_further(spark, phone_book):
-    unseen = docs_frame(spark, ["please call X-55501", "just ring X-55502", "order 7700999", "please call later"])
+    texts = "please call X-55501", "just ring X-55502", "order 7700999", "please call later"
+    unseen = docs_frame(spark, texts)
 
     def redacted(iterations):
         patterns = learn_patterns(phone_book, Bootstrapping(iterations=iterations))
@@ -81,15 +83,19 @@ def test_copies_of_one_text_teach_no_pattern(spark):
 
 def test_spans_say_how_they_were_found_and_overlaps_are_masked_once(spark):
     docs, patterns = docs_frame(spark, ["id AB-12345 or x@10.0.0.1 end", "", None]), {"id _": ("card", 0.7)}
-    spans = [[tuple(span.values()) for span in row] for row in in_id_order(find_personal_data(docs, patterns), "spans")]
-    assert spans == [[("email", 15, 25, True, 1), ("ip", 17, 25, True, 1), ("card", 3, 11, False, 0.7)], [], []]
+    rows = in_id_order(find_personal_data(docs, patterns), "spans")
+    spans = [[tuple(span.values()) for span in row] for row in rows]
+    assert spans[0] == [("email", 15, 25, True, 1), ("ip", 17, 25, True, 1), ("card", 3, 11, False, 0.7)]
+    assert spans[1:] == [[], []]
     assert in_id_order(redact_personal_data(docs, patterns), "text") == ["id <CARD> or <EMAIL> end", "", None]
 
 
 def test_query_lists_spans_by_kind_in_code_points(spark, tmp_path):
-    folder = write_corpus(tmp_path, [doc(0, "🙂 1.2.3.4 a@b.example 4111111111111111, +49 30 5550123"), doc(1, None)])
+    text = "🙂 1.2.3.4 a@b.example 4111111111111111, +49 30 5550123"
+    folder = write_corpus(tmp_path, [doc(0, text), doc(1, None)])
     rows = sorted(as_dicts(queries.personal_data_scan(spark, folder)), key=lambda row: row["doc_id"])
     listed = ["email:10:21,ip:2:9,card:22:38,phone:40:54", ""]
     assert [row["spans"] for row in rows] == listed
-    assert [row["base_sha256"] for row in rows] == [hashlib.sha256(text.encode()).hexdigest() for text in listed]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [row["base_sha256"] for row in rows] == digests
     assert_same_rows(duck_rows(IDENTIFIER_COUNTS_SQL, folder), rows)

@@ -61,7 +61,8 @@ def test_the_decisions_of_all_stages_show_in_the_tokens(spark, tmp_path, tokeniz
     rows += [doc(100 + n, text, None, "small") for n, text in enumerate(small)]
     result = as_dicts(corpus_pipeline.run(spark, write_corpus(tmp_path, rows)))
 
-    of_small = [(row["doc_id"], tokenizer.decode(row["token_ids"])) for row in result if row["source"] == "small"]
+    of_small = [row for row in result if row["source"] == "small"]
+    of_small = [(row["doc_id"], tokenizer.decode(row["token_ids"])) for row in of_small]
     assert of_small == [(100, letter.replace("ann@mail.example", "<EMAIL>"))] * 3
     assert sum(len(tokenizer.decode(row["token_ids"]).split()) for row in result) == 30 * 100 + 103
 

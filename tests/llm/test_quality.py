@@ -24,7 +24,8 @@ def test_counts_by_hand_and_against_sql(spark, tmp_path):
     texts = ["a b c x a b c", "é|\n \né|\n \né|\r\n<\xa0>", "a a a a", "a a", "a b c", "", None]
     folder = write_corpus(tmp_path, [doc(*row) for row in enumerate(texts)])
     result = queries.compression_quality(spark, folder)
-    assert values(result, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words") == [
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    assert values(result, "doc_id", *counts) == [
         (0, 7, 7, 0, 0, 6),
         (1, 4, 9, 5, 1, 0),
         (2, 4, 4, 0, 0, 4),

@@ -79,7 +79,8 @@ def test_shuffled_reads_follow_the_seed_and_lose_nothing(spark, folder):
 
 def test_single_records_are_read_through_the_index(spark, folder, tokenizer):
     picked = read_records(read_index(spark, str(folder)).filter("doc_id IN (1, 12)"), str(folder))
-    assert values(picked, "doc_id", "token_ids") == [(n, [*tokenizer.encode(TEXTS[n]).ids, END]) for n in (1, 12)]
+    expected = [(number, [*tokenizer.encode(TEXTS[number]).ids, END]) for number in (1, 12)]
+    assert values(picked, "doc_id", "token_ids") == expected
 
 
 @pytest.mark.parametrize("position", [0, 9, 13, -1])

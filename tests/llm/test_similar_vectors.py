@@ -53,7 +53,8 @@ def test_bounds_settle_most_pairs_of_leaves_without_comparing_points(spark):
 
 @pytest.mark.parametrize(("dimensions", "leaf_size"), [(3, 20), (16, 40), (16, 2048)])
 def test_classes_equal_those_of_all_pairs_for_any_leaf_size(spark, tmp_path, dimensions, leaf_size):
-    rows = [vector(n, point.tolist(), int(n % 5 == 0)) for n, point in enumerate(clustered(3, 400, dimensions))]
+    points = clustered(3, 400, dimensions).tolist()
+    rows = [vector(number, point, label=int(number % 5 == 0)) for number, point in enumerate(points)]
     folder = write_corpus(tmp_path, embeddings=rows)
     found = find_similar_vectors(frame(spark, EMBEDDINGS, rows), leaf_size=leaf_size)
     assert_same_rows(duck_rows(COSINE_CLASSES_SQL, folder), found)
@@ -71,7 +72,8 @@ def test_unusable_vectors_and_repeated_rows(spark, tmp_path):
     rows += vector(30, [1.0, 0.0], None), vector(31, [1.0, 0.0], None), vector(32, [1.0, 0.0], 1)
     rows += (vector(33, [1.0, 0.0, 0.0]),)
     alone = [(row["vec_id"], 0, row["vec_id"], True) for row in rows]
-    rows += vector(2, [1.0, 0.0]), vector(2, [1.0, 0.0]), vector(3, [3e38, 1e38]), vector(None, [4e-30, 3e-30])
+    rows += vector(2, [1.0, 0.0]), vector(2, [1.0, 0.0])
+    rows += vector(3, [3e38, 1e38]), vector(None, [4e-30, 3e-30])
     result = queries.similar_vector_classes(spark, write_corpus(tmp_path, embeddings=rows))
     linked = [(2, 2, 2, True), (2, 2, 2, True), (3, 3, 2, False)]
     assert values(result, *result.columns) == [*linked, *alone, (None, 1, 2, False)]

@@ -39,7 +39,7 @@ class Lexicon:
 
     @classmethod
     def publish(cls, spark: SparkSession, vocabulary: Vocabulary, transducer: bytes) -> "Lexicon":
-        """Put a compiled transducer in the shared folder, from which present and future executors fetch it."""
+        """Put a compiled transducer in the shared folder, where present and future executors fetch it."""
         folder, file_name = session_folder(spark), f"lexicon-{uuid.uuid4().hex}.fst"
         folder.write(file_name, transducer)
         spark.sparkContext.addFile(f"{folder.uri}/{file_name}")
@@ -104,7 +104,8 @@ def _count_pieces(special_tokens: list[str], batches: Iterator[pa.RecordBatch])
     tally = pa.record_batch({"piece": pa.array([], pa.string()), "count": np.empty(0, np.int64)})
     for part in text_slices(batches):
         pieces = split_pieces(part["text"], special_tokens)
-        counted = pa.record_batch([pieces.distinct.cast(pa.string()), np.bincount(pieces.codes)], tally.schema)
+        columns = [pieces.distinct.cast(pa.string()), np.bincount(pieces.codes)]
+        counted = pa.record_batch(columns, tally.schema)
         short = counted.filter(pc.less_equal(pc.binary_length(pieces.distinct), MAX_LEXICON_WORD_BYTES))
         both = pa.concat_batches([tally, short])
         distinct = both["piece"].dictionary_encode()

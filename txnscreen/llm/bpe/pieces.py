@@ -66,4 +66,5 @@ def _find_specials(data: np.ndarray, offsets: np.ndarray, tokens: Collection[str
     pattern = re.compile("|".join(map(re.escape, sorted(tokens, key=len, reverse=True))).encode())
     if not tokens or not pattern.search(data.data):
         return []
-    return [match.span() for text in pairwise(offsets.tolist()) for match in pattern.finditer(data.data, *text)]
+    texts = pairwise(offsets.tolist())
+    return [match.span() for start, end in texts for match in pattern.finditer(data.data, start, end)]

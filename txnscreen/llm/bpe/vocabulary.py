@@ -30,7 +30,7 @@ def read_tokenizer_file(path: str | None = None) -> dict:
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token[option] for token in settings["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
+        *(token["single_word"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"]),
     ]
     if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(variations):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -69,13 +69,14 @@ class Vocabulary:
     def merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of each piece: from its bytes, the leftmost pair of best rank is merged again and again."""
         specials = pa.array(self.special_ids, words.type)
-        singly = pc.or_(pc.greater(pc.binary_length(words), MAX_BYTES_MERGED_IN_ROUNDS), pc.is_in(words, specials))
+        is_long = pc.greater(pc.binary_length(words), MAX_BYTES_MERGED_IN_ROUNDS)
+        singly = pc.or_(is_long, pc.is_in(words, specials)).to_numpy(zero_copy_only=False)
         one_by_one = [
             [self.special_ids[word]] if word in self.special_ids else self._merge_by_heap(word.encode())
             for word in words.filter(singly).to_pylist()
         ]
-        together = self._merge_in_rounds(words.filter(pc.invert(singly)))
-        return interleave(together, pa.array(one_by_one, together.type), singly.to_numpy(zero_copy_only=False))
+        together = self._merge_in_rounds(words.filter(~singly))
+        return interleave(together, pa.array(one_by_one, together.type), singly)
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each sequence. Null and unknown ids spell nothing, and broken UTF-8 becomes U+FFFD."""
@@ -92,7 +93,7 @@ class Vocabulary:
         return np.where(ranks < 0, len(self._pairs), ranks)
 
     def _merge_in_rounds(self, words: pa.Array) -> pa.ListArray:
-        """Words with equally many ids form a matrix. After one merge each, they join the next narrower one."""
+        """Words with equally many ids form a matrix. After one merge each, they join the next narrower."""
         data, offsets = text_bytes(words)
         lengths, starts = np.diff(offsets), offsets[:-1]
         final_ids, final_counts = np.full(len(data), -1, np.int32), np.zeros(len(words), np.int64)

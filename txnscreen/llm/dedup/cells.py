@@ -43,7 +43,7 @@ class Forest:
 
 
 def grow_forest(points: DataFrame, leaf_size: int) -> Forest:
-    """Split the cells of stored `points` (`cell`, `node`, `embedding`, `copies`) down to `leaf_size` points."""
+    """Split the cells of stored `points` (`cell`, `node`, `embedding`, `copies`) down to `leaf_size`."""
     # No two unit vectors are further apart than 2, so any point will do as the centre of a root.
     points = points.select("cell", "node", "embedding", "copies", F.lit(2.0).alias("gap"))
     leaves, levels = [], []
@@ -68,7 +68,8 @@ def pair_cells(forest: Forest, threshold: float) -> DataFrame:
     settled, leaves = [], forest.levels[0].filter("is_leaf")
     for level in forest.levels[1:]:
         below = level.withColumn("parent", F.expr("substring(cell, 1, length(cell) - 1)"))
-        below = below.union(leaves.withColumn("parent", F.col("cell"))).select("parent", F.struct(*level.columns))
+        below = below.union(leaves.withColumn("parent", F.col("cell")))
+        below = below.select("parent", F.struct(*level.columns))
         x, y = F.col("x"), F.col("y")
         squares = F.zip_with(x["direction"], y["direction"], lambda one, other: (one - other) * (one - other))
         margin = float(distance_at(threshold)) - F.sqrt(_sum(squares))
@@ -124,7 +125,10 @@ def _split_cells(points: DataFrame, cells: DataFrame, leaf_size: int) -> DataFra
         .agg(F.sort_array(F.collect_list("embedding")).alias("sample"))
     )
     choices = cells.join(samples, "cell").select(
-        "cell", each_of(tasks).alias("task"), F.concat(F.array("nearest", "farthest"), "sample").alias("choices"), "radius"
+        "cell",
+        each_of(tasks).alias("task"),
+        F.concat(F.array("nearest", "farthest"), "sample").alias("choices"),
+        "radius",
     )
     both = dealt.groupBy("cell", "task").cogroup(materialize(choices).groupBy("cell", "task"))
     return both.applyInArrow(_descend, points.drop("size").schema)

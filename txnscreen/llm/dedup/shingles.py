@@ -135,7 +135,9 @@ def learn_weighting(texts: DataFrame, width: int, common_share: float, least_com
     return Weighting(width, pd.Index(common["shingle"].to_numpy()), idf)
 
 
-def _excess_counts(width: int, allowance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excess_counts(
+    width: int, allowance: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Inside a task: in how many texts each shingle is, understated by at most `allowance` for each text.
 
     Taking the allowance off all counts as it accrues keeps the tally small. Half is always held back, so

@@ -54,8 +54,10 @@ def find_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySetti
     row settles ties. Repeated rows are copies of each other. Case and the kind of white space are ignored, so
     texts without any word form one class. A null text is like no other, and is kept.
     """
-    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", fingerprint("text").alias("node"), whole_text())
-    weighting = learn_weighting(for_python(texts), settings.shingle_words, settings.common_share, settings.least_common)
+    texts = docs.filter("text IS NOT NULL").select("doc_id", fingerprint("text").alias("node"), whole_text())
+    weighting = learn_weighting(
+        for_python(texts), settings.shingle_words, settings.common_share, settings.least_common
+    )
     nodes = materialize(_sketched_nodes(for_python(texts), weighting, settings))
     members = materialize(_candidate_groups(nodes))
 
@@ -132,7 +134,8 @@ def _with_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     rows = docs.join(side, fingerprint("text") == found["node"], "left")
 
     # Only rows with the keeper's text and id can be kept, so only they are numbered.
-    may_stay = F.nvl((found["keeper"] == found["node"]) & F.col("doc_id").eqNullSafe(found["class_id"]), F.lit(False))
+    has_keepers_text = F.nvl(found["keeper"] == found["node"], F.lit(False))
+    may_stay = has_keepers_text & F.col("doc_id").eqNullSafe(found["class_id"])
     by_content = Window.partitionBy(found["node"]).orderBy(F.xxhash64(F.struct("*").cast("string")))
     decided = rows.filter(~may_stay).withColumn("kept", found.isNull())
     numbered = rows.filter(may_stay).withColumn("kept", F.row_number().over(by_content) == 1)

@@ -31,7 +31,8 @@ WITH RECURSIVE usable AS (
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
       AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS (
-    SELECT a.vec_id AS a, b.vec_id AS b FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    SELECT a.vec_id AS a, b.vec_id AS b
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
     WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.93 END
 ), reachable(vec_id, other) AS (
     SELECT vec_id, vec_id FROM embeddings
@@ -43,7 +44,9 @@ FROM reachable GROUP BY vec_id
 """
 
 
-def find_similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def find_similar_vectors(
+    vectors: DataFrame, threshold: float = THRESHOLD, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
     """Link rows of one `label` whose `embedding`s have a cosine of at least `threshold`, in double precision.
 
     Adds `n_links`, the other rows linked directly, `component_id`, the least `vec_id` that links lead to, and
@@ -60,7 +63,11 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, leaf_
         vectors.select("vec_id", "embedding", _node().alias("node"), root)
         .dropna(subset="node")
         .groupBy("node", "cell")
-        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        .agg(
+            F.first("embedding").alias("embedding"),
+            F.count("*").alias("copies"),
+            F.min("vec_id").alias("first_id"),
+        )
     )
     forest = grow_forest(points, leaf_size)
     pairs = pair_cells(forest, threshold)
@@ -113,7 +120,8 @@ def _count_whole_cells(forest: Forest, pairs: DataFrame) -> DataFrame:
     """The findings for pairs of cells whose points all link: each point reaches the other cell's rows."""
     cells = forest.cells.select("cell", "centre", "copies")
     directed = pairs.select("a", "b").union(pairs.filter("a != b").select("b", "a"))
-    directed = directed.toDF("cell", "other").join(cells.toDF("other", "partner", "reached"), "other").join(cells, "cell")
+    others = cells.toDF("other", "partner", "reached")
+    directed = directed.toDF("cell", "other").join(others, "other").join(cells, "cell")
     gains = directed.groupBy("cell", "centre").agg(F.sum("reached").alias("reached"))
 
     depths = F.sequence(F.lit(FINGERPRINT_BYTES), F.length("cell"))

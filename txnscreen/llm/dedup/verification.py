@@ -62,8 +62,9 @@ class Verifier:
             .agg(self._blocks(), F.max_by("node", F.struct("centrality", "node")).alias("anchor"))
             .filter("blocks > 1")
         )
-        placed = members.join(large, "group", "left").withColumn("block", one_of(F.nvl("blocks", F.lit(1)), "node"))
-        anchors = large.select("group", each_of(F.col("blocks")).alias("block"), F.col("anchor").alias("node"))
+        block = one_of(F.nvl("blocks", F.lit(1)), "node")
+        placed = members.join(large, "group", "left").withColumn("block", block)
+        anchors = large.select("group", each_of(F.col("blocks")), "anchor").toDF("group", "block", "node")
         links = self._links(placed.select(anchors.columns).union(anchors), ["group", "block"])
         components = materialize(connected_components(links))
         if large.isEmpty():
@@ -83,7 +84,9 @@ class Verifier:
             self._texts.join(lookup_side(placements), "node")
             .repartition(tasks, *tile)
             .groupBy(*tile)
-            .agg(F.collect_list(F.struct("node", "text")).alias("texts"), F.sum(load_of("text")).alias("load"))
+            .agg(
+                F.collect_list(F.struct("node", "text")).alias("texts"), F.sum(load_of("text")).alias("load")
+            )
             .mapInArrow(partial(_link_tiles, self._weighting, self._threshold), "a binary, b binary")
         )
 
@@ -92,11 +95,12 @@ class Verifier:
         members = members.join(lookup_side(components), "node", "left")
         members = materialize(members.withColumn("component", F.nvl("component", "node")))
         class_sizes = members.groupBy("group", "component").count()
-        cores = class_sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("core"))
+        largest = F.max_by("component", F.struct("count", "component"))
+        cores = class_sizes.groupBy("group").agg(largest.alias("core"))
         members = members.join(lookup_side(cores), "group").withColumn("in_core", F.expr("component = core"))
 
         # Two texts need a common weight of t / (1 + t) of their weights together, and a text can contribute
-        # only what is not private. Of two linked texts the lighter one, the host, can thus match its own weight.
+        # only what is not private. So the lighter of two linked texts, the host, can match its own weight.
         shareable = F.col("weight") - F.nvl("private", F.lit(0.0))
         heaviest_match = shareable * (1 + 1 / self._threshold) - F.col("weight")
         members = materialize(
@@ -148,13 +152,17 @@ def _link_tiles(
         yield pa.record_batch({"a": nodes, "b": nodes.take(firsts)}).filter(firsts < np.arange(len(nodes)))
 
 
-def _deal_shingles(weighting: Weighting, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Inside a task: each shingle of a slice once, in lists by part. One that is shared there weighs nothing."""
+def _deal_shingles(
+    weighting: Weighting, parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task: each shingle of a slice once, in lists by part. One shared there weighs nothing."""
     for rows in text_slices(batches):
         bags = weighting.bags(rows["text"])
         shingles, first, holders = np.unique(bags.shingles, return_index=True, return_counts=True)
-        columns = shingles, rows["node"].take(bags.owners[first]), weighting.weights(bags)[first] * (holders == 1)
-        dealt = pa.StructArray.from_arrays(columns, ["shingle", "node", "private"]).take(np.argsort(shingles % parts))
+        private = np.where(holders == 1, weighting.weights(bags)[first], 0)
+        columns = shingles, rows["node"].take(bags.owners[first]), private
+        by_part = np.argsort(shingles % parts)
+        dealt = pa.StructArray.from_arrays(columns, ["shingle", "node", "private"]).take(by_part)
         used, sizes = np.unique(shingles % parts, return_counts=True)
         yield pa.record_batch({"part": used, "shingles": as_lists(offsets_of(sizes), dealt)})
 

@@ -37,7 +37,8 @@ class WeightedSampler:
         plain_starts = np.flatnonzero(np.diff(owners[is_plain], prepend=-1))
 
         contender_owners = np.concatenate([owners[is_plain][plain_starts], owners[~is_plain]])
-        by_text, starts = np.argsort(contender_owners, kind="stable"), offsets_of(np.bincount(contender_owners))[:-1]
+        by_text = np.argsort(contender_owners, kind="stable")
+        starts = offsets_of(np.bincount(contender_owners))[:-1]
         log_weights = np.log(np.concatenate([np.ones(len(plain_starts)), weights[~is_plain]]))[by_text]
         log_weights = log_weights.astype(np.float32)
 

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from txnscreen.llm.frames import most_frequent
 from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
-from txnscreen.llm.text.words import expand_ranges, hash_windows, hash_words, offsets_of, owners_of, split_words
+from txnscreen.llm.text.words import (
+    expand_ranges,
+    hash_windows,
+    hash_words,
+    offsets_of,
+    owners_of,
+    split_words,
+)
 from txnscreen.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -47,7 +54,7 @@ class LanguageModel:
             rows = features[features["level"] == level].sort_values(["key", "language"])
             keys, counts = np.unique(rows["key"].to_numpy(np.int64), return_counts=True)
             gains = np.log(np.maximum(rows["frequency"].to_numpy(np.float64) / _UNSEEN_FREQUENCY, 1))
-            self._levels[level] = pd.Index(keys), offsets_of(counts), rows["language"].to_numpy(np.int32), gains
+            self._levels[level] = pd.Index(keys), offsets_of(counts), rows["language"].to_numpy(int), gains
 
     def predict(self, texts: pa.Array) -> dict:
         """`lang_pred` and `score` for a slice of texts."""

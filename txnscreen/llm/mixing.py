@@ -53,12 +53,15 @@ def with_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = MAX
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
     limits = materialize(
         sources.select(
-            "source", "source_size", weight.alias("weight"), (F.col("source_size") * float(max_epochs)).alias("cap")
+            "source",
+            "source_size",
+            weight.alias("weight"),
+            (F.col("source_size") * float(max_epochs)).alias("cap"),
         )
     )
     total_size = limits.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
 
-    # Sources reach their caps in the order of cap / weight. For each one, suppose that it is the first to stay
+    # Sources reach their caps in the order of cap / weight. Suppose of each that it is the first to stay
     # below its cap: that leaves so many words per unit of weight. The highest such level is the true one.
     weighted = limits.dropna(subset="weight").withColumns(
         {"caps_from_here": F.col("cap"), "weights_from_here": F.col("weight")}

@@ -54,7 +54,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records and read them back: where each starts, its size and checksum."""
 
     def digests(sequences: pa.ListArray) -> dict:
-        return {"n_tokens": sequences.value_lengths(), "ids_crc32": list(map(zlib.crc32, _as_uint32(sequences)))}
+        checksums = [zlib.crc32(ids) for ids in _as_uint32(sequences)]
+        return {"n_tokens": sequences.value_lengths(), "ids_crc32": checksums}
 
     path = session_folder(spark).path
     records = files.read_records(files.write_records(_texts(spark, data_dir), path, END_OF_DOCUMENT_ID), path)
@@ -95,7 +96,7 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every embedding, its links within its label, its component, and whether it is the one that stays."""
+    """For every embedding, its links within its label, its component, and whether it stays."""
     found = find_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return found.select("vec_id", "n_links", "component_id", "kept")
 
@@ -117,14 +118,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = mixing.with_size_and_key(read_documents(spark, data_dir))
     sized = materialize(sized.select("doc_id", "source", "size", "mix_key"))
     targets = mixing.with_targets(mixing.with_cyclic_weights(mixing.source_sizes(sized), SOURCE_WEIGHTS))
-    return mixing.plan_mix(sized, targets).select("doc_id", "size", "source_size", "target", "taken", "source")
+    planned = mixing.plan_mix(sized, targets)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repetition counts and compression measures of every document, and whether it is kept."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     bands = "band_verdict", "compression_ratio", "repetitive_share", "incompressible_share"
-    return quality.judge_quality(_texts(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", *bands)
+    judged = quality.judge_quality(_texts(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", *bands)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def write_records(
             .agg(F.sum("n_tokens").alias("n_tokens"))
             .select("shard", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("shard_start"))
         )
-        index = written.join(F.broadcast(shard_starts), "shard").withColumn("start", F.expr("shard_start + start"))
+        index = written.join(F.broadcast(shard_starts), "shard")
+        index = index.withColumn("start", F.col("shard_start") + F.col("start"))
         index.select(written.columns).write.parquet(f"{path}/index")
     return read_index(spark, path)
 

@@ -24,7 +24,7 @@ class Framer:
 
     def frame(self, payloads: Sequence[bytes]) -> list[bytes]:
         lengths = [struct.pack("<Q", len(payload)) for payload in payloads]
-        sums = [struct.pack("<I", value) for value in self._checksummer.masked([*lengths, *payloads]).tolist()]
+        sums = [struct.pack("<I", value) for value in self._checksummer.masked([*lengths, *payloads])]
         return [b"".join(fields) for fields in zip(lengths, sums, payloads, sums[len(payloads) :])]
 
     def unframe(self, records: Sequence[bytes], places: Sequence[object]) -> list[bytes]:

@@ -8,7 +8,7 @@ interpolation of these. Strings are searched too, as connection strings hold ass
 import re
 from dataclasses import dataclass, field
 
-# A folded value only serves to tell how random it looks, and doubling a name again and again must not blow up.
+# A folded value only tells how random a constant looks. Cutting it keeps repeated doubling from blowing up.
 _MAX_FOLDED_CHARS = 512
 
 _STRING = r"""

@@ -12,14 +12,16 @@ TRIGGER = "[0-9@]"
 
 # The look-behinds only spare the search from starting again inside a run where it has just failed.
 _FORMS = {
-    "email": regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
+    "email": regex.compile(
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+    ),
     "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _LOOK_ALIKE = re.compile(
     r"""(?<![A-Za-z0-9])\+?\(?[0-9]{1,6}(?:[ ().-]{1,2}[0-9]{1,8}){1,5}(?![A-Za-z0-9])  # groups of digits
-      | [A-Za-z0-9]++(?:[._%+@:/-]{1,2}[A-Za-z0-9]++)*+                                 # one compound word""",
+      | [A-Za-z0-9]++(?:[._%+@:/-]{1,2}[A-Za-z0-9]++)*+  # one compound word""",
     re.VERBOSE,
 )
 _MIN_LOOK_ALIKE_CHARS = 6
@@ -51,7 +53,8 @@ def look_alikes(text: str, known: list[Mention]) -> Iterator[Mention]:
     """Outside the `known` mentions: groups of digits, and longer words with a digit or an at sign."""
     done = 0
     for start, end in sorted([(start, end) for _, start, end in known] + [(len(text), len(text))]):
-        for match in _LOOK_ALIKE.finditer(text, done, start) if _HAS_TRIGGER.search(text, done, start) else ():
+        is_worth_it = _HAS_TRIGGER.search(text, done, start)
+        for match in _LOOK_ALIKE.finditer(text, done, start) if is_worth_it else ():
             if len(match[0]) >= _MIN_LOOK_ALIKE_CHARS and _HAS_TRIGGER.search(match[0]):
                 yield Mention(None, *match.span())
         done = max(done, end)
@@ -78,7 +81,8 @@ def _shape(identifier: str) -> str:
 
 def _passes_check(kind: str, value: str) -> bool:
     if kind == "ip":
-        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in value.split(".")))
+        parts = [part.lstrip("0") for part in value.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     digits = _NOT_DIGIT.sub("", value)
     if kind == "card":
         return 13 <= len(digits) <= 19 and _passes_luhn(digits)

@@ -51,17 +51,17 @@ _TITLES = {
     "mpl-2.0": "Mozilla Public License 2.0",
 }
 
-_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-    that the following conditions are met: Redistributions of source code must retain the above copyright
-    notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce
-    the above copyright notice, this list of conditions and the following disclaimer in the documentation
-    and/or other materials provided with the distribution."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: Redistributions of source code must retain the above
+    copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form
+    must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution."""
 
 _GRANTS = (
     Template(
         "apache-2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at""",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+        in compliance with the License. You may obtain a copy of the License at""",
         ("Apache License", "2.0"),
     ),
     Template("bsd-2-clause", _BSD, ("source and binary forms", "must retain", "must reproduce")),
@@ -73,23 +73,23 @@ _GRANTS = (
     ),
     Template(
         "isc",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-        is hereby granted, provided that the above copyright notice and this permission notice appear in all
-        copies.""",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+        fee is hereby granted, provided that the above copyright notice and this permission notice appear in
+        all copies.""",
         ("for any purpose", "with or without fee"),
     ),
     Template(
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software""",
+        associated documentation files (the "Software"), to deal in the Software without restriction,
+        including without limitation the rights to use, copy, modify, merge, publish, distribute,
+        sublicense, and/or sell copies of the Software""",
         ("free of charge", "without restriction"),
     ),
     Template(
         "mpl-2.0",
-        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-        MPL was not distributed with this file, You can obtain one at""",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+        the MPL was not distributed with this file, You can obtain one at""",
         ("Mozilla Public License", "2.0"),
     ),
     Template(
@@ -112,11 +112,13 @@ def standard_templates() -> list[Template]:
         )
         for label, (title, version) in _GNU.items()
     ]
-    titles = [*_TITLES.items(), *((label, f"{title}, version {number}") for label, (title, number) in _GNU.items())]
+    titles = [*_TITLES.items()]
+    titles += [(label, f"{title}, version {version}") for label, (title, version) in _GNU.items()]
     for short, full in _CREATIVE_COMMONS.items():
         for version in ("3.0", "4.0"):
             label = f"cc-{short.lower()}-{version}"
             titles += (label, f"CC {short} {version}"), (label, f"Creative Commons {full} {version}")
     statements = [Template(label, f"under {title}", (title,)) for label, title in titles]
-    tags = [Template(label, tag, (tag,)) for label in dict(titles) for tag in [f"SPDX-License-Identifier: {label}"]]
+    tag_texts = {label: f"SPDX-License-Identifier: {label}" for label, _ in titles}
+    tags = [Template(label, text, (text,)) for label, text in tag_texts.items()]
     return [*_GRANTS, *gnu_headers, *statements, *tags]

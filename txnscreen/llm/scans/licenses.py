@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnscreen.llm.scans.license_templates import FAMILY_PHRASES, Template, standard_templates
 from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
@@ -43,8 +42,9 @@ WITH texts AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
 ), ahead AS (
-    SELECT doc_id, place, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, '')
-    AS following
+    SELECT doc_id, place,
+        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, '')
+        AS following
     FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), mentions AS (
     SELECT doc_id, count(*) AS n, min(place) AS first_word, max(place) AS last_word,
@@ -64,7 +64,7 @@ class LicenseWords:
     """Numbers the words of all templates and phrases from 1. Any other word is 0."""
 
     def __init__(self, templates: Sequence[Template], families: Mapping[str, str]) -> None:
-        texts = [*families, *(text for template in templates for text in (template.text, *template.key_phrases))]
+        texts = [*families, *(" ".join([template.text, *template.key_phrases]) for template in templates)]
         self._known = _split(pa.array(texts, pa.string())).distinct
         self.count = len(self._known) + 1
 
@@ -142,7 +142,8 @@ class LicenseIndex:
 
     def _voted_places(self, numbers: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, template and start of each place where enough indexed words stand as in the template."""
-        all_hits, first_posting = np.flatnonzero(self._posting_counts[numbers]), offsets_of(self._posting_counts)
+        all_hits = np.flatnonzero(self._posting_counts[numbers])
+        first_posting = offsets_of(self._posting_counts)
         overlap = max(map(len, self._texts), default=0) + MAX_DRIFT
         for step in range(0, len(all_hits), _HITS_PER_STEP):
             hits = all_hits[step : step + _HITS_PER_STEP + overlap]
@@ -152,7 +153,9 @@ class LicenseIndex:
             starts, templates = hits - postings["position"], postings["template"]
 
             places, some_vote, votes = np.unique(
-                ((owners[hits] * len(self._texts) + templates) << 32) + starts, return_index=True, return_inverse=True
+                ((owners[hits] * len(self._texts) + templates) << 32) + starts,
+                return_index=True,
+                return_inverse=True,
             )
             running = np.concatenate([[0], np.cumsum(np.bincount(votes, postings["share"]))])
             nearby = running[np.searchsorted(places, places + MAX_DRIFT, "right")] - running[:-1]
@@ -179,15 +182,18 @@ def build_license_index(
     families: Mapping[str, str] = FAMILY_PHRASES,
     min_coverage: float = MIN_COVERAGE,
 ) -> LicenseIndex:
-    """Count in how many of all texts each licence word stands, the templates included, and index the rarest."""
+    """Count in how many of all texts and templates each licence word stands, and index the rarest."""
     templates = standard_templates() if templates is None else templates
     words = LicenseWords(templates, families)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = sum((words.frequencies(part["text"]) for part in text_slices(batches)), np.zeros(words.count, int))
+        totals = np.zeros(words.count, np.int64)
+        for part in text_slices(batches):
+            totals += words.frequencies(part["text"])
         yield pa.record_batch({"word": np.arange(words.count), "texts": totals}).filter(totals > 0)
 
-    counted = for_python(docs.select(whole_text())).mapInArrow(count, "word long, texts long").groupBy("word").sum("texts")
+    partial_counts = for_python(docs.select(whole_text())).mapInArrow(count, "word long, texts long")
+    counted = partial_counts.groupBy("word").sum("texts")
     frequencies = words.frequencies(pa.array([template.text for template in templates], pa.string()))
     for word, texts in counted.collect():
         frequencies[word] += texts
@@ -205,7 +211,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
 
 
 def _split(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), lambda character: character.isalnum() or not character.isascii())
+    return split_words(pc.ascii_lower(texts), lambda char: char.isalnum() or not char.isascii())
 
 
 def _spell(numbers: np.ndarray) -> str:

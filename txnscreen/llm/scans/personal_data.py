@@ -36,7 +36,8 @@ SELECT doc_id,
     len([d FOR d IN [reverse(regexp_replace(m, '[^0-9]', '', 'g'))
                      FOR m IN regexp_extract_all(text, '[0-9]([ -]?[0-9])+')]
          IF len(d) BETWEEN 13 AND 19
-         AND list_sum([v // 10 + v % 10 FOR v IN [d[i]::INT * (2 - i % 2) FOR i IN range(1, len(d) + 1)]]) % 10 = 0
+         AND list_sum([v // 10 + v % 10
+                       FOR v IN [d[i]::INT * (2 - i % 2) FOR i IN range(1, len(d) + 1)]]) % 10 = 0
         ]) AS n_card,
     len([m FOR m IN regexp_extract_all(text, '\+[0-9][ ().0-9-]+[0-9]')
          IF len(regexp_replace(m, '[^0-9]', '', 'g')) BETWEEN 9 AND 15]) AS n_phone
@@ -63,7 +64,7 @@ class Bootstrapping:
 
 
 def learn_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> Patterns:
-    """The reliable patterns of all texts. An instance counts once for a pattern, so copies add no evidence."""
+    """The reliable patterns of all texts. An instance counts once for a pattern, so copies add nothing."""
     with scratch_scope(docs.sparkSession):
         edges = materialize(
             for_python(docs.select(whole_text()))
@@ -73,12 +74,13 @@ def learn_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -
         )
         least_instances = max(2, math.ceil(settings.min_support * edges.count()))
         supported = materialize(edges.groupBy("pattern").count().filter(F.col("count") >= least_instances))
-        seeds = edges.dropna().select("instance", F.col("seed_kind").alias("kind"), F.lit(1.0).alias("belief"))
+        seeds = edges.dropna().selectExpr("instance", "seed_kind AS kind", "1D AS belief")
 
         beliefs, patterns = seeds, {}
         for _ in range(settings.iterations):
             reliable = materialize(_score_patterns(edges, supported, beliefs, settings.min_confidence))
-            earlier, patterns = patterns, {row.pattern: (row.kind, row.confidence) for row in reliable.collect()}
+            earlier = patterns
+            patterns = {row.pattern: (row.kind, row.confidence) for row in reliable.collect()}
             if patterns.keys() == earlier.keys():
                 break
             beliefs = seeds.union(_score_instances(edges, reliable, settings.trust))
@@ -96,14 +98,16 @@ def find_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
-    """Replace each span in `text` by its kind, as in `<EMAIL>`. Texts without spans, and nulls, stay as they are."""
+    """Replace each span in `text` by its kind, as in `<EMAIL>`. Other texts, and nulls, stay as they are."""
 
     def redact(text: str) -> str | None:
         spans = _spans(patterns, text)
         return mask_spans(text, spans) if spans else None
 
     changed = working_name("redacted")
-    rows = with_results(for_python(docs), f"{changed} string", lambda texts: {changed: scan_if(texts, TRIGGER, redact, None)})
+    rows = with_results(
+        for_python(docs), f"{changed} string", lambda texts: {changed: scan_if(texts, TRIGGER, redact, None)}
+    )
     return rows.withColumn("text", F.nvl(changed, "text")).drop(changed)
 
 
@@ -134,15 +138,19 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(distinct, edge))
 
 
-def _score_patterns(edges: DataFrame, supported: DataFrame, beliefs: DataFrame, min_confidence: float) -> DataFrame:
+def _score_patterns(
+    edges: DataFrame, supported: DataFrame, beliefs: DataFrame, min_confidence: float
+) -> DataFrame:
     """Each reliable `pattern` with its `kind` and `confidence`. An instance counts for its likeliest kind."""
     known = beliefs.groupBy("instance").agg(F.max(F.struct("belief", "kind")).alias("best"))
+    by_kind = [F.struct(_evidence_for(kind), F.lit(kind).alias("kind")) for kind in KINDS]
+    confidence = _wilson_floor(F.col("best.evidence"), F.col("count"))
     return (
         edges.join(F.broadcast(supported), "pattern")
         .join(materialize(known.select("instance", "best.*")), "instance")
         .groupBy("pattern", "count")
-        .agg(F.greatest(*(F.struct(_evidence_for(kind), F.lit(kind).alias("kind")) for kind in KINDS)).alias("best"))
-        .select("pattern", "best.kind", _wilson_floor(F.col("best.evidence"), F.col("count")).alias("confidence"))
+        .agg(F.greatest(*by_kind).alias("best"))
+        .select("pattern", "best.kind", confidence.alias("confidence"))
         .filter(F.col("confidence") >= min_confidence)
     )
 

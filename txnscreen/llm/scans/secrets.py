@@ -20,7 +20,8 @@ KINDS = (*BASE_KINDS, "literal")
 MIN_SCORE = 0.5
 
 _PLAIN_ASSIGNMENT = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII | re.IGNORECASE,
 )
 _MIN_PLAIN_VALUE_CHARS = 8
 _FORMS = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
@@ -38,17 +39,22 @@ _DESCRIBING_WORDS = frozenset(
     "prompt size timeout type uri url user username".split()
 )
 _PLACEHOLDER = re.compile(
-    r"change.?me|example|placeholder|redacted|your[_ -]|xxxx|\*\*\*|^<.*>$|\{\{|\$\{|^\$\w+$|^\{\w+\}$", re.IGNORECASE
+    r"change.?me|example|placeholder|redacted|your[_ -]|xxxx|\*\*\*|^<.*>$|\{\{|\$\{|^\$\w+$|^\{\w+\}$",
+    re.IGNORECASE,
 )
 _VARIABLE_OR_WORD = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*\W*")
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TRIGGER = "|".join(["AKIA", "[0-9a-f]{32}", f"(?i:key|{'|'.join(_SENSITIVE_WORDS)})"])
 
-_SPANS = "spans array<struct<kind: string, start: long, end: long, base: boolean, score: double, name: string>>"
+_SPANS = """
+    spans array<struct<kind: string, start: long, end: long, base: boolean, score: double, name: string>>
+"""
 
 # DuckDB's statement of how many secrets of a fixed form each document has.
 SECRET_COUNTS_SQL = r"""
-WITH texts AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[^\x00-\x7F]', '?', 'g') AS text FROM documents)
+WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[^\x00-\x7F]', '?', 'g') AS text FROM documents
+)
 SELECT doc_id,
     len([v FOR v IN regexp_extract_all(
              text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2)
@@ -85,7 +91,8 @@ def _suspect_literals(text: str, min_score: float) -> list[tuple]:
     spans, inherited = [], defaultdict(lambda: (0.0, ""))
     for assignment in reversed(parse_assignments(text)):
         sensitivity = _sensitivity(assignment.name)
-        best = max(inherited[assignment], (sensitivity and sensitivity * _plausibility(assignment), assignment.name))
+        score = sensitivity * _plausibility(assignment) if sensitivity else 0.0
+        best = max(inherited[assignment], (score, assignment.name))
         for source in assignment.sources:
             inherited[source] = max(inherited[source], best)
         if best[0] >= min_score:
@@ -103,7 +110,8 @@ def _sensitivity(name: str) -> float:
 def _plausibility(assignment: Assignment) -> float:
     """From 0 to 1: half for the information in the value, and the rest for its mix of characters."""
     value = assignment.value
-    if len(value) < 6 or _PLACEHOLDER.search(value) or (not assignment.quoted and _VARIABLE_OR_WORD.fullmatch(value)):
+    is_word = not assignment.quoted and _VARIABLE_OR_WORD.fullmatch(value)
+    if len(value) < 6 or is_word or _PLACEHOLDER.search(value):
         return 0.0
     bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
     kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from txnscreen.llm.frames import working_name
 from txnscreen.operators.partitioning import spread
@@ -29,7 +29,7 @@ def whole_text() -> Column:
 def for_python(rows: DataFrame) -> DataFrame:
     """Spread `rows` over the cores, and have Spark hand them to Python about one slice at a time.
 
-    Spark's default batches hold up to 64 MB, several times over and outside the JVM's heap. Unless the session
+    Spark's default batches hold up to 64 MB, several times over and off the JVM's heap. Unless the session
     has a limit of its own, this sets one, which stays in force.
     """
     settings = rows.sparkSession.conf
@@ -60,7 +60,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from slices(batch, pc.binary_length(batch["text"]))
 
 
-def map_column(source: Column, result_type: DataType | str, compute: Callable[[pa.Array], pa.Array]) -> Column:
+def map_column(source: Column, result_type: str, compute: Callable[[pa.Array], pa.Array]) -> Column:
     """What `compute` makes of slices of `source`. Nested calls run in one worker, past the JVM."""
 
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

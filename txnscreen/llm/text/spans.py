@@ -21,7 +21,7 @@ def scan_if(texts: pa.Array, trigger: str, scan: Callable[[str], Result], otherw
 
 
 def mask_spans(text: str, spans: Iterable[tuple]) -> str:
-    """Replace each (kind, start, end, ...) by `<KIND>`. Spans that overlap become one, of the first's kind."""
+    """Replace each (kind, start, end, ...) by `<KIND>`. Spans that overlap get only the first one's mask."""
     parts, done = [], 0
     for kind, start, end, *_ in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= done:
@@ -32,4 +32,5 @@ def mask_spans(text: str, spans: Iterable[tuple]) -> str:
 
 def listed(spans: Column) -> Column:
     """An array of spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    items = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(items, ",")
