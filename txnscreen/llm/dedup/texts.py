@@ -84,10 +84,11 @@ def _sketched_nodes(texts: DataFrame, weighting: Weighting, settings: NearCopySe
         buckets = as_lists(np.arange(len(part) + 1) * settings.bands, sampler.buckets(bags, weights).ravel())
         return {"buckets": buckets, "weight": np.add.reduceat(weights, bags.offsets[:-1])}
 
+    same_for_copies = [F.first(name).alias(name) for name in ("buckets", "weight", "load")]
     return (
         with_results(texts.withColumn("load", load_of("text")), "buckets array<long>, weight double", sketch)
-        .groupBy("node", "buckets", "load")
-        .agg(F.max("weight").alias("weight"), F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+        .groupBy("node")
+        .agg(*same_for_copies, F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
     )
 
 

@@ -111,11 +111,16 @@ class Verifier:
 
         side, block = ["group", "host_in_core"], ["group", "host_in_core", "host_block"]
         hosts = members.filter("weight <= heaviest_match").withColumnRenamed("in_core", "host_in_core")
-        hosts = hosts.join(lookup_side(hosts.groupBy(side).agg(self._blocks())), side)
-        hosts = hosts.withColumn("host_block", one_of(F.col("blocks"), "node"))
+        lightest, may_match = F.min("weight").alias("lightest"), "lightest <= least(weight, heaviest_match)"
+        sides = lookup_side(hosts.groupBy(side).agg(self._blocks(), lightest))
+        hosts = hosts.join(sides, side).withColumn("host_block", one_of(F.col("blocks"), "node"))
+        # Most texts are ruled out for the core or the rest as a whole, before they meet its many blocks.
         guests = materialize(
-            members.join(lookup_side(hosts.groupBy(block).agg(F.min("weight").alias("lightest"))), "group")
-            .filter("lightest <= least(weight, heaviest_match) AND NOT (in_core AND host_in_core)")
+            members.join(sides, "group")
+            .filter(f"{may_match} AND NOT (in_core AND host_in_core)")
+            .drop("lightest")
+            .join(lookup_side(hosts.groupBy(block).agg(lightest)), side)
+            .filter(may_match)
             .select(*block, "block", "node")
         )
         visited = lookup_side(guests.drop("node").distinct())

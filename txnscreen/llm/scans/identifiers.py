@@ -24,7 +24,8 @@ _LOOK_ALIKE = re.compile(
       | [A-Za-z0-9]++(?:[._%+@:/-]{1,2}[A-Za-z0-9]++)*+  # one compound word""",
     re.VERBOSE,
 )
-_MIN_LOOK_ALIKE_CHARS = 6
+# Anything shorter is an everyday number, and anything longer is encoded data.
+_LOOK_ALIKE_LENGTHS = range(6, 101)
 _CONTEXT_CHARS = 40
 _HAS_TRIGGER = re.compile(TRIGGER)
 _NOT_DIGIT = re.compile(r"[^0-9]")
@@ -55,7 +56,7 @@ def look_alikes(text: str, known: list[Mention]) -> Iterator[Mention]:
     for start, end in sorted([(start, end) for _, start, end in known] + [(len(text), len(text))]):
         is_worth_it = _HAS_TRIGGER.search(text, done, start)
         for match in _LOOK_ALIKE.finditer(text, done, start) if is_worth_it else ():
-            if len(match[0]) >= _MIN_LOOK_ALIKE_CHARS and _HAS_TRIGGER.search(match[0]):
+            if len(match[0]) in _LOOK_ALIKE_LENGTHS and _HAS_TRIGGER.search(match[0]):
                 yield Mention(None, *match.span())
         done = max(done, end)
 
@@ -75,7 +76,7 @@ def patterns_of(text: str, mention: Mention) -> list[str]:
 
 def _shape(identifier: str) -> str:
     """Digits become 9. If there are letters, runs of letters become a, and runs of digits a single 9."""
-    shape = re.sub("[0-9]", "9", identifier)
+    shape = re.sub("[0-9]", "9", identifier[: _LOOK_ALIKE_LENGTHS.stop])
     return re.sub("9+", "9", _WORD.sub("a", shape)) if _WORD.search(shape) else shape
 
 
