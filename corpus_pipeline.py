@@ -14,7 +14,7 @@ from txnscreen.llm.bpe.vocabulary import Vocabulary
 from txnscreen.llm.dedup.texts import drop_near_copies
 from txnscreen.llm.queries import SOURCE_WEIGHTS, held_out, read_documents
 from txnscreen.llm.scans import personal_data
-from txnscreen.scratch import materialize
+from txnscreen.scratch import materialize, scratch_scope, session_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.6
@@ -77,9 +77,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_documents(spark, sf_dir), session_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
+        docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
 
 
