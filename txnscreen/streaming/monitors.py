@@ -16,9 +16,10 @@ from txnscreen.patterns.structuring import (
 )
 from txnscreen.reports.overview import total_columns
 from txnscreen.scratch import materialize
+from txnscreen.session import configured
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
-from txnscreen.streaming.runtime import compact_when_due, start, state_on_disk, upsert_into
+from txnscreen.streaming.runtime import STATE_ON_DISK, compact_when_due, start, upsert_into
 
 FIRST_MARGIN_PERIODS = 16
 
@@ -94,7 +95,7 @@ def start_verdicts(
         .select("txn_id", "transfer.*", "call_count", "call.*")
         .drop("answered", "called_at")
     )
-    with state_on_disk(store.spark):
+    with configured(store.spark, STATE_ON_DISK):
         return start(current, store, "verdicts", upsert_into(verdicts(store)), interval)
 
 

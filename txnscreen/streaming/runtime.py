@@ -1,7 +1,6 @@
 """What the streaming jobs share: reading a folder as a stream, and starting a query on a store."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,8 @@ from txnscreen.sources.tables import SCHEMAS
 ArrivalHandler = Callable[[DataFrame, int], None]
 
 ARRIVALS_PER_COMPACTION = 100
-_STATE_ON_DISK = {
+# A query that starts under these settings keeps its state in RocksDB, and checkpoints only what changed.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -54,22 +54,6 @@ def start(
     )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside the block keep their state in RocksDB, and checkpoint only what changed."""
-    before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-    for name, value in _STATE_ON_DISK.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def compact_when_due(arrival_no: int, *tables: ParquetTable) -> None:
     """Now and then fold the small changes of many arrivals together, so that reading stays cheap."""
     if (arrival_no + 1) % ARRIVALS_PER_COMPACTION == 0:
