@@ -15,7 +15,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,7 +53,8 @@ def write_records(
     if folder.exists():
         raise FileExistsError(f"{path} already holds records")
     settings = json.dumps(read_tokenizer_file(tokenizer_path))
-    write = partial(_write_shard, folder.uri, settings, end_id, _bytes_per_id(settings, end_id))
+    per_worker = spark.sparkContext.broadcast({"settings": settings})
+    write = partial(_write_shard, folder.uri, per_worker, end_id, _bytes_per_id(settings, end_id))
     folder.create()
 
     order = "doc_id", F.xxhash64("text")
@@ -115,8 +116,16 @@ def _shard_name(shard: int) -> str:
     return f"tokens-{shard:07d}.tfrecord"
 
 
+def _worker_tokenizer(per_worker: Broadcast) -> RememberingTokenizer:
+    """A Python worker keeps a broadcast value from task to task, and with it the pieces that it has seen."""
+    kept = per_worker.value
+    if "tokenizer" not in kept:
+        kept["tokenizer"] = RememberingTokenizer(Tokenizer.from_str(kept["settings"]))
+    return kept["tokenizer"]
+
+
 def _write_shard(
-    folder_uri: str, settings: str, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, per_worker: Broadcast, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Inside a task: write one shard and yield its index rows, with `start` counted within the shard.
 
@@ -126,7 +135,7 @@ def _write_shard(
     parts = text_slices(batches)
     if (part := next(parts, None)) is None:
         return
-    task, tokenizer, framer = TaskContext.get(), RememberingTokenizer(Tokenizer.from_str(settings)), Framer()
+    task, tokenizer, framer = TaskContext.get(), _worker_tokenizer(per_worker), Framer()
     filesystem, folder = FileSystem.from_uri(folder_uri)
     shard, start, offset = task.partitionId(), 0, 0
     draft = f"{folder}/.{_shard_name(shard)}.attempt-{task.taskAttemptId()}"

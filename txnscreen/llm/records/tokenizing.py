@@ -35,7 +35,10 @@ class RememberingTokenizer:
         if len(self._pieces) > self._capacity:
             self._pieces, self._ids = self._pieces[: self._capacity // 2], self._ids[: self._capacity // 2]
         pieces = split_pieces(texts, self._special_tokens)
-        positions = pc.index_in(pieces.distinct, self._pieces).fill_null(-1).to_numpy().copy()
+        # Hashing the slice's pieces and probing with the remembered ones is faster than the reverse.
+        in_slice = pc.index_in(self._pieces, pieces.distinct).fill_null(-1).to_numpy()
+        positions = np.full(len(pieces.distinct), -1)
+        positions[in_slice[in_slice >= 0]] = np.flatnonzero(in_slice >= 0)
         is_new = positions < 0
         new = pieces.distinct.filter(is_new)
         positions[is_new] = len(self._pieces) + np.arange(len(new))
