@@ -24,51 +24,56 @@ def shortest_decimal(value: Column) -> Column:
     The digits become words of an embedding, so they must not depend on the JVM. A plain cast is right
     from 0.001 up to ten million. Beyond, it switches notation, and far beyond it may print surplus digits.
     """
-    size = F.abs(value)
-    positional = F.regexp_replace(value.cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
-    scientific = F.regexp_replace(_shortest_scientific(size), r"\.?0*e", "e")
+    size, plain = F.abs(value), value.cast("string")
+    positional = value.try_cast("decimal(38,21)").cast("string")
+    scientific = F.concat(F.when(value < 0, "-").otherwise(""), _shortest_scientific(size))
+    padded = F.when((size >= 1e-4) & (size < 1e16), positional).otherwise(scientific)
     return (
-        F.when(((size >= 1e-3) & (size < 1e7)) | (size == 0), value.cast("string"))
-        .when((size >= 1e-4) & (size < 1e16), positional)
-        .when(size < INFINITY, F.concat(F.when(value < 0, "-").otherwise(""), scientific))
-        .when(size == INFINITY, F.when(value > 0, "inf").otherwise("-inf"))
-        .otherwise("nan")
+        F.when((size >= 1e-3) & (size < 1e7), plain)
+        .when((size > 0) & (size < INFINITY), F.regexp_replace(padded, r"(\.\d+?)0*$|\.?0*(?=e)", "$1"))
+        .otherwise(F.coalesce(F.replace(F.lower(plain), F.lit("inity")), F.lit("nan")))
     )
 
 
 def _shortest_scientific(size: Column) -> Column:
-    """The first precision that reads back as `size`, as in 1.20e-05. Any up to 15 digits shows within 15."""
+    """The first precision that reads back as `size`, as in 1.20e-05. Any up to 15 digits shows within 15.
+
+    Every use of an expression is generated anew, and the JVM does not compile very long methods. So this
+    has to stay small, although few rows reach it.
+    """
 
     def with_digits(count: int) -> Column:
         return F.format_string(f"%.{count - 1}e", size)
 
     def reads_back(text: Column) -> Column:
-        return text.try_cast("double") == size
+        return text.try_cast("double").eqNullSafe(size)
 
     # The JVM rounds the last digits of some large whole numbers twice, so those are taken from a decimal.
-    high, low = (size / 2**60).cast("bigint"), (size % 2**60).cast("bigint")
-    whole = (high.cast("decimal(18)") * 2**60 + low).cast("string")
-    mantissa = F.regexp_replace(whole, r"^\d", "$0.").cast("decimal(38,35)")
-    exponent = F.concat(F.lit("e+"), F.length(whole) - 1)
-    rounded = [F.bround(mantissa, count - 1).cast("string") for count in (16, 17)]
-    exact = F.when(reads_back(F.concat(rounded[0], exponent)), rounded[0]).otherwise(rounded[1])
-
-    spelled = F.split(F.lit(" ".join(_irregular_powers_of_two())), " ")
+    whole = F.floor(size * 2.0**-60).try_cast("decimal(18)") * 2**60 + F.floor(size % 2**60)
+    printed = F.overlay(F.substring(with_digits(18), 1, 19), F.lit(""), 2, 1)
+    digits = F.when((size >= 1e16) & (size < 1e35), whole.cast("string")).otherwise(printed)
+
+    rounded_down = F.overlay(with_digits(18), F.lit(""), 18, 2)
+    first_dropped = F.when(reads_back(with_digits(16)) | reads_back(rounded_down), 17).otherwise(18)
+    kept = F.overlay(digits, F.lit("."), first_dropped, 0).try_cast("decimal(17)").cast("string")
+    longer = F.concat(F.overlay(kept, F.lit("."), 2, 0), F.substring(with_digits(17), 19, 5))
+
+    spelled = F.split(F.lit(" ".join(_irregular_texts())), " ")
     return F.coalesce(
         F.try_element_at(F.map_from_arrays(spelled.cast("array<double>"), spelled), size),
-        F.when(reads_back(with_digits(1)), with_digits(1))
-        .when(reads_back(with_digits(15)), with_digits(15))
-        .when((size >= 1e16) & (size < 1e35), F.concat(exact, exponent))
-        .when(reads_back(with_digits(16)), with_digits(16))
-        .otherwise(with_digits(17)),
+        F.when(reads_back(with_digits(15)), with_digits(15)).otherwise(longer),
     )
 
 
-def _irregular_powers_of_two() -> list[str]:
-    """Doubles lie closer together below a power of two, so its shortest text need not be the nearest."""
-    powers = (2.0**exponent for exponent in range(-1074, 1024))
-    return [
-        repr(power)
-        for power in powers
-        if power < sys.float_info.min or (float(f"{power:.15e}") != power and repr(power).find("e") == 17)
-    ]
+def _irregular_texts() -> list[str]:
+    """The few shortest texts that are not the nearest of their length, or are shorter than the JVM prints.
+
+    They belong to powers of two, below which doubles lie closer together, and to the very smallest doubles.
+    """
+    powers = [2.0**exponent for exponent in range(-1074, 1024)]
+    sizes = {
+        *(power for power in powers if float(f"{power:.15e}") != power and repr(power).find("e") == 17),
+        *(power for power in powers if power < sys.float_info.min),
+        *(float(f"{digit}e{exponent}") for digit in range(1, 10) for exponent in (-323, -322)),
+    }
+    return [repr(size) for size in sorted(sizes)]

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run repeats some hundred generated classes for every commit, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than doing without whole-stage generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line behind every column multiplies the calls to the JVM while plans are built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
