@@ -68,13 +68,16 @@ class Learner:
             return count
 
         already_seen, span = len(self._learned), max(1, (last - first + 1) * window // count)
-        while first <= last:
-            part = pending.filter(batch.between(first, first + span - 1))
+        start = first
+        while start <= last:
+            part = pending.filter(batch.between(start, start + span - 1))
+            if start > first:
+                part = self._thin_out(part, self._learned[already_seen:])
             is_first_lesson = not self._learned
-            survivors = self._go_through(self._thin_out(part, self._learned[already_seen:]))
+            survivors = self._go_through(part)
             # The very first entries usually decide most of what follows.
             growth = _MAX_SPAN_GROWTH if is_first_lesson and self._learned else window / max(survivors, 1)
-            first, span = first + span, max(1, round(span * min(growth, _MAX_SPAN_GROWTH)))
+            start, span = start + span, max(1, round(span * min(growth, _MAX_SPAN_GROWTH)))
         return count
 
     def _thin_out(self, later: DataFrame, new_entries: list[DataFrame]) -> DataFrame:
