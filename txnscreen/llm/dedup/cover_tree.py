@@ -93,19 +93,33 @@ class CoverTree:
 
     def linked_nodes(self, other: "CoverTree", threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of our and their nodes whose points all link. Each linked pair of points is in just one."""
-        pending = [(np.zeros(1, int), np.zeros(1, int))]
+        # A step is some of our nodes, some of theirs, and the matrix of those pairs that are still open.
+        pending = [(np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool))]
         while pending:
-            ours, theirs = pending.pop()
-            if len(ours) > _NODES_PER_STEP:
-                pending.append((ours[_NODES_PER_STEP:], theirs))
-                ours = ours[:_NODES_PER_STEP]
+            ours, theirs, is_open = pending.pop()
             cosines = self._points[self.centres(ours)] @ other._points[other.centres(theirs)].T
-            reach = self.radii[ours, None] + other.radii[theirs]
+            our_radii, their_radii = self.radii[ours], other.radii[theirs]
+            # Two radii add up to at most twice the larger, which rules out most pairs by a comparison.
+            near_ours = cosines >= _least_cosine(our_radii, threshold)[:, None]
+            is_open &= near_ours | (cosines >= _least_cosine(their_radii, threshold))
+            rows, columns = np.nonzero(is_open)
+
+            cosines, reach = cosines[rows, columns], our_radii[rows] + their_radii[columns]
             margin = distance_at(threshold) - distance_at(cosines)
             linked = np.where(reach == 0, cosines >= threshold, margin >= reach)
-            rows, columns = np.nonzero(linked)
-            yield ours[rows], theirs[columns]
-
-            undecided = (reach > 0) & ~linked & (margin >= -reach)
-            for row in np.flatnonzero(undecided.any(axis=1)):
-                pending.append((self.children_of(ours[[row]]), other.children_of(theirs[undecided[row]])))
+            yield ours[rows[linked]], theirs[columns[linked]]
+
+            is_open[rows, columns] = (reach > 0) & ~linked & (margin >= -reach)
+            rows = np.flatnonzero(is_open.any(axis=1))
+            children, rows = self.children_of(ours[rows]), np.repeat(rows, self._children[ours[rows], 1])
+            for start in range(0, len(rows), _NODES_PER_STEP):
+                part = slice(start, start + _NODES_PER_STEP)
+                columns = np.flatnonzero(is_open[rows[part]].any(axis=0))
+                parents = np.repeat(columns, other._children[theirs[columns], 1])
+                inherited = is_open[rows[part]].take(parents, axis=1)
+                pending.append((children[part], other.children_of(theirs[columns]), inherited))
+
+
+def _least_cosine(radii: np.ndarray, threshold: float) -> np.ndarray:
+    """Below this cosine between their centres, two nodes of at most these radii have no link."""
+    return 1 - (distance_at(threshold) + 2 * radii + SLACK) ** 2 / 2
