@@ -15,8 +15,9 @@ from txnscreen.operators.ordered import accumulate, with_position
 from txnscreen.scratch import materialize
 
 MAX_EPOCHS = 3
-# The random keys of each source are cut into 2**RANGE_BITS ranges of equal width, and so of equal load.
-RANGE_BITS = 12
+# The random keys of each source are cut into ranges of equal width, and so of equal load. With this many
+# for each shuffle partition, even a single source fills all of them evenly. The number changes no result.
+RANGES_PER_PARTITION = 8
 
 _SPACE = r"[\x20\x09-\x0D]"
 _VISIBLE = r"[^\x20\x09-\x0D]"
@@ -91,7 +92,8 @@ def plan_mix(sized: DataFrame, targets: DataFrame, keys: DataFrame | None = None
         targets: One row per source; see `with_targets`.
         keys: A stored copy of those three columns, if reading `sized` twice would be costly.
     """
-    range_of_key = F.shiftright(F.coalesce("mix_key", F.lit(0)), 64 - RANGE_BITS)
+    range_count = RANGES_PER_PARTITION * int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_of_key = F.shiftright(F.coalesce("mix_key", F.lit(0)), 64 - range_count.bit_length())
     size = F.coalesce(F.col("size").cast("long"), F.lit(0))
     slot, plan = working_name("slot"), working_name("plan")
     # Structs compare equal on null fields, so the null source needs no case of its own.
