@@ -77,6 +77,11 @@ def test_ingest_reads_each_file_once_by_its_own_header(store, tmp_path):
     assert values(store.quarantine.read(), "reason") == ["bad_amount", "bad_fields"]
 
 
+def test_ingest_without_any_file_gives_an_empty_table(store, tmp_path):
+    intake.start_ingest(store, str(tmp_path / "files")).awaitTermination()
+    assert store.transfers.read().isEmpty()
+
+
 def test_screening_decides_each_transfer_once_and_queues_the_weak(spark, store, inbox, awkward_dir):
     transfers, matcher = inbox("transfers"), catalogue_matcher(spark, awkward_dir)
 

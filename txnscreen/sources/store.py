@@ -13,6 +13,7 @@ RESULTS = f"""
     is_laundering int, entry_id string, entries_seen bigint, learned boolean
 """
 BATCH_LOG = f"{tables.BATCH_RUNS}, last_txn_id bigint, last_result_id bigint, settings string"
+INGESTED = f"{tables.TRANSFERS}, file_name string"
 REPLIES = "run_id bigint, txn_id bigint, reply string, error_text string"
 QUARANTINE = "line_id bigint, file_name string, reason string, line_text string"
 
@@ -40,7 +41,7 @@ class Store:
         self.knowledge_base = self.table("knowledge_base")
         self.replies = self.table("model_replies", columns=REPLIES)
         self.summaries = self.table("run_summaries", key=["run_id"])
-        self.transfers = self.table("transfers")
+        self.transfers = self.table("transfers", columns=INGESTED)
         self.quarantine = self.table("quarantine", columns=QUARANTINE)
         self.embeddings = self.table("transfer_embeddings")
         self.backlog = self.table("backlog")
