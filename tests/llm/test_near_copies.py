@@ -18,6 +18,7 @@ from txnscreen.llm.dedup.shingles import Weighting, learn_weighting, shingle_bag
 from txnscreen.llm.dedup.texts import NearCopySettings, drop_near_copies, find_near_copies
 from txnscreen.llm.dedup.weighted_minhash import WeightedSampler, weighted_jaccard
 from txnscreen.llm.frames import fingerprint
+from txnscreen.scratch import materialize
 
 FLAT = Weighting(5, pd.Index(np.empty(0, np.int64)), np.empty(0))
 
@@ -25,11 +26,15 @@ FLAT = Weighting(5, pd.Index(np.empty(0, np.int64)), np.empty(0))
 def plain_bags(texts, floor) -> list[dict]:
     words = [text.lower().split() for text in texts]
     counts = [Counter(tuple(row[at : at + 5]) for at in range(max(len(row) - 4, 1))) for row in words]
-    holders = Counter(shingle for bag in dict(zip(texts, counts)).values() for shingle in bag)
+    distinct = dict(zip(texts, counts)).values()
+    everywhere = Counter(shingle for bag in distinct for shingle in bag)
+    originals = [bag for bag in distinct if 2 * sum(everywhere[one] > floor for one in bag) <= len(bag)]
+    holders = Counter(shingle for bag in originals for shingle in bag)
 
     def idf(shingle):
-        scaled = (1 + math.log(len(texts) / holders[shingle])) / (1 + math.log(len(texts) / floor))
-        return scaled if holders[shingle] > floor else 1
+        if holders[shingle] <= floor:
+            return 1
+        return (1 + math.log(len(texts) / holders[shingle])) / (1 + math.log(len(texts) / floor))
 
     return [{shingle: (1 + math.log(n)) * idf(shingle) for shingle, n in bag.items()} for bag in counts]
 
@@ -59,6 +64,7 @@ def varied_texts() -> list[str]:
         *(" ".join(original.split()[:length]) for length in (190, 170, 150, 125, 60)),
         *chain,
         *(f"{boilerplate} {prose(n, 5 + n)}" for n in range(40)),
+        *(f"{prose(n, 200)} {boilerplate}" for n in range(100, 130)),
         *(prose(n % 30) for n in range(60)),
     ]
     return random.Random(0).sample(texts, len(texts))
@@ -111,6 +117,23 @@ def test_the_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
     assert placements[1] < 6 * placements[0]
 
 
+def test_near_copies_that_make_up_a_third_of_the_corpus_are_one_class(spark):
+    original = prose("original", 150)
+    copies = [original, *(edited(original, n, 2) for n in range(299))]
+    docs = docs_frame(spark, [*copies, *map(prose, range(600))])
+    found = in_id_order(find_near_copies(docs, NearCopySettings(least_common=9)), "class_id")
+    assert found == [0] * 300 + list(range(300, 900))
+
+
+def test_boilerplate_alone_makes_no_copies(spark):
+    boilerplate = prose("boilerplate", 100)
+    stubs = [f"{boilerplate} {prose(name, 10)}" for name in "ab"]
+    assert plain_similarity(*plain_bags(stubs, floor=2)) >= 0.8
+    docs = docs_frame(spark, [*stubs, *(f"{boilerplate} {prose(n)}" for n in range(200))])
+    found = in_id_order(find_near_copies(docs, NearCopySettings(least_common=9)), "class_id")
+    assert found == list(range(202))
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(104)]
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
@@ -118,6 +141,12 @@ def test_a_similarity_right_at_the_threshold_links(spark):
     assert in_id_order(find_near_copies(docs_frame(spark, texts), settings), "class_id") == [0, 0, 2]
 
 
+def test_one_of_many_repeats_of_a_row_stays_however_they_are_partitioned(spark):
+    docs = frame(spark, DOCUMENTS, [doc(None, "one text", source=f"s{n % 5}") for n in range(600)])
+    kept = [values(drop_near_copies(materialize(docs.repartition(parts))), "source") for parts in (1, 9)]
+    assert len(kept[0]) == 1 and kept[0] == kept[1]
+
+
 def test_nulls_empty_texts_and_repeated_rows(spark):
     text, long = prose(1), prose(2, 400_000)
     rows = [(5, text), (5, text), (None, text.upper()), (5, "other")]

@@ -2,8 +2,10 @@
 
 A shingle weighs (1 + ln tf) * idf, where idf grows as 1 + ln(N / df) and df counts the distinct texts that
 hold it. The idf stops growing where a shingle is no longer common, and is scaled to 1 there. So boilerplate
-counts for little, while the words that near copies share are not devalued by the copying itself. It also
-means that tasks need a table of the common shingles only, whose size does not grow with the corpus.
+counts for little, and tasks need a table of the common shingles only, which does not grow with the corpus.
+
+A text that consists mostly of common shingles is a variant of a much-copied one, and adds to no df. Otherwise
+a large group of near copies would devalue the very shingles that it shares, and fall apart for being large.
 """
 
 import math
@@ -28,6 +30,7 @@ from txnscreen.llm.text.words import (
     owners_of,
     split_on_space,
 )
+from txnscreen.scratch import materialize, scratch_scope
 
 # A shingle's hash and the position of its text in a slice share 64 bits.
 _SHINGLE_BITS = 48
@@ -97,7 +100,8 @@ def learn_weighting(texts: DataFrame, width: int, common_share: float, least_com
     """Count exactly, over all `texts`, the shingles that are in more than a share and a number of them.
 
     No shingle is shuffled for being rare. A first pass finds those that can be common: by the pigeonhole
-    principle at most 2 / `common_share` times as many as an average text has. A second pass counts these.
+    principle at most 2 / `common_share` times as many as an average text has. A second pass lists these for
+    each text. They are counted once to tell which texts are mere variants, and again without those.
 
     Args:
         texts: Rows with `text` and its fingerprint `node`.
@@ -118,21 +122,36 @@ def learn_weighting(texts: DataFrame, width: int, common_share: float, least_com
     def held(part: pa.Array) -> dict:
         bags = shingle_bags(part, width)
         found = np.flatnonzero(suspects.get_indexer(bags.shingles) >= 0)
-        return {"held": as_lists(np.searchsorted(found, bags.offsets), bags.shingles[found])}
-
-    common = (
-        with_results(texts, "held array<long>", held)
-        .filter(F.size("held") > 0)
-        .select("node", "held")
-        .dropDuplicates(["node"])
-        .select(F.explode("held").alias("shingle"))
-        .groupBy("shingle")
-        .count()
-        .filter(F.col("count") > floor)
-        .toArrow()
-    )
-    idf = (1 + np.log(total / common["count"].to_numpy())) / (1 + math.log(total / floor))
-    return Weighting(width, pd.Index(common["shingle"].to_numpy()), idf)
+        offsets = np.searchsorted(found, bags.offsets)
+        return {"held": as_lists(offsets, bags.shingles[found]), "shingles": np.diff(bags.offsets)}
+
+    with scratch_scope(texts.sparkSession):
+        holders = materialize(
+            with_results(texts, "held array<long>, shingles long", held)
+            .filter(F.size("held") > 0)
+            .select("node", "held", "shingles")
+            .dropDuplicates(["node"])
+        )
+        counts = _holder_counts(_without_variants(holders, _holder_counts(holders, floor).index), floor)
+    idf = (1 + np.log(total / counts.to_numpy())) / (1 + math.log(total / floor))
+    return Weighting(width, counts.index, idf)
+
+
+def _holder_counts(holders: DataFrame, floor: float) -> pd.Series:
+    """The number of rows for each shingle that is `held` by more than `floor` of them."""
+    counts = holders.select(F.explode("held").alias("shingle")).groupBy("shingle").count()
+    return counts.filter(F.col("count") > floor).toArrow().to_pandas().set_index("shingle")["count"]
+
+
+def _without_variants(holders: DataFrame, common: pd.Index) -> DataFrame:
+    """The rows of whose `shingles` at most half are `common`."""
+
+    def count_common(held: pa.ListArray) -> dict:
+        is_common = common.get_indexer(held.flatten().to_numpy()) >= 0
+        owners = owners_of(held.value_lengths().to_numpy())
+        return {"common": np.bincount(owners[is_common], minlength=len(held))}
+
+    return with_results(holders, "common long", count_common, F.col("held")).filter("2 * common <= shingles")
 
 
 def _excess_counts(

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscreen.llm.dedup.shingles import Weighting, learn_weighting
@@ -137,12 +137,27 @@ def _with_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     # Only rows with the keeper's text and id can be kept, so only they are numbered.
     has_keepers_text = F.nvl(found["keeper"] == found["node"], F.lit(False))
     may_stay = has_keepers_text & F.col("doc_id").eqNullSafe(found["class_id"])
-    by_content = Window.partitionBy(found["node"]).orderBy(F.xxhash64(F.struct("*").cast("string")))
     decided = rows.filter(~may_stay).withColumn("kept", found.isNull())
-    numbered = rows.filter(may_stay).withColumn("kept", F.row_number().over(by_content) == 1)
     return (
-        decided.union(numbered)
+        decided.union(_with_one_kept(rows.filter(may_stay), found["node"]))
         .withColumn("class_id", F.when(found.isNull(), F.col("doc_id")).otherwise(found["class_id"]))
         .withColumn("class_size", F.nvl(found["class_size"], F.lit(1)))
         .drop(name)
     )
+
+
+def _with_one_kept(rows: DataFrame, key: Column) -> DataFrame:
+    """Add `kept`, which holds for the row of least hash of each `key`.
+
+    Rows are ranked within their input partition first, and only the firsts meet. So no task gets all the
+    repeats of a row, however many there are.
+    """
+    share, content = working_name("share"), working_name("content")
+    is_first = F.row_number().over(Window.partitionBy(key, share).orderBy(content)) == 1
+    return (
+        rows.withColumn(content, F.xxhash64(F.struct("*").cast("string")))
+        .withColumn(share, F.spark_partition_id())
+        .withColumn(share, F.when(~is_first, F.col(share)))
+        .withColumn("kept", F.isnull(share) & is_first)
+        .drop(share, content)
+    )
