@@ -41,6 +41,12 @@ def test_notices_survive_comment_marks_case_and_a_filled_in_name(index):
     ]
 
 
+def test_reserved_rights_are_reported_alone_and_beside_a_grant(index):
+    reserved = "Copyright Example Widgets. All Rights Reserved."
+    texts = reserved, f"{reserved}\n{NOTICES['bsd-2-clause']}", "all rights of way are reserved"
+    assert labels(index, *texts) == [["all-rights-reserved"], ["all-rights-reserved", "bsd-2-clause"], []]
+
+
 def test_words_out_of_place_or_without_the_key_phrase_are_no_notice(index):
     words = NOTICES["mit"].split()
     shuffled = " ".join(random.Random(1).sample(words, len(words))) + " free of charge without restriction"

@@ -100,9 +100,12 @@ _GRANTS = (
     ),
 )
 
+# The usual way of granting nothing. Some open licences begin with it, and then get both labels.
+_RESERVATION = Template("all-rights-reserved", "All rights reserved.", ("All rights reserved",))
+
 
 def standard_templates() -> list[Template]:
-    """The grants and header notices, and for each licence a one-line statement and an SPDX tag."""
+    """The grants, the reservation and the headers, and for each licence a one-line statement and an SPDX tag."""
     gnu_headers = [
         Template(
             label,
@@ -121,4 +124,4 @@ def standard_templates() -> list[Template]:
     statements = [Template(label, f"under {title}", (title,)) for label, title in titles]
     tag_texts = {label: f"SPDX-License-Identifier: {label}" for label, _ in titles}
     tags = [Template(label, text, (text,)) for label, text in tag_texts.items()]
-    return [*_GRANTS, *gnu_headers, *statements, *tags]
+    return [*_GRANTS, _RESERVATION, *gnu_headers, *statements, *tags]
