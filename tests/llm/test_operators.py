@@ -73,7 +73,7 @@ OPERATORS = {
     "vectors": vectors.find_similar_vectors,
     "personal data": lambda docs: personal_data.find_personal_data(docs, personal_data.learn_patterns(docs)),
     "mixing": mix,
-    "quality": quality.judge_quality,
+    "quality": lambda docs: quality.judge_quality(docs, quality.fit_bands(docs)),
     "secrets": secrets.find_secrets,
 }
 

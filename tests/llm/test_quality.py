@@ -4,10 +4,10 @@ import base64
 import inspect
 import random
 
-from tests.llm.corpus import doc, docs_frame, duck_rows, in_id_order, prose, write_corpus
+from tests.llm.corpus import doc, docs_frame, duck_rows, edited, in_id_order, prose, write_corpus
 from tests.support.rows import as_dicts, assert_same_rows, stored_rows, values
 from txnscreen.llm import queries
-from txnscreen.llm.quality import REPETITION_COUNTS_SQL, judge_quality
+from txnscreen.llm.quality import REPETITION_COUNTS_SQL, QualityRules, fit_bands, judge_quality
 
 
 def noise(words: int) -> str:
@@ -64,6 +64,27 @@ def test_chunks_expose_halves_that_average_out(spark):
     assert min(row["repetitive_share"], row["incompressible_share"]) > 0.4 and not row["kept"]
 
 
+def test_fitted_bands_expose_padding_and_spare_other_scripts_and_rare_lengths(spark):
+    usual = [prose(n, 500 + n, "bb") for n in range(300)]
+    padded = " |#| ".join(prose("padded", 400, "bb").split())
+    docs = docs_frame(spark, [padded, prose("script", 500, "cc"), prose("long", 40_000, "bb"), *usual])
+    assert set(in_id_order(judge_quality(docs), "band_verdict")) == {"ok"}
+    assert in_id_order(judge_quality(docs, fit_bands(docs)), "band_verdict") == ["repetitive"] + ["ok"] * 302
+
+
+def test_a_large_group_of_copies_does_not_become_the_norm(spark):
+    dense = f"{prose('dense', 430, 'bb')} {noise(25)}"
+    copies = [dense] * 500 + [edited(dense, n, 1) for n in range(500)]
+    docs = docs_frame(spark, [*(prose(n, 550, "bb") for n in range(100)), *copies])
+    rules = fit_bands(docs)
+    assert set(in_id_order(judge_quality(docs, rules), "band_verdict")) == {"ok"}
+    assert fit_bands(docs.repartition(7)) == rules != QualityRules()
+
+
+def test_null_empty_and_grossly_repetitive_texts_fit_nothing(spark):
+    assert fit_bands(docs_frame(spark, [None, "", "a " * 500])) == QualityRules()
+
+
 def test_bands_keep_documents_that_are_labelled_good(spark, sample_dir):
     good = {row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"] == 1}
     rows = as_dicts(queries.compression_quality(spark, sample_dir).filter("NOT base_failed"))

@@ -3,9 +3,14 @@
 Prose shrinks under zstandard to a share of its size that depends on its length, since short texts give the
 compressor little to reuse. Far below that share a text repeats itself; far above it is noise or encoded
 data. Chunks are judged besides the whole, because a repetitive half and a random half average out.
+
+The stated bands are wide enough for any alphabetic prose, and so catch only gross cases. `fit_bands` raises
+their lower limits to what is usual in a corpus, which exposes text padded with separators or symbols. The
+upper limits stay: text that compresses a little worse than usual is dense, not noise.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -16,12 +21,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscreen.llm.dedup.shingles import shingle_bags
 from txnscreen.llm.text.batches import for_python, with_results
 from txnscreen.llm.text.words import Words, split_on_space
 
 _SYMBOLS = b"#*$%&|<>"
+_STEPS_PER_DOUBLING = 2
+_FAMILY_WORDS = 5
+_QUARTILE_RANGE_OF_NORMAL = 1.349
 
 # Length in bytes, then the lowest and highest ratio of compressed to raw size that prose of that length has.
+Bands = tuple[tuple[float, float, float], ...]
+
 PROSE_BANDS = (
     (64, 0.50, 1.20),
     (256, 0.36, 0.86),
@@ -76,6 +87,8 @@ class QualityRules:
         min_words: The fewest words.
         max_repeat_percent: The most words, in percent, in three-word windows that occur more than once.
         bands: Limits of the compression ratio by length, interpolated over the logarithm of the length.
+        bands_by_width: Bands that replace those for texts of so many bytes per character, rounded. Scripts
+            of different widths compress differently, so none is judged by the limits of another.
         chunk_bytes: The size of the chunks. The last one takes the remainder with it.
         max_outlying_share: The most bytes, as a share, in chunks outside their band.
         level: The zstandard level that the bands are stated for.
@@ -83,12 +96,52 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
+    bands_by_width: Mapping[int, Bands] = field(default_factory=dict)
     chunk_bytes: int = 1_024
     max_outlying_share: float = 0.35
     level: int = 3
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """How far a text may lie below the median ratio of its length.
+
+    Attributes:
+        deviations: So many standard deviations, estimated from the quartiles, which junk hardly moves,
+        least_share: and at least this share of the median, however alike the texts are.
+        stated_weight: The stated bands count as so many texts, and so prevail at lengths that few texts have.
+    """
+
+    deviations: float = 4.0
+    least_share: float = 0.08
+    stated_weight: float = 5.0
+
+
+def fit_bands(
+    docs: DataFrame, rules: QualityRules = QualityRules(), tolerance: Tolerance = Tolerance()
+) -> QualityRules:
+    """The `rules` with lower limits fitted to the ratios of all those whole texts that lie in their bands.
+
+    Texts of one length that share their least shingle count once, so that no group of exact or near copies
+    becomes the norm. Null and empty texts tell nothing, and an empty table leaves the rules as they are. Only
+    a histogram is collected, whose size does not depend on the number of texts.
+    """
+    observe = partial(_observe, replace(rules, bands_by_width={}))
+    texts = for_python(docs.select("text"))
+    histogram = (
+        with_results(texts, "width int, step int, family long, ratio double", observe)
+        .dropna(subset="ratio")
+        .groupBy("width", "step", "family")
+        .agg(F.round(F.min_by("ratio", F.xxhash64("ratio")), 3).alias("ratio"))
+        .groupBy("width", "step", "ratio")
+        .count()
+    )
+    by_width = histogram.toArrow().to_pandas().groupby("width")
+    fitted = {int(width): _narrowed(rules.bands, counts, tolerance) for width, counts in by_width}
+    return replace(rules, bands_by_width={**rules.bands_by_width, **fitted})
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the measures of each whole `text`, and whether it is `kept`.
 
@@ -105,6 +158,36 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("band_verdict") == "ok")})
 
 
+def _observe(rules: QualityRules, texts: pa.Array) -> dict:
+    raw, widths = texts.cast(pa.large_binary()).to_pylist(), _widths(texts)
+    sizes, ratios, too_low, too_high = _against_bands(raw, widths, rules)
+    bags = shingle_bags(texts, _FAMILY_WORDS)
+    return {
+        "width": widths,
+        "step": np.rint(_STEPS_PER_DOUBLING * np.log2(sizes)).astype(np.int32),
+        "family": bags.shingles[bags.offsets[:-1]],
+        "ratio": np.ma.array(ratios, mask=too_low | too_high | (sizes < rules.bands[0][0])),
+    }
+
+
+def _narrowed(stated: Bands, histogram: pd.DataFrame, tolerance: Tolerance) -> Bands:
+    """A band for each step of length that the stated bands span, from the `count` of each `ratio` there."""
+    first, last = (round(_STEPS_PER_DOUBLING * np.log2(band[0])) for band in (stated[0], stated[-1]))
+    bands = []
+    for step in range(first, last + 1):
+        length, seen = 2 ** (step / _STEPS_PER_DOUBLING), histogram[histogram["step"] == step]
+        lowest, highest = _limits(stated, length)
+        if len(seen):
+            running = seen.set_index("ratio")["count"].sort_index().cumsum()
+            texts = running.iloc[-1]
+            lower, median, upper = running.index[running.searchsorted(texts * np.array([0.25, 0.5, 0.75]))]
+            deviation = (upper - lower) / _QUARTILE_RANGE_OF_NORMAL
+            reach = max(tolerance.deviations * deviation, tolerance.least_share * median)
+            lowest += max(median - reach - lowest, 0) * texts / (texts + tolerance.stated_weight)
+        bands.append((length, float(lowest), float(highest)))
+    return tuple(bands)
+
+
 def _measure(rules: QualityRules, texts: pa.Array) -> dict:
     words, raw = split_on_space(texts), texts.cast(pa.large_binary()).to_pylist()
     word_lengths = pc.utf8_length(words.distinct).to_numpy()
@@ -114,7 +197,7 @@ def _measure(rules: QualityRules, texts: pa.Array) -> dict:
         "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in raw],
         "n_dup_lines": [_repeated_lines(text) for text in raw],
         "n_repeat_words": _words_in_repeats(words),
-        **_compression(raw, rules),
+        **_compression(raw, _widths(texts), rules),
     }
 
 
@@ -136,21 +219,34 @@ def _words_in_repeats(words: Words) -> np.ndarray:
     return np.bincount(owners[covered], minlength=len(words.counts))
 
 
-def _compression(texts: list[bytes], rules: QualityRules) -> dict:
+def _widths(texts: pa.Array) -> np.ndarray:
+    characters = np.maximum(pc.utf8_length(texts).to_numpy(), 1)
+    return np.rint(pc.binary_length(texts).to_numpy() / characters).astype(np.int32)
+
+
+def _limits(bands: Bands, sizes: np.ndarray | float) -> np.ndarray:
+    lengths, *sides = np.array(bands).T
+    return np.array([np.interp(np.log(sizes), np.log(lengths), side) for side in sides])
+
+
+def _against_bands(parts: list[bytes], widths: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, ...]:
+    """The size and the ratio of each part, and whether the ratio is too low and too high."""
     compress = zstandard.ZstdCompressor(level=rules.level).compress
-    band_lengths, lowest, highest = np.array(rules.bands).T
+    sizes = np.array([max(len(part), 1) for part in parts])
+    ratios = np.array([len(compress(part)) if part else 1 for part in parts]) / sizes
+    limits = _limits(rules.bands, sizes)
+    for width, bands in rules.bands_by_width.items():
+        limits[:, widths == width] = _limits(bands, sizes[widths == width])
+    # The frame's own bytes put the very shortest texts above any limit.
+    return sizes, ratios, ratios < limits[0], (ratios > limits[1]) & (sizes >= rules.bands[0][0])
 
-    def against_bands(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        sizes = np.array([max(len(part), 1) for part in parts])
-        ratios = np.array([len(compress(part)) if part else 1 for part in parts]) / sizes
-        low, high = (np.interp(np.log(sizes), np.log(band_lengths), limits) for limits in (lowest, highest))
-        # The frame's own bytes put the very shortest texts above any limit.
-        return sizes, ratios, ratios < low, (ratios > high) & (sizes >= band_lengths[0])
 
+def _compression(texts: list[bytes], widths: np.ndarray, rules: QualityRules) -> dict:
     chunked = [_chunks(text, rules.chunk_bytes) for text in texts]
     owners = np.repeat(np.arange(len(texts)), list(map(len, chunked)))
-    sizes, ratios, too_low, too_high = against_bands(texts)
-    chunk_sizes, _, *outlying = against_bands([chunk for chunks in chunked for chunk in chunks])
+    sizes, ratios, too_low, too_high = _against_bands(texts, widths, rules)
+    all_chunks = [chunk for chunks in chunked for chunk in chunks]
+    chunk_sizes, _, *outlying = _against_bands(all_chunks, widths[owners], rules)
     low_share, high_share = (np.bincount(owners, chunk_sizes * side, len(texts)) / sizes for side in outlying)
 
     by_chunks = low_share + high_share > rules.max_outlying_share

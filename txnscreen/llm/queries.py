@@ -126,7 +126,8 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repetition counts and compression measures of every document, and whether it is kept."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     bands = "band_verdict", "compression_ratio", "repetitive_share", "incompressible_share"
-    judged = quality.judge_quality(_texts(spark, data_dir))
+    docs = _texts(spark, data_dir)
+    judged = quality.judge_quality(docs, quality.fit_bands(docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", *bands)
 
 
