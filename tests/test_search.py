@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by_hand
 from tests.support.duck import sql_rows
-from tests.support.rows import as_dicts, assert_same_rows, frame, plan_of, stored_rows, values
+from tests.support.rows import as_dicts, assert_same_rows, call, frame, plan_of, reply, stored_rows, values
 from txnscreen.operators import approximate, matching, nearest, vector_matching
 from txnscreen.operators.vectors import usable, vector_similarities
 from txnscreen.queries import stages, vectors
@@ -62,14 +62,22 @@ def test_few_but_large_entries_are_cut_up_too(spark, monkeypatch):
     assert found.select("neighbours.document").first()[0] == ["b" * 600]
 
 
-@pytest.mark.parametrize(("matches", "seed"), [(100, 1), (100, 2), (10, 3), (10, 4)])
-def test_approximate_search_keeps_matches_that_are_rare(spark, matches, seed):
+RARE_MATCHES = [(100, 1), (100, 2), (10, 3), (10, 4)]
+
+
+def rarely_matching(matches: int, seed: int) -> list[np.ndarray]:
+    """600 entries and 20,000 points of unit length, of which about `matches` lie near an entry."""
     draw = np.random.default_rng(seed)
     entries, points = draw.normal(size=(600, 64)), draw.normal(size=(20_000, 64))
     # The last axes keep all rows away from the entries, except for a few that lie near one.
     entries[:, 48:], points[:, 48:] = 0, 4 * points[:, 48:]
     points[:matches] = entries[:matches] + 1.1 * draw.normal(size=(matches, 64))
-    entries, points = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (entries, points))
+    return [rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (entries, points)]
+
+
+@pytest.mark.parametrize(("matches", "seed"), RARE_MATCHES)
+def test_approximate_search_keeps_matches_that_are_rare(spark, matches, seed):
+    entries, points = rarely_matching(matches, seed)
 
     found = approximate.nearest_entry(
         frame(spark, "transfer_vectors", [{"txn_id": n, "embedding": list(v)} for n, v in enumerate(points)]),
@@ -81,6 +89,27 @@ def test_approximate_search_keeps_matches_that_are_rare(spark, matches, seed):
     assert found.filter("is_match").count() >= 0.95 * exact
 
 
+@pytest.mark.parametrize(("matches", "seed"), RARE_MATCHES)
+def test_similar_cases_are_found_when_few_transfers_have_one(spark, matches, seed):
+    cases, points = rarely_matching(matches, seed)
+    # Cases are transfers too, so those that resemble an earlier one would make matches common.
+    cases = cases[np.tril(cases @ cases.T, -1).max(axis=1) < 0.45]
+    encoded = [{"txn_id": n, "embedding": list(v)} for n, v in enumerate([*cases, *points])]
+
+    found = approximate.similar_cases(
+        frame(spark, "transfer_vectors", encoded),
+        frame(spark, "kb_entries", []),
+        frame(spark, "model_calls", [call(n, n, reply()) for n in range(len(cases))]),
+    )
+
+    scores = np.vstack([cases, points]) @ cases.T
+    np.fill_diagonal(scores, -1)
+    exact = {(row, case) for row, case in np.argwhere(scores >= 0.45).tolist()}
+    pairs = set(values(found, "txn_id", "case_txn_id"))
+    assert 0.7 * matches <= len(exact) <= 1.5 * matches
+    assert pairs <= exact and len(pairs) >= 0.8 * len(exact)
+
+
 def vectors_by(key, data_dir, table) -> dict:
     return {row[key]: row["embedding"] for row in by_hand.usable_vectors(stored_rows(data_dir, table), key)}
 
