@@ -9,7 +9,7 @@ import pytest
 from tests.support.faults import killed_at
 from tests.support.rows import frame, values
 from txnscreen.filesystem import Folder
-from txnscreen.scratch import materialize, scratch_scope, shared_root
+from txnscreen.scratch import materialize, scratch_scope, share, shared_root
 from txnscreen.sources.parquet_table import ParquetTable
 
 COLUMNS = "id bigint, name string"
@@ -111,6 +111,15 @@ def test_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert not inside.exists()
 
 
+def test_a_scope_frees_its_own_broadcasts_only(spark):
+    with scratch_scope(spark):
+        outer = share(spark, "outer")
+        with scratch_scope(spark):
+            inner = share(spark, "inner")
+        assert (outer._jbroadcast.isValid(), inner._jbroadcast.isValid()) == (True, False)
+    assert not outer._jbroadcast.isValid()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.operators import clustering
+from txnscreen.operators.clustering import Assignment, assign, distinct_sample, fit_sample, nearest_centres
 from txnscreen.operators.nearest import TOLERANCE
 from txnscreen.operators.vectors import matrix_similarities, to_matrix
 from txnscreen.scratch import materialize
@@ -29,7 +29,7 @@ def cluster_transfers(vectors: DataFrame, centres_dir: str, clusters: int = 8) -
 
     def place(embeddings: pa.Array) -> pa.Array:
         points = to_matrix(embeddings)
-        cluster = clustering.nearest_centres(points, dividers)[:, 0]
+        cluster = nearest_centres(points, dividers)[:, 0]
         distance_sq = ((points - centres[cluster]) ** 2).sum(axis=1)
         return pa.StructArray.from_arrays([cluster.astype(np.int32), distance_sq], ["cluster", "distance_sq"])
 
@@ -53,12 +53,12 @@ def cluster_transfers(vectors: DataFrame, centres_dir: str, clusters: int = 8) -
 
 def _fit(vectors: DataFrame, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     """The points whose nearest vectors form the clusters, and the means of those clusters."""
-    sample = clustering.distinct_sample(vectors, max(_SAMPLE_SIZE, clusters))
+    sample = distinct_sample(vectors, max(_SAMPLE_SIZE, clusters))
     if not len(sample):
         return sample, sample
-    dividers, previous, fitted = clustering.fit_sample(sample, clusters), None, None
+    dividers, previous, fitted = fit_sample(sample, clusters), None, None
     for _ in range(_MAX_PASSES):
-        assignment = clustering.assign(vectors, dividers, previous)
+        assignment = assign(vectors, dividers, previous)
         if previous is not None and assignment.moved <= _SETTLED_SHARE * assignment.sizes.sum():
             return fitted
         fitted = dividers, assignment.means
@@ -67,7 +67,7 @@ def _fit(vectors: DataFrame, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     raise RuntimeError(f"The clusters have not settled after {_MAX_PASSES} passes")
 
 
-def _refill(assignment: clustering.Assignment, sample: np.ndarray) -> np.ndarray | None:
+def _refill(assignment: Assignment, sample: np.ndarray) -> np.ndarray | None:
     """The means, with that of an empty cluster moved to the sampled vector farthest from all others.
 
     None if no cluster is empty or no vector stands apart.

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from txnscreen.operators import clustering
 from txnscreen.operators.call_log import usable_answers
+from txnscreen.operators.clustering import (
+    assign,
+    distinct_sample,
+    fit_sample,
+    nearest_centres,
+    nearest_clusters,
+)
 from txnscreen.operators.nearest import ROWS_PER_BLOCK, EntryIndex, TopK, best_of, tiles
 from txnscreen.operators.partitioning import each_of, one_of, prefilter
 from txnscreen.operators.vector_matching import VectorMatcher
 from txnscreen.operators.vectors import matrix_similarities, to_matrix, usable, vector_similarities
-from txnscreen.scratch import materialize
+from txnscreen.scratch import materialize, share
 from txnscreen.settings import MATCH_THRESHOLD
 
 MAX_ENTRIES_IN_TASK = 100_000
@@ -40,7 +46,7 @@ class CellIndex:
         self._size = entries.count()
         if self._size:
             self._centres = _fit_cells(entries, self._size)
-            cell = clustering.nearest_clusters(self._spark, self._centres)[0]
+            cell = nearest_clusters(self._spark, self._centres)[0]
             self._entries = materialize(entries.select("id", cell.alias("cell"), "embedding"))
 
     def search(self, rows: DataFrame, k: int, threshold: float, recall: float) -> DataFrame:
@@ -79,12 +85,12 @@ class CellIndex:
 
     def _search_broadcast(self, rows: DataFrame, k: int, visits: int) -> DataFrame:
         by_cell = self._entries.toArrow().sort_by([("cell", "ascending"), ("id", "ascending")])
-        shared = self._spark.sparkContext.broadcast((by_cell.combine_chunks(), self._centres))
+        shared = share(self._spark, (by_cell.combine_chunks(), self._centres))
 
         def visit_cells(vectors: pa.Array) -> pa.Array:
             entries, centres = shared.value
             points, best = to_matrix(vectors), TopK(len(vectors), k)
-            visited = clustering.nearest_centres(points, centres, visits).ravel()
+            visited = nearest_centres(points, centres, visits).ravel()
             visitors = _by_cell(visited, len(centres))
             members = _by_cell(entries["cell"].to_numpy(), len(centres))
             for cell in np.unique(visited):
@@ -103,7 +109,7 @@ class CellIndex:
                 _compare(best, points, np.arange(len(block)), shard, np.arange(len(shard)))
             return pa.table({"txn_id": block["txn_id"], "neighbours": best.neighbours(shard.select(["id"]))})
 
-        cells = clustering.nearest_clusters(self._spark, self._centres, visits)
+        cells = nearest_clusters(self._spark, self._centres, visits)
         routed = materialize(rows.select("txn_id", "embedding", cells.alias("cells")))
         visitors = routed.select("txn_id", "embedding", F.explode("cells").alias("cell"))
         blocks = _parts_per_cell(visitors, ROWS_PER_BLOCK, "blocks")
@@ -124,14 +130,12 @@ class CellIndex:
 def _fit_cells(entries: DataFrame, size: int) -> np.ndarray:
     """Centres fitted on a sample and, where that is too small for so many cells, refined on the cluster."""
     cells = min(math.isqrt(size), MAX_CELLS)
-    centres = clustering.fit_sample(
-        clustering.distinct_sample(entries, max(cells, _SAMPLE_SIZE)), cells, passes=8
-    )
+    centres = fit_sample(distinct_sample(entries, max(cells, _SAMPLE_SIZE)), cells, passes=8)
     wanted = 32 * cells
     if wanted > _SAMPLE_SIZE:
         training = materialize(entries.sample(min(1.0, 2 * wanted / size), seed=0))
         for _ in range(3):
-            centres = clustering.assign(training, centres).means
+            centres = assign(training, centres).means
     return centres
 
 

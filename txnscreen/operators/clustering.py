@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.operators.nearest import TopK, tiles
 from txnscreen.operators.vectors import matrix_similarities, to_matrix, to_vectors
+from txnscreen.scratch import share
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) ->
 
 def nearest_clusters(spark: SparkSession, centres: np.ndarray, count: int = 1) -> Column:
     """An array with the positions of the `count` centres nearest to `embedding`."""
-    shared = spark.sparkContext.broadcast(centres)
+    shared = share(spark, centres)
 
     def clusters(vectors: pa.Array) -> pa.Array:
         return to_vectors(nearest_centres(to_matrix(vectors), shared.value, count))
@@ -80,6 +81,7 @@ def assign(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None
         .agg(F.sum("col").alias("total"))
         .toArrow()
     )
+    shared.destroy()
     totals = np.zeros((len(centres), 2 + centres.shape[1]))
     totals[summed["cluster"].to_numpy(), summed["pos"].to_numpy()] = summed["total"].to_numpy()
     sizes, moved, sums = np.hsplit(totals, [1, 2])

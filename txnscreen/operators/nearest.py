@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from txnscreen.operators.partitioning import each_of, one_of
-from txnscreen.scratch import materialize
+from txnscreen.scratch import materialize, share
 
 Similarity = Callable[[Any, Any], np.ndarray]
 Prepare = Callable[[pa.Array], Any]
@@ -61,7 +61,7 @@ class EntryIndex:
         self.size, size_in_bytes = (len(collected), 0) if len(collected) else _measure(entries)
         self._shards = math.ceil(max(1, self.size / max_entries, size_in_bytes / MAX_BYTES_IN_TASK))
         if self._shards == 1:
-            self._broadcast = entries.sparkSession.sparkContext.broadcast(_in_tie_order(collected))
+            self._broadcast = share(entries.sparkSession, _in_tie_order(collected))
 
     def search(self, rows: DataFrame, query: Column, k: int = 1, as_of: Column | None = None) -> DataFrame:
         """Add `neighbours`, the `k` most similar visible entries from best to worst, and `visible_entries`.

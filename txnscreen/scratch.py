@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.filesystem import Folder
@@ -55,19 +57,34 @@ def session_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-_scope: ContextVar[_ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+class _Scope(NamedTuple):
+    folder: _ScratchFolder
+    broadcasts: list[Broadcast]
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what `materialize` writes inside the block once it ends, so that long jobs leave nothing."""
-    folder = _ScratchFolder(spark)
-    token = _scope.set(folder)
+    """Free what `materialize` and `share` make inside the block once it ends, so long jobs leave nothing."""
+    scope = _Scope(_ScratchFolder(spark), [])
+    token = _scope.set(scope)
     try:
         yield
     finally:
         _scope.reset(token)
-        folder.remove()
+        for broadcast in scope.broadcasts:
+            broadcast.destroy()
+        scope.folder.remove()
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a `value` of bounded size, until the enclosing `scratch_scope` or the application ends."""
+    broadcast = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.broadcasts.append(broadcast)
+    return broadcast
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,7 +95,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     scope = _scope.get()
-    folder = scope or _ScratchFolder(spark)
+    folder = scope.folder if scope else _ScratchFolder(spark)
     path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
     if scope is None:
