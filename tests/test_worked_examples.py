@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support.rows import at, call, reply, transfer, typology, values, write_folder
-from txnscreen.queries import patterns, reports, studies
+from txnscreen.queries import patterns, reports, studies, upkeep
 
 
 @pytest.fixture
@@ -157,3 +157,18 @@ def test_agreement_rises_where_the_threshold_leaves_out_the_wrong_match(run):
         ],
     )
     assert agreement == [(5, 2, 1, 1, 50), (10, 1, 1, 0, 100)]
+
+
+@pytest.mark.parametrize(
+    ("sources_by_id", "new_id"),
+    [
+        ({}, "llm_discovered_001"),
+        ({"llm_discovered_0041": None, "other": "llm_discovered"}, "llm_discovered_042"),
+        (dict.fromkeys(["llm_discovered_1", "b", "c"], "llm_discovered"), "llm_discovered_004"),
+        (dict.fromkeys(["llm_discovered_7x", "llm_discovered_8\n", "llm_discovered_٩"]), "llm_discovered_001"),
+    ],
+)
+def test_new_entries_are_numbered_above_the_count_and_every_number_in_use(run, sources_by_id, new_id):
+    stored = [entry(name, "Stack", 1.0, entry_source=source) for name, source in sources_by_id.items()]
+    tables = {"kb_entries": stored, "transfers": [transfer(1)], "model_calls": [call(1, 1, reply())]}
+    assert [row[0] for row in run(upkeep.append_learned_entries, **tables)] == [new_id]

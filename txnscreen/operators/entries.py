@@ -9,6 +9,7 @@ from txnscreen.operators.encoders import Encoder
 # The entry_source of an entry learned from a model answer, and the format of its entry_id.
 LEARNED_SOURCE = "llm_discovered"
 LEARNED_ID_FORMAT = "llm_discovered_%03d"
+_LEARNED_ID_PATTERN = r"\Allm_discovered_([0-9]+)\z"
 
 # Where an entry came from. All are null for a catalogue entry.
 _ORIGIN_TYPES = {
@@ -26,6 +27,17 @@ def is_learned() -> Column:
     return F.col("entry_source").eqNullSafe(LEARNED_SOURCE)
 
 
+def last_learned_number(among: Column | None = None) -> Column:
+    """An aggregate: the number after which new entries can be numbered without repeating an id.
+
+    That is the count of learned entries or the highest number in an id, whichever is larger, since imported
+    and withdrawn entries leave gaps. A number beyond 64 bits cannot be reached, and is ignored.
+    """
+    among = F.lit(True) if among is None else among
+    number = F.regexp_extract("entry_id", _LEARNED_ID_PATTERN, 1).try_cast("bigint")
+    return F.greatest(F.count_if(among & is_learned()), F.max(F.when(among, number)))
+
+
 def learned_document() -> Column:
     """The document that an answer teaches: the model's reasoning, with the transfer as its indicators."""
     return entry_document("llm_reasoning", "transaction_text")

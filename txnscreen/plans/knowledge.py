@@ -39,7 +39,7 @@ def learn_from_call_log(
     A transfer that already taught an entry is skipped, so starting the job again adds nothing twice.
     """
     stored = store.knowledge_base.read()
-    learned_before, encoders = stored.agg(F.count_if(entries.is_learned()), F.collect_set("encoder")).first()
+    learned_before, encoders = stored.agg(entries.last_learned_number(), F.collect_set("encoder")).first()
     check_encoder(encoders, encoder)
     answers = first_calls(usable_answers(model_calls), "call_id", "typology", "risk_level", "llm_reasoning")
     lessons = (

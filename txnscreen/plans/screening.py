@@ -11,7 +11,7 @@ from txnscreen.operators.batching import Batches, at_least_first
 from txnscreen.operators.cascade import Cascade
 from txnscreen.operators.counters import BATCH_COUNTERS, batch_counters, run_totals
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
-from txnscreen.operators.entries import is_learned
+from txnscreen.operators.entries import last_learned_number
 from txnscreen.operators.matching import describe_undecided
 from txnscreen.operators.models import Model, StoredReplies
 from txnscreen.plans.knowledge import check_encoder
@@ -145,7 +145,7 @@ class ScreeningRun:
         stored = self.store.knowledge_base.read()
         ahead_of_log = self._is_own() & _after("learned_from", last.last_txn_id)
         learned_before, stored_until, encoders = stored.agg(
-            F.count_if(is_learned() & ~ahead_of_log),
+            last_learned_number(among=~ahead_of_log),
             F.max(F.when(ahead_of_log, F.col("learned_from"))),
             F.collect_set("encoder"),
         ).first()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.operators.batching import assign_batches
 from txnscreen.operators.cascade import Cascade
-from txnscreen.operators.entries import is_learned
+from txnscreen.operators.entries import last_learned_number
 from txnscreen.operators.models import Model, StoredReplies
 from txnscreen.operators.vectors import DELIVERED_VECTORS, DIMENSIONS, encoded_transfers, usable
 from txnscreen.plans.knowledge import check_encoder
@@ -28,7 +28,7 @@ def screen_vectors(
     """
     run_id = latest_run_id(store) + 1
     stored = store.knowledge_base.read()
-    learned_before, encoders = stored.agg(F.count_if(is_learned()), F.collect_set("encoder")).first()
+    learned_before, encoders = stored.agg(last_learned_number(), F.collect_set("encoder")).first()
     check_encoder(encoders, DELIVERED_VECTORS)
 
     rows = assign_batches(encoded_transfers(transfer_vectors, dimensions), settings.batch_size)
