@@ -170,14 +170,14 @@ class WordScreening:
         scores = [self.similarity(point, entry["point"]) for entry in entries]
         best = max(scores, default=-math.inf)
         accepted = best >= self.settings.threshold - 1e-12
-        nearest = next(
-            (entry for entry, score in zip(entries, scores) if accepted and score >= best - 1e-12), {}
-        )
+        nearest = next((entry for entry, score in zip(entries, scores) if score >= best - 1e-12), {})
+        deciding = nearest if accepted else {}
         return {
             "detection_status": "RAG_MATCH" if accepted else "LLM_ESCALATION",
-            "decided_by": nearest.get("entry_id"),
-            "typology": nearest.get("typology"),
-            "risk_level": nearest.get("risk_level"),
+            "nearest": nearest,
+            "decided_by": deciding.get("entry_id"),
+            "typology": deciding.get("typology"),
+            "risk_level": deciding.get("risk_level"),
             "similarity": round(float(best), self.decimals) if scores else None,
             "rule_triggered": None,
             "escalated_to_llm": int(not accepted),

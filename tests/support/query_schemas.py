@@ -29,6 +29,10 @@ QUERY_SCHEMAS = {
         log_id bigint, run_timestamp timestamp_ntz, transfers_so_far bigint, calls_so_far bigint,
         cost_so_far double, savings_so_far double, savings_pct double
     """,
+    "decision_evidence": """
+        txn_id bigint, detection_status string, typology string, rule_triggered string,
+        transaction_text string, entry_id string, matched_doc string, learned_from bigint, raw_response string
+    """,
     "detection_quality": """
         route string, transfer_count bigint, labelled bigint, laundering bigint, hit_rate double,
         recall_share double
@@ -166,6 +170,10 @@ QUERY_SCHEMAS = {
     "resent_transfers": "txn_id bigint, original_txn_id bigint, copies bigint",
     "reset_store": "store_name string, rows_before bigint, rows_after bigint",
     "resolution_split": "run_id bigint, route string, result_count bigint, pct double",
+    "retract_entries": """
+        txn_id bigint, withdrawn_entry_id string, reason string, entry_id string, similarity double,
+        detection_status string, typology string, risk_level string
+    """,
     "retry_failed_calls": """
         result_id bigint, txn_id bigint, repaired boolean, call_id bigint, detection_status string,
         typology string, risk_level string, llm_reasoning string
@@ -211,6 +219,9 @@ QUERY_SCHEMAS = {
     "screening_summary": """
         total bigint, rag_matches bigint, llm_analyzed bigint, clean bigint, high_risk bigint
     """,
+    "selection_reasoning": """
+        filter_id bigint, result_id bigint, txn_id bigint, detection_status string, reasoning string
+    """,
     "similar_cases_approx": "txn_id bigint, match_rank int, case_txn_id bigint, similarity double",
     "similarity_quantiles_approx": """
         detection_status string, quantile_pct int, result_count bigint, similarity double
@@ -237,6 +248,10 @@ QUERY_SCHEMAS = {
     """,
     "transfer_text": "txn_id bigint, transaction_text string",
     "typology_counts": "typology string, result_count bigint, list_order int",
+    "typology_watchlist": """
+        bank string, account string, finding_count bigint, typology_names array<string>, risk_level string,
+        rule_flagged boolean
+    """,
     "vector_learning": """
         txn_id bigint, batch_number bigint, detection_status string, typology string, similarity double,
         learned boolean

@@ -119,3 +119,22 @@ def test_sender_estimates_lie_within_five_percent(spark, data_dir):
     assert [row[:3] for row in estimates] == sorted((*key, len(alerts)) for key, alerts in senders.items())
     for name, label, _, estimate in estimates:
         assert estimate == pytest.approx(len(set(senders[name, label])), rel=0.05, abs=2)
+
+
+def test_reasoning_is_listed_under_every_selection_that_shows_it(spark, tmp_path):
+    # The reasoning is made up for the test.
+    decided = [("High", 1, " "), (None, 1, ""), ("Low", 0, "Matched.")]
+    results = [
+        {"result_id": number, "risk_level": level, "escalated_to_llm": escalated, "llm_reasoning": text}
+        for number, (level, escalated, text) in enumerate(decided)
+    ]
+    chosen = [[], ["High", "High", None], [None], ["Low"]]
+    selections = [{"filter_id": number, "risk_levels": levels} for number, levels in enumerate(chosen)]
+    tables = frame(spark, "transaction_results", results), frame(spark, "explorer_filters", selections)
+
+    reasoning = publish.publish_reasoning(*tables, str(tmp_path))
+
+    listed = values(reasoning, "filter_id", "result_id", "reasoning")
+    assert listed == [(0, 0, " "), (0, 1, "No reasoning recorded."), (1, 0, " ")]
+    without = ParquetTable(spark, f"{tmp_path}/selections_without_escalations").read()
+    assert values(without, "filter_id") == [2, 3]

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support.rows import at, call, reply, transfer, typology, values, write_folder
+from tests.support.rows import at, call, direction, entry, reply, transfer, typology, values, write_folder
 from txnscreen.queries import patterns, reports, studies, upkeep
 
 
@@ -19,16 +19,6 @@ def run(spark, tmp_path):
     return rows_of
 
 
-def direction(cosine: float) -> list[float]:
-    """A unit vector with the given cosine to the first axis."""
-    return [cosine, (1 - cosine**2) ** 0.5, *[0.0] * 62]
-
-
-def entry(entry_id, name, cosine, **others) -> dict:
-    described = {"document": entry_id, "typology": name, "risk_level": "High"}
-    return {"entry_id": entry_id, **described, "embedding": direction(cosine), **others}
-
-
 def test_fan_in_needs_five_senders_in_less_than_a_day(run):
     moments = {"R": [0, 1, 2, 3, 23.5], "LATE": [0, 1, 2, 3, 24]}
     paid = [(f"{n % 2}/S{n}", f"9/{to}", hours) for to in moments for n, hours in enumerate(moments[to])]
@@ -165,7 +155,7 @@ def test_agreement_rises_where_the_threshold_leaves_out_the_wrong_match(run):
         ({}, "llm_discovered_001"),
         ({"llm_discovered_0041": None, "other": "llm_discovered"}, "llm_discovered_042"),
         (dict.fromkeys(["llm_discovered_1", "b", "c"], "llm_discovered"), "llm_discovered_004"),
-        (dict.fromkeys(["llm_discovered_7x", "llm_discovered_8\n", "llm_discovered_٩"]), "llm_discovered_001"),
+        (dict.fromkeys(f"llm_discovered_{end}" for end in ("7x", "8\n", "٩")), "llm_discovered_001"),
     ],
 )
 def test_new_entries_are_numbered_above_the_count_and_every_number_in_use(run, sources_by_id, new_id):

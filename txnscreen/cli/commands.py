@@ -1,5 +1,6 @@
 """The subcommands. Each takes the session and the options given, and returns the rows to show."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
@@ -9,10 +10,11 @@ from txnscreen.cli import options
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
 from txnscreen.operators.models import LiveModel, Model, RecordedModel
 from txnscreen.operators.sentence_encoder import SentenceEncoder
-from txnscreen.plans import knowledge, maintenance
+from txnscreen.plans import knowledge, maintenance, retraction
 from txnscreen.plans.embedding import embed_transfers
 from txnscreen.plans.ingest import ingest_folder, screen_folder
 from txnscreen.plans.screening import ScreeningRun, latest_run_id, next_batch_number
+from txnscreen.plans.watchlist import build_watchlist
 from txnscreen.queries.index import all_queries
 from txnscreen.reports import explorer, publish
 from txnscreen.reports.performance import Pricing, reconcile
@@ -25,6 +27,8 @@ from txnscreen.sources.store import Store
 from txnscreen.streaming import intake
 from txnscreen.streaming.runtime import watch
 
+logger = logging.getLogger(__name__)
+
 Job = Callable[[SparkSession, Namespace], DataFrame]
 OptionGroup = Callable[[ArgumentParser], None]
 
@@ -109,10 +113,14 @@ def explore(spark: SparkSession, given: Namespace) -> DataFrame:
     results = store.results.read()
     if given.result_id is not None:
         results = results.filter(results.result_id == given.result_id)
+    selected = results.filter(selection.condition())
     if given.reasoning:
-        return explorer.escalated_reasoning(results.filter(selection.condition()))
+        reasoning = explorer.escalated_reasoning(selected)
+        if reasoning.isEmpty():
+            logger.info("There is no escalated decision in this selection")
+        return reasoning
     if given.evidence:
-        return explorer.evidence(results.filter(selection.condition()), store.knowledge_base.read())
+        return explorer.evidence(selected, store.entries_ever_held(), store.replies.read())
     return explorer.explore(results, selection)
 
 
@@ -145,6 +153,20 @@ def learn(spark: SparkSession, given: Namespace) -> DataFrame:
     return store.knowledge_base.read().groupBy("entry_source").count()
 
 
+@_command(options.store, options.catalogue, options.encoder, options.threshold)
+def retract(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Withdraw learned entries with a made-up typology or risk level, and correct what they decided."""
+    store, typologies = Store(spark, given.store), _typologies(spark, given)
+    return retraction.retract_by_description(store, typologies, _encoder(given), given.threshold)
+
+
+@_command(options.store, options.transfers, options.catalogue)
+def watchlist(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Search the transfers for all typologies, and store the findings and the accounts that they name."""
+    store = Store(spark, given.store)
+    return build_watchlist(store, _transfers(store, given), _typologies(spark, given))
+
+
 @_command(options.store, options.transfers, options.encoder)
 def embed(spark: SparkSession, given: Namespace) -> DataFrame:
     """Store the embedding of every transfer's description."""

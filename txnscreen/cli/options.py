@@ -100,7 +100,7 @@ def selection(parser: ArgumentParser) -> None:
     parser.add_argument("--result-id", type=int, help="only this decision")
     view = parser.add_mutually_exclusive_group()
     view.add_argument("--reasoning", action="store_true", help="show the model's reasoning")
-    view.add_argument("--evidence", action="store_true", help="show the texts that were compared")
+    view.add_argument("--evidence", action="store_true", help="show the texts compared, and the reply")
 
 
 def query(parser: ArgumentParser) -> None:

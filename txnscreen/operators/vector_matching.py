@@ -37,7 +37,11 @@ class VectorMatcher:
 
     def match(self, encoded: DataFrame) -> DataFrame:
         """txn_id and `match`: the nearest entry with its typology, risk level and unrounded similarity."""
-        return self._search(encoded, "typology", "risk_level").select("txn_id", "match")
+        return self.with_match(encoded).select("txn_id", "match")
+
+    def with_match(self, encoded: DataFrame) -> DataFrame:
+        """The transfers with all their columns, and `match`."""
+        return self._search(encoded, "typology", "risk_level").select(*encoded.columns, "match")
 
     def top_entries(self, encoded: DataFrame, k: int) -> DataFrame:
         """Each transfer's `k` nearest entries with their rank and similarity, however low that is."""

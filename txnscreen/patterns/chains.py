@@ -15,10 +15,34 @@ from txnscreen.patterns.onward import DEFAULT_SEARCH, OnwardSearch
 from txnscreen.patterns.payments import account_columns
 from txnscreen.scratch import materialize
 
+MIN_STACK_HOPS = 3
+
 
 def money_cycles(transfers: DataFrame, search: OnwardSearch = DEFAULT_SEARCH) -> DataFrame:
     """Every transfer whose money is passed on until it is back with its sender, and the closing one."""
-    return _returns(_traced_links(transfers, search)).select(
+    return _cycles(_returns(_traced_links(transfers, search)))
+
+
+def stack_chains(
+    transfers: DataFrame, min_hops: int = MIN_STACK_HOPS, search: OnwardSearch = DEFAULT_SEARCH
+) -> DataFrame:
+    """Whole chains of at least `min_hops` transfers whose money never returns to the first sender."""
+    links = _traced_links(transfers, search)
+    heads = _heads(links, min_hops)
+    return _stacks(links, heads, _returns(links, starts=heads))
+
+
+def stacks_and_cycles(
+    transfers: DataFrame, min_hops: int = MIN_STACK_HOPS, search: OnwardSearch = DEFAULT_SEARCH
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `stack_chains` and `money_cycles`, for the price of following the money once."""
+    links = _traced_links(transfers, search)
+    returns = materialize(_returns(links))
+    return _stacks(links, _heads(links, min_hops), returns), _cycles(returns)
+
+
+def _cycles(returns: DataFrame) -> DataFrame:
+    return returns.select(
         F.col("txn_id").alias("first_txn_id"),
         *account_columns("payment.sender", "from_"),
         F.col("closing.txn_id").alias("closing_txn_id"),
@@ -28,13 +52,14 @@ def money_cycles(transfers: DataFrame, search: OnwardSearch = DEFAULT_SEARCH) ->
     )
 
 
-def stack_chains(transfers: DataFrame, min_hops: int = 3, search: OnwardSearch = DEFAULT_SEARCH) -> DataFrame:
-    """Whole chains of at least `min_hops` transfers whose money never returns to the first sender."""
-    links = _traced_links(transfers, search)
-    chains = links.filter(F.col("is_head") & (F.col("distance") + 1 >= min_hops))
+def _heads(links: DataFrame, min_hops: int) -> DataFrame:
+    return links.filter(F.col("is_head") & (F.col("distance") + 1 >= min_hops))
+
+
+def _stacks(links: DataFrame, heads: DataFrame, returns: DataFrame) -> DataFrame:
     ends = links.filter(F.col("distance") == 1).select("target", F.col("onward").alias("last")).distinct()
     return (
-        chains.join(_returns(links, starts=chains).select("txn_id"), "txn_id", "left_anti")
+        heads.join(returns.select("txn_id"), "txn_id", "left_anti")
         .join(ends, "target")
         .select(
             F.col("txn_id").alias("first_txn_id"),

@@ -15,6 +15,8 @@ from txnscreen.sources.store import Store
 def load_catalogue(store: Store, typologies: DataFrame, encoder: Encoder = WORD_COUNTS) -> None:
     """Replace the knowledge base, or create it, with one freshly embedded entry per typology."""
     store.knowledge_base.replace(entries.catalogue_entries(typologies, encoder))
+    if store.withdrawn_entries.exists():
+        store.withdrawn_entries.clear()
 
 
 def import_entries(store: Store, kb_entries: DataFrame, encoder: Encoder = WORD_COUNTS) -> None:
@@ -36,9 +38,10 @@ def learn_from_call_log(
 ) -> None:
     """Append an entry for each transfer's first usable logged answer, numbered in the order of the calls.
 
-    A transfer that already taught an entry is skipped, so starting the job again adds nothing twice.
+    A transfer that already taught an entry is skipped, so starting the job again adds nothing twice, and
+    brings back nothing that was withdrawn.
     """
-    stored = store.knowledge_base.read()
+    stored = store.entries_ever_held()
     learned_before, encoders = stored.agg(entries.last_learned_number(), F.collect_set("encoder")).first()
     check_encoder(encoders, encoder)
     answers = first_calls(usable_answers(model_calls), "call_id", "typology", "risk_level", "llm_reasoning")

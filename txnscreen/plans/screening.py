@@ -144,7 +144,7 @@ class ScreeningRun:
         """Run the cascade from the knowledge base as it stood after `last`, and store what it learns."""
         stored = self.store.knowledge_base.read()
         ahead_of_log = self._is_own() & _after("learned_from", last.last_txn_id)
-        learned_before, stored_until, encoders = stored.agg(
+        learned_before, stored_until, encoders = self.store.entries_ever_held().agg(
             last_learned_number(among=~ahead_of_log),
             F.max(F.when(ahead_of_log, F.col("learned_from"))),
             F.collect_set("encoder"),

@@ -27,8 +27,8 @@ def screen_vectors(
     if there is one, goes into prompts and learned documents.
     """
     run_id = latest_run_id(store) + 1
-    stored = store.knowledge_base.read()
-    learned_before, encoders = stored.agg(last_learned_number(), F.collect_set("encoder")).first()
+    stored, ever_held = store.knowledge_base.read(), store.entries_ever_held()
+    learned_before, encoders = ever_held.agg(last_learned_number(), F.collect_set("encoder")).first()
     check_encoder(encoders, DELIVERED_VECTORS)
 
     rows = assign_batches(encoded_transfers(transfer_vectors, dimensions), settings.batch_size)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.patterns import chains, fans, loops, networks, onward, pooling, structuring
+from txnscreen.plans.watchlist import build_watchlist
+from txnscreen.queries.workspace import empty_store
 from txnscreen.sources.tables import read_table
 
 
@@ -54,3 +56,9 @@ def money_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rapid_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical amounts that came back to their sender within a day."""
     return loops.rapid_cycles(read_table(spark, data_dir, "transfers"))
+
+
+def typology_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that any of the eight typologies names, marking those that the rules flag too."""
+    transfers = read_table(spark, data_dir, "transfers")
+    return build_watchlist(empty_store(spark), transfers, read_table(spark, data_dir, "typologies"))

@@ -80,6 +80,12 @@ def escalated_reasoning(spark: SparkSession, data_dir: str) -> DataFrame:
     return explorer.escalated_reasoning(_results(spark, data_dir))
 
 
+def selection_reasoning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The escalated decisions of each saved selection with their reasoning, read from a report folder."""
+    selections = read_table(spark, data_dir, "explorer_filters")
+    return publish.publish_reasoning(_results(spark, data_dir), selections, fresh_path(spark, "report"))
+
+
 def performance_report(spark: SparkSession, data_dir: str, pricing: Pricing = DEFAULT_PRICING) -> DataFrame:
     """Write the performance tables to a report folder, and return growth, model share and savings."""
     return publish.publish_performance(_batch_log(spark, data_dir), fresh_path(spark, "report"), pricing)

@@ -10,6 +10,7 @@ from txnscreen.plans.knowledge import import_entries
 from txnscreen.plans.screening import ScreeningRun, next_batch_number
 from txnscreen.plans.vector_screening import screen_vectors
 from txnscreen.queries.workspace import catalogue_store, empty_store, recorded_model
+from txnscreen.reports.explorer import evidence
 from txnscreen.settings import DEFAULT_SETTINGS, Learning, ScreeningSettings
 from txnscreen.sources.tables import read_table
 
@@ -85,6 +86,13 @@ def knowledge_base_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("entry_id", "document", "typology", "risk_level", "entry_source", "learned_from")
 
 
+def decision_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decision of a self-learning run with the description, document and reply in its store."""
+    run = _finished_run(spark, data_dir)
+    shown = evidence(run.decisions(), run.store.entries_ever_held(), run.store.replies.read())
+    return shown.drop("result_id", "similarity")
+
+
 def rerun_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of two runs over the same input, the second starting from what the first learned."""
     store = _finished_run(spark, data_dir).store

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscreen.functions.decisions import DECISION_COLUMNS
-from txnscreen.plans import knowledge, maintenance
+from txnscreen.operators.vectors import DELIVERED_VECTORS
+from txnscreen.plans import knowledge, maintenance, retraction
 from txnscreen.queries.screening import screen_frozen
 from txnscreen.queries.workspace import empty_store, results_store, stored_matcher
 from txnscreen.reports.accounts import current_decisions
@@ -32,6 +33,15 @@ def append_learned_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("entry_id", "call_id", F.col("learned_from").alias("txn_id"), *_ENTRY_CONTENT)
 
 
+def retract_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New decisions for the encoded transfers whose entry is withdrawn for its typology or risk level."""
+    store = empty_store(spark)
+    knowledge.import_entries(store, read_table(spark, data_dir, "kb_entries"), DELIVERED_VECTORS)
+    return retraction.retract_by_vectors(
+        store, read_table(spark, data_dir, "typologies"), read_table(spark, data_dir, "transfer_vectors")
+    )
+
+
 def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a store with the folder's history, before and after its reset."""
     store = results_store(spark, data_dir)

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.functions.decisions import is_escalated
+from txnscreen.functions.decisions import is_escalated, was_called
 from txnscreen.functions.descriptions import transaction_text
+from txnscreen.functions.strings import strip
 from txnscreen.operators.ordered import with_position
+from txnscreen.scratch import materialize
 
 # The columns that the explorer shows, in order.
 DISPLAY_COLUMNS = (
@@ -60,26 +62,54 @@ def explore(results: DataFrame, selection: Selection) -> DataFrame:
 def escalated_reasoning(results: DataFrame, result_id: int | None = None) -> DataFrame:
     """The model's reasoning for all escalated decisions, or for the one with `result_id`."""
     wanted = is_escalated() if result_id is None else is_escalated() & (F.col("result_id") == result_id)
+    return results.filter(wanted).select(*_reasoning_columns())
+
+
+def selection_reasoning(results: DataFrame, selections: DataFrame) -> DataFrame:
+    """The model's reasoning for each escalated decision, under every saved selection that shows it.
+
+    Selections meet only the distinct combinations of facet values. The decisions then look up their own
+    combination in that stored table, so no reasoning is copied for a selection that does not show it.
+    """
+    escalated = results.filter(is_escalated()).withColumn("facets", F.struct(*FACETS))
+    offered = _with_fitting_combinations(escalated.select("facets", *FACETS).distinct())
+    shown_by = offered.join(_named_combinations(selections), "combination").select("facets", "filter_id")
+    return escalated.join(materialize(shown_by), "facets").select("filter_id", *_reasoning_columns())
+
+
+def _reasoning_columns() -> list[Column | str]:
     reasoning = F.when(F.col("llm_reasoning") != "", F.col("llm_reasoning")).otherwise(NO_REASONING)
-    return results.filter(wanted).select(
-        "result_id", "txn_id", "detection_status", reasoning.alias("reasoning")
-    )
+    return ["result_id", "txn_id", "detection_status", reasoning.alias("reasoning")]
 
 
-def evidence(results: DataFrame, knowledge_base: DataFrame) -> DataFrame:
-    """What each decision rests on: the transfer's description and the nearest entry's document.
+def evidence(results: DataFrame, entries: DataFrame, replies: DataFrame) -> DataFrame:
+    """What each stored decision rests on. Nothing is matched or asked again.
 
-    The entry is named even where it was too far to decide. A decision by a rule has an empty document.
+    `transaction_text` describes the transfer. `entry_id`, `matched_doc` and `learned_from` are those of the
+    entry that was nearest at the transfer's turn, even if too far to decide; a decision by a rule has no
+    entry and an empty document. `raw_response` is the reply that the run used without its outer white space,
+    empty if the call failed, and null if there was no call.
     """
+    # Calls are few, so only their decisions are shuffled to meet the replies.
+    called = was_called().eqNullSafe(True)
+    raw_response = F.nvl(strip(F.col("reply")), F.lit("")).alias("raw_response")
+    responses = replies.select("run_id", "txn_id", raw_response)
+    answered = results.filter(called).join(responses, ["run_id", "txn_id"], "left")
+    decisions = answered.unionByName(results.filter(~called), allowMissingColumns=True)
+
     matched_doc = F.when(F.col("rule_triggered").isNotNull(), "").otherwise(F.col("document"))
-    return results.join(knowledge_base.select("entry_id", "document"), "entry_id", "left").select(
+    return decisions.join(entries.select("entry_id", "document", "learned_from"), "entry_id", "left").select(
         "result_id",
+        "txn_id",
         "detection_status",
+        "typology",
         "rule_triggered",
+        transaction_text().alias("transaction_text"),
         "entry_id",
         "similarity",
-        transaction_text().alias("transaction_text"),
         matched_doc.alias("matched_doc"),
+        "learned_from",
+        "raw_response",
     )
 
 
@@ -100,16 +130,8 @@ def selection_counts(results: DataFrame, selections: DataFrame) -> DataFrame:
         F.count("*").alias("shown"), F.count_if(is_escalated()).alias("shown_escalated")
     )
     sums = [F.sum(name).alias(name) for name in ("shown", "shown_escalated")]
-    anything = F.array(F.lit(None).cast("string"))
-    offered, named = exact, selections
-    for column, list_name in FACETS.items():
-        offered = offered.withColumn(column, F.explode(F.array_union(F.array(column), anything)))
-        chosen = F.when(F.size(list_name) > 0, F.array_except(list_name, anything)).otherwise(anything)
-        named = named.withColumn(column, F.explode(chosen))
-
-    combination = F.struct(*FACETS).alias("combination")
-    per_combination = offered.groupBy(combination).agg(*sums)
-    counts = named.select("filter_id", combination).join(per_combination, "combination")
+    per_combination = _with_fitting_combinations(exact).groupBy("combination").agg(*sums)
+    counts = _named_combinations(selections).join(per_combination, "combination")
     return (
         selections.join(counts.groupBy("filter_id").agg(*sums), "filter_id", "left")
         .fillna(0, ["shown", "shown_escalated"])
@@ -120,3 +142,23 @@ def selection_counts(results: DataFrame, selections: DataFrame) -> DataFrame:
             results.agg(F.count("*")).scalar().alias("total"),
         )
     )
+
+
+def _any_value() -> Column:
+    return F.array(F.lit(None).cast("string"))
+
+
+def _with_fitting_combinations(rows: DataFrame) -> DataFrame:
+    """Each row once per `combination` that it fits: every facet has the row's value, or null for "any"."""
+    for column in FACETS:
+        rows = rows.withColumn(column, F.explode(F.array_union(F.array(column), _any_value())))
+    return rows.withColumn("combination", F.struct(*FACETS))
+
+
+def _named_combinations(selections: DataFrame) -> DataFrame:
+    """filter_id and each `combination` that a selection names. No decision fits two of one selection."""
+    for column, list_name in FACETS.items():
+        listed = F.array_except(list_name, _any_value())
+        chosen = F.when(F.size(list_name) > 0, listed).otherwise(_any_value())
+        selections = selections.withColumn(column, F.explode(chosen))
+    return selections.select("filter_id", F.struct(*FACETS).alias("combination"))

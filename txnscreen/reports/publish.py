@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from txnscreen.reports import overview, performance
+from txnscreen.reports import explorer, overview, performance
 from txnscreen.sources.parquet_table import publish
 
 
@@ -20,3 +20,11 @@ def publish_performance(
     """Write the trend per batch and the totals, and return the totals."""
     publish(performance.batch_trend(batch_log, pricing), f"{report_dir}/batch_trend")
     return publish(performance.totals(batch_log, pricing), f"{report_dir}/performance")
+
+
+def publish_reasoning(results: DataFrame, selections: DataFrame, report_dir: str) -> DataFrame:
+    """Write and return the reasoning within each saved selection, and list the selections that have none."""
+    reasoning = publish(explorer.selection_reasoning(results, selections), f"{report_dir}/reasoning")
+    without = selections.join(reasoning.select("filter_id").distinct(), "filter_id", "left_anti")
+    publish(without, f"{report_dir}/selections_without_escalations")
+    return reasoning

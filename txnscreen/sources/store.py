@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.filesystem import Folder
 from txnscreen.sources import tables
@@ -16,6 +16,10 @@ BATCH_LOG = f"{tables.BATCH_RUNS}, last_txn_id bigint, last_result_id bigint, se
 INGESTED = f"{tables.TRANSFERS}, file_name string"
 REPLIES = "run_id bigint, txn_id bigint, reply string, error_text string"
 QUARANTINE = "line_id bigint, file_name string, reason string, line_text string"
+REDECISIONS = """
+    txn_id bigint, withdrawn_entry_id string, reason string, entry_id string, similarity double,
+    detection_status string, typology string, risk_level string
+"""
 
 
 class Store:
@@ -25,12 +29,15 @@ class Store:
         results: One row per decision, with the payment fields of its transfer.
         batch_log: One row of counters per batch of a run.
         knowledge_base: Catalogue entries and learned entries, with their embeddings.
+        withdrawn_entries: The learned entries that were taken out of it again, with the reason.
+        redecisions: The new decision on each transfer that a withdrawn entry had matched.
         replies: The raw outcome of every model call, so that none is paid for twice.
         summaries: The closing totals of each run.
         transfers: The typed rows read from raw transfer files.
         quarantine: The lines of those files that were rejected, with the reason and the run, if any.
         embeddings: The transfers as an encoder embedded them in bulk.
         backlog: Transfers that still wait for the model.
+        watchlist: The accounts that the pattern detectors name. Their findings are the tables in `findings`.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -39,17 +46,31 @@ class Store:
         self.results = self.table("transaction_results", key=["result_id"], columns=RESULTS)
         self.batch_log = self.table("batch_runs", key=["log_id"], columns=BATCH_LOG)
         self.knowledge_base = self.table("knowledge_base")
+        self.withdrawn_entries = self.table("withdrawn_entries")
+        self.redecisions = self.table("redecisions", ["txn_id", "withdrawn_entry_id"], REDECISIONS)
         self.replies = self.table("model_replies", columns=REPLIES)
         self.summaries = self.table("run_summaries", key=["run_id"])
         self.transfers = self.table("transfers", columns=INGESTED)
         self.quarantine = self.table("quarantine", columns=QUARANTINE)
         self.embeddings = self.table("transfer_embeddings")
         self.backlog = self.table("backlog")
+        self.watchlist = self.table("watchlist")
         self._resets = Folder(spark, f"{root}/resets")
 
     def table(self, name: str, key: Sequence[str] = (), columns: str | None = None) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", key, columns)
 
+    def findings(self, detector: str) -> ParquetTable:
+        return self.table(f"findings/{detector}")
+
+    def entries_ever_held(self) -> DataFrame:
+        """The knowledge base and the entries withdrawn from it, whose ids old decisions still name."""
+        held = self.knowledge_base.read()
+        if not self.withdrawn_entries.exists():
+            return held
+        withdrawn = self.withdrawn_entries.read().join(held, "entry_id", "left_anti")
+        return held.unionByName(withdrawn.drop("embedding", "encoder", "reason"), allowMissingColumns=True)
+
     def prepare(self) -> None:
         """Create the tables that a run appends to, and add the columns that older ones lack."""
         for table in (self.results, self.batch_log, self.replies):
@@ -59,7 +80,7 @@ class Store:
         """Empty everything that runs have stored, apart from the knowledge base. Run ids start afresh."""
         self._resets.write(str(self.reset_count() + 1), b"")
         kept_by_runs = self.batch_log, self.results, self.replies, self.summaries
-        for table in (*kept_by_runs, self.quarantine, self.backlog):
+        for table in (*kept_by_runs, self.quarantine, self.backlog, self.redecisions):
             if table.exists():
                 table.clear()
 
