@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import doc, docs_frame, duck_rows, in_id_order, prose, write_corpus
 from tests.support.rows import as_dicts, assert_same_rows
-from txnscreen.llm import queries
+from txnscreen.llm import frames, queries
+from txnscreen.llm.scans import personal_data
 from txnscreen.llm.scans.identifiers import checked_identifiers, look_alikes
 from txnscreen.llm.scans.personal_data import (
     IDENTIFIER_COUNTS_SQL,
@@ -78,7 +79,38 @@ def test_each_iteration_reaches_further(spark, phone_book):
 
 
 def test_copies_of_one_text_teach_no_pattern(spark):
-    assert learn_patterns(docs_frame(spark, ["please call +49 30 5550123"] * 50)) == {}
+    assert learn_patterns(docs_frame(spark, ["please call +49 30 5550123"] * 50)).collect() == []
+
+
+def test_six_seeds_teach_a_pattern_however_many_numbers_other_texts_hold(spark):
+    seeds = [f"please call +49 30 555000{n}" for n in range(6)]
+    seeds += [f"kindly dial +49 40 555000{n}" for n in range(5)]
+    # 640,000 order numbers with five patterns each.
+    lines = "transform(sequence(0, 999), n -> concat('our order X', 1000000 + id * 1000 + n, ' left'))"
+    orders = spark.range(640).selectExpr(f"array_join({lines}, ' ') AS text")
+    patterns = learn_patterns(docs_frame(spark, seeds).select("text").union(orders))
+    unseen = docs_frame(spark, ["please call X-55501", "kindly dial X-55502"])
+    redacted = redact_personal_data(unseen, patterns)
+    assert in_id_order(redacted, "text") == ["please call <PHONE>", "kindly dial X-55502"]
+
+
+def test_patterns_too_many_to_broadcast_give_the_same_results(spark, phone_book, monkeypatch):
+    mixed = "🙂 just ring X-55502, +49 30 5550123, a@b.example, please call 030/555001 or 10.0.0.1"
+    docs = docs_frame(spark, [mixed, mixed, "please call X-55501", "order 7700999", "a@b.example", "", None])
+
+    def results():
+        patterns = learn_patterns(phone_book)
+        return find_personal_data(docs, patterns), redact_personal_data(docs, patterns)
+
+    expected = results()
+    with monkeypatch.context() as patch:
+        patch.setattr(frames, "MAX_BROADCAST_KEYS", -1)
+        patch.setattr(personal_data, "MAX_BROADCAST_PATTERNS", -1)
+        patch.setattr(type(docs), "collect", lambda rows: pytest.fail("The patterns were collected"))
+        joined = results()
+    for column, one, other in zip(("spans", "text"), joined, expected):
+        assert one.dtypes == other.dtypes and in_id_order(one, column) == in_id_order(other, column)
+    assert in_id_order(joined[1], "text")[2] == "please call <PHONE>"
 
 
 def test_spans_say_how_they_were_found_and_overlaps_are_masked_once(spark):

@@ -6,7 +6,6 @@ that are known to be of one kind, and an instance as reliable as its patterns to
 then find what no form describes, such as a national phone number after "call us on".
 """
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -15,16 +14,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.llm.frames import working_name
+from txnscreen.llm.frames import fingerprint, lookup_side, working_name
 from txnscreen.llm.scans.identifiers import KINDS, TRIGGER, checked_identifiers, look_alikes, patterns_of
 from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
 from txnscreen.llm.text.spans import mask_spans, scan_if
-from txnscreen.scratch import materialize, scratch_scope
+from txnscreen.scratch import materialize, scratch_scope, session_folder
 
 # For each learned pattern, the kind that it finds and its confidence.
 Patterns = Mapping[str, tuple[str, float]]
 
-_SPANS = "spans array<struct<kind: string, start: long, end: long, base: boolean, confidence: double>>"
+# Up to so many patterns are handed to every task, and more are joined. It has no effect on the result.
+MAX_BROADCAST_PATTERNS = 100_000
+
+_SPANS = "array<struct<kind: string, start: long, end: long, base: boolean, confidence: double>>"
 
 # DuckDB's statement of how many identifiers of a checked form each document has.
 IDENTIFIER_COUNTS_SQL = r"""
@@ -52,63 +54,121 @@ class Bootstrapping:
     Attributes:
         iterations: The most times that patterns are scored. It ends earlier once they no longer change.
         min_confidence: What the lower end of the Wilson interval for a pattern's precision must reach.
-        min_support: The least share of the graph's edges that a pattern must have. Its inverse thus bounds
-            the number of patterns, whatever the size of the corpus.
         trust: How much a discovered instance counts beside a seed. Below 1, drift dies out.
     """
 
     iterations: int = 3
     min_confidence: float = 0.6
-    min_support: float = 2e-6
     trust: float = 0.9
 
 
-def learn_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> Patterns:
-    """The reliable patterns of all texts. An instance counts once for a pattern, so copies add nothing."""
-    with scratch_scope(docs.sparkSession):
+def learn_patterns(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+    """A stored table of every reliable `pattern` of the texts, with its `kind` and `confidence`.
+
+    An instance counts once for a pattern, so copies add nothing.
+    """
+    spark = docs.sparkSession
+    path = f"{session_folder(spark).path}/patterns"
+    with scratch_scope(spark):
         edges = materialize(
             for_python(docs.select(whole_text()))
             .mapInArrow(_edges, "pattern string, instance string, seed_kind string")
             .groupBy("pattern", F.xxhash64("instance").alias("instance"))
             .agg(F.max("seed_kind").alias("seed_kind"))
         )
-        least_instances = max(2, math.ceil(settings.min_support * edges.count()))
-        supported = materialize(edges.groupBy("pattern").count().filter(F.col("count") >= least_instances))
+        # A pattern needs no score if it would be unreliable even with nothing but seeds as its instances.
+        at_best = _wilson_floor(F.col("count"), F.col("count"))
+        supported = lookup_side(edges.groupBy("pattern").count().filter(at_best >= settings.min_confidence))
         seeds = edges.dropna().selectExpr("instance", "seed_kind AS kind", "1D AS belief")
 
-        beliefs, patterns = seeds, {}
+        beliefs = seeds
+        patterns = edges.selectExpr("pattern", "seed_kind AS kind", "0D AS confidence").limit(0)
         for _ in range(settings.iterations):
-            reliable = materialize(_score_patterns(edges, supported, beliefs, settings.min_confidence))
             earlier = patterns
-            patterns = {row.pattern: (row.kind, row.confidence) for row in reliable.collect()}
-            if patterns.keys() == earlier.keys():
+            patterns = lookup_side(_score_patterns(edges, supported, beliefs, settings.min_confidence))
+            if patterns.union(earlier).groupBy("pattern").count().filter("count = 1").isEmpty():
                 break
-            beliefs = seeds.union(_score_instances(edges, reliable, settings.trust))
-    return patterns
+            beliefs = seeds.union(_score_instances(edges, patterns, settings.trust))
+        patterns.write.parquet(path)
+    return spark.read.schema(patterns.schema).parquet(path)
 
 
-def find_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
+def find_personal_data(docs: DataFrame, patterns: DataFrame | Patterns) -> DataFrame:
     """Add the `spans` of each whole `text`, by kind and then by start. A null or empty text has none.
 
     `base` spans have a checked form and a confidence of 1, and those of different kinds may overlap. The
     others are look-alikes that fit `patterns`; where several do, the most confident one names the kind.
     """
-    scan = partial(_spans, patterns)
-    return with_results(for_python(docs), _SPANS, lambda texts: {"spans": scan_if(texts, TRIGGER, scan, [])})
+    return _with_spans(docs, _collected_if_few(patterns), "spans")
 
 
-def redact_personal_data(docs: DataFrame, patterns: Patterns) -> DataFrame:
+def redact_personal_data(docs: DataFrame, patterns: DataFrame | Patterns) -> DataFrame:
     """Replace each span in `text` by its kind, as in `<EMAIL>`. Other texts, and nulls, stay as they are."""
+    patterns, changed = _collected_if_few(patterns), working_name("redacted")
 
     def redact(text: str) -> str | None:
-        spans = _spans(patterns, text)
-        return mask_spans(text, spans) if spans else None
+        return _masked(text, _spans(patterns, text))
+
+    if isinstance(patterns, DataFrame):
+        mask = F.udf(_masked, "string", useArrow=False)
+        masked = mask(F.when(F.size(changed) > 0, whole_text()), changed)
+        rows = _with_spans(docs, patterns, changed).withColumn(changed, masked)
+    else:
+        scan = partial(scan_if, trigger=TRIGGER, scan=redact, otherwise=None)
+        rows = with_results(for_python(docs), f"{changed} string", lambda texts: {changed: scan(texts)})
+    return rows.withColumn("text", F.nvl(changed, "text")).drop(changed)
+
+
+def _collected_if_few(patterns: DataFrame | Patterns) -> DataFrame | Patterns:
+    if isinstance(patterns, DataFrame) and patterns.count() <= MAX_BROADCAST_PATTERNS:
+        return {row.pattern: (row.kind, row.confidence) for row in patterns.collect()}
+    return patterns
+
+
+def _with_spans(docs: DataFrame, patterns: DataFrame | Patterns, name: str) -> DataFrame:
+    """Add the spans as `name`. Tasks look patterns up in a mapping, while a table of them is joined."""
+    if not isinstance(patterns, DataFrame):
+        scan = partial(scan_if, trigger=TRIGGER, scan=partial(_spans, patterns), otherwise=[])
+        return with_results(for_python(docs), f"{name} {_SPANS}", lambda texts: {name: scan(texts)})
+
+    def ranked(span: Column) -> Column:
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span.alias("span"))
 
-    changed = working_name("redacted")
-    rows = with_results(
-        for_python(docs), f"{changed} string", lambda texts: {changed: scan_if(texts, TRIGGER, redact, None)}
+    node, learned = working_name("node"), working_name("learned")
+    found = materialize(_learned_spans(docs, patterns)).toDF(node, learned)
+    merged = F.sort_array(F.transform(F.concat(name, learned), ranked))["span"]
+    return (
+        _with_spans(docs, {}, name)
+        .join(found, fingerprint(whole_text()) == F.col(node), "left")
+        .withColumn(name, F.coalesce(merged, name))
+        .drop(node, learned)
     )
-    return rows.withColumn("text", F.nvl(changed, "text")).drop(changed)
+
+
+def _learned_spans(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The `spans` of the look-alikes that fit `patterns`, by the fingerprint `node` of their text."""
+
+    def of_text(text: str) -> list[tuple]:
+        mentions = look_alikes(text, checked_identifiers(text))
+        return [(mention.start, mention.end, patterns_of(text, mention)) for mention in mentions]
+
+    texts = for_python(docs.select(whole_text())).withColumn("node", fingerprint("text"))
+    schema = "mentions array<struct<start: long, end: long, patterns: array<string>>>"
+    span = F.struct("best.kind", "start", "end", F.lit(False).alias("base"), "best.confidence")
+    return (
+        with_results(texts, schema, lambda part: {"mentions": scan_if(part, TRIGGER, of_text, [])})
+        .select("node", F.inline("mentions"))
+        .select("node", "start", "end", F.explode("patterns").alias("pattern"))
+        .join(patterns, "pattern")
+        .groupBy("node", "start", "end")
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        .groupBy("node")
+        .agg(F.collect_list(span).alias("spans"))
+    )
+
+
+def _masked(text: str, spans: list[tuple]) -> str | None:
+    return mask_spans(text, spans) if spans else None
 
 
 def _spans(patterns: Patterns, text: str) -> list[tuple]:
@@ -146,7 +206,7 @@ def _score_patterns(
     by_kind = [F.struct(_evidence_for(kind), F.lit(kind).alias("kind")) for kind in KINDS]
     confidence = _wilson_floor(F.col("best.evidence"), F.col("count"))
     return (
-        edges.join(F.broadcast(supported), "pattern")
+        edges.join(supported, "pattern")
         .join(materialize(known.select("instance", "best.*")), "instance")
         .groupBy("pattern", "count")
         .agg(F.greatest(*by_kind).alias("best"))
@@ -167,7 +227,7 @@ def _wilson_floor(successes: Column, trials: Column, z: float = 2.0) -> Column:
 def _score_instances(edges: DataFrame, reliable: DataFrame, trust: float) -> DataFrame:
     """The `belief` that an `instance` is of a `kind`: it is, unless all its patterns for that kind err."""
     return (
-        edges.join(F.broadcast(reliable), "pattern")
+        edges.join(reliable, "pattern")
         .groupBy("instance", "kind")
         .agg((trust * (1 - F.product(1 - F.col("confidence")))).alias("belief"))
     )
