@@ -2,8 +2,10 @@
 
 import math
 import random
+import statistics
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -14,27 +16,26 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, doc, docs_frame, edited, in_id_order, prose
 from tests.support.rows import frame, values
 from txnscreen.llm.dedup import verification
-from txnscreen.llm.dedup.shingles import Weighting, learn_weighting, shingle_bags
+from txnscreen.llm.dedup.shingles import Weighting, common_shingles, numbered_texts, shingle_bags
 from txnscreen.llm.dedup.texts import NearCopySettings, drop_near_copies, find_near_copies
 from txnscreen.llm.dedup.weighted_minhash import WeightedSampler, weighted_jaccard
-from txnscreen.llm.frames import fingerprint
 from txnscreen.scratch import materialize
 
 FLAT = Weighting(5, pd.Index(np.empty(0, np.int64)), np.empty(0))
 
 
-def plain_bags(texts, floor) -> list[dict]:
+def plain_bags(texts, with_idf=True) -> list[dict]:
     words = [text.lower().split() for text in texts]
     counts = [Counter(tuple(row[at : at + 5]) for at in range(max(len(row) - 4, 1))) for row in words]
     distinct = dict(zip(texts, counts)).values()
     everywhere = Counter(shingle for bag in distinct for shingle in bag)
-    originals = [bag for bag in distinct if 2 * sum(everywhere[one] > floor for one in bag) <= len(bag)]
-    holders = Counter(shingle for bag in originals for shingle in bag)
+    holders = Counter()
+    for bag in distinct:
+        holders.update(dict.fromkeys(bag, Fraction(1, statistics.median_low(map(everywhere.get, bag)))))
 
     def idf(shingle):
-        if holders[shingle] <= floor:
-            return 1
-        return (1 + math.log(len(texts) / holders[shingle])) / (1 + math.log(len(texts) / floor))
+        df = max(math.floor(holders[shingle] + Fraction(1, 2)), 1) if with_idf else 1
+        return (1 + math.log(len(distinct) / df)) / (1 + math.log(len(distinct)))
 
     return [{shingle: (1 + math.log(n)) * idf(shingle) for shingle, n in bag.items()} for bag in counts]
 
@@ -44,9 +45,9 @@ def plain_similarity(one: dict, other: dict) -> float:
     return common / (sum(one.values()) + sum(other.values()) - common)
 
 
-def classes_by_all_pairs(texts, floor) -> list[int]:
+def classes_by_all_pairs(texts) -> list[int]:
     classes = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(plain_bags(texts, floor)), 2):
+    for (a, one), (b, other) in combinations(enumerate(plain_bags(texts)), 2):
         if classes[a] != classes[b] and plain_similarity(one, other) >= 0.8 - 1e-9:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if number == high else number for number in classes]
@@ -72,7 +73,7 @@ def varied_texts() -> list[str]:
 
 def test_exact_similarity_equals_the_definition():
     texts = [prose(1), edited(prose(1), 1, 3), f"{prose(1)} {prose(1)}", "a " * 8, "a " * 6, "b", ""]
-    bags = plain_bags(texts, floor=99)
+    bags = plain_bags(texts, with_idf=False)
     expected = [[plain_similarity(one, other) for other in bags] for one in bags]
     assert np.allclose(weighted_jaccard(shingle_bags(pa.array(texts), 5), FLAT), expected)
 
@@ -86,19 +87,36 @@ def test_samples_agree_as_often_as_texts_are_similar(weights):
     assert (samples[:, 0] == samples[:, 1]).mean() == pytest.approx(plain_similarity(one, other), abs=0.03)
 
 
-def test_common_shingles_are_counted_exactly_and_copies_count_once(spark):
+def test_common_shingles_are_counted_exactly_and_copies_count_once(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(
+        "txnscreen.llm.dedup.texts.common_shingles",
+        lambda *args: found.append(common_shingles(*args)) or found[0],
+    )
     texts = [f"one two three four five {prose(n, 20)}" for n in range(30)] + [prose("copied")] * 70
-    keyed = docs_frame(spark, texts).withColumn("node", fingerprint("text")).repartition(7)
-    weighting = learn_weighting(keyed, 5, common_share=0.1, least_common=1)
-    assert weighting.common_idf.tolist() == pytest.approx([(1 + math.log(100 / 30)) / (1 + math.log(10))])
+    find_near_copies(docs_frame(spark, texts).repartition(7))
+    idf = [shingle.idf for row in found[0].collect() for shingle in row.common]
+    # Texts that go on with the same word share a second shingle.
+    counts = [30, *(n for n in Counter(text.split()[5] for text in texts[:30]).values() if n > 1)]
+    expected = [(1 + math.log(31 / df)) / (1 + math.log(31)) for df in counts for _ in range(df)]
+    assert sorted(idf) == pytest.approx(sorted(expected))
+
+
+def test_every_shingle_has_the_weight_of_the_definition(spark):
+    texts = sorted({*varied_texts(), *(f"only two texts say this {prose(name)}" for name in "ab")})
+    numbered = numbered_texts(docs_frame(spark, texts).repartition(7), 5)
+    rows = numbered.join(common_shingles(numbered, 5), "text_no", "left").orderBy("doc_id").toArrow()
+    for row, expected in zip(rows.to_batches(1), plain_bags(texts), strict=True):
+        weighting = Weighting.of(5, row["common"])
+        assert np.allclose(sorted(weighting.weights(weighting.bags(row["text"]))), sorted(expected.values()))
 
 
-@pytest.mark.parametrize(("floor", "texts_per_block"), [(100, 512), (10, 512), (100, 6), (10, 3)])
-def test_classes_equal_those_of_all_pairs_for_any_block_size(spark, floor, texts_per_block):
+@pytest.mark.parametrize("texts_per_block", [512, 6, 3])
+def test_classes_equal_those_of_all_pairs_for_any_block_size(spark, texts_per_block):
     texts = varied_texts()
-    settings = NearCopySettings(least_common=floor, block_load=texts_per_block * verification.LEAST_LOAD)
+    settings = NearCopySettings(block_load=texts_per_block * verification.LEAST_LOAD)
     found = in_id_order(find_near_copies(docs_frame(spark, texts), settings), "class_id")
-    assert found == classes_by_all_pairs(texts, floor)
+    assert found == classes_by_all_pairs(texts)
 
 
 def test_the_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
@@ -108,7 +126,7 @@ def test_the_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
         "_links",
         lambda self, rows, tile: placed.append(rows.count()) or link(self, rows, tile),
     )
-    settings = NearCopySettings(common_share=1, block_load=25 * verification.LEAST_LOAD)
+    settings = NearCopySettings(block_load=25 * verification.LEAST_LOAD)
     original, placements = prose("original", 150), []
     for size in (400, 1600):
         placed.clear()
@@ -121,17 +139,19 @@ def test_near_copies_that_make_up_a_third_of_the_corpus_are_one_class(spark):
     original = prose("original", 150)
     copies = [original, *(edited(original, n, 2) for n in range(299))]
     docs = docs_frame(spark, [*copies, *map(prose, range(600))])
-    found = in_id_order(find_near_copies(docs, NearCopySettings(least_common=9)), "class_id")
+    found = in_id_order(find_near_copies(docs), "class_id")
     assert found == [0] * 300 + list(range(300, 900))
 
 
-def test_boilerplate_alone_makes_no_copies(spark):
+@pytest.mark.parametrize(("holders", "unrelated"), [(200, 0), (200, 20_100), (50, 0)])
+def test_boilerplate_alone_makes_no_copies(spark, holders, unrelated):
     boilerplate = prose("boilerplate", 100)
     stubs = [f"{boilerplate} {prose(name, 10)}" for name in "ab"]
-    assert plain_similarity(*plain_bags(stubs, floor=2)) >= 0.8
-    docs = docs_frame(spark, [*stubs, *(f"{boilerplate} {prose(n)}" for n in range(200))])
-    found = in_id_order(find_near_copies(docs, NearCopySettings(least_common=9)), "class_id")
-    assert found == list(range(202))
+    assert plain_similarity(*plain_bags(stubs)) >= 0.8
+    texts = [*stubs, *(f"{boilerplate} {prose(n)}" for n in range(holders))]
+    texts += [f"unrelated {n}" for n in range(unrelated)]
+    found = in_id_order(find_near_copies(docs_frame(spark, texts)), "class_id")
+    assert found == list(range(len(texts)))
 
 
 def test_a_similarity_right_at_the_threshold_links(spark):

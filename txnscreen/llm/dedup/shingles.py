@@ -1,11 +1,12 @@
 """Texts as bags of word shingles with TF-IDF weights.
 
-A shingle weighs (1 + ln tf) * idf, where idf grows as 1 + ln(N / df) and df counts the distinct texts that
-hold it. The idf stops growing where a shingle is no longer common, and is scaled to 1 there. So boilerplate
-counts for little, and tasks need a table of the common shingles only, which does not grow with the corpus.
+A shingle weighs (1 + ln tf) * idf, where idf is (1 + ln(N / df)) / (1 + ln N) for N distinct texts. So a
+shingle of one text has an idf of 1, and boilerplate counts for less. All shingles are counted, and each text
+carries the idf of its own, so no task needs a table of them all.
 
-A text that consists mostly of common shingles is a variant of a much-copied one, and adds to no df. Otherwise
-a large group of near copies would devalue the very shingles that it shares, and fall apart for being large.
+Near copies count about once together, as equal texts do: a text adds 1 / m to the df of its shingles, where m
+is the most texts that more than half of its shingles are each in. The sum is rounded to whole texts.
+Otherwise a group of near copies would devalue the very shingles that it shares, and fall apart for its size.
 """
 
 import math
@@ -17,24 +18,30 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscreen.llm import frames
 from txnscreen.llm.text.batches import text_slices, with_results
 from txnscreen.llm.text.words import (
-    as_lists,
+    cut_bytes,
     expand_ranges,
     hash_windows,
     hash_words,
     offsets_of,
     owners_of,
     split_on_space,
+    text_bytes,
 )
-from txnscreen.scratch import materialize, scratch_scope
+from txnscreen.scratch import materialize
 
-# A shingle's hash and the position of its text in a slice share 64 bits.
+# A shingle's hash and the position of its text in a slice, or in a run of numbered texts, share 64 bits.
 _SHINGLE_BITS = 48
-_SHINGLES_PER_TALLY = 2_000_000
+_RUN_BITS = 15
+_SHINGLES_PER_PART = 500_000
+_ROWS_PER_BATCH = 100_000
+# Sums that end in exactly a half are rounded up, in whichever order they were added.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -78,12 +85,19 @@ def term_weight(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Weighting:
-    """The words in a shingle, the `common` shingles, and the idf of each. All others have an idf of 1."""
+    """The words in a shingle, and the `common` shingles of some texts with their idf. Others have 1."""
 
     width: int
     common: pd.Index
     common_idf: np.ndarray
 
+    @classmethod
+    def of(cls, width: int, common: pa.ListArray) -> "Weighting":
+        """The weighting for the texts that have these lists of `common` shingles."""
+        shingles, idf = (column.to_numpy() for column in common.flatten().flatten())
+        is_first = ~pd.Index(shingles).duplicated()
+        return cls(width, pd.Index(shingles[is_first]), idf[is_first])
+
     def bags(self, texts: pa.Array) -> Bags:
         return shingle_bags(texts, self.width)
 
@@ -96,80 +110,86 @@ class Weighting:
         return term_weight(bags.counts) * self.idf(bags.shingles)
 
 
-def learn_weighting(texts: DataFrame, width: int, common_share: float, least_common: int) -> Weighting:
-    """Count exactly, over all `texts`, the shingles that are in more than a share and a number of them.
+def numbered_texts(texts: DataFrame, width: int) -> DataFrame:
+    """Store distinct `texts` with a unique `text_no` and the number of their distinct `shingles`."""
+
+    def sizes(part: pa.Array) -> dict:
+        return {"shingles": np.diff(shingle_bags(part, width).offsets)}
+
+    sized = with_results(texts, "shingles long", sizes)
+    return materialize(sized.withColumn("text_no", F.monotonically_increasing_id()))
+
 
-    No shingle is shuffled for being rare. A first pass finds those that can be common: by the pigeonhole
-    principle at most 2 / `common_share` times as many as an average text has. A second pass lists these for
-    each text. They are counted once to tell which texts are mere variants, and again without those.
+def common_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """For each `text_no` that has any, the list `common` of each `shingle` of df 2 or more with its `idf`.
 
     Args:
-        texts: Rows with `text` and its fingerprint `node`.
+        texts: The result of `numbered_texts`.
     """
-    total = texts.count()
-    floor = max(common_share * total, least_common)
-    suspects = (
-        texts.select("text")
-        .mapInArrow(partial(_excess_counts, width, floor / 2 / max(total, 1)), "shingle long, excess double")
+    total, shingles = texts.agg(F.count("*"), F.sum("shingles")).first()
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(tasks, math.ceil((shingles or 0) / _SHINGLES_PER_PART))
+    shared = materialize(
+        texts.select("text_no", "text")
+        .mapInArrow(partial(_deal_keys, width, parts), "part long, run long, keys binary")
+        .repartition(tasks, "part")
+        .groupBy("part")
+        .applyInArrow(_shared_shingles, "text_no long, shingle long, holders long")
+    )
+    df = F.floor(F.sum(1 / F.nvl("copies", F.lit(1))) + 0.5 + _ROUNDING)
+    idf = frames.lookup_side(
+        shared.join(frames.lookup_side(_copies(shared, texts)), "text_no", "left")
         .groupBy("shingle")
-        .agg(F.sum("excess").alias("excess"))
-        .filter(F.col("excess") >= floor / 2)
+        .agg(df.alias("df"))
+        .filter("df > 1")
+        .select("shingle", ((1 + F.ln(total / F.col("df"))) / (1 + math.log(total or 1))).alias("idf"))
+    )
+    listed = F.collect_list(F.struct("shingle", "idf")).alias("common")
+    lists = materialize(shared.join(idf, "shingle").groupBy("text_no").agg(listed))
+    entries = lists.agg(F.sum(F.size("common"))).first()[0] or 0
+    return F.broadcast(lists) if entries <= frames.MAX_BROADCAST_KEYS else lists.hint("merge")
+
+
+def _copies(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each mostly shared text, as `copies`, the most holders that over half of its shingles reach."""
+    from_top = Window.partitionBy("text_no").orderBy(F.desc("holders"))
+    return (
+        shared.groupBy("text_no", "holders")
+        .count()
+        .join(texts.select("text_no", "shingles"), "text_no")
+        .withColumn("reached", F.sum("count").over(from_top))
+        .filter("2 * reached > shingles")
+        .groupBy("text_no")
+        .agg(F.max("holders").alias("copies"))
     )
-    suspects = pd.Index(suspects.toArrow()["shingle"].to_numpy())
-    if total <= floor or suspects.empty:
-        return Weighting(width, suspects[:0], np.empty(0))
-
-    def held(part: pa.Array) -> dict:
-        bags = shingle_bags(part, width)
-        found = np.flatnonzero(suspects.get_indexer(bags.shingles) >= 0)
-        offsets = np.searchsorted(found, bags.offsets)
-        return {"held": as_lists(offsets, bags.shingles[found]), "shingles": np.diff(bags.offsets)}
-
-    with scratch_scope(texts.sparkSession):
-        holders = materialize(
-            with_results(texts, "held array<long>, shingles long", held)
-            .filter(F.size("held") > 0)
-            .select("node", "held", "shingles")
-            .dropDuplicates(["node"])
-        )
-        counts = _holder_counts(_without_variants(holders, _holder_counts(holders, floor).index), floor)
-    idf = (1 + np.log(total / counts.to_numpy())) / (1 + math.log(total / floor))
-    return Weighting(width, counts.index, idf)
-
-
-def _holder_counts(holders: DataFrame, floor: float) -> pd.Series:
-    """The number of rows for each shingle that is `held` by more than `floor` of them."""
-    counts = holders.select(F.explode("held").alias("shingle")).groupBy("shingle").count()
-    return counts.filter(F.col("count") > floor).toArrow().to_pandas().set_index("shingle")["count"]
-
-
-def _without_variants(holders: DataFrame, common: pd.Index) -> DataFrame:
-    """The rows of whose `shingles` at most half are `common`."""
-
-    def count_common(held: pa.ListArray) -> dict:
-        is_common = common.get_indexer(held.flatten().to_numpy()) >= 0
-        owners = owners_of(held.value_lengths().to_numpy())
-        return {"common": np.bincount(owners[is_common], minlength=len(held))}
-
-    return with_results(holders, "common long", count_common, F.col("held")).filter("2 * common <= shingles")
-
 
-def _excess_counts(
-    width: int, allowance: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Inside a task: in how many texts each shingle is, understated by at most `allowance` for each text.
 
-    Taking the allowance off all counts as it accrues keeps the tally small. Half is always held back, so
-    that the rare shingles of the last slice vanish as well.
-    """
-    shingles, counts, credit = np.empty(0, np.int64), np.empty(0), 0.0
-    for part in text_slices(batches):
-        new = shingle_bags(part["text"], width).shingles
-        codes, shingles = pd.factorize(np.concatenate([shingles, new]))
-        credit = (credit + allowance * len(part)) / 2
-        counts = np.bincount(codes, np.concatenate([counts, np.ones(len(new))])) - credit
-        shingles, counts = shingles[counts > 0], counts[counts > 0]
-        if len(shingles) > _SHINGLES_PER_TALLY:
-            yield pa.record_batch({"shingle": shingles, "excess": counts})
-            shingles, counts = shingles[:0], counts[:0]
-    yield pa.record_batch({"shingle": shingles, "excess": counts - credit}).filter(counts > credit)
+def _deal_keys(width: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task: eight bytes for each shingle of each text, packed by part and by run of texts."""
+    for rows in text_slices(batches):
+        bags, numbers = shingle_bags(rows["text"], width), rows["text_no"].to_numpy()
+        runs, run_of_text = np.unique(numbers >> _RUN_BITS, return_inverse=True)
+        owners = bags.owners
+        keys = (numbers % (1 << _RUN_BITS) << _SHINGLE_BITS)[owners] | bags.shingles
+        cells = (run_of_text * parts)[owners] + bags.shingles % parts
+        # Narrow integers are sorted in linear time.
+        cells = cells.astype(np.min_scalar_type(len(runs) * parts))
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order].astype(np.int64)
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        packed = cut_bytes(keys[order].view(np.uint8), np.append(starts, len(keys)) * keys.itemsize)
+        run, part = np.divmod(cells[starts], parts)
+        yield pa.record_batch({"part": part, "run": runs[run], "keys": packed.cast(pa.binary())})
+
+
+def _shared_shingles(part: pa.Table) -> pa.Table:
+    """Inside a task: each holder of each shingle of a part that has several, with their number."""
+    data, offsets = text_bytes(part["keys"].combine_chunks())
+    keys = data.view(np.int64)
+    codes, shingles = pd.factorize(keys & (1 << _SHINGLE_BITS) - 1)
+    holders = np.bincount(codes)[codes]
+    shared = np.flatnonzero(holders > 1)
+    runs = np.repeat(part["run"].to_numpy(), np.diff(offsets) // keys.itemsize)
+    numbers = runs[shared] << _RUN_BITS | keys[shared] >> _SHINGLE_BITS
+    rows = pa.table({"text_no": numbers, "shingle": shingles[codes[shared]], "holders": holders[shared]})
+    return pa.Table.from_batches(rows.to_batches(_ROWS_PER_BATCH), rows.schema)

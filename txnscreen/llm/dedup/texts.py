@@ -5,6 +5,7 @@ samples are candidates, candidates of sufficient weighted Jaccard similarity are
 whatever links connect. Only the texts of candidates are ever shuffled for comparison.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscreen.llm.dedup.shingles import Weighting, learn_weighting
+from txnscreen.llm.dedup.shingles import Weighting, common_shingles, numbered_texts
 from txnscreen.llm.dedup.verification import Verifier, load_of
 from txnscreen.llm.dedup.weighted_minhash import WeightedSampler
 from txnscreen.llm.frames import fingerprint, lookup_side, working_name
-from txnscreen.llm.text.batches import for_python, whole_text, with_results
+from txnscreen.llm.text.batches import for_python, text_slices, whole_text
 from txnscreen.llm.text.words import as_lists
 from txnscreen.scratch import materialize
 
@@ -31,8 +32,6 @@ class NearCopySettings:
         bands: The number of bands. A pair of similarity s is missed with probability (1 - s**rows)**bands,
             which by default is below 0.001 at the threshold.
         rows: The samples in a band.
-        common_share: A shingle loses weight once more than this share of the texts hold it,
-        least_common: and more than this number.
         block_load: The bytes of text that a task compares at once. It has no effect on the result.
         seed: Fixes the samples.
     """
@@ -41,8 +40,6 @@ class NearCopySettings:
     shingle_words: int = 5
     bands: int = 24
     rows: int = 6
-    common_share: float = 0.01
-    least_common: int = 100
     block_load: int = 2 << 20
     seed: int = 0
 
@@ -55,15 +52,16 @@ def find_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySetti
     texts without any word form one class. A null text is like no other, and is kept.
     """
     texts = docs.filter("text IS NOT NULL").select("doc_id", fingerprint("text").alias("node"), whole_text())
-    weighting = learn_weighting(
-        for_python(texts), settings.shingle_words, settings.common_share, settings.least_common
-    )
-    nodes = materialize(_sketched_nodes(for_python(texts), weighting, settings))
-    members = materialize(_candidate_groups(nodes))
-
-    wanted = lookup_side(members.select("node").distinct())
-    candidates = materialize(texts.join(wanted, "node").drop("doc_id").dropDuplicates(["node"]))
-    components = Verifier(candidates, weighting, settings.threshold, settings.block_load).components(members)
+    first_id, width = F.min("doc_id").alias("first_id"), settings.shingle_words
+    nodes = materialize(texts.groupBy("node").agg(first_id, F.count("*").alias("rows")))
+    distinct = for_python(numbered_texts(for_python(_each_once(texts.drop("doc_id"), nodes)), width))
+    common = common_shingles(distinct, width)
+    sketches = materialize(_sketches(distinct.join(common, "text_no", "left"), settings))
+    members = materialize(_candidate_groups(sketches))
+
+    wanted = distinct.join(lookup_side(members.select("node").distinct()), "node")
+    candidates = materialize(wanted.join(common, "text_no", "left").select("node", "text", "common"))
+    components = Verifier(candidates, width, settings.threshold, settings.block_load).components(members)
     return _with_classes(docs, _classes(nodes, components))
 
 
@@ -74,22 +72,30 @@ def drop_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySetti
     return found.filter("kept").select(f"{row}.*")
 
 
-def _sketched_nodes(texts: DataFrame, weighting: Weighting, settings: NearCopySettings) -> DataFrame:
-    """Each distinct text with its `buckets`, `weight` and `load`, and the least id and number of its rows."""
-    sampler = WeightedSampler(settings.bands, settings.rows, settings.seed)
+def _each_once(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row of `texts` for each `node`. Only those that several rows hold are grouped for that."""
+    repeated = lookup_side(nodes.filter("rows > 1").select("node"))
+    firsts = texts.join(repeated, "node", "left_semi").dropDuplicates(["node"])
+    return texts.join(repeated, "node", "left_anti").union(firsts)
 
-    def sketch(part: pa.Array) -> dict:
-        bags = weighting.bags(part)
-        weights = weighting.weights(bags)
-        buckets = as_lists(np.arange(len(part) + 1) * settings.bands, sampler.buckets(bags, weights).ravel())
-        return {"buckets": buckets, "weight": np.add.reduceat(weights, bags.offsets[:-1])}
 
-    same_for_copies = [F.first(name).alias(name) for name in ("buckets", "weight", "load")]
-    return (
-        with_results(texts.withColumn("load", load_of("text")), "buckets array<long>, weight double", sketch)
-        .groupBy("node")
-        .agg(*same_for_copies, F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-    )
+def _sketches(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """The `load`, `buckets` and `weight` of each `node`, from its `text` and its `common` shingles."""
+    sampler = WeightedSampler(settings.bands, settings.rows, settings.seed)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            weighting = Weighting.of(settings.shingle_words, rows["common"])
+            bags = weighting.bags(rows["text"])
+            weights, offsets = weighting.weights(bags), np.arange(len(rows) + 1) * settings.bands
+            yield (
+                rows.select(["node", "load"])
+                .append_column("buckets", as_lists(offsets, sampler.buckets(bags, weights).ravel()))
+                .append_column("weight", pa.array(np.add.reduceat(weights, bags.offsets[:-1])))
+            )
+
+    loaded = texts.select("node", "text", "common", load_of("text").alias("load"))
+    return loaded.mapInArrow(sketch, "node binary, load long, buckets array<long>, weight double")
 
 
 def _candidate_groups(nodes: DataFrame) -> DataFrame:

@@ -40,14 +40,14 @@ class Verifier:
     """Links the texts of groups whose weighted Jaccard similarity reaches `threshold`.
 
     Args:
-        texts: A stored table with `node` and `text`, once for each candidate.
-        weighting: The shingles and their weights.
+        texts: A stored table with `node`, `text` and its `common` shingles, once for each candidate.
+        width: The words in a shingle.
         threshold: The least similarity of a link.
         block_load: The bytes of text in a block, on average.
     """
 
-    def __init__(self, texts: DataFrame, weighting: Weighting, threshold: float, block_load: int) -> None:
-        self._texts, self._weighting, self._block_load = texts, weighting, block_load
+    def __init__(self, texts: DataFrame, width: int, threshold: float, block_load: int) -> None:
+        self._texts, self._width, self._block_load = texts, width, block_load
         self._threshold = threshold - _ROUNDING
 
     def components(self, members: DataFrame) -> DataFrame:
@@ -85,9 +85,10 @@ class Verifier:
             .repartition(tasks, *tile)
             .groupBy(*tile)
             .agg(
-                F.collect_list(F.struct("node", "text")).alias("texts"), F.sum(load_of("text")).alias("load")
+                F.collect_list(F.struct("node", "text", "common")).alias("texts"),
+                F.sum(load_of("text")).alias("load"),
             )
-            .mapInArrow(partial(_link_tiles, self._weighting, self._threshold), "a binary, b binary")
+            .mapInArrow(partial(_link_tiles, self._width, self._threshold), "a binary, b binary")
         )
 
     def _visits(self, members: DataFrame, components: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ class Verifier:
         parts = math.ceil(members.agg(F.sum("load")).first()[0] / _LOAD_PER_SHINGLE_PART)
         dealt = "part long, shingles array<struct<shingle: long, node: binary, private: double>>"
         return (
-            texts.mapInArrow(partial(_deal_shingles, self._weighting, parts), dealt)
+            texts.mapInArrow(partial(_deal_shingles, self._width, parts), dealt)
             .groupBy("part")
             .applyInArrow(_sum_unshared, "node binary, private double")
             .groupBy("node")
@@ -144,12 +145,11 @@ def load_of(text: str) -> Column:
     return F.greatest(F.octet_length(text), F.lit(LEAST_LOAD)).cast("long")
 
 
-def _link_tiles(
-    weighting: Weighting, threshold: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _link_tiles(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Inside a task: link each text of a tile to the first one that it is connected to."""
     for tiles in (part for batch in batches for part in slices(batch["texts"], batch["load"])):
-        nodes, texts = tiles.flatten().flatten()
+        nodes, texts, common = tiles.flatten().flatten()
+        weighting = Weighting.of(width, common)
         bags, firsts = weighting.bags(texts), np.arange(len(nodes))
         for start, stop in pairwise(offsets_of(tiles.value_lengths().to_numpy()).tolist()):
             similar = np.triu(weighted_jaccard(bags.between(start, stop), weighting) >= threshold, 1)
@@ -157,11 +157,10 @@ def _link_tiles(
         yield pa.record_batch({"a": nodes, "b": nodes.take(firsts)}).filter(firsts < np.arange(len(nodes)))
 
 
-def _deal_shingles(
-    weighting: Weighting, parts: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _deal_shingles(width: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Inside a task: each shingle of a slice once, in lists by part. One shared there weighs nothing."""
     for rows in text_slices(batches):
+        weighting = Weighting.of(width, rows["common"])
         bags = weighting.bags(rows["text"])
         shingles, first, holders = np.unique(bags.shingles, return_index=True, return_counts=True)
         private = np.where(holders == 1, weighting.weights(bags)[first], 0)
