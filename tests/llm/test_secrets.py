@@ -1,6 +1,8 @@
 """Secret scans. All credentials here are made up for the tests."""
 
+import base64
 import hashlib
+import random
 
 import pytest
 
@@ -41,6 +43,29 @@ def test_literals_are_judged_by_the_names_that_they_reach(spark):
     assert literals == SUSPECT_LITERALS
 
 
+def test_keys_passphrases_and_long_literals_are_found_whole(spark):
+    # The key is random bytes and the passphrases are made up for the test.
+    body = base64.encodebytes(random.Random(0).randbytes(1200)).decode()
+    key = f"-----BEGIN PRIVATE KEY-----\n{body}-----END PRIVATE KEY-----"
+    secrets = [
+        ('private_key = "{}"', key.replace("\n", "\\n")),
+        ("signing_key = '''{}'''", key),
+        ("private_key = '''{}'''", f"{key[:900]}xXxx{key[900:]}"),
+        ('pem = "{}"\nprivate_key = pem', key.replace("\n", "\\n")),
+        ('passphrase = "{}"', "purple otter climbs slowly"),
+        ('token = "{}"', "q7Zp 9xKw 3Lm8 Tt2v"),
+        ('token = "{}"', "A" * 600 + "q7Zp9xKw3Lm8"),
+    ]
+    harmless = ['auth = "Sign in again, it\'s been 30 days."', f'token = "sk1{"x" * 80}"']
+    texts = [template.format(value) for template, value in secrets] + harmless
+    found = in_id_order(find_secrets(docs_frame(spark, texts)), "spans")
+    literals = [
+        [text[span["start"] : span["end"]] for span in spans if not span["base"]]
+        for text, spans in zip(texts, found)
+    ]
+    assert literals == [[value] for _, value in secrets] + [[], []]
+
+
 def test_constants_are_folded():
     parsed = parse_assignments('a = "x" "y"\nb = f"<{a}>" + a\nc = $b')
     assert [(found.name, found.value) for found in parsed] == [("a", "xy"), ("b", "<xy>xy"), ("c", "<xy>xy")]

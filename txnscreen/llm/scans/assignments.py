@@ -7,8 +7,9 @@ interpolation of these. Strings are searched too, as connection strings hold ass
 
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 
-# A folded value only tells how random a constant looks. Cutting it keeps repeated doubling from blowing up.
+# What a value takes from earlier names is bounded, which keeps repeated doubling from blowing up.
 _MAX_FOLDED_CHARS = 512
 
 _STRING = r"""
@@ -47,18 +48,25 @@ class Assignment:
 
     Attributes:
         name: The target as written.
-        value: The constant, with earlier names replaced by their values.
+        parts: Its own literals, whole, and the values of the earlier names, in their order.
+        folded_chars: How many characters of the parts come from earlier names.
         quoted: Whether any part of it stood in quotes, and so cannot be a word of prose or a variable.
         literals: The spans of the literals that stand in this assignment itself.
         sources: The earlier assignments whose values it uses.
     """
 
     name: str
-    value: str = ""
+    parts: list[str] = field(default_factory=list)
+    folded_chars: int = 0
     quoted: bool = False
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list["Assignment"] = field(default_factory=list)
 
+    @cached_property
+    def value(self) -> str:
+        """The constant, once all its parts were added."""
+        return "".join(self.parts)
+
     def add_literal(self, text: str, start: int, end: int, quoted: bool) -> None:
         if start < end:
             self.literals.append((start, end))
@@ -66,10 +74,13 @@ class Assignment:
 
     def add_source(self, source: "Assignment") -> None:
         self.sources.append(source)
-        self._fold(source.value, source.quoted)
+        taken = source.value[: _MAX_FOLDED_CHARS - self.folded_chars]
+        self.folded_chars += len(taken)
+        self._fold(taken, source.quoted)
 
     def _fold(self, value: str, quoted: bool) -> None:
-        self.value, self.quoted = (self.value + value)[:_MAX_FOLDED_CHARS], self.quoted or quoted
+        self.parts.append(value)
+        self.quoted = self.quoted or quoted
 
 
 def parse_assignments(text: str) -> list[Assignment]:

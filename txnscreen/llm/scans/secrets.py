@@ -43,6 +43,8 @@ _PLACEHOLDER = re.compile(
     re.IGNORECASE,
 )
 _VARIABLE_OR_WORD = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*\W*")
+_ENCODED_LINE = re.compile("[A-Za-z0-9+/]{64,}")
+_PROSE_WORD = re.compile(r"\W*+(?:[^\W\d_]{1,20}+(?:['’-][^\W\d_]{1,20}+)*+|\d{1,4}+)\W*+")
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TRIGGER = "|".join(["AKIA", "[0-9a-f]{32}", f"(?i:key|{'|'.join(_SENSITIVE_WORDS)})"])
 
@@ -91,7 +93,7 @@ def _suspect_literals(text: str, min_score: float) -> list[tuple]:
     spans, inherited = [], defaultdict(lambda: (0.0, ""))
     for assignment in reversed(parse_assignments(text)):
         sensitivity = _sensitivity(assignment.name)
-        score = sensitivity * _plausibility(assignment) if sensitivity else 0.0
+        score = sensitivity * _plausibility(assignment, sensitivity) if sensitivity else 0.0
         best = max(inherited[assignment], (score, assignment.name))
         for source in assignment.sources:
             inherited[source] = max(inherited[source], best)
@@ -107,13 +109,29 @@ def _sensitivity(name: str) -> float:
     return max(_SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *map("".join, pairwise(words))))
 
 
-def _plausibility(assignment: Assignment) -> float:
-    """From 0 to 1: half for the information in the value, and the rest for its mix of characters."""
+def _plausibility(assignment: Assignment, sensitivity: float) -> float:
+    """From 0 to 1: half for the information in the value, and the rest for its mix of characters.
+
+    A sentence counts for little, unless the name surely holds a secret: then it may be a passphrase.
+    """
     value = assignment.value
     is_word = not assignment.quoted and _VARIABLE_OR_WORD.fullmatch(value)
-    if len(value) < 6 or is_word or _PLACEHOLDER.search(value):
+    if len(value) < 6 or is_word or _is_placeholder(value):
         return 0.0
     bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
     kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"))
-    is_sentence = value.count(" ") > 1
+    is_sentence = sensitivity < 1 and _reads_as_sentence(value)
     return (0.5 * min(bits / 40, 1) + 0.25 * min(kinds, 2)) * (0.45 if is_sentence else 1)
+
+
+def _is_placeholder(value: str) -> bool:
+    """Long random runs, like the lines of a key, are passed over, as they can spell a marker by chance."""
+    readable = _ENCODED_LINE.sub(lambda run: "?" if len(set(run[0])) > 24 else run[0], value)
+    return bool(_PLACEHOLDER.search(readable))
+
+
+def _reads_as_sentence(value: str) -> bool:
+    """Whether the value has several spaces, and plain words and numbers make up most of it."""
+    words = value.split()
+    in_prose = sum(len(word) for word in words if _PROSE_WORD.fullmatch(word))
+    return value.count(" ") > 1 and 2 * in_prose > sum(map(len, words))
