@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from txnscreen.scratch import materialize
+from txnscreen.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_TASKS = 200_000
+_BYTES_PER_HASHED_ROW = 64
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -16,6 +19,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: the length of all `rows` as text, which is about what they take in memory."""
+    return F.nvl(F.sum(F.octet_length(F.struct(*rows.columns).cast("string"))), F.lit(0))
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store `rows` for joins with a large table, marked for broadcast if their measured bytes allow it.
+
+    Beyond that the join shuffles, and since this side is then a plain scan, Spark can split hot keys.
+    """
+    stored, count, size = materialize_measured(rows, F.count("*"), total_bytes(rows))
+    return F.broadcast(stored) if size + count * _BYTES_PER_HASHED_ROW <= MAX_BROADCAST_BYTES else stored
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose keys occur in `wanted`, however often one key occurs on either side.
 
@@ -45,3 +62,13 @@ def one_of(parts: Column | int, *keys: str) -> Column:
 def each_of(parts: Column | int) -> Column:
     """A copy of the row for every part, counted from 0."""
     return F.explode(F.sequence(F.lit(0), (F.lit(parts) - 1).cast("int")))
+
+
+def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
+    """Group `rows` by their `tile`, a number below `tiles`, with a task for each.
+
+    The work on a tile follows its pairs rather than its bytes, so tiles must neither collide by their hash
+    nor be merged for being small. The columns are named anew, so that a table can be cogrouped with itself.
+    """
+    numbered = rows.withColumn("tile", F.col("tile").cast("int")).toDF(*rows.columns)
+    return numbered.repartitionById(min(tiles, MAX_TASKS), "tile").groupBy("tile")

@@ -5,10 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from txnscreen.filesystem import Folder
 
@@ -101,3 +101,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     if scope is None:
         folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like `materialize`, followed by the values of `aggregates`, which the write computes on its way."""
+    observation = Observation()
+    named = {f"measure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in named.items())))
+    return stored, *(observation.get[name] for name in named)
