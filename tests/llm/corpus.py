@@ -9,6 +9,9 @@ from tests.support.rows import arrow_table, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
+PAGES = "page_id long, url string, html string"
+BENCHMARK = "item_id long, text string"
+TABLES = {"documents": DOCUMENTS, "embeddings": EMBEDDINGS, "pages": PAGES, "benchmark": BENCHMARK}
 
 # Invented languages, each with syllables of its own.
 SYLLABLES = {
@@ -59,15 +62,15 @@ def odd_documents() -> list[dict]:
     ]
 
 
-def write_corpus(folder, documents=(), embeddings=()) -> str:
-    pq.write_table(arrow_table(DOCUMENTS, documents), folder / "documents.parquet")
-    pq.write_table(arrow_table(EMBEDDINGS, embeddings), folder / "embeddings.parquet")
+def write_corpus(folder, documents=(), embeddings=(), pages=(), benchmark=()) -> str:
+    for (table, schema), rows in zip(TABLES.items(), (documents, embeddings, pages, benchmark)):
+        pq.write_table(arrow_table(schema, rows), folder / f"{table}.parquet")
     return str(folder)
 
 
 def duck_rows(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(statement).to_arrow_table().to_pylist()
 

@@ -33,6 +33,8 @@ SCHEMAS = {
         repetitive_share double, incompressible_share double""",
     queries.secret_scan: """doc_id long, n_assign long, n_access long, n_hex long,
         base_sha256 string, spans string""",
+    queries.url_filter: "page_id long, host string, path string, rule string, verdict string, pattern string",
+    queries.lexical_search: "item_id long, rank int, doc_id long, score long",
 }
 STATEMENTS = {
     queries.license_scan: licenses.FAMILY_MENTIONS_SQL,
@@ -40,6 +42,8 @@ STATEMENTS = {
     queries.personal_data_scan: personal_data.IDENTIFIER_COUNTS_SQL,
     queries.compression_quality: quality.REPETITION_COUNTS_SQL,
     queries.secret_scan: secrets.SECRET_COUNTS_SQL,
+    queries.url_filter: queries.SITE_RULES_SQL,
+    queries.lexical_search: queries.BEST_DOCUMENTS_SQL,
 }
 # Names of results, and names that the operators work with.
 CLASHING_NAMES = """

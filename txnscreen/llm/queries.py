@@ -16,12 +16,71 @@ from txnscreen.llm.dedup.texts import find_near_copies
 from txnscreen.llm.dedup.vectors import find_similar_vectors
 from txnscreen.llm.records import files
 from txnscreen.llm.scans import identifiers, licenses, personal_data, secrets
+from txnscreen.llm.search.postings import build_index
+from txnscreen.llm.search.ranking import search
 from txnscreen.llm.text.batches import with_results
 from txnscreen.llm.text.spans import listed
+from txnscreen.llm.urls import rules as url_rules
+from txnscreen.llm.urls.filtering import build_url_index, judge_urls
 from txnscreen.scratch import materialize, session_folder
 
 END_OF_DOCUMENT_ID = 2
 SOURCE_WEIGHTS = (1, 2, 3)
+# The crawl's own rules, as host and start of the path, with their verdicts.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+# DuckDB's statement of the site rule that decides each page.
+SITE_RULES_SQL = r"""
+WITH parts AS (
+    SELECT page_id,
+        translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                  'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+)
+SELECT page_id, host, path, (
+    SELECT max_by(site || start, length(site || start))
+    FROM (VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'),
+                 ('com', '/fr/'), ('com', '/de/')) AS rules(site, start)
+    WHERE ends_with('.' || host, '.' || site) AND starts_with(path, start)
+) AS rule
+FROM parts
+"""
+
+# DuckDB's statement of the ten best documents for each benchmark item.
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS side, doc_id AS id, text FROM documents
+    UNION ALL SELECT 'item', item_id, text FROM benchmark
+), terms AS (
+    SELECT side, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE side = 'document' GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE side = 'item')
+    JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +190,26 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", *bands)
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page: that of a site `rule`, else that of a standard `pattern`, else allow."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    rules = url_rules.rule_table(spark, SITE_RULES, url_rules.STANDARD_PATTERNS)
+
+    def deciding(kind: str) -> Column:
+        return F.when(F.col("rule_kind") == kind, F.col("rule"))
+
+    rule, pattern = deciding(url_rules.SITE).alias("rule"), deciding(url_rules.PATTERN).alias("pattern")
+    judged = judge_urls(pages, build_url_index(rules, pages))
+    return judged.select("page_id", "host", "path", rule, "verdict", pattern)
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item, which shows where the benchmark has leaked."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = search(build_index(_texts(spark, data_dir)), items.selectExpr("item_id AS query_id", "text"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
