@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import by_hand
 from tests.support.duck import sql_rows
 from tests.support.rows import as_dicts, assert_same_rows, call, frame, plan_of, reply, stored_rows, values
+from txnscreen.index import segments, shards
+from txnscreen.index.segments import EntryIndex
 from txnscreen.operators import approximate, matching, nearest, vector_matching
-from txnscreen.operators.vectors import usable, vector_similarities
+from txnscreen.operators.vectors import DELIVERED_VECTORS, usable
 from txnscreen.queries import stages, vectors
 from txnscreen.sources.tables import read_table
 
@@ -19,9 +21,9 @@ from txnscreen.sources.tables import read_table
     "query", [vectors.nearest_entries_top5, vectors.nearest_entry_as_of, stages.match_typologies]
 )
 def test_entries_too_many_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(nearest, "ROWS_PER_BLOCK", 200)
-    monkeypatch.setattr(vector_matching, "EntryIndex", partial(nearest.EntryIndex, max_entries=4))
-    monkeypatch.setattr(matching, "EntryIndex", partial(nearest.EntryIndex, max_entries=1))
+    monkeypatch.setattr(shards, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(vector_matching, "EntryIndex", partial(EntryIndex, max_entries=4))
+    monkeypatch.setattr(matching, "EntryIndex", partial(EntryIndex, max_entries=1))
 
     result = query(spark, awkward_dir)
 
@@ -31,7 +33,7 @@ def test_entries_too_many_to_broadcast_give_the_same_result(spark, awkward_dir,
 
 def test_search_in_broadcast_entries_needs_no_shuffle_and_runs_once(spark, awkward_dir):
     entries = usable(read_table(spark, awkward_dir, "kb_entries")).select("entry_id", "embedding")
-    found = nearest.EntryIndex(entries, vector_similarities).search(entries, F.col("embedding"))
+    found = EntryIndex(entries, DELIVERED_VECTORS).search(entries, F.col("embedding"))
     plan = plan_of(found.filter(F.size("neighbours") > 0))
     assert "Exchange" not in plan
     assert plan.count("nearest_entries(") == 1
@@ -49,15 +51,15 @@ def test_top_k_keeps_the_first_of_equal_scores_across_tiles():
 def test_a_near_tie_goes_to_the_first_entry_however_entries_are_cut_up(spark, max_entries):
     listed = [("a", [1.0, 1.1e-6]), ("b", [1.0, 0.9e-6]), ("c", [2.0, 0.0]), ("d", [3.0, 0.0])]
     entries = spark.createDataFrame(listed, "entry_id string, embedding array<double>")
-    index = nearest.EntryIndex(entries, vector_similarities, max_entries)
+    index = EntryIndex(entries, DELIVERED_VECTORS, max_entries)
     found = index.search(spark.range(1), F.array(F.lit(0.0), F.lit(0.0)), k=3)
     assert found.select("neighbours.entry_id").first()[0] == ["a", "b", "c"]
 
 
 def test_few_but_large_entries_are_cut_up_too(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "MAX_BYTES_IN_TASK", 1000)
+    monkeypatch.setattr(segments, "MAX_BYTES_IN_TASK", 1000)
     entries = spark.createDataFrame([("a" * 600, [1.0]), ("b" * 600, [2.0])], ["document", "embedding"])
-    found = nearest.EntryIndex(entries, vector_similarities).search(spark.range(1), F.array(F.lit(2.0)))
+    found = EntryIndex(entries, DELIVERED_VECTORS).search(spark.range(1), F.array(F.lit(2.0)))
     assert "FlatMapCoGroupsInArrow" in plan_of(found)
     assert found.select("neighbours.document").first()[0] == ["b" * 600]
 

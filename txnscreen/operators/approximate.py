@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from txnscreen.index.segments import EntryIndex
+from txnscreen.index.shards import ROWS_PER_BLOCK
 from txnscreen.operators.call_log import usable_answers
 from txnscreen.operators.clustering import (
     assign,
@@ -16,10 +18,10 @@ from txnscreen.operators.clustering import (
     nearest_centres,
     nearest_clusters,
 )
-from txnscreen.operators.nearest import ROWS_PER_BLOCK, EntryIndex, TopK, best_of, tiles
+from txnscreen.operators.nearest import TopK, best_of, tiles
 from txnscreen.operators.partitioning import each_of, one_of, prefilter
 from txnscreen.operators.vector_matching import VectorMatcher
-from txnscreen.operators.vectors import matrix_similarities, to_matrix, usable, vector_similarities
+from txnscreen.operators.vectors import DELIVERED_VECTORS, matrix_similarities, to_matrix, usable
 from txnscreen.scratch import materialize, share
 from txnscreen.settings import MATCH_THRESHOLD
 
@@ -63,7 +65,7 @@ class CellIndex:
         return search(rows, k, visits).select("txn_id", best_of(F.col("neighbours"), k).alias("neighbours"))
 
     def _visits_needed(self, rows: DataFrame, k: int, threshold: float, recall: float) -> int:
-        exact, row_count = EntryIndex(self._entries, vector_similarities), rows.count()
+        exact, row_count = EntryIndex(self._entries, DELIVERED_VECTORS), rows.count()
         # An entry equal to the row lies in its nearest cell, and would only flatter the estimate.
         telling = (F.col("similarity") >= threshold) & (F.col("similarity") < 1 - 1e-9)
         trial_size = 2 * _TRIAL_PAIRS

@@ -1,6 +1,7 @@
 """Encoders: how a text becomes an embedding, and how close a transfer is to an entry."""
 
 import string
+import zlib
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Protocol, Self
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 _WORD_COUNTS = "struct<words: array<string>, word_counts: array<int>, vector_norm: double>"
 _WORDS_PER_TILE = 2048
+_HASHED_DIMENSIONS = 251
 # Words in at least this share of the entries are multiplied as matrices, and the others pair by pair.
 _COMMON_SHARE = 1 / 32
 _WORD_CHARACTERS = string.ascii_letters + string.digits
@@ -41,6 +43,12 @@ class Encoder(Protocol):
     def similarities(self, queries: Any, entries: Any) -> np.ndarray:
         """Inside a task: the matrix that compares some non-null values of `query_column` with embeddings."""
 
+    def points(self, values: pa.Array) -> np.ndarray:
+        """Inside a task: non-null queries or embeddings as points, by which a large index arranges them.
+
+        Except for word counts, a similarity must be 1 minus half the squared distance of the points.
+        """
+
 
 def with_queries(described: DataFrame, encoder: Encoder) -> DataFrame:
     """Give rows with a `transaction_text` the encoder's `query_column`, unless they have it."""
@@ -67,6 +75,9 @@ class WordCountEncoder:
     def similarities(self, queries: Any, entries: Any) -> np.ndarray:
         return self.prepare(queries).cosines(self.prepare(entries))
 
+    def points(self, values: pa.Array) -> np.ndarray:
+        return self.prepare(values).hashed(_HASHED_DIMENSIONS)
+
 
 WORD_COUNTS = WordCountEncoder()
 
@@ -148,6 +159,14 @@ class _SparseCounts:
             np.add.at(scores, (self.rows[mine], other.rows[theirs]), products)
         return scores
 
+    def hashed(self, dimensions: int) -> np.ndarray:
+        """Each text as a short vector, in which a word's hash picks its axis and sign."""
+        hashes = np.array([zlib.crc32(word.encode()) for word in self.words.to_pylist()], np.int64)
+        signs, axes = np.divmod(hashes[self.columns] % (2 * dimensions), dimensions)
+        points = np.zeros((self.size, dimensions))
+        np.add.at(points, (self.rows, axes), self.weights * (1 - 2 * signs))
+        return points
+
     def _places(self, words: pa.Array) -> np.ndarray:
         """For each count the position of its word in `words`, or -1."""
         return pc.index_in(self.words, words).fill_null(-1).to_numpy()[self.columns]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from txnscreen.functions import rules
 from txnscreen.functions.decisions import ESCALATED, MATCHED
 from txnscreen.functions.descriptions import transaction_text
+from txnscreen.index.segments import EntryIndex
 from txnscreen.operators.encoders import Encoder, with_queries
-from txnscreen.operators.nearest import TOLERANCE, EntryIndex
+from txnscreen.operators.nearest import TOLERANCE
 
 SIMILARITY_DECIMALS = 4
 
@@ -46,8 +47,12 @@ class Matcher:
         self._encoder = encoder
         learned_no = F.coalesce("learned_no", F.lit(0)).alias("learned_no")
         hidden = [F.col(visible_after).alias("visible_after")] if visible_after else []
-        searched = entries.select(learned_no, "entry_id", "typology", "risk_level", "embedding", *hidden)
-        self._index = EntryIndex(searched, encoder.similarities, prepare=encoder.prepare)
+        self._searched = [learned_no, "entry_id", "typology", "risk_level", "embedding", *hidden]
+        self._index = EntryIndex(entries.select(self._searched), encoder)
+
+    def add(self, entries: DataFrame) -> None:
+        """Take further entries into account from now on, without reading the earlier ones again."""
+        self._index.add(entries.select(self._searched))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match`, the nearest entry with its similarity or null, and the count `entries_seen`."""
@@ -60,9 +65,9 @@ class Matcher:
         """Update rows that were matched against earlier entries, without searching those again."""
         if self._index.size == 0:
             return matched
-        query = F.col(self._encoder.query_column)
-        found = self._index.search(matched, query, as_of=F.col(as_of) if as_of else None)
+        query, moment = F.col(self._encoder.query_column), F.col(as_of) if as_of else None
         held, rival = F.col("match"), F.get("neighbours", 0)
+        found = self._index.search(matched, query, as_of=moment, floor=held["similarity"])
         nearer = held.isNull() | (rival["similarity"] > held["similarity"] + TOLERANCE)
         updates = {
             "match": F.when(nearer, rival).otherwise(held),

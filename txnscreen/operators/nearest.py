@@ -1,163 +1,48 @@
-"""Exact nearest-neighbour search of many rows in a table of entries.
+"""Exact nearest neighbours inside one task, and the tie rule by which partial results are merged.
 
 Tasks compare tiles of rows and entries as matrices and keep only the best, so pairs never become rows.
 """
 
-import math
-from collections.abc import Callable
-from functools import partial
-from typing import Any
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from txnscreen.operators.partitioning import each_of, one_of
-from txnscreen.scratch import materialize, share
-
-Similarity = Callable[[Any, Any], np.ndarray]
-Prepare = Callable[[pa.Array], Any]
+from txnscreen.operators.encoders import Encoder
 
 # Similarities this close count as equal, so that rounding noise decides no tie and no threshold.
 TOLERANCE = 1e-12
-MAX_ENTRIES_IN_TASK = 50_000
-MAX_BYTES_IN_TASK = 64 * 2**20
-ROWS_PER_BLOCK = 100_000
+# What a search reads of an entry. Its other columns are reported, and break ties in their order.
+SEARCH_COLUMNS = ("embedding", "visible_after")
 
 _TILE = 1024
 _NEVER = np.iinfo(np.int64).min
-_SEARCH_COLUMNS = ["embedding", "visible_after"]
-
 
-class EntryIndex:
-    """Entries prepared for searching.
-
-    Up to `max_entries` and `MAX_BYTES_IN_TASK` they are broadcast, and a search needs no shuffle. Beyond,
-    they are cut into shards of that size, each of which meets every block of the searching rows.
-
-    Args:
-        entries: `embedding`; optionally `visible_after`, a number or time; and the columns to report of a
-            neighbour. These must not be null, and in their order they break ties, lowest first.
-        similarity: Compares queries with embeddings inside a task.
-        max_entries: The most entries that one task has to hold.
-        prepare: Converts a tile of queries or embeddings once, for all its comparisons.
-    """
 
-    def __init__(
-        self,
-        entries: DataFrame,
-        similarity: Similarity,
-        max_entries: int = MAX_ENTRIES_IN_TASK,
-        prepare: Prepare = lambda values: values,
-    ) -> None:
-        if "visible_after" not in entries.columns:
-            entries = entries.withColumn("visible_after", F.lit(None).cast("bigint"))
-        self._entries = entries
-        self._find = partial(find_neighbours, similarity=similarity, prepare=prepare)
-        self._reported = [field for field in entries.schema if field.name not in _SEARCH_COLUMNS]
-        collected = _collect_if_small(entries, max_entries)
-        self.size, size_in_bytes = (len(collected), 0) if len(collected) else _measure(entries)
-        self._shards = math.ceil(max(1, self.size / max_entries, size_in_bytes / MAX_BYTES_IN_TASK))
-        if self._shards == 1:
-            self._broadcast = share(entries.sparkSession, _in_tie_order(collected))
-
-    def search(self, rows: DataFrame, query: Column, k: int = 1, as_of: Column | None = None) -> DataFrame:
-        """Add `neighbours`, the `k` most similar visible entries from best to worst, and `visible_entries`.
-
-        An entry is visible if its `visible_after` is null or below `as_of`. A row with a null
-        `query` has no neighbours.
-        """
-        as_of = F.lit(None).cast("bigint") if as_of is None else as_of
-        find = self._search_broadcast if self._shards == 1 else self._search_shards
-        return find(rows, query, k, as_of).select(*rows.columns, "_found.*")
-
-    def _found_type(self) -> StructType:
-        neighbour = StructType(list(self._reported)).add("similarity", "double").toNullable()
-        return StructType().add("neighbours", ArrayType(neighbour)).add("visible_entries", "long")
-
-    def _search_broadcast(self, rows: DataFrame, query: Column, k: int, as_of: Column) -> DataFrame:
-        entries, find = self._broadcast, self._find
-
-        def nearest_entries(queries: pa.Array, moments: pa.Array) -> pa.Array:
-            return find(queries, moments, entries.value, k)
-
-        # Declared non-deterministic only so that a filter on its result is not given a second search.
-        search = F.arrow_udf(nearest_entries, self._found_type()).asNondeterministic()
-        return rows.withColumn("_found", search(query, as_of))
-
-    def _search_shards(self, rows: DataFrame, query: Column, k: int, as_of: Column) -> DataFrame:
-        find = self._find
-
-        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            queries, moments = block["_query"].combine_chunks(), block["_as_of"].combine_chunks()
-            entries = _in_tie_order(shard.drop_columns(["_block", "_shard"]))
-            found = find(queries, moments, entries, k)
-            return pa.table({"_row": block["_row"], "_found": found})
-
-        probe = {"_row": F.monotonically_increasing_id(), "_query": query, "_as_of": as_of}
-        keyed = materialize(rows.withColumns(probe))
-        block_count = keyed.count() // ROWS_PER_BLOCK + 1
-        blocks = keyed.select(
-            *probe,
-            one_of(block_count, "_row").alias("_block"),
-            each_of(self._shards).alias("_shard"),
-        )
-        shards = self._entries.select(
-            "*",
-            each_of(block_count).alias("_block"),
-            one_of(self._shards, *(field.name for field in self._reported)).alias("_shard"),
-        )
-        per_shard = (
-            blocks.groupBy("_block", "_shard")
-            .cogroup(shards.groupBy("_block", "_shard"))
-            .applyInArrow(search_shard, StructType().add("_row", "long").add("_found", self._found_type()))
-        )
-        gathered = per_shard.groupBy("_row").agg(
-            F.flatten(F.collect_list("_found.neighbours")).alias("offered"),
-            F.sum("_found.visible_entries").alias("visible_entries"),
-        )
-        found = F.struct(best_of(F.col("offered"), k).alias("neighbours"), "visible_entries")
-        return keyed.join(gathered.select("_row", found.alias("_found")), "_row")
-
-
-def _bytes_of_row() -> Column:
-    """The length of a row as text, which is more than it takes in memory."""
-    return F.octet_length(F.struct("*").cast("string"))
-
-
-def _measure(entries: DataFrame) -> tuple[int, int]:
-    return entries.agg(F.count("*"), F.nvl(F.sum(_bytes_of_row()), F.lit(0))).first()
-
-
-def _collect_if_small(entries: DataFrame, max_entries: int) -> pa.Table:
-    """All entries if one task may hold them, and otherwise none. An executor measures them first."""
-    together = Window.partitionBy(F.spark_partition_id())
-    count, size_in_bytes = F.count("*").over(together), F.sum("_bytes").over(together)
-    fits = (count <= max_entries) & (size_in_bytes <= MAX_BYTES_IN_TASK)
-    head = entries.withColumn("_bytes", _bytes_of_row()).limit(max_entries + 1)
-    return head.withColumn("_fits", fits).filter("_fits").select(entries.columns).toArrow()
+def neighbours_type(entries: StructType) -> ArrayType:
+    reported = [field for field in entries if field.name not in SEARCH_COLUMNS]
+    return ArrayType(StructType(reported).add("similarity", "double").toNullable())
 
 
 def best_of(neighbours: Column, k: int) -> Column:
     """The `k` best of the neighbours that several partial searches found, by the tie rule of `TopK`."""
 
     def choose_next(chosen: Column, _: Column) -> Column:
-        left = F.array_except(neighbours, chosen)
-        tied = F.filter(left, lambda one: one["similarity"] >= F.array_max(left["similarity"]) - TOLERANCE)
-        return F.concat(chosen, F.slice(F.sort_array(tied), 1, 1))
+        left = F.filter(neighbours, lambda one: ~F.array_contains(chosen, one))
 
-    return F.aggregate(F.slice(neighbours, 1, k), F.slice(neighbours, 1, 0), choose_next)
+        def first_tied_with(best: Column) -> Column:
+            tied = F.filter(left, lambda one: one["similarity"] >= best - TOLERANCE)
+            return F.slice(F.sort_array(tied), 1, 1)
 
+        # Passed through an array, the best similarity is worked out once rather than for every neighbour.
+        return F.concat(chosen, F.transform(F.array(F.array_max(left["similarity"])), first_tied_with)[0])
 
-def _in_tie_order(entries: pa.Table) -> pa.Table:
-    reported = entries.drop_columns(_SEARCH_COLUMNS).column_names
-    return entries.sort_by([(name, "ascending") for name in reported])
+    return F.aggregate(F.slice(neighbours, 1, k), F.slice(neighbours, 1, 0), choose_next)
 
 
 class TopK:
-    """The best `k` entries of each query, as tiles of scores come in. Of equal scores the first stays."""
+    """The best `k` entries of each query, as tiles come in. Of equal scores the lowest position stays."""
 
     def __init__(self, queries: int, k: int) -> None:
         self.scores = np.full((queries, k), -np.inf)
@@ -168,8 +53,9 @@ class TopK:
         k = self.scores.shape[1]
         offered, columns = _take_best(scores, min(k, len(entries)))
         rivals = np.hstack([self.entries[queries], entries[columns]])
-        self.scores[queries], winners = _take_best(np.hstack([self.scores[queries], offered]), k)
-        self.entries[queries] = np.take_along_axis(rivals, winners, axis=1)
+        in_order = np.arange(len(queries))[:, None], rivals.argsort(axis=1)
+        self.scores[queries], winners = _take_best(np.hstack([self.scores[queries], offered])[in_order], k)
+        self.entries[queries] = np.take_along_axis(rivals[in_order], winners, axis=1)
 
     def neighbours(self, reported: pa.Table) -> pa.Array:
         """For each query the list of its entries' rows in `reported`, with their similarity."""
@@ -191,30 +77,53 @@ def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return best, columns
 
 
-def find_neighbours(
-    queries: pa.Array, moments: pa.Array, entries: pa.Table, k: int, similarity: Similarity, prepare: Prepare
-) -> pa.Array:
-    """Inside a task: `neighbours` and `visible_entries` of each query among entries in tie order."""
-    as_of = moments.cast(pa.int64()).fill_null(_NEVER).to_numpy()
-    always = entries["visible_after"].is_null().to_numpy()
-    after = entries["visible_after"].cast(pa.int64()).fill_null(_NEVER).to_numpy()
-    present = np.flatnonzero(queries.is_valid().to_numpy(zero_copy_only=False))
-
-    best = TopK(len(queries), k)
-    query_tiles = [(rows, prepare(queries.take(rows))) for rows in tiles(present)]
-    for columns in tiles(np.arange(len(entries))):
-        embeddings = prepare(entries["embedding"].take(columns).combine_chunks())
-        dated = np.flatnonzero(~always[columns])
-        for rows, prepared in query_tiles:
-            scores = similarity(prepared, embeddings)
-            recent = dated[after[columns[dated]] >= as_of[rows].min()]
-            hidden = after[columns[recent]] >= as_of[rows, None]
-            scores[:, recent] = np.where(hidden, -np.inf, scores[:, recent])
-            best.offer(rows, columns, scores)
-
-    neighbours = best.neighbours(entries.drop_columns(_SEARCH_COLUMNS))
-    visible = always.sum() + np.searchsorted(np.sort(after[~always]), as_of)
-    return pa.StructArray.from_arrays([neighbours, pa.array(visible)], ["neighbours", "visible_entries"])
+class TiledEntries:
+    """Inside a task: entries prepared once for all its rows.
+
+    Entries and rows are both tiled in the order of time, so tiles that lie wholly in the future of the other
+    side are never compared.
+    """
+
+    def __init__(self, entries: pa.Table, encoder: Encoder) -> None:
+        reported = [name for name in entries.column_names if name not in SEARCH_COLUMNS]
+        entries = entries.sort_by([(name, "ascending") for name in reported])
+        embeddings, visible_after = (entries[name].combine_chunks() for name in SEARCH_COLUMNS)
+        self._encoder, self._reported = encoder, entries.select(reported)
+        self._always_visible = visible_after.null_count
+        self._arrivals = np.sort(to_moments(visible_after.drop_null()))
+        self._tiles = [
+            (columns, encoder.prepare(embeddings.take(columns)), visible_after.take(columns))
+            for columns in map(np.sort, tiles(np.argsort(to_moments(visible_after), kind="stable")))
+        ]
+
+    def nearest(self, queries: pa.Array, as_of: pa.Array, k: int) -> pa.Array:
+        """For each query the list of its `k` best visible entries, with their similarity."""
+        moments, best = to_moments(as_of), TopK(len(queries), k)
+        present = np.flatnonzero(queries.is_valid().to_numpy(zero_copy_only=False))
+        for rows in tiles(present[np.argsort(moments[present], kind="stable")]):
+            prepared = self._encoder.prepare(queries.take(rows))
+            for columns, embeddings, visible_after in self._tiles:
+                by_first, by_last = can_see(moments[rows[[0, -1]]], visible_after)
+                if by_last.any():
+                    scores = self._encoder.similarities(prepared, embeddings)
+                    if not by_first.all():
+                        np.putmask(scores, ~can_see(moments[rows], visible_after), -np.inf)
+                    best.offer(rows, columns, scores)
+        return best.neighbours(self._reported)
+
+    def count_visible(self, as_of: pa.Array) -> pa.Array:
+        return pa.array(self._always_visible + np.searchsorted(self._arrivals, to_moments(as_of)))
+
+
+def to_moments(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Numbers or times as integers, with null before all others."""
+    return values.cast(pa.int64()).fill_null(_NEVER).to_numpy()
+
+
+def can_see(moments: np.ndarray, visible_after: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """For each moment and entry, whether `visible_after` is null or before the moment."""
+    always = visible_after.is_null().to_numpy(zero_copy_only=False)
+    return always | (to_moments(visible_after) < moments[:, None])
 
 
 def tiles(positions: np.ndarray) -> list[np.ndarray]:

@@ -19,9 +19,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The length of one of `rows` as text, which is about what it takes in memory."""
+    return F.octet_length(F.struct(*rows.columns).cast("string"))
+
+
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate: the length of all `rows` as text, which is about what they take in memory."""
-    return F.nvl(F.sum(F.octet_length(F.struct(*rows.columns).cast("string"))), F.lit(0))
+    """An aggregate: the `row_bytes` of all `rows`."""
+    return F.nvl(F.sum(row_bytes(rows)), F.lit(0))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark import SparkFiles
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnscreen.operators.vectors import to_vectors, vector_similarities
+from txnscreen.operators.vectors import DenseEncoder, to_vectors
 
 
-class SentenceEncoder:
+class SentenceEncoder(DenseEncoder):
     """Embeds a text as the mean of its token vectors, scaled to unit length.
 
     A text longer than the model's window is read window by window, never cut off.
@@ -25,8 +25,6 @@ class SentenceEncoder:
         windows_per_call: How many windows go through the model at once.
     """
 
-    query_column = "embedding"
-
     def __init__(self, model_dir: str, window_tokens: int = 256, windows_per_call: int = 64) -> None:
         self.name = f"sentence:{Path(model_dir).name}"
         self._model_args = (model_dir, window_tokens, windows_per_call)
@@ -42,12 +40,6 @@ class SentenceEncoder:
 
         return F.arrow_udf(embed_texts, "array<float>")(text)
 
-    def prepare(self, values: pa.Array) -> pa.Array:
-        return values
-
-    def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
-        return vector_similarities(queries, entries)
-
 
 class _LoadedModel:
     """The tokenizer and the network, loaded once per task and held to that task's one core."""

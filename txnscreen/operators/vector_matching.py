@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscreen.index.segments import EntryIndex
 from txnscreen.operators.matching import match_decision, reaches
-from txnscreen.operators.nearest import EntryIndex
-from txnscreen.operators.vectors import DIMENSIONS, usable, vector_similarities
+from txnscreen.operators.vectors import DELIVERED_VECTORS, DIMENSIONS, usable
 from txnscreen.settings import MATCH_THRESHOLD
 
 
@@ -80,6 +80,6 @@ class VectorMatcher:
         columns = ["entry_id", *reported, "embedding"]
         if only_earlier:
             columns.append(F.col("learned_at").alias("visible_after"))
-        index = EntryIndex(usable(self._entries, self.dimensions).select(*columns), vector_similarities)
+        index = EntryIndex(usable(self._entries, self.dimensions).select(*columns), DELIVERED_VECTORS)
         as_of = F.col("encoded_at") if only_earlier else None
         return index.search(encoded, F.col("embedding"), k, as_of).withColumn("match", F.get("neighbours", 0))

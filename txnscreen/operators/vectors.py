@@ -41,27 +41,31 @@ def matrix_similarities(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scores
 
 
-def vector_similarities(queries: pa.Array, entries: pa.Array) -> np.ndarray:
-    return matrix_similarities(to_matrix(queries), to_matrix(entries))
+class DenseEncoder:
+    """What all encoders share whose embeddings are vectors of one length."""
 
+    query_column = "embedding"
+
+    def prepare(self, values: pa.Array | np.ndarray) -> np.ndarray:
+        return values if isinstance(values, np.ndarray) else to_matrix(values)
+
+    def similarities(self, queries: pa.Array | np.ndarray, entries: pa.Array | np.ndarray) -> np.ndarray:
+        return matrix_similarities(self.prepare(queries), self.prepare(entries))
+
+    def points(self, values: pa.Array) -> np.ndarray:
+        return to_matrix(values)
 
-class DeliveredVectors:
+
+class DeliveredVectors(DenseEncoder):
     """Stands in for an encoder where rows bring their `embedding` along.
 
     Whatever the text, the embedding is the row's own, so a learned entry keeps its transfer's vector.
     """
 
     name = "delivered-vectors"
-    query_column = "embedding"
 
     def encode(self, text: Column) -> Column:
         return F.when(text.isNotNull(), F.col("embedding"))
 
-    def prepare(self, values: pa.Array) -> pa.Array:
-        return values
-
-    def similarities(self, queries: pa.Array, entries: pa.Array) -> np.ndarray:
-        return vector_similarities(queries, entries)
-
 
 DELIVERED_VECTORS = DeliveredVectors()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.functions.decisions import is_flagged
-from txnscreen.operators.nearest import EntryIndex
+from txnscreen.index.segments import EntryIndex
 from txnscreen.operators.ordered import with_position
 from txnscreen.operators.vector_matching import VectorMatcher
-from txnscreen.operators.vectors import DIMENSIONS, usable, vector_similarities
+from txnscreen.operators.vectors import DELIVERED_VECTORS, DIMENSIONS, usable
 from txnscreen.patterns.payments import ACCOUNT_COLUMNS
 from txnscreen.scratch import materialize
 
@@ -70,11 +70,11 @@ def redundant_entries(
     """
     by_age = with_position(usable(kb_entries, dimensions), "position", order_by=["learned_at", "entry_id"])
     entries = materialize(by_age.select("entry_id", "typology", "embedding", "position"))
-    index = EntryIndex(entries.withColumnRenamed("position", "visible_after"), vector_similarities)
+    index = EntryIndex(entries.withColumnRenamed("position", "visible_after"), DELIVERED_VECTORS)
     usage = VectorMatcher(kb_entries, dimensions=dimensions).usage(encoded)
     older = F.get("neighbours", 0)
     return (
-        index.search(entries, F.col("embedding"), as_of=F.col("position"))
+        index.search(entries, F.col("embedding"), as_of=F.col("position"), floor=F.lit(min_similarity))
         .filter(older["similarity"] >= min_similarity)
         .select(
             "entry_id",
