@@ -32,6 +32,20 @@ def recorded_writes(count_rows: bool = False):
         yield writes
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yield a list that gains the plan of everything that is collected or written inside the block."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def recording(name):
+        action = getattr(frame_class, name)
+        return mock.patch.object(frame_class, name, lambda rows: plans.append(plan_of(rows)) or action(rows))
+
+    with recording("collect"), recording("toArrow"), recorded_writes() as writes:
+        yield plans
+    plans += [write.plan for write in writes]
+
+
 def jobs_of(spark, action: Callable[[], object]) -> int:
     """The number of Spark jobs that `action` starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -40,7 +40,7 @@ class Cascade:
     settings: ScreeningSettings = DEFAULT_SETTINGS
 
     def decide(
-        self, described: DataFrame, entries: DataFrame, learned_before: int = 0, calls_used: Column | int = 0
+        self, described: DataFrame, known: Matcher, learned_before: int = 0, calls_used: Column | int = 0
     ) -> Screening:
         """Screen rows with txn_id, batch_number, rule_no and transaction_text.
 
@@ -49,15 +49,13 @@ class Cascade:
 
         Args:
             described: The rows, as `describe_undecided` gives them.
-            entries: The knowledge base at the start.
+            known: The knowledge base at the start.
             learned_before: The number after which learned entries are numbered.
             calls_used: The calls already made for a row's batch, if that was begun earlier.
         """
         threshold = self.settings.threshold
         rows = described.withColumn("calls_left", F.lit(self.settings.call_limit) - calls_used)
-        matched = materialize(
-            Matcher(entries, self.encoder).match(rows).withColumn("weak_at_start", is_weak(threshold))
-        )
+        matched = materialize(known.match(rows).withColumn("weak_at_start", is_weak(threshold)))
         # Only weak matches can reach the model, so only they are shuffled from here on.
         weak, settled = matched.filter("weak_at_start"), matched.filter("NOT weak_at_start")
 

@@ -2,10 +2,11 @@
 
 Learning is sequential by nature: whether a transfer is put to the model depends on what the transfers
 before it taught. But entries are only ever added, so a transfer that matches once matches for good, and
-the sequential part can be kept to a bounded window:
+the sequential part can be kept to the bookkeeping of a bounded window:
 
-1. Follow the earliest weak matches in order, a fixed number of them, and note what they teach.
-2. Match the next span of weak matches against the new entries in parallel, and drop the ones now decided,
+1. Find in parallel which of the earliest weak matches would decide which others, and follow that graph in
+   order to see what they teach. The lessons are appended to an index.
+2. Match the next span of weak matches against that index in parallel, and drop the ones now decided,
    along with those that can no longer change what their batch teaches.
 3. Treat the survivors in the same way, and widen the next span as they get scarce.
 
@@ -14,21 +15,23 @@ input one window stands for.
 """
 
 import logging
-from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple, Self
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscreen.functions.replies import answer_columns, is_usable
+from txnscreen.index.segments import EntryIndex
 from txnscreen.operators.encoders import Encoder
 from txnscreen.operators.entries import learned_document, learned_entries
-from txnscreen.operators.matching import Matcher, reaches
+from txnscreen.operators.escalation import to_requests
+from txnscreen.operators.match_graph import Outcome, follow_in_order, match_graph, parts_for
+from txnscreen.operators.matching import reaches
 from txnscreen.operators.models import Model, StoredReplies
-from txnscreen.operators.nearest import TOLERANCE, tiles
-from txnscreen.scratch import materialize
+from txnscreen.scratch import materialize, materialize_measured, scratch_scope
 from txnscreen.settings import Learning, ScreeningSettings
 
 logger = logging.getLogger(__name__)
@@ -36,11 +39,31 @@ logger = logging.getLogger(__name__)
 # A learned entry is visible to the transfers that are further on than its own in this column.
 CLOCKS = {Learning.PER_TRANSFER: "txn_id", Learning.PER_BATCH: "batch_number"}
 
-_CASE_COLUMNS = ("txn_id", "batch_number", "calls_left", "transaction_text", "match", "entries_seen")
 _ANSWER_COLUMNS = ("answered", "typology", "risk_level", "document")
+# The very first entries usually decide most of what follows, so they are sought in a short window.
+_FIRST_WINDOW = 2_000
 _MAX_SPAN_GROWTH = 32
 
 
+class _Pending(NamedTuple):
+    """Stored rows that all entries so far leave weak, with their extent."""
+
+    rows: DataFrame
+    first_batch: int
+    last_batch: int
+    size: int
+    lessons: int | None = None
+
+    @classmethod
+    def measured(cls, rows: DataFrame) -> Self:
+        return cls(rows, *rows.agg(*_extent()).first())
+
+    @classmethod
+    def stored(cls, answered: DataFrame) -> Self:
+        """Store those rows that have a bearing on what is learned, and count their known `lessons`."""
+        return cls(*materialize_measured(_that_affect_learning(answered), *_extent(), F.count("document")))
+
+
 class Learner:
     """Works out which answers become entries, for one model, encoder and set of settings."""
 
@@ -49,45 +72,51 @@ class Learner:
         self._encoder = encoder
         self._settings = settings
         self._learned: list[DataFrame] = []
+        self._index: EntryIndex | None = None
         self._last_number = 0
 
     def learn(self, weak: DataFrame, learned_before: int) -> DataFrame | None:
         """The entries, if any, that some stored weak matches teach, numbered after `learned_before`."""
-        self._learned, self._last_number = [], learned_before
-        self._go_through(weak.select(*dict.fromkeys([*_CASE_COLUMNS, self._encoder.query_column])))
+        self._learned, self._index, self._last_number = [], None, learned_before
+        columns = "txn_id", "batch_number", "calls_left", "transaction_text", self._encoder.query_column
+        cases = weak.select(*dict.fromkeys(columns), F.struct("match.similarity").alias("match"))
+        self._go_through(_Pending.measured(cases.filter("calls_left > 0")))
         return reduce(DataFrame.union, self._learned) if self._learned else None
 
-    def _go_through(self, pending: DataFrame) -> int:
-        """Learn from stored rows that all entries so far leave weak, and return how many there were."""
-        batch, window = F.col("batch_number"), self._settings.learning_window
-        first, last, count = pending.agg(F.min(batch), F.max(batch), F.count("*")).first()
-        if count <= 2 * window or first == last:
-            if count:
-                self._settle(self._with_known_answers(pending))
-                logger.info("The entries up to number %d are learned by batch %d", self._last_number, last)
-            return count
-
-        already_seen, span = len(self._learned), max(1, (last - first + 1) * window // count)
-        start = first
-        while start <= last:
-            part = pending.filter(batch.between(start, start + span - 1))
-            if start > first:
-                part = self._thin_out(part, self._learned[already_seen:])
-            is_first_lesson = not self._learned
-            survivors = self._go_through(part)
-            # The very first entries usually decide most of what follows.
-            growth = _MAX_SPAN_GROWTH if is_first_lesson and self._learned else window / max(survivors, 1)
-            start, span = start + span, max(1, round(span * min(growth, _MAX_SPAN_GROWTH)))
-        return count
-
-    def _thin_out(self, later: DataFrame, new_entries: list[DataFrame]) -> DataFrame:
-        """The `later` weak matches that stay weak and have a bearing on what is learned."""
-        if new_entries:
-            improved = Matcher(reduce(DataFrame.union, new_entries), self._encoder).improve(later)
-            later = improved.filter(~reaches(self._settings.threshold))
-        elif "answered" in later.columns:
-            return later
-        return materialize(_that_affect_learning(self._with_known_answers(later)))
+    def _go_through(self, pending: _Pending) -> None:
+        window = self._settings.learning_window
+        reach = window if self._learned else min(window, _FIRST_WINDOW)
+        if pending.size <= 2 * window or pending.first_batch == pending.last_batch:
+            self._settle(pending)
+            return
+
+        already_seen, start = self._index.size if self._index else 0, pending.first_batch
+        batches_per_row = (pending.last_batch - start + 1) / pending.size
+        while start <= pending.last_batch:
+            stop = start + max(1, int(reach * batches_per_row))
+            span = pending.rows.filter(F.col("batch_number").between(start, stop - 1))
+            survivors, knew_nothing = self._thin_out(span, already_seen), not self._learned
+            self._go_through(survivors)
+            if knew_nothing and self._learned:
+                reach = window * _MAX_SPAN_GROWTH
+            else:
+                reach *= min(window / max(survivors.size, 1), _MAX_SPAN_GROWTH)
+            start = stop
+
+    def _thin_out(self, span: DataFrame, already_seen: int) -> _Pending:
+        """The rows that stay weak under the entries that were learned after the first `already_seen`."""
+        if self._index and self._index.size > already_seen:
+            span = self._still_weak(span, self._index.since(already_seen))
+        elif "answered" in span.columns:
+            return _Pending(span, *span.agg(*_extent(), F.count("document")).first())
+        return _Pending.stored(self._with_known_answers(span))
+
+    def _still_weak(self, cases: DataFrame, lessons: EntryIndex) -> DataFrame:
+        held = F.col("match.similarity")
+        found = lessons.search(cases, F.col(self._encoder.query_column), floor=held)
+        best = F.greatest(held, F.get("neighbours", 0)["similarity"]).alias("similarity")
+        improved = found.withColumn("match", F.struct(best)).select(cases.columns)
+        return improved.filter(~reaches(self._settings.threshold))
 
     def _with_known_answers(self, cases: DataFrame) -> DataFrame:
         """Add the answers that need no call, unless the cases have them already."""
@@ -96,59 +125,80 @@ class Learner:
         cases = materialize(cases)
         return _with_answers(cases, self._model.known_replies(cases))
 
-    def _settle(self, window: DataFrame) -> None:
-        """Learn the lessons of one window, asking the model wherever the way on depends on it.
-
-        One task takes the window, which holds a single batch or at most twice `learning_window` rows.
+    def _settle(self, pending: _Pending) -> None:
+        """Learn the lessons of one window: a single batch, or at most twice `learning_window` rows."""
+        if pending.size and pending.lessons is None:
+            pending = _Pending.stored(self._with_known_answers(pending.rows))
+        if not pending.size:
+            return
+        window, parts = pending.rows, parts_for(pending.size, pending.lessons)
+        graph = match_graph(window, self._encoder, self._settings.threshold, parts)
+        outcome = follow_in_order(window, graph, parts, CLOCKS[self._settings.learning])
+        teachers = self._numbered(window, outcome.teachers)
+        if outcome.next_txn_id is not None:
+            with scratch_scope(window.sparkSession):
+                outcome = self._ask_in_turn(window, teachers, outcome)
+            teachers = self._numbered(window.drop(*_ANSWER_COLUMNS), outcome.teachers)
+            teachers = self._with_known_answers(teachers)
+        if outcome.teachers:
+            self._append(materialize(learned_entries(self._embedded(teachers), self._encoder)))
+            self._last_number += len(outcome.teachers)
+        logger.info("Entry %d is learned by batch %d", self._last_number, pending.last_batch)
+
+    def _numbered(self, window: DataFrame, txn_ids: list[int]) -> DataFrame:
+        """The rows of a window with the given ids, and with the next entry numbers as `learned_no`."""
+        numbers = range(self._last_number + 1, self._last_number + 1 + len(txn_ids))
+        listed = pa.table([pa.array(ids, pa.int64()) for ids in (txn_ids, numbers)], ["txn_id", "learned_no"])
+        return window.join(F.broadcast(window.sparkSession.createDataFrame(listed)), "txn_id")
+
+    def _embedded(self, teachers: DataFrame) -> DataFrame:
+        return teachers.withColumn("embedding", self._encoder.encode(F.col("document")))
+
+    def _append(self, entries: DataFrame) -> None:
+        self._learned.append(entries)
+        searched = entries.select("learned_no", "embedding")
+        if self._index:
+            self._index.add(searched)
+        else:
+            self._index = EntryIndex(searched, self._encoder)
+
+    def _ask_in_turn(self, window: DataFrame, teachers: DataFrame, stopped: Outcome) -> Outcome:
+        """Go on through a window where answers are unknown, asking the model at each turn.
+
+        The rest of the window is matched in parallel against the window's lessons so far, and only the rows
+        whose turn is next come to the driver: no more than a batch has calls.
         """
-        clock, unanswered = F.col(CLOCKS[self._settings.learning]), ~F.col("answered")
-        window = window.withColumns({"similarity": F.col("match.similarity"), "teaches": F.lit(False)})
-        cases, stored = self._with_lessons(window.drop("match")), None
-        walked = cases.repartition(1)
-        while True:
-            stop = Observation()
-            outcome = materialize(
-                self._follow(walked).observe(
-                    stop,
-                    F.count_if("teaches").alias("teachers"),
-                    F.collect_set(F.when(unanswered, F.col("txn_id"))).alias("to_ask"),
-                    F.max(F.when(unanswered, clock)).alias("clock"),
-                )
-            )
-            if not stop.get["to_ask"]:
-                break
-            stored = stored or materialize(cases)
-            answered = self._ask(outcome.filter(unanswered), sorted(stop.get["to_ask"]))
-            passed = outcome.filter("teaches").unionByName(answered).drop("learned_no")
-            walked = passed.unionByName(stored.filter(clock > stop.get["clock"])).coalesce(1)
-
-        if stop.get["teachers"]:
-            lessons = outcome.withColumn("embedding", F.col("lesson"))
-            self._learned.append(learned_entries(lessons, self._encoder))
-            self._last_number += stop.get["teachers"]
-
-    def _ask(self, cases: DataFrame, txn_ids: list[int]) -> DataFrame:
-        """The cases with their answers. They are calls of one batch, and so few enough to broadcast."""
-        if not isinstance(self._model, StoredReplies):
-            raise ValueError("The model forgets its replies; wrap it in StoredReplies to learn from it")
-        replies = self._model.ask_unknown(cases.select("txn_id", "transaction_text", "similarity"), txn_ids)
-        return self._with_lessons(_with_answers(cases.drop(*_ANSWER_COLUMNS), F.broadcast(replies)))
-
-    def _with_lessons(self, cases: DataFrame) -> DataFrame:
-        return cases.withColumn("lesson", self._encoder.encode(F.col("document")))
-
-    def _follow(self, cases: DataFrame) -> DataFrame:
-        """The rows of one partition that teach, as far as answers are known, and those to ask about next."""
-        encoder, settings, learned_before = self._encoder, self._settings, self._last_number
-
-        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if rows := list(batches):
-                found = _Walk(pa.Table.from_batches(rows).sort_by("txn_id"), encoder, settings).run()
-                numbers = found["teaches"].to_numpy().cumsum() + learned_before
-                yield from found.append_column("learned_no", [numbers]).to_batches()
-
-        schema = cases.withColumn("learned_no", F.lit(None).cast("bigint")).schema.toNullable()
-        return cases.mapInArrow(follow, schema)
+        clock, call_limit = CLOCKS[self._settings.learning], self._settings.call_limit
+        lessons = EntryIndex(self._embedded(teachers).select("txn_id", "embedding"), self._encoder)
+        txn_ids, batch, calls_left = [*stopped.teachers], None, stopped.calls_left
+        rest = window.filter(F.col("txn_id") >= stopped.next_txn_id)
+        while len(weak := self._still_weak(rest, lessons).orderBy("txn_id").limit(call_limit).toArrow()):
+            (first,) = weak.slice(0, 1).to_pylist()
+            if batch not in (None, first["batch_number"]):
+                calls_left = first["calls_left"]
+            calls = weak.filter(pc.field(clock) == first[clock]).slice(0, calls_left)
+            taught = self._ask(window.sparkSession.createDataFrame(calls, window.schema.toNullable()), calls)
+            lessons.add_collected(taught)
+            txn_ids += sorted(taught["txn_id"].to_pylist())
+            batch, calls_left = first["batch_number"], calls_left - len(calls)
+            rest = window.filter(F.col(clock) > first[clock] if calls_left else F.col("batch_number") > batch)
+        return Outcome(txn_ids)
+
+    def _ask(self, cases: DataFrame, listed: pa.Table) -> pa.Table:
+        """txn_id and embedding of what the calls of one turn teach. So few rows share one partition."""
+        if unknown := listed.filter(~pc.field("answered"))["txn_id"].to_pylist():
+            if not isinstance(self._model, StoredReplies):
+                raise ValueError("The model forgets its replies; wrap it in StoredReplies to learn from it")
+            asked = cases.filter("NOT answered").drop(*_ANSWER_COLUMNS).coalesce(1)
+            requests = to_requests(asked.withColumn("llm_called", F.lit(True)))
+            replies = self._model.ask_unknown(requests, unknown)
+            answered = _with_answers(asked, replies.coalesce(1).hint("shuffle_hash"))
+            cases = cases.filter("answered").unionByName(answered)
+        return self._embedded(cases.dropna(subset="document")).select("txn_id", "embedding").toArrow()
+
+
+def _extent() -> tuple[Column, ...]:
+    return F.min("batch_number"), F.max("batch_number"), F.count("*")
 
 
 def _with_answers(cases: DataFrame, replies: DataFrame) -> DataFrame:
@@ -169,66 +219,3 @@ def _that_affect_learning(pending: DataFrame) -> DataFrame:
     may_teach = ~F.col("answered") | F.col("document").isNotNull()
     last_teacher = F.max(F.when(may_teach, F.col("txn_id"))).over(Window.partitionBy("batch_number"))
     return pending.withColumn("_last", last_teacher).filter(F.col("txn_id") <= F.col("_last")).drop("_last")
-
-
-class _Walk:
-    """Inside a task: goes through one window of weak matches in input order."""
-
-    def __init__(self, window: pa.Table, encoder: Encoder, settings: ScreeningSettings) -> None:
-        self._window = window
-        self._similarity = encoder.similarities
-        self._accepted_from = settings.threshold - TOLERANCE
-        self._queries = window[encoder.query_column].combine_chunks()
-        self._lessons = window["lesson"].combine_chunks()
-        self._clock = window[CLOCKS[settings.learning]].to_numpy()
-        self._best = window["similarity"].fill_null(-np.inf).to_numpy().copy()
-
-    def run(self) -> pa.Table:
-        """The teachers, and the first calls whose answers are unknown, in a state to go on from.
-
-        Rows marked `teaches` were passed by an earlier walk. The first other row of a batch tells how many
-        calls the batch has left.
-        """
-        batch = self._window["batch_number"].to_pylist()
-        calls_left = self._window["calls_left"].to_numpy().copy()
-        answered = self._window["answered"].to_pylist()
-        passed = self._window["teaches"].to_numpy()
-        left, teachers, to_ask = {}, np.flatnonzero(passed).tolist(), []
-        for row, later in self._weak_rows(np.flatnonzero(~passed), teachers):
-            if to_ask and self._clock[row] > self._clock[to_ask[0]]:
-                break
-            if left.setdefault(batch[row], calls_left[row]) <= 0:
-                continue
-            left[batch[row]] -= 1
-            if not answered[row]:
-                to_ask.append(row)
-            elif self._lessons[row].is_valid:
-                teachers.append(row)
-                self._show([row], later)
-        if to_ask:
-            calls_left[to_ask] = left[batch[to_ask[0]]] + len(to_ask)
-
-        teaches = np.isin(np.arange(len(batch)), teachers)
-        state = {"similarity": self._best, "calls_left": calls_left, "teaches": teaches}
-        rows = pa.table({name: state.get(name, self._window[name]) for name in self._window.column_names})
-        return rows.take(np.array(sorted(teachers + to_ask), dtype=np.int64))
-
-    def _weak_rows(self, rows: np.ndarray, teachers: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row that is weak at its turn while `teachers` grows, with the rest of its tile."""
-        for tile in tiles(rows):
-            self._show(teachers, tile)
-            for row in self._still_weak(tile):
-                if self._best[row] < self._accepted_from:
-                    yield row, tile[tile > row]
-
-    def _still_weak(self, rows: np.ndarray) -> np.ndarray:
-        return rows[self._best[rows] < self._accepted_from]
-
-    def _show(self, teachers: list[int], rows: np.ndarray) -> None:
-        """Raise the best similarity of `rows` by those entries of `teachers` that they can see."""
-        for columns in tiles(np.array(teachers)):
-            rows = self._still_weak(rows)
-            if len(rows):
-                scores = self._similarity(self._queries.take(rows), self._lessons.take(columns))
-                scores[self._clock[columns] >= self._clock[rows, None]] = -np.inf
-                self._best[rows] = np.maximum(self._best[rows], scores.max(axis=1))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txnscreen.operators.batching import assign_batches
 from txnscreen.operators.cascade import Cascade
 from txnscreen.operators.entries import last_learned_number
+from txnscreen.operators.matching import Matcher
 from txnscreen.operators.models import Model, StoredReplies
 from txnscreen.operators.vectors import DELIVERED_VECTORS, DIMENSIONS, encoded_transfers, usable
 from txnscreen.plans.knowledge import check_encoder
@@ -35,7 +36,8 @@ def screen_vectors(
     text = F.coalesce("transaction_text", F.lit("")) if "transaction_text" in rows.columns else F.lit("")
     described = rows.withColumns({"rule_no": F.lit(None).cast("int"), "transaction_text": text})
     cascade = Cascade(StoredReplies(model, store.replies, run_id), DELIVERED_VECTORS, settings)
-    screening = cascade.decide(described, usable(stored, dimensions), learned_before)
+    known = Matcher(usable(stored, dimensions), DELIVERED_VECTORS)
+    screening = cascade.decide(described, known, learned_before)
     if screening.learned is not None:
         store.knowledge_base.append(screening.learned.withColumn("run_id", F.lit(run_id).cast("bigint")))
     return screening.decisions

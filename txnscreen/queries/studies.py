@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscreen.operators.batching import assign_batches
 from txnscreen.operators.cascade import Cascade
 from txnscreen.operators.encoders import WORD_COUNTS
-from txnscreen.operators.entries import catalogue_entries
 from txnscreen.operators.matching import describe_undecided
 from txnscreen.operators.partitioning import spread
 from txnscreen.queries.workspace import catalogue_matcher, recorded_model, stored_matcher, stored_vectors
@@ -20,9 +19,8 @@ def _described(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decisions(spark: SparkSession, data_dir: str, learning: Learning) -> DataFrame:
-    entries = catalogue_entries(read_table(spark, data_dir, "typologies"), WORD_COUNTS)
     cascade = Cascade(recorded_model(spark, data_dir), WORD_COUNTS, ScreeningSettings(learning=learning))
-    return cascade.decide(_described(spark, data_dir), entries).decisions
+    return cascade.decide(_described(spark, data_dir), catalogue_matcher(spark, data_dir)).decisions
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ class ScreeningSettings:
         learning: When learned entries become visible.
         batches_per_commit: Batches stored together; a stopped run loses at most this much work. By default
             it follows the size of the cluster, so that each commit keeps all of it busy.
-        learning_window: Weak matches that one learning step follows in order.
+        learning_window: Weak matches that one learning step compares with each other and follows in order.
 
     The last two change no decision.
     """
@@ -38,7 +38,7 @@ class ScreeningSettings:
     batch_size: int = BATCH_SIZE
     learning: Learning = Learning.PER_TRANSFER
     batches_per_commit: int | None = None
-    learning_window: int = 10_000
+    learning_window: int = 20_000
 
     def __post_init__(self) -> None:
         if self.call_limit < 0:
