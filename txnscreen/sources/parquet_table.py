@@ -66,6 +66,11 @@ class ParquetTable:
     def schema(self) -> StructType:
         return self._schema_of(self._manifest())
 
+    @property
+    def version(self) -> str:
+        """A name for the table's content, which every change replaces."""
+        return f"{self.path}@{self._manifest().number}"
+
     def prepare(self) -> None:
         """Create the table with its declared columns, or add those that it lacks if it exists."""
         if not self.exists():
@@ -89,7 +94,7 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content and schema."""
         now = self._manifest()
-        self._commit("replace", replace(now, added=[self._write(rows, now)], upserts=[]), rows.schema)
+        self._commit("replace", replace(now, added=self._write(rows, now), upserts=[]), rows.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, and return them as read back.
@@ -105,8 +110,8 @@ class ParquetTable:
                 return self._scan(schema, [])
             tags = tags | {series: int(number)}
         written = self._write(rows, now)
-        self._commit("append", replace(now, added=[*now.added, written], tags=tags), schema)
-        return self._scan(schema, [written])
+        self._commit("append", replace(now, added=now.added + written, tags=tags), schema)
+        return self._scan(schema, written)
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Add `rows`, replacing those with their keys, and drop the rows with other `removed_keys`.
@@ -121,7 +126,7 @@ class ParquetTable:
         if removed_keys is not None:
             removals = removed_keys.select(*self._key, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        self._commit("upsert", replace(now, upserts=[*now.upserts, self._write(change, now)]), schema)
+        self._commit("upsert", replace(now, upserts=now.upserts + self._write(change, now)), schema)
 
     def compact(self) -> None:
         """Rewrite the content as one folder; the folders numbered below it may then be archived."""
@@ -181,11 +186,15 @@ class ParquetTable:
             raise ValueError(f"{self.path} lacks the columns {foreign}")
         return schema
 
-    def _write(self, rows: DataFrame, after: _Manifest) -> str:
+    def _write(self, rows: DataFrame, after: _Manifest) -> list[str]:
         """Write the rows of the next change. The name is random, so an unfinished attempt never joins in."""
-        folder = f"{after.number + 1:09d}.{uuid.uuid4().hex[:12]}"
-        rows.withColumn("_change", F.lit(after.number + 1)).write.parquet(f"{self.path}/{folder}")
-        return folder
+        change = f"{after.number + 1:09d}.{uuid.uuid4().hex[:12]}"
+        return self._write_files(rows.withColumn("_change", F.lit(after.number + 1)), change)
+
+    def _write_files(self, rows: DataFrame, change: str) -> list[str]:
+        """Returns the folders that hold the rows."""
+        rows.write.parquet(f"{self.path}/{change}")
+        return [change]
 
     def _commit(self, kind: str, content: _Manifest, schema: StructType) -> None:
         manifest = replace(content, number=content.number + 1, schema=schema.jsonValue())

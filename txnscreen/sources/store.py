@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscreen.filesystem import Folder
 from txnscreen.sources import tables
+from txnscreen.sources.decision_table import DecisionTable
 from txnscreen.sources.parquet_table import ParquetTable
 
 RESULTS = f"""
@@ -26,7 +27,9 @@ class Store:
     """The tables below one root folder.
 
     Attributes:
-        results: One row per decision, with the payment fields of its transfer.
+        results: One row per decision, with the payment fields of its transfer, partitioned by run and batch.
+        valid_decisions: The decisions that passed the last audit.
+        faulty_decisions: Those that it put into quarantine, with the reason.
         batch_log: One row of counters per batch of a run.
         knowledge_base: Catalogue entries and learned entries, with their embeddings.
         withdrawn_entries: The learned entries that were taken out of it again, with the reason.
@@ -34,7 +37,8 @@ class Store:
         replies: The raw outcome of every model call, so that none is paid for twice.
         summaries: The closing totals of each run.
         transfers: The typed rows read from raw transfer files.
-        quarantine: The lines of those files that were rejected, with the reason and the run, if any.
+        batch_directory: Where the batches of the latest input lie among its ids.
+        quarantine: The lines of raw files that were rejected, with the reason and the run, if any.
         embeddings: The transfers as an encoder embedded them in bulk.
         backlog: Transfers that still wait for the model.
         watchlist: The accounts that the pattern detectors name. Their findings are the tables in `findings`.
@@ -43,7 +47,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.results = self.table("transaction_results", key=["result_id"], columns=RESULTS)
+        self.results = DecisionTable(spark, f"{root}/transaction_results", RESULTS)
+        self.valid_decisions = self.table("valid_decisions")
+        self.faulty_decisions = self.table("faulty_decisions")
         self.batch_log = self.table("batch_runs", key=["log_id"], columns=BATCH_LOG)
         self.knowledge_base = self.table("knowledge_base")
         self.withdrawn_entries = self.table("withdrawn_entries")
@@ -51,6 +57,7 @@ class Store:
         self.replies = self.table("model_replies", columns=REPLIES)
         self.summaries = self.table("run_summaries", key=["run_id"])
         self.transfers = self.table("transfers", columns=INGESTED)
+        self.batch_directory = self.table("batch_directory")
         self.quarantine = self.table("quarantine", columns=QUARANTINE)
         self.embeddings = self.table("transfer_embeddings")
         self.backlog = self.table("backlog")
