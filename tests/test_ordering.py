@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.effort import recorded_plans
 from tests.support.rows import assert_same_rows, frame, plan_of, values
-from txnscreen.operators import batching
+from txnscreen.operators import batching, id_ranges
 from txnscreen.operators.batching import Batches
+from txnscreen.operators.id_ranges import ranges_after, select_ranges, whole_range
 from txnscreen.operators.ordered import accumulate, as_of_join
 from txnscreen.sources.tables import read_table
 
@@ -43,6 +45,48 @@ def test_reading_one_batch_prunes_the_scan_and_gathers_nothing_in_one_task(spark
     assert "SinglePartition" not in plan
 
 
+# Clumps within clumps, which no single histogram resolves.
+CLUMPED_IDS = sorted({sign * (2**bit + n) for sign in (-1, 1) for bit in range(0, 63, 9) for n in range(20)})
+
+
+@pytest.mark.parametrize(
+    ("wanted", "most_rows"), [(range(141, 142), 1), (range(3, 250), 40), (range(9, 9), 5)]
+)
+def test_histograms_find_any_positions_however_the_ids_are_spread(spark, monkeypatch, wanted, most_rows):
+    monkeypatch.setattr(id_ranges, "BUCKETS_PER_PASS", 64)
+    rows = frame(spark, "txn_id bigint", [{"txn_id": txn_id} for txn_id in reversed(CLUMPED_IDS)])
+
+    skipped, ranges = select_ranges(rows, whole_range(rows), wanted, most_rows)
+
+    held = [[n for n in CLUMPED_IDS if part.first_id <= n <= part.last_id] for part in ranges]
+    assert (skipped, sum(held, [])) == (wanted.start, CLUMPED_IDS[wanted.start : wanted.stop])
+    assert all(len(ids) == part.rows <= most_rows for ids, part in zip(held, ranges))
+
+
+def test_ranges_can_be_cut_at_any_id(shuffled_ids):
+    _, ranges = select_ranges(shuffled_ids, whole_range(shuffled_ids), range(len(IDS)), 200)
+    assert ranges_after(shuffled_ids, ranges, 294) == [(297, 2**63 - 1, 3)]
+    assert ranges_after(shuffled_ids, ranges, 2**63 - 1) == []
+
+
+def test_rows_that_share_an_id_are_still_numbered(spark):
+    rows = frame(spark, "txn_id bigint", [{"txn_id": txn_id} for txn_id in (1, 2, 2, 2, 3)])
+    second = Batches(rows, batch_size=2, first_batch=2, last_batch=2).numbered()
+    assert values(second, "txn_id", "row_no") == [(2, 3), (2, 4)]
+
+
+@pytest.mark.parametrize("limit", [1, 700])
+def test_a_batch_limit_of_any_size_reaches_the_scan_and_shuffles_only_counts(spark, tmp_path, limit):
+    spark.range(300_000).selectExpr("id * id AS txn_id").write.parquet(path := str(tmp_path / "ids"))
+    with recorded_plans(spark) as plans:
+        numbered = Batches(spark.read.parquet(path), last_batch=limit).numbered()
+
+    assert len(plans) <= 4
+    assert all(plan.count(") Exchange") == 1 and "partial_count" in plan for plan in plans)
+    assert f"LessThanOrEqual(txn_id,{(200 * limit - 1) ** 2})" in plan_of(numbered)
+    assert numbered.filter("txn_id = pow(row_no - 1, 2)").count() == numbered.count() == 200 * limit
+
+
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
 def test_running_aggregates_carry_over_the_slices_of_a_hot_group(spark, partition_by):
     draw = random.Random(2)

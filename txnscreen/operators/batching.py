@@ -1,70 +1,87 @@
 """Numbering transfers in input order and cutting them into batches."""
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnscreen.operators.id_ranges import IdRange, of_range, select_ranges, whole_range, with_range
 from txnscreen.settings import BATCH_SIZE
 
 ROWS_PER_RANGE = 2_000_000
 MIN_ROWS_PER_RANGE = 5_000
 MAX_RANGES = 100_000
-MAX_ROWS_BY_TOP_N = 100_000
 
-
-@dataclass(frozen=True)
-class _IdRange:
-    first_id: int
-    last_id: int
-    rows_before: int
-    rows: int
+# Ranges are measured so many times finer than tasks need them, and then joined to even sizes.
+_FINENESS = 2
 
 
 class Batches:
-    """The batches of a table with a unique `txn_id`.
+    """Some or all batches of a table with a unique `txn_id`.
 
-    One pass over the id column measures ranges of even size. Each range is then numbered by its own
-    task from a known offset, and a request for some batches reads only the ranges that hold them.
+    Histograms of the id column find the first and the last id of these batches, and ranges of even size in
+    between. Each range is then numbered by its own task from a known offset. So no other row is ever
+    shuffled, and a request for some batches reads only the ranges that hold them.
 
     Args:
         rows: The table. It is read again by `numbered`, and must not change in between.
         batch_size: Rows in one batch.
         rows_before: Rows that came earlier; numbering continues after them.
+        first_batch: Earlier batches are left out.
+        last_batch: Later batches are left out.
+        known: Ranges of all the table's ids, if they were measured before.
 
     Attributes:
-        numbers: The batches that the rows fall into.
+        numbers: The batches that the rows fall into, without those left out.
         per_wave: How many batches give every shuffle partition a full range to work on.
     """
 
-    def __init__(self, rows: DataFrame, batch_size: int = BATCH_SIZE, rows_before: int = 0) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        batch_size: int = BATCH_SIZE,
+        rows_before: int = 0,
+        first_batch: int = 1,
+        last_batch: int | None = None,
+        known: Sequence[IdRange] | None = None,
+    ) -> None:
         self._rows = rows
         self._batch_size = batch_size
+        known = whole_range(rows) if known is None else known
+        wanted = range(sum(part.rows for part in known))
+        if last_batch is not None:
+            wanted = wanted[: max(last_batch * batch_size - rows_before, 0)]
+        wanted = wanted[max((first_batch - 1) * batch_size - rows_before, 0) :]
+
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._ranges = _measure(rows, partitions, rows_before)
-        row_count = sum(part.rows for part in self._ranges)
-        full_range = max(ROWS_PER_RANGE, row_count / MAX_RANGES)
-        waves = math.ceil(row_count / (partitions * full_range))
-        if waves > 1:
-            self._ranges = _measure(rows, waves * partitions, rows_before)
-        first, last = rows_before // batch_size + 1, (rows_before + row_count - 1) // batch_size + 1
-        self.numbers = range(first, last + 1 if row_count else first)
+        full_range = max(ROWS_PER_RANGE, len(wanted) / MAX_RANGES)
+        # Ranges are not made short just to fill the partitions, but neither are cores left idle.
+        least_rows = min(MIN_ROWS_PER_RANGE, len(wanted) / rows.sparkSession.sparkContext.defaultParallelism)
+        per_task = min(max(len(wanted) / partitions, least_rows, 1), full_range)
+        skipped, measured = select_ranges(rows, known, wanted, math.ceil(per_task / _FINENESS))
+        self._ranges = _joined(measured, per_task)
+        self._offsets = [*accumulate((part.rows for part in self._ranges), initial=rows_before + skipped)]
+
+        first, last = ((rows_before + place) // batch_size + 1 for place in (wanted.start, wanted.stop - 1))
+        self.numbers = range(first, last + 1 if wanted else first)
         self.per_wave = math.ceil(partitions * full_range / batch_size)
 
     def numbered(self, numbers: range | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with `row_no` and `batch_number` counted from 1."""
         wanted = self.numbers if numbers is None else numbers
         skipped, last_row = (wanted.start - 1) * self._batch_size, (wanted.stop - 1) * self._batch_size
-        ranges = [part for part in self._ranges if skipped - part.rows < part.rows_before < last_row]
-        if not ranges:
+        placed = zip(self._ranges, self._offsets)
+        offsets = {part: offset for part, offset in placed if skipped - part.rows < offset < last_row}
+        if not offsets:
             nothing = F.lit(None).cast("bigint")
             return self._rows.limit(0).withColumns({"row_no": nothing, "batch_number": nothing})
 
+        ranges, offset = list(offsets), of_range([*offsets.values()])
         rows = self._rows.filter(F.col("txn_id").between(ranges[0].first_id, ranges[-1].last_id))
-        offset = F.get(_long_array([part.rows_before for part in ranges]), F.col("_range"))
         return (
-            _with_range(rows, [part.first_id for part in ranges])
+            with_range(rows, ranges)
             .repartitionById(len(ranges), "_range")
             .withColumn("row_no", offset + F.expr("row_number() OVER (PARTITION BY _range ORDER BY txn_id)"))
             .filter(F.col("row_no").between(skipped + 1, last_row))
@@ -78,48 +95,11 @@ def assign_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     return Batches(rows, batch_size).numbered()
 
 
-def at_least_first(rows: DataFrame, count: int) -> DataFrame:
-    """The first `count` rows by txn_id if a top-N finds them without a shuffle, and otherwise all rows."""
-    if count > MAX_ROWS_BY_TOP_N:
-        return rows
-    (last_id,) = rows.select("txn_id").orderBy("txn_id").limit(max(count, 0)).agg(F.max("txn_id")).first()
-    return rows.filter(F.col("txn_id") <= last_id)
-
-
-def _measure(rows: DataFrame, count: int, rows_before: int) -> list[_IdRange]:
-    """Cut the ids into at most `count` ranges worth a task each, and collect their bounds and sizes."""
-    parts = (
-        rows.select("txn_id")
-        .repartitionByRange(count, "txn_id")
-        .groupBy(F.spark_partition_id())
-        .agg(F.min("txn_id"), F.max("txn_id"), F.count("*").alias("size"))
-        .collect()
-    )
-    # Short ranges are joined, but not so far that cores are left idle.
-    share_per_core = sum(part.size for part in parts) / rows.sparkSession.sparkContext.defaultParallelism
-    least_rows = min(MIN_ROWS_PER_RANGE, share_per_core / 2)
-    ranges = []
-    for _, first_id, last_id, size in sorted(parts):
-        if ranges and ranges[-1].rows < least_rows:
-            ranges[-1] = replace(ranges[-1], last_id=last_id, rows=ranges[-1].rows + size)
-        else:
-            ranges.append(_IdRange(first_id, last_id, rows_before, size))
-        rows_before += size
-    return ranges
-
-
-def _with_range(rows: DataFrame, first_ids: list[int]) -> DataFrame:
-    """Add `_range`, the index of the last of `first_ids` not above txn_id, by binary search."""
-    starts, found = _long_array(first_ids), F.col("_range")
-    rows = rows.withColumn("_range", F.lit(0))
-    for bit in reversed(range(len(first_ids).bit_length())):
-        further = found + 2**bit
-        rows = rows.withColumn(
-            "_range", F.when(F.get(starts, further) <= F.col("txn_id"), further).otherwise(found)
-        )
-    return rows
-
-
-def _long_array(values: list[int]) -> Column:
-    """An array literal built with one call to the JVM, however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def _joined(ranges: Sequence[IdRange], per_task: float) -> list[IdRange]:
+    """Neighbouring ranges as one, where their middles fall into the same stretch of `per_task` rows."""
+    joined = {}
+    for part, end in zip(ranges, accumulate(part.rows for part in ranges)):
+        task = (end - part.rows / 2) // per_task
+        first_id, _, rows = joined.get(task, part._replace(rows=0))
+        joined[task] = IdRange(first_id, part.last_id, rows + part.rows)
+    return list(joined.values())

@@ -7,13 +7,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.operators.batching import Batches, at_least_first
+from txnscreen.operators.batching import Batches
 from txnscreen.operators.cascade import Cascade
 from txnscreen.operators.counters import BATCH_COUNTERS, batch_counters, run_totals
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
 from txnscreen.operators.entries import last_learned_number
-from txnscreen.operators.matching import describe_undecided
+from txnscreen.operators.id_ranges import ranges_after
+from txnscreen.operators.matching import Matcher, describe_undecided
 from txnscreen.operators.models import Model, StoredReplies
+from txnscreen.plans.directory import batch_directory
 from txnscreen.plans.knowledge import check_encoder
 from txnscreen.scratch import scratch_scope
 from txnscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
@@ -78,30 +80,32 @@ class ScreeningRun:
         """The store's latest run, to be given the same input and settings again."""
         return cls(store, model, encoder, settings, latest_run_id(store))
 
-    def screen(self, transfers: DataFrame, first_batch: int = 1, last_batch: int | None = None) -> None:
+    def screen(
+        self,
+        transfers: DataFrame,
+        first_batch: int = 1,
+        last_batch: int | None = None,
+        version: str | None = None,
+    ) -> None:
         """Screen those `transfers` that come after the ones this run has finished.
 
         The input may repeat the finished transfers, as after a restart, or hold only further ones, as an
         arrival of a stream does. Batches before `first_batch` and after `last_batch` are left out.
+
+        With a `version`, a name that changes whenever the input does, the store keeps a directory of its
+        batches. Later calls for that version, also of other runs, then read only the batches that they want.
         """
-        size = self._settings.batch_size
         last = self._last_batch()
         if last.settings not in (None, self._settings.describe()):
             raise ValueError(f"Run {self.run_id} must be continued as it was begun, with {last.settings}")
+        ranges = batch_directory(self.store, transfers, version) if version else None
+        if ranges and last.last_txn_id is not None:
+            ranges = ranges_after(transfers, ranges, last.last_txn_id)
+        size = self._settings.batch_size
         rows_before = (last.batch_number - 1) * size + last.total_transactions
         pending = transfers.filter(_after("txn_id", last.last_txn_id))
-        if last_batch is not None:
-            pending = at_least_first(pending, last_batch * size - rows_before)
-        batches = Batches(pending, size, rows_before)
-        stop = batches.numbers.stop if last_batch is None else min(batches.numbers.stop, last_batch + 1)
-        wanted = range(max(batches.numbers.start, first_batch), stop)
-        step = self._settings.batches_per_commit or WAVES_PER_COMMIT * batches.per_wave
-        for offset in range(0, len(wanted), step):
-            numbers = wanted[offset : offset + step]
-            last = self._last_batch() if offset else last
-            with scratch_scope(self.store.spark):
-                self._screen_batches(batches.numbered(numbers), numbers, last)
-            logger.info("Run %d has stored batch %d of %d", self.run_id, numbers[-1], wanted[-1])
+        with scratch_scope(self.store.spark):
+            self._commit_in_steps(Batches(pending, size, rows_before, first_batch, last_batch, ranges), last)
 
     @property
     def name(self) -> str:
@@ -119,7 +123,7 @@ class ScreeningRun:
 
     def decisions(self) -> DataFrame:
         """This run's rows of the stored results."""
-        return self.store.results.read().filter(self._is_own())
+        return self.store.results.read_run(self.run_id)
 
     def log(self) -> DataFrame:
         """This run's rows of the batch log."""
@@ -135,26 +139,47 @@ class ScreeningRun:
         (newest,) = _aggregate(self.log(), F.max_by(row, "batch_number"))
         return _LastBatch() if newest is None else _LastBatch(*newest)
 
-    def _screen_batches(self, rows: DataFrame, numbers: range, last: _LastBatch) -> None:
-        logged_id, logged_result_id = _highest(self.store.batch_log.read(), "log_id", "last_result_id")
-        self._store_decisions(self._decide_and_learn(rows, last), numbers, logged_result_id)
-        self._store_log(numbers, last, logged_id)
+    def _commit_in_steps(self, batches: Batches, last: _LastBatch) -> None:
+        """The knowledge base is indexed once, and each commit appends to that index what the last learned."""
+        step = self._settings.batches_per_commit or WAVES_PER_COMMIT * batches.per_wave
+        known = None
+        for offset in range(0, len(batches.numbers), step):
+            numbers = batches.numbers[offset : offset + step]
+            before, last = last, self._last_batch() if offset else last
+            numbering = self._numbering_after(last)
+            entries = self.store.knowledge_base.read().filter(~self._learned_after(last))
+            if known:
+                known.add(entries.filter(self._learned_after(before)))
+            else:
+                known = Matcher(entries, self._encoder)
 
-    def _decide_and_learn(self, rows: DataFrame, last: _LastBatch) -> DataFrame:
-        """Run the cascade from the knowledge base as it stood after `last`, and store what it learns."""
-        stored = self.store.knowledge_base.read()
-        ahead_of_log = self._is_own() & _after("learned_from", last.last_txn_id)
+            with scratch_scope(self.store.spark):
+                log_id, result_id = _highest(self.store.batch_log.read(), "log_id", "last_result_id")
+                decisions = self._decide_and_learn(batches.numbered(numbers), known, last, *numbering)
+                self._store_decisions(decisions, numbers, result_id)
+                self._store_log(numbers, last, log_id)
+            logger.info("Run %d has stored batch %d of %d", self.run_id, numbers[-1], batches.numbers[-1])
+
+    def _learned_after(self, last: _LastBatch) -> Column:
+        return self._is_own() & _after("learned_from", last.last_txn_id)
+
+    def _numbering_after(self, last: _LastBatch) -> tuple[int, int | None]:
+        """The highest entry number as of `last`, and the last transfer whose entry is stored beyond that."""
+        ahead_of_log = self._learned_after(last)
         learned_before, stored_until, encoders = self.store.entries_ever_held().agg(
             last_learned_number(among=~ahead_of_log),
             F.max(F.when(ahead_of_log, F.col("learned_from"))),
             F.collect_set("encoder"),
         ).first()
         check_encoder(encoders, self._encoder)
+        return learned_before, stored_until
 
+    def _decide_and_learn(
+        self, rows: DataFrame, known: Matcher, last: _LastBatch, learned_before: int, stored_until: int | None
+    ) -> DataFrame:
+        """Run the cascade from the knowledge base as it stood after `last`, and store what it learns."""
         calls_used = F.when(F.col("batch_number") == last.batch_number, last.llm_escalated).otherwise(0)
-        screening = self._cascade.decide(
-            describe_undecided(rows), stored.filter(~ahead_of_log), learned_before, calls_used
-        )
+        screening = self._cascade.decide(describe_undecided(rows), known, learned_before, calls_used)
         if screening.learned is not None:
             missing = screening.learned.filter(_after("learned_from", stored_until))
             self.store.knowledge_base.append(self._with_run_id(missing))
@@ -176,7 +201,7 @@ class ScreeningRun:
         """Count the stored decisions. A batch that was logged while still short has its row replaced."""
         batch = F.col("batch_number")
         new_id = batch + (logged_id + 1 - numbers.start)
-        rows = batch_counters(self.decisions().filter(batch.between(numbers[0], numbers[-1]))).withColumns(
+        rows = batch_counters(self.store.results.read_run(self.run_id, numbers)).withColumns(
             {
                 "log_id": F.coalesce(F.when(batch == last.batch_number, last.log_id), new_id),
                 "run_timestamp": F.localtimestamp(),

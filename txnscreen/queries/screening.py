@@ -12,7 +12,7 @@ from txnscreen.plans.vector_screening import screen_vectors
 from txnscreen.queries.workspace import catalogue_store, empty_store, recorded_model
 from txnscreen.reports.explorer import evidence
 from txnscreen.settings import DEFAULT_SETTINGS, Learning, ScreeningSettings
-from txnscreen.sources.tables import read_table
+from txnscreen.sources.tables import read_table, table_version
 
 DECISION_VIEW = ("txn_id", "batch_number", *DECISION_COLUMNS)
 TRIAL_BATCHES = 3
@@ -65,8 +65,8 @@ def screen_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     store.batch_log.replace(read_table(spark, data_dir, "batch_runs"))
     import_entries(store, read_table(spark, data_dir, "kb_entries"))
     run = ScreeningRun(store, recorded_model(spark, data_dir))
-    number = next_batch_number(store)
-    run.screen(read_table(spark, data_dir, "transfers"), first_batch=number, last_batch=number)
+    number, version = next_batch_number(store), table_version(spark, data_dir, "transfers")
+    run.screen(read_table(spark, data_dir, "transfers"), number, number, version)
     return run.decisions().select(*DECISION_VIEW)
 
 

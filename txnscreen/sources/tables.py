@@ -57,3 +57,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     if missing_ok and not Folder(spark, path).exists():
         return spark.createDataFrame([], SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for the present content of a table, which changes when files are added or replaced."""
+    return Folder(spark, f"{data_dir}/{name}.parquet").signature()
