@@ -4,10 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by_hand
-from tests.support.awkward import HEADERS
 from tests.support.effort import jobs_of, recorded_writes
 from tests.support.rows import assert_same_rows, call, frame, plan_of, reply, transfer, typology, values
-from txnscreen.operators.batching import at_least_first
 from txnscreen.operators.models import LiveModel, RecordedModel
 from txnscreen.patterns.pooling import scatter_gather
 from txnscreen.plans.knowledge import load_catalogue
@@ -16,8 +14,6 @@ from txnscreen.queries import stages
 from txnscreen.queries.screening import DECISION_VIEW
 from txnscreen.queries.workspace import empty_store
 from txnscreen.settings import ScreeningSettings
-from txnscreen.sources.feed import Feed, read_first_lines
-from txnscreen.sources.tables import read_table
 
 
 def novel_transfers(count: int, per_kind: int = 1) -> list[dict]:
@@ -79,20 +75,3 @@ def test_the_transfer_text_is_compiled_and_lets_filters_reach_the_scan(spark, aw
     plan = plan_of(stages.transfer_text(spark, awkward_dir).filter(F.col("txn_id") == 7))
     assert "EqualTo(txn_id,7)" in plan
     assert plan.splitlines()[1].startswith("* Project")
-
-
-def test_a_batch_limit_is_found_without_a_shuffle_and_reaches_the_scan(spark, awkward_dir):
-    transfers, limited = read_table(spark, awkward_dir, "transfers"), []
-    assert jobs_of(spark, lambda: limited.append(at_least_first(transfers, 50))) == 1
-    assert values(limited[0], "txn_id") == values(transfers, "txn_id")[:50]
-    assert "LessThanOrEqual(txn_id" in plan_of(limited[0])
-
-
-def test_a_preview_copies_no_input(spark, tmp_path):
-    for name in "ab":
-        lines = [f",1,A,2,B,,Euro,{amount},Euro,Wire,0" for amount in range(3000)]
-        (tmp_path / f"{name}.csv").write_text("\n".join([HEADERS[0], *lines]))
-    with recorded_writes(count_rows=True) as writes:
-        shown = values(Feed(read_first_lines(spark, str(tmp_path))).preview(2), "txn_id", "amount_paid")
-    assert shown == [(2, 0), (2, 0), (3, 1), (3, 1)]
-    assert [write.rows for write in writes] == [2]

@@ -6,10 +6,15 @@ import pytest
 
 from tests.support import by_hand
 from tests.support.awkward import HEADERS
+from tests.support.effort import recorded_writes
 from tests.support.rows import assert_same_rows, frame, stored_rows, values
 from txnscreen.plans.ingest import ingest_folder
 from txnscreen.queries import feed
-from txnscreen.sources.feed import FeedFormat
+from txnscreen.session import configured
+from txnscreen.sources import preview
+from txnscreen.sources.feed import FeedFormat, load_files
+from txnscreen.sources.offsets import OffsetIndex
+from txnscreen.sources.preview import preview_folder
 
 LINE = "2026/03/01 17:05,010,0A,000,0B,1.5e2,Euro,{amount},Euro,Wire,0"
 
@@ -75,3 +80,59 @@ def test_plain_files_keep_their_order_when_split_over_tasks(store, tmp_path, tin
 @pytest.mark.parametrize("feed_format", FeedFormat)
 def test_missing_folder_gives_no_rows(store, tmp_path, feed_format):
     assert ingest_folder(store, str(tmp_path / "missing"), feed_format).count() == 0
+    assert preview_folder(store.spark, str(tmp_path / "missing"), feed_format).count() == 0
+
+
+def export(good: int, bad: int = 0, blank: int = 0) -> str:
+    """So many blank lines, the header, the bad lines, and transfers whose amounts count from 0."""
+    transfers = [LINE.format(amount=amount) for amount in range(good)]
+    return "\n".join([*[" " * 20] * blank, HEADERS[0], *["broken"] * bad, *transfers])
+
+
+def test_ingest_stores_no_raw_text_and_neither_sorts_nor_shuffles_lines(store, tmp_path, tiny_splits):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(export(good=900, bad=2, blank=300))
+
+    with recorded_writes(count_rows=True) as writes:
+        transfers = ingest_folder(store, str(tmp_path / "in"))
+
+    assert values(transfers, "txn_id", "amount_paid") == [(304 + amount, amount) for amount in range(900)]
+    counted, _, parsed, *_ = writes
+    assert counted.rows == 30 and "SortAggregate" not in counted.plan
+    assert parsed.rows == 902 and "amount_paid" in parsed.columns and ") Exchange" not in parsed.plan
+    assert sum(write.rows for write in writes) < 2 * 902 + 50
+
+
+def test_line_ids_hold_when_spark_would_cut_the_files_differently_later(spark, tmp_path):
+    (tmp_path / "a b%.csv").write_bytes(b"\n".join(b"%d\xff" % number for number in range(1, 2001)))
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "z.csv").write_bytes(b"2001\xff")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        index = OffsetIndex(load_files(spark.read, str(tmp_path), FeedFormat.CSV), ids_after=5000)
+    lines = index.lines().selectExpr("line_id", "binary(line_text) AS raw")
+    assert values(lines, "line_id", "raw") == [(5000 + n, b"%d\xff" % n) for n in range(1, 2002)]
+
+
+def test_a_preview_reads_on_past_bad_lines_without_copying_any(spark, tmp_path, monkeypatch):
+    files = {"a": (3000, 0), "b": (7, 1000), "c": (2, 99), "d": (9, 30_000), "e": (0, 0), "f": (3, 97)}
+    for name, (good, bad) in files.items():
+        (tmp_path / name).write_text(export(good, bad))
+    read, heads = [], preview._heads
+    monkeypatch.setattr(preview, "_heads", lambda *asked: read.append(heads(*asked)) or read[-1])
+
+    with recorded_writes(count_rows=True) as writes:
+        shown = values(preview_folder(spark, str(tmp_path)), "file_name", "txn_id", "amount_paid")
+
+    assert [(path[-1], *rest) for path, *rest in shown] == [
+        (name, bad + 2 + n, n) for name, (good, bad) in files.items() for n in range(min(good, 5))
+    ]
+    assert [{path[-1] for path in values(step, "file_name")} for step in read] == [{*files}, {*"bcdf"}]
+    assert not any("line_text" in write.columns or write.rows > len(shown) for write in writes)
+
+
+def test_a_preview_does_not_read_a_file_to_its_end(spark, tmp_path):
+    packed = gzip.compress(export(good=1_500_000).encode(), compresslevel=1)
+    (tmp_path / "cut-off.csv.gz").write_bytes(packed[:-1000])
+    with recorded_writes(count_rows=True) as writes:
+        assert values(preview_folder(spark, str(tmp_path), rows=2), "txn_id") == [2, 3]
+    assert [write.rows for write in writes] == [1, 2]

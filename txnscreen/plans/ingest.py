@@ -6,7 +6,7 @@ from txnscreen.operators.batching import assign_batches
 from txnscreen.plans.screening import ScreeningRun
 from txnscreen.scratch import scratch_scope
 from txnscreen.settings import BATCH_SIZE
-from txnscreen.sources.feed import Feed, FeedFormat, Relabel, read_lines
+from txnscreen.sources.feed import FeedFormat, Relabel, read_feed
 from txnscreen.sources.store import Store
 
 
@@ -22,8 +22,7 @@ def ingest_folder(
     Batches are numbered across files. A missing folder gives no rows.
     """
     with scratch_scope(store.spark):
-        feed = Feed(read_lines(store.spark, input_dir, feed_format, relabel))
-        transfers, rejects = feed.transfers_and_rejects()
+        transfers, rejects = read_feed(store.spark, input_dir, feed_format).transfers_and_rejects(relabel)
         store.quarantine.replace(rejects)
         store.transfers.replace(assign_batches(transfers, batch_size).drop("row_no"))
     return store.transfers.read()
@@ -39,8 +38,7 @@ def screen_folder(
 ) -> DataFrame:
     """The main job: read the files, quarantine bad lines, screen the others, and return the run's summary."""
     with scratch_scope(run.store.spark):
-        feed = Feed(read_lines(run.store.spark, input_dir, feed_format, relabel))
-        transfers, rejects = feed.transfers_and_rejects()
+        transfers, rejects = read_feed(run.store.spark, input_dir, feed_format).transfers_and_rejects(relabel)
         run.quarantine(rejects)
         run.screen(transfers, first_batch, last_batch)
     return run.write_summary()

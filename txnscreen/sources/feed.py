@@ -8,6 +8,7 @@ line is joined to the header of its file.
 import logging
 from collections.abc import Callable
 from enum import Enum
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from txnscreen.filesystem import Folder
 from txnscreen.functions import csv_fields
-from txnscreen.operators.ordered import accumulate
 from txnscreen.scratch import materialize
 from txnscreen.sources import tables
+from txnscreen.sources.offsets import OffsetIndex, has_text
 
 logger = logging.getLogger(__name__)
 
@@ -35,9 +36,10 @@ FIELDS = {
     "payment_format": ("payment_format", None),
     "is_laundering": ("is_laundering", csv_fields.to_label),
 }
-PREVIEW_LINES = 1000
+PREVIEW_ROWS = 5
 
-# Gives numbered lines the line_id, and perhaps the file_name, that another system knows them by.
+# Gives parsed lines the line_id, and perhaps the file_name, that another system knows them by.
+# It can tell them by their file and `record_no`, their place after its header.
 Relabel = Callable[[DataFrame], DataFrame]
 
 
@@ -52,67 +54,37 @@ class FeedFormat(Enum):
 
 
 def load_files(reader: DataFrameReader | DataStreamReader, folder: str, feed_format: FeedFormat) -> DataFrame:
-    """Scan `folder` and its subfolders, once or as a stream, for `number_lines`."""
+    """Scan `folder` and its subfolders, once or as a stream, for `Feed.of_scan`."""
     reader = reader.option("recursiveFileLookup", True)
     if feed_format is FeedFormat.NUMBERED:
         return reader.schema(tables.FEED_LINES).option("mode", "FAILFAST").json(folder)
     return reader.text(folder).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_block_length").alias("block_length"),
         F.col("value").alias("line_text"),
     )
 
 
-def number_lines(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
-    """line_id, file_name and line_text of scanned files. Lines without ids count on from `ids_after`.
-
-    The lines of a file block are read in order by one task, so only the blocks have to be sorted.
-    """
-    if "line_id" in scanned.columns:
-        return scanned
-    block = ["file_name", "block_start"]
-    lines = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
-    sizes = lines.groupBy(*block).agg(F.count("*").alias("last_id"), F.max("place").alias("last_place"))
-    ends = materialize(accumulate(sizes, {"last_id": F.sum}, order_by=block))
-    line_id = ids_after + F.col("last_id") - (F.col("last_place") - F.col("place"))
-    return lines.join(ends, block).select(line_id.alias("line_id"), "file_name", "line_text")
-
-
-def read_lines(
-    spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV, relabel: Relabel | None = None
-) -> DataFrame:
-    """The numbered lines of all files in `folder`; none if it is missing."""
+def read_feed(spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV) -> "Feed":
+    """The content of all files in `folder`; none if it is missing."""
     if not Folder(spark, folder).exists():
         logger.warning("The input folder %s does not exist", folder)
-        return spark.createDataFrame([], tables.FEED_LINES)
-    lines = number_lines(load_files(spark.read, folder, feed_format))
-    return relabel(lines) if relabel else lines
+        return Feed(spark.createDataFrame([], tables.FEED_LINES))
+    return Feed.of_scan(load_files(spark.read, folder, feed_format))
 
 
-def read_first_lines(spark: SparkSession, folder: str, feed_format: FeedFormat = FeedFormat.CSV) -> DataFrame:
-    """Lines for a preview, without a copy of the input: of CSV files only the first `PREVIEW_LINES`.
+class Feed:
+    """The content of some transfer files. Every line is blank, a header, rejected or a transfer.
 
-    Their ids count from 1 in each file, since the length of the files before it is not known.
+    Args:
+        lines: line_id, file_name and line_text.
+        opening_lines: A few of them among which all headers are, which spares a pass over the others.
     """
-    if feed_format is not FeedFormat.CSV or not Folder(spark, folder).exists():
-        return read_lines(spark, folder, feed_format)
-    line_id = F.row_number().over(Window.partitionBy("file_name").orderBy("place"))
-    return (
-        load_files(spark.read, folder, feed_format)
-        .filter("block_start = 0")
-        .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("line_id", line_id)
-        .filter(F.col("line_id") <= PREVIEW_LINES)
-        .select(F.col("line_id").cast("bigint"), "file_name", "line_text")
-    )
 
-
-class Feed:
-    """The content of some transfer files. Every line is blank, a header, rejected or a transfer."""
-
-    def __init__(self, lines: DataFrame) -> None:
-        self._lines = lines.filter(F.trim("line_text") != "")
-        first_lines = self._lines.groupBy("file_name").agg(
+    def __init__(self, lines: DataFrame, opening_lines: DataFrame | None = None) -> None:
+        self._lines = lines.filter(has_text())
+        first_lines = (opening_lines or self._lines).groupBy("file_name").agg(
             F.min("line_id").alias("header_id"),
             csv_fields.split_fields(F.min_by("line_text", "line_id")).alias("raw_names"),
         )
@@ -122,6 +94,14 @@ class Feed:
             first_lines.withColumn("column_names", csv_fields.column_names(F.col("raw_names")))
         )
 
+    @classmethod
+    def of_scan(cls, scanned: DataFrame, ids_after: int = 0) -> Self:
+        """The content of files as `load_files` gives them. Lines without ids count on from `ids_after`."""
+        if "line_id" in scanned.columns:
+            return cls(scanned)
+        index = OffsetIndex(scanned, ids_after)
+        return cls(index.lines(), index.opening_lines())
+
     def header_fields(self) -> DataFrame:
         """One row per field of each file's header, with the column name that it stands for."""
         fields = self._headers.select("file_name", F.posexplode(F.arrays_zip("raw_names", "column_names")))
@@ -140,13 +120,14 @@ class Feed:
         """The accepted lines as typed transfers, with the line's id as txn_id."""
         return _accepted(self._records())
 
-    def transfers_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        """Both at the price of parsing the lines once, and cheap to read repeatedly."""
+    def transfers_and_rejects(self, relabel: Relabel | None = None) -> tuple[DataFrame, DataFrame]:
+        """Both at the price of parsing the lines once. Only rejected lines are stored as text."""
         kept_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        records = materialize(self._records().withColumn("line_text", kept_text))
+        records = self._records().withColumn("line_text", kept_text)
+        records = materialize((relabel(records) if relabel else records).drop("record_no"))
         return _accepted(records), _rejected(records)
 
-    def preview(self, rows: int = 5) -> DataFrame:
+    def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The column names and first transfers of each file. Tasks cut their share before the shuffle."""
         row_no = F.row_number().over(Window.partitionBy("file_name").orderBy("txn_id"))
         first = self.transfers().withColumn("row_no", row_no).filter(F.col("row_no") <= rows)
@@ -177,8 +158,9 @@ class Feed:
             (convert(F.col(field)) if convert else F.col(field)).alias(column)
             for column, (field, convert) in FIELDS.items()
         ]
+        place = "line_id", "file_name", (F.col("line_id") - F.col("header_id")).alias("record_no")
         reason = _reject_reason().alias("reason")
-        return records.withColumns(named).select("line_id", "file_name", "line_text", reason, *typed)
+        return records.withColumns(named).select(*place, "line_text", reason, *typed)
 
 
 def _accepted(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from txnscreen.operators.partitioning import spread
 from txnscreen.plans.screening import ScreeningRun
 from txnscreen.scratch import materialize
 from txnscreen.settings import MATCH_THRESHOLD
-from txnscreen.sources.feed import Feed, FeedFormat, Relabel, load_files, number_lines
+from txnscreen.sources.feed import Feed, FeedFormat, Relabel, load_files
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
 from txnscreen.streaming.runtime import compact_when_due, start
@@ -107,8 +107,7 @@ def _watch_files(spark: SparkSession, input_dir: str, feed_format: FeedFormat) -
 def _parse(
     scanned: DataFrame, arrival_no: int, relabel: Relabel | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    lines = number_lines(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL)
-    return Feed(relabel(lines) if relabel else lines).transfers_and_rejects()
+    return Feed.of_scan(scanned, ids_after=arrival_no * _IDS_PER_ARRIVAL).transfers_and_rejects(relabel)
 
 
 def _screen_arrival(run: ScreeningRun, arrival: DataFrame, arrival_no: int) -> None:
