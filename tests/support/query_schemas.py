@@ -10,6 +10,7 @@ QUERY_SCHEMAS = {
         entry_source string
     """,
     "assign_batches": "txn_id bigint, row_no bigint, batch_number bigint",
+    "audit_decisions": "result_id bigint, txn_id bigint, reason string",
     "bank_corridors": """
         from_bank string, to_bank string, payment_currency string, transfer_count bigint, flagged bigint,
         flagged_pct double, flagged_paid double

@@ -10,7 +10,7 @@ from txnscreen.cli import options
 from txnscreen.operators.encoders import WORD_COUNTS, Encoder
 from txnscreen.operators.models import LiveModel, Model, RecordedModel
 from txnscreen.operators.sentence_encoder import SentenceEncoder
-from txnscreen.plans import knowledge, maintenance, retraction
+from txnscreen.plans import knowledge, maintenance, retraction, validation
 from txnscreen.plans.embedding import embed_transfers
 from txnscreen.plans.ingest import ingest_folder, screen_folder
 from txnscreen.plans.screening import ScreeningRun, latest_run_id, next_batch_number
@@ -22,7 +22,8 @@ from txnscreen.settings import Learning, ScreeningSettings
 from txnscreen.sources import tables
 from txnscreen.sources.catalogue import standard_catalogue
 from txnscreen.sources.chat_client import ChatClient
-from txnscreen.sources.feed import Feed, FeedFormat, read_first_lines
+from txnscreen.sources.feed import FeedFormat
+from txnscreen.sources.preview import preview_folder
 from txnscreen.sources.store import Store
 from txnscreen.streaming import intake
 from txnscreen.streaming.runtime import watch
@@ -58,7 +59,7 @@ def load_catalogue(spark: SparkSession, given: Namespace) -> DataFrame:
 @_command(options.files)
 def preview(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show the column names and first transfers of each input file."""
-    return Feed(read_first_lines(spark, given.input, FeedFormat(given.format))).preview()
+    return preview_folder(spark, given.input, FeedFormat(given.format))
 
 
 @_command(options.files, options.store)
@@ -75,7 +76,7 @@ def screen(spark: SparkSession, given: Namespace) -> DataFrame:
     only = next_batch_number(store) if given.next_batch else given.batch
     first_batch, last_batch = (1, given.batch_limit) if only is None else (only, only)
     if given.input is None:
-        run.screen(store.transfers.read(), first_batch, last_batch)
+        run.screen(store.transfers.read(), first_batch, last_batch, store.transfers.version)
         return run.write_summary()
     return screen_folder(run, given.input, FeedFormat(given.format), first_batch, last_batch)
 
@@ -131,6 +132,13 @@ def check(spark: SparkSession, given: Namespace) -> DataFrame:
     return reconcile(store.batch_log.read(), store.results.read())
 
 
+@_command(options.store, options.threshold)
+def audit(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Set apart the stored decisions that no screening could have made, and list them with the reason."""
+    store = Store(spark, given.store)
+    return validation.audit_decisions(store, store.results.read(), given.threshold)
+
+
 @_command(options.store, options.call_log)
 def repair(spark: SparkSession, given: Namespace) -> DataFrame:
     """Give stored decisions whose call failed the answer of a later, successful call."""

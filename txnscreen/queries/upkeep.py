@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions.decisions import DECISION_COLUMNS
 from txnscreen.operators.vectors import DELIVERED_VECTORS
-from txnscreen.plans import knowledge, maintenance, retraction
+from txnscreen.plans import knowledge, maintenance, retraction, validation
 from txnscreen.queries.screening import screen_frozen
 from txnscreen.queries.workspace import empty_store, results_store, stored_matcher
 from txnscreen.reports.accounts import current_decisions
@@ -69,3 +69,9 @@ def rematch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "transfer_vectors")
     matcher = stored_matcher(spark, data_dir)
     return maintenance.rematch_backlog(results_store(spark, data_dir), vectors, matcher)
+
+
+def audit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored decisions that go into quarantine because no screening could have made them, and why."""
+    results = read_table(spark, data_dir, "transaction_results")
+    return validation.audit_decisions(empty_store(spark), results).select("result_id", "txn_id", "reason")
