@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import random
 
 import pytest
@@ -20,6 +21,10 @@ SUSPECT_LITERALS = {
     "config['auth_token'] => 'r4nd0m-Val'": ["r4nd0m-Val"],
     'private_key: str = """Ab1\nCd2Ef3"""': ["Ab1\nCd2Ef3"],
     '#define WIFI_PASSWORD "h0me-Net77"': ["h0me-Net77"],
+    'var dbPwd string = "k3Jx9#Lq77"': ["k3Jx9#Lq77"],
+    "tls:\n  secret: |-\n    Ab1\n\n    Cd2Ef3\n  host: db01.internal": ["Ab1\n\n    Cd2Ef3"],
+    "run: |\n  export TOKEN=Qw7uu81z\nsecret: |\nnext: Ab1Cd2Ef3": ["Qw7uu81z"],
+    'title = "unclosed\npwd = "k3Jx9#Lq"': ["k3Jx9#Lq"],
     "<password>Xm1-pass9</password>": ["Xm1-pass9"],
     'url = "Server=db1;Password=Ln8!zzQ4;Port=5"': ["Ln8!zzQ4"],
     "don't forget: passphrase := `Go1ang-r4w`": ["Go1ang-r4w"],
@@ -55,6 +60,10 @@ def test_keys_passphrases_and_long_literals_are_found_whole(spark):
         ('passphrase = "{}"', "purple otter climbs slowly"),
         ('token = "{}"', "q7Zp 9xKw 3Lm8 Tt2v"),
         ('token = "{}"', "A" * 600 + "q7Zp9xKw3Lm8"),
+        ('a = "{}"\ntoken = a', "A" * 60_000 + "q7Zp9xKw3Lm8"),
+        ('a = "{}"\n' + "a = a + a\n" * 5_000 + "token = a", "q7Z"),
+        ('PRIVATE_KEY="{}"\nPORT=1', key),
+        ("private_key: |\n  {}\nport: 1", key.replace("\n", "\n  ")),
     ]
     harmless = ['auth = "Sign in again, it\'s been 30 days."', f'token = "sk1{"x" * 80}"']
     texts = [template.format(value) for template, value in secrets] + harmless
@@ -66,12 +75,47 @@ def test_keys_passphrases_and_long_literals_are_found_whole(spark):
     assert literals == [[value] for _, value in secrets] + [[], []]
 
 
+def test_scores_equal_spelling_out_every_value(spark):
+    draw, programs, expected = random.Random(1), [], []
+    for _ in range(300):
+        text, constants = "", {}
+        for name in [*draw.choices("abc", k=5), "token"]:
+            text, value, spans = f"{text}\n{name} =", "", set()
+            for joint in [" ", " + ", " + "][: draw.randint(1, 3)]:
+                if constants and draw.random() < 0.6:
+                    source = draw.choice(sorted(constants))
+                    term, (part, used) = source, constants[source]
+                else:
+                    part = draw.choice(["q", "qq", "q" * 700, "q" * 700, "qz", "7", "Z"])
+                    term, start = f'"{part}"', len(text + joint) + 1
+                    used = {(start, start + len(part))}
+                text, value, spans = text + joint + term, value + part, spans | used
+            constants[name] = value, spans
+        bits = sum(value.count(char) * math.log2(len(value) / value.count(char)) for char in set(value))
+        kinds = sum(any(map(is_kind, value)) for is_kind in (str.islower, str.isupper, str.isdigit))
+        score = 0.9 * (0.5 * min(bits / 40, 1) + 0.25 * min(kinds, 2)) * (len(value) >= 6)
+        programs.append(text)
+        expected.append([(*span, pytest.approx(score)) for span in sorted(spans) if score >= 0.5])
+
+    found = in_id_order(find_secrets(docs_frame(spark, programs)), "spans")
+
+    literals = [[(s["start"], s["end"], s["score"]) for s in spans if not s["base"]] for spans in found]
+    assert literals == expected
+    assert 10 < expected.count([]) < 200
+
+
+def spelled_out(part) -> str:
+    return part if isinstance(part, str) else "".join(map(spelled_out, part.parts))
+
+
 def test_constants_are_folded():
     parsed = parse_assignments('a = "x" "y"\nb = f"<{a}>" + a\nc = $b')
-    assert [(found.name, found.value) for found in parsed] == [("a", "xy"), ("b", "<xy>xy"), ("c", "<xy>xy")]
+    assert {found.name: spelled_out(found) for found in parsed} == {"a": "xy", "b": "<xy>xy", "c": "<xy>xy"}
 
 
-@pytest.mark.parametrize("unit", ["a = a + a\n", '"', '\\"', "a", "a=", "a:", " ", "<a", "${", "a=(\n"])
+@pytest.mark.parametrize(
+    "unit", ["a = a + a\n", '"', '\\"', "a", "a=", "a:", " ", "<a", "${", "a=(\n", " a: |\n", 'a="\n']
+)
 def test_very_long_inputs_take_linear_time(unit):
     assert parse_assignments(f'last = "x"\na = "b"\n{unit * 100_000}(')[0].name == "last"
 

@@ -1,16 +1,13 @@
 """Reading name-literal pairs out of source code and configuration, whatever language they are in.
 
 Understood are `name = value` with `=`, `:`, `:=` or `=>`, quoted and subscripted names, type annotations,
-`#define NAME value` and `<name>value</name>`. A value is a literal, an earlier name, or a concatenation or
-interpolation of these. Strings are searched too, as connection strings hold assignments of their own.
+`var name string = value`, `#define NAME value` and `<name>value</name>`. A value is a literal, an earlier
+name, or a concatenation or interpolation of these. A literal may span lines between quotes or as a YAML
+block. Strings are searched too, as connection strings hold assignments of their own.
 """
 
 import re
 from dataclasses import dataclass, field
-from functools import cached_property
-
-# What a value takes from earlier names is bounded, which keeps repeated doubling from blowing up.
-_MAX_FOLDED_CHARS = 512
 
 _STRING = r"""
     (?<![\w\\])[rRbBuUfF]{0,2}
@@ -23,6 +20,7 @@ _FLAGS = re.VERBOSE | re.DOTALL
 _TOKEN = re.compile(
     rf"""{_STRING}
       | \#define[ \t]+(?P<defined>{_NAME})
+      | (?:var|const)[ \t]++(?P<declared>{_NAME})[ \t]++(?:string|\[\]byte)[ \t]*+=
       | <(?P<element>{_NAME})>
       | (?P<name>{_NAME})
       | (?P<comparison>[=!<>]=+|::|://)
@@ -37,6 +35,16 @@ _TERM = re.compile(
             (?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;&()\[\]{{}}<>])++)(?P<computed>[(\[])? )""",
     _FLAGS,
 )
+# Only a whole value may span lines between plain quotes, so that a stray quote swallows nothing.
+_SEVERAL_LINES = re.compile(
+    r"""[ \t]*+(?P<quote>["'`])
+        (?P<lines>(?:\\.|(?!(?P=quote))[^\\\n])*+ \n (?:\\.|(?!(?P=quote))[^\\])*+)
+        (?P=quote)(?=[ \t,;]*+(?:[\r\n\#]|\Z))""",
+    _FLAGS,
+)
+_BLOCK_HEADER = re.compile(r"[ \t]++[|>][+-]?[ \t\r]*+\n(?P<indent>[ ]++)")
+_INDENT = re.compile("[ ]*+")
+_LINE = re.compile(r"(?P<content>[^\r\n]*+)[\r\n]*+")
 _JOINER = re.compile(r"""[ \t]*+(?:(?:\+|\.\.?(?=\s)|\|\|)\s*+|(?=["']))""")
 _ANNOTATION = re.compile(r"[ \t]*+[A-Za-z_&][\w.\[\]]*+[ \t]++=(?!=)")
 _REFERENCE = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)|%\((\w+)\)s")
@@ -48,39 +56,31 @@ class Assignment:
 
     Attributes:
         name: The target as written.
-        parts: Its own literals, whole, and the values of the earlier names, in their order.
-        folded_chars: How many characters of the parts come from earlier names.
+        parts: Its own literals and the earlier assignments that it uses, in their order. None is empty. The
+            value is never spelled out, since a few lines of doubling can make it longer than any memory.
         quoted: Whether any part of it stood in quotes, and so cannot be a word of prose or a variable.
         literals: The spans of the literals that stand in this assignment itself.
-        sources: The earlier assignments whose values it uses.
     """
 
     name: str
-    parts: list[str] = field(default_factory=list)
-    folded_chars: int = 0
+    parts: list["str | Assignment"] = field(default_factory=list)
     quoted: bool = False
     literals: list[tuple[int, int]] = field(default_factory=list)
-    sources: list["Assignment"] = field(default_factory=list)
 
-    @cached_property
-    def value(self) -> str:
-        """The constant, once all its parts were added."""
-        return "".join(self.parts)
+    @property
+    def sources(self) -> list["Assignment"]:
+        return [part for part in self.parts if isinstance(part, Assignment)]
 
     def add_literal(self, text: str, start: int, end: int, quoted: bool) -> None:
         if start < end:
             self.literals.append((start, end))
-            self._fold(text[start:end], quoted)
+            self.parts.append(text[start:end])
+            self.quoted |= quoted
 
     def add_source(self, source: "Assignment") -> None:
-        self.sources.append(source)
-        taken = source.value[: _MAX_FOLDED_CHARS - self.folded_chars]
-        self.folded_chars += len(taken)
-        self._fold(taken, source.quoted)
-
-    def _fold(self, value: str, quoted: bool) -> None:
-        self.parts.append(value)
-        self.quoted = self.quoted or quoted
+        if source.parts:
+            self.parts.append(source)
+            self.quoted |= source.quoted
 
 
 def parse_assignments(text: str) -> list[Assignment]:
@@ -90,7 +90,8 @@ def parse_assignments(text: str) -> list[Assignment]:
         target = None
         while token := _TOKEN.search(text, at, end):
             at = token.end()
-            if name := token["defined"] or token["element"] or (token["operator"] and target):
+            announced = token["defined"] or token["declared"] or token["element"]
+            if name := announced or (token["operator"] and target):
                 if token["operator"] == ":" and (annotation := _ANNOTATION.match(text, at, end)):
                     at = annotation.end()
                 assignment = Assignment(name)
@@ -101,7 +102,7 @@ def parse_assignments(text: str) -> list[Assignment]:
             elif content := _content(token):
                 stretches.append(content)
             target = token["name"] or token["short"]
-    return [assignment for assignment in assignments if assignment.value]
+    return [assignment for assignment in assignments if assignment.parts]
 
 
 def _content(match: re.Match) -> tuple[int, int] | None:
@@ -109,10 +110,32 @@ def _content(match: re.Match) -> tuple[int, int] | None:
     return next((match.span(group) for group in ("long", "short") if match[group] is not None), None)
 
 
+def _block(text: str, at: int, end: int) -> tuple[int, int] | None:
+    """The span of a YAML block that is announced at `at`: the lines that are indented deeper than its key."""
+    if not (header := _BLOCK_HEADER.match(text, at, end)):
+        return None
+    indent, line_start, stop = header["indent"], header.start("indent"), header.end()
+    if len(_INDENT.match(text, text.rfind("\n", 0, at) + 1)[0]) >= len(indent):
+        return None
+    while text.startswith(indent, line_start, end):
+        line = _LINE.match(text, line_start, end)
+        stop, line_start = line.end("content"), line.end()
+    return header.end(), stop
+
+
 def _read_value(
     assignment: Assignment, text: str, at: int, end: int, constants: dict[str, Assignment], strings: list
 ) -> int:
     """Add the terms from `at` on to the assignment and their strings to `strings`. Returns where they end."""
+    if lines := _SEVERAL_LINES.match(text, at, end):
+        content, after = lines.span("lines"), lines.end()
+    elif content := _block(text, at, end):
+        after = content[1]
+    if content:
+        strings.append(content)
+        assignment.add_literal(text, *content, quoted=True)
+        return after
+
     position = at
     while term := _TERM.match(text, position, end):
         if term["computed"]:

@@ -7,7 +7,8 @@ that value could be a secret rather than a placeholder or a word.
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -43,8 +44,11 @@ _PLACEHOLDER = re.compile(
     re.IGNORECASE,
 )
 _VARIABLE_OR_WORD = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*\W*")
+_CHARACTER_KINDS = ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")
 _ENCODED_LINE = re.compile("[A-Za-z0-9+/]{64,}")
 _PROSE_WORD = re.compile(r"\W*+(?:[^\W\d_]{1,20}+(?:['’-][^\W\d_]{1,20}+)*+|\d{1,4}+)\W*+")
+# Of a longer value only the proportions are kept, which no score can tell from the counts.
+_LARGEST_COUNTED = 2.0**60
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TRIGGER = "|".join(["AKIA", "[0-9a-f]{32}", f"(?i:key|{'|'.join(_SENSITIVE_WORDS)})"])
 
@@ -72,7 +76,8 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
     `base` spans have a fixed form and a score of 1. Those of kind `literal` carry the sensitive `name` that
     they reach; of several, that of the best score, and then the last in the alphabet. Spans of different
-    kinds may overlap. The secrets themselves are never copied into the result.
+    kinds may overlap. The secrets themselves are never copied into the result. Repeated rows stay
+    repeated, and an input column named `spans` is replaced.
     """
 
     def scan(text: str) -> list[tuple]:
@@ -90,10 +95,10 @@ def _fixed_forms(text: str) -> list[tuple]:
 
 def _suspect_literals(text: str, min_score: float) -> list[tuple]:
     """Scores flow from each assignment back to those that it uses, so one pass from the end settles all."""
-    spans, inherited = [], defaultdict(lambda: (0.0, ""))
-    for assignment in reversed(parse_assignments(text)):
-        sensitivity = _sensitivity(assignment.name)
-        score = sensitivity * _plausibility(assignment, sensitivity) if sensitivity else 0.0
+    sensitivities = {assignment: _sensitivity(assignment.name) for assignment in parse_assignments(text)}
+    spans, inherited, values = [], defaultdict(lambda: (0.0, "")), _propagated(sensitivities)
+    for assignment, sensitivity in reversed(sensitivities.items()):
+        score = sensitivity and sensitivity * values[assignment].plausibility(assignment.quoted, sensitivity)
         best = max(inherited[assignment], (score, assignment.name))
         for source in assignment.sources:
             inherited[source] = max(inherited[source], best)
@@ -109,29 +114,59 @@ def _sensitivity(name: str) -> float:
     return max(_SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *map("".join, pairwise(words))))
 
 
-def _plausibility(assignment: Assignment, sensitivity: float) -> float:
-    """From 0 to 1: half for the information in the value, and the rest for its mix of characters.
-
-    A sentence counts for little, unless the name surely holds a secret: then it may be a passphrase.
-    """
-    value = assignment.value
-    is_word = not assignment.quoted and _VARIABLE_OR_WORD.fullmatch(value)
-    if len(value) < 6 or is_word or _is_placeholder(value):
-        return 0.0
-    bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"))
-    is_sentence = sensitivity < 1 and _reads_as_sentence(value)
-    return (0.5 * min(bits / 40, 1) + 0.25 * min(kinds, 2)) * (0.45 if is_sentence else 1)
+class _Value(NamedTuple):
+    """All that a score depends on, in a form that adds up over the parts of a value of any length."""
+
+    characters: Counter
+    prose_chars: float
+    is_word: bool
+    is_placeholder: bool
+
+    @classmethod
+    def of(cls, text: str) -> Self:
+        prose_chars = sum(len(word) for word in text.split() if _PROSE_WORD.fullmatch(word))
+        return cls(Counter(text), prose_chars, bool(_VARIABLE_OR_WORD.fullmatch(text)), _is_placeholder(text))
+
+    @classmethod
+    def joined(cls, parts: list[Self]) -> Self:
+        if len(parts) == 1:
+            return parts[0]
+        counts, prose_chars, words, placeholders = zip(*parts)
+        characters, scale = Counter(), min(_LARGEST_COUNTED / sum(map(Counter.total, counts)), 1)
+        for part in counts:
+            characters.update({character: scale * count for character, count in part.items()})
+        return cls(+characters, scale * sum(prose_chars), all(words), any(placeholders))
+
+    def plausibility(self, quoted: bool, sensitivity: float) -> float:
+        """From 0 to 1: half for the information in the value, and the rest for its mix of characters.
+
+        A sentence, which has several spaces and mostly plain words and numbers, counts for little, unless the
+        name surely holds a secret: then it may be a passphrase.
+        """
+        counts, length = self.characters, self.characters.total()
+        if length < 6 or self.is_placeholder or (self.is_word and not quoted):
+            return 0.0
+        bits = sum(count * math.log2(length / count) for count in counts.values())
+        kinds = sum(bool(re.search(kind, "".join(counts))) for kind in _CHARACTER_KINDS)
+        visible = sum(count for character, count in counts.items() if not character.isspace())
+        is_sentence = sensitivity < 1 and counts[" "] > 1 and 2 * self.prose_chars > visible
+        return (0.5 * min(bits / 40, 1) + 0.25 * min(kinds, 2)) * (0.45 if is_sentence else 1)
+
+
+def _propagated(sensitivities: dict[Assignment, float]) -> dict[Assignment, _Value]:
+    """The values of the assignments to sensitive names, and of all that flow into these."""
+    needed, values = {assignment for assignment, sensitivity in sensitivities.items() if sensitivity}, {}
+    for assignment in reversed(sensitivities):
+        needed.update(assignment.sources if assignment in needed else ())
+    for assignment in filter(needed.__contains__, sensitivities):
+        parts = []
+        for kind, run in groupby(assignment.parts, type):
+            parts += [_Value.of("".join(run))] if kind is str else map(values.get, run)
+        values[assignment] = _Value.joined(parts)
+    return values
 
 
 def _is_placeholder(value: str) -> bool:
     """Long random runs, like the lines of a key, are passed over, as they can spell a marker by chance."""
     readable = _ENCODED_LINE.sub(lambda run: "?" if len(set(run[0])) > 24 else run[0], value)
     return bool(_PLACEHOLDER.search(readable))
-
-
-def _reads_as_sentence(value: str) -> bool:
-    """Whether the value has several spaces, and plain words and numbers make up most of it."""
-    words = value.split()
-    in_prose = sum(len(word) for word in words if _PROSE_WORD.fullmatch(word))
-    return value.count(" ") > 1 and 2 * in_prose > sum(map(len, words))
