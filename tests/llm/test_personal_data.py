@@ -1,6 +1,7 @@
 """Personal data: checked forms, and patterns that are learned. All identifiers here are made up."""
 
 import hashlib
+import math
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import doc, docs_frame, duck_rows, in_id_order, prose, write_corpus
-from tests.support.rows import as_dicts, assert_same_rows
+from tests.support.rows import as_dicts, assert_same_rows, plan_of
 from txnscreen.llm import frames, queries
 from txnscreen.llm.scans import personal_data
 from txnscreen.llm.scans.identifiers import checked_identifiers, look_alikes
@@ -111,6 +112,49 @@ def test_patterns_too_many_to_broadcast_give_the_same_results(spark, phone_book,
     for column, one, other in zip(("spans", "text"), joined, expected):
         assert one.dtypes == other.dtypes and in_id_order(one, column) == in_id_order(other, column)
     assert in_id_order(joined[1], "text")[2] == "please call <PHONE>"
+    assert "BatchEvalPython" not in plan_of(joined[1])
+
+
+def test_identifiers_and_their_context_words_count_whole(spark):
+    word, kinds = "w" * 60, {"id _": ("card", 0.7), f"{'w' * 60} _ {'w' * 60}": ("phone", 0.7)}
+    texts = [f"id {'A1' * 50}B", f"id {'A1' * 50_000}", f"{word} X-55501 {word}", f"a{word} X-55501 {word}"]
+    redacted = in_id_order(redact_personal_data(docs_frame(spark, texts), kinds), "text")
+    assert redacted == ["id <CARD>", "id <CARD>", f"{word} <PHONE> {word}", texts[3]]
+
+
+def bootstrapped_by_hand(mentions: list[tuple[str, str, str]], iterations: int) -> dict[str, float]:
+    """The confidence of each reliable pattern, from texts of two words and a number. Seeds start with +."""
+    instances = {}
+    for first, second, number in mentions:
+        shape = f"[{re.sub('[0-9]', '9', number)}]"
+        for pattern in (shape, f"{second} {shape}", f"{second} _", f"{first} {second} _"):
+            instances.setdefault(pattern, set()).add(number)
+
+    def belief(number: str, reliable: dict[str, float]) -> float:
+        doubt = math.prod(1 - value for pattern, value in reliable.items() if number in instances[pattern])
+        return 1 if number.startswith("+") else 0.9 * (1 - doubt)
+
+    reliable = {}
+    for _ in range(iterations):
+        scores = {}
+        for pattern, numbers in instances.items():
+            hits, trials = sum(belief(number, reliable) for number in numbers), len(numbers)
+            scores[pattern] = (hits + 2 - 2 * math.sqrt(hits * (trials - hits) / trials + 1)) / (trials + 4)
+        reliable = {pattern: score for pattern, score in scores.items() if score >= 0.6}
+    return reliable
+
+
+def test_confidences_equal_the_plain_iteration(spark):
+    mentions = [("please", "call", f"+49 30 5550{n:03d}") for n in range(120)]
+    for words in (("please", "call"), ("do", "ring")):
+        mentions += [(*words, f"030/{n:0120d}") for n in range(30)]
+    mentions += [("do", "ring", f"77{n:04d}") for n in range(3)] + [("my", "order", "770001")] * 20
+    expected = bootstrapped_by_hand(mentions, iterations=2)
+
+    learned = learn_patterns(docs_frame(spark, map(" ".join, mentions)), Bootstrapping(iterations=2))
+
+    assert {row["pattern"]: row["confidence"] for row in as_dicts(learned)} == pytest.approx(expected)
+    assert len(expected) > len(bootstrapped_by_hand(mentions, iterations=1))
 
 
 def test_spans_say_how_they_were_found_and_overlaps_are_masked_once(spark):

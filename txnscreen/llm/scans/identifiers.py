@@ -1,5 +1,6 @@
 """Personal identifiers within one text: those of a checked form, look-alikes, and the words around them."""
 
+import hashlib
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,9 +25,12 @@ _LOOK_ALIKE = re.compile(
       | [A-Za-z0-9]++(?:[._%+@:/-]{1,2}[A-Za-z0-9]++)*+  # one compound word""",
     re.VERBOSE,
 )
-# Anything shorter is an everyday number, and anything longer is encoded data.
-_LOOK_ALIKE_LENGTHS = range(6, 101)
+# Anything shorter is an everyday number.
+_SHORTEST_LOOK_ALIKE = 6
+# A word of any length is part of the context if it comes this near.
 _CONTEXT_CHARS = 40
+# A longer pattern is known by its digest.
+_LONGEST_SPELLED_PATTERN = 200
 _HAS_TRIGGER = re.compile(TRIGGER)
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -56,27 +60,38 @@ def look_alikes(text: str, known: list[Mention]) -> Iterator[Mention]:
     for start, end in sorted([(start, end) for _, start, end in known] + [(len(text), len(text))]):
         is_worth_it = _HAS_TRIGGER.search(text, done, start)
         for match in _LOOK_ALIKE.finditer(text, done, start) if is_worth_it else ():
-            if len(match[0]) in _LOOK_ALIKE_LENGTHS and _HAS_TRIGGER.search(match[0]):
+            if len(match[0]) >= _SHORTEST_LOOK_ALIKE and _HAS_TRIGGER.search(match[0]):
                 yield Mention(None, *match.span())
         done = max(done, end)
 
 
 def patterns_of(text: str, mention: Mention) -> list[str]:
     """The lexical patterns that a mention fits. `_` stands for any look-alike, and `[...]` for a shape."""
-    before = _WORD.findall(text[max(mention.start - _CONTEXT_CHARS, 0) : mention.start].lower())
-    after = _WORD.findall(text[mention.end : mention.end + _CONTEXT_CHARS].lower())
+    first, last = max(mention.start - _CONTEXT_CHARS, 0), mention.end + _CONTEXT_CHARS
+    while first and _WORD.fullmatch(text, first - 1, first + 1):
+        first -= 1
+    if cut_word := _WORD.match(text, last - 1):
+        last = cut_word.end()
+    before = _WORD.findall(text[first : mention.start].lower())
+    after = _WORD.findall(text[mention.end : last].lower())
     shape = f"[{_shape(text[mention.start : mention.end])}]"
     patterns = [shape]
     if before:
         patterns += f"{before[-1]} {shape}", f"{before[-1]} _"
         patterns += [f"{word} {before[-1]} _" for word in before[-2:-1]]
         patterns += [f"{before[-1]} _ {word}" for word in after[:1]]
-    return patterns
+    return [*map(_shortened, patterns)]
+
+
+def _shortened(pattern: str) -> str:
+    if len(pattern) <= _LONGEST_SPELLED_PATTERN:
+        return pattern
+    return f"#{hashlib.sha256(pattern.encode()).hexdigest()}"
 
 
 def _shape(identifier: str) -> str:
     """Digits become 9. If there are letters, runs of letters become a, and runs of digits a single 9."""
-    shape = re.sub("[0-9]", "9", identifier[: _LOOK_ALIKE_LENGTHS.stop])
+    shape = re.sub("[0-9]", "9", identifier)
     return re.sub("9+", "9", _WORD.sub("a", shape)) if _WORD.search(shape) else shape
 
 

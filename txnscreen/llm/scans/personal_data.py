@@ -98,6 +98,7 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame | Patterns) -> DataF
 
     `base` spans have a checked form and a confidence of 1, and those of different kinds may overlap. The
     others are look-alikes that fit `patterns`; where several do, the most confident one names the kind.
+    Repeated rows stay repeated, and an input column named `spans` is replaced.
     """
     return _with_spans(docs, _collected_if_few(patterns), "spans")
 
@@ -110,8 +111,7 @@ def redact_personal_data(docs: DataFrame, patterns: DataFrame | Patterns) -> Dat
         return _masked(text, _spans(patterns, text))
 
     if isinstance(patterns, DataFrame):
-        mask = F.udf(_masked, "string", useArrow=False)
-        masked = mask(F.when(F.size(changed) > 0, whole_text()), changed)
+        masked = F.arrow_udf(_mask_each, "string")(F.when(F.size(changed) > 0, whole_text()), changed)
         rows = _with_spans(docs, patterns, changed).withColumn(changed, masked)
     else:
         scan = partial(scan_if, trigger=TRIGGER, scan=redact, otherwise=None)
@@ -171,6 +171,11 @@ def _masked(text: str, spans: list[tuple]) -> str | None:
     return mask_spans(text, spans) if spans else None
 
 
+def _mask_each(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    as_tuples = ([tuple(span.values()) for span in listed] for listed in spans.to_pylist())
+    return pa.array(map(_masked, texts.to_pylist(), as_tuples), pa.string())
+
+
 def _spans(patterns: Patterns, text: str) -> list[tuple]:
     checked = checked_identifiers(text)
     spans = [(*mention, True, 1.0) for mention in checked]
