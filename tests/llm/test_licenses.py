@@ -67,6 +67,40 @@ def test_the_index_misses_nothing_that_comparing_every_place_finds():
     assert 50 < sum(map(len, expected)) < 250
 
 
+def test_a_holder_of_any_length_leaves_the_licence_as_it_is(index):
+    texts = [NOTICES["bsd-3-clause"].replace("the copyright holder", prose(n, n)) for n in (12, 40, 5_000)]
+    inside = NOTICES["bsd-3-clause"].replace("the copyright holder", f"{prose(1, 30)} All rights reserved")
+    assert labels(index, *texts, inside) == [["bsd-3-clause"]] * 3 + [["bsd-3-clause", "all-rights-reserved"]]
+
+
+def test_neighbouring_notices_are_not_chained_into_one(index):
+    listed = ["gpl-3.0", "gpl-2.0", "bsd-2-clause", "bsd-3-clause", "bsd-2-clause", "mit", "mit"]
+    texts = [between.join(NOTICES[label] for label in listed) for between in (" ", f" {prose(1, 300)} ")]
+    assert labels(index, *texts) == [listed, listed]
+
+
+def test_each_licence_of_an_expression_is_reported(index):
+    expressions = "MIT OR Apache-2.0", "(GPL-2.0-or-later AND BSD-3-Clause) OR ISC", "MIT, then or ISC"
+    assert labels(index, *(f"SPDX-License-Identifier: {expression}" for expression in expressions)) == [
+        ["mit", "apache-2.0"],
+        ["gpl-2.0", "bsd-3-clause", "isc"],
+        ["mit"],
+    ]
+
+
+def test_coverage_is_the_weight_of_the_words_kept_whatever_is_inserted():
+    draw, words = random.Random(3), [f"w{n}" for n in range(120)]
+    frequencies = np.array([1000, *(draw.randint(1, 900) for _ in words)])
+    index = licenses.LicenseIndex([Template("own", " ".join(words), ())], {}, frequencies)
+    shares = np.log1p(1000 / frequencies[1:]) / np.log1p(1000 / frequencies[1:]).sum()
+    for _ in range(200):
+        kept = [draw.random() < 0.82 for _ in words]
+        inserted = {place: " other" * draw.choice([1, 9, 500]) for place in (30, 60, 90)}
+        text = " ".join(word * kept[n] + inserted.get(n, "") for n, word in enumerate(words))
+        (notices,), coverage = index.scan(pa.array([text]))["notices"], shares[kept].sum()
+        assert [notice[3] for notice in notices] == pytest.approx([coverage] * int(coverage >= 0.8), abs=1e-6)
+
+
 def test_query_by_hand_and_against_sql(spark, tmp_path):
     texts = ["x MIT-License; CC BY-NC 4.0, é_cc by", "mit", "license émit license", "under CC BY-NC 4.0"]
     texts += "", None

@@ -19,6 +19,8 @@ FAMILY_PHRASES = {
     "mit license": "mit",
 }
 
+SPDX_TAG = "SPDX-License-Identifier:"
+
 # The GNU licences by SPDX identifier: their title and version.
 _GNU = {
     "gpl-2.0": ("GNU General Public License", "2"),
@@ -105,7 +107,7 @@ _RESERVATION = Template("all-rights-reserved", "All rights reserved.", ("All rig
 
 
 def standard_templates() -> list[Template]:
-    """The grants, the reservation and the headers, and for each licence a one-line statement and an SPDX tag."""
+    """The grants, the reservation and the headers, and each licence's one-line statement and SPDX tag."""
     gnu_headers = [
         Template(
             label,
@@ -122,6 +124,6 @@ def standard_templates() -> list[Template]:
             label = f"cc-{short.lower()}-{version}"
             titles += (label, f"CC {short} {version}"), (label, f"Creative Commons {full} {version}")
     statements = [Template(label, f"under {title}", (title,)) for label, title in titles]
-    tag_texts = {label: f"SPDX-License-Identifier: {label}" for label, _ in titles}
+    tag_texts = {label: f"{SPDX_TAG} {label}" for label, _ in titles}
     tags = [Template(label, text, (text,)) for label, text in tag_texts.items()]
     return [*_GRANTS, _RESERVATION, *gnu_headers, *statements, *tags]

@@ -2,29 +2,34 @@
 
 Words weigh their inverse document frequency in the corpus. A template is found where the text has enough
 of its weight in order, and all its key phrases. The index lists only the rarest words that make up half of
-each template's weight, with their positions. A text that lacks at most a fifth of the weight must have
-most of these, so only they are looked up. Each hit votes for the place where its template would start, and
-only places with enough votes are compared word by word.
+each template's weight, and the rarest of every few words, with their positions. A text that lacks at most a
+fifth of the weight must have most of these, so only they are looked up. Hits that stand to each other as in
+the template are chained, across insertions of any length, and only such chains are compared word by word.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from txnscreen.llm.scans.license_templates import FAMILY_PHRASES, Template, standard_templates
+from txnscreen.llm.scans.license_templates import FAMILY_PHRASES, SPDX_TAG, Template, standard_templates
 from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
-from txnscreen.llm.text.words import Words, expand_ranges, offsets_of, split_words
+from txnscreen.llm.text.words import Words, split_words
 
 MIN_COVERAGE = 0.8
-# How many words a notice may have gained or lost between any two of its words, as by a holder's name.
-MAX_DRIFT = 8
 _INDEXED_BEYOND_LOSS = 0.3
-_HITS_PER_STEP = 1 << 15
+_WORDS_PER_ANCHOR = 4
+# Two hits whose distance differs from the template's by more words than this have a gap between them.
+_DRIFT_WITHOUT_GAP = 8
+# A gap costs as much as so many hits, however long it is, so that no stray word is joined to a chain.
+_HITS_PER_GAP = 2.5
+# Of notices that overlap, one with gaps counts so much less for each.
+_DISCOUNT_PER_GAP = 0.9
 
 _FINDINGS = """
     n_words long,
@@ -65,7 +70,7 @@ class LicenseWords:
 
     def __init__(self, templates: Sequence[Template], families: Mapping[str, str]) -> None:
         texts = [*families, *(" ".join([template.text, *template.key_phrases]) for template in templates)]
-        self._known = _split(pa.array(texts, pa.string())).distinct
+        self._known = _split(pa.array([*texts, *_further_terms(templates)], pa.string())).distinct
         self.count = len(self._known) + 1
 
     def number(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -84,6 +89,16 @@ class LicenseWords:
         return held.sum(axis=0)
 
 
+class _Chain(NamedTuple):
+    """Hits in order. By its first hit the template would `start` at one word, by its last at `last_start`."""
+
+    score: float
+    start: int
+    last_start: int
+    share: float
+    gaps: int
+
+
 class LicenseIndex:
     """Templates with the postings of their rarest words. Its size depends on the templates alone."""
 
@@ -98,20 +113,28 @@ class LicenseIndex:
         self._families = list(zip(self._words.number_each(list(families)), families.values()))
         self._labels = [template.label for template in templates]
         self._texts = self._words.number_each([template.text for template in templates])
-        self._key_phrases = [self._words.number_each(template.key_phrases) for template in templates]
+        self._key_phrases = [
+            [*map(_spell, self._words.number_each(template.key_phrases))] for template in templates
+        ]
         self._idf = np.log1p(frequencies[0] / np.maximum(frequencies, 1))
 
-        postings, self._least_votes = [], np.zeros(len(templates))
+        terms = _further_terms(templates)
+        self._further_terms = dict(zip(map(_spell, self._words.number_each(list(terms))), terms.values()))
+        self._is_tag = [template.text.startswith(SPDX_TAG) for template in templates]
+
+        # For each template, the positions and shares of its indexed words, and their sums by word.
+        self._postings = [{} for _ in templates]
+        self._shares = np.zeros((self._words.count, len(templates)))
         for template, text in enumerate(self._texts):
             shares = self._idf[text] / self._idf[text].sum()
             rarest = np.argsort(-shares, kind="stable")
             before = np.cumsum(shares[rarest]) - shares[rarest]
-            indexed = rarest[before < 1 - min_coverage + _INDEXED_BEYOND_LOSS]
-            self._least_votes[template] = shares[indexed].sum() - (1 - min_coverage) - 1e-6
-            postings += [(text[position], template, position, shares[position]) for position in indexed]
-        fields = [("word", int), ("template", int), ("position", int), ("share", float)]
-        self._postings = np.array(sorted(postings), fields)
-        self._posting_counts = np.bincount(self._postings["word"], minlength=self._words.count)
+            anchors = rarest[np.unique(rarest // _WORDS_PER_ANCHOR, return_index=True)[1]]
+            indexed = np.union1d(rarest[before < 1 - min_coverage + _INDEXED_BEYOND_LOSS], anchors)
+            np.add.at(self._shares[:, template], text[indexed], shares[indexed])
+            for position in indexed[::-1].tolist():
+                self._postings[template].setdefault(text[position], []).append((position, shares[position]))
+        self._least_share = self._shares.sum(axis=0) - (1 - min_coverage) - 1e-6
 
     def scan(self, texts: pa.Array) -> dict:
         """The columns of `scan_licenses` for a slice of texts."""
@@ -123,57 +146,76 @@ class LicenseIndex:
             for start in starts[owners[starts] == owners[starts + len(phrase) - 1]].tolist():
                 mentions[owners[start]].append((label, start - offsets[owners[start]]))
 
-        verified = set()
-        for owner, template, start in self._voted_places(numbers, owners):
-            first = max(start - MAX_DRIFT, offsets[owner])
-            last = min(start + len(self._texts[template]) + MAX_DRIFT, offsets[owner + 1])
-            if match := self._verify(template, numbers[first:last]):
-                weight, coverage, begin, end = match
-                verified.add((-weight, -coverage, self._labels[template], first + begin, first + end, owner))
-
-        taken = np.zeros(len(numbers), bool)
-        for _, coverage, label, begin, end, owner in sorted(verified):
-            if taken[begin:end].mean() <= 0.5:
-                taken[begin:end] = True
-                notices[owner].append((label, begin - offsets[owner], end - offsets[owner], -coverage))
-        for found in (*mentions, *notices):
-            found.sort(key=lambda finding: finding[1])
+        for found in mentions:
+            found.sort(key=lambda mention: mention[1])
+
+        hits = np.flatnonzero(self._shares.any(axis=1)[numbers])
+        holders, held = np.unique(owners[hits], return_inverse=True)
+        has_word = np.zeros((len(holders), self._words.count), bool)
+        has_word[held, numbers[hits]] = True
+        for owner, words_held in zip(holders.tolist(), has_word):
+            if len(templates := np.flatnonzero(self._shares[words_held].sum(axis=0) >= self._least_share)):
+                notices[owner] = self._notices(numbers[offsets[owner] : offsets[owner + 1]], templates)
         return {"n_words": words.counts, "mentions": mentions, "notices": notices}
 
-    def _voted_places(self, numbers: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, template and start of each place where enough indexed words stand as in the template."""
-        all_hits = np.flatnonzero(self._posting_counts[numbers])
-        first_posting = offsets_of(self._posting_counts)
-        overlap = max(map(len, self._texts), default=0) + MAX_DRIFT
-        for step in range(0, len(all_hits), _HITS_PER_STEP):
-            hits = all_hits[step : step + _HITS_PER_STEP + overlap]
-            counts = self._posting_counts[numbers[hits]]
-            postings = self._postings[expand_ranges(first_posting[numbers[hits]], counts)]
-            hits = np.repeat(hits, counts)
-            starts, templates = hits - postings["position"], postings["template"]
-
-            places, some_vote, votes = np.unique(
-                ((owners[hits] * len(self._texts) + templates) << 32) + starts,
-                return_index=True,
-                return_inverse=True,
-            )
-            running = np.concatenate([[0], np.cumsum(np.bincount(votes, postings["share"]))])
-            nearby = running[np.searchsorted(places, places + MAX_DRIFT, "right")] - running[:-1]
-            won = some_vote[nearby >= self._least_votes[templates[some_vote]]]
-            yield from zip(owners[hits[won]].tolist(), templates[won].tolist(), starts[won].tolist())
-
-    def _verify(self, template: int, window: np.ndarray) -> tuple[float, float, int, int] | None:
-        """If the window holds the template: the weight found, its share, and where it begins and ends."""
-        spelled = _spell(window)
-        if not all(_spell(phrase) in spelled for phrase in self._key_phrases[template]):
+    def _notices(self, text: np.ndarray, templates: np.ndarray) -> list[tuple]:
+        """The notices of one text, which has enough indexed words of the given templates somewhere."""
+        spelled, verified = _spell(text), []
+        for template in (template for template in templates if self._has_key_phrases(template, spelled)):
+            for chain in self._chains(template, text):
+                first = max(chain.start - _DRIFT_WITHOUT_GAP, 0)
+                window = spelled[first : chain.last_start + len(self._texts[template]) + _DRIFT_WITHOUT_GAP]
+                if match := self._verify(template, window):
+                    weight, coverage, places = match
+                    rank = -weight * _DISCOUNT_PER_GAP**chain.gaps, -coverage, self._labels[template]
+                    verified.append((*rank, [first + place for place in places], template))
+
+        notices, taken = [], np.zeros(len(text), bool)
+        for _, coverage, label, places, template in sorted(verified):
+            if taken[places].mean() <= 0.5:
+                taken[places] = True
+                notices.append((label, places[0], places[-1] + 1, -coverage))
+                notices += self._rest_of_expression(spelled, places[-1] + 1) if self._is_tag[template] else ()
+        return sorted(notices, key=lambda notice: notice[1])
+
+    def _chains(self, template: int, text: np.ndarray) -> list[_Chain]:
+        """For each start, the best chain that holds enough of the template's indexed weight."""
+        latest, best = {}, {}
+        for place in np.flatnonzero(self._shares[text, template]).tolist():
+            for position, share in self._postings[template][text[place]]:
+                start = place - position
+                chain = _Chain(1, start, start, share, 0)
+                for before in (before for reached, before in latest.items() if reached < position):
+                    gap = abs(start - before.last_start) > _DRIFT_WITHOUT_GAP
+                    if (score := before.score + 1 - gap * _HITS_PER_GAP) > chain.score:
+                        chain = _Chain(score, before.start, start, before.share + share, before.gaps + gap)
+                latest[position] = chain
+                if chain.share >= self._least_share[template]:
+                    best[chain.start] = max(chain, best.get(chain.start, chain))
+        return list(best.values())
+
+    def _has_key_phrases(self, template: int, spelled: str) -> bool:
+        return all(phrase in spelled for phrase in self._key_phrases[template])
+
+    def _verify(self, template: int, window: str) -> tuple[float, float, list[int]] | None:
+        """If the window holds the template: the weight found, its share, and the places of its words."""
+        if not self._has_key_phrases(template, window):
             return None
         text = self._texts[template]
-        *blocks, _ = SequenceMatcher(None, _spell(text), spelled, autojunk=False).get_matching_blocks()
+        blocks = SequenceMatcher(None, _spell(text), window, autojunk=False).get_matching_blocks()
         weight = round(sum(self._idf[text[at : at + size]].sum() for at, _, size in blocks), 9)
         coverage = round(weight / self._idf[text].sum(), 6)
         if coverage < self._min_coverage:
             return None
-        return weight, coverage, blocks[0].b, blocks[-1].b + blocks[-1].size
+        return weight, coverage, [place for _, at, size in blocks for place in range(at, at + size)]
+
+    def _rest_of_expression(self, spelled: str, at: int) -> Iterator[tuple]:
+        """The further licences of an SPDX expression whose first ends at `at`."""
+        while terms := [term for term in self._further_terms if spelled.startswith(term, at)]:
+            term = max(terms, key=len)
+            if label := self._further_terms[term]:
+                yield label, at + 1, at + len(term), 1.0
+            at += len(term)
 
 
 def build_license_index(
@@ -206,10 +248,18 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     Words are runs of digits, letters and anything beyond ASCII, with A to Z in lower case, and positions
     count them from 0. Of notices that mostly overlap, the one with the most weight found stays; ties go to
     the higher coverage and then the first label. A null or empty text has no words and no findings.
+    Repeated rows stay repeated, and input columns with the names of the results are replaced.
     """
     return with_results(for_python(docs), _FINDINGS, index.scan)
 
 
+def _further_terms(templates: Sequence[Template]) -> dict[str, str]:
+    """How an SPDX expression can go on, with their labels. A suffix of an identifier has none."""
+    tags = [template for template in templates if template.text.startswith(SPDX_TAG)]
+    terms = {tag.text.replace(SPDX_TAG, operator): tag.label for tag in tags for operator in ("OR", "AND")}
+    return terms and terms | {"-only": "", "-or-later": ""}
+
+
 def _split(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), lambda char: char.isalnum() or not char.isascii())
 
