@@ -1,6 +1,8 @@
 """Language identification: the order of the backoff, and accuracy on documents that were held out."""
 
+import math
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -15,7 +17,7 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tests.support.rows import as_dicts, frame, stored_rows, values
-from txnscreen.llm import queries
+from txnscreen.llm import language, queries
 from txnscreen.llm.language import identify_languages, train_language_model
 
 
@@ -36,6 +38,52 @@ def test_known_words_come_first_and_longer_ngrams_before_shorter(spark):
     assert [lang for lang, _ in found] == ["bb", "aa", "bb", "aa"]
 
 
+def grams(word: str, size: int) -> list[str]:
+    spaced = f" {word} " if size > 1 else word
+    return [spaced[at : at + size] for at in range(len(spaced) - size + 1)] if size else [word]
+
+
+def predicted_by_hand(examples: dict[str, str], texts: list[str]) -> list[tuple[str, float]]:
+    spoken = [text.split() for text in examples.values()]
+    levels = {
+        size: [Counter(gram for word in words for gram in grams(word, size)) for words in spoken]
+        for size in (0, 5, 4, 3, 2, 1)
+    }
+    totals = {size: [counts.total() for counts in level] for size, level in levels.items()}
+
+    def log_frequencies(word: str) -> list[float]:
+        for size, level in levels.items():
+            if known := [gram for gram in grams(word, size) if any(gram in counts for counts in level)]:
+                return [
+                    sum(math.log(max(counts[gram] / total, 1e-7)) for gram in known) / len(known)
+                    for counts, total in zip(level, totals[size])
+                ]
+        return [0.0] * len(examples)
+
+    predicted = []
+    for words in (text.lower().split() for text in texts):
+        sums = [*map(sum, zip(*map(log_frequencies, words)))]
+        odds = sum(math.exp((one - max(sums)) / math.sqrt(len(words))) for one in sums)
+        predicted.append(([*examples][sums.index(max(sums))], pytest.approx(1 / odds, abs=1e-5)))
+    return predicted
+
+
+@pytest.mark.parametrize("rows_in_task", [10**7, 0], ids=["held", "joined"])
+def test_every_word_of_the_examples_counts_as_in_the_plain_loop(spark, monkeypatch, rows_in_task):
+    def spelled(numbers) -> str:
+        return " ".join(map(str, numbers)).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    monkeypatch.setattr(language, "MAX_ROWS_IN_TASK", rows_in_task)
+    # The languages have the same n-grams, so only their tens of thousands of rare words tell them apart.
+    examples = {"aa": spelled(range(0, 60_000, 2)), "bb": spelled(range(0, 70_000, 3))}
+    texts = [spelled([n, 7 * n, 7 * n][: 1 + n % 3]) for n in range(1, 99_000, 997)] + ["Zaz zb", "語"]
+    rows = [doc(number, text, lang) for number, (lang, text) in enumerate(examples.items())]
+
+    found = predictions(spark, rows, [*texts, texts[0], None, "12"])
+
+    assert found == predicted_by_hand(examples, [*texts, texts[0]]) + [("und", 0.0)] * 2
+
+
 def test_texts_without_evidence(spark):
     examples = [doc(1, "kaka", "bb"), doc(2, "lulu", "aa"), doc(3, "mimi", None), doc(4, None, "aa")]
     found = predictions(spark, examples, [None, "", "12 + 3!", "語語", "mimi"])
@@ -46,7 +94,7 @@ def test_texts_without_evidence(spark):
 def test_the_end_of_a_long_text_counts_and_small_bounds_suffice(spark):
     examples = [doc(n, prose(n, 60, lang), lang) for n, lang in enumerate([*SYLLABLES] * 40)]
     texts = [f"{prose(1, 5_000, 'aa')} {prose(2, 20_000, 'bb')}", prose(3, 20, "cc")]
-    found = predictions(spark, examples, texts, max_examples=10, max_features=50)
+    found = predictions(spark, examples, texts, max_examples=10)
     assert [lang for lang, _ in found] == ["bb", "cc"]
 
 

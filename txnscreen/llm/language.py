@@ -6,15 +6,16 @@ n-gram gives it a fixed, very low frequency. A text gets the language with the b
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscreen.llm.frames import most_frequent
+from txnscreen.llm.frames import fingerprint, working_name
 from txnscreen.llm.text.batches import for_python, text_slices, whole_text, with_results
 from txnscreen.llm.text.words import (
     expand_ranges,
@@ -24,13 +25,13 @@ from txnscreen.llm.text.words import (
     owners_of,
     split_words,
 )
-from txnscreen.scratch import materialize, scratch_scope
+from txnscreen.scratch import materialize, scratch_scope, session_folder
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4_000
-MAX_FEATURES = 20_000
 MAX_LANGUAGES = 500
-MAX_MODEL_ROWS = 3_000_000
+# A model of up to so many rows is handed to every task, and a larger one is joined. It changes no result.
+MAX_ROWS_IN_TASK = 3_000_000
 
 # The levels of the backoff in their order: whole words, then n-grams by length.
 _WORDS = 0
@@ -39,21 +40,30 @@ _UNSEEN_FREQUENCY = 1e-7
 _COUNTS = "language int, level int, key long, count long"
 
 
+@dataclass(frozen=True)
 class LanguageModel:
-    """For each level, the features that some language knows and how much they speak for each language.
+    """Every word and n-gram of the examples, and how much it speaks for each language that has it.
 
-    Args:
+    Attributes:
         languages: The names, in ascending order.
-        features: Rows of `level`, `key`, `language` (a position in `languages`) and `frequency`.
+        features: A stored table of `level`, `key`, `language`, a position in `languages`, and `gain`, the log
+            frequency above that of something unseen.
     """
 
+    languages: list[str]
+    features: DataFrame
+
+
+class _HeldModel:
+    """A model as arrays by level, for the tasks to look words up in."""
+
     def __init__(self, languages: list[str], features: pd.DataFrame) -> None:
         self.languages = languages
         self._levels = {}
         for level in _LEVELS:
             rows = features[features["level"] == level].sort_values(["key", "language"])
             keys, counts = np.unique(rows["key"].to_numpy(np.int64), return_counts=True)
-            gains = np.log(np.maximum(rows["frequency"].to_numpy(np.float64) / _UNSEEN_FREQUENCY, 1))
+            gains = rows["gain"].to_numpy(np.float64)
             self._levels[level] = pd.Index(keys), offsets_of(counts), rows["language"].to_numpy(int), gains
 
     def predict(self, texts: pa.Array) -> dict:
@@ -90,16 +100,12 @@ class LanguageModel:
         return result
 
 
-def train_language_model(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
-) -> LanguageModel:
-    """Count words and n-grams by `lang`. Rows with a null `lang` or `text` teach nothing.
+def train_language_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
+    """Count words and n-grams by `lang`, and keep them all. Rows with a null `lang` or `text` teach nothing.
 
     Args:
         labelled: Rows with `doc_id`, `text` and `lang`. The id only takes part in drawing the sample.
         max_examples: A language with more rows is learned from a sample of about so many, drawn by hash.
-        max_features: The most words, and n-grams of each length, that a language keeps. With very many
-            languages fewer are kept, so that the model stays within `MAX_MODEL_ROWS`.
     """
     spark = labelled.sparkSession
     labelled = labelled.filter(F.col("lang").isNotNull()).withColumn("lang", F.col("lang").cast("string"))
@@ -111,6 +117,7 @@ def train_language_model(
     size = F.get(F.lit([size for _, size in sizes]).cast("array<long>"), language)
     sample = labelled.filter(F.pmod(F.xxhash64("doc_id", "text"), size) < max_examples)
 
+    path = f"{session_folder(spark).path}/features"
     with scratch_scope(spark):
         counts = materialize(
             for_python(sample.select(language.alias("language"), whole_text()))
@@ -118,10 +125,12 @@ def train_language_model(
             .groupBy("language", "level", "key")
             .agg(F.sum("count").alias("count"))
         )
-        totals = counts.groupBy("language", "level").agg(F.sum("count").alias("total")).toArrow().to_pandas()
-        limit = min(max_features, MAX_MODEL_ROWS // max(len(totals), 1))
-        kept = most_frequent(counts, limit, ["language", "level"]).toArrow().to_pandas().merge(totals)
-    return LanguageModel(languages, kept.assign(frequency=kept["count"] / kept["total"]))
+        # There is a total for each level of at most MAX_LANGUAGES languages.
+        totals = F.broadcast(counts.groupBy("language", "level").agg(F.sum("count").alias("total")))
+        gain = F.ln(F.greatest(F.col("count") / F.col("total") / _UNSEEN_FREQUENCY, F.lit(1))).alias("gain")
+        features = counts.join(totals, ["language", "level"]).select("level", "key", "language", gain)
+        features.write.parquet(path)
+    return LanguageModel(languages, spark.read.schema(features.schema).parquet(path))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -129,8 +138,71 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets `und` and 0, and so does every text if the model knows no
     language. A tie, as for a script that no language has, goes to the first name and scores low.
+    Repeated rows stay repeated, and input columns with the names of the results are replaced.
     """
-    return with_results(for_python(docs), "lang_pred string, score double", model.predict)
+    if model.features.count() <= MAX_ROWS_IN_TASK:
+        held = _HeldModel(model.languages, model.features.toArrow().to_pandas())
+        return with_results(for_python(docs), "lang_pred string, score double", held.predict)
+
+    node, found = working_name("node"), working_name("found")
+    predictions = materialize(_predictions_by_join(docs, model)).toDF(node, found)
+    defaults = {"lang_pred": UNDETERMINED, "score": 0.0}
+    return (
+        docs.join(predictions, fingerprint(whole_text()) == F.col(node), "left")
+        .withColumns({name: F.nvl(F.col(found)[name], F.lit(default)) for name, default in defaults.items()})
+        .drop(node, found)
+    )
+
+
+def _predictions_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """What `_HeldModel.predict` gives, by the fingerprint of each text with a word, through joins alone."""
+    texts = docs.select(whole_text()).withColumn("node", fingerprint("text")).dropDuplicates(["node"])
+    words = for_python(materialize(texts)).mapInArrow(_count_words, "node binary, text string, count long")
+    words = materialize(words.withColumn("word", fingerprint("text")))
+    vocabulary = words.select("word", "text").distinct()
+    hits = vocabulary.mapInArrow(_list_features, "word binary, level int, key long, place long")
+    hits = hits.join(model.features, ["level", "key"])
+
+    of_word, backoff = Window.partitionBy("word"), F.array_position(F.lit(list(_LEVELS)), F.col("level"))
+    gains = materialize(
+        hits.withColumn("is_first_level", backoff == F.min(backoff).over(of_word))
+        .filter("is_first_level")
+        .withColumn("hit", F.dense_rank().over(of_word.orderBy("place")))
+        .withColumn("gain", F.col("gain") / F.max("hit").over(of_word))
+        .groupBy("word", "language")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    summed = words.join(gains, "word").groupBy("node", "language").agg(F.expr("sum(count * gain) AS sum"))
+    as_map = F.map_from_entries(F.collect_list(F.struct("language", "sum"))).alias("sums")
+    numbers = F.sequence(F.lit(0), F.lit(len(model.languages) - 1))
+    sums, best = F.col("sums"), F.col("best")
+    odds = F.aggregate(sums, F.lit(0.0), lambda total, one: total + F.exp((one - best) / F.sqrt("count")))
+    name = F.element_at(F.lit(model.languages), F.array_position(sums, best).cast("int"))
+    return (
+        words.groupBy("node")
+        .agg(F.sum("count").alias("count"))
+        .join(summed.groupBy("node").agg(as_map), "node", "left")
+        .withColumn("sums", F.transform(numbers, lambda one: F.nvl(F.try_element_at(sums, one), F.lit(0.0))))
+        .withColumn("best", F.array_max(sums))
+        .select("node", F.struct(name.alias("lang_pred"), (1 / odds).alias("score")))
+    )
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        words = split_words(part["text"], str.isalpha)
+        cells, counts = np.unique(words.codes.astype(np.int64) * len(part) + words.owners, return_counts=True)
+        codes, owners = np.divmod(cells, len(part))
+        lowered = pc.utf8_lower(words.distinct).cast(pa.string())
+        columns = [part["node"].take(owners), lowered.take(codes), counts]
+        yield pa.record_batch(columns, ["node", "text", "count"])
+
+
+def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, level in ((part, level) for part in text_slices(batches) for level in _LEVELS):
+        owners, keys = _features(part["text"], level)
+        columns = [part["word"].take(owners), np.full(len(keys), level, np.int32), keys, np.arange(len(keys))]
+        yield pa.record_batch(columns, ["word", "level", "key", "place"])
 
 
 def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
