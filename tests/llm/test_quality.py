@@ -2,12 +2,16 @@
 
 import base64
 import inspect
+import math
 import random
+from itertools import pairwise
+
+import zstandard
 
 from tests.llm.corpus import doc, docs_frame, duck_rows, edited, in_id_order, prose, write_corpus
 from tests.support.rows import as_dicts, assert_same_rows, stored_rows, values
 from txnscreen.llm import queries
-from txnscreen.llm.quality import REPETITION_COUNTS_SQL, QualityRules, fit_bands, judge_quality
+from txnscreen.llm.quality import PROSE_BANDS, REPETITION_COUNTS_SQL, QualityRules, fit_bands, judge_quality
 
 
 def noise(words: int) -> str:
@@ -90,3 +94,33 @@ def test_bands_keep_documents_that_are_labelled_good(spark, sample_dir):
     rows = as_dicts(queries.compression_quality(spark, sample_dir).filter("NOT base_failed"))
     kept = [row["kept"] for row in rows if row["doc_id"] in good]
     assert sum(kept) > 0.99 * len(kept) > 200
+
+
+def band_of(raw: bytes) -> str:
+    """Where the ratio of some bytes lies, for lengths within the stated bands."""
+    below, above = next(pair for pair in pairwise(PROSE_BANDS) if len(raw) <= pair[1][0])
+    along = math.log(len(raw) / below[0]) / math.log(above[0] / below[0])
+    lowest, highest = (below[side] + along * (above[side] - below[side]) for side in (1, 2))
+    ratio = len(zstandard.compress(raw, 3)) / len(raw)
+    return "repetitive" if ratio < lowest else "incompressible" if ratio > highest else "ok"
+
+
+def verdict_by_hand(text: str) -> str:
+    raw = rest = text.encode()
+    outlying = {"repetitive": 0, "incompressible": 0, "ok": 0}
+    while rest:
+        size = 1024 if len(rest) >= 2048 else len(rest)
+        outlying[band_of(rest[:size])] += size
+        rest = rest[size:]
+    if band_of(raw) != "ok" or outlying.pop("ok") >= 0.65 * len(raw):
+        return band_of(raw)
+    return max(outlying, key=outlying.get)
+
+
+def test_verdicts_equal_the_plain_loop_over_all_chunks(spark):
+    draw = random.Random(5)
+    sizes = [[draw.choice([0, draw.randrange(most)]) for most in (9000, 2000, 900)] for _ in range(90)]
+    texts = [f"{prose(n, 20 + n)} {template_lines(lines)} {noise(junk)}" for n, lines, junk in sizes]
+    expected = [*map(verdict_by_hand, texts)]
+    assert all(expected.count(verdict) > 9 for verdict in ("ok", "repetitive", "incompressible"))
+    assert in_id_order(judge_quality(docs_frame(spark, texts)), "band_verdict") == expected

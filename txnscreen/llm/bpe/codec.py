@@ -77,6 +77,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `token_ids`, the ids of each whole `text`, however long it or its words are.
 
     A null or empty text has no ids. No special token is added, but one that stands in a text gets its id.
+    Repeated rows stay repeated, and an input column named `token_ids` is replaced.
     """
     return for_python(docs).withColumn("token_ids", map_column(whole_text(), "array<int>", lexicon.encode))
 

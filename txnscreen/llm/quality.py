@@ -150,7 +150,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     `incompressible` or `ok`, from `compression_ratio` and the shares of bytes in outlying chunks.
 
     A null text is judged as an empty one: all counts are 0, its ratio is 1, and it fails for its length.
-    A value exactly at a limit passes.
+    A value exactly at a limit passes. Repeated rows stay repeated, and input columns with the names of the
+    results are replaced.
     """
     measured = with_results(for_python(docs), _MEASURES, partial(_measure, rules))
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
