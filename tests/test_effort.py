@@ -71,6 +71,24 @@ def test_a_hub_shared_by_many_origins_and_collectors_pairs_none_of_them(spark, a
     assert max(write.rows for write in writes) <= len(rows)
 
 
+def test_accounts_with_many_hubs_of_which_they_share_two_cost_no_more_than_their_transfers(spark):
+    accounts, scattered_to, gathered_from = 300, range(18), range(16, 34)
+    moves = [(f"1/O{n}", f"2/H{hub}", 0) for n in range(accounts) for hub in scattered_to]
+    moves += [(f"2/H{hub}", f"3/K{n}", 1) for n in range(accounts) for hub in gathered_from]
+    # Other customers make the two shared hubs the least busy.
+    for hub in {*scattered_to} ^ {*gathered_from}:
+        customers = [(f"2/H{hub}", f"4/{hub}-{n}") for n in range(accounts + 9)]
+        moves += [(*ends, 900) for ends in customers] + [(*ends[::-1], 1900) for ends in customers]
+    moves.append(("2/H0", "3/K0", 1))
+    rows = [transfer(number, source, to, hours=hours) for number, (source, to, hours) in enumerate(moves)]
+
+    with recorded_writes(count_rows=True) as writes:
+        found = values(scatter_gather(frame(spark, "transfers", rows)), "collector_account", "helpers")
+
+    assert found == [("K0", 3)] * accounts
+    assert max(write.rows for write in writes) <= len(rows) < accounts**2 / 2
+
+
 def test_the_transfer_text_is_compiled_and_lets_filters_reach_the_scan(spark, awkward_dir):
     plan = plan_of(stages.transfer_text(spark, awkward_dir).filter(F.col("txn_id") == 7))
     assert "EqualTo(txn_id,7)" in plan

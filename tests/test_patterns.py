@@ -54,11 +54,8 @@ def test_tree_search_for_onward_payments_equals_the_plain_join(spark, tmp_path):
     assert_equals_statement(spark, tmp_path, rows, onward.onward_transfers, search=search)
 
 
-@pytest.mark.parametrize(("busy_from_legs", "most_combined"), [(1, 16), (25, 16), (8, 4)])
-def test_setting_busy_helpers_aside_loses_no_pair(
-    spark, tmp_path, monkeypatch, busy_from_legs, most_combined
-):
-    monkeypatch.setattr(pooling, "MAX_COMBINED_HELPERS", most_combined)
+@pytest.mark.parametrize("busy_from_legs", [1, 4, 8, 25])
+def test_setting_busy_helpers_aside_loses_no_pair(spark, tmp_path, busy_from_legs):
     rows = random_transfers(2, count=1200, accounts=80, hours=500, amounts=[100.0])
     assert_equals_statement(spark, tmp_path, rows, pooling.scatter_gather, busy_from_legs=busy_from_legs)
 

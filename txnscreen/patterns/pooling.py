@@ -3,28 +3,28 @@
 Pairing everything that enters a helper with everything that leaves it is quadratic for a busy account.
 But an origin and a collector with n helpers share either a quiet one, or a busy one and n - 1 that are
 busier still. So a quiet helper pairs all its legs, and a busy one only those whose accounts also have a
-combination of n - 1 busier helpers in common. The busy helpers of the pairs so found are then looked up.
+combination of busier helpers in common. The busy helpers of the pairs so found are then looked up.
 
-An account with many busy helpers would have too many combinations. It meets all legs at its helpers
-instead, except at its n - 1 busiest. No pair and no helper is lost either way.
+Combinations grow by one helper at a time, and only while both an origin and a collector have them. An account
+with more ways to go on than there are accounts on the other side meets those at once instead. No pair and no
+helper is lost either way.
 """
 
-import json
-from itertools import combinations
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscreen.functions.times import hours, period_number
-from txnscreen.operators.ordered import as_of_join
+from txnscreen.operators.ordered import as_of_join, with_position
 from txnscreen.operators.partitioning import restrict
 from txnscreen.patterns.payments import account_columns, payments
 from txnscreen.scratch import materialize
 
 BUSY_FROM_LEGS = 64
-MAX_COMBINED_HELPERS = 16
 _PAIR = ["origin", "collector"]
 _EDGE = ["sender", "receiver"]
+_END = ["is_origin", "partner"]
 
 
 def scatter_gather(
@@ -72,71 +72,90 @@ def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs
     inbound = inbound.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
     outbound = legs.toDF("helper", "collector", "period", "out_first", "out_last")
 
-    busy = _busy_helpers(legs, max(MAX_COMBINED_HELPERS + 1, min_helpers), busy_from_legs)
-    of_origin = busy.filter("is_origin").selectExpr("partner AS origin", "helpers AS of_origin")
-    of_collector = busy.filter("NOT is_origin").selectExpr("partner AS collector", "helpers AS of_collector")
-    meeting = _in_lanes(inbound, of_origin, min_helpers, plain=[0, 1], combined=[0]).join(
-        _in_lanes(outbound, of_collector, min_helpers, plain=[0], combined=[1]), ["helper", "period", "lane"]
+    ends = _busy_ends(legs, busy_from_legs)
+    busy, lanes = materialize(ends.select("helper").distinct()), _lanes(ends, min_helpers)
+    meeting = _in_lanes(inbound, "origin", busy, lanes).join(
+        _in_lanes(outbound, "collector", busy, lanes), ["helper", "period", "lane"]
     )
     found = materialize(_in_time(meeting, within_hours))
-
-    lists = [F.coalesce(name, F.array()) for name in ("of_origin", "of_collector")]
-    busiest = F.array_union(*(F.slice(helpers, 1, min_helpers - 1) for helpers in lists))
-    both_combine = _combines(lists[0]) & _combines(lists[1])
-    open_helpers = F.when(both_combine, F.array_intersect(*lists)).otherwise(busiest)
     looked_up = (
-        found.groupBy(*_PAIR)
-        .count()
-        .join(of_origin, "origin", "left")
-        .join(of_collector, "collector", "left")
-        .filter(F.col("count") + F.size(open_helpers) >= min_helpers)
-        .select(*_PAIR, F.explode(open_helpers).alias("helper"))
+        _open_helpers(found, ends, min_helpers)
         .join(inbound, ["origin", "helper"])
         .join(outbound, ["helper", "collector", "period"])
     )
     return materialize(found.unionByName(_in_time(looked_up, within_hours)).distinct())
 
 
-def _busy_helpers(legs: DataFrame, count: int, busy_from_legs: int) -> DataFrame:
-    """For each account, as origin and as collector, up to `count` of its busy `helpers`, busiest first."""
+def _busy_ends(legs: DataFrame, busy_from_legs: int) -> DataFrame:
+    """Each busy `helper` of each `partner`, on either side, with the number of its `busier` ones."""
     as_origin = legs.select("sender", "receiver", F.lit(True))
     as_collector = legs.select("receiver", "sender", F.lit(False))
     ends = as_origin.union(as_collector).toDF("partner", "helper", "is_origin")
     load = F.least(F.count_if("is_origin"), F.count_if(~F.col("is_origin")))
     busy = materialize(ends.groupBy("helper").agg(load.alias("load")).filter(F.col("load") >= busy_from_legs))
-    rank = F.row_number().over(Window.partitionBy("partner", "is_origin").orderBy(F.desc("load"), "helper"))
-    ranked = ends.join(busy, "helper").distinct().withColumn("rank", rank).filter(F.col("rank") <= count)
-    helpers = F.sort_array(F.collect_list(F.struct("rank", "helper")))["helper"]
-    return materialize(ranked.groupBy("partner", "is_origin").agg(helpers.alias("helpers")))
-
-
-def _combines(helpers: Column) -> Column:
-    return F.size(helpers) <= MAX_COMBINED_HELPERS
+    ranked = with_position(ends.join(busy, "helper").distinct(), "rank", [F.desc("load"), "helper"], _END)
+    return materialize(ranked.select(*_END, "helper", (F.col("rank") - 1).alias("busier")))
 
 
-def _in_lanes(
-    legs: DataFrame, busy: DataFrame, min_helpers: int, plain: list[int], combined: list[int]
-) -> DataFrame:
-    """A copy of each leg for each `lane` in which it meets the legs of the other side.
+def _lanes(ends: DataFrame, min_helpers: int) -> DataFrame:
+    """Each `lane` in which the legs of a `partner` meet those of the other side at a busy `helper`.
 
-    Lanes 0 and 1 are given out so that two legs share one unless both are `combined`. Those share only
-    the lanes that stand for combinations of busier helpers. An account's busiest helpers have no lane.
+    A combination has one lane for the origins that stop at it, which all its collectors enter too, and one
+    the other way round.
     """
-    account, helpers = busy.columns[0], F.col(busy.columns[1])
-    choices = json.dumps(list(combinations(range(MAX_COMBINED_HELPERS), min_helpers - 1)))
-    busier = F.filter(
-        F.from_json(F.lit(choices), "array<array<int>>"),
-        lambda places: F.forall(places, lambda place: place < F.col("pos")),
-    )
-    hashes = F.transform(busier, lambda places: F.xxhash64(F.transform(places, lambda place: helpers[place])))
-    lanes = (
-        F.when(F.col("pos") < min_helpers - 1, F.array())
-        .when(_combines(helpers), F.concat(F.lit(combined), hashes))
-        .alias("lanes")
+    is_origin, busier, lanes = F.col("is_origin"), F.col("busier"), []
+    further = ends.toDF(*_END, "next_helper", "next_busier")
+    holders = ends.withColumn("combination", F.xxhash64("helper"))
+    for missing in reversed(range(min_helpers)):
+        holders = holders.filter(busier >= missing)
+        shared = materialize(holders.join(_on_both_sides(holders), ["combination", "is_origin"]))
+        stops = F.col("others.count") <= busier if missing else is_origin
+        is_met = F.col("own.count") <= F.col("others.busier") if missing else ~is_origin
+        for enters, side in ((stops, is_origin), (is_met, ~is_origin)):
+            lanes.append(shared.filter(enters).select(*_END, "helper", F.xxhash64("combination", side)))
+
+        longer = {"busier": F.col("next_busier"), "combination": F.xxhash64("combination", "next_helper")}
+        extended = shared.filter(~stops).join(further, _END).filter(F.col("next_busier") < busier)
+        holders = extended.withColumns(longer).select(holders.columns)
+    return reduce(DataFrame.union, lanes).toDF(*_END, "helper", "lane")
+
+
+def _on_both_sides(holders: DataFrame) -> DataFrame:
+    """For both sides of each combination that has both: the `count` and most `busier` helpers of each."""
+
+    def extent(on_side: Column) -> Column:
+        most = F.max(F.when(on_side, F.col("busier")))
+        return F.struct(F.count_if(on_side).alias("count"), most.alias("busier"))
+
+    sides = extent(F.col("is_origin")).alias("origins"), extent(~F.col("is_origin")).alias("collectors")
+    both = holders.groupBy("combination").agg(*sides).filter("origins.count > 0 AND collectors.count > 0")
+    mirrored = "stack(2, true, origins, collectors, false, collectors, origins) AS (is_origin, own, others)"
+    return materialize(both.selectExpr("combination", mirrored))
+
+
+def _in_lanes(legs: DataFrame, account: str, busy: DataFrame, lanes: DataFrame) -> DataFrame:
+    """A copy of each leg for each of its lanes. All legs of a quiet helper share one."""
+    own = lanes.filter(F.col("is_origin") == (account == "origin")).withColumnRenamed("partner", account)
+    quiet = legs.join(busy, "helper", "left_anti").withColumn("lane", F.lit(0))
+    return quiet.unionByName(legs.join(own.drop("is_origin"), [account, "helper"]))
+
+
+def _open_helpers(found: DataFrame, ends: DataFrame, min_helpers: int) -> DataFrame:
+    """Each pair that may still get enough helpers, with each busy helper of its account that has fewer."""
+    degrees = materialize(ends.groupBy(_END).count())
+    of_origin = degrees.filter("is_origin").selectExpr("partner AS origin", "count AS of_origin")
+    of_collector = degrees.filter("NOT is_origin").selectExpr("partner AS collector", "count AS of_collector")
+    return (
+        found.groupBy(*_PAIR)
+        .count()
+        .join(of_origin, "origin")
+        .join(of_collector, "collector")
+        .filter(F.col("count") + F.least("of_origin", "of_collector") >= min_helpers)
+        .withColumn("is_origin", F.col("of_origin") <= F.col("of_collector"))
+        .withColumn("partner", F.when(F.col("is_origin"), F.col("origin")).otherwise(F.col("collector")))
+        .join(ends, _END)
+        .select(*_PAIR, "helper")
     )
-    special = busy.select("*", F.posexplode(helpers)).select(account, F.col("col").alias("helper"), lanes)
-    joined = legs.join(special, [account, "helper"], "left")
-    return joined.select(*legs.columns, F.explode(F.coalesce("lanes", F.lit(plain))).alias("lane"))
 
 
 def _in_time(leg_pairs: DataFrame, within_hours: int) -> DataFrame:
