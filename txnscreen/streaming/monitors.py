@@ -15,13 +15,15 @@ from txnscreen.patterns.structuring import (
     structured_activity,
 )
 from txnscreen.reports.overview import total_columns
-from txnscreen.scratch import materialize
+from txnscreen.scratch import materialize, materialize_measured
 from txnscreen.session import configured
 from txnscreen.sources.parquet_table import ParquetTable
 from txnscreen.sources.store import Store
 from txnscreen.streaming.runtime import STATE_ON_DISK, compact_when_due, start, upsert_into
 
 FIRST_MARGIN_PERIODS = 16
+# The news of an arrival is looked for in at most so many stretches of time.
+_STRETCHES = 64
 
 
 def risk_counts(store: Store) -> ParquetTable:
@@ -130,13 +132,15 @@ def _bursts_touched_by(news: DataFrame, activity: DataFrame) -> DataFrame:
     Only the periods near the news are read. If a burst is as long as that margin, it may reach further, and
     the margin grows.
     """
-    touched = materialize(news.select(*SENDER, "period").distinct())
-    periods = [period for (period,) in touched.select("period").distinct().collect()]
+    extent = F.min("period"), F.max("period")
+    touched, earliest, latest = materialize_measured(news.select(*SENDER, "period").distinct(), *extent)
+    width = ((latest or 0) - (earliest or 0)) // (_STRETCHES - 1) + 1
+    stretches = touched.groupBy(F.floor(F.col("period") / width)).agg(*extent).collect()
     first, last = (period_number(F.col(name), MAX_GAP_HOURS) for name in ("first_ts", "last_ts"))
     margin = FIRST_MARGIN_PERIODS
     while True:
-        near = {period + step for period in periods for step in range(-margin, margin + 1)}
-        nearby = activity.filter(f"period IN ({', '.join(map(str, near)) or 'NULL'})")
+        near = [f"period BETWEEN {start - margin} AND {stop + margin}" for _, start, stop in stretches]
+        nearby = activity.filter(" OR ".join(near) or "false")
         bursts = materialize(
             bursts_in(nearby.join(touched, SENDER, "left_semi"), min_receivers=1)
             .withColumn("period", F.explode(F.sequence(first, last)))
