@@ -24,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the documents that are clearly in one of the corpus's languages, and fill in a missing `lang`.
 
     Texts that are null, have no letter or fit several languages alike go. So do all if none has a `lang`.
+    Repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = language.train_language_model(docs.filter(~held_out()))
@@ -51,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document appears once for each epoch that takes it, under its own id. At most one of each source is cut
     short, where the budget ends. Documents without words go, and a null source is a source of its own.
+    Repeated rows count as so many documents.
     """
     sized = mixing.with_size_and_key(_with_length(docs))
     keys = materialize(sized.select("source", "size", "mix_key"))
