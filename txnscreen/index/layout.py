@@ -71,7 +71,8 @@ class Layout:
         pieces = dealt.groupBy("shard", "_place.cell").agg(*extent).toArrow()
 
         self.entries = dealt.drop("_place")
-        self._directory = share(spark, _Directory(encoder, centres, pieces.sort_by([("size", "descending")])))
+        self._encoder = encoder
+        self._directory = share(spark, (centres, pieces.sort_by([("size", "descending")])))
 
     def nearest_shard(self, query: Column, as_of: Column) -> Column:
         """An array with the shard of the largest visible piece of the nearest cell, if there is any."""
@@ -82,10 +83,10 @@ class Layout:
         return self._route(_Directory.pieces_in_reach, query, as_of, floor)
 
     def _route(self, choose: Callable, query: Column, as_of: Column, floor: Column) -> Column:
-        directory = self._directory
+        encoder, shared = self._encoder, self._directory
 
         def shards_to_visit(queries: pa.Array, moments: pa.Array, floors: pa.Array) -> pa.Array:
-            return directory.value.route(choose, queries, moments, floors)
+            return _Directory(encoder, *shared.value).route(choose, queries, moments, floors)
 
         route = F.arrow_udf(shards_to_visit, "array<int>").asNondeterministic()
         return route(query, as_of, floor.cast("double"))

@@ -87,7 +87,8 @@ class Store:
         """Empty everything that runs have stored, apart from the knowledge base. Run ids start afresh."""
         self._resets.write(str(self.reset_count() + 1), b"")
         kept_by_runs = self.batch_log, self.results, self.replies, self.summaries
-        for table in (*kept_by_runs, self.quarantine, self.backlog, self.redecisions):
+        audited = self.valid_decisions, self.faulty_decisions
+        for table in (*kept_by_runs, *audited, self.quarantine, self.backlog, self.redecisions):
             if table.exists():
                 table.clear()
 
