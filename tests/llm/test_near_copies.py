@@ -15,7 +15,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, doc, docs_frame, edited, in_id_order, prose
 from tests.support.rows import frame, values
-from txnscreen.llm.dedup import verification
+from txnscreen.llm.dedup import shingles, verification
 from txnscreen.llm.dedup.shingles import Weighting, common_shingles, numbered_texts, shingle_bags
 from txnscreen.llm.dedup.texts import NearCopySettings, drop_near_copies, find_near_copies
 from txnscreen.llm.dedup.weighted_minhash import WeightedSampler, weighted_jaccard
@@ -189,3 +189,22 @@ def test_nulls_empty_texts_and_repeated_rows(spark):
     ]
     kept = drop_near_copies(docs)
     assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [5, 5, 6, 7, 8, 10, None])
+
+
+def test_a_shingle_that_most_texts_hold_is_split_over_all_parts_and_weighs_the_same(spark, monkeypatch):
+    footer = prose("footer", 5)
+    texts = [f"{prose(n, 30 if n % 4 else 0)} {prose(n % 7, n % 3)} {footer}" for n in range(200)]
+    numbered = numbered_texts(docs_frame(spark, set(texts)).select("text"), 5)
+
+    def weights() -> list[tuple]:
+        listed = common_shingles(numbered, 5).selectExpr("text_no", "inline(common)")
+        return values(listed, "text_no", "shingle", "idf")
+
+    expected = weights()
+    monkeypatch.setattr(shingles, "HOT_FROM_HOLDERS", 50)
+    assert weights() == expected != []
+
+    hot = shingles._hot_shingles(numbered, 5)
+    holders = pa.record_batch({"text_no": range(90), "text": [footer] * 90})
+    (dealt,) = shingles._deal_keys(5, 9, hot, [holders])
+    assert [len(keys) for keys in dealt["keys"].to_pylist()] == [8 * 10] * 9

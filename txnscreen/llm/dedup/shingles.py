@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscreen.llm import frames
-from txnscreen.llm.text.batches import text_slices, with_results
+from txnscreen.llm.text.batches import map_column, text_slices, with_results
 from txnscreen.llm.text.words import (
+    as_lists,
     cut_bytes,
     expand_ranges,
     hash_windows,
@@ -33,8 +34,14 @@ from txnscreen.llm.text.words import (
     split_on_space,
     text_bytes,
 )
+from txnscreen.operators.partitioning import one_of
 from txnscreen.scratch import materialize
 
+# The holders of a shingle that about so many texts have are split over all parts. This changes no result.
+HOT_FROM_HOLDERS = 10_000
+
+_SAMPLED_HOLDERS = 25
+_MAX_HOT_SHINGLES = 500_000
 # A shingle's hash and the position of its text in a slice, or in a run of numbered texts, share 64 bits.
 _SHINGLE_BITS = 48
 _RUN_BITS = 15
@@ -129,13 +136,18 @@ def common_shingles(texts: DataFrame, width: int) -> DataFrame:
     total, shingles = texts.agg(F.count("*"), F.sum("shingles")).first()
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(tasks, math.ceil((shingles or 0) / _SHINGLES_PER_PART))
+    hot = _hot_shingles(texts, width) if total >= HOT_FROM_HOLDERS else pd.Index([], np.int64)
     shared = materialize(
         texts.select("text_no", "text")
-        .mapInArrow(partial(_deal_keys, width, parts), "part long, run long, keys binary")
+        .mapInArrow(partial(_deal_keys, width, parts, hot), "part long, run long, keys binary")
         .repartition(tasks, "part")
         .groupBy("part")
-        .applyInArrow(_shared_shingles, "text_no long, shingle long, holders long")
+        .applyInArrow(lambda part: _shared_shingles(part, hot), "text_no long, shingle long, holders long")
     )
+    if len(hot):
+        counts = frames.lookup_side(shared.filter("holders IS NULL").groupBy("shingle").count())
+        shared = shared.join(counts, "shingle", "left").withColumn("holders", F.nvl("holders", "count"))
+        shared = shared.drop("count")
     df = F.floor(F.sum(1 / F.nvl("copies", F.lit(1))) + 0.5 + _ROUNDING)
     idf = frames.lookup_side(
         shared.join(frames.lookup_side(_copies(shared, texts)), "text_no", "left")
@@ -150,6 +162,19 @@ def common_shingles(texts: DataFrame, width: int) -> DataFrame:
     return F.broadcast(lists) if entries <= frames.MAX_BROADCAST_KEYS else lists.hint("merge")
 
 
+def _hot_shingles(texts: DataFrame, width: int) -> pd.Index:
+    """The shingles with the most holders in a sample. It only decides where they are counted, not how."""
+
+    def shingles_of(part: pa.Array) -> pa.Array:
+        bags = shingle_bags(part, width)
+        return as_lists(bags.offsets, bags.shingles)
+
+    sample = texts.filter(one_of(HOT_FROM_HOLDERS // _SAMPLED_HOLDERS, "text_no") == 0)
+    listed = sample.select(F.explode(map_column(F.col("text"), "array<long>", shingles_of)).alias("shingle"))
+    frequent = listed.groupBy("shingle").count().filter(F.col("count") >= _SAMPLED_HOLDERS)
+    return pd.Index(frequent.orderBy(F.desc("count")).limit(_MAX_HOT_SHINGLES).toArrow()[0].to_numpy())
+
+
 def _copies(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """For each mostly shared text, as `copies`, the most holders that over half of its shingles reach."""
     from_top = Window.partitionBy("text_no").orderBy(F.desc("holders"))
@@ -164,14 +189,17 @@ def _copies(shared: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _deal_keys(width: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_keys(
+    width: int, parts: int, hot: pd.Index, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Inside a task: eight bytes for each shingle of each text, packed by part and by run of texts."""
     for rows in text_slices(batches):
         bags, numbers = shingle_bags(rows["text"], width), rows["text_no"].to_numpy()
         runs, run_of_text = np.unique(numbers >> _RUN_BITS, return_inverse=True)
         owners = bags.owners
         keys = (numbers % (1 << _RUN_BITS) << _SHINGLE_BITS)[owners] | bags.shingles
-        cells = (run_of_text * parts)[owners] + bags.shingles % parts
+        salts = np.where(hot.get_indexer(bags.shingles) >= 0, (numbers % parts)[owners], 0)
+        cells = (run_of_text * parts)[owners] + (bags.shingles + salts) % parts
         # Narrow integers are sorted in linear time.
         cells = cells.astype(np.min_scalar_type(len(runs) * parts))
         order = np.argsort(cells, kind="stable")
@@ -182,14 +210,15 @@ def _deal_keys(width: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.record_batch({"part": part, "run": runs[run], "keys": packed.cast(pa.binary())})
 
 
-def _shared_shingles(part: pa.Table) -> pa.Table:
-    """Inside a task: each holder of each shingle of a part that has several, with their number."""
+def _shared_shingles(part: pa.Table, hot: pd.Index) -> pa.Table:
+    """Inside a task: each holder of each shingle that has several, with their number unless it is `hot`."""
     data, offsets = text_bytes(part["keys"].combine_chunks())
     keys = data.view(np.int64)
     codes, shingles = pd.factorize(keys & (1 << _SHINGLE_BITS) - 1)
-    holders = np.bincount(codes)[codes]
-    shared = np.flatnonzero(holders > 1)
+    counts, is_hot = np.bincount(codes), hot.get_indexer(shingles) >= 0
+    shared = np.flatnonzero(((counts > 1) | is_hot)[codes])
+    holders = pa.array(counts, mask=is_hot).take(codes[shared])
     runs = np.repeat(part["run"].to_numpy(), np.diff(offsets) // keys.itemsize)
     numbers = runs[shared] << _RUN_BITS | keys[shared] >> _SHINGLE_BITS
-    rows = pa.table({"text_no": numbers, "shingle": shingles[codes[shared]], "holders": holders[shared]})
+    rows = pa.table({"text_no": numbers, "shingle": shingles[codes[shared]], "holders": holders})
     return pa.Table.from_batches(rows.to_batches(_ROWS_PER_BATCH), rows.schema)

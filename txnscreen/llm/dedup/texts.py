@@ -54,7 +54,7 @@ def find_near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySetti
     texts = docs.filter("text IS NOT NULL").select("doc_id", fingerprint("text").alias("node"), whole_text())
     first_id, width = F.min("doc_id").alias("first_id"), settings.shingle_words
     nodes = materialize(texts.groupBy("node").agg(first_id, F.count("*").alias("rows")))
-    distinct = for_python(numbered_texts(for_python(_each_once(texts.drop("doc_id"), nodes)), width))
+    distinct = for_python(numbered_texts(_each_once(for_python(texts.drop("doc_id")), nodes), width))
     common = common_shingles(distinct, width)
     sketches = materialize(_sketches(distinct.join(common, "text_no", "left"), settings))
     members = materialize(_candidate_groups(sketches))
