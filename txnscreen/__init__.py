@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Task-side helpers travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
