@@ -36,6 +36,7 @@ from txnscreen.llm.text.words import (
 )
 from txnscreen.operators.partitioning import one_of
 from txnscreen.scratch import materialize
+from txnscreen.session import configured
 
 # The holders of a shingle that about so many texts have are split over all parts. This changes no result.
 HOT_FROM_HOLDERS = 10_000
@@ -49,6 +50,8 @@ _SHINGLES_PER_PART = 500_000
 _ROWS_PER_BATCH = 100_000
 # Sums that end in exactly a half are rounded up, in whichever order they were added.
 _ROUNDING = 1e-6
+# The shuffle of all shingles is larger than the corpus, and would otherwise stay until a garbage collection.
+_FREE_SHUFFLE_AT_END = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -137,13 +140,15 @@ def common_shingles(texts: DataFrame, width: int) -> DataFrame:
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(tasks, math.ceil((shingles or 0) / _SHINGLES_PER_PART))
     hot = _hot_shingles(texts, width) if total >= HOT_FROM_HOLDERS else pd.Index([], np.int64)
-    shared = materialize(
+    by_part = (
         texts.select("text_no", "text")
         .mapInArrow(partial(_deal_keys, width, parts, hot), "part long, run long, keys binary")
         .repartition(tasks, "part")
         .groupBy("part")
         .applyInArrow(lambda part: _shared_shingles(part, hot), "text_no long, shingle long, holders long")
     )
+    with configured(texts.sparkSession, _FREE_SHUFFLE_AT_END):
+        shared = materialize(by_part)
     if len(hot):
         counts = frames.lookup_side(shared.filter("holders IS NULL").groupBy("shingle").count())
         shared = shared.join(counts, "shingle", "left").withColumn("holders", F.nvl("holders", "count"))
