@@ -8,7 +8,7 @@ from tests.support.rows import assert_same_rows, frame, values
 from txnscreen.llm import queries
 from txnscreen.llm.dedup.cells import grow_forest, pair_cells
 from txnscreen.llm.dedup.cover_tree import SLACK, CoverTree, unit_rows
-from txnscreen.llm.dedup.vectors import COSINE_CLASSES_SQL, find_similar_vectors
+from txnscreen.llm.dedup.vectors import COSINE_CLASSES_SQL, deal_tiles, find_similar_vectors
 
 
 def clustered(seed: int, count: int, dimensions: int) -> np.ndarray:
@@ -60,6 +60,17 @@ def test_classes_equal_those_of_all_pairs_for_any_leaf_size(spark, tmp_path, dim
     assert_same_rows(duck_rows(COSINE_CLASSES_SQL, folder), found)
 
 
+def test_a_vector_is_sent_once_for_each_block_however_many_leaves_it_meets(spark):
+    uniform = np.random.default_rng(0).normal(size=(1200, 64)).tolist()
+    rows = [(b"root", f"{n}".encode(), point, 1) for n, point in enumerate(uniform)]
+    forest = grow_forest(spark.createDataFrame(rows, ["cell", "node", "embedding", "copies"]), leaf_size=60)
+    pairs = pair_cells(forest, 0.93).filter("NOT all_linked")
+    points, tiled = deal_tiles(forest, pairs, leaf_size=60)
+    assert forest.cells.filter("is_leaf").count() >= 20
+    assert points.count() <= spark.sparkContext.defaultParallelism * len(rows)
+    assert values(tiled, "a", "b") == values(pairs, "a", "b")
+
+
 def test_more_vectors_of_one_direction_than_fit_a_leaf(spark):
     rows = [vector(n, [n + 1.0, 2 * n + 2.0]) for n in range(60)]
     found = find_similar_vectors(frame(spark, EMBEDDINGS, rows), leaf_size=16)

@@ -4,11 +4,16 @@ Spark builds and traverses the upper levels (`cells`), and tasks the levels with
 is left (`cover_tree`). Links are counted for whole nodes at a time, so the pairs of a dense cluster never
 become rows. Vectors that fill many dimensions evenly leave nothing to prune: the work then grows with the
 square of a label's size, as for any exact search, though still in tasks of bounded size.
+
+Neighbouring leaves form a block, and a task traverses all open pairs of leaves between two blocks. So a
+vector is sent, and its leaf's tree is built, once for each block that it meets rather than for each leaf.
 """
 
+from typing import NamedTuple
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +21,18 @@ from txnscreen.llm.dedup.cells import Forest, grow_forest, pair_cells, unit_matr
 from txnscreen.llm.dedup.cover_tree import CoverTree
 from txnscreen.llm.frames import FINGERPRINT_BYTES, fingerprint, lookup_side, working_name
 from txnscreen.operators.components import connected_components, lowest_connected
-from txnscreen.scratch import materialize
+from txnscreen.operators.ordered import accumulate
+from txnscreen.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.93
 LEAF_SIZE = 2_048
+# A block ends with the leaf that fills it in either way. Neither number changes a result.
+FULL_LEAVES_PER_BLOCK = 16
+VALUES_PER_BLOCK = 1 << 21
 
 # `reached` counts linked rows, the node's own included. `partner` is a node of the same component.
 _FINDINGS = "node binary, reached long, partner binary"
+_TILE = ["low_block", "high_block"]
 
 # DuckDB's statement of the classes, by comparing all pairs.
 COSINE_CLASSES_SQL = """
@@ -54,7 +64,7 @@ def find_similar_vectors(
     null, empty, zero, or has a null or non-finite value. Vectors of different lengths do not link. Repeated
     rows link with each other and get equal results. A null id is the least only in a component of null ids.
 
-    `leaf_size` bounds the vectors that a task holds, and has no effect on the result.
+    `leaf_size` bounds the vectors in a tree that a task builds, and has no effect on the result.
     """
     if not -1 < threshold < 1 - 1e-9:
         raise ValueError("The threshold must lie between -1 and 1")
@@ -72,7 +82,7 @@ def find_similar_vectors(
     forest = grow_forest(points, leaf_size)
     pairs = pair_cells(forest, threshold)
     findings = materialize(
-        _compare_leaves(forest, pairs.filter("NOT all_linked"), threshold).union(
+        _compare_leaves(forest, pairs.filter("NOT all_linked"), threshold, leaf_size).union(
             _count_whole_cells(forest, pairs.filter("all_linked"))
         )
     )
@@ -106,14 +116,39 @@ def _node() -> Column:
     return F.when(usable, fingerprint("label", "embedding"))
 
 
-def _compare_leaves(forest: Forest, pairs: DataFrame, threshold: float) -> DataFrame:
-    def traverse(points: pa.Table) -> pa.Table:
-        return _traverse_leaves(points, threshold)
+def _compare_leaves(forest: Forest, pairs: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
+    def traverse(points: pa.Table, open_pairs: pa.Table) -> pa.Table:
+        return _traverse_tile(points, open_pairs, threshold)
 
-    sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("cell"))
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = forest.points.join(lookup_side(sides), "cell").repartition(tasks, "a", "b")
-    return dealt.groupBy("a", "b").applyInArrow(traverse, _FINDINGS)
+    sides = deal_tiles(forest, pairs, leaf_size)
+    points, open_pairs = (rows.repartition(tasks, *_TILE).groupBy(_TILE) for rows in sides)
+    return points.cogroup(open_pairs).applyInArrow(traverse, _FINDINGS)
+
+
+def deal_tiles(forest: Forest, pairs: DataFrame, leaf_size: int) -> tuple[DataFrame, DataFrame]:
+    """The points and the `pairs` of leaves by tile, a pair of blocks. A leaf goes only where it is paired."""
+    blocks = lookup_side(_leaf_blocks(forest, leaf_size))
+    ends = "block_a", "block_b"
+    tiled = materialize(
+        pairs.join(blocks.toDF("a", "block_a"), "a")
+        .join(blocks.toDF("b", "block_b"), "b")
+        .select(F.least(*ends), F.greatest(*ends), "a", "b")
+        .toDF(*_TILE, "a", "b")
+    )
+    visits = lookup_side(tiled.select(*_TILE, F.explode(F.array("a", "b")).alias("cell")).distinct())
+    return forest.points.join(visits, "cell"), tiled
+
+
+def _leaf_blocks(forest: Forest, leaf_size: int) -> DataFrame:
+    """The `block` of each leaf `cell`. In the order of their names, leaves of one subtree are neighbours."""
+    sizes = F.count("*").alias("size"), F.sum(F.size("embedding")).alias("values")
+    leaves, total = materialize_measured(forest.points.groupBy("cell").agg(*sizes), F.sum("size"))
+    per_core = (total or 0) / leaves.sparkSession.sparkContext.defaultParallelism
+    block_size = min(max(per_core, leaf_size), FULL_LEAVES_PER_BLOCK * leaf_size)
+    share = F.greatest(F.col("size") / block_size, F.col("values") / VALUES_PER_BLOCK)
+    filled = accumulate(leaves.withColumn("filled", share), {"filled": F.sum}, ["cell"])
+    return filled.select("cell", F.floor(F.col("filled") - share).alias("block"))
 
 
 def _count_whole_cells(forest: Forest, pairs: DataFrame) -> DataFrame:
@@ -130,24 +165,52 @@ def _count_whole_cells(forest: Forest, pairs: DataFrame) -> DataFrame:
     return below.select("node", "reached", "centre").union(directed.select("centre", F.lit(0), "partner"))
 
 
-def _traverse_leaves(points: pa.Table, threshold: float) -> pa.Table:
-    """Inside a task: the findings for the points of one leaf among themselves, or of two with each other."""
-    in_first = pc.equal(points["cell"], points["a"])
-    sides = [side for side in (points.filter(in_first), points.filter(pc.invert(in_first))) if len(side)]
-    trees = [CoverTree(unit_matrix(side["embedding"])) for side in sides]
-    nodes = [np.concatenate(parts) for parts in zip(*trees[0].linked_nodes(trees[-1], threshold))]
-    shifts = 0, len(points) - len(sides[-1])
+class _Leaf(NamedTuple):
+    """A leaf's `tree`, the `positions` of its points in the tile, and the `rows` below each of its nodes."""
+
+    tree: CoverTree
+    positions: np.ndarray
+    rows: np.ndarray
+
+    def centres(self, nodes: np.ndarray) -> np.ndarray:
+        return self.positions[self.tree.centres(nodes)]
+
 
-    reached = np.zeros(len(points), np.int64)
-    edges = [(trees[0].centres(nodes[0]), shifts[1] + trees[-1].centres(nodes[1]))]
-    for side, tree in enumerate(trees):
-        rows_opposite = trees[side - 1].totals(sides[side - 1]["copies"].to_numpy())
-        gains = np.bincount(nodes[side], rows_opposite[nodes[side - 1]]).astype(np.int64)
+def _grow_leaves(points: pa.Table) -> dict[bytes, _Leaf]:
+    cells, leaves = points["cell"].combine_chunks().dictionary_encode(), {}
+    codes, copies = cells.indices.to_numpy(), points["copies"].to_numpy()
+    embeddings = points["embedding"].combine_chunks()
+    members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+    for cell, positions in zip(cells.dictionary.to_pylist(), members):
+        tree = CoverTree(unit_matrix(embeddings.take(positions)))
+        leaves[cell] = _Leaf(tree, positions, tree.totals(copies[positions]))
+    return leaves
+
+
+def _traverse_tile(points: pa.Table, pairs: pa.Table, threshold: float) -> pa.Table:
+    """Inside a task: one finding for each point that has a link within any of the `pairs` of leaves."""
+    leaves, reached, spanning = _grow_leaves(points), np.zeros(len(points), np.int64), []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        sides = [leaves[a]] if a == b else [leaves[a], leaves[b]]
+        spanning.append(_traverse_leaves(sides, threshold, reached))
+    partners = points["node"].take(lowest_connected(len(points), *np.hstack(spanning)))
+    return pa.table({"node": points["node"], "reached": reached, "partner": partners}).filter(reached > 0)
+
+
+def _traverse_leaves(sides: list[_Leaf], threshold: float, reached: np.ndarray) -> np.ndarray:
+    """Add the links within one leaf, or between two, to `reached`.
+
+    Returns both ends of edges that connect the same points as those links, at most one edge for each point.
+    """
+    nodes = [np.concatenate(parts) for parts in zip(*sides[0].tree.linked_nodes(sides[-1].tree, threshold))]
+    if not len(nodes[0]):
+        return np.empty((2, 0), np.int64)
+    edges = [(sides[0].centres(nodes[0]), sides[-1].centres(nodes[1]))]
+    for side, leaf in enumerate(sides):
+        gains = np.bincount(nodes[side], sides[side - 1].rows[nodes[side - 1]]).astype(np.int64)
         gaining = np.flatnonzero(gains)
-        members, sizes = shifts[side] + tree.points_of(gaining), tree.sizes[gaining]
+        members, sizes = leaf.positions[leaf.tree.points_of(gaining)], leaf.tree.sizes[gaining]
         np.add.at(reached, members, np.repeat(gains[gaining], sizes))
-        edges.append((members, shifts[side] + np.repeat(tree.centres(gaining), sizes)))
-
-    names = pa.concat_tables(sides)["node"]
-    partners = names.take(lowest_connected(len(points), *map(np.concatenate, zip(*edges))))
-    return pa.table({"node": names, "reached": reached, "partner": partners}).filter(reached > 0)
+        edges.append((members, np.repeat(leaf.centres(gaining), sizes)))
+    ends, linked = pd.factorize(np.hstack(edges).ravel())
+    return np.stack([linked, linked[lowest_connected(len(linked), *ends.reshape(2, -1))]])
