@@ -17,6 +17,7 @@ from txnscreen.operators.matching import Matcher, describe_undecided
 from txnscreen.operators.models import Model, StoredReplies
 from txnscreen.plans.directory import batch_directory
 from txnscreen.plans.knowledge import check_encoder
+from txnscreen.plans.run_knowledge import RunKnowledge
 from txnscreen.scratch import scratch_scope
 from txnscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 from txnscreen.sources.store import Store
@@ -68,6 +69,7 @@ class ScreeningRun:
         self._encoder = encoder
         self._settings = settings
         self._cascade = Cascade(StoredReplies(model, store.replies, self.run_id), encoder, settings)
+        self._knowledge = RunKnowledge(store, encoder, self.run_id)
 
     @classmethod
     def resume(
@@ -86,6 +88,7 @@ class ScreeningRun:
         first_batch: int = 1,
         last_batch: int | None = None,
         version: str | None = None,
+        keep_index: bool = False,
     ) -> None:
         """Screen those `transfers` that come after the ones this run has finished.
 
@@ -94,6 +97,9 @@ class ScreeningRun:
 
         With a `version`, a name that changes whenever the input does, the store keeps a directory of its
         batches. Later calls for that version, also of other runs, then read only the batches that they want.
+
+        With `keep_index`, the index of the knowledge base outlasts the call, so that the next one adds only
+        what was learned. It is freed by a call without that option, or when the application ends.
         """
         last = self._last_batch()
         if last.settings not in (None, self._settings.describe()):
@@ -104,8 +110,13 @@ class ScreeningRun:
         size = self._settings.batch_size
         rows_before = (last.batch_number - 1) * size + last.total_transactions
         pending = transfers.filter(_after("txn_id", last.last_txn_id))
-        with scratch_scope(self.store.spark):
-            self._commit_in_steps(Batches(pending, size, rows_before, first_batch, last_batch, ranges), last)
+        try:
+            with scratch_scope(self.store.spark):
+                batches = Batches(pending, size, rows_before, first_batch, last_batch, ranges)
+                self._commit_in_steps(batches, last)
+        finally:
+            if not keep_index:
+                self._knowledge.release()
 
     @property
     def name(self) -> str:
@@ -142,16 +153,11 @@ class ScreeningRun:
     def _commit_in_steps(self, batches: Batches, last: _LastBatch) -> None:
         """The knowledge base is indexed once, and each commit appends to that index what the last learned."""
         step = self._settings.batches_per_commit or WAVES_PER_COMMIT * batches.per_wave
-        known = None
         for offset in range(0, len(batches.numbers), step):
             numbers = batches.numbers[offset : offset + step]
-            before, last = last, self._last_batch() if offset else last
+            last = self._last_batch() if offset else last
             numbering = self._numbering_after(last)
-            entries = self.store.knowledge_base.read().filter(~self._learned_after(last))
-            if known:
-                known.add(entries.filter(self._learned_after(before)))
-            else:
-                known = Matcher(entries, self._encoder)
+            known = self._knowledge.matcher_after(last.last_txn_id)
 
             with scratch_scope(self.store.spark):
                 log_id, result_id = _highest(self.store.batch_log.read(), "log_id", "last_result_id")
@@ -160,12 +166,9 @@ class ScreeningRun:
                 self._store_log(numbers, last, log_id)
             logger.info("Run %d has stored batch %d of %d", self.run_id, numbers[-1], batches.numbers[-1])
 
-    def _learned_after(self, last: _LastBatch) -> Column:
-        return self._is_own() & _after("learned_from", last.last_txn_id)
-
     def _numbering_after(self, last: _LastBatch) -> tuple[int, int | None]:
         """The highest entry number as of `last`, and the last transfer whose entry is stored beyond that."""
-        ahead_of_log = self._learned_after(last)
+        ahead_of_log = self._knowledge.learned_after(last.last_txn_id)
         learned_before, stored_until, encoders = self.store.entries_ever_held().agg(
             last_learned_number(among=~ahead_of_log),
             F.max(F.when(ahead_of_log, F.col("learned_from"))),
@@ -182,7 +185,7 @@ class ScreeningRun:
         screening = self._cascade.decide(describe_undecided(rows), known, learned_before, calls_used)
         if screening.learned is not None:
             missing = screening.learned.filter(_after("learned_from", stored_until))
-            self.store.knowledge_base.append(self._with_run_id(missing))
+            self._knowledge.append(self._with_run_id(missing))
         return screening.decisions
 
     def _store_decisions(self, decisions: DataFrame, numbers: range, logged_result_id: int) -> None:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,6 +44,7 @@ class _ScratchFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._root)
@@ -57,26 +58,42 @@ def session_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-class _Scope(NamedTuple):
-    folder: _ScratchFolder
-    broadcasts: list[Broadcast]
+class ScratchSpace:
+    """Owns the tables and broadcasts that `materialize` and `share` make while it is in use."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.folder = _ScratchFolder(spark)
+        self.broadcasts: list[Broadcast] = []
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """What is made inside the block lasts until `free` is called or the application ends."""
+        token = _scope.set(self)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+            self.folder.remove_on_exit()
+
+    def free(self) -> None:
+        """Remove all that was made so far. The space can then be used again."""
+        while self.broadcasts:
+            self.broadcasts.pop().destroy()
+        self.folder.remove()
 
 
-_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ScratchSpace | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what `materialize` and `share` make inside the block once it ends, so long jobs leave nothing."""
-    scope = _Scope(_ScratchFolder(spark), [])
-    token = _scope.set(scope)
+    space = ScratchSpace(spark)
     try:
-        yield
+        with space.in_use():
+            yield
     finally:
-        _scope.reset(token)
-        for broadcast in scope.broadcasts:
-            broadcast.destroy()
-        scope.folder.remove()
+        space.free()
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
