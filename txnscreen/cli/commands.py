@@ -172,7 +172,8 @@ def retract(spark: SparkSession, given: Namespace) -> DataFrame:
 def watchlist(spark: SparkSession, given: Namespace) -> DataFrame:
     """Search the transfers for all typologies, and store the findings and the accounts that they name."""
     store = Store(spark, given.store)
-    return build_watchlist(store, _transfers(store, given), _typologies(spark, given))
+    version = None if given.transfers else store.transfers.version
+    return build_watchlist(store, _transfers(store, given), _typologies(spark, given), version)
 
 
 @_command(options.store, options.transfers, options.encoder)

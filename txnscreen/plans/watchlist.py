@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnscreen.patterns import chains, fans, loops, pooling, structuring
 from txnscreen.patterns.watchlist import NAMING_ACCOUNTS, NAMING_FIRST_SENDER, watchlist
@@ -19,27 +20,49 @@ _SINGLE_DETECTORS = {
     "scatter_gather": pooling.scatter_gather,
     "rapid_cycles": loops.rapid_cycles,
 }
+_CHAIN_DETECTORS = ("stack_chains", "money_cycles")
 
 
-def build_watchlist(store: Store, transfers: DataFrame, typologies: DataFrame) -> DataFrame:
+def build_watchlist(
+    store: Store, transfers: DataFrame, typologies: DataFrame, version: str | None = None
+) -> DataFrame:
     """Replace the store's findings and its watchlist, and return the watchlist as read back.
 
     The findings stay, so that an analyst can look up why an account is listed. Each detector frees its
     intermediate tables before the next one starts.
+
+    With a `version`, a name that changes whenever `transfers` do, detectors whose stored findings come from
+    that version are skipped. So a stopped job goes on where it was, and a new catalogue costs no search.
     """
+    finished = _finished_detectors(store, version)
     for name, detect in _SINGLE_DETECTORS.items():
+        if name not in finished:
+            with scratch_scope(store.spark):
+                _store_findings(store, name, detect(transfers), version)
+    if not finished.issuperset(_CHAIN_DETECTORS):
         with scratch_scope(store.spark):
-            _store_findings(store, name, detect(transfers))
-    with scratch_scope(store.spark):
-        stacks, cycles = chains.stacks_and_cycles(transfers)
-        _store_findings(store, "stack_chains", stacks)
-        _store_findings(store, "money_cycles", cycles)
+            for name, found in zip(_CHAIN_DETECTORS, chains.stacks_and_cycles(transfers)):
+                _store_findings(store, name, found, version)
 
     findings = {name: store.findings(name).read() for name in (*NAMING_ACCOUNTS, *NAMING_FIRST_SENDER)}
     store.watchlist.replace(watchlist(findings, transfers, typologies))
     return store.watchlist.read()
 
 
-def _store_findings(store: Store, detector: str, findings: DataFrame) -> None:
-    store.findings(detector).replace(findings)
+def _finished_detectors(store: Store, version: str | None) -> set[str]:
+    """The detectors whose findings were made from `version`, and have not been changed since."""
+    if version is None:
+        return set()
+    stored = [store.findings(name).version for name in (*_SINGLE_DETECTORS, *_CHAIN_DETECTORS)]
+    is_current = (F.col("input_version") == version) & F.col("findings_version").isin(stored)
+    return {row.detector for row in store.searches.read().filter(is_current).collect()}
+
+
+def _store_findings(store: Store, detector: str, findings: DataFrame, version: str | None) -> None:
+    table = store.findings(detector)
+    table.replace(findings)
+    if version is not None:
+        search = {"detector": detector, "input_version": version, "findings_version": table.version}
+        columns = [F.lit(value).alias(name) for name, value in search.items()]
+        store.searches.append(store.spark.range(1, numPartitions=1).select(columns))
     logger.info("The findings of %s are stored", detector)

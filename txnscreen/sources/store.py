@@ -17,6 +17,7 @@ BATCH_LOG = f"{tables.BATCH_RUNS}, last_txn_id bigint, last_result_id bigint, se
 INGESTED = f"{tables.TRANSFERS}, file_name string"
 REPLIES = "run_id bigint, txn_id bigint, reply string, error_text string"
 QUARANTINE = "line_id bigint, file_name string, reason string, line_text string"
+SEARCHES = "detector string, input_version string, findings_version string"
 REDECISIONS = """
     txn_id bigint, withdrawn_entry_id string, reason string, entry_id string, similarity double,
     detection_status string, typology string, risk_level string
@@ -42,6 +43,7 @@ class Store:
         embeddings: The transfers as an encoder embedded them in bulk.
         backlog: Transfers that still wait for the model.
         watchlist: The accounts that the pattern detectors name. Their findings are the tables in `findings`.
+        searches: From which version of the input each version of a detector's findings was made.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -62,6 +64,7 @@ class Store:
         self.embeddings = self.table("transfer_embeddings")
         self.backlog = self.table("backlog")
         self.watchlist = self.table("watchlist")
+        self.searches = self.table("searches", columns=SEARCHES)
         self._resets = Folder(spark, f"{root}/resets")
 
     def table(self, name: str, key: Sequence[str] = (), columns: str | None = None) -> ParquetTable:
