@@ -119,22 +119,40 @@ def test_classes_equal_those_of_all_pairs_for_any_block_size(spark, texts_per_bl
     assert found == classes_by_all_pairs(texts)
 
 
-def test_the_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
+def fading_copies(count: int) -> list[str]:
+    return [edited(prose("original", 150), n, n % 8) for n in range(count)]
+
+
+def templated_pairs(count: int) -> list[str]:
+    """Pages of one template that are too different to link, each followed by a near copy."""
+    pages = [f"{prose('template', 150)} {prose(n, 30)}" for n in range(count // 2)]
+    return [text for n, page in enumerate(pages) for text in (page, f"{page} copy{n}")]
+
+
+@pytest.mark.parametrize("texts_of", [fading_copies, templated_pairs])
+def test_the_work_on_a_large_group_grows_with_its_size(spark, monkeypatch, texts_of):
     placed, link = [], verification.Verifier._links
     monkeypatch.setattr(
         verification.Verifier,
         "_links",
         lambda self, rows, tile: placed.append(rows.count()) or link(self, rows, tile),
     )
-    settings = NearCopySettings(block_load=25 * verification.LEAST_LOAD)
-    original, placements = prose("original", 150), []
+    settings, placements = NearCopySettings(block_load=25 * verification.LEAST_LOAD), []
     for size in (400, 1600):
         placed.clear()
-        find_near_copies(docs_frame(spark, [edited(original, n, n % 8) for n in range(size)]), settings)
+        find_near_copies(docs_frame(spark, texts_of(size)), settings)
         placements.append(sum(placed))
     assert placements[1] < 6 * placements[0]
 
 
+def test_templated_pages_with_copies_lose_no_link_between_their_classes(spark):
+    pages = [f"{prose('template', 150)} {prose(n, 14 + n % 25)}" for n in range(50)]
+    texts = [f"{page} copy{n}x{copy}" for n, page in enumerate(pages) for copy in range(1 + n % 3)]
+    settings = NearCopySettings(bands=48, block_load=4 * verification.LEAST_LOAD)
+    found = in_id_order(find_near_copies(docs_frame(spark, texts), settings), "class_id")
+    assert found == classes_by_all_pairs(texts) and 1 < len(set(found)) < len(pages)
+
+
 def test_near_copies_that_make_up_a_third_of_the_corpus_are_one_class(spark):
     original = prose("original", 150)
     copies = [original, *(edited(original, n, 2) for n in range(299))]

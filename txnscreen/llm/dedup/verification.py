@@ -7,7 +7,8 @@ is settled in two steps, which together lose no link that would change a class:
 1. Each of its blocks is a tile, together with the group's most central text. That joins the group's core
    with work in proportion to its size.
 2. A text visits other blocks only if they lie outside its class and are light enough to match it. Its weight
-   in shingles that no other text has tells how light that is, which rules out most texts outside the core.
+   in shingles that no other class has tells how light that is. This rules out most texts outside the core,
+   also pages of one template that each have near copies of their own.
 """
 
 import math
@@ -34,6 +35,11 @@ from txnscreen.scratch import materialize
 LEAST_LOAD = 4_096
 _ROUNDING = 1e-9
 _LOAD_PER_SHINGLE_PART = 8 << 20
+# A shingle with more holders in one slice is sent once, as if they were of several classes. That keeps the
+# parts even, and can only loosen a bound.
+_MAX_LISTED_HOLDERS = 32
+# Stands where a class is named, which is otherwise done by an odd hash.
+_SEVERAL_CLASSES = 0
 
 
 class Verifier:
@@ -128,12 +134,13 @@ class Verifier:
         return guests.unionByName(hosts.select(*block, "node").join(visited, block)).distinct()
 
     def _private_weights(self, members: DataFrame) -> DataFrame:
-        """For each `node` the weight, as `private`, of its shingles that no other of the `members` has."""
-        texts = self._texts.join(lookup_side(members.select("node").distinct()), "node")
+        """For each `node` the weight, as `private`, of shingles that no `members` outside its class have."""
+        classes = members.select("node", F.xxhash64("component").bitwiseOR(1).alias("class")).distinct()
         parts = math.ceil(members.agg(F.sum("load")).first()[0] / _LOAD_PER_SHINGLE_PART)
-        dealt = "part long, shingles array<struct<shingle: long, node: binary, private: double>>"
+        dealt = "part long, shingles array<struct<shingle: long, class: long, node: binary, private: double>>"
         return (
-            texts.mapInArrow(partial(_deal_shingles, self._width, parts), dealt)
+            self._texts.join(lookup_side(classes), "node")
+            .mapInArrow(partial(_deal_shingles, self._width, parts), dealt)
             .groupBy("part")
             .applyInArrow(_sum_unshared, "node binary, private double")
             .groupBy("node")
@@ -158,21 +165,36 @@ def _link_tiles(width: int, threshold: float, batches: Iterator[pa.RecordBatch])
 
 
 def _deal_shingles(width: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Inside a task: each shingle of a slice once, in lists by part. One shared there weighs nothing."""
+    """Inside a task: the holders of each shingle, in lists by part. One shared by classes is listed once."""
     for rows in text_slices(batches):
         weighting = Weighting.of(width, rows["common"])
         bags = weighting.bags(rows["text"])
-        shingles, first, holders = np.unique(bags.shingles, return_index=True, return_counts=True)
-        private = np.where(holders == 1, weighting.weights(bags)[first], 0)
-        columns = shingles, rows["node"].take(bags.owners[first]), private
-        by_part = np.argsort(shingles % parts)
-        dealt = pa.StructArray.from_arrays(columns, ["shingle", "node", "private"]).take(by_part)
-        used, sizes = np.unique(shingles % parts, return_counts=True)
-        yield pa.record_batch({"part": used, "shingles": as_lists(offsets_of(sizes), dealt)})
+        classes, codes = rows["class"].to_numpy()[bags.owners], pd.factorize(bags.shingles)[0]
+        is_shared = _spans_classes(codes, classes) | (np.bincount(codes) > _MAX_LISTED_HOLDERS)[codes]
+        listed = np.flatnonzero(~(is_shared & pd.Index(codes).duplicated()))
+        listed = listed[np.argsort(bags.shingles[listed] % parts, kind="stable")]
+        dealt = {
+            "shingle": bags.shingles[listed],
+            "class": np.where(is_shared, _SEVERAL_CLASSES, classes)[listed],
+            "node": rows["node"].take(bags.owners[listed]),
+            "private": weighting.weights(bags)[listed],
+        }
+        used, sizes = np.unique(dealt["shingle"] % parts, return_counts=True)
+        lists = as_lists(offsets_of(sizes), pa.record_batch(dealt).to_struct_array())
+        yield pa.record_batch({"part": used, "shingles": lists})
 
 
 def _sum_unshared(part: pa.Table) -> pa.Table:
     shingles = pa.Table.from_struct_array(part["shingles"].combine_chunks().flatten())
-    unshared = shingles.filter(~pd.Index(shingles["shingle"].to_numpy()).duplicated(keep=False))
+    codes = pd.factorize(shingles["shingle"].to_numpy())[0]
+    unshared = shingles.filter(~_spans_classes(codes, shingles["class"].to_numpy()))
     sums = unshared.group_by("node", use_threads=False).aggregate([("private", "sum")])
     return sums.rename_columns({"private_sum": "private"})
+
+
+def _spans_classes(codes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """For each holder of a numbered shingle, whether several classes hold that shingle."""
+    any_class = np.empty_like(classes)
+    any_class[codes] = classes
+    is_other = (classes != any_class[codes]) | (classes == _SEVERAL_CLASSES)
+    return (np.bincount(codes, is_other) > 0)[codes]
