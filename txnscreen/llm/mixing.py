@@ -87,10 +87,12 @@ def plan_mix(sized: DataFrame, targets: DataFrame, keys: DataFrame | None = None
     The last epoch ends inside at most one row. Rows of one key are neighbours in the order, so repeated rows
     are separate documents. A null size counts as 0, and a source without a target gives nothing.
 
+    Of each source, only the range of keys in which the budget ends is sorted.
+
     Args:
         sized: Rows with `source`, `size` and `mix_key`; see `with_size_and_key`.
         targets: One row per source; see `with_targets`.
-        keys: A stored copy of those three columns, if reading `sized` twice would be costly.
+        keys: A stored copy of those three columns, which spares one of three passes over `sized`.
     """
     range_count = RANGES_PER_PARTITION * int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_of_key = F.shiftright(F.coalesce("mix_key", F.lit(0)), 64 - range_count.bit_length())
@@ -104,21 +106,24 @@ def plan_mix(sized: DataFrame, targets: DataFrame, keys: DataFrame | None = None
     range_plans = (
         ranges.withColumn("before", F.sum("size").over(by_source) - F.col("size"))
         .join(lookup_side(targets), F.col(f"{slot}.source").eqNullSafe(F.col("source")), "left")
-        .select(slot, F.struct("before", "source_size", "target").alias(plan))
+        .select(slot, F.struct("before", "size", "source_size", "target").alias(plan))
     )
 
-    so_far = Window.partitionBy(slot).orderBy("mix_key", size).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col(f"{plan}.before") + F.sum(size).over(so_far) - size
-    source_size, target = F.col(f"{plan}.source_size"), F.col(f"{plan}.target")
+    placed = sized.withColumn(slot, slot_of_row).join(lookup_side(range_plans), slot)
+    source_size, target, start = (F.col(plan)[name] for name in ("source_size", "target", "before"))
     budget, epoch = F.round(target).cast("long"), F.nullif(source_size, F.lit(0))
-    in_last_epoch = F.least(size, F.greatest(F.lit(0), budget % epoch - before))
-    taken = F.coalesce(F.call_function("div", budget, epoch) * size + in_last_epoch, F.lit(0))
-    return (
-        sized.withColumn(slot, slot_of_row)
-        .join(lookup_side(range_plans), slot)
-        .withColumns({"source_size": source_size, "target": target, "taken": taken})
-        .drop(slot, plan)
-    )
+    left_for_range = budget % epoch - start
+
+    def with_taken(rows: DataFrame, left: Column) -> DataFrame:
+        in_last_epoch = F.least(size, F.greatest(F.lit(0), left))
+        taken = F.coalesce(F.call_function("div", budget, epoch) * size + in_last_epoch, F.lit(0))
+        return rows.withColumns({"source_size": source_size, "target": target, "taken": taken})
+
+    # The last epoch takes all of a range or none of it, but for the one in which it ends.
+    holds_cut = F.nvl((left_for_range > 0) & (left_for_range < F.col(plan)["size"]), F.lit(False))
+    so_far = Window.partitionBy(slot).orderBy("mix_key", size).rowsBetween(Window.unboundedPreceding, 0)
+    cut = with_taken(placed.filter(holds_cut), left_for_range - (F.sum(size).over(so_far) - size))
+    return with_taken(placed.filter(~holds_cut), left_for_range).union(cut).drop(slot, plan)
 
 
 def take_planned(planned: DataFrame) -> DataFrame:
