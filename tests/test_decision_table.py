@@ -64,6 +64,26 @@ def test_a_stopped_correction_changes_nothing(results, decisions):
     assert_same_rows(map(decision, range(len(PLACES))), results.read())
 
 
+def test_a_compaction_rewrites_only_the_partitions_that_lie_in_several_folders(results, decisions):
+    later = [decision(number) | {"result_id": 100 + n} for n, number in enumerate((3, 3, 6))]
+    for row in later:
+        results.append(decisions(row))
+    before, version = results.read(), results.version
+    with killed_at("transaction_results"):
+        results.compact()
+    assert {*results.read().inputFiles()} == {*before.inputFiles()}
+
+    results.compact()
+
+    after = results.read()
+    assert_same_rows([*map(decision, range(len(PLACES))), *later], after)
+    assert len({path.rpartition("/")[0] for path in after.inputFiles()}) == len(partitions_read(after))
+    assert len({*after.inputFiles()} - {*before.inputFiles()}) == 2
+    assert results.version == version
+    results.compact()
+    assert {*results.read().inputFiles()} == {*after.inputFiles()}
+
+
 def test_a_table_without_partitions_is_read_and_then_converted(store, decisions):
     earlier = ParquetTable(store.spark, store.results.path, ["result_id"])
     earlier.append(decisions(decision(0), decision(4)))

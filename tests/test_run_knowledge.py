@@ -12,7 +12,7 @@ from txnscreen.plans import run_knowledge
 from txnscreen.plans.knowledge import load_catalogue
 from txnscreen.plans.screening import ScreeningRun
 from txnscreen.scratch import ScratchSpace, materialize, scratch_scope
-from txnscreen.streaming import intake
+from txnscreen.streaming import intake, runtime
 from txnscreen.streaming.runtime import watch
 
 
@@ -50,13 +50,18 @@ def statuses(run) -> list[str]:
     return [status for _, status in values(run.decisions(), "txn_id", "detection_status")]
 
 
-def test_a_stream_indexes_each_entry_once(spark, tmp_path, run, indexed):
+@pytest.mark.parametrize(("compacts_every", "folders"), [(100, 3), (1, 1)])
+def test_a_stream_indexes_each_entry_once(
+    spark, tmp_path, monkeypatch, run, indexed, compacts_every, folders
+):
+    monkeypatch.setattr(runtime, "ARRIVALS_PER_COMPACTION", compacts_every)
     arrivals = watch(spark, str(tmp_path / "inbox"), "transfers")
     for txn_id in (1, 2, 3):
         pq.write_table(arrow_table("transfers", [transfer(txn_id)]), tmp_path / "inbox" / f"{txn_id}.parquet")
         intake.start_learning(arrivals, run).awaitTermination()
     assert indexed == [("built", 1), ("added", 1), ("added", 0)]
     assert statuses(run) == ["LLM_ANALYZED", "RAG_MATCH", "RAG_MATCH"]
+    assert len({path.rpartition("/")[0] for path in run.decisions().inputFiles()}) == folders
 
 
 def test_an_entry_that_is_removed_between_arrivals_decides_nothing_more(spark, run, indexed):

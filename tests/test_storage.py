@@ -40,6 +40,23 @@ def test_tagged_append_happens_once_even_after_compaction(table, rows):
     assert values(table.read(), "name") == ["a", "b"]
 
 
+def test_only_a_compaction_keeps_the_version(spark, table, rows):
+    table.append(rows(a=1))
+    table.upsert(rows(b=1))
+    before = table.version
+    table.compact()
+    table.compact()
+    assert ParquetTable(spark, table.path).version == before
+    assert values(table.read(), "name") == ["b"]
+
+    versions = [before]
+    for change in (lambda: table.append(rows(c=2)), lambda: table.replace(rows(b=1)), table.clear):
+        change()
+        table.compact()
+        versions.append(table.version)
+    assert len(set(versions)) == len(versions)
+
+
 def test_latest_upsert_stands(table, rows):
     table.append(rows(a=1, b=2, c=3))
     table.upsert(rows(d=1, e=4), removed_keys=rows(b=2))

@@ -7,6 +7,7 @@ them to a new folder and swaps them in with the manifest: a stopped job loses no
 
 import dataclasses
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,21 @@ class DecisionTable(ParquetTable):
         kept = [folder for folder in now.added if folder not in rewritten]
         self._commit("upsert", dataclasses.replace(now, added=kept + written), schema)
 
+    def compact(self) -> None:
+        """Rewrite as one folder each partition that lies in several, and leave the others alone.
+
+        A stream appends to its newest partition only, so the cost does not grow with the table's history.
+        """
+        if not self._is_partitioned():
+            self.replace(self.read())
+            return
+        now, schema = self._manifest(), self.schema
+        folders = Counter(map(_partition_of, now.added))
+        kept = [folder for folder in now.added if folders[_partition_of(folder)] == 1]
+        if scattered := sorted({*now.added} - {*kept}):
+            written = self._write(_clustered(self._scan(schema, scattered)), now)
+            self._commit("replace", dataclasses.replace(now, added=kept + written), schema, same_content=True)
+
     def _is_partitioned(self) -> bool:
         now = self._manifest()
         return all(map(_PARTITION_PATH.match, now.added + now.upserts))

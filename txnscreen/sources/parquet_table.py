@@ -26,6 +26,7 @@ class _Manifest:
         added: The live folders that hold plain rows.
         upserts: The live folders whose rows replace or remove the earlier ones with their keys.
         tags: For each series of tagged appends, the highest number that it has reached.
+        same_as: After a compaction, the last change that altered the content.
     """
 
     number: int = 0
@@ -33,6 +34,11 @@ class _Manifest:
     added: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     tags: dict[str, int] = field(default_factory=dict)
+    same_as: int | None = None
+
+    @property
+    def content_number(self) -> int:
+        return self.number if self.same_as is None else self.same_as
 
 
 def _manifest_name(number: int) -> str:
@@ -68,8 +74,8 @@ class ParquetTable:
 
     @property
     def version(self) -> str:
-        """A name for the table's content, which every change replaces."""
-        return f"{self.path}@{self._manifest().number}"
+        """A name for the table's content, which every change but a compaction replaces."""
+        return f"{self.path}@{self._manifest().content_number}"
 
     def prepare(self) -> None:
         """Create the table with its declared columns, or add those that it lacks if it exists."""
@@ -130,7 +136,9 @@ class ParquetTable:
 
     def compact(self) -> None:
         """Rewrite the content as one folder; the folders numbered below it may then be archived."""
-        self.replace(self.read())
+        now, rows = self._manifest(), self.read()
+        folded = replace(now, added=self._write(rows, now), upserts=[])
+        self._commit("replace", folded, rows.schema, same_content=True)
 
     def read(self) -> DataFrame:
         """The content as it is now; later changes do not affect the result."""
@@ -196,8 +204,9 @@ class ParquetTable:
         rows.write.parquet(f"{self.path}/{change}")
         return [change]
 
-    def _commit(self, kind: str, content: _Manifest, schema: StructType) -> None:
-        manifest = replace(content, number=content.number + 1, schema=schema.jsonValue())
+    def _commit(self, kind: str, content: _Manifest, schema: StructType, same_content: bool = False) -> None:
+        same_as = content.content_number if same_content else None
+        manifest = replace(content, number=content.number + 1, schema=schema.jsonValue(), same_as=same_as)
         draft = f"{manifest.number:09d}.{kind}.{uuid.uuid4().hex[:12]}.draft"
         self._folder.write(draft, json.dumps(asdict(manifest)).encode())
         self._folder.publish(draft, _manifest_name(manifest.number))

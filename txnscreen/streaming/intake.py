@@ -74,7 +74,7 @@ def start_learning(transfers: DataFrame, run: ScreeningRun, interval: str | None
     """Feed arriving transfers to one self-learning run. They must arrive in txn_id order.
 
     An arrival may end inside a batch; the next one fills that batch and gets the calls it has left. The
-    knowledge base is indexed at the start and after a compaction; other arrivals only add to that index.
+    knowledge base is indexed at the start, and later arrivals only add to that index.
     """
 
     def screen(arrival: DataFrame, arrival_no: int) -> None:
@@ -114,7 +114,8 @@ def _parse(
 def _screen_arrival(run: ScreeningRun, arrival: DataFrame, arrival_no: int) -> None:
     _refuse_stragglers(arrival, run)
     run.screen(arrival, keep_index=True)
-    compact_when_due(arrival_no, run.store.batch_log, run.store.knowledge_base, run.store.replies)
+    store = run.store
+    compact_when_due(arrival_no, store.results, store.batch_log, store.knowledge_base, store.replies)
 
 
 def _refuse_stragglers(arrival: DataFrame, run: ScreeningRun) -> None:
