@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import as_dicts, frame, values
+from txnscreen.filesystem import Folder
 from txnscreen.index import segments, shards
 from txnscreen.index.segments import EntryIndex
 from txnscreen.index.words import WordPostings
 from txnscreen.operators.encoders import WORD_COUNTS
 from txnscreen.operators.nearest import TiledEntries
 from txnscreen.operators.vectors import DELIVERED_VECTORS, DeliveredVectors
+from txnscreen.scratch import scratch_scope
 
 TOPICS = 12
 
@@ -142,6 +144,30 @@ def test_an_index_that_outgrows_its_tasks_step_by_step_stays_exact(space):
     space.check(index, entries, queries, k=2)
 
 
+def test_merged_segments_are_freed_on_request_and_the_others_with_their_scope(spark, space):
+    entries = [(n, value, None) for n, value in enumerate(space.clustered(85, 9))]
+    queries = [(n, value, None) for n, value in enumerate(space.clustered(12, 10))]
+
+    def in_use(parts) -> list[bool]:
+        owned = [part.space for part in parts]
+        return [bool(own.broadcasts) or Folder(spark, own.folder.path).exists() for own in owned]
+
+    with scratch_scope(spark):
+        index = EntryIndex(space.entries(entries[:40]), space.encoder, max_entries=30)
+        index.add(space.entries(entries[40:45]))
+        merged = [*index._stored, *index._held]
+        index.add(space.entries(entries[45:80]))
+        index.add(space.entries(entries[80:]))
+        live = [*index._stored, *index._held]
+        assert in_use(merged) == [True, True]
+
+        index.free_superseded()
+
+        assert in_use(merged + live) == [False, False, True, True]
+        space.check(index, entries, queries, k=2)
+    assert in_use(live) == [False, False]
+
+
 def test_appending_broadcasts_each_entry_only_logarithmically_often(spark):
     with mock.patch.object(segments, "share") as share:
         index = EntryIndex(frame(spark, "id long, embedding array<double>", []), DELIVERED_VECTORS)

@@ -22,7 +22,7 @@ from txnscreen.index.shards import ShardedSegment
 from txnscreen.operators.encoders import Encoder
 from txnscreen.operators.nearest import TiledEntries, neighbours_type
 from txnscreen.operators.partitioning import row_bytes, total_bytes
-from txnscreen.scratch import materialize, share
+from txnscreen.scratch import ScratchSpace, materialize, share
 
 MAX_ENTRIES_IN_TASK = 50_000
 MAX_BYTES_IN_TASK = 64 * 2**20
@@ -33,6 +33,7 @@ ENTRIES_PER_SHARD = 20_000
 class _HeldSegment(NamedTuple):
     entries: pa.Table
     broadcast: Broadcast
+    space: ScratchSpace
 
     @property
     def size(self) -> int:
@@ -56,6 +57,7 @@ class EntryIndex:
         self._max_entries = max_entries
         self._stored: list[ShardedSegment] = []
         self._held: list[_HeldSegment] = []
+        self._superseded: list[ScratchSpace] = []
         self.add(entries)
 
     @property
@@ -82,10 +84,18 @@ class EntryIndex:
             self._store(self._spark.createDataFrame(entries, self._schema))
             return
         kept, absorbed = _split_for_merge(self._held, len(entries))
-        for segment in absorbed:
-            segment.broadcast.unpersist()
-        merged = _concatenated(absorbed, entries).combine_chunks()
-        self._held = [*kept, _HeldSegment(merged, share(self._spark, merged))]
+        merged, space = _concatenated(absorbed, entries).combine_chunks(), ScratchSpace.nested(self._spark)
+        with space.in_use():
+            self._held = [*kept, _HeldSegment(merged, share(self._spark, merged), space)]
+        self._supersede(absorbed)
+
+    def free_superseded(self) -> None:
+        """Free the segments that were merged into others. All searches begun earlier must be finished.
+
+        An index that is cleared like this takes up space for each entry once, however long it has grown.
+        """
+        while self._superseded:
+            self._superseded.pop().free()
 
     def since(self, size: int) -> Self:
         """A view without the segments that were complete when the index had `size` entries."""
@@ -151,8 +161,16 @@ class EntryIndex:
         fit_a_task = MAX_BYTES_IN_TASK * size / size_in_bytes
         shards = math.ceil(size / min(ENTRIES_PER_SHARD, self._max_entries, fit_a_task))
         self._stored = [*kept, ShardedSegment(merged, self._encoder, size, shards, math.ceil(fit_a_task))]
+        self._supersede([*absorbed, *self._held])
         self._held = []
 
+    def _supersede(self, segments: Sequence[ShardedSegment | _HeldSegment]) -> None:
+        """Executors drop their copies at once. An earlier search can still fetch them again."""
+        for segment in segments:
+            self._superseded.append(segment.space)
+            for broadcast in segment.space.broadcasts:
+                broadcast.unpersist()
+
 
 def _dated(entries: DataFrame) -> DataFrame:
     if "visible_after" in entries.columns:

@@ -17,20 +17,27 @@ from txnscreen.operators.encoders import Encoder, WordCountEncoder
 from txnscreen.operators.nearest import TiledEntries, best_of, neighbours_type
 from txnscreen.operators.ordered import accumulate
 from txnscreen.operators.partitioning import by_tile, each_of, one_of
-from txnscreen.scratch import materialize
+from txnscreen.scratch import ScratchSpace, materialize
 
 ROWS_PER_BLOCK = 100_000
 
 
 class ShardedSegment:
-    """`size` entries in `shards`, with the bounds that rule shards out. See `Layout`."""
+    """`size` entries in `shards`, with the bounds that rule shards out. See `Layout`.
+
+    Attributes:
+        space: Holds the segment's tables and broadcasts.
+    """
 
     def __init__(self, entries: DataFrame, encoder: Encoder, size: int, shards: int, max_sample: int) -> None:
         self.size = size
         self._encoder = encoder
-        self._layout = Layout(entries, encoder, size, shards, max_sample)
+        self.space = ScratchSpace.nested(entries.sparkSession)
+        with self.space.in_use():
+            self._layout = Layout(entries, encoder, size, shards, max_sample)
+            has_words = isinstance(encoder, WordCountEncoder)
+            self._postings = WordPostings(self._layout.entries) if has_words else None
         self.entries = self._layout.entries.drop("shard")
-        self._postings = WordPostings(self._layout.entries) if isinstance(encoder, WordCountEncoder) else None
         self._always_visible = self.entries.filter("visible_after IS NULL").count()
 
     def improve(self, probes: DataFrame, k: int) -> DataFrame:

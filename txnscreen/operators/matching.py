@@ -54,6 +54,10 @@ class Matcher:
         """Take further entries into account from now on, without reading the earlier ones again."""
         self._index.add(entries.select(self._searched))
 
+    def free_superseded(self) -> None:
+        """Free what only the matches begun before an `add` still needed. These must be finished."""
+        self._index.free_superseded()
+
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `match`, the nearest entry with its similarity or null, and the count `entries_seen`."""
         rows = with_queries(rows, self._encoder)

@@ -13,7 +13,7 @@ class RunKnowledge:
     """Keeps the index of a store's entries from one commit of a run to the next, also across arrivals.
 
     Any change to the knowledge base that did not come through `append`, such as a retraction, a reload or
-    the lessons of another run, has the index built anew.
+    the lessons of another run, has the index built anew. A compaction does not.
     """
 
     def __init__(self, store: Store, encoder: Encoder, run_id: int) -> None:
@@ -29,7 +29,10 @@ class RunKnowledge:
         return is_own if txn_id is None else is_own & (F.col("learned_from") > txn_id)
 
     def matcher_after(self, txn_id: int | None) -> Matcher:
-        """The entries as they stood once `txn_id` was decided. It must not fall from one call to the next."""
+        """The entries as they stood once `txn_id` was decided.
+
+        It must not fall from one call to the next, and what was matched before must be stored by now.
+        """
         version = self._table.version
         if version != self._version:
             self.release()
@@ -41,6 +44,7 @@ class RunKnowledge:
                 self._matcher = Matcher(entries, self._encoder)
             elif txn_id != self._indexed_until:
                 self._matcher.add(entries.filter(self.learned_after(self._indexed_until)))
+                self._matcher.free_superseded()
         self._indexed_until, self._version = txn_id, version
         return self._matcher
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, Self
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,6 +64,17 @@ class ScratchSpace:
     def __init__(self, spark: SparkSession) -> None:
         self.folder = _ScratchFolder(spark)
         self.broadcasts: list[Broadcast] = []
+        self._outer: ScratchSpace | None = None
+        self._inner: set[ScratchSpace] = set()
+
+    @classmethod
+    def nested(cls, spark: SparkSession) -> Self:
+        """A space that may be freed early, and otherwise ends with the one that is in use now."""
+        space = cls(spark)
+        if outer := _scope.get():
+            space._outer = outer
+            outer._inner.add(space)
+        return space
 
     @contextmanager
     def in_use(self) -> Iterator[None]:
@@ -77,6 +88,10 @@ class ScratchSpace:
 
     def free(self) -> None:
         """Remove all that was made so far. The space can then be used again."""
+        if self._outer:
+            self._outer._inner.discard(self)
+        while self._inner:
+            self._inner.pop().free()
         while self.broadcasts:
             self.broadcasts.pop().destroy()
         self.folder.remove()
