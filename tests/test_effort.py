@@ -7,6 +7,8 @@ from tests.support import by_hand
 from tests.support.effort import jobs_of, recorded_writes
 from tests.support.rows import assert_same_rows, call, frame, plan_of, reply, transfer, typology, values
 from txnscreen.operators.models import LiveModel, RecordedModel
+from txnscreen.patterns.fans import fan_in_peaks
+from txnscreen.patterns.onward import onward_transfers
 from txnscreen.patterns.pooling import scatter_gather
 from txnscreen.plans.knowledge import load_catalogue
 from txnscreen.plans.screening import ScreeningRun
@@ -89,6 +91,20 @@ def test_accounts_with_many_hubs_of_which_they_share_two_cost_no_more_than_their
     assert max(write.rows for write in writes) <= len(rows) < accounts**2 / 2
 
 
+@pytest.mark.parametrize(
+    ("detector", "findings"), [(scatter_gather, 1), (onward_transfers, 5), (fan_in_peaks, 1)]
+)
+def test_payments_that_are_far_from_any_pattern_are_never_stored(spark, detector, findings):
+    moves = [("1/O", f"2/H{n}", 0) for n in range(5)] + [(f"2/H{n}", "3/K", 1) for n in range(5)]
+    moves += [(f"4/S{n}", "3/K", 30 * n) for n in range(1, 1000)]
+    rows = [transfer(number, source, to, hours=hours) for number, (source, to, hours) in enumerate(moves)]
+
+    with recorded_writes(count_rows=True) as writes:
+        assert detector(frame(spark, "transfers", rows)).count() == findings
+
+    assert sum(write.rows for write in writes) <= len(rows) / 5
+
+
 def test_the_transfer_text_is_compiled_and_lets_filters_reach_the_scan(spark, awkward_dir):
     plan = plan_of(stages.transfer_text(spark, awkward_dir).filter(F.col("txn_id") == 7))
     assert "EqualTo(txn_id,7)" in plan

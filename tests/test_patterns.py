@@ -9,7 +9,7 @@ from tests.support import by_hand
 from tests.support.duck import sql_rows
 from tests.support.rows import assert_same_rows, frame, stored_rows, transfer, values, write_folder
 from txnscreen.operators.components import connected_components
-from txnscreen.patterns import chains, loops, networks, onward, pooling
+from txnscreen.patterns import chains, fans, loops, networks, onward, pooling
 from txnscreen.patterns.payments import ACCOUNT_COLUMNS, account_columns, payments
 from txnscreen.queries import patterns
 from txnscreen.sources.tables import read_table
@@ -60,6 +60,13 @@ def test_setting_busy_helpers_aside_loses_no_pair(spark, tmp_path, busy_from_leg
     assert_equals_statement(spark, tmp_path, rows, pooling.scatter_gather, busy_from_legs=busy_from_legs)
 
 
+@pytest.mark.parametrize("detector", [fans.fan_in_peaks, onward.onward_transfers, pooling.scatter_gather])
+def test_ruling_payments_out_early_loses_none_at_the_borders_of_times_and_amounts(spark, tmp_path, detector):
+    amounts = [100 * 0.9**step for step in range(12)]
+    rows = random_transfers(5, count=6000, accounts=150, hours=3000, amounts=amounts)
+    assert_equals_statement(spark, tmp_path, rows, detector)
+
+
 @pytest.mark.parametrize(("accounts", "hours"), [(60, 150), (200, 40)])
 def test_rapid_cycles_equal_a_search_of_all_paths(spark, tmp_path, accounts, hours):
     rows = random_transfers(3, count=900, accounts=accounts, hours=hours, amounts=[100.0])

@@ -23,5 +23,15 @@ def period_number(ts: Column, period_hours: int) -> Column:
     return F.floor(hour_number / period_hours)
 
 
+def block_number(period: Column, block_periods: int) -> Column:
+    """Number consecutive blocks of `block_periods` periods."""
+    return F.floor(period / block_periods)
+
+
+def each_block_ahead(period: Column, block_periods: int) -> Column:
+    """A generator: the block of `period`, and that of the next period if it is another."""
+    return F.explode(F.sequence(block_number(period, block_periods), block_number(period + 1, block_periods)))
+
+
 def hour_start(ts: Column) -> Column:
     return ts.cast("date").cast("timestamp_ntz") + hours(1) * F.hour(ts)

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from txnscreen.functions.rules import REPORTING_THRESHOLD
 from txnscreen.functions.times import hours, period_number
 from txnscreen.operators.ordered import accumulate
-from txnscreen.operators.partitioning import restrict
+from txnscreen.operators.sieve import Sieve
 from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
 
 def fan_out_days(transfers: DataFrame, min_receivers: int = 5, min_banks: int = 2) -> DataFrame:
     """Fan-Out: the days on which an account paid many accounts at several banks."""
+    outgoing = payments(transfers).withColumn("pay_date", F.col("ts").cast("date"))
+    day = F.xxhash64("sender", "pay_date")
+    busy_days = Sieve.of_groups(outgoing, day, F.count("*") >= min_receivers)
     per_bank = (
-        payments(transfers)
-        .groupBy("from_bank", "from_account", F.col("ts").cast("date").alias("pay_date"), "to_bank")
+        busy_days.keep(outgoing, day)
+        .groupBy("from_bank", "from_account", "pay_date", "to_bank")
         .agg(F.count_distinct("to_account").alias("receivers"), F.count("*").alias("transfer_count"))
     )
     days = per_bank.groupBy("from_bank", "from_account", "pay_date").agg(
@@ -29,9 +32,12 @@ def fan_out_days(transfers: DataFrame, min_receivers: int = 5, min_banks: int =
 def fan_in_peaks(transfers: DataFrame, min_senders: int = 5, within_hours: int = 24) -> DataFrame:
     """Fan-In: for each account the earliest stretch of `within_hours` with the most distinct senders."""
     incoming = payments(transfers).withColumn("period", period_number(F.col("ts"), within_hours))
-    # A stretch touches two periods, one of which holds half of its payments. That rules most accounts out.
-    per_period = incoming.groupBy("receiver", "period").count()
-    incoming = restrict(incoming, per_period.filter(2 * F.col("count") >= min_senders), ["receiver"])
+    # A stretch touches two periods, one of which holds half of its payments. That rules most periods out.
+    account, period = F.xxhash64("receiver"), F.col("period")
+    per_period = incoming.groupBy(account.alias("account"), "period").count()
+    around = F.explode(F.array(*(F.xxhash64("account", period + step) for step in (-1, 0, 1))))
+    near_busy = Sieve(per_period.filter(2 * F.col("count") >= min_senders).select(around))
+    incoming = near_busy.keep(incoming, F.xxhash64(account, period))
 
     crowded = _senders_over_time(incoming, within_hours).filter(F.col("senders") >= min_senders)
     busiest = F.min_by("moment", F.struct(-F.col("senders"), "moment"))
@@ -79,9 +85,13 @@ def slow_aggregation(
     min_total: float = REPORTING_THRESHOLD,
 ) -> DataFrame:
     """Fan-In Aggregation: small payments from many senders that add up in one account and currency."""
+    small = payments(transfers).filter(F.col("amount") < small_below)
+    ledger = F.xxhash64("receiver", "currency")
+    # The margins cover the order of summing and the rounding to cents.
+    may_add_up = (F.count("*") >= min_senders) & (F.sum("amount") * 1.001 + 0.01 >= min_total)
     collected = (
-        payments(transfers)
-        .filter(F.col("amount") < small_below)
+        Sieve.of_groups(small, ledger, may_add_up)
+        .keep(small, ledger)
         .groupBy("to_bank", "to_account", F.col("currency").alias("payment_currency"))
         .agg(
             F.count_distinct("sender").alias("senders"),

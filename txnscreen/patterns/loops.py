@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions.times import hours, period_number, seconds_between
 from txnscreen.operators.ordered import as_of_join
+from txnscreen.operators.sieve import Sieve
 from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
@@ -59,24 +60,30 @@ def rapid_cycles(transfers: DataFrame, within_hours: int = 24) -> DataFrame:
 def _moves(transfers: DataFrame, within_hours: int) -> DataFrame:
     """Payments as edges between nodes of account, amount, currency and a window of two periods.
 
-    Only edges between nodes that both receive and send are kept, which leaves very few. Nodes are
-    compared by hash for this; a collision merely keeps an edge too many.
+    Only edges between nodes that both receive and send are needed, which leaves very few. Most are ruled
+    out whatever their time, before each is copied into its two windows.
     """
     period = period_number(F.col("ts"), within_hours)
-    moves = payments(transfers).withColumn("window", F.explode(F.array(period, period - 1)))
-    hashes = [F.xxhash64(account, "currency", "amount", "window") for account in ("sender", "receiver")]
-    roles = moves.select(F.posexplode(F.array(*hashes)).alias("role", "node"))
-    relaying = materialize(
-        roles.groupBy("node").agg((F.min("role") < F.max("role")).alias("both")).filter("both")
-    )
-    for node_hash in hashes:
-        moves = moves.join(relaying, node_hash == F.col("node"), "left_semi")
+    moves = _between_relays(payments(transfers), "currency", "amount")
+    moves = materialize(moves.select("txn_id", "ts", "sender", "receiver", "currency", "amount"))
+    moves = moves.withColumn("window", F.explode(F.array(period, period - 1)))
+    moves = _between_relays(moves, "currency", "amount", "window")
     opens_window = (F.col("window") == period).alias("opens_window")
     return moves.select(
         "txn_id", "ts", opens_window, _node("sender").alias("src"), _node("receiver").alias("dst")
     )
 
 
+def _between_relays(moves: DataFrame, *alike: str) -> DataFrame:
+    """The `moves` whose accounts both receive and send moves that are `alike`, and a few others."""
+    hashes = [F.xxhash64(account, *alike) for account in ("sender", "receiver")]
+    roles = moves.select(F.posexplode(F.array(*hashes)).alias("role", "node"))
+    relaying = Sieve.of_groups(roles, F.col("node"), F.min("role") < F.max("role"))
+    for node_hash in hashes:
+        moves = relaying.keep(moves, node_hash)
+    return moves
+
+
 def _node(account: str) -> Column:
     return F.concat_ws("|", account, "currency", "amount", "window", F.length(account))
 

@@ -1,6 +1,7 @@
 """Pass-through: for each incoming payment, the next one that sends nearly the same amount on.
 
-Payments are grouped into cells by account, currency and period, and an incoming one looks into the two
+Most payments are first ruled out by hashes, as their account moves no like amount the other way around then.
+The others are grouped into cells by account, currency and period, and an incoming one looks into the two
 cells that its time limit touches. While every cell of an account has few payments on one of its sides, a
 plain join takes linear work. An account that is busy on both sides is searched through a tree of
 summaries instead, which takes logarithmic work per payment.
@@ -12,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.functions.times import hours, period_number, seconds_between
+from txnscreen.functions.times import block_number, each_block_ahead, hours, period_number, seconds_between
 from txnscreen.operators.ordered import with_position
 from txnscreen.operators.partitioning import each_of, one_of
+from txnscreen.operators.sieve import Sieve
 from txnscreen.patterns.payments import payments
 from txnscreen.scratch import materialize
 
@@ -23,6 +25,8 @@ from txnscreen.scratch import materialize
 _LEDGER = ["ledger", "holder", "currency"]
 _TREE = [*_LEDGER, "band"]
 MAX_NODE_COPIES = 256
+# A region spans so many time limits and ranges of amounts, so that most payments look into only one.
+_REGION_SPAN = 4
 
 
 @dataclass(frozen=True)
@@ -49,11 +53,10 @@ class OnwardSearch:
 
     def links(self, transfers: DataFrame) -> DataFrame:
         """Each `payment` that is passed on, with its txn_id and the earliest, then lowest, `onward` one."""
-        needed = "txn_id", "ts", "sender", "receiver", "amount", "currency"
-        rows = materialize(payments(transfers).select(*needed))
+        rows = materialize(self._candidates(transfers))
         rows = rows.withColumn("period", period_number(F.col("ts"), self.within_hours))
-        outgoing = _as_seen_by(rows, "sender", other_side="receiver", name="onward")
-        incoming = _as_seen_by(rows, "receiver", other_side="sender", name="payment")
+        outgoing = _as_seen_by(rows.filter("is_sent"), "sender", other_side="receiver", name="onward")
+        incoming = _as_seen_by(rows.filter("NOT is_sent"), "receiver", other_side="sender", name="payment")
         looking = incoming.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
 
         busy = self._crowded(looking.join(self._crowded(outgoing), ["ledger", "period"], "left_semi"))
@@ -66,6 +69,29 @@ class OnwardSearch:
             found = found.union(self._search_trees(*busy_sides))
         return found.groupBy("payment.txn_id", "payment").agg(F.min("onward").alias("onward"))
 
+    def _candidates(self, transfers: DataFrame) -> DataFrame:
+        """The payments that may pass one on, with `is_sent`, and those that may be passed on, without.
+
+        Both lie in a region of account, currency, amounts and time into which the other side falls too.
+        """
+
+        def size(amount: Column) -> Column:
+            return F.floor(F.log1p(amount) / (-_REGION_SPAN * math.log(self.min_share)))
+
+        def in_region(rows: DataFrame, account: str) -> DataFrame:
+            region = F.xxhash64(account, "currency", "size", "block")
+            return rows.select(*needed, F.lit(account == "sender").alias("is_sent"), region.alias("region"))
+
+        needed = "txn_id", "ts", "sender", "receiver", "amount", "currency"
+        rows, amount = payments(transfers), F.col("amount")
+        period = period_number(F.col("ts"), self.within_hours)
+        sent = rows.withColumns({"size": size(amount), "block": block_number(period, _REGION_SPAN)})
+        received = rows.withColumn("size", F.explode(F.sequence(size(amount * self.min_share), size(amount))))
+        received = received.withColumn("block", each_block_ahead(period, _REGION_SPAN))
+        sides = in_region(sent, "sender").union(in_region(received, "receiver"))
+        shared = Sieve.of_groups(sides, F.col("region"), F.min("is_sent") < F.max("is_sent"))
+        return shared.keep(sides, F.col("region")).drop("region").distinct()
+
     def _crowded(self, side: DataFrame) -> DataFrame:
         return materialize(side.groupBy("ledger", "period").count().filter(F.col("count") > self.max_joined))
 

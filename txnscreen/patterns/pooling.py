@@ -8,6 +8,9 @@ combination of busier helpers in common. The busy helpers of the pairs so found
 Combinations grow by one helper at a time, and only while both an origin and a collector have them. An account
 with more ways to go on than there are accounts on the other side meets those at once instead. No pair and no
 helper is lost either way.
+
+Most accounts have too few payments to be busy. Theirs are paired as they are read, and only those of the
+other, active accounts are summed up into legs and stored.
 """
 
 from functools import reduce
@@ -15,13 +18,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscreen.functions.times import hours, period_number
+from txnscreen.functions.times import block_number, each_block_ahead, hours, period_number
 from txnscreen.operators.ordered import as_of_join, with_position
 from txnscreen.operators.partitioning import restrict
+from txnscreen.operators.sieve import Sieve
 from txnscreen.patterns.payments import account_columns, payments
 from txnscreen.scratch import materialize
 
 BUSY_FROM_LEGS = 64
+# Single payments meet in blocks of so many periods, so that few of them are needed in two.
+_BLOCK = 8
 _PAIR = ["origin", "collector"]
 _EDGE = ["sender", "receiver"]
 _END = ["is_origin", "partner"]
@@ -39,12 +45,13 @@ def scatter_gather(
         busy_from_legs: From how many legs in both directions a helper is busy; changes no result.
     """
     moves = payments(transfers).select("sender", "receiver", "ts")
-    relays = _relays(_legs(moves, within_hours), min_helpers, within_hours, busy_from_legs)
+    relays = _relays(moves, min_helpers, within_hours, busy_from_legs)
     pairs = relays.groupBy(*_PAIR).count().filter(F.col("count") >= min_helpers)
     relays = materialize(restrict(relays, pairs, _PAIR))
 
     edges = relays.select("origin", "helper").union(relays.select("helper", "collector"))
-    moves = materialize(restrict(moves, edges.toDF(*_EDGE), _EDGE).distinct())
+    edge = F.xxhash64(*_EDGE)
+    moves = materialize(Sieve(edges.toDF(*_EDGE).select(edge)).keep(moves, edge).distinct())
     scattered = _payment_times(relays, moves, ["origin", "helper"], "not_before", "first_ts", forward=True)
     gathered = _payment_times(relays, moves, ["helper", "collector"], "not_after", "last_ts", forward=False)
     return (
@@ -58,38 +65,70 @@ def scatter_gather(
     )
 
 
-def _legs(moves: DataFrame, within_hours: int) -> DataFrame:
-    """A leg stands for all payments from one account to another in one period."""
-    period = period_number(F.col("ts"), within_hours).alias("period")
-    return materialize(
-        moves.groupBy("sender", "receiver", period).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+def _mark_active(moves: DataFrame, min_payments: int) -> DataFrame:
+    """Add `sender_active` and `receiver_active`, which hold for all accounts with `min_payments` each way."""
+    hashes = {side: F.xxhash64(side) for side in _EDGE}
+    roles = moves.select(F.posexplode(F.array(*hashes.values())).alias("role", "account"))
+    load = F.least(F.count_if(F.col("role") == 0), F.count_if(F.col("role") == 1))
+    active = Sieve.of_groups(roles, F.col("account"), load >= min_payments)
+    for side, account in hashes.items():
+        moves = active.mark(moves, account, f"{side}_active")
+    return moves
+
+
+def _legs(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The legs into and out of active accounts. Each stands for all payments along one edge in one period."""
+    legs = materialize(
+        moves.filter("sender_active OR receiver_active")
+        .groupBy(*_EDGE, "period", "sender_active", "receiver_active")
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    )
+    leg = [*_EDGE, "period", "first", "last"]
+    inbound, outbound = legs.filter("receiver_active").select(leg), legs.filter("sender_active").select(leg)
+    return (
+        inbound.toDF("origin", "helper", "period", "in_first", "in_last"),
+        outbound.toDF("helper", "collector", "period", "out_first", "out_last"),
+    )
+
+
+def _payment_pairs(moves: DataFrame) -> DataFrame:
+    """What enters and leaves an account that is not active around the same time, each payment as a leg."""
+    period = F.col("period")
+    inbound = moves.filter("NOT receiver_active").select(*_EDGE, "ts", each_block_ahead(period, _BLOCK))
+    outbound = moves.filter("NOT sender_active").select(*_EDGE, "ts", block_number(period, _BLOCK))
+    return (
+        inbound.toDF("origin", "helper", "in_first", "block")
+        .join(outbound.toDF("helper", "collector", "out_first", "block"), ["helper", "block"])
+        .withColumns({"in_last": F.col("in_first"), "out_last": F.col("out_first")})
     )
 
 
-def _relays(legs: DataFrame, min_helpers: int, within_hours: int, busy_from_legs: int) -> DataFrame:
+def _relays(moves: DataFrame, min_helpers: int, within_hours: int, busy_from_legs: int) -> DataFrame:
     """One row per origin, helper and collector; complete for every pair that has enough helpers."""
-    inbound = legs.toDF("origin", "helper", "period", "in_first", "in_last")
+    moves = _mark_active(moves, busy_from_legs).withColumn("period", period_number(F.col("ts"), within_hours))
+    inbound, outbound = _legs(moves)
+    ends = _busy_ends(inbound, outbound, busy_from_legs)
     inbound = inbound.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    outbound = legs.toDF("helper", "collector", "period", "out_first", "out_last")
 
-    ends = _busy_ends(legs, busy_from_legs)
     busy, lanes = materialize(ends.select("helper").distinct()), _lanes(ends, min_helpers)
     meeting = _in_lanes(inbound, "origin", busy, lanes).join(
         _in_lanes(outbound, "collector", busy, lanes), ["helper", "period", "lane"]
     )
-    found = materialize(_in_time(meeting, within_hours))
+    found = materialize(_in_time(meeting, within_hours).union(_in_time(_payment_pairs(moves), within_hours)))
     looked_up = (
         _open_helpers(found, ends, min_helpers)
         .join(inbound, ["origin", "helper"])
         .join(outbound, ["helper", "collector", "period"])
     )
-    return materialize(found.unionByName(_in_time(looked_up, within_hours)).distinct())
+    relays, pair = found.unionByName(materialize(_in_time(looked_up, within_hours))), F.xxhash64(*_PAIR)
+    frequent = Sieve.of_groups(relays, pair, F.count("*") >= min_helpers)
+    return materialize(frequent.keep(relays, pair).distinct())
 
 
-def _busy_ends(legs: DataFrame, busy_from_legs: int) -> DataFrame:
+def _busy_ends(inbound: DataFrame, outbound: DataFrame, busy_from_legs: int) -> DataFrame:
     """Each busy `helper` of each `partner`, on either side, with the number of its `busier` ones."""
-    as_origin = legs.select("sender", "receiver", F.lit(True))
-    as_collector = legs.select("receiver", "sender", F.lit(False))
+    as_origin = inbound.select("origin", "helper", F.lit(True))
+    as_collector = outbound.select("collector", "helper", F.lit(False))
     ends = as_origin.union(as_collector).toDF("partner", "helper", "is_origin")
     load = F.least(F.count_if("is_origin"), F.count_if(~F.col("is_origin")))
     busy = materialize(ends.groupBy("helper").agg(load.alias("load")).filter(F.col("load") >= busy_from_legs))
@@ -145,8 +184,10 @@ def _open_helpers(found: DataFrame, ends: DataFrame, min_helpers: int) -> DataFr
     degrees = materialize(ends.groupBy(_END).count())
     of_origin = degrees.filter("is_origin").selectExpr("partner AS origin", "count AS of_origin")
     of_collector = degrees.filter("NOT is_origin").selectExpr("partner AS collector", "count AS of_collector")
+    with_busy = Sieve(of_origin.select(F.xxhash64("origin")))
     return (
-        found.groupBy(*_PAIR)
+        with_busy.keep(found, F.xxhash64("origin"))
+        .groupBy(*_PAIR)
         .count()
         .join(of_origin, "origin")
         .join(of_collector, "collector")

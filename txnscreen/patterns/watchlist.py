@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnscreen.functions.decisions import RISK_LEVELS
 from txnscreen.operators.matching import rule_alerts
+from txnscreen.operators.sieve import Sieve
 
 # The detectors whose findings hold accounts: their typology, and the sides whose accounts they name.
 NAMING_ACCOUNTS = {
@@ -64,7 +65,9 @@ def _named_accounts(findings: Mapping[str, DataFrame], transfers: DataFrame) ->
         for detector, name in NAMING_FIRST_SENDER.items()
     ]
     senders = transfers.select("txn_id", "from_bank", "from_account").toDF("txn_id", *_ACCOUNT)
-    first_senders = senders.join(reduce(DataFrame.union, starts), "txn_id").drop("txn_id")
+    firsts, txn_hash = reduce(DataFrame.union, starts), F.xxhash64(F.col("txn_id").cast("bigint"))
+    senders = Sieve(firsts.select(txn_hash)).keep(senders, txn_hash)
+    first_senders = senders.join(firsts, "txn_id").drop("txn_id")
     return reduce(DataFrame.unionByName, direct, first_senders)
 
 
