@@ -1,5 +1,9 @@
 """Word counts and the sentence encoder."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import by_hand, tiny_model
 from tests.support.rows import as_dicts, frame
 from txnscreen.operators.encoders import WORD_COUNTS, count_words
-from txnscreen.operators.sentence_encoder import SentenceEncoder
+from txnscreen.operators.sentence_encoder import SentenceEncoder, broadcast_encoder
 
 TEXTS = st.text("aAbZ019 .,-_\n\x00éİ振", max_size=30)
 
@@ -67,3 +71,36 @@ def test_sentence_encoder_pools_every_window_of_a_long_text(spark, sentence_mode
         ids = tiny_model.tokenizer().encode(row["text"], add_special_tokens=False).ids
         total = tiny_model.TOKEN_VECTORS[ids + [1, 2] * max(1, len(ids) // 10)].sum(axis=0)
         np.testing.assert_allclose(row["embedding"], total / np.linalg.norm(total), atol=1e-6)
+
+
+def test_broadcast_sentence_encoder_needs_no_folder_on_the_executors(spark, sentence_model_dir, tmp_path):
+    for name, content in tiny_model.files().items():
+        (tmp_path / name).write_bytes(content)
+    brought = broadcast_encoder(spark, tmp_path.as_uri(), window_tokens=12)
+    for name in tiny_model.files():
+        (tmp_path / name).write_bytes(b"")
+    local = SentenceEncoder(sentence_model_dir, window_tokens=12)
+    texts = ["Bank to bank", "", None, "amount " * 20 + "paid " * 30]
+    rows = frame(spark, "text string", [{"text": text} for text in texts]).coalesce(1)
+
+    got, expected = (
+        as_dicts(rows.withColumn("embedding", encoder.encode(F.col("text")))) for encoder in (brought, local)
+    )
+
+    assert [row["embedding"] is None for row in got] == [text is None for text in texts]
+    assert got == expected
+
+
+def test_loading_the_sentence_model_leaves_no_files_on_the_machine(sentence_model_dir, tmp_path):
+    load = (
+        "from unittest.mock import patch\n"
+        "from txnscreen.operators.sentence_encoder import _LoadedModel\n"
+        f"with patch('pyspark.SparkFiles.get', str): _LoadedModel({sentence_model_dir!r}, 12, 3)"
+    )
+    folders = dict.fromkeys(["HOME", "TMPDIR", "XDG_CACHE_HOME"], str(tmp_path))
+    env = os.environ | folders | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    env.pop("ORT_DISABLE_TELEMETRY", None)
+
+    subprocess.run([sys.executable, "-c", load], env=env, check=True, timeout=120)
+
+    assert list(tmp_path.iterdir()) == []

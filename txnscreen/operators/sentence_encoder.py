@@ -1,15 +1,18 @@
 """A pretrained sentence encoder in ONNX format, run in bulk on the executors."""
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import Column
+from pyspark import Broadcast, SparkFiles
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from txnscreen.filesystem import Folder
 from txnscreen.operators.vectors import DenseEncoder, to_vectors
+from txnscreen.scratch import share
 
 
 class SentenceEncoder(DenseEncoder):
@@ -20,7 +23,7 @@ class SentenceEncoder(DenseEncoder):
     Args:
         model_dir: A folder with `model.onnx` and `tokenizer.json` that every executor has: an absolute
             path, or the name of a folder or archive shipped by Spark. The model's first output must be
-            the token vectors.
+            the token vectors. For a folder that the executors lack, use `broadcast_encoder`.
         window_tokens: The longest input that the model takes.
         windows_per_call: How many windows go through the model at once.
     """
@@ -41,24 +44,40 @@ class SentenceEncoder(DenseEncoder):
         return F.arrow_udf(embed_texts, "array<float>")(text)
 
 
+def broadcast_encoder(spark: SparkSession, model_dir: str, **options: int) -> SentenceEncoder:
+    """An encoder that brings its model to the tasks, from a folder on any file system that Spark reads.
+
+    `model.onnx` must hold its own weights. The encoder lasts until the enclosing `scratch_scope` or the
+    application ends. `options` are those of `SentenceEncoder`.
+    """
+    encoder, folder = SentenceEncoder(model_dir, **options), Folder(spark, model_dir)
+    files = share(spark, (folder.read("tokenizer.json"), folder.read("model.onnx")))
+    encoder._model_args = (files, *encoder._model_args[1:])
+    return encoder
+
+
 class _LoadedModel:
     """The tokenizer and the network, loaded once per task and held to that task's one core."""
 
-    def __init__(self, model_dir: str, window_tokens: int, windows_per_call: int) -> None:
+    def __init__(self, source: str | Broadcast, window_tokens: int, windows_per_call: int) -> None:
+        # Otherwise the runtime starts an uploader in every worker and keeps a database in the home folder.
+        os.environ.setdefault("ORT_DISABLE_TELEMETRY", "1")
         import onnxruntime
         from tokenizers import Tokenizer
 
-        model_dir = SparkFiles.get(model_dir)
-        self._tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+        if isinstance(source, Broadcast):
+            tokenizer, network = source.value
+        else:
+            model_dir = SparkFiles.get(source)
+            tokenizer, network = Path(model_dir, "tokenizer.json").read_bytes(), f"{model_dir}/model.onnx"
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._text_tokens = window_tokens - self._tokenizer.num_special_tokens_to_add(is_pair=False)
         self._windows_per_call = windows_per_call
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._network = onnxruntime.InferenceSession(
-            f"{model_dir}/model.onnx", options, providers=["CPUExecutionProvider"]
-        )
+        self._network = onnxruntime.InferenceSession(network, options, providers=["CPUExecutionProvider"])
 
     def embed(self, texts: list[str]) -> pa.Array:
         if not texts:
