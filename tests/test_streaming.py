@@ -11,7 +11,7 @@ from tests.support import by_hand
 from tests.support.awkward import HEADERS
 from tests.support.duck import sql_rows
 from tests.support.faults import killed_at
-from tests.support.rows import arrow_table, assert_same_rows, at, stored_rows, transfer, values
+from tests.support.rows import arrow_table, assert_same_rows, at, call, reply, stored_rows, transfer, values
 from txnscreen.plans.screening import ScreeningRun
 from txnscreen.queries.screening import DECISION_VIEW
 from txnscreen.queries.workspace import catalogue_matcher, catalogue_store, recorded_model
@@ -152,6 +152,30 @@ def test_verdicts_do_not_depend_on_which_side_comes_first(store, inbox, awkward_
     assert any(Path(store.root, "streams/verdicts/state").rglob("*.changelog"))
 
 
+def test_verdicts_read_each_row_once_and_reserve_no_disk_beyond_their_state(spark, store, inbox):
+    # The calls are made up for the test: one is logged twice, one fails, and two have no known transfer.
+    answer = call(1, 1, reply())
+    logged = [answer, call(2, None, reply()), answer, call(3, 1, None), call(4, 2, None), call(5, 9, reply())]
+    calls = inbox("model_calls", logged)
+    transfers = inbox("transfers", [transfer(1), transfer(2, from_bank=None), transfer(3)])
+    rows_read = 0
+
+    for _ in range(3):
+        transfers.land()
+        calls.land()
+        query = monitors.start_verdicts(transfers.stream, calls.stream, store)
+        query.awaitTermination()
+        rows_read += sum(progress.numInputRows for progress in query.recentProgress)
+
+    stored = values(monitors.verdicts(store).read(), "txn_id", "from_bank", "call_count", "call_id")
+    assert stored == [(1, "1", 2, 1), (2, None, 1, 4)]
+    assert rows_read == len(logged) + 3
+    local_dir = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    files = [path.stat() for path in local_dir.glob("StateStoreId*/workingDir*/MANIFEST-*")]
+    assert files
+    assert max(file.st_blocks * 512 - file.st_size for file in files) < 2**20
+
+
 def test_structuring_alerts_equal_the_batch_result(store, inbox, awkward_dir):
     transfers = inbox("transfers")
     deliver(lambda: monitors.start_structuring(transfers.stream, store), "structuring_alerts", transfers)
