@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support.faults import killed_at
-from tests.support.rows import frame, values
+from tests.support.rows import frame, plan_of, values
 from txnscreen.filesystem import Folder
 from txnscreen.scratch import materialize, scratch_scope, share, shared_root
 from txnscreen.sources.parquet_table import ParquetTable
@@ -71,6 +71,47 @@ def test_row_appended_after_its_key_was_removed_is_there(table, rows):
     assert values(table.read(), "name") == ["last"]
 
 
+def bulk(spark):
+    """Rows that outweigh all others of a test. Their ids start at 100."""
+    return spark.range(100, 5100).selectExpr("id", "md5(string(id)) AS name")
+
+
+@pytest.mark.parametrize("write_bulk", [ParquetTable.append, ParquetTable.upsert])
+def test_null_and_repeated_keys_read_alike_whichever_side_is_larger(spark, table, rows, write_bulk):
+    write_bulk(table, bulk(spark))
+    table.append(rows(twin=1, other_twin=1, old=2, also_old=2, removed=3, keyless=None, back=6))
+    table.upsert(rows(new=2, first_null=None, resent=4, resent_again=4).coalesce(1), rows(a=3, b=6))
+    table.append(rows(after_upsert=2, between=5, after_removal=6))
+    table.upsert(rows(last_null=None, last=5))
+    table.upsert(rows())
+
+    assert values(table.read().filter("id < 100 OR id IS NULL"), "id", "name") == [
+        (1, "other_twin"),
+        (1, "twin"),
+        (2, "after_upsert"),
+        (2, "new"),
+        (4, "resent_again"),
+        (5, "last"),
+        (6, "after_removal"),
+        (None, "keyless"),
+        (None, "last_null"),
+    ]
+
+
+def test_a_large_upsert_is_read_back_in_one_scan_and_one_shuffle(spark, table, rows):
+    table.append(rows(kept=1, replaced=100))
+    table.upsert(bulk(spark))
+    plan = plan_of(table.read())
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 1)
+    assert table.read().count() == 5001
+
+
+def test_a_small_upsert_does_not_shuffle_the_table(spark, table, rows):
+    table.append(bulk(spark))
+    table.upsert(rows(new=100))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
+
+
 def test_a_long_history_is_neither_listed_nor_read_after_compaction(spark, table, rows, monkeypatch):
     for _ in range(200):
         table.clear()

merge_decisions: read a large upsert back in one pass

Symptom: Reading the merged table scanned all upserted rows twice and shuffled three times.
Evidence: At 2 M transfers the read-back took 4.48 M rows and 132 MB of shuffle for 2.47 M results. Its sort before the shuffle was the query's largest task, at 101 MB.
Fix: Where a table's upserts are at least as large as its plain rows, scan both together and keep the rows that no later upsert of their key follows. Smaller upserts are still joined, so a large table need not be shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1779 -> 1352 s, shuffle 4.94 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.39 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 436 MB; at 6 GB of input CPU 7425 -> 5530 s, shuffle 29.99 -> 27.87 GB, spill 3.81 -> 0.00 GB, read 32.47 -> 21.59 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 1376 -> 671 MB; with hot keys, at 1 GB of input CPU 1607 -> 1288 s, shuffle 4.96 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.34 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -20,10 +20,14 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def signature(self) -> str:
         """The path with its size and the time of its last change, which tell it from its earlier states."""
         changed_at = self._fs.getFileStatus(self._root).getModificationTime()
-        return f"{self.uri}@{changed_at}+{self._fs.getContentSummary(self._root).getLength()}"
+        return f"{self.uri}@{changed_at}+{self.size()}"
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._root, name))

@@ -10,8 +10,10 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -150,12 +152,33 @@ class ParquetTable:
             raise ValueError(f"{self.path} holds upserts and must be opened with its key")
 
         marked = StructType(list(schema)).add("_removed", "boolean").add("_change", "integer")
-        rows, changed = self._scan(marked, now.added), self._scan(marked, now.upserts)
-        latest = changed.groupBy(*self._key).agg(F.max_by(F.struct(*marked.names), "_change").alias("row"))
+        if self._size(now.upserts) < self._size(now.added):
+            content = self._patched(self._scan(marked, now.added), self._scan(marked, now.upserts))
+        else:
+            content = self._folded(self._scan(marked, now.added + now.upserts))
+        return content.select(schema.names)
+
+    def _patched(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """Apply the smaller side to the plain `rows`. It is read twice, which can spare those a shuffle."""
+        latest = changed.groupBy(*self._key).agg(F.max_by(F.struct(*changed.columns), "_change").alias("row"))
         standing = latest.select("row.*").filter(~F.col("_removed"))
         same_key = [rows[name] == changed[name] for name in self._key]
         overruled = [*same_key, rows["_change"] < changed["_change"]]
-        return rows.join(changed, overruled, "left_anti").union(standing).select(schema.names)
+        return rows.join(changed, overruled, "left_anti").union(standing)
+
+    def _folded(self, history: DataFrame) -> DataFrame:
+        """The rows that no upsert of their key follows, in one scan and one shuffle.
+
+        Only upserts have a value in `_removed`. A plain row with a null in its key is never overruled.
+        """
+        by_age = Window.partitionBy(*self._key).orderBy("_change")
+        is_latest = F.expr("lead(_removed) IGNORE NULLS").over(by_age).isNull()
+        is_keyless = F.isnull("_removed") & reduce(or_, map(F.isnull, self._key))
+        stands = (is_latest | is_keyless) & ~F.col("_removed").eqNullSafe(True)
+        return history.withColumn("_stands", stands).filter("_stands")
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(Folder(self._spark, f"{self.path}/{folder}").size() for folder in folders)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
