@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import by_hand
 from tests.support.effort import jobs_of, recorded_writes
 from tests.support.rows import assert_same_rows, call, frame, plan_of, reply, transfer, typology, values
-from txnscreen.operators.models import LiveModel, RecordedModel
+from txnscreen.operators.models import LiveModel, RecordedModel, StoredReplies
 from txnscreen.patterns.fans import fan_in_peaks
 from txnscreen.patterns.onward import onward_transfers
 from txnscreen.patterns.pooling import scatter_gather
@@ -15,7 +15,7 @@ from txnscreen.plans.screening import ScreeningRun
 from txnscreen.queries import stages
 from txnscreen.queries.screening import DECISION_VIEW
 from txnscreen.queries.workspace import empty_store
-from txnscreen.settings import ScreeningSettings
+from txnscreen.settings import Learning, ScreeningSettings
 
 
 def novel_transfers(count: int, per_kind: int = 1) -> list[dict]:
@@ -40,6 +40,27 @@ def test_a_base_that_keeps_learning_writes_each_weak_match_a_few_times(spark, st
     assert_same_rows(run.decisions().select(*DECISION_VIEW), expected.decisions, rounded=("similarity",))
 
 
+def test_weak_and_settled_matches_are_read_without_each_other(spark, store):
+    load_catalogue(store, frame(spark, "typologies", [typology()]))
+    model = RecordedModel(frame(spark, "model_calls", [call(1, 1, reply())]))
+    run = ScreeningRun(store, model, settings=ScreeningSettings(learning=Learning.OFF))
+
+    with recorded_writes() as writes:
+        run.screen(frame(spark, "transfers", [transfer(1), transfer(2, receiver="1/A")]))
+
+    lines = [line for write in writes for line in write.plan.splitlines() if "weak_at_start" in line]
+    assert [line.partition(":")[0] for line in lines if "Filters:" in line] == ["PartitionFilters"] * 3
+
+
+def test_the_first_replies_of_a_run_are_not_joined_with_their_requests_again(spark, store):
+    model = RecordedModel(frame(spark, "model_calls", [call(1, 1, "one"), call(2, 2, "two")]))
+    for run_id in (1, 2):
+        requests = frame(spark, "transfers", [transfer(run_id)])
+        replies = StoredReplies(model, store.replies, run_id).ask(requests)
+        assert values(replies, "txn_id") == [run_id]
+        assert "Join" not in plan_of(replies)
+
+
 def test_a_live_call_costs_at_most_three_jobs(spark):
     typologies = frame(spark, "typologies", [typology()])
     model = LiveModel(lambda _: "TYPOLOGY: Stack\nREASONING: So.", typologies, requests_per_minute=60_000)

@@ -11,7 +11,7 @@ from tests.support.faults import killed_at
 from tests.support.rows import assert_same_rows, call, frame, reply, stored_rows, transfer, typology, values
 from txnscreen.operators import partitioning
 from txnscreen.operators.encoders import WordCountEncoder
-from txnscreen.operators.models import LiveModel, RecordedModel
+from txnscreen.operators.models import LiveModel, RecordedModel, StoredReplies
 from txnscreen.operators.sentence_encoder import SentenceEncoder
 from txnscreen.plans.knowledge import load_catalogue
 from txnscreen.plans.screening import ScreeningRun, next_batch_number
@@ -154,6 +154,30 @@ def test_recorded_reply_is_the_first_call_however_many_are_asked(spark, monkeypa
     assert values(replies, "txn_id", "reply") == [(1, "early"), (2, None)]
 
 
+def test_stored_replies_answer_just_the_requests_with_an_id(spark, store):
+    recorded = RecordedModel(frame(spark, "model_calls", [call(1, 1, "one"), call(2, 3, "three")]))
+    model = StoredReplies(recorded, store.replies, run_id=1)
+
+    def ask(*ids):
+        return values(model.ask(frame(spark, "transfers", map(transfer, ids))), "txn_id", "reply")
+
+    assert ask() == []
+    assert ask(1, 1, None, 2) == [(1, "one"), (1, "one"), (2, None)]
+    assert ask(2, 3) == [(2, None), (3, "three")]
+
+
+def test_run_without_learning_keeps_repeated_ids_and_empty_transfers_but_none_without_an_id(store):
+    transfers = [transfer(1), transfer(1), transfer(None), transfer(2, receiver="1/A"), {"txn_id": 3}]
+    run = screened(store, transfers, {1: reply()}, learning=Learning.OFF, call_limit=1)
+    assert values(run.decisions(), "result_id", "txn_id", "detection_status") == [
+        (1, 1, "LLM_ANALYZED"),
+        (2, 1, "LLM_ANALYZED"),
+        (3, 2, "CLEAN"),
+        (4, 3, "CLEAN"),
+    ]
+    assert values(run.log(), "total_transactions", "llm_escalated") == [(4, 2)]
+
+
 def test_transfers_that_a_rule_decides_are_not_embedded(spark, store):
     class RefusesSelfTransfers(WordCountEncoder):
         def prepare(self, values):

@@ -169,6 +169,17 @@ def test_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert not inside.exists()
 
 
+@pytest.mark.parametrize("flags", [[], [True], [True, False, None, False, True]])
+def test_a_split_scratch_table_keeps_all_rows_and_mixes_no_values_in_a_file(spark, flags):
+    rows = frame(spark, "id bigint, flag boolean", [{"id": 1, "flag": flag} for flag in flags])
+
+    stored = materialize(rows.coalesce(1), split_by="flag")
+
+    assert stored.schema == rows.schema
+    assert values(stored, "id", "flag") == values(rows, "id", "flag")
+    assert len(stored.inputFiles()) == len(set(flags))
+
+
 def test_a_scope_frees_its_own_broadcasts_only(spark):
     with scratch_scope(spark):
         outer = share(spark, "outer")

screen_frozen: read back only the intermediate rows that a step needs

Symptom: Screening 2 M transfers read 18.2 M rows, much of it from its own intermediate tables.
Evidence: The stored matches were scanned whole three times, twice for their 399,272 weak rows alone. The requests were scanned and shuffled again to pick out replies that had just been stored for them.
Fix: Write weak and settled matches to separate files in one pass, and return a run's first replies without that join. Matches and decisions are written without a sort, so that denser files do not enlarge a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1284 -> 890 s, shuffle 2.86 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.04 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 478 -> 310 MB; at 6 GB of input CPU 4745 -> 3588 s, shuffle 17.52 -> 17.55 GB, spill 0.00 -> 0.00 GB, read 29.81 -> 19.45 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1192 -> 825 s, shuffle 2.92 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.00 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 487 -> 310 MB.

@@ -55,8 +55,9 @@ class Cascade:
         """
         threshold = self.settings.threshold
         rows = described.withColumn("calls_left", F.lit(self.settings.call_limit) - calls_used)
-        matched = materialize(known.match(rows).withColumn("weak_at_start", is_weak(threshold)))
-        # Only weak matches can reach the model, so only they are shuffled from here on.
+        matched = known.match(rows).withColumn("weak_at_start", is_weak(threshold))
+        # Only weak matches can reach the model, so only they are shuffled or read twice from here on.
+        matched = materialize(matched, split_by="weak_at_start")
         weak, settled = matched.filter("weak_at_start"), matched.filter("NOT weak_at_start")
 
         learns = self.settings.learning is not Learning.OFF

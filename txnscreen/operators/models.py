@@ -154,8 +154,11 @@ class StoredReplies:
         self._run_id = run_id
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        for part in self._parts(requests.join(self._stored(), "txn_id", "left_anti")):
-            self._ask_and_store(part)
+        if self._stored().isEmpty():
+            self._ask_in_parts(requests)
+            # The run has no other replies, so the requests need not be read again to pick theirs.
+            return self._stored().dropna(subset="txn_id")
+        self._ask_in_parts(requests.join(self._stored(), "txn_id", "left_anti"))
         return self._stored().join(requests, "txn_id", "left_semi")
 
     def ask_unknown(self, requests: DataFrame, txn_ids: Sequence[int]) -> DataFrame:
@@ -170,6 +173,10 @@ class StoredReplies:
         others = self._model.known_replies(requests.join(stored, "txn_id", "left_anti"))
         return stored.join(requests, "txn_id", "left_semi").unionByName(others)
 
+    def _ask_in_parts(self, requests: DataFrame) -> None:
+        for part in self._parts(requests):
+            self._ask_and_store(part)
+
     def _ask_and_store(self, requests: DataFrame) -> DataFrame:
         replies = self._model.ask(requests)
         return self._table.append(replies.withColumn("run_id", F.lit(self._run_id).cast("bigint")))

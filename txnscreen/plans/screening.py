@@ -19,6 +19,7 @@ from txnscreen.plans.directory import batch_directory
 from txnscreen.plans.knowledge import check_encoder
 from txnscreen.plans.run_knowledge import RunKnowledge
 from txnscreen.scratch import scratch_scope
+from txnscreen.session import UNSORTED_WRITES, configured
 from txnscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 from txnscreen.sources.store import Store
 
@@ -198,7 +199,9 @@ class ScreeningRun:
         missing = self._with_run_id(decisions.filter(_after("txn_id", stored_until)))
         missing = missing.withColumn("result_id", F.col("row_no") + id_offset)
         offered = missing.columns
-        self.store.results.append(missing.select(*(name for name in stored.columns if name in offered)))
+        # Settled rows come in the order of their batches, so their tasks need not hold them for a sort.
+        with configured(missing.sparkSession, UNSORTED_WRITES):
+            self.store.results.append(missing.select(*(name for name in stored.columns if name in offered)))
 
     def _store_log(self, numbers: range, last: _LastBatch, logged_id: int) -> None:
         """Count the stored decisions. A batch that was logged while still short has its row replaced."""

@@ -11,12 +11,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from txnscreen.filesystem import Folder
+from txnscreen.session import UNSORTED_WRITES, configured
 
 # Scratch tables are read only a few times, so writing them fast matters more than writing them small.
 _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# A task that fills two files at once buffers half of Parquet's usual row group for each.
+_SPLIT_OPTIONS = {**_WRITE_OPTIONS, "parquet.block.size": str(64 * 2**20)}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -119,17 +122,24 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return broadcast
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     Besides cutting the lineage, this gives later steps column pruning, filter pushdown and a measured
     size for choosing joins. The table lasts until the enclosing `scratch_scope` or the application ends.
+
+    `split_by` names a boolean column whose values get files of their own, so that a filter on it reads only
+    the rows that it keeps. That column comes last in the table.
     """
     spark = rows.sparkSession
     scope = _scope.get()
     folder = scope.folder if scope else _ScratchFolder(spark)
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    if split_by is None:
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    else:
+        with configured(spark, UNSORTED_WRITES):
+            rows.write.options(**_SPLIT_OPTIONS).partitionBy(split_by).parquet(path)
     if scope is None:
         folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     # Recording the Python line behind every column multiplies the calls to the JVM while plans are built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A partitioned write under these settings keeps a file open for each of two partitions instead of sorting its
+# rows. Only a task that meets a third sorts the rest.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
